@@ -1,0 +1,268 @@
+"""Multinomial logistic regression with a grouped lasso penalty, chosen by cross-validation.
+
+MLlib has no grouped penalty and would need the projected features as dense vectors. Here the projection and the
+standardisation are folded into the weights, so the rows stay sparse, and all folds and penalties advance together:
+one pass over the rows serves every model. Steps are proximal Newton steps (Lee, Sun and Saunders 2014) under one
+shared Hessian, which brings a whole cross-validation down to some fifteen passes.
+"""
+
+import logging
+import math
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from starcast.models import softmax
+from starcast.models.acceleration import Accelerator
+from starcast.models.sparse import SparseRows, gram_matrices
+from starcast.operators.layout import in_fixed_order
+from starcast.operators.sampling import SEED, random_draw
+from starcast.runtime import cached
+
+FOLDS = 10
+NO_FOLD = -1
+
+# Candidate penalties are the gradient size of a useless feature, halved this many times. The search goes on
+# outwards for as long as the best candidate is the outermost.
+FIRST_HALVINGS = range(1, 5)
+ALL_HALVINGS = range(-5, 11)
+
+# A fit has settled when its next step promises less than this gain in mean log loss.
+FOLD_TOLERANCE = 1e-4
+FINAL_TOLERANCE = 1e-8
+OBJECTIVE_NOISE = 1e-6
+MAX_PASSES = 200
+HESSIAN_PASSES = (2, 4, 20, 40, 80)
+CURVATURE_FLOOR = 1e-3
+SPLITTING_ITERATIONS = 20
+OVER_RELAXATION = 1.7
+SMALLEST_VARIANCE = 1e-12
+
+log = logging.getLogger(__name__)
+
+
+@dataclass(frozen=True)
+class MultinomialModel:
+    """``weights`` (classes, features) apply to the projected, unstandardised features and sum to 0 over the classes."""
+
+    classes: Sequence[int]
+    weights: np.ndarray
+    intercepts: np.ndarray
+    penalty: float
+    cv_deviances: dict[float, float]
+
+    def probabilities(self, projector: np.ndarray, features: str = "features") -> Column:
+        """An array with the probability of each of ``classes``, from the sparse features before projection."""
+        weights, intercepts = self.weights @ projector, self.intercepts
+
+        @F.arrow_udf("array<double>")
+        def class_probabilities(vectors: pa.Array) -> pa.Array:
+            shares = softmax.probabilities(SparseRows.of(vectors), weights, intercepts)
+            return pa.ListArray.from_arrays(np.arange(len(shares) + 1) * len(weights), shares.ravel())
+
+        return class_probabilities(features)
+
+
+def fit_multinomial_lasso(
+    df: DataFrame,
+    key: str,
+    label: str,
+    projector: np.ndarray,
+    folds: int = FOLDS,
+    grouped: bool = True,
+    seed: int = SEED,
+) -> MultinomialModel:
+    """Fit ``label``, which has a few integer classes, on the column ``features`` times ``projector``.
+
+    If ``grouped``, a feature is kept or dropped for all classes together; otherwise each weight is penalised alone.
+    """
+    width = len(projector)
+    dealt = df.withColumn("fold", F.pmod(random_draw(key, seed, "folds"), F.lit(folds)).cast("int"))
+    cells = dealt.groupBy("fold", label).count().collect()
+    classes = sorted({cell[label] for cell in cells})
+    if not classes:
+        raise ValueError("The classifier needs at least one labelled row.")
+    if len(classes) == 1:
+        return MultinomialModel(classes, np.zeros((1, width)), np.zeros(1), 1.0, {})
+    counts = np.zeros((folds, len(classes)))
+    for fold, value, count in cells:
+        counts[fold, classes.index(value)] = count
+    with_constant = F.struct(
+        F.array_append("features.indices", width).alias("indices"), F.array_append("features.values", 1.0).alias("values")
+    )
+    rows = in_fixed_order(dealt.select(key, label, "fold", "features"), key, int(counts.sum())).select(
+        (F.array_position(F.lit(classes), F.col(label)) - 1).alias("label"), "fold", with_constant.alias("features")
+    )
+    with cached(rows):
+        solver = _Solver(rows, projector, counts, grouped)
+        best, deviances = solver.cross_validate()
+    weights, intercepts = solver.design.unstandardised(best.solution)
+    return MultinomialModel(classes, weights, intercepts, best.penalty, deviances)
+
+
+class _Design:
+    """The standardised projected features and a constant, as a linear map of the sparse features.
+
+    Coefficients have the shape (..., classes, features + 1). The loss depends on them only through their *reduced*
+    form: class contrasts, along the directions in which the standardised features vary.
+    """
+
+    def __init__(self, gram: np.ndarray, projector: np.ndarray, n_classes: int):
+        moments = gram / gram[-1, -1]
+        self.means = moments[-1, :-1] @ projector
+        centring = np.block([[projector, np.zeros((len(projector), 1))], [-self.means, 1]])
+        covariances = centring.T @ moments @ centring
+        variances = covariances.diagonal()
+        self.scales = np.where(variances > SMALLEST_VARIANCE, np.maximum(variances, SMALLEST_VARIANCE) ** -0.5, 0)
+        spreads, directions = np.linalg.eigh(covariances * self.scales * self.scales[:, None])
+        varies = spreads > 1e-9 * spreads[-1]
+        self.spreads = spreads[varies].astype(np.float32)
+        self.directions = directions[:, varies].astype(np.float32)
+        self.sparse_directions = ((centring * self.scales) @ directions[:, varies]).astype(np.float32)
+        self.contrasts = np.linalg.eigh(np.eye(n_classes) - 1 / n_classes)[1][:, 1:].astype(np.float32)
+
+    def reduced(self, coefficients: np.ndarray) -> np.ndarray:
+        return _along(self.contrasts.T @ coefficients, self.directions).reshape(len(coefficients), -1)
+
+    def expanded(self, reduced: np.ndarray) -> np.ndarray:
+        return self.contrasts @ _along(reduced.reshape(len(reduced), -1, len(self.spreads)), self.directions.T)
+
+    def sparse_weights(self, coefficients: np.ndarray) -> np.ndarray:
+        return _along(_along(coefficients, self.directions), self.sparse_directions.T)
+
+    def standardised_gradients(self, gradients: np.ndarray) -> np.ndarray:
+        return _along(_along(gradients, self.sparse_directions), self.directions.T)
+
+    def unstandardised(self, coefficients: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        scaled = coefficients * self.scales
+        scaled -= scaled.mean(axis=0)
+        return scaled[:, :-1], scaled[:, -1] - scaled[:, :-1] @ self.means
+
+
+def _along(stack: np.ndarray, matrix: np.ndarray) -> np.ndarray:
+    """``stack @ matrix`` as a single matrix product."""
+    return np.tensordot(stack, matrix, axes=1)
+
+
+class _Candidate:
+    """One model in training: a penalty, the fold that it leaves out, and where its search stands."""
+
+    def __init__(self, penalty: float, fold: int, start: np.ndarray):
+        self.penalty, self.fold = penalty, fold
+        self.trial = self.accepted = self.solution = start
+        self.multipliers = np.zeros_like(start)
+        self.objective = self.promised_gain = self.held_out_loss = math.inf
+        self.accelerator = Accelerator()
+
+    def judge(self, objective: float, held_out_loss: float) -> bool:
+        """Accept the trial point if it is no worse than the last; otherwise retreat towards that one."""
+        if objective <= self.objective + OBJECTIVE_NOISE:
+            self.accepted, self.objective, self.held_out_loss = self.trial, objective, held_out_loss
+            return True
+        self.trial = self.accepted + (self.trial - self.accepted) / 3
+        self.accelerator.forget()
+        return False
+
+
+class _Solver:
+    """Trains any number of candidates on cached rows, with one pass over the rows per step."""
+
+    def __init__(self, rows: DataFrame, projector: np.ndarray, counts: np.ndarray, grouped: bool):
+        self.rows, self.grouped, self.n, self.passes = rows, grouped, float(counts.sum()), 0
+        self.fold_sizes = {fold: size for fold, size in enumerate(counts.sum(axis=1).tolist()) if 0 < size < self.n}
+        shares = counts.sum(axis=0) / self.n
+        self.design = _Design(gram_matrices(rows, len(projector) + 1)[0], projector, len(shares))
+        self.noise_level = math.sqrt((1 - shares @ shares) / self.n)
+        self.stiffness = max(self.noise_level, 1e-3)
+        self.start = np.zeros((len(shares), len(projector) + 1), np.float32)
+        self.start[:, -1] = np.log(shares) - np.log(shares).mean()
+        class_covariance = self.design.contrasts.T @ (np.diag(shares) - np.outer(shares, shares)) @ self.design.contrasts
+        self.first_hessian = np.kron(class_covariance.astype(np.float32), np.diag(self.design.spreads))
+        self._use_hessian(self.first_hessian)
+
+    def cross_validate(self) -> tuple[_Candidate, dict[float, float]]:
+        """The fit on all rows at the best penalty, and the mean held-out deviance of every penalty tried."""
+        final, deviances = {}, {}
+        halvings, start = list(FIRST_HALVINGS), self.start
+        while halvings:
+            penalties = {halving: self.noise_level / 2**halving for halving in halvings}
+            final |= {halving: _Candidate(penalty, NO_FOLD, start) for halving, penalty in penalties.items()}
+            by_fold = {h: [_Candidate(penalty, fold, start) for fold in self.fold_sizes] for h, penalty in penalties.items()}
+            everyone = [candidate for halving in halvings for candidate in (final[halving], *by_fold[halving])]
+            self.passes = 0
+            self._train(everyone, final[halvings[len(halvings) // 2]], FOLD_TOLERANCE)
+            deviances |= {h: 2 * sum(fit.held_out_loss for fit in fits) / self.n for h, fits in by_fold.items()}
+            best = min(sorted(deviances), key=deviances.get)
+            at_edge = best in (min(deviances), max(deviances)) and final[best].solution[:, :-1].any()
+            halvings = [h for h in ALL_HALVINGS if at_edge and abs(h - best) <= 3 and h not in deviances]
+            if halvings:
+                self._use_hessian(self.first_hessian)
+        self._train([final[best]], final[best], FINAL_TOLERANCE)
+        return final[best], {final[halving].penalty: deviances[halving] for halving in sorted(deviances)}
+
+    def _train(self, candidates: Sequence[_Candidate], pilot: _Candidate, tolerance: float) -> None:
+        """Advance the candidates until all have settled. The shared Hessian is taken at the ``pilot``."""
+        while active := [candidate for candidate in candidates if candidate.promised_gain > tolerance]:
+            if self.passes >= MAX_PASSES:
+                log.warning("%d classifier fits had not settled after %d passes.", len(active), MAX_PASSES)
+                return
+            improved = self._evaluate(active)
+            if self.passes in HESSIAN_PASSES:
+                weights = self.design.sparse_weights(pilot.accepted)
+                measured = softmax.curvature(self.rows, weights, self.design.contrasts, self.design.sparse_directions)
+                self._use_hessian(measured / self.n + CURVATURE_FLOOR * self.first_hessian)
+                for candidate in candidates:
+                    candidate.accelerator.forget()
+            if improved:
+                self._step(list(improved), np.stack(list(improved.values())))
+            self.passes += 1
+
+    def _use_hessian(self, hessian: np.ndarray) -> None:
+        identity = np.eye(len(hessian), dtype=hessian.dtype)
+        self.hessian = hessian
+        self.resistance = identity - np.linalg.inv(identity + hessian / self.stiffness)
+
+    def _sizes(self, coefficients: np.ndarray) -> np.ndarray:
+        """What the penalty measures: each feature's length across the classes, or each weight's own size."""
+        return np.linalg.norm(coefficients, axis=-2, keepdims=True) if self.grouped else np.abs(coefficients)
+
+    def _evaluate(self, candidates: Sequence[_Candidate]) -> dict[_Candidate, np.ndarray]:
+        """Judge every trial point in one pass. Returns the mean gradients at the accepted ones."""
+        trials = np.stack([candidate.trial for candidate in candidates])
+        folds = np.array([candidate.fold for candidate in candidates])
+        losses, held_out_losses, gradients = softmax.losses_and_gradients(self.rows, self.design.sparse_weights(trials), folds)
+        improved = {}
+        for candidate, loss, held_out_loss, gradient in zip(
+            candidates, losses, held_out_losses, self.design.standardised_gradients(gradients)
+        ):
+            n_train = self.n - self.fold_sizes.get(candidate.fold, 0)
+            size = self._sizes(candidate.trial)[:, :-1].sum(dtype=np.float64)
+            if candidate.judge(loss / n_train + candidate.penalty * size, float(held_out_loss)):
+                improved[candidate] = gradient / n_train
+        return improved
+
+    def _step(self, candidates: Sequence[_Candidate], gradients: np.ndarray) -> None:
+        """Minimise each candidate's penalised quadratic model by ADMM (Boyd et al. 2011) and set its next trial."""
+        points = np.stack([candidate.accepted for candidate in candidates])
+        multipliers = np.stack([candidate.multipliers for candidate in candidates])
+        thresholds = np.zeros((len(candidates), 1, points.shape[-1]), np.float32)
+        thresholds[:, 0, :-1] = [[candidate.penalty / self.stiffness] for candidate in candidates]
+        solutions, slope = points, gradients / self.stiffness
+        for _ in range(SPLITTING_ITERATIONS):
+            pull = solutions - multipliers - points - slope
+            smooth = points + pull - self.design.expanded(self.design.reduced(pull) @ self.resistance)
+            wanted = solutions + OVER_RELAXATION * (smooth - solutions) + multipliers
+            sizes = np.maximum(self._sizes(wanted), np.maximum(thresholds, np.finfo(np.float32).tiny))
+            multipliers = wanted * (thresholds / sizes)
+            solutions = wanted - multipliers
+        steps = self.design.reduced(solutions - points)
+        for candidate, solution, multiplier, step, weighted in zip(
+            candidates, solutions, multipliers, steps, steps @ self.hessian
+        ):
+            candidate.solution, candidate.multipliers = solution, multiplier
+            candidate.promised_gain = float(step @ weighted) / 2
+            candidate.trial = candidate.accelerator.propose(solution, step, weighted).astype(np.float32)

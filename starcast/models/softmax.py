@@ -1,0 +1,70 @@
+"""The data side of multinomial regression: losses, gradients and curvature, summed over the cluster.
+
+Rows have ``features`` (with a constant last column), ``label`` (a class number from 0) and ``fold``.
+"""
+
+from itertools import combinations_with_replacement
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from starcast.models.sparse import SparseRows, gram_matrices
+from starcast.operators.summaries import add_each, summarise
+from starcast.runtime import shared_value
+
+# Lower scores change no probability, but their exponentials would be slow subnormal numbers.
+LOWEST_SCORE = -50
+
+
+def probabilities(rows: SparseRows, weights: np.ndarray, intercepts: np.ndarray | float = 0.0) -> np.ndarray:
+    """Each row's class probabilities under ``weights`` of shape (classes, features)."""
+    scores = np.column_stack([rows.dot(of_class) for of_class in weights]) + intercepts
+    odds = np.exp(scores - scores.max(axis=1, keepdims=True))
+    return odds / odds.sum(axis=1, keepdims=True)
+
+
+def losses_and_gradients(
+    df: DataFrame, weights: np.ndarray, held_out_folds: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Evaluate many models, of shape (models, classes, features), in a single pass.
+
+    Returns each model's summed log loss outside its held-out fold, that within it, and the gradient of the former.
+    """
+    n_models, n_classes, width = weights.shape
+    by_feature = np.ascontiguousarray(weights.transpose(2, 1, 0), np.float32).reshape(width, -1)
+    with shared_value(df.sparkSession, by_feature) as shared:
+
+        def of_batch(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+            labels = batch["label"].to_numpy()
+            trains = batch["fold"].to_numpy()[:, None] != held_out_folds
+            losses, gradient = np.zeros(trains.shape), np.zeros_like(shared.value)
+            for rows, columns, tile in SparseRows.of(batch["features"]).tiles(np.float32):
+                truth = np.arange(len(tile)), labels[rows]
+                scores = (tile @ shared.value[columns]).reshape(len(tile), n_classes, n_models)
+                scores -= scores.max(axis=1, keepdims=True)
+                errors = np.exp(np.maximum(scores, LOWEST_SCORE))
+                totals = errors.sum(axis=1)
+                losses[rows] = np.log(totals) - scores[truth]
+                errors[truth] -= totals
+                errors *= (trains[rows] / totals)[:, None]
+                gradient[columns] += tile.T @ errors.reshape(len(tile), -1)
+            return losses.sum(axis=0, where=trains), losses.sum(axis=0, where=~trains), gradient
+
+        train_loss, held_out_loss, gradients = summarise(df, of_batch, add_each)
+    return train_loss, held_out_loss, gradients.reshape(width, n_classes, n_models).transpose(2, 1, 0)
+
+
+def curvature(df: DataFrame, weights: np.ndarray, contrasts: np.ndarray, basis: np.ndarray) -> np.ndarray:
+    """The Hessian of one model's summed log loss, along class ``contrasts`` and feature directions ``basis``."""
+    pairs = list(combinations_with_replacement(range(contrasts.shape[1]), 2))
+
+    def covariances(rows: SparseRows) -> np.ndarray:
+        shares = probabilities(rows, weights)
+        means = shares @ contrasts
+        return np.array([shares @ (contrasts[:, a] * contrasts[:, b]) - means[:, a] * means[:, b] for a, b in pairs])
+
+    hessian = np.zeros((contrasts.shape[1], basis.shape[1]) * 2, basis.dtype)
+    for (a, b), gram in zip(pairs, gram_matrices(df, weights.shape[1], len(pairs), covariances)):
+        hessian[a, :, b, :] = hessian[b, :, a, :] = basis.T @ gram.astype(basis.dtype) @ basis
+    return hessian.reshape(contrasts.shape[1] * basis.shape[1], -1)

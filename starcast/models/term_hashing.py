@@ -1,0 +1,58 @@
+"""A document-term matrix of bounded width for a vocabulary of any size.
+
+The commonest terms, which shape the leading singular directions, get columns of their own. All the others share a
+fixed number of columns under random signs (Weinberger et al. 2009), which preserves the documents' inner products in
+expectation. No term is left out.
+"""
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from starcast.functions.text import singles_and_pairs
+from starcast.operators.joins import lookup
+from starcast.runtime import local_table
+
+OWN_COLUMNS = 50_000
+SHARED_COLUMNS = 25_000
+
+
+def matrix_width(n_terms: int, own_columns: int = OWN_COLUMNS) -> int:
+    return n_terms if n_terms <= own_columns else own_columns + SHARED_COLUMNS
+
+
+def term_codes(vocabulary: DataFrame, own_columns: int = OWN_COLUMNS) -> DataFrame:
+    """A ``code`` per term: its own column, or else a negative hash that identifies it."""
+    commonest = vocabulary.orderBy(F.desc("term_count"), "term").limit(own_columns).select("term").toArrow()["term"]
+    own = local_table(vocabulary.sparkSession, enumerate(commonest.to_pylist()), "code bigint, term string")
+    hashed = F.xxhash64("term").bitwiseOR(-(2**63))
+    return vocabulary.join(F.broadcast(own), "term", "left").select("term", F.coalesce("code", hashed).alias("code"))
+
+
+def hashed_term_vectors(documents: DataFrame, key: str, codes: DataFrame, own_columns: int = OWN_COLUMNS) -> DataFrame:
+    """Per document that has a coded term in its ``stems``: ``features``, and the exact ``energy`` of its counts."""
+
+    @F.arrow_udf("features struct<indices: array<int>, values: array<double>>, energy bigint")
+    def vectorise(coded: pa.Array) -> pa.Array:
+        occurrences = coded.flatten().to_numpy()
+        owners = np.repeat(np.arange(len(coded)), coded.value_lengths().to_numpy())
+        owners, terms, counts = _sum_repeats(owners, occurrences, np.ones(len(occurrences)))
+        energy = np.bincount(owners, counts**2, len(coded)).astype(np.int64)
+        columns = np.where(terms < 0, own_columns + (terms >> 1) % SHARED_COLUMNS, terms)
+        owners, columns, values = _sum_repeats(owners, columns, np.where((terms < 0) & (terms % 2 == 1), -counts, counts))
+        offsets = np.searchsorted(owners, np.arange(len(coded) + 1))
+        lists = [pa.ListArray.from_arrays(offsets, entries) for entries in (columns.astype(np.int32), values)]
+        return pa.StructArray.from_arrays([pa.StructArray.from_arrays(lists, ["indices", "values"]), energy], ["features", "energy"])
+
+    occurrences = documents.select(key, F.explode(singles_and_pairs("stems")).alias("term"))
+    by_document = lookup(occurrences, codes, "term", "inner").groupBy(key).agg(F.collect_list("code").alias("codes"))
+    return by_document.select(vectorise("codes").alias("row")).select("row.*")
+
+
+def _sum_repeats(owners: np.ndarray, keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct (owner, key) pairs in ascending order, with the sum of each one's values."""
+    order = np.lexsort((keys, owners))
+    owners, keys = owners[order], keys[order]
+    starts = np.flatnonzero((np.diff(owners, prepend=-1) != 0) | (keys != np.roll(keys, 1)))
+    return owners[starts], keys[starts], np.add.reduceat(values[order], starts)
