@@ -32,9 +32,13 @@ JOBS = {
         raw_tables.list_column_entries,
         feature_sets.business_indicator_features,
         listings.opening_intervals,
+        listings.elapsed_weekly_hours,
         listings.location_frequencies,
         listings.geo_rating_grid,
         listings.attribute_screening,
+        listings.attribute_level_counts,
+        listings.incomplete_attribute_businesses,
+        listings.tip_count_frequencies,
         preparation.combined_business_table,
         preparation.business_weekly_hours,
         preparation.missing_hours_imputation,
@@ -46,19 +50,24 @@ JOBS = {
         rating_models.conditional_inference_forest,
         rating_models.forest_rating_classes,
         rating_models.subsampled_forest_classes,
+        rating_models.conditional_forest_classes,
+        rating_models.business_lasso_path,
         rating_models.business_lasso_holdout,
         rating_models.business_model_comparison,
         regressions.city_rating_regression,
         regressions.hours_and_status_regressions,
         regressions.hours_regression_diagnostics,
         regressions.attribute_rating_regression,
+        regressions.attribute_regression_diagnostics,
         tree_insights.forest_out_of_bag_predictions,
         tree_insights.forest_impurity_importance,
         tree_insights.forest_permutation_importance,
+        tree_insights.class_forest_permutation_importance,
         tree_insights.feature_elimination_curve,
         tree_insights.rating_regression_tree,
         classification.review_star_classifier,
         classification.classifier_feature_weights,
+        classification.classifier_penalty_curve,
         classification.review_text_rating_rollup,
         experiments.business_holdout_split,
         experiments.review_cv_folds,
@@ -88,6 +97,7 @@ JOBS = {
         votes_and_length.mean_stars_by_cool_votes,
         votes_and_length.vote_flag_regressions,
         votes_and_length.review_length_regressions,
+        votes_and_length.review_length_residuals,
         wording.clean_review_text,
         wording.review_content_tokens,
         wording.word_counts_by_stars,
@@ -99,6 +109,7 @@ JOBS = {
         deviation.reviewer_deviation,
         deviation.reviewer_features,
         deviation.reviewer_deviation_regression,
+        deviation.reviewer_regression_diagnostics,
         deviation.reviewer_ridge_path,
         deviation.reviewer_lasso_path,
         deviation.reviewer_deviation_models,
@@ -106,7 +117,9 @@ JOBS = {
         ratings.tip_stack_forecast,
         stack_studies.rating_stack_least_squares,
         stack_studies.rating_stack_huber,
+        stack_studies.rating_stack_diagnostics,
         stack_studies.stack_added_variable_residuals,
+        stack_studies.review_count_added_variable_residuals,
         stack_studies.stack_count_ablation,
         preparation_run.resumable_preparation_run,
         aggregates.stream_tip_sentiment,

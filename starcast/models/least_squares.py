@@ -20,6 +20,7 @@ from starcast.runtime import checkpoint, local_table
 
 INTERCEPT = "intercept"
 TERM_SCHEMA = "term string, estimate double, std_error double, t_value double, p_value double"
+DIAGNOSTICS = ("fitted", "residual", "leverage", "std_residual", "cooks_distance")
 
 # A term is dependent if the earlier ones leave less than this share of its length unexplained.
 DEPENDENCE_TOLERANCE = 1e-7
@@ -154,7 +155,7 @@ class LinearFit:
         return linear_function(self.terms, self.estimates)
 
     def diagnose(self, df: DataFrame, label: str) -> DataFrame:
-        """Add ``fitted``, ``residual``, ``leverage``, ``std_residual`` and ``cooks_distance`` to the fitted rows."""
+        """Add the ``DIAGNOSTICS`` to the rows that were fitted. Undefined ones are null."""
         inverse_root = self.inverse_root
 
         @F.arrow_udf("double")

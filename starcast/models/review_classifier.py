@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcast.functions.ratings import STAR_CLASSES, has_star_class
-from starcast.models.multinomial import FOLDS, MultinomialModel, fit_multinomial_lasso
+from starcast.models.multinomial.lasso import FOLDS, MultinomialModel, fit_multinomial_lasso
 from starcast.models.review_features import STANDARD_EXTRAS, ReviewEncoder
 from starcast.models.spectrum import Spectrum
 from starcast.operators.encoding import Scaling

@@ -69,6 +69,11 @@ class SparseRows:
             yield owners[later], high * (high + 1) // 2 + low, self.values[later] * self.values[earlier]
 
 
+def as_list_array(matrix: np.ndarray) -> pa.ListArray:
+    """The rows of a dense matrix as an Arrow column of arrays."""
+    return pa.ListArray.from_arrays(np.arange(len(matrix) + 1) * matrix.shape[1], matrix.ravel())
+
+
 def gram_matrices(
     df: DataFrame, width: int, count: int = 1, row_weights: Callable[[SparseRows], np.ndarray] | None = None
 ) -> np.ndarray:

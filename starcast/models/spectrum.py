@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starcast.models.sparse import SparseRows, gram_matrices
+from starcast.models.sparse import SparseRows, as_list_array, gram_matrices
 from starcast.operators.summaries import summarise
 from starcast.runtime import share, shared_value
 
@@ -60,7 +60,7 @@ class Spectrum:
             dense = np.zeros((len(vectors), len(shared.value)))
             for rows, columns, tile in SparseRows.of(vectors).tiles():
                 dense[rows] = tile @ shared.value[columns]
-            return pa.ListArray.from_arrays(np.arange(len(dense) + 1) * dense.shape[1], dense.ravel())
+            return as_list_array(dense)
 
         return project(features)
 
@@ -77,7 +77,7 @@ class Spectrum:
                     scores, length = tile @ shared.value[columns], np.linalg.norm(tile, axis=1)
                     kept_length = np.minimum(np.linalg.norm(scores, axis=1), length)
                     figures[rows] = np.column_stack([length, kept_length, scores @ readings])
-                yield pa.ListArray.from_arrays(np.arange(len(figures) + 1) * figures.shape[1], figures.ravel())
+                yield as_list_array(figures)
 
         return measure(features)
 

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from starcast.functions.hours import elapsed_minutes, opening_spans
 from starcast.functions.missing import is_finite, is_present
-from starcast.operators.businesses import KEY
+from starcast.operators.businesses import KEY, attach_attributes, incomplete_attributes, weekly_hours, with_tip_count
 from starcast.operators.profiling import ColumnVerdict, apply_screening, screen_columns
-from starcast.operators.tabulation import ranked_frequencies, rating_grid, stack_labelled
+from starcast.operators.tabulation import ranked_frequencies, rating_grid, stack_labelled, value_counts
 from starcast.runtime import local_table
 from starcast.sources.outputs import OutputFolder
 from starcast.sources.tables import RawTables
@@ -24,6 +24,11 @@ def opening_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     return spans.select(*KEY, (F.col("pos") + 1).alias("pos"), "span.*", elapsed_minutes(F.col("span")).alias("elapsed_minutes"))
 
 
+def elapsed_weekly_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the hours that each business is really open per week, with overnight and all-day spans at full length."""
+    return weekly_hours(RawTables(spark, data_dir).businesses(), elapsed_minutes).drop("row_id")
+
+
 def location_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank cities and neighborhoods by how many businesses they hold."""
     return ranked_frequencies(RawTables(spark, data_dir).businesses(), ["city", "neighborhood"])
@@ -51,3 +56,22 @@ def attribute_screening(spark: SparkSession, data_dir: str, out_dir: str | None
     OutputFolder(spark, out_dir).write_table("screened_attributes", apply_screening(attributes, verdicts))
     schema = "attribute string, n_missing bigint, n_levels bigint, n_levels_complete bigint, n_complete bigint, verdict string"
     return local_table(spark, map(astuple, verdicts), schema)
+
+
+def attribute_level_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count every value of every attribute, to see which levels a model could rely on."""
+    attributes = RawTables(spark, data_dir).read_as_stored("attributes_train").drop("row_id")
+    return value_counts(attributes, attributes.columns, "attribute", "level").where(is_present("level"))
+
+
+def incomplete_attribute_businesses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the rated businesses that the attribute models lose, with the core attributes that each one lacks."""
+    tables = RawTables(spark, data_dir)
+    return incomplete_attributes(attach_attributes(tables.read("business_train"), tables.read("attributes_train")))
+
+
+def tip_count_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tabulate how many listed businesses have each number of tips, none included."""
+    tables = RawTables(spark, data_dir)
+    counted = with_tip_count(tables.businesses(), tables.read("tips"))
+    return counted.groupBy("source", "tip_count").agg(F.count("*").alias("n_businesses"))

@@ -24,6 +24,7 @@ CLASS_FOREST = ForestSettings(trees=500, candidates="sqrt")
 SUBSAMPLED_RATING_FOREST = ForestSettings(trees=2000, candidates=5, sampling="subsample", min_split=20, min_leaf=7)
 SUBSAMPLED_CLASS_FOREST = ForestSettings(trees=500, candidates=5, sampling="subsample", min_split=20, min_leaf=7)
 CONDITIONAL_RATING_FOREST = replace(SUBSAMPLED_RATING_FOREST, conditional=True)
+CONDITIONAL_CLASS_FOREST = replace(SUBSAMPLED_CLASS_FOREST, conditional=True)
 
 MAX_CLASSES = 100
 
@@ -117,6 +118,16 @@ def subsampled_forest_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     return BusinessHoldout.of(spark, data_dir, WITH_ATTRIBUTES).class_table(SUBSAMPLED_CLASS_FOREST)
 
 
+def conditional_forest_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tabulate the held-out hits and misses of a class forest that picks its features by permutation tests."""
+    return BusinessHoldout.of(spark, data_dir, WITH_ATTRIBUTES).class_table(CONDITIONAL_CLASS_FOREST)
+
+
+def business_lasso_path(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trace which business features the hold-out lasso admits as its penalty falls, with cross-validated error."""
+    return BusinessHoldout.of(spark, data_dir, WITH_ACTIVITY).lasso().table(spark)
+
+
 def business_lasso_holdout(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Fit a cross-validated lasso on the business forest's features and split, as its sparse linear rival."""
     experiment = BusinessHoldout.of(spark, data_dir, WITH_ACTIVITY)

@@ -5,7 +5,14 @@ from pyspark.sql import functions as F
 
 from starcast.functions.hours import has_span
 from starcast.functions.missing import is_finite, is_present
-from starcast.models.least_squares import LinearFit, coefficient_table, least_squares, one_way_regression, plain_terms
+from starcast.models.least_squares import (
+    DIAGNOSTICS,
+    LinearFit,
+    coefficient_table,
+    least_squares,
+    one_way_regression,
+    plain_terms,
+)
 from starcast.operators.businesses import attach_attributes, observed_hours
 from starcast.operators.encoding import indicators, model_levels
 from starcast.operators.profiling import apply_screening
@@ -59,3 +66,9 @@ def attribute_rating_regression(spark: SparkSession, data_dir: str) -> DataFrame
     """Estimate how each value of each screened attribute shifts the rating, against the attribute's first value."""
     fit, _ = _fit_attributes(RawTables(spark, data_dir))
     return coefficient_table(spark, {"attributes": fit}, ["deviance", "aic"]).drop("model")
+
+
+def attribute_regression_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each business's residual, leverage and influence in the regression of rating on attributes."""
+    fit, rows = _fit_attributes(RawTables(spark, data_dir))
+    return fit.diagnose(rows, "stars").select("business_id", "stars", *DIAGNOSTICS)

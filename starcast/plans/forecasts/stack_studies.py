@@ -1,6 +1,7 @@
 """What tips and counts add to the review roll-up when a linear stack combines them."""
 
 from functools import partial
+from itertools import permutations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,7 +9,13 @@ from pyspark.sql import functions as F
 from starcast.functions.missing import is_finite
 from starcast.functions.ratings import has_star_class
 from starcast.models.huber import huber_regression
-from starcast.models.least_squares import INTERCEPT, added_variable_residuals, coefficient_table, least_squares
+from starcast.models.least_squares import (
+    DIAGNOSTICS,
+    INTERCEPT,
+    added_variable_residuals,
+    coefficient_table,
+    least_squares,
+)
 from starcast.operators.businesses import with_tip_count
 from starcast.operators.metrics import mse
 from starcast.operators.sampling import is_holdout, is_train
@@ -53,16 +60,32 @@ def rating_stack_huber(spark: SparkSession, data_dir: str) -> DataFrame:
     return local_table(spark, rows, "term string, estimate double, n bigint, scale double, mse double")
 
 
+def rating_stack_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each business's residual and influence in the plain stack, which shows the ratings that have gone stale."""
+    inputs = checkpoint(_ideal_stack_inputs(spark, data_dir))
+    fit = least_squares(inputs, "stars", stack_terms(["sentiment"]))
+    return fit.diagnose(inputs, "stars").select("business_id", "stars", *DIAGNOSTICS)
+
+
+def _each_given_the_other(businesses: DataFrame, extra: str) -> DataFrame:
+    """The added-variable residuals of an extra input given the roll-up, and of the roll-up given that input."""
+    inputs = checkpoint(businesses.select("business_id", "stars", "mean_pred", extra))
+    tables = {}
+    for feature, control in permutations([extra, "mean_pred"]):
+        of_stars, of_feature = added_variable_residuals(inputs, "stars", feature, [control])
+        tables[feature] = inputs.withColumns({"stars_residual": of_stars, "feature_residual": of_feature})
+    return stack_labelled("feature", tables).select("business_id", "feature", "stars_residual", "feature_residual")
+
+
 def stack_added_variable_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the added-variable residuals that show what tip sentiment and the roll-up each add to the other."""
-    inputs = checkpoint(_ideal_stack_inputs(spark, data_dir).withColumns(stack_terms(["sentiment"])))
+    inputs = _ideal_stack_inputs(spark, data_dir).withColumns(stack_terms(["sentiment"]))
+    return _each_given_the_other(inputs, "sentiment")
 
-    def residuals(feature: str, control: str) -> DataFrame:
-        of_stars, of_feature = added_variable_residuals(inputs, "stars", feature, [control])
-        return inputs.select("business_id", of_stars.alias("stars_residual"), of_feature.alias("feature_residual"))
 
-    both = stack_labelled("feature", {"sentiment": residuals("sentiment", "mean_pred"), "mean_pred": residuals("mean_pred", "sentiment")})
-    return both.select("business_id", "feature", "stars_residual", "feature_residual")
+def review_count_added_variable_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the added-variable residuals that show what the review count and the roll-up each add to the other."""
+    return _each_given_the_other(_ideal_stack_inputs(spark, data_dir).dropna(subset="review_count"), "review_count")
 
 
 def stack_count_ablation(spark: SparkSession, data_dir: str) -> DataFrame:

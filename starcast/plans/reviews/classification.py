@@ -42,6 +42,13 @@ def classifier_feature_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return local_table(spark, rows, f"feature string, {weight_columns}, is_kept boolean, penalty double")
 
 
+def classifier_penalty_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the review classifier's cross-validated deviance at each penalty tried, and which one was chosen."""
+    model = ReviewClassifier.fit(ReviewDigests(spark, data_dir).train).model
+    rows = [(penalty, deviance, penalty == model.penalty) for penalty, deviance in model.cv_deviances.items()]
+    return local_table(spark, rows, "penalty double, cv_deviance double, is_chosen boolean")
+
+
 def review_text_rating_rollup(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rate businesses from review text alone: classify each unrated review and average the classes per business."""
     digests = ReviewDigests(spark, data_dir)

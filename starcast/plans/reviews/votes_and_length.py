@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from starcast.functions.ratings import STAR_CLASSES, VOTES, has_star_class
 from starcast.functions.text import words
 from starcast.models.least_squares import LinearFit, coefficient_table, least_squares, least_squares_family, plain_terms
-from starcast.operators.tabulation import cross_table, value_counts
-from starcast.runtime import concurrently, local_table
+from starcast.operators.tabulation import cross_table, stack_labelled, value_counts
+from starcast.runtime import checkpoint, concurrently, local_table
 from starcast.sources.tables import RawTables
 
 MOST_COOL_VOTES = 30
@@ -52,12 +52,19 @@ def regress_stars_on_votes(reviews: DataFrame) -> DataFrame:
     return coefficient_table(reviews.sparkSession, dict(zip(VOTES, fits)), ["deviance", "aic"])
 
 
+def _count_lengths(reviews: DataFrame) -> DataFrame:
+    rated = reviews.where(F.isnotnull("stars"))
+    return rated.groupBy(F.size("words").alias("n_words"), "stars").agg(F.count("*").alias("n_reviews"))
+
+
+def _fit_lengths(counts: DataFrame) -> dict[str, LinearFit]:
+    terms = {name: F.pow("n_words", power) for name, power in LENGTH_POWERS.items()}
+    return least_squares_family(counts, "stars", terms, LENGTH_MODELS, F.col("n_reviews"))
+
+
 def regress_stars_on_length(reviews: DataFrame) -> DataFrame:
     """All ``LENGTH_MODELS`` from one pass over reviews that have their ``words``."""
-    cells = reviews.where(F.isnotnull("stars")).groupBy("stars", F.size("words").alias("n_words")).count()
-    terms = {name: F.pow("n_words", power) for name, power in LENGTH_POWERS.items()}
-    fits = least_squares_family(cells, "stars", terms, LENGTH_MODELS, F.col("count"))
-    return coefficient_table(reviews.sparkSession, fits, ["deviance", "aic"])
+    return coefficient_table(reviews.sparkSession, _fit_lengths(_count_lengths(reviews)), ["deviance", "aic"])
 
 
 def vote_count_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,4 +89,13 @@ def vote_flag_regressions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def review_length_regressions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare linear, quadratic, cubic and square-root fits of a review's stars on its number of words."""
-    return regress_stars_on_length(RawTables(spark, data_dir).read_texts("review_train").withColumn("words", words("text")))
+    reviews = RawTables(spark, data_dir).read_texts("review_train")
+    return regress_stars_on_length(reviews.withColumn("words", words("text")))
+
+
+def review_length_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the points of each length model's residual plot, with the number of reviews that lie on each point."""
+    reviews = RawTables(spark, data_dir).read_texts("review_train")
+    counts = checkpoint(_count_lengths(reviews.withColumn("words", words("text"))))
+    fitted = {model: counts.withColumn("fitted", fit.prediction()) for model, fit in _fit_lengths(counts).items()}
+    return stack_labelled("model", fitted).withColumn("residual", F.col("stars") - F.col("fitted"))

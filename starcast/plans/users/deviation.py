@@ -1,15 +1,20 @@
 """Measuring each user's deviation from the businesses' ratings, and explaining it by the user's profile."""
 
-from collections.abc import Callable, Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 
-from starcast.models.least_squares import INTERCEPT, LinearFit, Terms, Triangle, coefficient_table, least_squares, plain_terms
-from starcast.models.penalised import PenaltyPath, fold_triangles, lasso_path, ridge_path
+from starcast.models.least_squares import (
+    DIAGNOSTICS,
+    LinearFit,
+    Triangle,
+    coefficient_table,
+    least_squares,
+    plain_terms,
+)
+from starcast.models.penalised import fold_triangles, lasso_path, ridge_path
 from starcast.operators.metrics import mse
 from starcast.operators.sampling import is_holdout, is_train, with_split
 from starcast.operators.users import PREDICTORS, author_deviations, user_deviations, user_features
-from starcast.runtime import checkpoint, local_table
+from starcast.runtime import checkpoint
 from starcast.sources.outputs import OutputFolder
 from starcast.sources.tables import RawTables
 
@@ -25,7 +30,8 @@ def reviewer_deviation(spark: SparkSession, data_dir: str, out_dir: str | None =
 def reviewer_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the numeric user table: deviation, the site's figures, elite years, friends and days of membership."""
     tables = RawTables(spark, data_dir)
-    return user_features(tables.read("reviewers"), author_deviations(tables.read("review_train"), tables.read("business_train")))
+    deviations = author_deviations(tables.read("review_train"), tables.read("business_train"))
+    return user_features(tables.read("reviewers"), deviations)
 
 
 def reviewer_deviation_regression(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,39 +40,38 @@ def reviewer_deviation_regression(spark: SparkSession, data_dir: str) -> DataFra
     return coefficient_table(spark, {"profile": fit}, ["r_squared", "residual_sd"]).drop("model")
 
 
-def _path_table(spark: SparkSession, data_dir: str, fit: Callable[[Sequence[Triangle], Terms], PenaltyPath]) -> DataFrame:
-    terms = plain_terms(PREDICTORS)
-    path = fit(fold_triangles(checkpoint(reviewer_features(spark, data_dir)), "user_id", "deviation", terms), terms)
-    rows = []
-    for step, (penalty, coefficients) in enumerate(zip(path.penalties, path.coefficients)):
-        figures = path.train_mse[step], path.cv_mse[step], path.cv_se[step], step == path.best, step == path.simplest
-        rows += [(step + 1, term, penalty, value, *figures) for term, value in zip([INTERCEPT, *terms], coefficients)]
-    schema = """step int, term string, penalty double, coefficient double, train_mse double, cv_mse double,
-        cv_se double, is_min boolean, is_1se boolean"""
-    return local_table(spark, rows, schema)
+def reviewer_regression_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each user's residual, leverage and influence in the regression of deviation on the profile."""
+    users = checkpoint(reviewer_features(spark, data_dir))
+    fit = least_squares(users, "deviation", plain_terms(PREDICTORS))
+    return fit.diagnose(users, "deviation").select("user_id", "deviation", *DIAGNOSTICS)
+
+
+def _folds(users: DataFrame) -> list[Triangle]:
+    return fold_triangles(users, "user_id", "deviation", plain_terms(PREDICTORS))
 
 
 def reviewer_ridge_path(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace the ridge coefficients and the cross-validated error of the deviation model over 100 penalties."""
-    return _path_table(spark, data_dir, ridge_path)
+    return ridge_path(_folds(checkpoint(reviewer_features(spark, data_dir))), plain_terms(PREDICTORS)).table(spark)
 
 
 def reviewer_lasso_path(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace which profile figures the lasso admits as its penalty falls, with the cross-validated error."""
-    return _path_table(spark, data_dir, lasso_path)
+    return lasso_path(_folds(checkpoint(reviewer_features(spark, data_dir))), plain_terms(PREDICTORS)).table(spark)
 
 
 def reviewer_deviation_models(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Predict a user's deviation by least squares, ridge and lasso, all from one pass, and compare them held out."""
     users, terms = with_split(checkpoint(reviewer_features(spark, data_dir)), "user_id"), plain_terms(PREDICTORS)
-    folds = fold_triangles(users.where(is_train()), "user_id", "deviation", terms)
+    folds = _folds(users.where(is_train()))
     plain = LinearFit.solve(sum(folds, Triangle.empty(len(terms))), terms)
-    paths = {"ridge": ridge_path(folds, terms), "lasso": lasso_path(folds, terms)}
-    models = {"ols": plain, **paths}
-    predictions = users.select(
-        "user_id", "deviation", "split", *[model.prediction().alias(f"{name}_pred") for name, model in models.items()]
+    ridge, lasso = ridge_path(folds, terms), lasso_path(folds, terms)
+    guesses = {"ols_pred": plain.prediction(), "ridge_pred": ridge.prediction(), "lasso_pred": lasso.prediction()}
+    predictions = users.withColumns(guesses).select("user_id", "deviation", "split", *guesses)
+    errors = predictions.where(is_holdout()).agg(*[mse(name, "deviation").alias(name) for name in guesses]).first()
+    OutputFolder(spark, out_dir).write_report(
+        "deviation_model_report",
+        {"holdout_mse": errors.asDict(), "ols": plain.coefficients(), "ridge": ridge.report(), "lasso": lasso.report()},
     )
-    errors = predictions.where(is_holdout()).agg(*[mse(f"{name}_pred", "deviation").alias(name) for name in models])
-    report = {"holdout_mse": errors.first().asDict(), "ols": plain.coefficients()}
-    OutputFolder(spark, out_dir).write_report("deviation_model_report", report | {name: path.report() for name, path in paths.items()})
     return predictions

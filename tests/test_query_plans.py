@@ -1,0 +1,39 @@
+"""Properties of the physical plans that decide whether a job scales."""
+
+import re
+
+import pytest
+
+from starcast.catalogue import JOBS
+
+
+def final_plan(result) -> str:
+    return result.plan.split("== Physical Plan ==")[1].split("== Initial Plan ==")[0]
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_no_row_at_a_time_python_no_cross_join_and_no_global_window(job, name):
+    plan = final_plan(job(name))
+    assert not re.search("BatchEvalPython|CartesianProduct|BroadcastNestedLoopJoin", plan)
+    assert not ("Window" in plan and "SinglePartition" in plan)
+
+
+@pytest.mark.parametrize(
+    "name", ["review_sentiment", "top_terms_by_stars", "review_content_tokens", "review_vocabulary", "stemmed_reviews"]
+)
+def test_text_is_tokenised_once(job, name):
+    assert final_plan(job(name)).count("regexp_extract_all") == 1
+
+
+def test_filters_and_columns_reach_the_scan(job):
+    plan = final_plan(job("mean_stars_by_cool_votes"))
+    assert "GreaterThanOrEqual(cool,1)" in plan and "ReadSchema: struct<stars:int,cool:int>" in plan
+
+
+def test_top_terms_are_cut_before_they_are_shuffled(job):
+    assert re.search(r"WindowGroupLimit .* 20, Partial", final_plan(job("top_terms_by_stars")))
+
+
+@pytest.mark.parametrize("name", ["opening_intervals", "list_column_entries", "elapsed_weekly_hours"])
+def test_unfolding_lists_needs_no_shuffle(job, name):
+    assert "Exchange" not in final_plan(job(name))
