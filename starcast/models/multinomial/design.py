@@ -13,10 +13,11 @@ class Design:
       The penalty is defined on these.
     - *Sparse weights* give the same scores on the rows as they are stored.
     - The *reduced* form keeps just what the loss depends on: contrasts between the classes, along the directions in
-      which the standardised features vary.
+      which the standardised features vary. At the model that knows only the class shares, the Hessian of the mean
+      loss is diagonal in this form, with the entries ``null_curvatures``.
     """
 
-    def __init__(self, gram: np.ndarray, projector: np.ndarray, n_classes: int):
+    def __init__(self, gram: np.ndarray, projector: np.ndarray, class_shares: np.ndarray):
         moments = gram / gram[-1, -1]
         self.means = moments[-1, :-1] @ projector
         centring = np.block([[projector, np.zeros((len(projector), 1))], [-self.means, 1]])
@@ -25,16 +26,17 @@ class Design:
         self.scales = np.where(variances > SMALLEST_VARIANCE, np.maximum(variances, SMALLEST_VARIANCE) ** -0.5, 0)
         spreads, directions = np.linalg.eigh(covariances * self.scales * self.scales[:, None])
         varies = spreads > SMALLEST_SPREAD_SHARE * spreads[-1]
-        self.spreads = spreads[varies].astype(np.float32)
         self.directions = directions[:, varies].astype(np.float32)
         self.sparse_directions = ((centring * self.scales) @ directions[:, varies]).astype(np.float32)
-        self.contrasts = np.linalg.eigh(np.eye(n_classes) - 1 / n_classes)[1][:, 1:].astype(np.float32)
+        class_spreads, contrasts = np.linalg.eigh(np.diag(class_shares) - np.outer(class_shares, class_shares))
+        self.contrasts = contrasts[:, 1:].astype(np.float32)
+        self.null_curvatures = np.outer(class_spreads[1:], spreads[varies]).ravel().astype(np.float32)
 
     def reduced(self, coefficients: np.ndarray) -> np.ndarray:
         return _times(self.contrasts.T @ coefficients, self.directions).reshape(len(coefficients), -1)
 
     def expanded(self, reduced: np.ndarray) -> np.ndarray:
-        return self.contrasts @ _times(reduced.reshape(len(reduced), -1, len(self.spreads)), self.directions.T)
+        return self.contrasts @ _times(reduced.reshape(len(reduced), self.contrasts.shape[1], -1), self.directions.T)
 
     def sparse_weights(self, coefficients: np.ndarray) -> np.ndarray:
         return _times(_times(coefficients, self.directions), self.sparse_directions.T)
@@ -42,11 +44,6 @@ class Design:
     def coefficient_gradients(self, sparse_gradients: np.ndarray) -> np.ndarray:
         return _times(_times(sparse_gradients, self.sparse_directions), self.directions.T)
 
-    def null_hessian(self, class_shares: np.ndarray) -> np.ndarray:
-        """The reduced Hessian of the mean log loss at the model that knows only the class shares."""
-        covariance = self.contrasts.T @ (np.diag(class_shares) - np.outer(class_shares, class_shares)) @ self.contrasts
-        return np.kron(covariance.astype(np.float32), np.diag(self.spreads))
-
     def unstandardised(self, coefficients: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """One model's weights and intercepts for the projected features as they are, summing to 0 over the classes."""
         scaled = coefficients * self.scales

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from starcast.models.multinomial import softmax
 from starcast.models.multinomial.design import Design
 from starcast.models.multinomial.solver import Candidate, Solver
-from starcast.models.sparse import SparseRows, as_list_array, gram_matrices
+from starcast.models.sparse import SparseRows, as_list_array, gram_matrix, with_constant
 from starcast.operators.layout import in_fixed_order
 from starcast.operators.sampling import SEED, random_draw
 from starcast.runtime import cached
@@ -26,9 +26,8 @@ FIRST_HALVINGS = range(5)
 ALL_HALVINGS = range(-3, 11)
 
 # A fit has settled when its next step promises less than this gain in mean log loss. All penalties are fitted
-# roughly, those whose deviance is close to the lowest more finely, and the winner most finely.
+# roughly, and then those whose deviance is close to the lowest are fitted finely.
 SCREENING_TOLERANCE = 1e-4
-CONTENDER_TOLERANCE = 1e-5
 FINAL_TOLERANCE = 1e-6
 CLOSE_DEVIANCE = 0.004
 
@@ -62,10 +61,12 @@ def fit_multinomial_lasso(
     folds: int = FOLDS,
     grouped: bool = True,
     seed: int = SEED,
+    gram: np.ndarray | None = None,
 ) -> MultinomialModel:
     """Fit ``label``, which has a few integer classes, on the column ``features`` times ``projector``.
 
     If ``grouped``, a feature is kept or dropped for all classes together; otherwise each weight is penalised alone.
+    A caller that already has the ``gram`` matrix of these rows ``with_constant`` can save a pass by giving it.
     """
     width = len(projector)
     dealt = df.select(key, label, "features", F.pmod(random_draw(key, seed, "folds"), F.lit(folds)).alias("fold"))
@@ -81,13 +82,11 @@ def fit_multinomial_lasso(
     rows = in_fixed_order(dealt, key, int(counts.sum())).select(
         (F.array_position(F.lit(classes), F.col(label)) - 1).cast("tinyint").alias("label"),
         F.col("fold").cast("smallint"),
-        F.struct(
-            F.array_append("features.indices", width).alias("indices"),
-            F.array_append("features.values", 1.0).alias("values"),
-        ).alias("features"),
+        with_constant(width),
     )
     with cached(rows):
-        design = Design(gram_matrices(rows, width + 1)[0], projector, len(classes))
+        gram = gram_matrix(rows, width + 1) if gram is None else gram
+        design = Design(gram, projector, counts.sum(axis=0) / counts.sum())
         best, deviances = _cross_validate(rows, design, counts, grouped)
     return MultinomialModel(classes, *design.unstandardised(best.solution), best.penalty, deviances)
 
@@ -99,7 +98,7 @@ def _cross_validate(
     n = float(counts.sum())
     shares = counts.sum(axis=0) / n
     noise_level = math.sqrt((1 - shares @ shares) / n)
-    solver = Solver(rows, design, shares, noise_level, grouped)
+    solver = Solver(rows, design, noise_level, grouped)
     fold_sizes = {NO_FOLD: 0} | {fold: size for fold, size in enumerate(counts.sum(axis=1).tolist()) if 0 < size < n}
     null_model = np.zeros((len(shares), len(design.scales)), np.float32)
     null_model[:, -1] = np.log(shares)
@@ -124,7 +123,7 @@ def _cross_validate(
         lowest = min(map(deviance, fits))
         contenders = [halving for halving in sorted(fits) if deviance(halving) <= lowest + CLOSE_DEVIANCE]
         if len(contenders) > 1:
-            train(contenders, CONTENDER_TOLERANCE)
+            train(contenders, FINAL_TOLERANCE)
         best = min(sorted(fits), key=deviance)
         untried = [halving for halving in (best - 1, best + 1) if halving in ALL_HALVINGS and halving not in fits]
         starts = {fold: fit.solution for fold, fit in fits[best].items()}

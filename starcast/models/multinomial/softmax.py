@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from starcast.models.sparse import SparseRows, gram_matrices
+from starcast.models.sparse import SparseRows, weighted_grams
 from starcast.operators.summaries import add_each, summarise
 from starcast.runtime import shared_value
 
@@ -65,6 +65,6 @@ def curvature(df: DataFrame, weights: np.ndarray, contrasts: np.ndarray, basis:
         return np.array([shares @ (contrasts[:, a] * contrasts[:, b]) - means[:, a] * means[:, b] for a, b in pairs])
 
     hessian = np.zeros((contrasts.shape[1], basis.shape[1]) * 2, basis.dtype)
-    for (a, b), gram in zip(pairs, gram_matrices(df, weights.shape[1], len(pairs), covariances)):
+    for (a, b), gram in zip(pairs, weighted_grams(df, weights.shape[1], len(pairs), covariances)):
         hessian[a, :, b, :] = hessian[b, :, a, :] = basis.T @ gram.astype(basis.dtype) @ basis
     return hessian.reshape(contrasts.shape[1] * basis.shape[1], -1)

@@ -21,7 +21,7 @@ CURVATURE_FLOOR = 0.01
 OBJECTIVE_NOISE = 1e-7
 RETREAT_SHARE = 1 / 3
 
-ADMM_ITERATIONS = 20
+ADMM_ITERATIONS = 10
 OVER_RELAXATION = 1.7
 LEAST_STIFFNESS = 1e-3
 
@@ -55,12 +55,12 @@ class Candidate:
 class Solver:
     """Trains any number of candidates on cached rows, with one pass over the rows per step."""
 
-    def __init__(self, rows: DataFrame, design: Design, class_shares: np.ndarray, typical_penalty: float, grouped: bool):
+    def __init__(self, rows: DataFrame, design: Design, typical_penalty: float, grouped: bool):
         self.rows, self.design, self.grouped = rows, design, grouped
         self.passes = 0
         self._stiffness = max(typical_penalty, LEAST_STIFFNESS)
-        self._null_hessian = design.null_hessian(class_shares)
-        self._use_hessian(self._null_hessian)
+        self._hessian = design.null_curvatures
+        self._compliance = 1 / (1 + self._hessian / self._stiffness)
 
     def train(self, candidates: Sequence[Candidate], pilot: Candidate, tolerance: float) -> None:
         """Advance each candidate until its next step promises less than ``tolerance``. Hessians are the pilot's."""
@@ -97,13 +97,13 @@ class Solver:
 
     def _measure_hessian(self, pilot: Candidate) -> None:
         weights = self.design.sparse_weights(pilot.accepted)
-        summed = softmax.curvature(self.rows, weights, self.design.contrasts, self.design.sparse_directions)
-        self._use_hessian(summed / pilot.n_rows + CURVATURE_FLOOR * self._null_hessian)
-
-    def _use_hessian(self, hessian: np.ndarray) -> None:
-        identity = np.eye(len(hessian), dtype=hessian.dtype)
-        self._hessian = hessian
-        self._resistance = identity - _positive_definite_inverse(identity + hessian / self._stiffness)
+        self._hessian = softmax.curvature(self.rows, weights, self.design.contrasts, self.design.sparse_directions)
+        self._hessian /= pilot.n_rows
+        diagonal = np.diag_indices_from(self._hessian)
+        self._hessian[diagonal] += CURVATURE_FLOOR * self.design.null_curvatures
+        stiffened = self._hessian / self._stiffness
+        stiffened[diagonal] += 1
+        self._compliance = _invert_in_place(stiffened)
 
     def _step(self, candidates: Sequence[Candidate], gradients: np.ndarray) -> None:
         """Minimise each candidate's penalised quadratic model by ADMM (Boyd et al. 2011) and set its next trial."""
@@ -114,26 +114,35 @@ class Solver:
         solutions, downhill = points, points + gradients / self._stiffness
         for _ in range(ADMM_ITERATIONS):
             pull = solutions - multipliers - downhill
-            smooth = points + pull - self.design.expanded(self.design.reduced(pull) @ self._resistance)
+            felt = self.design.reduced(pull)
+            smooth = points + pull - self.design.expanded(felt - _times_symmetric(felt, self._compliance))
             wanted = solutions + OVER_RELAXATION * (smooth - solutions) + multipliers
             sizes = np.maximum(self._sizes(wanted), np.maximum(thresholds, np.finfo(np.float32).tiny))
             multipliers = wanted * (thresholds / sizes)
             solutions = wanted - multipliers
         steps = self.design.reduced(solutions - points)
-        for number, (candidate, weighted_step) in enumerate(zip(candidates, steps @ self._hessian)):
+        for number, (candidate, weighted_step) in enumerate(zip(candidates, _times_symmetric(steps, self._hessian))):
             candidate.solution, candidate.multipliers = solutions[number], multipliers[number]
             candidate.promised_gain = float(steps[number] @ weighted_step) / 2
             proposal = candidate.accelerator.propose(candidate.solution, steps[number], weighted_step)
             candidate.trial = proposal.astype(np.float32)
 
 
-def _positive_definite_inverse(matrix: np.ndarray) -> np.ndarray:
-    """By halves and their Schur complement, which is several times quicker than the general ``inv``."""
+def _times_symmetric(vectors: np.ndarray, matrix: np.ndarray) -> np.ndarray:
+    """A diagonal matrix may be given as just its diagonal."""
+    return vectors * matrix if matrix.ndim == 1 else vectors @ matrix
+
+
+def _invert_in_place(matrix: np.ndarray) -> np.ndarray:
+    """Invert a positive definite matrix by halves and their Schur complement, several times quicker than ``inv``."""
     if len(matrix) <= 64:
-        return np.linalg.inv(matrix)
+        matrix[:] = np.linalg.inv(matrix)
+        return matrix
     half = len(matrix) // 2
-    first = _positive_definite_inverse(matrix[:half, :half])
-    link = first @ matrix[:half, half:]
-    second = _positive_definite_inverse(matrix[half:, half:] - matrix[half:, :half] @ link)
-    corner = -link @ second
-    return np.block([[first - corner @ link.T, corner], [corner.T, second]])
+    first, second, corner = matrix[:half, :half], matrix[half:, half:], matrix[:half, half:]
+    link = _invert_in_place(first) @ corner
+    second -= corner.T @ link
+    corner[:] = -link @ _invert_in_place(second)
+    first -= corner @ link.T
+    matrix[half:, :half] = corner.T
+    return matrix

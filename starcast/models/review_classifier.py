@@ -10,21 +10,26 @@ from pyspark.sql import functions as F
 from starcast.functions.ratings import STAR_CLASSES, has_star_class
 from starcast.models.multinomial.lasso import FOLDS, MultinomialModel, fit_multinomial_lasso
 from starcast.models.review_features import STANDARD_EXTRAS, ReviewEncoder
+from starcast.models.sparse import gram_matrix, with_constant
 from starcast.models.spectrum import Spectrum
 from starcast.operators.encoding import Scaling
-from starcast.runtime import local_table
+from starcast.runtime import concurrently, local_table
 from starcast.sources.outputs import OutputFolder
 
 # Fitting holds a few dense matrices of features by features.
 MAX_FEATURES = 5000
 
 
-def fit_spectrum(digests: DataFrame, encoder: ReviewEncoder, extras: Sequence[str] = STANDARD_EXTRAS) -> Spectrum:
-    """The leading singular directions of the reviews' feature vectors."""
+def _checked_width(encoder: ReviewEncoder, extras: Sequence[str]) -> int:
     width = len(encoder.feature_names(extras))
     if width > MAX_FEATURES:
         raise ValueError(f"{width:,} features exceed the limit of {MAX_FEATURES:,}; prune the vocabulary harder.")
-    return Spectrum.fit(encoder.encode(digests, extras), width)
+    return width
+
+
+def fit_spectrum(digests: DataFrame, encoder: ReviewEncoder, extras: Sequence[str] = STANDARD_EXTRAS) -> Spectrum:
+    """The leading singular directions of the reviews' feature vectors."""
+    return Spectrum.of(gram_matrix(encoder.encode(digests, extras), _checked_width(encoder, extras)))
 
 
 @dataclass(frozen=True)
@@ -37,21 +42,9 @@ class ReviewClassifier:
     model: MultinomialModel
 
     @classmethod
-    def fit(
-        cls,
-        digests: DataFrame,
-        extras: Sequence[str] = STANDARD_EXTRAS,
-        folds: int = FOLDS,
-        encoder: ReviewEncoder | None = None,
-    ) -> "ReviewClassifier":
-        """Learn the features from all the rows and the weights from those with a star class.
-
-        Variants of a model may share an ``encoder`` that was fitted on the same rows.
-        """
-        encoder = encoder or ReviewEncoder.fit(digests)
-        spectrum = fit_spectrum(digests, encoder, extras)
-        labelled = encoder.encode(digests.where(has_star_class()), extras)
-        return cls(encoder, extras, spectrum, fit_multinomial_lasso(labelled, "row_id", "stars", spectrum.projector(), folds))
+    def fit(cls, digests: DataFrame, extras: Sequence[str] = STANDARD_EXTRAS, folds: int = FOLDS) -> "ReviewClassifier":
+        """Learn the features from all the rows, and the weights from those with a star class."""
+        return TrainingReviews.of(digests, extras).classifier(extras, folds)
 
     def predict(self, digests: DataFrame) -> DataFrame:
         """Add ``predicted_stars``, the lowest of the likeliest classes, and the probabilities ``p1`` to ``p5``."""
@@ -98,3 +91,38 @@ class ReviewClassifier:
             ),
         )
         return classifier, facts["kept_stems"]
+
+
+@dataclass(frozen=True)
+class TrainingReviews:
+    """What all classifiers on the same reviews share, whichever of the ``extras`` they use.
+
+    Both Gram matrices cover the terms, all the extras and a constant.
+    """
+
+    labelled: DataFrame
+    encoder: ReviewEncoder
+    extras: Sequence[str]
+    labelled_gram: np.ndarray
+    whole_gram: np.ndarray
+
+    @classmethod
+    def of(cls, digests: DataFrame, extras: Sequence[str]) -> "TrainingReviews":
+        encoder = ReviewEncoder.fit(digests)
+        width, is_labelled = _checked_width(encoder, extras), has_star_class().eqNullSafe(True)
+        encoded = encoder.encode(digests, extras)
+        labelled_gram, other_gram = concurrently(
+            digests.sparkSession,
+            lambda: gram_matrix(encoded.where(is_labelled).select(with_constant(width)), width + 1),
+            lambda: gram_matrix(encoded.where(~is_labelled).select(with_constant(width)), width + 1),
+        )
+        return cls(digests.where(is_labelled), encoder, extras, labelled_gram, labelled_gram + other_gram)
+
+    def classifier(self, extras: Sequence[str], folds: int = FOLDS) -> ReviewClassifier:
+        """Fit the projection and the weights on the term counts and some of the extras."""
+        places = {name: place for place, name in enumerate(self.encoder.feature_names(self.extras))}
+        chosen = [*(places[name] for name in self.encoder.feature_names(extras)), len(places)]
+        spectrum = Spectrum.of(self.whole_gram[np.ix_(chosen[:-1], chosen[:-1])])
+        rows, gram = self.encoder.encode(self.labelled, extras), self.labelled_gram[np.ix_(chosen, chosen)]
+        model = fit_multinomial_lasso(rows, "row_id", "stars", spectrum.projector(), folds, gram=gram)
+        return ReviewClassifier(self.encoder, extras, spectrum, model)

@@ -9,13 +9,13 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcast.runtime import task_slots
 
 TILE_ROWS = 128
-PRODUCTS_PER_STEP = 1_000_000
+PRODUCTS_PER_STEP = 100_000
 
 
 @dataclass(frozen=True)
@@ -74,32 +74,43 @@ def as_list_array(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.arange(len(matrix) + 1) * matrix.shape[1], matrix.ravel())
 
 
-def gram_matrices(
-    df: DataFrame, width: int, count: int = 1, row_weights: Callable[[SparseRows], np.ndarray] | None = None
-) -> np.ndarray:
-    """X' diag(w) X for each of the ``count`` weightings that ``row_weights`` returns; without it, the plain X'X.
+def with_constant(width: int) -> Column:
+    """The column ``features``, of this width, with a further entry that is always 1."""
+    indices, values = F.array_append("features.indices", width), F.array_append("features.values", 1.0)
+    return F.struct(indices.alias("indices"), values.alias("values")).alias("features")
+
+
+def gram_matrix(df: DataFrame, width: int) -> np.ndarray:
+    """X'X of the column ``features``."""
+    return next(weighted_grams(df, width, 1, lambda rows: np.ones((1, len(rows)))))
+
+
+def weighted_grams(
+    df: DataFrame, width: int, count: int, row_weights: Callable[[SparseRows], np.ndarray]
+) -> Iterator[np.ndarray]:
+    """X' diag(w) X for each of the ``count`` weightings that ``row_weights`` returns, from one pass.
 
     Each task sums its own rows and emits its non-zero cells once, and Spark adds them up by cell.
     """
-    n_cells = width * (width + 1) // 2
     names = [f"sum{number}" for number in range(count)]
 
     def of_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((count, n_cells))
+        sums = np.zeros((count, width * (width + 1) // 2))
         for batch in batches:
             rows = SparseRows.of(batch["features"])
-            weightings = np.ones((1, len(rows))) if row_weights is None else row_weights(rows)
+            weightings = row_weights(rows)
             for owners, places, products in rows.outer_products():
                 for total, weights in zip(sums, weightings, strict=True):
-                    np.add.at(total, places, products * weights[owners])
+                    np.add.at(total, places, products * weights.take(owners))
         used = np.flatnonzero(sums.any(axis=0))
-        yield pa.record_batch([used, *(total[used] for total in sums)], ["place", *names])
+        for places in np.array_split(used, 1 + len(used) // PRODUCTS_PER_STEP):
+            yield pa.record_batch([places, *sums.take(places, axis=1)], ["place", *names])
 
     schema = ", ".join(["place bigint", *[f"{name} double" for name in names]])
     partial = df.select("features").coalesce(task_slots(df.sparkSession)).mapInArrow(of_partition, schema)
     cells = partial.groupBy("place").agg(*[F.sum(name).alias(name) for name in names]).toArrow()
     high, low = (axis[cells["place"].to_numpy()] for axis in np.tril_indices(width))
-    grams = np.zeros((count, width, width))
-    for gram, name in zip(grams, names):
+    for name in names:
+        gram = np.zeros((width, width))
         gram[high, low] = gram[low, high] = cells[name].to_numpy()
-    return grams
+        yield gram

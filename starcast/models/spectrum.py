@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starcast.models.sparse import SparseRows, as_list_array, gram_matrices
+from starcast.models.sparse import SparseRows, as_list_array
 from starcast.operators.summaries import summarise
 from starcast.runtime import share, shared_value
 
@@ -29,9 +29,8 @@ class Spectrum:
     total_energy: float
 
     @classmethod
-    def fit(cls, df: DataFrame, width: int, energy_share: float = ENERGY_SHARE) -> "Spectrum":
-        """Decompose the column ``features`` exactly, through its Gram matrix, in one pass."""
-        (gram,) = gram_matrices(df, width)
+    def of(cls, gram: np.ndarray, energy_share: float = ENERGY_SHARE) -> "Spectrum":
+        """The exact decomposition of a matrix X from its Gram matrix X'X (see ``sparse.gram_matrix``)."""
         total = float(gram.trace())
         if total == 0:
             return cls(np.zeros(0), np.zeros((width, 0)), total)

@@ -4,80 +4,107 @@ Such a tree sees its sample only as a count and a sum per level. One aggregation
 needs, and each tree is grown from its own totals, with no further pass over the rows.
 """
 
-from itertools import accumulate
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starcast.models.trees.settings import DRAW_CHANCES
+from starcast.models.trees.forest import row_draw
+from starcast.models.trees.grove import Grove
+from starcast.models.trees.settings import ForestSettings
 from starcast.operators.joins import lookup
-from starcast.operators.sampling import random_draw
 from starcast.runtime import checkpoint
 
-MIN_SPLIT = 6
-# Decimal sums are exact, so the forest does not depend on the order in which partitions are added.
+# Labels are summed as whole millionths and leaves as decimals. Those sums are exact, so the forest does not depend
+# on the order in which partitions are added.
+MILLIONTHS = 1e6
 EXACT = "decimal(28, 12)"
 
 
 def impute_by_level(
-    df: DataFrame, train: DataFrame, key: str, label: str, factor: str, trees: int, candidates: int, seed: int
+    df: DataFrame, train: DataFrame, key: str, label: str, factor: str, settings: ForestSettings
 ) -> DataFrame:
     """Add ``prediction``: the forest's ``label`` for each row's level of ``factor``, or null if ``train`` is empty.
 
     The first level has no indicator; null and unseen levels are treated like it.
     """
-    samples = train.select(factor, label, random_draw(key, seed, "trees").alias("draw")).withColumn(
-        "tree", F.explode(F.sequence(F.lit(1), F.lit(trees)))
-    )
-    # Whole millionths, for the same reason as EXACT but at the speed of doubles.
-    amount = F.rint(F.col(label) * 1e6) * F.col("times")
+    groves = Grove.plant(settings)
+    rows = train.select(F.col(factor).alias("level"), F.col(label).cast("double").alias("label"), row_draw(key))
     totals = (
-        samples.withColumn("times", _times_drawn(F.xxhash64("draw", "tree")))
-        .groupBy("tree", F.col(factor).alias("level"))
-        .agg(F.sum("times").alias("n"), (F.sum(amount) / 1e6).alias("total"), F.min(label).alias("least"), F.max(label).alias("most"))
+        rows.mapInArrow(
+            lambda batches: (part for batch in batches for part in _sample_totals(batch, groves)),
+            "grove bigint, tree bigint, level string, n double, total double, least double, most double",
+        )
+        .groupBy("grove", "tree", "level")
+        .agg(*[F.sum(name).alias(name) for name in ("n", "total")], F.min("least"), F.max("most"))
+    )
+    leaves = totals.groupBy("grove").applyInArrow(
+        lambda grove, table: _leaves(groves[grove[0].as_py()], table), "level string, value double"
     )
-
-    def grow(tree: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
-        ordered = table.sort_by("level")
-        levels = ordered["level"].drop_null().to_pylist()
-        indicator = np.where(np.arange(len(ordered)) < len(levels), np.arange(len(ordered)), 0)
-        counts, sums = (np.bincount(indicator, ordered[name].to_numpy()) for name in ("n", "total"))
-        means = _leaf_means(counts, sums, candidates, np.random.default_rng([seed, tree[0].as_py()]))
-        means = means.clip(ordered["least"].to_numpy().min(), ordered["most"].to_numpy().max())
-        values = pa.array([*means[: len(levels)], means[0]], pa.float64(), from_pandas=True)
-        return pa.table({factor: pa.array([*levels, None], ordered["level"].type), "value": values})
-
-    leaves = totals.groupBy("tree").applyInArrow(grow, f"`{factor}` string, value double")
     mean = F.least(F.greatest(F.avg(F.col("value").cast(EXACT)).cast("double"), F.min("value")), F.max("value"))
-    by_level = checkpoint(leaves.groupBy(factor).agg(mean.alias("prediction")))
+    by_level = checkpoint(leaves.groupBy(F.col("level").alias(factor)).agg(mean.alias("prediction")))
     baseline = by_level.where(F.isnull(factor)).first()
-    predicted = lookup(df, by_level, factor)
-    return predicted.withColumn("prediction", F.coalesce("prediction", F.lit(baseline and baseline.prediction)))
+    prediction = F.coalesce("prediction", F.lit(baseline and baseline.prediction))
+    return lookup(df, by_level, factor).withColumn("prediction", prediction)
+
+
+def _sample_totals(batch: pa.RecordBatch, groves: Sequence[Grove]) -> Iterator[pa.RecordBatch]:
+    """For every tree and level: how often the tree's sample holds these rows, their label sum, and their range."""
+    if not batch.num_rows:
+        return
+    encoded = pc.dictionary_encode(batch["level"], null_encoding="encode")
+    order = np.argsort(encoded.indices, kind="stable")
+    starts = np.searchsorted(encoded.indices.to_numpy()[order], np.arange(len(encoded.dictionary)))
+    labels, draws = (batch[name].to_numpy()[order] for name in ("label", "_draw"))
+    for number, grove in enumerate(groves):
+        times = grove.times_drawn(draws).astype(np.float64)
+        trees, levels = np.indices((grove.n_trees, len(starts))).reshape(2, -1)
+        yield pa.record_batch(
+            {
+                "grove": np.full(len(trees), number),
+                "tree": trees,
+                "level": encoded.dictionary.take(levels),
+                "n": np.add.reduceat(times, starts, axis=1).ravel(),
+                "total": np.add.reduceat(times * np.rint(labels * MILLIONTHS), starts, axis=1).ravel(),
+                "least": np.minimum.reduceat(labels, starts)[levels],
+                "most": np.maximum.reduceat(labels, starts)[levels],
+            }
+        )
 
 
-def _times_drawn(hashed: Column) -> Column:
-    uniform = F.shiftrightunsigned(hashed, 11) / 2.0**53
-    return sum((uniform >= bound).cast("int") for bound in accumulate(DRAW_CHANCES["bootstrap"]))
+def _leaves(grove: Grove, totals: pa.Table) -> pa.Table:
+    """Each of a grove's trees' value for every level, and for null."""
+    levels = totals["level"].unique().drop_null().sort()
+    cells = totals["tree"].to_numpy(), pc.index_in(totals["level"], levels).fill_null(0).to_numpy()
+    counts, sums = np.zeros((2, grove.n_trees, max(len(levels), 1)))
+    np.add.at(counts, cells, totals["n"].to_numpy())
+    np.add.at(sums, cells, totals["total"].to_numpy())
+    means = np.array([_chain_means(grove.settings, *tree) for tree in zip(grove.tree_salts, counts, sums / MILLIONTHS)])
+    values = np.column_stack([means[:, : len(levels)], means[:, 0]]).ravel()
+    values = values.clip(pc.min(totals["min(least)"]).as_py(), pc.max(totals["max(most)"]).as_py())
+    named = pa.concat_arrays([levels, pa.nulls(1, levels.type)] * grove.n_trees)
+    return pa.table({"level": named, "value": pa.array(values, from_pandas=True)})
 
 
-def _leaf_means(counts: np.ndarray, sums: np.ndarray, candidates: int, random: np.random.Generator) -> np.ndarray:
+def _chain_means(settings: ForestSettings, salt: int, counts: np.ndarray, sums: np.ndarray) -> np.ndarray:
     """One tree's prediction per level; level 0 has no indicator.
 
     A split on an indicator moves that level into a leaf of its own, so the tree is a chain. It ends when none of a
     node's random candidates divides it.
     """
+    random, n_indicators = np.random.default_rng(salt), len(counts) - 1
     means = np.full(len(counts), np.nan)
     n, total = counts.sum(), sums.sum()
-    while n >= MIN_SPLIT:
-        drawn = 1 + random.choice(len(counts) - 1, min(candidates, len(counts) - 1), replace=False)
+    for _ in range(settings.max_depth):
         gains = {
             level: (sums[level] - counts[level] * total / n) ** 2 / (counts[level] * (n - counts[level]))
-            for level in drawn
-            if 0 < counts[level] < n and np.isnan(means[level])
+            for level in 1 + random.choice(n_indicators, settings.candidate_count(n_indicators), replace=False)
+            if settings.min_leaf <= counts[level] <= n - settings.min_leaf and np.isnan(means[level])
         }
-        if not gains:
+        if n < settings.min_split or not gains:
             break
         level = max(gains, key=gains.get)
         means[level], n, total = sums[level] / counts[level], n - counts[level], total - sums[level]

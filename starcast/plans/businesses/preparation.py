@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from starcast.functions.missing import is_present
 from starcast.models.trees.level_forest import impute_by_level
+from starcast.models.trees.settings import ForestSettings
 from starcast.operators import businesses as ops
 from starcast.operators.businesses import KEY
 from starcast.operators.ordering import number_rows
@@ -23,7 +24,7 @@ from starcast.sources.schemas import CORE_ATTRIBUTES
 from starcast.sources.tables import SOURCES, RawTables
 
 HOURS_FILE_SCHEMA = "row_no bigint, business_id string, hours double"
-HOURS_FOREST = {"trees": 500, "candidates": 2, "seed": 12}
+HOURS_FOREST = ForestSettings(trees=500, candidates=2, min_split=6, min_leaf=1, max_depth=1000, seed=12)
 
 log = logging.getLogger(__name__)
 
@@ -64,7 +65,7 @@ def measure_hours(tables: RawTables, outputs: OutputFolder) -> DataFrame:
 def with_complete_hours(businesses: DataFrame) -> DataFrame:
     """Set ``hours`` to ``observed_hours``, or else to what a forest of the rated businesses expects of the category."""
     measured = businesses.where(ops.is_rated_source() & F.isnotnull("observed_hours"))
-    predicted = impute_by_level(businesses, measured, "business_id", "observed_hours", "category", **HOURS_FOREST)
+    predicted = impute_by_level(businesses, measured, "business_id", "observed_hours", "category", HOURS_FOREST)
     return predicted.withColumn("hours", F.coalesce("observed_hours", "prediction")).drop("prediction")
 
 

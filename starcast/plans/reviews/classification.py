@@ -52,7 +52,8 @@ def classifier_penalty_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 def review_text_rating_rollup(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rate businesses from review text alone: classify each unrated review and average the classes per business."""
     digests = ReviewDigests(spark, data_dir)
-    scored = ReviewClassifier.fit(digests.train, TEXT_EXTRAS).predict(digests.test.where(F.isnotnull("business_id")))
+    unrated = digests.of("test").where(F.isnotnull("business_id"))
+    scored = ReviewClassifier.fit(digests.train, TEXT_EXTRAS).predict(unrated)
     ratings = checkpoint(
         scored.groupBy("business_id").agg(
             F.count("*").alias("n_reviews"),

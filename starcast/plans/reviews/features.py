@@ -25,17 +25,18 @@ class ReviewDigests:
         self.kept_stems = collect_sentiment_stems(self.tables.read("sentiment_lexicon"))
         self._columns = [*DIGEST_INPUTS, *carried]
 
+    def of(self, source: str) -> DataFrame:
+        """The digests of one review table, computed anew on every use."""
+        columns = [*self._columns, "stars"] if source == "train" else self._columns
+        return digest(self.tables.read_texts(f"review_{source}").select(*columns), self.kept_stems)
+
     @cached_property
     def train(self) -> DataFrame:
-        return checkpoint(digest(self.tables.read_texts("review_train").select(*self._columns, "stars"), self.kept_stems))
-
-    @property
-    def test(self) -> DataFrame:
-        return digest(self.tables.read_texts("review_test").select(*self._columns), self.kept_stems)
+        return checkpoint(self.of("train"))
 
     @property
     def both(self) -> DataFrame:
-        return stack_labelled("source", {"train": self.train, "test": self.test})
+        return stack_labelled("source", {"train": self.train, "test": self.of("test")})
 
 
 def document_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:

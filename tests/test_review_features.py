@@ -120,7 +120,7 @@ def test_spectrum(job, train_matrix):
 
 @pytest.mark.parametrize(("energies", "k"), [([90, 5, 5], 3), ([96, 2, 2], 1), ([0, 0, 0], 0)])
 def test_the_energy_share_must_be_exceeded(spark, energies, k):
-    assert Spectrum.fit(sparse_table(spark, np.diag(np.sqrt(energies))), 3).k == k
+    assert Spectrum.of(sparse.gram_matrix(sparse_table(spark, np.diag(np.sqrt(energies))), 3)).k == k
 
 
 def test_projection(spark, job, made_up, matrix, train_matrix):

@@ -155,8 +155,8 @@ def test_the_level_forest_recovers_level_means_and_treats_unseen_like_the_first(
     measured = [(number, "abc"[number % 3], 10.0 * (number % 3) + number % 2) for number in range(300)]
     train = local_table(spark, measured, "id int, kind string, y double")
     asked = local_table(spark, zip(["a", "b", "c", "new", None]), "kind string")
-    found = dict(impute_by_level(asked, train, "id", "y", "kind", trees=100, candidates=2, seed=1).collect())
+    found = dict(impute_by_level(asked, train, "id", "y", "kind", ForestSettings(100, candidates=2)).collect())
     assert found == pytest.approx({"a": 0.5, "b": 10.5, "c": 20.5, "new": 0.5, None: 0.5}, abs=0.05)
     assert found["a"] == found["new"] == found[None]
-    untrained = impute_by_level(asked, train.limit(0), "id", "y", "kind", trees=5, candidates=2, seed=1)
+    untrained = impute_by_level(asked, train.limit(0), "id", "y", "kind", SMALL_FOREST)
     assert {row.prediction for row in untrained.collect()} == {None}
