@@ -42,7 +42,8 @@ def checkin_counts(time_slots: Column | str) -> Column:
         return F.regexp_extract(F.substring_index(slot, ":", -1), r"\A *([0-9]{1,9}) *\z", 1).try_cast("bigint")
 
     body = list_body(time_slots)
-    return F.when(is_present(time_slots), F.when(body == "", F.array()).otherwise(F.transform(F.split(body, ","), count)))
+    counts = F.when(body == "", F.array()).otherwise(F.transform(F.split(body, ","), count))
+    return F.when(is_present(time_slots), counts)
 
 
 def checkin_total(counts: Column | str, offset: int = 1) -> Column:

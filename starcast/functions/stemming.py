@@ -16,7 +16,7 @@ REMEMBERED_WORDS = 500_000
 IRREGULAR_WORDS = {
     "skis": "ski", "skies": "sky", "dying": "die", "lying": "lie", "tying": "tie",
     "idly": "idl", "gently": "gentl", "ugly": "ugli", "early": "earli", "only": "onli", "singly": "singl",
-    "sky": "sky", "news": "news", "howe": "howe", "atlas": "atlas", "cosmos": "cosmos", "bias": "bias", "andes": "andes",
+    **{word: word for word in ("sky", "news", "howe", "atlas", "cosmos", "bias", "andes")},
 }
 FINAL_ONCE_SINGULAR = {"inning", "outing", "canning", "herring", "earring", "proceed", "exceed", "succeed"}
 DOUBLES = ("bb", "dd", "ff", "gg", "mm", "nn", "pp", "rr", "tt")
@@ -31,7 +31,9 @@ DERIVED_SUFFIXES = {
     "tional": "tion", "ational": "ate", "alize": "al", "icate": "ic", "iciti": "ic", "ical": "ic",
     "ful": "", "ness": "", "ative": "",
 }
-RESIDUAL_SUFFIXES = dict.fromkeys("al ance ence er ic able ible ant ement ment ent ism ate iti ous ive ize ion".split(), "")
+RESIDUAL_SUFFIXES = dict.fromkeys(
+    "al ance ence er ic able ible ant ement ment ent ism ate iti ous ive ize ion".split(), ""
+)
 LETTERS_REQUIRED_BEFORE = {"ogi": tuple("l"), "li": tuple("cdeghkmnrt"), "ion": tuple("st")}
 SECOND_REGION_SUFFIXES = {"ative", *RESIDUAL_SUFFIXES}
 

@@ -43,5 +43,6 @@ def sliding_windows(items: Column | str, width: int) -> Column:
 
 def singles_and_pairs(items: Column | str) -> Column:
     """Every item, followed by every two consecutive items joined by a space."""
-    pairs = F.zip_with(items, F.slice(items, 2, F.size(items)), lambda first, second: F.concat(first, F.lit(" "), second))
+    successors = F.slice(items, 2, F.size(items))
+    pairs = F.zip_with(items, successors, lambda first, second: F.concat(first, F.lit(" "), second))
     return F.concat(items, F.array_compact(pairs))

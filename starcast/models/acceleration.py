@@ -1,4 +1,4 @@
-"""Anderson acceleration (Walker and Ni 2011), which cuts the passes that a fixed-point iteration makes over the data."""
+"""Anderson acceleration (Walker and Ni 2011), which saves a fixed-point iteration passes over the data."""
 
 from collections import deque
 

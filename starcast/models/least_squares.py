@@ -13,10 +13,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starcast.functions.significance import p_value, student_p_value
+from starcast.functions.significance import student_p_value
 from starcast.operators.metrics import ratio
 from starcast.operators.summaries import summarise
-from starcast.runtime import checkpoint, local_table
+from starcast.runtime import local_table
 
 INTERCEPT = "intercept"
 TERM_SCHEMA = "term string, estimate double, std_error double, t_value double, p_value double"
@@ -77,7 +77,8 @@ def triangles_by_fold(
     def of_batch(batch: pa.RecordBatch) -> dict[int, tuple]:
         folds, weights = batch["fold"].to_numpy(), batch["weight"].to_numpy()
         matrix = batch["values"].flatten().to_numpy().reshape(len(batch), -1) * np.sqrt(weights)[:, None]
-        return {int(k): (weights[folds == k].sum(), np.linalg.qr(matrix[folds == k], mode="r")) for k in np.unique(folds)}
+        members = {int(k): folds == k for k in np.unique(folds)}
+        return {k: (weights[own].sum(), np.linalg.qr(matrix[own], mode="r")) for k, own in members.items()}
 
     def merge(left: dict[int, tuple], right: dict[int, tuple]) -> dict[int, tuple]:
         both = {k: Triangle(*left[k]) + Triangle(*right[k]) for k in left.keys() & right.keys()}
@@ -146,7 +147,8 @@ class LinearFit:
 
     def term_rows(self) -> list[tuple]:
         """One row of ``TERM_SCHEMA`` per term."""
-        errors = np.where(np.isnan(self.estimates), np.nan, self.residual_sd * np.linalg.norm(self.inverse_root, axis=1))
+        errors = self.residual_sd * np.linalg.norm(self.inverse_root, axis=1)
+        errors[np.isnan(self.estimates)] = np.nan
         t_values = ratio(self.estimates, errors)
         p_values = [student_p_value(t, self.n - self.rank) for t in t_values]
         return list(zip([INTERCEPT, *self.terms], self.estimates, errors, t_values, p_values))
@@ -197,10 +199,11 @@ def least_squares_family(
 ) -> dict[str, LinearFit]:
     """Several regressions on the same rows, each with its own choice of the terms, from one pass."""
     triangle, names = triangle_of(df, label, terms, weight), list(terms)
-    return {
-        model: LinearFit.solve(triangle.with_terms([names.index(name) for name in chosen]), {name: terms[name] for name in chosen})
-        for model, chosen in models.items()
-    }
+    fits = {}
+    for model, chosen in models.items():
+        part = triangle.with_terms([names.index(name) for name in chosen])
+        fits[model] = LinearFit.solve(part, {name: terms[name] for name in chosen})
+    return fits
 
 
 def coefficient_table(spark: SparkSession, fits: Mapping[str, LinearFit], figures: Sequence[str]) -> DataFrame:
@@ -219,40 +222,3 @@ def added_variable_residuals(df: DataFrame, label: str, feature: str, controls:
     return tuple(
         F.col(target) - least_squares(df, target, plain_terms(controls)).prediction() for target in (label, feature)
     )
-
-
-def one_way_regression(df: DataFrame, label: str, factor: str) -> DataFrame:
-    """Regress ``label`` on indicators for all levels of a string column but the first, however many there are.
-
-    The solution is the level means, so this takes one aggregation and no matrix. Besides ``TERM_SCHEMA`` every row
-    has ``n``, ``r_squared`` and ``f_statistic``.
-    """
-    size, mean = F.col("size"), F.col("mean")
-    levels = checkpoint(
-        df.groupBy(factor).agg(F.count("*").alias("size"), F.avg(label).alias("mean"), F.var_pop(label).alias("variance"))
-    )
-    n, n_levels, total, within, first = levels.agg(
-        F.sum(size), F.count("*"), F.sum(size * mean), F.sum(size * F.col("variance")), F.min(F.struct(factor, size, mean))
-    ).first()
-    if not n_levels:
-        n, total, within, first = 0, 0.0, 0.0, (None, 1, 0.0)
-    first_level, first_size, first_mean = first
-    between = levels.agg(F.sum(size * F.pow(mean - float(ratio(total, n)), 2))).first()[0] or 0.0
-    variance = ratio(within, n - n_levels)
-
-    def figure(value: float) -> Column:
-        return F.lit(None if math.isnan(value) else float(value)).cast("double")
-
-    is_first = F.col(factor) == first_level
-    estimates = levels.select(
-        F.when(is_first, INTERCEPT).otherwise(F.concat(F.lit(f"{factor}="), factor)).alias("term"),
-        F.when(is_first, mean).otherwise(mean - first_mean).alias("estimate"),
-        F.sqrt(figure(variance) * (1 / first_size + F.when(is_first, 0).otherwise(1 / size))).alias("std_error"),
-    )
-    return estimates.withColumn("t_value", F.try_divide("estimate", "std_error")).select(
-        "*",
-        p_value("t_value", n - n_levels).alias("p_value"),
-        F.lit(n).cast("bigint").alias("n"),
-        figure(ratio(between, between + within)).alias("r_squared"),
-        figure(ratio(ratio(between, n_levels - 1), variance)).alias("f_statistic"),
-    )

@@ -19,6 +19,8 @@ from starcast.sources.outputs import OutputFolder
 # Fitting holds a few dense matrices of features by features.
 MAX_FEATURES = 5000
 
+SAVED_SCHEMA = "position int, feature string, weights array<double>, directions array<double>"
+
 
 def _checked_width(encoder: ReviewEncoder, extras: Sequence[str]) -> int:
     width = len(encoder.feature_names(extras))
@@ -54,7 +56,8 @@ class ReviewClassifier:
         )
         likeliest = F.element_at(F.lit(classes), F.array_position(shares, F.array_max(shares)).cast("int"))
         by_class = [
-            (shares[classes.index(stars)] if stars in classes else F.lit(0.0)).alias(f"p{stars}") for stars in STAR_CLASSES
+            (shares[classes.index(stars)] if stars in classes else F.lit(0.0)).alias(f"p{stars}")
+            for stars in STAR_CLASSES
         ]
         return scored.select(*digests.columns, likeliest.alias("predicted_stars"), *by_class)
 
@@ -64,7 +67,7 @@ class ReviewClassifier:
         rows = zip(range(len(names)), names, self.model.weights.T, self.spectrum.directions)
         outputs.write_table(
             name,
-            local_table(outputs.spark, rows, "position int, feature string, weights array<double>, directions array<double>"),
+            local_table(outputs.spark, rows, SAVED_SCHEMA),
             kept_stems=list(kept_stems),
             extras=list(self.extras),
             length=astuple(self.encoder.length),
@@ -87,7 +90,11 @@ class ReviewClassifier:
             facts["extras"],
             Spectrum(np.array(facts["singular_values"]), directions, facts["total_energy"]),
             MultinomialModel(
-                facts["classes"], weights.T, np.array(facts["intercepts"]), facts["penalty"], dict(facts["cv_deviances"])
+                classes=facts["classes"],
+                weights=weights.T,
+                intercepts=np.array(facts["intercepts"]),
+                penalty=facts["penalty"],
+                cv_deviances=dict(facts["cv_deviances"]),
             ),
         )
         return classifier, facts["kept_stems"]

@@ -29,7 +29,8 @@ def collect_sentiment_stems(lexicon: DataFrame) -> list[str]:
 def digest(reviews: DataFrame, kept_stems: Sequence[str]) -> DataFrame:
     """Replace ``text`` by all that the models need of it: ``n_tokens``, and the kept ``stems`` in text order."""
     tokenised = reviews.withColumn("tokens", tokens("text"))
-    return tokenised.withColumns({"n_tokens": F.size("tokens"), "stems": stems("tokens", kept_stems)}).drop("text", "tokens")
+    digested = tokenised.withColumns({"n_tokens": F.size("tokens"), "stems": stems("tokens", kept_stems)})
+    return digested.drop("text", "tokens")
 
 
 def pruned_vocabulary(digests: DataFrame, pruning: Pruning = Pruning()) -> list[tuple[str, int, int]]:
@@ -63,7 +64,7 @@ class ReviewEncoder:
         return local_table(spark, enumerate(self.vocabulary), "position int, term string")
 
     def encode(self, digests: DataFrame, extras: Sequence[str] = STANDARD_EXTRAS) -> DataFrame:
-        """Add the vote flags, ``length_z``, the sparse ``term_counts``, and ``features``: those counts, then ``extras``.
+        """Add the vote flags, ``length_z``, the sparse ``term_counts``, and ``features``: the counts, then ``extras``.
 
         An extra is any numeric column. Nothing is shuffled, so this works on streams too.
         """

@@ -32,6 +32,10 @@ class SparseRows:
         offsets = indices.offsets.to_numpy().astype(np.intp)
         return cls(offsets - offsets[0], indices.flatten().to_numpy().astype(np.intp), values.flatten().to_numpy())
 
+    def to_arrow(self) -> pa.StructArray:
+        lists = [pa.ListArray.from_arrays(self.offsets, part) for part in (self.indices.astype(np.int32), self.values)]
+        return pa.StructArray.from_arrays(lists, ["indices", "values"])
+
     def __len__(self) -> int:
         return len(self.offsets) - 1
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcast.functions.text import singles_and_pairs
+from starcast.models.sparse import SparseRows
 from starcast.operators.joins import lookup
 from starcast.runtime import local_table
 
@@ -40,10 +41,10 @@ def hashed_term_vectors(documents: DataFrame, key: str, codes: DataFrame, own_co
         owners, terms, counts = _sum_repeats(owners, occurrences, np.ones(len(occurrences)))
         energy = np.bincount(owners, counts**2, len(coded)).astype(np.int64)
         columns = np.where(terms < 0, own_columns + (terms >> 1) % SHARED_COLUMNS, terms)
-        owners, columns, values = _sum_repeats(owners, columns, np.where((terms < 0) & (terms % 2 == 1), -counts, counts))
-        offsets = np.searchsorted(owners, np.arange(len(coded) + 1))
-        lists = [pa.ListArray.from_arrays(offsets, entries) for entries in (columns.astype(np.int32), values)]
-        return pa.StructArray.from_arrays([pa.StructArray.from_arrays(lists, ["indices", "values"]), energy], ["features", "energy"])
+        signs = np.where((terms < 0) & (terms % 2 == 1), -1, 1)
+        owners, columns, values = _sum_repeats(owners, columns, signs * counts)
+        features = SparseRows(np.searchsorted(owners, np.arange(len(coded) + 1)), columns, values)
+        return pa.StructArray.from_arrays([features.to_arrow(), energy], ["features", "energy"])
 
     occurrences = documents.select(key, F.explode(singles_and_pairs("stems")).alias("term"))
     by_document = lookup(occurrences, codes, "term", "inner").groupBy(key).agg(F.collect_list("code").alias("codes"))

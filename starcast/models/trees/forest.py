@@ -13,8 +13,9 @@ from pyspark.sql.types import StructType
 
 from starcast.models.trees.grid import FeatureGrid
 from starcast.models.trees.grove import Grove, Splits
-from starcast.models.trees.histograms import ROWS_PER_STEP, RowBlock, choose_splits, merge_histograms
+from starcast.models.trees.histograms import ROWS_PER_STEP, RowBlock, merge_histograms
 from starcast.models.trees.settings import ForestSettings
+from starcast.models.trees.splitting import choose_splits
 from starcast.operators.metrics import ratio
 from starcast.operators.sampling import SEED, random_draw
 from starcast.operators.summaries import SUMMARY_SCHEMA, conclude_topics, summary_row
@@ -67,7 +68,9 @@ class Forest:
             for start in range(0, len(matches), ROWS_PER_STEP):
                 step = slice(start, start + ROWS_PER_STEP)
                 size = len(matches[step])
-                voting = np.ones((part.grove.n_trees, size), bool) if draws is None else part.grove.times_drawn(draws[step]) == 0
+                voting = np.ones((part.grove.n_trees, size), bool)
+                if draws is not None:
+                    voting = part.grove.times_drawn(draws[step]) == 0
                 rows, leaves = part.grove.leaves(voting, matches[step])
                 votes[:, step] += [np.bincount(rows, values.take(leaves), size) for values in leaf_values]
         if self.classes is None:
@@ -105,14 +108,16 @@ def grow_forests(
     n_shards = min(max(slots // n_blocks, 1), len(parts))
     n_blocks = max(n_blocks, slots // n_shards)
 
-    target = F.col(label).cast("double") if classes is None else F.array_position(F.lit(list(classes)), F.col(label)) - 1
+    n_classes, target = None, F.col(label).cast("double")
+    if classes is not None:
+        n_classes, target = len(classes), F.array_position(F.lit(list(classes)), F.col(label)) - 1
     rows = train.select(*grid.columns, row_draw(key), _fold(train), target.alias("_label"))
     copies = rows.withColumn("_shard", F.explode(F.sequence(F.lit(0), F.lit(n_shards - 1))))
     place = F.pmod(F.hash("_draw"), F.lit(n_blocks)) * n_shards + F.col("_shard")
     with cached(copies.repartitionById(n_blocks * n_shards, place)) as blocks:
         while growing := [part for part in parts if len(part.grove.open_nodes)]:
             groves = [part.grove for part in growing]
-            for number, splits in _next_level(blocks, n_blocks, n_shards, grid, groves, classes and len(classes)).items():
+            for number, splits in _next_level(blocks, n_blocks, n_shards, grid, groves, n_classes).items():
                 growing[number].extend(Splits(*splits))
     return forests
 
@@ -141,7 +146,9 @@ def _next_level(
         )
 
 
-def predict(df: DataFrame, key: str, forests: Sequence[Forest], keep: Sequence[str], out_of_bag: bool = False) -> DataFrame:
+def predict(
+    df: DataFrame, key: str, forests: Sequence[Forest], keep: Sequence[str], out_of_bag: bool = False
+) -> DataFrame:
     """The ``keep`` columns with ``forest`` (its place in the list), ``prediction`` and ``n_trees``.
 
     The forests must share one grid. One that held out a fold predicts only that fold.
@@ -157,7 +164,8 @@ def predict(df: DataFrame, key: str, forests: Sequence[Forest], keep: Sequence[s
                 fold = forest.settings.held_out_fold
                 rows = np.arange(len(batch)) if fold is None else np.flatnonzero(folds == fold)
                 values, n_trees = forest.apply(matches[rows], draws[rows] if out_of_bag else None)
-                added = [np.full(len(rows), number, np.int32), pa.array(values, from_pandas=True), n_trees.astype(np.int32)]
+                numbers = np.full(len(rows), number, np.int32)
+                added = [numbers, pa.array(values, from_pandas=True), n_trees.astype(np.int32)]
                 yield pa.record_batch([*batch.select(keep).take(rows).columns, *added], schema.names)
 
     rows = df.select(*dict.fromkeys([*keep, *forests[0].grid.columns]), row_draw(key), _fold(df))

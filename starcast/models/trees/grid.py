@@ -36,7 +36,9 @@ class FeatureGrid:
     @classmethod
     def fit(cls, df: DataFrame, numeric: Sequence[str], categorical: Sequence[str], bins: int = BINS) -> "FeatureGrid":
         """Find levels and equally filled bins. Labels play no part, and neither does the order of the rows."""
-        cuts, levels = concurrently(df.sparkSession, lambda: _cuts(df, numeric, bins), lambda: model_levels(df, categorical))
+        cuts, levels = concurrently(
+            df.sparkSession, lambda: _cuts(df, numeric, bins), lambda: model_levels(df, categorical)
+        )
         return cls(cuts, levels)
 
     @property
@@ -100,7 +102,9 @@ def _cuts(df: DataFrame, columns: Sequence[str], bins: int) -> dict[str, np.ndar
         return {}
     values = df.select(F.posexplode(F.array(*columns).cast("array<double>")).alias("position", "value")).dropna()
     step = F.floor(F.log2(F.abs("value")) * STEPS_PER_DOUBLING)
-    counted = values.groupBy("position", F.signum("value"), step).agg(F.max("value").alias("top"), F.count("*").alias("n"))
+    counted = values.groupBy("position", F.signum("value"), step).agg(
+        F.max("value").alias("top"), F.count("*").alias("n")
+    )
     steps = counted.select("position", "top", "n").toArrow().sort_by("top")
     cuts = {}
     for position, column in enumerate(columns):

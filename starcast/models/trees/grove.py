@@ -51,7 +51,8 @@ class Grove:
     @classmethod
     def plant(cls, settings: ForestSettings) -> list["Grove"]:
         """The groves of a forest whose trees are still bare roots."""
-        all_salts = scramble(scramble(np.array([settings.seed], np.uint64)) + np.arange(settings.trees, dtype=np.uint64))
+        forest_salt = scramble(np.array([settings.seed], np.uint64))
+        all_salts = scramble(forest_salt + np.arange(settings.trees, dtype=np.uint64))
         groves = []
         for start in range(0, settings.trees, TREES_PER_GROVE):
             salts = all_salts[start : start + TREES_PER_GROVE]

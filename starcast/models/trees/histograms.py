@@ -1,5 +1,6 @@
-"""The two halves of growing one level: a task counts its rows into histograms, and a reducer picks the splits."""
+"""Counting one task's rows into the histograms of a grove's open nodes, and merging such histograms."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -9,7 +10,6 @@ from starcast.models.trees.grid import EVERY_ROW, FeatureGrid
 from starcast.models.trees.grove import Grove
 
 ROWS_PER_STEP = 2048
-SMALLEST_GAIN = 1e-10
 
 # Ascending keys, slot * cells + cell, and their sums, shaped (1 + responses, keys) with the row count first.
 Histogram = tuple[np.ndarray, np.ndarray]
@@ -64,7 +64,7 @@ class RowBlock:
         occupied = np.flatnonzero(sums[0, 1:])
         return keys.take(occupied), sums.take(occupied + 1, axis=1)
 
-    def _adder(self, sums: np.ndarray, weights: np.ndarray, labels: np.ndarray):
+    def _adder(self, sums: np.ndarray, weights: np.ndarray, labels: np.ndarray) -> Callable[[np.ndarray], None]:
         """A function that adds these weighted rows to the given places: by class, or to count and label sum."""
         if self.n_classes:
             class_starts = (labels + 1) * sums.shape[1]
@@ -86,55 +86,3 @@ def merge_histograms(left: Histogram, right: Histogram) -> Histogram:
     places[order] = np.cumsum(is_new) - 1
     sums = [np.bincount(places, np.concatenate(pair)) for pair in zip(left[1], right[1])]
     return keys.take(order)[is_new], np.array(sums, np.float64)
-
-
-def choose_splits(grove: Grove, grid: FeatureGrid, histogram: Histogram) -> tuple:
-    """The fields of ``Splits``: the best admissible split of every open node that has one.
-
-    A *run* is the cells of one feature in one node. A split's gain is the squared error that it removes, which for
-    class indicators is the Gini impurity.
-    """
-    keys, sums = histogram
-    slots, cells = np.divmod(keys, grid.n_cells)
-    features = grid.feature_of_cell.take(cells)
-    node_starts, run_starts = np.flatnonzero(cells == EVERY_ROW), np.flatnonzero(np.diff(keys - cells + features, prepend=-2))
-    node_sizes, run_sizes = (np.diff(starts, append=len(keys)) for starts in (node_starts, run_starts))
-    totals = sums.take(node_starts, axis=1).repeat(node_sizes, axis=1)
-    running = np.cumulative_sum(sums, axis=1, include_initial=True)
-    matching = running[:, 1:] - running.take(run_starts, axis=1).repeat(run_sizes, axis=1)
-
-    n, n_matching, means = totals[0], matching[0], totals[1:] / totals[0]
-    admissible = np.minimum(n_matching, n - n_matching) >= grove.settings.min_leaf
-    admissible &= n >= grove.settings.min_split
-    contrasts = np.square(matching[1:] - n_matching * means) * (admissible * n / np.maximum(n_matching * (n - n_matching), 1))
-    merits = gains = contrasts.sum(axis=0)
-    if grove.settings.conditional:
-        precisions = 1 / np.maximum(means, SMALLEST_GAIN) if len(means) > 1 else np.ones_like(means)
-        evidence = _permutation_statistics(sums, cells - grid.first_cells[features] + 1, n, means, precisions, run_starts)
-        evidence = np.where(np.maximum.reduceat(gains, run_starts) > SMALLEST_GAIN, evidence, -1).repeat(run_sizes)
-        is_strongest = evidence == np.maximum.reduceat(evidence, node_starts).repeat(node_sizes)
-        merits = is_strongest * (contrasts * precisions).sum(axis=0)
-
-    is_best = (merits == np.maximum.reduceat(merits, node_starts).repeat(node_sizes)) & (gains > SMALLEST_GAIN)
-    best = np.flatnonzero(is_best)
-    best = best[np.diff(slots[best], prepend=-1) > 0]
-    child_sums = np.stack([(totals[:, best] - matching[:, best]).T, matching[:, best].T], axis=1).reshape(-1, len(sums))
-    root_sums = None
-    if grove.depth == 0:
-        root_sums = np.zeros((grove.n_trees, len(sums)))
-        root_sums[slots[node_starts]] = sums[:, node_starts].T
-    return slots[best], cells[best], gains[best], child_sums, root_sums
-
-
-def _permutation_statistics(
-    sums: np.ndarray, ranks: np.ndarray, n: np.ndarray, means: np.ndarray, precisions: np.ndarray, run_starts: np.ndarray
-) -> np.ndarray:
-    """Per run, the squared association of label and feature over its variance under all permutations of the node's rows.
-
-    The moments are those of Strasser and Weber (1999), up to a factor that a node's features share. All of them have
-    the same degrees of freedom, so the largest statistic has the smallest p-value.
-    """
-    rank_sum, rank_squares = (np.add.reduceat(sums[0] * ranks**power, run_starts) for power in (1, 2))
-    spread = rank_squares - rank_sum**2 / n[run_starts]
-    association = np.add.reduceat((sums[1:] - sums[0] * means) * ranks, run_starts, axis=1)
-    return (association**2 * precisions[:, run_starts]).sum(axis=0) / np.maximum(spread, SMALLEST_GAIN)

@@ -40,7 +40,8 @@ def observed_hours() -> Column:
 def weekly_hours(businesses: DataFrame, minutes: Callable[[Column], Column] = clock_gap_minutes) -> DataFrame:
     """``open_days`` and weekly ``hours`` of the businesses that list a span. A day listed twice counts twice."""
     listed = businesses.where(has_span("hours")).select(*KEY, "row_id", opening_spans("hours").alias("spans"))
-    return listed.select(*KEY, "row_id", F.size("spans").alias("open_days"), total_hours("spans", minutes).alias("hours"))
+    figures = {"open_days": F.size("spans"), "hours": total_hours("spans", minutes)}
+    return listed.withColumns(figures).drop("spans")
 
 
 def sum_checkins(checkins: DataFrame) -> DataFrame:
@@ -76,7 +77,8 @@ def with_attributes(businesses: DataFrame, rated: DataFrame, unrated: DataFrame
     if unrated is not None:
         complete = unrated.where(all_present(CORE_ATTRIBUTES))
         known = known.unionByName(complete.select(F.lit("test").alias("source"), "business_id", *CORE_ATTRIBUTES))
-    return businesses.join(known.withColumn("has_attributes", F.lit(True)), KEY, "left").fillna({"has_attributes": False})
+    joined = businesses.join(known.withColumn("has_attributes", F.lit(True)), KEY, "left")
+    return joined.fillna({"has_attributes": False})
 
 
 def with_tip_count(businesses: DataFrame, tips: DataFrame) -> DataFrame:
@@ -87,7 +89,8 @@ def with_tip_count(businesses: DataFrame, tips: DataFrame) -> DataFrame:
 
 def with_checkins(businesses: DataFrame, totals: DataFrame) -> DataFrame:
     """Add ``total_checkins``, 0 where it is unknown."""
-    return businesses.join(totals.select("business_id", "total_checkins"), "business_id", "left").fillna({"total_checkins": 0})
+    joined = businesses.join(totals.select("business_id", "total_checkins"), "business_id", "left")
+    return joined.fillna({"total_checkins": 0})
 
 
 def require_one_row_each(businesses: DataFrame, derived: DataFrame, what: str) -> None:

@@ -60,7 +60,8 @@ def model_levels(train: DataFrame, columns: Sequence[str]) -> dict[str, list[str
     """Each string column's levels in code point order, for a model with one parameter per level."""
     levels = {name: [] for name in columns}
     if columns:
-        for name, level in sorted(collect_bounded(level_cells(train, [], columns).distinct(), MAX_MODEL_LEVELS, "levels")):
+        distinct = level_cells(train, [], columns).distinct()
+        for name, level in sorted(collect_bounded(distinct, MAX_MODEL_LEVELS, "levels")):
             levels[name].append(level)
     return levels
 

@@ -76,5 +76,7 @@ def running_totals(df: DataFrame, group: str, order: Sequence[Column | str], amo
         *[(F.sum(name).over(whole_group.orderBy(BUCKET)) - F.col(name)).alias(f"running_{name}") for name in amounts],
         *[F.sum(name).over(whole_group).alias(f"total_{name}") for name in amounts],
     )
-    running = {f"running_{name}": F.col(f"running_{name}") + F.sum(amount).over(so_far) for name, amount in amounts.items()}
+    running = {
+        f"running_{name}": F.col(f"running_{name}") + F.sum(amount).over(so_far) for name, amount in amounts.items()
+    }
     return ranged.join(offsets, [group, BUCKET]).withColumns(running).drop(BUCKET)

@@ -83,10 +83,3 @@ def apply_screening(df: DataFrame, verdicts: Sequence[ColumnVerdict]) -> DataFra
 def repeated_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The key values that occur more than once, with their ``count``."""
     return df.groupBy(*keys).count().where(F.col("count") > 1)
-
-
-def require_unique(df: DataFrame, keys: Sequence[str], what: str) -> None:
-    """Raise an error with an example if a key value occurs more than once."""
-    example = repeated_keys(df, keys).first()
-    if example is not None:
-        raise ValueError(f"{what} is not unique: {example.asDict()}")

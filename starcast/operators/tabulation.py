@@ -25,7 +25,7 @@ def ranked_frequencies(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def top_per_group(df: DataFrame, groups: Sequence[str], order: Sequence[Column | str], k: int) -> DataFrame:
-    """The first ``k`` rows of each group with their ``rank_no``. Spark cuts each task's rows to k before the shuffle."""
+    """The first ``k`` rows of each group with their ``rank_no``. Each task keeps only k before the shuffle."""
     rank = F.row_number().over(Window.partitionBy(*groups).orderBy(*order))
     return df.withColumn("rank_no", rank).where(F.col("rank_no") <= k)
 

@@ -33,13 +33,16 @@ def author_deviations(reviews: DataFrame, businesses: DataFrame) -> DataFrame:
 
 def user_deviations(users: DataFrame, reviews: DataFrame, businesses: DataFrame) -> DataFrame:
     """``author_deviations`` for exactly the listed users; one without a counted review has a null deviation."""
-    return users.select("user_id").join(author_deviations(reviews, businesses), "user_id", "left").fillna({"n_reviews": 0})
+    listed = users.select("user_id").join(author_deviations(reviews, businesses), "user_id", "left")
+    return listed.fillna({"n_reviews": 0})
 
 
 def user_features(users: DataFrame, deviations: DataFrame, as_of: date = AS_OF, parsed: bool = False) -> DataFrame:
     """``deviation`` and the ``PREDICTORS`` of the users for whom nothing is missing."""
     complete = users.where(
-        all_present(["name", "elite", "friends"]) & F.isnotnull("member_since") & all_of(map(is_finite, PROFILE_FIGURES))
+        all_present(["name", "elite", "friends"])
+        & F.isnotnull("member_since")
+        & all_of(map(is_finite, PROFILE_FIGURES))
     )
     profiles = complete.select(
         "user_id",
@@ -48,11 +51,13 @@ def user_features(users: DataFrame, deviations: DataFrame, as_of: date = AS_OF,
         friend_count("friends", parsed).alias("friend_count"),
         F.datediff(F.lit(as_of), "member_since").alias("day_count"),
     )
-    return profiles.join(deviations.where(F.isnotnull("deviation")), "user_id").select("user_id", "deviation", *PREDICTORS)
+    measured = deviations.where(F.isnotnull("deviation"))
+    return profiles.join(measured, "user_id").select("user_id", "deviation", *PREDICTORS)
 
 
 def with_deviation_z(reviews: DataFrame, train: DataFrame, deviations: DataFrame) -> DataFrame:
     """Add the author's deviation as a z-score over the ``train`` reviews, 0 for an author without one."""
     measured = deviations.select("user_id", "deviation")
     scaling = Scaling.fit(lookup(train.select("row_id", "user_id"), measured, "user_id", "inner"), "deviation")
-    return lookup(reviews, measured, "user_id").withColumn("deviation_z", scaling.apply(F.col("deviation"))).drop("deviation")
+    joined = lookup(reviews, measured, "user_id")
+    return joined.withColumn("deviation_z", scaling.apply(F.col("deviation"))).drop("deviation")

@@ -35,7 +35,7 @@ def stem_table(documents: DataFrame) -> DataFrame:
 
 
 def apply_stem_table(documents: DataFrame, key: str, table: DataFrame) -> DataFrame:
-    """Each document's ``stems`` by a table of ``word`` and ``stem`` of the caller's own; other tokens stay as they are."""
+    """Each document's ``stems`` by the caller's own table of ``word`` and ``stem``. Other tokens stay as they are."""
     occurrences = documents.select(key, F.posexplode_outer(tokens("text")).alias("position", "word"))
     placed = F.when(F.isnotnull("word"), F.struct("position", F.coalesce("stem", "word").alias("stem")))
     in_text_order = F.sort_array(F.collect_list(placed)).getField("stem")

@@ -15,7 +15,14 @@ from starcast.sources.outputs import OutputFolder
 from starcast.sources.tables import SOURCES, RawTables
 
 PROFILED_TABLES = (
-    "business_train", "business_test", "attributes_train", "review_train", "review_test", "tips", "checkins", "reviewers",
+    "business_train",
+    "business_test",
+    "attributes_train",
+    "review_train",
+    "review_test",
+    "tips",
+    "checkins",
+    "reviewers",
 )
 PREVIEW_ROWS = 6
 
@@ -95,7 +102,8 @@ def list_column_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = RawTables(spark, data_dir)
 
     def lists(table: str, owner: str, columns: list[str]) -> DataFrame:
-        return tables.read(table).withColumnRenamed(owner, "owner_id").unpivot("owner_id", columns, "list_name", "listed")
+        owned = tables.read(table).withColumnRenamed(owner, "owner_id")
+        return owned.unpivot("owner_id", columns, "list_name", "listed")
 
     return (
         lists("business_train", "business_id", ["categories"])

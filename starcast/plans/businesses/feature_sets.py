@@ -69,7 +69,9 @@ def business_indicator_features(spark: SparkSession, data_dir: str) -> DataFrame
     """Number the levels of the categorical business columns on the rated businesses, and apply that to all."""
     tables = RawTables(spark, data_dir)
     columns = [*WITH_STATE.categorical, *CORE_ATTRIBUTES]
-    businesses = ops.with_attributes(ops.tidy_listings(tables.businesses()), _rated_attributes(tables), tables.read("attributes_test"))
+    listings = ops.tidy_listings(tables.businesses())
+    businesses = ops.with_attributes(listings, _rated_attributes(tables), tables.read("attributes_test"))
     businesses = checkpoint(businesses.select(*ops.KEY, *columns))
     numbers = level_numbers(businesses.where(ops.is_rated_source()), columns)
-    return lookup(level_cells(businesses, ops.KEY, columns), numbers, ["column_name", "level"]).select(*ops.KEY, *numbers.columns)
+    cells = level_cells(businesses, ops.KEY, columns)
+    return lookup(cells, numbers, ["column_name", "level"]).select(*ops.KEY, *numbers.columns)

@@ -20,8 +20,10 @@ CITY_CELL_DEGREES = 1 / 64
 
 def opening_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unfold the opening-hours lists into one typed row per span, with the time that really elapses."""
-    spans = RawTables(spark, data_dir).businesses().select(*KEY, F.posexplode(opening_spans("hours")).alias("pos", "span"))
-    return spans.select(*KEY, (F.col("pos") + 1).alias("pos"), "span.*", elapsed_minutes(F.col("span")).alias("elapsed_minutes"))
+    businesses = RawTables(spark, data_dir).businesses()
+    spans = businesses.select(*KEY, F.posexplode(opening_spans("hours")).alias("pos", "span"))
+    elapsed = elapsed_minutes(F.col("span")).alias("elapsed_minutes")
+    return spans.select(*KEY, (F.col("pos") + 1).alias("pos"), "span.*", elapsed)
 
 
 def elapsed_weekly_hours(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +43,8 @@ def geo_rating_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     busiest = cities.orderBy(F.desc("count"), "city").limit(1)
     rated = tables.read("business_train").where(is_finite("stars"))
     in_busiest = rated.join(F.broadcast(busiest), "city", "left_semi")
-    return stack_labelled("scope", {"all": rating_grid(rated, MAP_CELL_DEGREES), "top_city": rating_grid(in_busiest, CITY_CELL_DEGREES)})
+    grids = {"all": rating_grid(rated, MAP_CELL_DEGREES), "top_city": rating_grid(in_busiest, CITY_CELL_DEGREES)}
+    return stack_labelled("scope", grids)
 
 
 def screen_attributes(attributes: DataFrame) -> list[ColumnVerdict]:
@@ -54,7 +57,8 @@ def attribute_screening(spark: SparkSession, data_dir: str, out_dir: str | None
     attributes = RawTables(spark, data_dir).read_as_stored("attributes_train")
     verdicts = screen_attributes(attributes)
     OutputFolder(spark, out_dir).write_table("screened_attributes", apply_screening(attributes, verdicts))
-    schema = "attribute string, n_missing bigint, n_levels bigint, n_levels_complete bigint, n_complete bigint, verdict string"
+    schema = """attribute string, n_missing bigint, n_levels bigint, n_levels_complete bigint, n_complete bigint,
+        verdict string"""
     return local_table(spark, map(astuple, verdicts), schema)
 
 

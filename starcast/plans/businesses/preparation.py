@@ -71,7 +71,8 @@ def with_complete_hours(businesses: DataFrame) -> DataFrame:
 
 def impute_hours(listings: DataFrame, outputs: OutputFolder) -> DataFrame:
     """Hours for every business, from the stored hours files or the forest. Writes the predicted ones as CSV."""
-    stored = stack_labelled("source", {source: outputs.read_csv(f"weekly_hours_{source}", HOURS_FILE_SCHEMA) for source in SOURCES})
+    files = {source: outputs.read_csv(f"weekly_hours_{source}", HOURS_FILE_SCHEMA) for source in SOURCES}
+    stored = stack_labelled("source", files)
     observed = listings.select(*KEY, "category").join(stored.withColumnRenamed("hours", "observed_hours"), KEY, "left")
     is_imputed = F.isnull("observed_hours").alias("is_imputed")
     hours = checkpoint(with_complete_hours(observed).select(*KEY, "category", "observed_hours", is_imputed, "hours"))
@@ -90,14 +91,15 @@ def clean_attributes(tables: RawTables, outputs: OutputFolder) -> DataFrame:
     """The rated businesses with all core attributes. Reports unequal table lengths and lists the incomplete ones."""
     businesses, attributes = tables.read("business_train"), tables.read("attributes_train")
     attached, n_businesses, n_attribute_rows = concurrently(
-        tables.spark, lambda: checkpoint(ops.attach_attributes(businesses, attributes)), businesses.count, attributes.count
+        tables.spark,
+        lambda: checkpoint(ops.attach_attributes(businesses, attributes)),
+        businesses.count,
+        attributes.count,
     )
     if n_businesses != n_attribute_rows:
         log.warning("%d businesses but %d attribute rows: the surplus is dropped.", n_businesses, n_attribute_rows)
-    outputs.write_report(
-        "attribute_pairing_report",
-        {"businesses": n_businesses, "attribute_rows": n_attribute_rows, "counts_match": n_businesses == n_attribute_rows},
-    )
+    lengths = {"businesses": n_businesses, "attribute_rows": n_attribute_rows}
+    outputs.write_report("attribute_pairing_report", lengths | {"counts_match": n_businesses == n_attribute_rows})
     outputs.write_table("incomplete_attributes", ops.incomplete_attributes(attached))
     return ops.usable_attributes(attached)
 
@@ -111,12 +113,14 @@ def assemble_features(
     features = listings.select(*details).join(hours.select(*KEY, "observed_hours", "hours"), KEY)
     features = ops.with_attributes(features, attributes, tables.read("attributes_test"))
     features = ops.with_checkins(ops.with_tip_count(features, tables.read("tips")), checkins)
-    return features.select(*details, "observed_hours", "hours", "tip_count", "total_checkins", "has_attributes", *CORE_ATTRIBUTES)
+    figures = ["observed_hours", "hours", "tip_count", "total_checkins"]
+    return features.select(*details, *figures, "has_attributes", *CORE_ATTRIBUTES)
 
 
 def listings_with_hours(businesses: DataFrame) -> DataFrame:
     """Tidy listings with complete hours, straight from the raw rows and without storing anything."""
-    return with_complete_hours(ops.tidy_listings(businesses).withColumn("observed_hours", ops.observed_hours()).drop("hours"))
+    listings = ops.tidy_listings(businesses).withColumn("observed_hours", ops.observed_hours())
+    return with_complete_hours(listings.drop("hours"))
 
 
 def combined_business_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -156,5 +160,6 @@ def business_feature_table(spark: SparkSession, data_dir: str, out_dir: str | No
         lambda: ops.attach_attributes(tables.read("business_train"), tables.read("attributes_train")),
     )
     checkins = ops.sum_checkins(tables.read_texts("checkins"))
-    features = assemble_features(tables, ops.tidy_listings(tables.businesses()), hours, checkins, ops.usable_attributes(attached))
+    listings = ops.tidy_listings(tables.businesses())
+    features = assemble_features(tables, listings, hours, checkins, ops.usable_attributes(attached))
     return OutputFolder(spark, out_dir).write_table("business_feature_table", features)

@@ -31,7 +31,8 @@ MAX_CLASSES = 100
 
 def rating_classes(rows: DataFrame) -> list[float]:
     """The distinct ratings in ascending order."""
-    return sorted(row.stars for row in collect_bounded(rows.select("stars").distinct(), MAX_CLASSES, "distinct ratings"))
+    distinct = collect_bounded(rows.select("stars").distinct(), MAX_CLASSES, "distinct ratings")
+    return sorted(row.stars for row in distinct)
 
 
 @dataclass(frozen=True)
@@ -63,7 +64,8 @@ class BusinessHoldout:
     def forest_predictions(self, settings: ForestSettings) -> DataFrame:
         """Every business with its ``split``, and a forest's ``prediction`` for the held-out ones."""
         columns = ["business_id", "stars", "split"]
-        predicted = checkpoint(predict(self.holdout, "business_id", self.grow(settings), columns).select(*columns, "prediction"))
+        scored = predict(self.holdout, "business_id", self.grow(settings), columns)
+        predicted = checkpoint(scored.select(*columns, "prediction"))
         return predicted.unionByName(self.train.select(*columns), allowMissingColumns=True)
 
     def class_table(self, settings: ForestSettings) -> DataFrame:
@@ -74,22 +76,26 @@ class BusinessHoldout:
         shares = ratio(confusion.counts, confusion.members[:, None])
         cells = zip(product(classes, classes), confusion.counts.flat, shares.flat)
         rows = [(*pair, n, share, n_rows) for pair, n, share in cells]
-        return local_table(self.rows.sparkSession, rows, "actual double, predicted double, n bigint, row_share double, n_rows bigint")
+        schema = "actual double, predicted double, n bigint, row_share double, n_rows bigint"
+        return local_table(self.rows.sparkSession, rows, schema)
 
 
 def _holdout_error(predictions: DataFrame) -> dict[str, float]:
-    return predictions.where(is_holdout()).agg(F.count("*").alias("n_holdout"), mse("prediction").alias("holdout_mse")).first().asDict()
+    holdout = predictions.where(is_holdout())
+    return holdout.agg(F.count("*").alias("n_holdout"), mse("prediction").alias("holdout_mse")).first().asDict()
 
 
 def business_forest_holdout(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Fit the business forest on 70% of the rated businesses, and write its predictions for the rest."""
     outputs = OutputFolder(spark, out_dir)
     predictions = BusinessHoldout.of(spark, data_dir, WITH_ACTIVITY).forest_predictions(RATING_FOREST)
+    predicted = predictions.where(is_holdout()).select("business_id", "prediction")
+    trained_on = predictions.where(is_train()).select("business_id")
     concurrently(
         spark,
         lambda: outputs.write_report("forest_holdout_report", _holdout_error(predictions)),
-        lambda: outputs.write_csv("forest_predictions", predictions.where(is_holdout()).select("business_id", "prediction")),
-        lambda: outputs.write_csv("forest_training_businesses", predictions.where(is_train()).select("business_id")),
+        lambda: outputs.write_csv("forest_predictions", predicted),
+        lambda: outputs.write_csv("forest_training_businesses", trained_on),
     )
     return predictions
 
@@ -141,7 +147,8 @@ def _compare_models(name: str, experiment: BusinessHoldout) -> list[tuple]:
     """One row per model. The forests and the tree grow in the same passes, while the lasso runs beside them."""
 
     def tree_errors() -> dict[str, float]:
-        forest, subsampled, tree = experiment.grow(RATING_FOREST, SUBSAMPLED_RATING_FOREST, tree_settings(experiment.train, "stars"))
+        single_tree = tree_settings(experiment.train, "stars")
+        forest, subsampled, tree = experiment.grow(RATING_FOREST, SUBSAMPLED_RATING_FOREST, single_tree)
         models = {"forest": forest, "subsampled_forest": subsampled, "tree": pruned(tree)}
         predicted = predict(experiment.holdout, "business_id", list(models.values()), ["stars"])
         errors = dict(predicted.groupBy("forest").agg(mse("prediction")).collect())
@@ -152,8 +159,9 @@ def _compare_models(name: str, experiment: BusinessHoldout) -> list[tuple]:
         figures = [F.count("*"), mse(F.lit(train_mean)), mse(experiment.lasso().prediction())]
         return n_train, *experiment.holdout.agg(*figures).first()
 
-    errors, (n_train, n_holdout, baseline, lasso) = concurrently(experiment.rows.sparkSession, tree_errors, linear_errors)
-    return [(name, model, n_train + n_holdout, n_train, error, baseline) for model, error in (errors | {"lasso": lasso}).items()]
+    errors, linear = concurrently(experiment.rows.sparkSession, tree_errors, linear_errors)
+    n_train, n_holdout, baseline, errors["lasso"] = linear
+    return [(name, model, n_train + n_holdout, n_train, error, baseline) for model, error in errors.items()]
 
 
 def business_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -162,6 +170,6 @@ def business_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
         spark, *[partial(BusinessHoldout.of, spark, data_dir, features) for features in (WITH_STATE, WITH_ATTRIBUTES)]
     )
     experiments = {"basic": BusinessHoldout(BASIC, with_state.rows), "state": with_state, "attributes": with_attributes}
-    results = concurrently(spark, *[partial(_compare_models, name, experiment) for name, experiment in experiments.items()])
+    results = concurrently(spark, *[partial(_compare_models, *named) for named in experiments.items()])
     schema = "feature_set string, model string, n_rows bigint, n_train bigint, holdout_mse double, baseline_mse double"
     return local_table(spark, (row for rows in results for row in rows), schema)

@@ -5,14 +5,8 @@ from pyspark.sql import functions as F
 
 from starcast.functions.hours import has_span
 from starcast.functions.missing import is_finite, is_present
-from starcast.models.least_squares import (
-    DIAGNOSTICS,
-    LinearFit,
-    coefficient_table,
-    least_squares,
-    one_way_regression,
-    plain_terms,
-)
+from starcast.models.least_squares import DIAGNOSTICS, LinearFit, coefficient_table, least_squares, plain_terms
+from starcast.models.one_way import one_way_regression
 from starcast.operators.businesses import attach_attributes, observed_hours
 from starcast.operators.encoding import indicators, model_levels
 from starcast.operators.profiling import apply_screening
@@ -55,7 +49,9 @@ def _fit_attributes(tables: RawTables) -> tuple[LinearFit, DataFrame]:
     """The regression of stars on the screened attributes, and the businesses behind it."""
     attributes = tables.read_as_stored("attributes_train")
     verdicts, attached = concurrently(
-        tables.spark, lambda: screen_attributes(attributes), lambda: attach_attributes(tables.read("business_train"), attributes)
+        tables.spark,
+        lambda: screen_attributes(attributes),
+        lambda: attach_attributes(tables.read("business_train"), attributes),
     )
     rows = checkpoint(apply_screening(attached, verdicts).where(is_finite("stars")))
     levels = model_levels(rows, [column.name for column in verdicts if column.verdict == "keep"])

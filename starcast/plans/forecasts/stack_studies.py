@@ -3,7 +3,7 @@
 from functools import partial
 from itertools import permutations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcast.functions.missing import is_finite
@@ -56,7 +56,8 @@ def rating_stack_huber(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = checkpoint(_ideal_stack_inputs(spark, data_dir).select("stars", "mean_pred", "sentiment"))
     with cached(inputs):
         fit = huber_regression(inputs, "stars", stack_terms(["sentiment"]))
-    rows = [(term, estimate, fit.n, fit.scale, fit.mse) for term, estimate in zip([INTERCEPT, *fit.terms], fit.estimates)]
+    estimates = zip([INTERCEPT, *fit.terms], fit.estimates)
+    rows = [(term, estimate, fit.n, fit.scale, fit.mse) for term, estimate in estimates]
     return local_table(spark, rows, "term string, estimate double, n bigint, scale double, mse double")
 
 
@@ -93,17 +94,23 @@ def stack_count_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
     experiment = ReviewHoldout.of(spark, data_dir)
     rated = experiment.businesses.where(is_finite("stars")).dropna(subset="review_count")
     reviewed = rated.join(roll_up(experiment.classifier(TEXT_EXTRAS).predict(experiment.reviews)), "business_id")
-    inputs = with_tip_count(with_sentiment(reviewed, business_tip_sentiment(spark, data_dir)), RawTables(spark, data_dir).read("tips"))
+    inputs = with_sentiment(reviewed, business_tip_sentiment(spark, data_dir))
+    inputs = with_tip_count(inputs, RawTables(spark, data_dir).read("tips"))
     stacks = [(variant, method) for variant in STACK_VARIANTS for method in METHODS]
     with cached(checkpoint(inputs)) as businesses:
-        train = businesses.where(is_train())
-        fits = concurrently(spark, *[partial(METHODS[method], train, "stars", stack_terms(STACK_VARIANTS[variant])) for variant, method in stacks])
-        guesses = {("text_only", "none"): F.col("mean_pred")} | {stack: fit.prediction() for stack, fit in zip(stacks, fits)}
+
+        def fitted(variant: str, method: str) -> Column:
+            terms = stack_terms(STACK_VARIANTS[variant])
+            return METHODS[method](businesses.where(is_train()), "stars", terms).prediction()
+
+        predictions = concurrently(spark, *[partial(fitted, *stack) for stack in stacks])
+        guesses = {("text_only", "none"): F.col("mean_pred")} | dict(zip(stacks, predictions))
         n_businesses, n_holdout, *errors = businesses.agg(
             F.count("*"),
             F.count_if(is_holdout()),
             *[F.array(mse(guess, where=is_train()), mse(guess, where=is_holdout())) for guess in guesses.values()],
         ).first()
     rows = [(*stack, n_businesses, n_holdout, *both_sides) for stack, both_sides in zip(guesses, errors)]
-    schema = "variant string, method string, n_businesses bigint, n_holdout bigint, train_mse double, holdout_mse double"
+    schema = """variant string, method string, n_businesses bigint, n_holdout bigint, train_mse double,
+        holdout_mse double"""
     return local_table(spark, rows, schema)

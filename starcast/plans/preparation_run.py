@@ -62,7 +62,8 @@ def _run_stage(name: str, tables: RawTables, outputs: OutputFolder) -> DataFrame
     if outputs.has(name) and outputs.manifest(name).get("inputs") == inputs:
         log.info("Skipping %s, which is up to date.", name)
         return outputs.read_table(name)
-    return outputs.write_table(name, stage.build(tables, outputs, *map(outputs.read_table, stage.earlier)), inputs=inputs)
+    built = stage.build(tables, outputs, *map(outputs.read_table, stage.earlier))
+    return outputs.write_table(name, built, inputs=inputs)
 
 
 def resumable_preparation_run(

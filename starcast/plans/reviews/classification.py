@@ -15,11 +15,12 @@ TEXT_EXTRAS = ("cool_flag",)
 
 
 def review_star_classifier(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Predict every review's stars, with class probabilities, from its denoised sentiment terms, cool flag and length."""
+    """Predict every review's stars and class probabilities from its denoised sentiment terms, cool flag and length."""
     digests = ReviewDigests(spark, data_dir)
     classifier = ReviewClassifier.fit(digests.train)
     probabilities = [f"p{stars}" for stars in STAR_CLASSES]
-    scored = checkpoint(classifier.predict(digests.both).select("source", "row_id", "stars", "predicted_stars", *probabilities))
+    predicted = classifier.predict(digests.both)
+    scored = checkpoint(predicted.select("source", "row_id", "stars", "predicted_stars", *probabilities))
     report = {
         "penalty": classifier.model.penalty,
         "in_sample_accuracy": scored.where(has_star_class()).agg(F.avg(hit("predicted_stars"))).first()[0],

@@ -26,14 +26,16 @@ def review_exploration_report(spark: SparkSession, data_dir: str, out_dir: str |
     """
     tables, outputs = RawTables(spark, data_dir), OutputFolder(spark, out_dir)
     votes = tables.read("review_train")
-    reviews = checkpoint(tables.read_texts("review_train").select("row_id", "stars", *VOTES, words("text").alias("words")))
+    tokenised = tables.read_texts("review_train").withColumn("words", words("text"))
+    reviews = checkpoint(tokenised.select("row_id", "stars", *VOTES, "words"))
     labelled = reviews.where(has_star_class())
     measured = checkpoint(text_statistics(labelled, ["row_id", "stars", *VOTES], scored_words(tables)))
+    by_stars = labelled.select("stars", "words")
     sections: dict[str, Callable[[], DataFrame]] = {
         "tip_sentiment_by_rating": lambda: tip_sentiment_by_rating(spark, data_dir),
         "review_sentiment_by_stars": lambda: box_statistics(measured, "stars", "sentiment"),
-        "term_counts_by_stars": lambda: term_counts(labelled.select("stars", "words"), TERM_SIZES, tables.read("stop_words")),
-        "lexicon_terms_by_stars": lambda: count_lexicon_terms(labelled.select("stars", "words"), tables),
+        "term_counts_by_stars": lambda: term_counts(by_stars, TERM_SIZES, tables.read("stop_words")),
+        "lexicon_terms_by_stars": lambda: count_lexicon_terms(by_stars, tables),
         "review_length_regressions": lambda: votes_and_length.regress_stars_on_length(reviews),
         "vote_flag_regressions": lambda: votes_and_length.regress_stars_on_votes(votes),
         "vote_count_frequencies": lambda: votes_and_length.count_votes(votes),

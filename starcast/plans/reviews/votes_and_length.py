@@ -29,7 +29,8 @@ def count_votes(reviews: DataFrame) -> DataFrame:
 
 
 def cross_stars_and_votes(reviews: DataFrame) -> DataFrame:
-    cells = local_table(reviews.sparkSession, product(VOTES, (False, True), STAR_CLASSES), "vote string, voted boolean, stars int")
+    grid = product(VOTES, (False, True), STAR_CLASSES)
+    cells = local_table(reviews.sparkSession, grid, "vote string, voted boolean, stars int")
     votes = reviews.where(has_star_class()).unpivot("stars", list(VOTES), "vote", "votes")
     return cross_table(votes.withColumn("voted", F.col("votes") != 0), cells, ["vote", "voted"], "share")
 

@@ -37,7 +37,8 @@ def _content_term_counts(spark: SparkSession, data_dir: str, sizes: Sequence[int
 
 def clean_review_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Strip line breaks and punctuation from every review, and count the words that remain."""
-    cleaned = RawTables(spark, data_dir).read_texts("review_train").select("row_id", clean_text("text").alias("clean_text"))
+    reviews = RawTables(spark, data_dir).read_texts("review_train")
+    cleaned = reviews.select("row_id", clean_text("text").alias("clean_text"))
     return cleaned.withColumn("n_words", F.coalesce(F.regexp_count("clean_text", F.lit(WORD_PATTERN)), F.lit(0)))
 
 
@@ -45,7 +46,9 @@ def review_content_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the reviews into one row per token that is no stop word, with its place in the full text."""
     tables = RawTables(spark, data_dir)
     occurrences = tables.read_texts("review_train").select("row_id", F.posexplode(tokens("text")).alias("pos", "word"))
-    return without_stop_words(occurrences, tables.read("stop_words")).select("row_id", (F.col("pos") + 1).alias("pos"), "word")
+    return without_stop_words(occurrences, tables.read("stop_words")).select(
+        "row_id", (F.col("pos") + 1).alias("pos"), "word"
+    )
 
 
 def word_counts_by_stars(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +63,8 @@ def ngram_counts_by_stars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_terms_by_stars(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the 20 commonest words, bigrams and trigrams of each star class, without stop words."""
-    top = top_per_group(_content_term_counts(spark, data_dir, TERM_SIZES), ["stars", "n_words"], [F.desc("n"), "term"], TOP_TERMS)
+    counts = _content_term_counts(spark, data_dir, TERM_SIZES)
+    top = top_per_group(counts, ["stars", "n_words"], [F.desc("n"), "term"], TOP_TERMS)
     return top.select("stars", "n_words", "rank_no", "term", "n")
 
 
@@ -79,6 +83,7 @@ def approx_distinct_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_frequent_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the bigrams that make up at least 0.2% of a star class's, without counting the long tail."""
     tables = RawTables(spark, data_dir)
-    phrases = term_occurrences(words_by_stars(tables), (2,), tables.read("stop_words")).withColumnRenamed("term", "phrase")
+    pairs = term_occurrences(words_by_stars(tables), (2,), tables.read("stop_words"))
+    phrases = pairs.withColumnRenamed("term", "phrase")
     frequent = frequent_values(phrases, "stars", "phrase", FREQUENT_PHRASE_SHARE, FREQUENT_PHRASE_ERROR)
     return frequent.withColumnRenamed("total", "class_total")

@@ -3,7 +3,6 @@
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from starcast.operators.layout import spread_if_small
 from starcast.operators.tabulation import stack_labelled

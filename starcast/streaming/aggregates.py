@@ -52,7 +52,8 @@ def stream_monthly_sentiment(spark: SparkSession, data_dir: str, out_dir: str |
         if batch_id > outputs.manifest(MONTHS)["last_batch"]:
             both = _review_sums(batch, scored_words(tables)).unionByName(outputs.read_table(MONTHS))
             keys, sums = both.columns[:2], both.columns[2:]
-            outputs.write_table(MONTHS, both.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in sums]), last_batch=batch_id)
+            totals = both.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in sums])
+            outputs.write_table(MONTHS, totals, last_batch=batch_id)
 
     reviews = tables.stream("review_train").where(has_star_class() & F.isnotnull("review_date"))
     catch_up(reviews.select("row_id", "review_date", "stars", "text").writeStream.foreachBatch(add), outputs, MONTHS)

@@ -29,7 +29,8 @@ def stream_review_scoring(spark: SparkSession, data_dir: str, out_dir: str | Non
     classifier, kept_stems = ReviewClassifier.load(outputs, MODEL)
 
     arriving = digest(RawTables(spark, data_dir).stream("review_test").select(*DIGEST_INPUTS), kept_stems)
-    scored, folder = classifier.predict(arriving).select("row_id", "business_id", "predicted_stars"), str(outputs.root / SCORES)
+    scored = classifier.predict(arriving).select("row_id", "business_id", "predicted_stars")
+    folder = str(outputs.root / SCORES)
     catch_up(scored.writeStream.format("parquet").option("path", folder), outputs, SCORES)
 
     ratings = roll_up(spark.readStream.schema(scored.schema).parquet(folder))

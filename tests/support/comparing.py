@@ -32,7 +32,7 @@ def rows(df: DataFrame) -> list[tuple]:
 
 def assert_same_table(actual: pa.Table, expected: pa.Table, tolerance: float = 1e-9) -> None:
     """Equal columns, types and rows. Only floating-point values may differ, by ``tolerance``."""
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
     assert actual.num_rows == expected.num_rows
     columns = sorted(actual.schema, key=lambda field: pa.types.is_floating(field.type))
     actual, expected = (table.sort_by([(field.name, "ascending") for field in columns]) for table in (actual, expected))

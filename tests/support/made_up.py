@@ -49,7 +49,8 @@ ODD_BUSINESSES = [
 ]
 ODD_TEXTS = [
     None, "", "NA", " NA", "?!", "GOOD\r\nsoup\nbad\r", ' "good", \\ back\\"slash ', "don’t\u00a0like\tit", "good good",
-    "Вкусно 好吃 😀 ½ cafe\u0301 Straße", "good and hot soup", "'quoted' rock'n'roll''s", "good soup bad " * 16 + "soup " * 900,
+    "Вкусно 好吃 😀 ½ café Straße", "good and hot soup", "'quoted' rock'n'roll''s",
+    "good soup bad " * 16 + "soup " * 900,
 ]
 ODD_SLOTS = [None, "", "[]", "['']", "['Fri-0:']", "['Fri-0:2', ]", "[ 7 ]", "['a:1234567890']", "['a:b: 03 ', 'a:-1']"]
 
@@ -80,7 +81,11 @@ CSV_FILES = [
         "2,,NA,,1,,,Alder,1,No id,1,XX,4,1,1,business\n"
         "3,,c2,,yes,,,Alder,3,Odd numbers,NaN,XX,4d,1.,007,business",
     ),
-    ("business", 1, f'"",source_row_id,{PLACE_HEADER},latitude,postal_code,record_type\n1,x,N,c3,,0,,,B,3,C,1,Y,2,Q 1,b\n'),
+    (
+        "business",
+        1,
+        f'"",source_row_id,{PLACE_HEADER},latitude,postal_code,record_type\n1,x,N,c3,,0,,,B,3,C,1,Y,2,Q 1,b\n',
+    ),
 ]
 
 
@@ -120,12 +125,13 @@ def _reviews(rng: random.Random, businesses: list[dict], count: int) -> list[dic
     reviews = []
     for number in range(count):
         business = businesses[-1] if rng.random() < 0.3 else rng.choice(businesses[: -len(businesses) // 10])
+        named = [business["business_id"], None, "nowhere", "b0", "b299"]
         stars = min(max(round(business["stars"] + rng.gauss(0, 0.9)), 1), 5)
         reviews.append(
             {
                 "row_id": 3 * number - 10,
                 "review_id": f"r{number % (count - 5)}",
-                "business_id": rng.choices([business["business_id"], None, "nowhere", "b0", "b299"], [96, 1, 1, 1, 1])[0],
+                "business_id": rng.choices(named, [96, 1, 1, 1, 1])[0],
                 "user_id": rng.choices([f"u{rng.randrange(140)}", "u0", None, "U1"], [80, 16, 2, 2])[0],
                 "stars": rng.choices([stars, 0, None], [98, 1, 1])[0],
                 "review_date": date(2016, 1, 1) + timedelta(rng.randrange(200)) if number % 97 else None,

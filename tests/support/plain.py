@@ -161,5 +161,6 @@ def csv_records(files: list[dict], entity: str, columns: dict[str, str]) -> tupl
                 continue
             values = {name: _typed(texts.get(name), data_type) for name, data_type in columns.items()}
             bad_values = sum(value is None and texts.get(name) is not None for name, value in values.items())
-            accepted.append(file | values | {"bad_values": bad_values, "source": "train" if "stars" in header else "test"})
+            source = "train" if "stars" in header else "test"
+            accepted.append(file | values | {"bad_values": bad_values, "source": source})
     return accepted, rejected

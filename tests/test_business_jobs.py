@@ -42,17 +42,23 @@ def test_unequal_lengths_and_incomplete_attributes_are_reported(job):
     outputs = job("clean_business_attributes").outputs
     expected = {"businesses": 260, "attribute_rows": 261, "counts_match": False}
     assert outputs.read_report("attribute_pairing_report") == expected
-    assert sorted(outputs.read_table("incomplete_attributes").collect()) == job("incomplete_attribute_businesses").tuples()
+    listed = outputs.read_table("incomplete_attributes")
+    assert sorted(listed.collect()) == job("incomplete_attribute_businesses").tuples()
 
 
 @pytest.mark.parametrize(
     ("name", "file", "schema", "condition"),
     [
-        ("business_weekly_hours", "weekly_hours_test", "row_no long, business_id string, hours double", "source == 'test'"),
+        (
+            "business_weekly_hours",
+            "weekly_hours_test",
+            "row_no long, business_id string, hours double",
+            "source == 'test'",
+        ),
         ("missing_hours_imputation", "predicted_hours", "business_id string, hours double", "is_imputed"),
         ("checkin_totals", "business_checkins", "business_id string, total_checkins long", "index >= 0"),
         ("reviewer_deviation", "user_deviations", "user_id string, deviation double", "index >= 0"),
-        ("business_forest_holdout", "forest_predictions", "business_id string, prediction double", "split == 'holdout'"),
+        ("business_forest_holdout", "forest_predictions", "business_id string, prediction double", "split != 'train'"),
         ("business_forest_holdout", "forest_training_businesses", "business_id string", "split == 'train'"),
     ],
 )
@@ -85,7 +91,8 @@ def test_the_feature_table_joins_its_parts_without_losing_a_business(job, made_u
     tip_counts = pd.DataFrame(tables["tips"]).business_id.value_counts()
     pd.testing.assert_frame_equal(features[[*listed, *hours]], listed.join(hours), check_exact=True)
     assert list(features.tip_count) == list(tip_counts.reindex(ids, fill_value=0))
-    assert list(features.total_checkins) == list(job("checkin_totals").frame("business_id").total_checkins.reindex(ids).fillna(0))
+    checkins = job("checkin_totals").frame("business_id").total_checkins
+    assert list(features.total_checkins) == list(checkins.reindex(ids).fillna(0))
     assert list(features.has_attributes) == list(features.index.isin(attributes.index))
     for name in CORE_ATTRIBUTES:
         assert list(features[name].fillna("")) == list(attributes[name].reindex(features.index, fill_value=""))

@@ -19,7 +19,8 @@ def test_the_forecast_stacks_classifier_tips_and_out_of_bag_forest(job, tables,
 
     def roll_up(source: str) -> pd.DataFrame:
         reviews = pd.DataFrame(tables[f"review_{source}"]).set_index("row_id").business_id
-        return scored.loc[source].predicted_stars.groupby(reviews).agg(n_reviews="size", mean_pred="mean").join(sentiment)
+        by_business = scored.loc[source].predicted_stars.groupby(reviews)
+        return by_business.agg(n_reviews="size", mean_pred="mean").join(sentiment)
 
     def design(inputs: pd.DataFrame) -> np.ndarray:
         return plain.with_intercept(*[inputs[name].fillna(inputs.mean_pred) for name in forecast.columns[1:4]])
@@ -42,7 +43,8 @@ def test_the_forecast_stacks_classifier_tips_and_out_of_bag_forest(job, tables,
 def test_the_tip_stack_is_linear_in_the_text_rating_and_the_sentiment(job, hidden_stars, method):
     result = job("tip_stack_forecast")
     forecast = result.frame("business_id")
-    stars, design = forecast[f"{method}_stars"], plain.with_intercept(forecast.mean_pred, forecast.sentiment.fillna(forecast.mean_pred))
+    stars = forecast[f"{method}_stars"]
+    design = plain.with_intercept(forecast.mean_pred, forecast.sentiment.fillna(forecast.mean_pred))
     coefficients = np.linalg.lstsq(design, stars)[0]
     errors = result.outputs.read_report("tip_stack_report")["in_sample_mse"]
     assert forecast.mean_pred.equals(job("review_text_rating_rollup").frame("business_id").mean_pred[forecast.index])

@@ -37,7 +37,8 @@ def test_the_fit_is_optimal_at_the_penalty_with_the_lowest_deviance(spark, probl
     np.testing.assert_allclose(misses.mean(axis=0), 0, atol=1e-3)
     np.testing.assert_allclose(model.weights.sum(axis=0), 0, atol=1e-12)
     if grouped:
-        np.testing.assert_allclose(pulls[:, sizes > 0], model.weights[:, :19][:, sizes > 0] / sizes[sizes > 0], atol=0.05)
+        kept = np.flatnonzero(sizes)
+        np.testing.assert_allclose(pulls[:, kept], model.weights[:, kept] / sizes[kept], atol=0.05)
         assert (np.linalg.norm(pulls[:, sizes == 0], axis=0) < 1.05).all()
         assert 0 < np.count_nonzero(sizes) < 19
     else:

@@ -96,7 +96,8 @@ def test_box_statistics_match_numpy(spark, settings):
     for key, n, *figures in rows(box_statistics(df, "key", "x")):
         q1, median, q3 = np.quantile(groups[key], [0.25, 0.5, 0.75])
         inside = groups[key][np.abs(groups[key] - (q1 + q3) / 2) <= 2 * (q3 - q1)]
-        assert [n, *figures] == pytest.approx([len(groups[key]), q1, median, q3, min(inside), max(inside), n - len(inside)])
+        assert n == len(groups[key])
+        assert figures == pytest.approx([q1, median, q3, min(inside), max(inside), n - len(inside)])
 
 
 @pytest.mark.parametrize("likely", [(0.0, 1.0), (1e9, 1e9), (-1e12, 1e12)])
@@ -121,7 +122,8 @@ def test_phrases_never_bridge_a_stop_word(spark):
 
 
 def test_sentiment_weighs_occurrences_not_documents(spark):
-    tips = local_table(spark, [("b", ["good", "good"]), ("b", ["bad"]), ("c", ["soup"])], "id string, words array<string>")
+    remarks = [("b", ["good", "good"]), ("b", ["bad"]), ("c", ["soup"])]
+    tips = local_table(spark, remarks, "id string, words array<string>")
     scores = local_table(spark, [("good", 3), ("bad", -3)], "word string, score int")
     assert rows(mean_sentiment(tips, ["id"], scores)) == [("b", 3, 1.0)]
 

@@ -47,7 +47,8 @@ def test_cross_validation_equals_refitting_without_each_fold(spark):
     for train in (folds != fold for fold in range(3)):
         z = (x - x[train].mean(axis=0)) / x[train].std(axis=0)
         centred = y - y[train].mean()
-        slopes = np.linalg.solve(z[train].T @ z[train] + 60 * path.penalties[80] * np.eye(2), z[train].T @ centred[train])
+        ridge = 60 * path.penalties[80] * np.eye(2)
+        slopes = np.linalg.solve(z[train].T @ z[train] + ridge, z[train].T @ centred[train])
         errors.append(np.mean((centred - z @ slopes)[~train] ** 2))
     assert [path.cv_mse[80], path.cv_se[80]] == pytest.approx([np.mean(errors), np.std(errors, ddof=1) / np.sqrt(3)])
     assert not path.coefficients[:, 3].any()
@@ -65,4 +66,5 @@ def test_deviation_models_are_linear_and_fitted_on_the_train_side(job, users):
         predicted = found[f"{model}_pred"]
         np.testing.assert_allclose(predicted, design @ list(report[model]["lowest_error"]["coefficients"].values()))
         assert predicted[train].mean() == pytest.approx(users.deviation[train].mean())
-        assert report["holdout_mse"][predicted.name] == pytest.approx(((predicted - users.deviation)[~train] ** 2).mean())
+        misses = (predicted - users.deviation)[~train]
+        assert report["holdout_mse"][predicted.name] == pytest.approx((misses**2).mean())

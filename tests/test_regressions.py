@@ -7,7 +7,8 @@ import pandas as pd
 import pytest
 
 from starcast.models.huber import huber_regression
-from starcast.models.least_squares import DIAGNOSTICS, least_squares, one_way_regression, plain_terms
+from starcast.models.least_squares import DIAGNOSTICS, least_squares, plain_terms
+from starcast.models.one_way import one_way_regression
 from starcast.operators.users import PREDICTORS
 from starcast.runtime import local_table
 from starcast.sources.schemas import CORE_ATTRIBUTES

@@ -65,7 +65,8 @@ def test_stemmed_lexicon(job, tables):
 
 def test_full_vocabulary(job, tables):
     expected = plain.vocabulary([plain.terms(review["text"]) for review in tables["review_train"]])
-    assert job("review_vocabulary").tuples() == [(term, len(term.split()), *counts) for term, counts in expected.items()]
+    listed = [(term, len(term.split()), *counts) for term, counts in expected.items()]
+    assert job("review_vocabulary").tuples() == listed
 
 
 def test_sentiment_vocabulary(job, vocabulary):
@@ -81,7 +82,8 @@ def test_context_vocabulary(job, tables, kept):
 
 
 def test_pruning_bounds_are_inclusive(spark):
-    counts = local_table(spark, [(14, 9), (15, 6), (15, 7), (9999, 4200), (9999, 4201)], "term_count int, doc_count int")
+    edges = [(14, 9), (15, 6), (15, 7), (9999, 4200), (9999, 4201)]
+    counts = local_table(spark, edges, "term_count int, doc_count int")
     assert sorted(counts.where(Pruning().keeps(7000)).collect()) == [(15, 7), (9999, 4200)]
 
 

@@ -83,7 +83,8 @@ def test_a_forest_is_the_same_in_any_number_of_blocks_and_beside_any_other(df, g
 def test_a_rows_own_label_never_reaches_its_out_of_bag_prediction(df, grid, points):
     changed = df.withColumn("y", F.when(F.col("id") == 0, 50.0).otherwise(F.col("y")))
     before, after = (
-        predictions(df, grow_forests(train, "id", "y", grid, [SMALL_FOREST])[0], out_of_bag=True) for train in (df, changed)
+        predictions(df, grow_forests(train, "id", "y", grid, [SMALL_FOREST])[0], out_of_bag=True)
+        for train in (df, changed)
     )
     assert before[0] == after[0] and (before != after).any()
     assert np.mean((before - points.y) ** 2) < 0.5 * points.y.var()
