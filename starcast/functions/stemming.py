@@ -4,12 +4,13 @@ import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from starcast.functions.arrays import with_items
+
 REMEMBERED_WORDS = 500_000
 
 # The word lists and suffix tables of the Porter2 definition.
@@ -123,8 +124,6 @@ def stems(token_arrays: Column | str, keep: Iterable[str] | None = None) -> Colu
         for documents in batches:
             encoded = pc.dictionary_encode(documents.values)
             distinct = pa.array(map(remembered, encoded.dictionary.to_pylist()), documents.type.value_type)
-            in_place = distinct.take(encoded.indices)
-            kept_before = np.cumulative_sum(in_place.is_valid().to_numpy(zero_copy_only=False), include_initial=True)
-            yield pa.ListArray.from_arrays(kept_before[documents.offsets.to_numpy()], in_place.drop_null())
+            yield with_items(documents, distinct.take(encoded.indices))
 
     return stem_tokens(token_arrays)

@@ -9,10 +9,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starcast.functions.arrays import as_list_array
 from starcast.models.multinomial import softmax
 from starcast.models.multinomial.design import Design
 from starcast.models.multinomial.solver import Candidate, Solver
-from starcast.models.sparse import SparseRows, as_list_array, gram_matrix, with_constant
+from starcast.models.sparse import SparseRows, gram_matrix, with_constant
 from starcast.operators.layout import in_fixed_order
 from starcast.operators.sampling import SEED, random_draw
 from starcast.runtime import cached
@@ -21,9 +22,10 @@ FOLDS = 10
 NO_FOLD = -1
 
 # Candidate penalties are the gradient size of a useless feature, halved this many times. The search goes on
-# outwards for as long as the best candidate is the outermost.
+# outwards for as long as the outermost candidate is the best and the deviance has not gone flat.
 FIRST_HALVINGS = range(5)
 ALL_HALVINGS = range(-3, 11)
+FLAT_DEVIANCE = 0.0005
 
 # A fit has settled when its next step promises less than this gain in mean log loss. All penalties are fitted
 # roughly, and then those whose deviance is close to the lowest are fitted finely.
@@ -125,7 +127,13 @@ def _cross_validate(
         if len(contenders) > 1:
             train(contenders, FINAL_TOLERANCE)
         best = min(sorted(fits), key=deviance)
-        untried = [halving for halving in (best - 1, best + 1) if halving in ALL_HALVINGS and halving not in fits]
+        untried = [
+            best + step
+            for step in (-1, 1)
+            if best + step in ALL_HALVINGS
+            and best + step not in fits
+            and deviance(best - step) - deviance(best) > FLAT_DEVIANCE
+        ]
         starts = {fold: fit.solution for fold, fit in fits[best].items()}
 
     winner = fits[best][NO_FOLD]

@@ -19,8 +19,6 @@ from starcast.sources.outputs import OutputFolder
 # Fitting holds a few dense matrices of features by features.
 MAX_FEATURES = 5000
 
-SAVED_SCHEMA = "position int, feature string, weights array<double>, directions array<double>"
-
 
 def _checked_width(encoder: ReviewEncoder, extras: Sequence[str]) -> int:
     width = len(encoder.feature_names(extras))
@@ -62,17 +60,16 @@ class ReviewClassifier:
         return scored.select(*digests.columns, likeliest.alias("predicted_stars"), *by_class)
 
     def save(self, outputs: OutputFolder, name: str, kept_stems: Sequence[str]) -> None:
-        """Store the model as a table with one row per feature, with the stems that reviews were digested by."""
+        """Store the projection and a table of the weights, with the stems that the reviews were digested by."""
+        self.spectrum.save(outputs, f"{name}_directions")
         names = self.encoder.feature_names(self.extras)
-        rows = zip(range(len(names)), names, self.model.weights.T, self.spectrum.directions)
+        rows = zip(range(len(names)), names, self.model.weights.T)
         outputs.write_table(
             name,
-            local_table(outputs.spark, rows, SAVED_SCHEMA),
+            local_table(outputs.spark, rows, "position int, feature string, weights array<double>"),
             kept_stems=list(kept_stems),
             extras=list(self.extras),
             length=astuple(self.encoder.length),
-            singular_values=self.spectrum.singular_values.tolist(),
-            total_energy=self.spectrum.total_energy,
             classes=list(self.model.classes),
             intercepts=self.model.intercepts.tolist(),
             penalty=self.model.penalty,
@@ -83,21 +80,16 @@ class ReviewClassifier:
     def load(cls, outputs: OutputFolder, name: str) -> tuple["ReviewClassifier", list[str]]:
         """A saved model, and the stems to digest new reviews by."""
         facts, table = outputs.manifest(name), outputs.read_table(name).toArrow().sort_by("position")
-        weights, directions = (np.stack(table[column].to_numpy()) for column in ("weights", "directions"))
         vocabulary = table["feature"].to_pylist()[: len(table) - len(facts["extras"])]
-        classifier = cls(
-            ReviewEncoder(vocabulary, Scaling(*facts["length"])),
-            facts["extras"],
-            Spectrum(np.array(facts["singular_values"]), directions, facts["total_energy"]),
-            MultinomialModel(
-                classes=facts["classes"],
-                weights=weights.T,
-                intercepts=np.array(facts["intercepts"]),
-                penalty=facts["penalty"],
-                cv_deviances=dict(facts["cv_deviances"]),
-            ),
+        encoder = ReviewEncoder(vocabulary, Scaling(*facts["length"]))
+        model = MultinomialModel(
+            classes=facts["classes"],
+            weights=np.stack(table["weights"].to_numpy(), axis=1),
+            intercepts=np.array(facts["intercepts"]),
+            penalty=facts["penalty"],
+            cv_deviances=dict(facts["cv_deviances"]),
         )
-        return classifier, facts["kept_stems"]
+        return cls(encoder, facts["extras"], Spectrum.load(outputs, f"{name}_directions"), model), facts["kept_stems"]
 
 
 @dataclass(frozen=True)

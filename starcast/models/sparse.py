@@ -48,11 +48,11 @@ class SparseRows:
         """Each row times a vector. Equal rows give equal results to the last bit, wherever they stand."""
         return np.bincount(self.owners, self.values * weights[self.indices], len(self))
 
-    def tiles(self, dtype: type = np.float64) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+    def tiles(self, dtype: type = np.float64, rows: int = TILE_ROWS) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
         """A few rows at a time: their range, the columns that they use, and those cells as a dense matrix."""
         owners = self.owners
-        for start in range(0, len(self), TILE_ROWS):
-            stop = min(start + TILE_ROWS, len(self))
+        for start in range(0, len(self), rows):
+            stop = min(start + rows, len(self))
             entries = slice(self.offsets[start], self.offsets[stop])
             columns, places = np.unique(self.indices[entries], return_inverse=True)
             tile = np.zeros((stop - start, len(columns)), dtype)
@@ -73,11 +73,6 @@ class SparseRows:
             yield owners[later], high * (high + 1) // 2 + low, self.values[later] * self.values[earlier]
 
 
-def as_list_array(matrix: np.ndarray) -> pa.ListArray:
-    """The rows of a dense matrix as an Arrow column of arrays."""
-    return pa.ListArray.from_arrays(np.arange(len(matrix) + 1) * matrix.shape[1], matrix.ravel())
-
-
 def with_constant(width: int) -> Column:
     """The column ``features``, of this width, with a further entry that is always 1."""
     indices, values = F.array_append("features.indices", width), F.array_append("features.values", 1.0)

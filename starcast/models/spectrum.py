@@ -1,6 +1,7 @@
 """Uncentred singular value decompositions of a tall sparse matrix. The left singular vectors are never formed."""
 
-from collections.abc import Iterator
+import operator
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -8,9 +9,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starcast.models.sparse import SparseRows, as_list_array
+from starcast.functions.arrays import as_list_array
+from starcast.models.sparse import SparseRows
 from starcast.operators.summaries import summarise
-from starcast.runtime import share, shared_value
+from starcast.runtime import local_table, share, shared_value
+from starcast.sources.outputs import OutputFolder
 
 ENERGY_SHARE = 0.95
 # A running share that differs from the target by less than this is equal to it, not above it.
@@ -18,6 +21,8 @@ SHARE_TOLERANCE = 1e-12
 
 SETTLED_CHANGE = 1e-3
 MAX_POWER_ITERATIONS = 40
+# The rows of a wide matrix share few columns, so a taller tile would be mostly zeros.
+WIDE_TILE_ROWS = 32
 
 
 @dataclass(frozen=True)
@@ -33,7 +38,7 @@ class Spectrum:
         """The exact decomposition of a matrix X from its Gram matrix X'X (see ``sparse.gram_matrix``)."""
         total = float(gram.trace())
         if total == 0:
-            return cls(np.zeros(0), np.zeros((width, 0)), total)
+            return cls(np.zeros(0), np.zeros((len(gram), 0)), total)
         energies, directions = (np.flip(part, axis=-1) for part in np.linalg.eigh(gram))
         k = 1 + np.count_nonzero(np.cumsum(energies) <= (energy_share + SHARE_TOLERANCE) * total)
         return cls(np.sqrt(np.maximum(energies[:k], 0)), np.ascontiguousarray(directions[:, :k]), total)
@@ -63,23 +68,32 @@ class Spectrum:
 
         return project(features)
 
-    def measured(self, spark: SparkSession, probes: np.ndarray, features: str = "features") -> Column:
-        """An array: a vector's length, its projection's length, and the projection times each row of ``probes``."""
-        shared = share(spark, self.directions)
+    def measured(self, spark: SparkSession, probes: Mapping[str, np.ndarray], features: str = "features") -> Column:
+        """A struct of ``input_norm``, ``projected_norm`` and each probe times the projection, which is not formed."""
+        names = ["input_norm", "projected_norm", *probes]
+        shared, readings = share(spark, self.directions), self.directions.T @ np.column_stack(list(probes.values()))
 
-        @F.arrow_udf("array<double>")
-        def measure(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            readings = (probes @ shared.value).T
-            for vectors in batches:
-                figures = np.zeros((len(vectors), 2 + len(probes)))
-                for rows, columns, tile in SparseRows.of(vectors).tiles():
-                    scores, length = tile @ shared.value[columns], np.linalg.norm(tile, axis=1)
-                    kept_length = np.minimum(np.linalg.norm(scores, axis=1), length)
-                    figures[rows] = np.column_stack([length, kept_length, scores @ readings])
-                yield as_list_array(figures)
+        @F.arrow_udf(", ".join(f"{name} double" for name in names))
+        def measure(vectors: pa.Array) -> pa.Array:
+            figures = np.zeros((len(vectors), len(names)))
+            for rows, columns, tile in SparseRows.of(vectors).tiles():
+                scores, length = tile @ shared.value[columns], np.linalg.norm(tile, axis=1)
+                kept_length = np.minimum(np.linalg.norm(scores, axis=1), length)
+                figures[rows] = np.column_stack([length, kept_length, scores @ readings])
+            return pa.StructArray.from_arrays(list(figures.T), names)
 
         return measure(features)
 
+    def save(self, outputs: OutputFolder, name: str) -> None:
+        """Store the directions as a table with one row per feature."""
+        table = local_table(outputs.spark, enumerate(self.directions), "position int, loadings array<double>")
+        outputs.write_table(name, table, singular_values=self.singular_values.tolist(), total_energy=self.total_energy)
+
+    @classmethod
+    def load(cls, outputs: OutputFolder, name: str) -> "Spectrum":
+        facts, table = outputs.manifest(name), outputs.read_table(name).toArrow().sort_by("position")
+        return cls(np.array(facts["singular_values"]), np.stack(table["loadings"].to_numpy()), facts["total_energy"])
+
 
 def leading_singular_values(df: DataFrame, width: int, count: int, seed: int = 0) -> np.ndarray:
     """Estimate the largest singular values of a matrix too wide for its Gram matrix. Cache ``df`` first.
@@ -101,8 +115,8 @@ def _gram_times(df: DataFrame, basis: np.ndarray) -> np.ndarray:
 
         def of_batch(batch: pa.RecordBatch) -> np.ndarray:
             product = np.zeros_like(shared.value)
-            for _, columns, tile in SparseRows.of(batch["features"]).tiles():
+            for _, columns, tile in SparseRows.of(batch["features"]).tiles(rows=WIDE_TILE_ROWS):
                 product[columns] += tile.T @ (tile @ shared.value[columns])
             return product
 
-        return summarise(df, of_batch, np.add)
+        return summarise(df, of_batch, operator.iadd)

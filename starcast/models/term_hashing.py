@@ -7,23 +7,58 @@ expectation. No term is left out.
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starcast.functions.arrays import with_items
 from starcast.functions.text import singles_and_pairs
 from starcast.models.sparse import SparseRows
 from starcast.operators.joins import lookup
-from starcast.runtime import local_table
+from starcast.runtime import local_table, share
 
-OWN_COLUMNS = 50_000
-SHARED_COLUMNS = 25_000
+OWN_COLUMNS = 20_000
+SHARED_COLUMNS = 10_000
+MAX_BROADCAST_TERMS = 500_000
 
 
 def matrix_width(n_terms: int, own_columns: int = OWN_COLUMNS) -> int:
     return n_terms if n_terms <= own_columns else own_columns + SHARED_COLUMNS
 
 
-def term_codes(vocabulary: DataFrame, own_columns: int = OWN_COLUMNS) -> DataFrame:
+def hashed_term_vectors(
+    documents: DataFrame,
+    key: str,
+    vocabulary: DataFrame,
+    own_columns: int = OWN_COLUMNS,
+    max_broadcast_terms: int = MAX_BROADCAST_TERMS,
+) -> DataFrame:
+    """The ``features`` of documents with ``stems``, and the exact ``energy``, the sum of their squared term counts.
+
+    A vocabulary small enough to broadcast is looked up in place. A larger one is joined, and the documents regrouped.
+    """
+    codes = _term_codes(vocabulary, own_columns)
+    if vocabulary.count() <= max_broadcast_terms:
+        coded = _coded_in_place(documents, codes.toArrow())
+    else:
+        occurrences = documents.select(key, F.explode(singles_and_pairs("stems")).alias("term"))
+        coded = lookup(occurrences, codes, "term", "inner").groupBy(key).agg(F.collect_list("code").alias("codes"))
+
+    @F.arrow_udf("features struct<indices: array<int>, values: array<double>>, energy bigint")
+    def vectorise(batch: pa.Array) -> pa.Array:
+        owners = np.repeat(np.arange(len(batch)), batch.value_lengths().to_numpy())
+        owners, terms, counts = _sum_repeats(owners, batch.flatten().to_numpy(), np.ones(len(owners)))
+        energy = np.bincount(owners, counts**2, len(batch)).astype(np.int64)
+        columns = np.where(terms < 0, own_columns + (terms >> 1) % SHARED_COLUMNS, terms)
+        signs = np.where((terms < 0) & (terms % 2 == 1), -1, 1)
+        owners, columns, values = _sum_repeats(owners, columns, signs * counts)
+        features = SparseRows(np.searchsorted(owners, np.arange(len(batch) + 1)), columns, values)
+        return pa.StructArray.from_arrays([features.to_arrow(), energy], ["features", "energy"])
+
+    return coded.select(vectorise("codes").alias("row")).select("row.*")
+
+
+def _term_codes(vocabulary: DataFrame, own_columns: int) -> DataFrame:
     """A ``code`` per term: its own column, or else a negative hash that identifies it."""
     commonest = vocabulary.orderBy(F.desc("term_count"), "term").limit(own_columns).select("term").toArrow()["term"]
     own = local_table(vocabulary.sparkSession, enumerate(commonest.to_pylist()), "code bigint, term string")
@@ -31,24 +66,15 @@ def term_codes(vocabulary: DataFrame, own_columns: int = OWN_COLUMNS) -> DataFra
     return vocabulary.join(F.broadcast(own), "term", "left").select("term", F.coalesce("code", hashed).alias("code"))
 
 
-def hashed_term_vectors(documents: DataFrame, key: str, codes: DataFrame, own_columns: int = OWN_COLUMNS) -> DataFrame:
-    """Per document that has a coded term in its ``stems``: ``features``, and the exact ``energy`` of its counts."""
+def _coded_in_place(documents: DataFrame, codes: pa.Table) -> DataFrame:
+    shared = share(documents.sparkSession, (codes["term"].combine_chunks(), codes["code"].combine_chunks()))
 
-    @F.arrow_udf("features struct<indices: array<int>, values: array<double>>, energy bigint")
-    def vectorise(coded: pa.Array) -> pa.Array:
-        occurrences = coded.flatten().to_numpy()
-        owners = np.repeat(np.arange(len(coded)), coded.value_lengths().to_numpy())
-        owners, terms, counts = _sum_repeats(owners, occurrences, np.ones(len(occurrences)))
-        energy = np.bincount(owners, counts**2, len(coded)).astype(np.int64)
-        columns = np.where(terms < 0, own_columns + (terms >> 1) % SHARED_COLUMNS, terms)
-        signs = np.where((terms < 0) & (terms % 2 == 1), -1, 1)
-        owners, columns, values = _sum_repeats(owners, columns, signs * counts)
-        features = SparseRows(np.searchsorted(owners, np.arange(len(coded) + 1)), columns, values)
-        return pa.StructArray.from_arrays([features.to_arrow(), energy], ["features", "energy"])
+    @F.arrow_udf("array<bigint>")
+    def look_up(batch: pa.Array) -> pa.Array:
+        known_terms, known_codes = shared.value
+        return with_items(batch, known_codes.take(pc.index_in(batch.values, known_terms)))
 
-    occurrences = documents.select(key, F.explode(singles_and_pairs("stems")).alias("term"))
-    by_document = lookup(occurrences, codes, "term", "inner").groupBy(key).agg(F.collect_list("code").alias("codes"))
-    return by_document.select(vectorise("codes").alias("row")).select("row.*")
+    return documents.select(look_up(singles_and_pairs("stems")).alias("codes"))
 
 
 def _sum_repeats(owners: np.ndarray, keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -2,11 +2,10 @@
 
 import math
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -30,8 +29,12 @@ class GrownGrove:
     """A grove with the row count and the label sums of each node, and the squared error that each split removed."""
 
     grove: Grove
-    sums: np.ndarray | None = None
-    gains: np.ndarray = field(default_factory=lambda: np.zeros(0))
+    sums: np.ndarray
+    gains: np.ndarray
+
+    @classmethod
+    def bare(cls, grove: Grove, n_responses: int) -> "GrownGrove":
+        return cls(grove, np.zeros((grove.n_trees, 1 + n_responses)), np.zeros(grove.n_trees))
 
     def extend(self, splits: Splits) -> None:
         self.sums = np.concatenate([self.sums if splits.root_sums is None else splits.root_sums, splits.child_sums])
@@ -96,25 +99,29 @@ def grow_forests(
 
     Rows are hashed into blocks of bounded size. For each level, tasks count their block into histograms, Spark
     shuffles those by grove, and reducers return just the chosen splits. Where the blocks alone would leave cores idle,
-    the groves are divided into shards too, and each block is counted once per shard.
+    the groves are divided into shards too, and each block is counted once per shard. A forest without training rows
+    predicts null.
     """
+    n_classes, target = None, F.col(label).cast("double")
+    if classes is not None:
+        n_classes, target = len(classes), F.array_position(F.lit(list(classes)), F.col(label)) - 1
+    forests = [
+        Forest(one, grid, classes, [GrownGrove.bare(grove, n_classes or 1) for grove in Grove.plant(one)])
+        for one in settings
+    ]
     n_rows = train.count()
     if n_rows == 0:
-        raise ValueError("A forest needs at least one training row.")
-    forests = [Forest(one, grid, classes, [GrownGrove(grove) for grove in Grove.plant(one)]) for one in settings]
+        return forests
     parts = [part for forest in forests for part in forest.parts]
     slots = task_slots(train.sparkSession)
     n_blocks = max(2, math.ceil(n_rows / min(rows_per_block, MATCH_BYTES_PER_BLOCK // grid.n_cells)))
     n_shards = min(max(slots // n_blocks, 1), len(parts))
     n_blocks = max(n_blocks, slots // n_shards)
 
-    n_classes, target = None, F.col(label).cast("double")
-    if classes is not None:
-        n_classes, target = len(classes), F.array_position(F.lit(list(classes)), F.col(label)) - 1
     rows = train.select(*grid.columns, row_draw(key), _fold(train), target.alias("_label"))
-    copies = rows.withColumn("_shard", F.explode(F.sequence(F.lit(0), F.lit(n_shards - 1))))
-    place = F.pmod(F.hash("_draw"), F.lit(n_blocks)) * n_shards + F.col("_shard")
-    with cached(copies.repartitionById(n_blocks * n_shards, place)) as blocks:
+    rows = rows.withColumn("_block", F.pmod(F.hash("_draw"), F.lit(n_blocks)))
+    rows = rows.withColumn("_shard", F.explode(F.sequence(F.lit(0), F.lit(n_shards - 1))))
+    with cached(rows.repartitionById(n_blocks * n_shards, F.col("_block") * n_shards + F.col("_shard"))) as blocks:
         while growing := [part for part in parts if len(part.grove.open_nodes)]:
             groves = [part.grove for part in growing]
             for number, splits in _next_level(blocks, n_blocks, n_shards, grid, groves, n_classes).items():
@@ -132,9 +139,10 @@ def _next_level(
     with shared_value(blocks.sparkSession, groves) as shared:
 
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            block_no, shard = divmod(TaskContext.get().partitionId(), n_shards)
-            if own_rows := list(batches):
-                block = RowBlock.of(pa.Table.from_batches(own_rows), grid, n_classes)
+            if own_batches := list(batches):
+                rows = pa.Table.from_batches(own_batches)
+                block_no, shard = rows["_block"][0].as_py(), rows["_shard"][0].as_py()
+                block = RowBlock.of(rows, grid, n_classes)
                 for number in range(shard, len(shared.value), n_shards):
                     yield summary_row(number, block_no, block.histogram(shared.value[number]))
 

@@ -16,6 +16,7 @@ from starcast.runtime import checkpoint, concurrently, local_table, task_slots
 
 BUCKET = "_bucket"
 BUCKETS_PER_SLOT = 8
+PROBES_PER_BUCKET = 8
 
 
 def bucket_count(df: DataFrame) -> int:
@@ -42,11 +43,12 @@ def number_rows(df: DataFrame, index: str, name: str = "row_no") -> DataFrame:
     """Number rows from 1 without gaps by a unique, non-null numeric ``index``.
 
     Bucket bounds and sizes come from the index column alone, so the full rows are read and shuffled once. The bounds
-    are constants of the plan, so a task that is run again puts every row in the same bucket.
+    only balance the work. They are constants of the plan, so a retried task puts every row in the same bucket.
     """
-    buckets = bucket_count(df)
-    bounds = df.approxQuantile(index, [step / buckets for step in range(1, buckets)], 0.25 / buckets)
-    bucketizer = Bucketizer(splits=[-math.inf, *sorted({0.0, *bounds}), math.inf], inputCol=index, outputCol=BUCKET)
+    buckets, indexes = bucket_count(df), df.select(F.col(index).cast("double"))
+    probes = indexes.sample(min(1.0, PROBES_PER_BUCKET * buckets / max(indexes.count(), 1)), seed=0)
+    bounds = {0.0, *sorted(row[0] for row in probes.collect())[::PROBES_PER_BUCKET]}
+    bucketizer = Bucketizer(splits=[-math.inf, *sorted(bounds), math.inf], inputCol=index, outputCol=BUCKET)
     return number_buckets(bucketizer.transform(df).withColumn(BUCKET, F.col(BUCKET).cast("bigint")), [index], name)
 
 
@@ -64,7 +66,7 @@ def running_totals(df: DataFrame, group: str, order: Sequence[Column | str], amo
     """Add ``running_<name>`` and ``total_<name>`` for each amount, within a non-null ``group`` of any size.
 
     Rows are range-partitioned, so a large group spans many buckets. Range bounds are sampled, hence the checkpoint:
-    it fixes every row's bucket before the buckets are measured.
+    it fixes every row's ``BUCKET`` before the buckets are measured. The column stays, as a salt for later joins.
     """
     ranged = checkpoint(df.repartitionByRange(group, *order).withColumn(BUCKET, F.spark_partition_id()))
     whole_group = Window.partitionBy(group)
@@ -79,4 +81,4 @@ def running_totals(df: DataFrame, group: str, order: Sequence[Column | str], amo
     running = {
         f"running_{name}": F.col(f"running_{name}") + F.sum(amount).over(so_far) for name, amount in amounts.items()
     }
-    return ranged.join(offsets, [group, BUCKET]).withColumns(running).drop(BUCKET)
+    return ranged.join(offsets, [group, BUCKET]).withColumns(running)

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starcast.operators.ordering import running_totals
+from starcast.operators.ordering import BUCKET, running_totals
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 WHISKER_REACH = 1.5
@@ -30,12 +30,14 @@ def box_statistics(df: DataFrame, group: str, value: str) -> DataFrame:
     """
     counts = df.dropna(subset=[group, value]).groupBy(group, value).agg(F.count("*").alias("n"))
     ranked = running_totals(counts, group, [value], {"n": F.col("n")})
-    quartiles = ranked.groupBy(group).agg(*[_interpolated(p, value).alias(name) for name, p in QUARTILES.items()])
+    quartiles = ranked.groupBy(group).agg(
+        F.collect_set(BUCKET).alias(BUCKET), *[_interpolated(p, value).alias(name) for name, p in QUARTILES.items()]
+    )
     reach = WHISKER_REACH * (F.col("q3") - F.col("q1")) + FENCE_SLACK
     inside = F.col(value).between(F.col("q1") - reach, F.col("q3") + reach)
     boxes = (
-        ranked.select(group, value, "n")
-        .join(quartiles, group)
+        ranked.select(group, BUCKET, value, "n")
+        .join(quartiles.withColumn(BUCKET, F.explode(BUCKET)), [group, BUCKET])
         .groupBy(group, *QUARTILES)
         .agg(
             F.sum("n").alias("n"),

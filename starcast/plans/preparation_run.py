@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from starcast.operators.tabulation import stack_labelled
 from starcast.plans.businesses import preparation
 from starcast.plans.reviews.sentiment import business_tip_sentiment
 from starcast.plans.users.deviation import reviewer_deviation
+from starcast.runtime import concurrently
 from starcast.sources.outputs import OutputFolder
 from starcast.sources.tables import RawTables
 
@@ -27,7 +29,7 @@ class Stage:
     key: str = "business_id"
 
 
-# In dependency order.
+# Stages that do not depend on each other run side by side.
 STAGES = {
     "combined_business_table": Stage(preparation.combine, raw=("business_train", "business_test")),
     "business_weekly_hours": Stage(preparation.measure_hours, raw=("business_train", "business_test")),
@@ -75,7 +77,10 @@ def resumable_preparation_run(
     tables, outputs = RawTables(spark, data_dir), OutputFolder(spark, out_dir)
     names = list(STAGES) if stage is None else [stage]
     tables.check(sorted({table for name in names for table in STAGES[name].raw}))
-    stored = {name: _run_stage(name, tables, outputs) for name in names}
+    stored = {}
+    while waiting := [name for name in names if name not in stored]:
+        ready = [name for name in waiting if not set(STAGES[name].earlier).intersection(waiting)]
+        stored |= zip(ready, concurrently(spark, *[partial(_run_stage, name, tables, outputs) for name in ready]))
     return stack_labelled(
         "stage",
         {

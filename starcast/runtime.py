@@ -1,5 +1,6 @@
 """How jobs use the cluster: shared storage, caching, bounded collects and concurrent actions."""
 
+import os
 import pickle
 import tempfile
 import threading
@@ -8,6 +9,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
+from urllib.parse import urlparse
 
 import pyarrow as pa
 from pyspark import Broadcast, cloudpickle, inheritable_thread_target
@@ -25,13 +27,15 @@ def shared_folder(spark: SparkSession) -> str:
 
     Only a local session may leave the setting unset; it then gets a temporary folder.
     """
-    context = spark.sparkContext
+    context, named = spark.sparkContext, spark.conf.get("spark.checkpoint.dir", None)
     with _CHECKPOINT_SETUP:
-        if context.getCheckpointDir() is None:
-            folder = spark.conf.get("spark.checkpoint.dir", None)
-            if not folder and not context.master.startswith("local"):
-                raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-            context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="starcast-"))
+        in_use = context.getCheckpointDir()
+        if named and (in_use is None or os.path.normpath(urlparse(named).path) not in in_use):
+            context.setCheckpointDir(named)
+        elif in_use is None and context.master.startswith("local"):
+            context.setCheckpointDir(tempfile.mkdtemp(prefix="starcast-"))
+        elif in_use is None:
+            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
         return context.getCheckpointDir()
 
 

@@ -14,8 +14,12 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Local tasks are so short that the latency of reaching Python over TCP is a large part of them.
+LOCAL_SETTINGS = {"spark.python.unix.domain.socket.enabled": "true"}
+
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Start a session, or return the running one. Without ``master``, ``spark-submit`` decides where it runs."""
-    builder = SparkSession.builder.appName("starcast").config(map=DEFAULT_SETTINGS | (settings or {}))
+    defaults = DEFAULT_SETTINGS | (LOCAL_SETTINGS if master and master.startswith("local") else {})
+    builder = SparkSession.builder.appName("starcast").config(map=defaults | (settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()

@@ -18,9 +18,10 @@ from tests.support.made_up import make_tables, write_tables
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
+    # On tables this small, the JVM's optimising compiler costs more time than it saves.
+    os.environ.setdefault("SPARK_SUBMIT_OPTS", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m")
     settings = {
         "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "4g",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
     }
     session = build_session("local[*]", settings)

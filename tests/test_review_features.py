@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 
 from starcast.models import sparse
 from starcast.models.spectrum import Spectrum, leading_singular_values
-from starcast.models.term_hashing import hashed_term_vectors, matrix_width, term_codes
+from starcast.models.term_hashing import hashed_term_vectors, matrix_width
 from starcast.operators.vocabulary import Pruning, count_terms
-from starcast.plans.reviews.spectra import projected_reviews
+from starcast.plans.reviews.spectra import read_projected_reviews
 from starcast.plans.reviews.vocabularies import stemmed_documents
-from starcast.runtime import cached, local_table
+from starcast.runtime import cached, checkpoint, local_table
 from starcast.sources.tables import RawTables
 from tests.support import plain
 from tests.support.comparing import stated
@@ -125,7 +125,7 @@ def test_the_energy_share_must_be_exceeded(spark, energies, k):
     assert Spectrum.of(sparse.gram_matrix(sparse_table(spark, np.diag(np.sqrt(energies))), 3)).k == k
 
 
-def test_projection(spark, job, made_up, matrix, train_matrix):
+def test_projection(job, matrix, train_matrix):
     directions = plain.leading_directions(train_matrix)
     projected = matrix @ directions @ directions.T
     norms = [np.linalg.norm(vectors, axis=1) for vectors in (matrix, projected)]
@@ -134,7 +134,7 @@ def test_projection(spark, job, made_up, matrix, train_matrix):
     assert (found.projected_norm <= found.input_norm).all()
     expected = np.column_stack([*norms, projected[:, :-2].sum(axis=1), projected[:, -2:]])
     np.testing.assert_allclose(found, expected, atol=1e-8)
-    vectors = projected_reviews(spark, made_up)[0].orderBy("source", "row_id").collect()
+    vectors = read_projected_reviews(job("review_low_rank_projection").outputs).orderBy("source", "row_id").collect()
     np.testing.assert_allclose([row.projected for row in vectors], projected, atol=1e-8)
 
 
@@ -164,11 +164,12 @@ def test_wide_spectrum_is_within_one_percent(job, made_up, sample_root, sample):
     np.testing.assert_allclose(found.cumulative_share, (found.singular_value**2).cumsum() / np.sum(matrix**2))
 
 
-def test_hashing_the_rare_terms_keeps_the_leading_values(spark, sample_root):
+@pytest.mark.parametrize("most_broadcast", [0, 100_000])
+def test_hashing_the_rare_terms_keeps_the_leading_values(spark, sample_root, most_broadcast):
     folder, own_columns = sample_root / "sf0.001", 1000
     matrix, documents = wide_matrix(folder, 1), stemmed_documents(RawTables(spark, str(folder)))
-    codes = term_codes(count_terms(documents), own_columns)
-    with cached(hashed_term_vectors(documents, "row_id", codes, own_columns)) as vectors:
+    counts = checkpoint(count_terms(documents))
+    with cached(hashed_term_vectors(documents, "row_id", counts, own_columns, most_broadcast)) as vectors:
         assert vectors.agg(F.sum("energy")).first()[0] == np.sum(matrix**2)
         estimates = leading_singular_values(vectors, matrix_width(matrix.shape[1], own_columns), 10)
     assert matrix.shape[1] > 5 * own_columns
