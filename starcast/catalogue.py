@@ -60,6 +60,7 @@ JOBS = {
         regressions.attribute_rating_regression,
         regressions.attribute_regression_diagnostics,
         tree_insights.forest_out_of_bag_predictions,
+        tree_insights.attribute_forest_predictions,
         tree_insights.forest_impurity_importance,
         tree_insights.forest_permutation_importance,
         tree_insights.class_forest_permutation_importance,
@@ -77,7 +78,6 @@ JOBS = {
         experiments.holdout_business_predictions,
         experiments.experiment_metrics_log,
         exploration.review_exploration_report,
-        features.document_term_counts,
         features.review_model_features,
         sentiment.review_sentiment,
         sentiment.review_sentiment_by_stars,
@@ -92,6 +92,8 @@ JOBS = {
         vocabularies.review_vocabulary,
         vocabularies.sentiment_vocabulary,
         vocabularies.sentiment_context_vocabulary,
+        vocabularies.document_term_counts,
+        vocabularies.context_term_counts,
         votes_and_length.vote_count_frequencies,
         votes_and_length.stars_by_vote_flag,
         votes_and_length.mean_stars_by_cool_votes,

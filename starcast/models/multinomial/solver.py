@@ -40,15 +40,17 @@ class Candidate:
         self.trial = self.accepted = self.solution = start
         self.multipliers = np.zeros_like(start)
         self.objective = self.promised_gain = self.held_out_loss = math.inf
+        self.step_share = 1.0
         self.accelerator = Accelerator()
 
     def judge(self, objective: float, held_out_loss: float) -> bool:
-        """Accept the trial point if it is no worse than the last one; otherwise retreat towards that."""
+        """Accept the trial point if it is no worse than the last one; otherwise try a shorter, unmixed step."""
         if objective <= self.objective + OBJECTIVE_NOISE:
             self.accepted, self.objective, self.held_out_loss = self.trial, objective, held_out_loss
+            self.step_share = 1.0
             return True
-        self.trial = self.accepted + RETREAT_SHARE * (self.trial - self.accepted)
-        self.accelerator.forget()
+        self.step_share *= RETREAT_SHARE
+        self.trial = self.accepted + self.step_share * (self.solution - self.accepted)
         return False
 
 

@@ -3,16 +3,15 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcast.functions.ratings import VOTES, vote_sign
 from starcast.functions.stemming import stems
-from starcast.functions.text import singles_and_pairs, tokens
+from starcast.functions.text import tokens
 from starcast.operators.encoding import Scaling
-from starcast.operators.vocabulary import Pruning, count_terms, sentiment_stems
-from starcast.runtime import collect_bounded, concurrently, local_table
+from starcast.operators.vocabulary import Pruning, count_terms, sentiment_stems, with_term_counts
+from starcast.runtime import collect_bounded, concurrently
 
 STANDARD_EXTRAS = ("cool_flag", "length_z")
 
@@ -59,28 +58,17 @@ class ReviewEncoder:
         """The names of a vector's columns. Brackets keep the extras apart from any term."""
         return [*self.vocabulary, *[f"({name})" for name in extras]]
 
-    def vocabulary_table(self, spark: SparkSession) -> DataFrame:
-        """Each ``term`` with its 0-based ``position`` in a vector."""
-        return local_table(spark, enumerate(self.vocabulary), "position int, term string")
-
     def encode(self, digests: DataFrame, extras: Sequence[str] = STANDARD_EXTRAS) -> DataFrame:
         """Add the vote flags, ``length_z``, the sparse ``term_counts``, and ``features``: the counts, then ``extras``.
 
         An extra is any numeric column. Nothing is shuffled, so this works on streams too.
         """
         flags = {f"{vote}_flag": vote_sign(vote) for vote in VOTES}
-        encoded = self._count_terms(digests).withColumns(flags | {"length_z": self.length.apply(F.sqrt("n_tokens"))})
+        length = {"length_z": self.length.apply(F.sqrt("n_tokens"))}
+        encoded = with_term_counts(digests, self.vocabulary).withColumns(flags | length)
         extra_indices = F.array(*[F.lit(len(self.vocabulary) + number) for number in range(len(extras))])
         features = F.struct(
             F.concat("term_counts.indices", extra_indices).alias("indices"),
             F.concat("term_counts.values", F.array(*extras).cast("array<double>")).alias("values"),
         )
         return encoded.withColumn("features", features)
-
-    def _count_terms(self, digests: DataFrame) -> DataFrame:
-        # The vectoriser refuses an empty vocabulary; no term equals the empty string.
-        vectoriser = CountVectorizerModel.from_vocabulary(list(self.vocabulary) or [""], "_terms", "_vector")
-        counted = vectoriser.transform(digests.withColumn("_terms", singles_and_pairs("stems")))
-        sparse = F.struct(F.col("_vector.indices").alias("indices"), F.col("_vector.values").alias("values"))
-        unwrapped = counted.withColumn("_vector", F.unwrap_udt("_vector"))
-        return unwrapped.withColumn("term_counts", sparse).drop("_terms", "_vector")

@@ -5,40 +5,48 @@ from pyspark.sql import functions as F
 
 from starcast.operators.layout import estimated_bytes
 
-BROADCAST_BYTES = 16 << 20
+BROADCAST_BYTES = 10 << 20
+BROADCAST_ROWS = 500_000
 ROWS_PER_SALT = 500_000
 MAX_HOT_KEYS = 10_000
 STREAM_SALTS = 16
 
 
-def broadcast_if_small(df: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
+def fits_broadcast(df: DataFrame) -> bool:
+    """Whether a table of narrow rows is small, by the size of its files or else by counting.
+
+    The size estimate is free, but far too high for aggregates and joins.
+    """
+    return estimated_bytes(df) <= BROADCAST_BYTES or df.count() <= BROADCAST_ROWS
+
+
+def broadcast_if_small(df: DataFrame) -> DataFrame:
     """Mark a join side for broadcast if its size allows; a larger one is joined by shuffle."""
-    return F.broadcast(df) if estimated_bytes(df) <= max_bytes else df
+    return F.broadcast(df) if fits_broadcast(df) else df
+
+
+def lookup(facts: DataFrame, dimension: DataFrame, key: str | list[str], how: str = "left") -> DataFrame:
+    """Join ``facts``, whose keys may be skewed, to a ``dimension`` with one row per key: by broadcast or by salts."""
+    keys = [key] if isinstance(key, str) else key
+    if fits_broadcast(dimension):
+        return facts.join(F.broadcast(dimension), keys, how)
+    return salted_join(facts, dimension, keys, how)
 
 
-def lookup(
-    facts: DataFrame,
-    dimension: DataFrame,
-    key: str | list[str],
-    how: str = "left",
-    max_bytes: int = BROADCAST_BYTES,
-    rows_per_salt: int = ROWS_PER_SALT,
+def salted_join(
+    facts: DataFrame, dimension: DataFrame, keys: list[str], how: str, rows_per_salt: int = ROWS_PER_SALT
 ) -> DataFrame:
-    """Join ``facts``, whose keys may be skewed, to a ``dimension`` with one row per key.
+    """A left or inner shuffle join in which no key overloads a task.
 
-    A small dimension is broadcast. Otherwise the facts of each hot key, null included, are dealt over as many salts
-    as their number calls for, and only those keys' dimension rows are repeated. A stream's hot keys cannot be known
-    ahead, so all of its keys get a few salts.
+    The facts of each hot key, null included, are dealt over as many salts as their number calls for, and only those
+    keys' dimension rows are repeated. A stream's hot keys cannot be known ahead, so all of its keys get a few salts.
     """
-    keys = [key] if isinstance(key, str) else key
-    if estimated_bytes(dimension) <= max_bytes:
-        return facts.join(F.broadcast(dimension), keys, how)
-    row_hash = F.xxhash64(*facts.columns)
+    row_hash, key_hash = F.xxhash64(*facts.columns), F.xxhash64(*keys)
     if facts.isStreaming:
         facts, dimension = (side.withColumn("_salts", F.lit(STREAM_SALTS)) for side in (facts, dimension))
     else:
-        hot = _hot_keys(facts, F.xxhash64(*keys), rows_per_salt)
-        facts, dimension = (_with_salt_count(side, F.xxhash64(*keys), hot) for side in (facts, dimension))
+        hot = _hot_keys(facts, key_hash, rows_per_salt)
+        facts, dimension = (_with_salt_count(side, key_hash, hot) for side in (facts, dimension))
     salted = facts.withColumn("_salt", F.pmod(row_hash, "_salts")).drop("_salts")
     repeated = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))).drop("_salts")
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")

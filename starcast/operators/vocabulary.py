@@ -1,9 +1,11 @@
 """Stemmed documents and their vocabularies. A term is one stem or two consecutive stems joined by a space."""
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from starcast.functions.stemming import stems
 from starcast.functions.text import singles_and_pairs, sliding_windows, tokens
 from starcast.operators.joins import broadcast_if_small, lookup
 from starcast.operators.sentiment import polar_entries
+from starcast.runtime import local_table
 
 
 @dataclass(frozen=True)
@@ -75,3 +78,21 @@ def terms_containing(vocabulary: DataFrame, wanted_stems: DataFrame) -> DataFram
     for name, side in (("_first", 1), ("_last", -1)):
         marked = marked.join(wanted.toDF(name), F.substring_index("term", " ", side) == F.col(name), "left")
     return marked.where(F.coalesce("_first", "_last").isNotNull()).select(*vocabulary.columns)
+
+
+def with_term_counts(documents: DataFrame, vocabulary: Sequence[str]) -> DataFrame:
+    """Add the sparse vector ``term_counts``: how often each term of a model's vocabulary occurs in ``stems``."""
+    # The vectoriser refuses an empty vocabulary; no term equals the empty string.
+    vectoriser = CountVectorizerModel.from_vocabulary(list(vocabulary) or [""], "_terms", "_vector")
+    counted = vectoriser.transform(documents.withColumn("_terms", singles_and_pairs("stems")))
+    sparse = F.struct(F.col("_vector.indices").alias("indices"), F.col("_vector.values").alias("values"))
+    unwrapped = counted.withColumn("_vector", F.unwrap_udt("_vector"))
+    return unwrapped.withColumn("term_counts", sparse).drop("_terms", "_vector")
+
+
+def document_term_cells(documents: DataFrame, keys: Sequence[str], vocabulary: Sequence[str]) -> DataFrame:
+    """The non-zero cells of the document-term matrix: ``keys``, ``term``, its 1-based ``term_no``, and ``n``."""
+    numbered = local_table(documents.sparkSession, enumerate(vocabulary), "position int, term string")
+    entries = F.inline(F.arrays_zip("term_counts.indices", "term_counts.values")).alias("position", "n")
+    cells = with_term_counts(documents, vocabulary).select(*keys, entries).join(F.broadcast(numbered), "position")
+    return cells.select(*keys, "term", (F.col("position") + 1).alias("term_no"), F.col("n").cast("int"))

@@ -33,7 +33,7 @@ class FeatureSet:
         businesses, attributes = concurrently(
             tables.spark,
             lambda: listings_with_hours(tables.businesses(sources)),
-            lambda: _rated_attributes(tables) if self.uses_attributes else None,
+            lambda: rated_attributes(tables) if self.uses_attributes else None,
         )
         businesses = businesses.dropna(subset="review_count").where(is_finite("stars") | ~ops.is_rated_source())
         if self.uses_attributes:
@@ -44,7 +44,7 @@ class FeatureSet:
         if "total_checkins" in self.numeric:
             businesses = ops.with_checkins(businesses, ops.sum_checkins(tables.read_texts("checkins")))
         # Hours are unknown only if no business states any; a constant then takes the feature out of every model.
-        return checkpoint(businesses.select(*ops.KEY, "stars", *self.numeric, *self.categorical).fillna({"hours": 0}))
+        return checkpoint(businesses.fillna({"hours": 0}).select(*ops.KEY, "stars", *self.numeric, *self.categorical))
 
     def grid(self, rows: DataFrame) -> FeatureGrid:
         """The features as trees see them."""
@@ -61,7 +61,8 @@ WITH_ATTRIBUTES = FeatureSet(BASIC.numeric, (*BASIC.categorical, *CORE_ATTRIBUTE
 WITH_ACTIVITY = FeatureSet((*BASIC.numeric, "tip_count", "total_checkins"), WITH_ATTRIBUTES.categorical)
 
 
-def _rated_attributes(tables: RawTables) -> DataFrame:
+def rated_attributes(tables: RawTables) -> DataFrame:
+    """The stars and core attributes of the rated businesses that state them all."""
     return ops.usable_attributes(ops.attach_attributes(tables.read("business_train"), tables.read("attributes_train")))
 
 
@@ -70,7 +71,7 @@ def business_indicator_features(spark: SparkSession, data_dir: str) -> DataFrame
     tables = RawTables(spark, data_dir)
     columns = [*WITH_STATE.categorical, *CORE_ATTRIBUTES]
     listings = ops.tidy_listings(tables.businesses())
-    businesses = ops.with_attributes(listings, _rated_attributes(tables), tables.read("attributes_test"))
+    businesses = ops.with_attributes(listings, rated_attributes(tables), tables.read("attributes_test"))
     businesses = checkpoint(businesses.select(*ops.KEY, *columns))
     numbers = level_numbers(businesses.where(ops.is_rated_source()), columns)
     cells = level_cells(businesses, ops.KEY, columns)

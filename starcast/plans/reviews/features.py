@@ -39,18 +39,6 @@ class ReviewDigests:
         return stack_labelled("source", {"train": self.train, "test": self.of("test")})
 
 
-def document_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the sparse document-term matrix of all reviews on the training vocabulary, one row per non-zero cell."""
-    digests = ReviewDigests(spark, data_dir)
-    encoder = ReviewEncoder.fit(digests.train)
-    cells = encoder.encode(digests.both).select(
-        "source", "row_id", F.inline(F.arrays_zip("term_counts.indices", "term_counts.values")).alias("position", "n")
-    )
-    return cells.join(F.broadcast(encoder.vocabulary_table(spark)), "position").select(
-        "source", "row_id", "term", (F.col("position") + 1).alias("term_no"), F.col("n").cast("int")
-    )
-
-
 def review_model_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Add vote flags, standardised length and author deviation to the term counts, and store the feature vectors."""
     digests, outputs = ReviewDigests(spark, data_dir, ["user_id"]), OutputFolder(spark, out_dir)

@@ -18,11 +18,14 @@ from tests.support.made_up import make_tables, write_tables
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    # On tables this small, the JVM's optimising compiler costs more time than it saves.
+    # On tables this small, the JVM's optimising compiler and TCP's latency cost more time than the work itself.
     os.environ.setdefault("SPARK_SUBMIT_OPTS", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m")
     settings = {
+        "spark.driver.memory": "3g",
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
+        "spark.python.unix.domain.socket.enabled": "true",
+        "spark.python.unix.domain.socket.dir": "/tmp",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")

@@ -174,6 +174,13 @@ def test_out_of_bag_predictions_come_from_about_a_third_of_the_trees(job, attrib
     assert error < 0.5 * found.stars.var()
 
 
+def test_attributes_alone_recover_the_effect_of_wifi(job):
+    found, attributes = job("attribute_forest_predictions").frame("business_id"), job("clean_business_attributes")
+    by_wifi = found.prediction.groupby(attributes.frame("business_id").wifi).mean()
+    assert len(found) == attributes.table.num_rows
+    assert 0.2 < by_wifi["True"] - by_wifi["False"] < 0.8
+
+
 @pytest.mark.parametrize(
     ("name", "extra_columns"),
     [

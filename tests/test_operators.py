@@ -11,7 +11,7 @@ from starcast.operators import summaries
 from starcast.operators.businesses import require_one_row_each
 from starcast.operators.encoding import Scaling
 from starcast.operators.filling import fill_from_group
-from starcast.operators.joins import lookup
+from starcast.operators.joins import lookup, salted_join
 from starcast.operators.metrics import Confusion
 from starcast.operators.ngrams import term_counts
 from starcast.operators.ordering import number_rows, pair_by_position, running_totals
@@ -67,18 +67,18 @@ def test_folds_are_balanced_random_and_repeatable(spark):
 
 
 @pytest.mark.parametrize("how", ["left", "inner"])
-def test_a_salted_lookup_equals_a_plain_join(spark, how):
+def test_a_salted_join_equals_a_plain_join(spark, how):
     key = F.when(F.col("id") % 3 == 0, 0).when(F.col("id") % 3 == 1, F.col("id") % 80)
     facts = spark.range(3000).select(key.alias("key"), "id")
     dimension = spark.range(50).select(F.col("id").alias("key"), (F.col("id") * 2).alias("value"))
-    salted = lookup(facts, dimension, "key", how, max_bytes=0, rows_per_salt=40)
+    salted = salted_join(facts, dimension, ["key"], how, rows_per_salt=40)
     assert rows(salted) == rows(lookup(facts, dimension, "key", how)) == rows(facts.join(dimension, "key", how))
 
 
-def test_a_salted_lookup_spreads_a_hot_key(spark, settings):
+def test_a_salted_join_spreads_a_hot_key(spark, settings):
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
     facts = spark.range(8000).withColumn("key", F.when(F.col("id") < 7000, 0).otherwise(F.col("id")))
-    joined = lookup(facts, spark.range(8000).toDF("key"), "key", max_bytes=0, rows_per_salt=50)
+    joined = salted_join(facts, spark.range(8000).toDF("key"), ["key"], "left", rows_per_salt=50)
     assert max(count for _, count in joined.groupBy(F.spark_partition_id()).count().collect()) < 2000
 
 

@@ -87,15 +87,22 @@ def test_pruning_bounds_are_inclusive(spark):
     assert sorted(counts.where(Pruning().keeps(7000)).collect()) == [(15, 7), (9999, 4200)]
 
 
-def test_document_term_counts(job, reviews, kept, vocabulary):
-    numbers = {term: number for number, term in enumerate(vocabulary, start=1)}
+@pytest.mark.parametrize(
+    ("name", "vocabulary_job", "filtered"),
+    [
+        ("document_term_counts", "sentiment_vocabulary", True),
+        ("context_term_counts", "sentiment_context_vocabulary", False),
+    ],
+)
+def test_document_term_matrices(job, reviews, kept, name, vocabulary_job, filtered):
+    numbers = {row[0]: number for number, row in enumerate(job(vocabulary_job).tuples(), start=1)}
     expected = [
         (review["source"], review["row_id"], term, numbers[term], count)
         for review in reviews
-        for term, count in plain.terms(review["text"], kept).items()
+        for term, count in plain.terms(review["text"], kept if filtered else None).items()
         if term in numbers
     ]
-    assert job("document_term_counts").tuples() == sorted(expected)
+    assert job(name).tuples() == sorted(expected)
 
 
 def test_model_features_and_their_stored_vectors(job, made_up, reviews, matrix):

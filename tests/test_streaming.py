@@ -72,7 +72,7 @@ def test_aggregates_are_current_after_each_run_and_survive_a_replay(spark, table
 
 
 def test_a_stream_joins_by_salts_when_the_businesses_are_too_many_to_broadcast(spark, made_up, tmp_path, monkeypatch):
-    monkeypatch.setattr(joins, "estimated_bytes", lambda df: 2**40)
+    monkeypatch.setattr(joins, "fits_broadcast", lambda df: False)
     found = JOBS["stream_reviewer_deviation"](spark, made_up, str(tmp_path)).toArrow()
     assert_same_table(found, stated(made_up, "stream_reviewer_deviation"))
 
