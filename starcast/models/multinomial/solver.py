@@ -43,7 +43,7 @@ class Candidate:
         self.step_share = 1.0
         self.accelerator = Accelerator()
 
-    def judge(self, objective: float, held_out_loss: float) -> bool:
+    def consider(self, objective: float, held_out_loss: float) -> bool:
         """Accept the trial point if it is no worse than the last one; otherwise try a shorter, unmixed step."""
         if objective <= self.objective + OBJECTIVE_NOISE:
             self.accepted, self.objective, self.held_out_loss = self.trial, objective, held_out_loss
@@ -85,7 +85,7 @@ class Solver:
         return np.linalg.norm(coefficients, axis=-2, keepdims=True) if self.grouped else np.abs(coefficients)
 
     def _evaluate(self, candidates: Sequence[Candidate]) -> dict[Candidate, np.ndarray]:
-        """Judge every trial point in one pass. Returns the gradients of the mean loss at the accepted ones."""
+        """Score every trial point in one pass. Returns the gradients of the mean loss at the accepted ones."""
         weights = self.design.sparse_weights(np.stack([candidate.trial for candidate in candidates]))
         folds = np.array([candidate.fold for candidate in candidates])
         losses, held_out_losses, sparse_gradients = softmax.losses_and_gradients(self.rows, weights, folds)
@@ -93,7 +93,7 @@ class Solver:
         accepted = {}
         for candidate, loss, held_out_loss, gradient in zip(candidates, losses, held_out_losses, gradients):
             size = self._sizes(candidate.trial)[:, :-1].sum(dtype=np.float64)
-            if candidate.judge(loss / candidate.n_rows + candidate.penalty * size, float(held_out_loss)):
+            if candidate.consider(loss / candidate.n_rows + candidate.penalty * size, float(held_out_loss)):
                 accepted[candidate] = gradient / candidate.n_rows
         return accepted
 

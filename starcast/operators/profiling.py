@@ -50,7 +50,7 @@ class ColumnVerdict:
 def screen_columns(
     df: DataFrame, columns: Sequence[str], max_missing_share: float = MAX_MISSING_SHARE
 ) -> list[ColumnVerdict]:
-    """Judge string columns. A row is complete if it has a value in every column that is not mostly missing."""
+    """Screen string columns. A row is complete if it has a value in every column that is not mostly missing."""
     profile = column_profile(df.select(*columns)).collect()
     missing = {row.column_name: row.n_null + row.n_empty for row in profile}
     n_rows = profile[0].n_rows

@@ -56,7 +56,7 @@ def conclude_topics(partial: DataFrame, n_parts: int, merge: Merge, conclude: Ca
         topic = key[0].as_py()
         return pa.table(summary_row(topic, 0, conclude(topic, _merged(table, merge))))
 
-    # A fixed width, because Spark would judge these few rows by their bytes and give them all to one task.
+    # A fixed width, because Spark would size these few rows by their bytes and give them all to one task.
     topics = _narrowed(partial, n_parts, merge).repartition(task_slots(partial.sparkSession), "topic")
     conclusions = topics.groupBy("topic").applyInArrow(of_topic, SUMMARY_SCHEMA).toArrow()
     payloads = (pickle.loads(cell.as_buffer()) for cell in conclusions["summary"])

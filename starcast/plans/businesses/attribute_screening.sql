@@ -3,11 +3,11 @@ WITH cells AS (
     SELECT row_id, attribute, nullif(cell, '') AS level
     FROM attributes_train UNPIVOT INCLUDE NULLS (cell FOR attribute IN (COLUMNS(* EXCLUDE (row_id))))
 ),
-judged AS (
+weighed AS (
     SELECT *, avg((level IS NULL)::INTEGER) OVER (PARTITION BY attribute) > 0.5 AS mostly_missing FROM cells
 ),
 marked AS (
-    SELECT *, bool_and(mostly_missing OR level IS NOT NULL) OVER (PARTITION BY row_id) AS complete FROM judged
+    SELECT *, bool_and(mostly_missing OR level IS NOT NULL) OVER (PARTITION BY row_id) AS complete FROM weighed
 )
 SELECT attribute,
        count(*) - count(level) AS n_missing,

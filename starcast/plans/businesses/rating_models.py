@@ -1,4 +1,4 @@
-"""Predicting a business's rating from its features, judged on businesses that the model has not seen."""
+"""Predicting a business's rating from its features, scored on businesses that the model has not seen."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
@@ -37,7 +37,7 @@ def rating_classes(rows: DataFrame) -> list[float]:
 
 @dataclass(frozen=True)
 class BusinessHoldout:
-    """The businesses of a feature set, split 70/30 for fitting and for judging."""
+    """The businesses of a feature set, split 70/30 for fitting and for scoring."""
 
     features: FeatureSet
     rows: DataFrame

@@ -44,7 +44,10 @@ def business_csv_ingest(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def review_csv_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Export the rated reviews as CSV with a gapless row index, and return what reading the files back yields."""
+    """Export the rated reviews as CSV with a gapless row index, and return what reading the files back yields.
+
+    The export replaces any earlier one in the same output folder.
+    """
     outputs = OutputFolder(spark, out_dir)
     numbered = number_rows(RawTables(spark, data_dir).read("review_train"), "row_id")
     outputs.write_csv("review_export", numbered.select(*EXPORTED_REVIEW))

@@ -49,7 +49,7 @@ ODD_BUSINESSES = [
 ]
 ODD_TEXTS = [
     None, "", "NA", " NA", "?!", "GOOD\r\nsoup\nbad\r", ' "good", \\ back\\"slash ', "don’t\u00a0like\tit", "good good",
-    "Вкусно 好吃 😀 ½ café Straße", "good and hot soup", "'quoted' rock'n'roll''s",
+    "Вкусно 好吃 😀 ½ cafe\u0301 Straße", "good and hot soup", "'quoted' rock'n'roll''s",
     "good soup bad " * 16 + "soup " * 900,
 ]
 ODD_SLOTS = [None, "", "[]", "['']", "['Fri-0:']", "['Fri-0:2', ]", "[ 7 ]", "['a:1234567890']", "['a:b: 03 ', 'a:-1']"]

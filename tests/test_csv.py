@@ -62,7 +62,7 @@ def test_a_huge_field_with_many_quotes_is_read_whole(spark):
 
 
 def test_awkward_strings_survive_a_round_trip(spark, tmp_path):
-    texts = ["a\rb", "a\r\nb", "\n", "\r", " a ", '"', '""', "a\\", '\\"', "a,b", "#x", "﻿a", "\0", " NA", "😀"]
+    texts = ["a\rb", "a\r\nb", "\n", "\r", " a ", '"', '""', "a\\", '\\"', "a,b", "#x", "\ufeffa", "\0", " NA", "😀"]
     df = spark.createDataFrame(list(enumerate([*texts, "", "NA", None])), "number int, text string")
     write_csv(df, str(tmp_path / "out"))
     assert rows(read_csv(spark, str(tmp_path / "out"), df.schema)) == list(enumerate([*texts, None, None, None]))

@@ -114,7 +114,7 @@ def test_profile_counts_by_pattern_and_parsed(evaluate):
 
 
 def test_cleaning_glues_lines_unless_told_otherwise_and_is_idempotent(evaluate):
-    cases = {"Don't go\nback!!": "Don t goback ", "a\t. ’b": "a\t  ’b", "": "", None: None}
+    cases = {"Don't go\nback!!": "Don t goback ", "a\t.\u00a0’b": "a\t \u00a0’b", "": "", None: None}
     assert evaluate(text.clean_text, cases) == cases
     assert evaluate(lambda cell: text.clean_text(text.clean_text(cell)), cases) == cases
     assert evaluate(lambda cell: text.clean_text(cell, " "), ["go\r\nback"]) == {"go\r\nback": "go back"}

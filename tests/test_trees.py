@@ -5,6 +5,8 @@ from dataclasses import replace
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
 from starcast.models.trees.forest import grow_forests, predict
@@ -14,6 +16,7 @@ from starcast.models.trees.importance import permutation_errors
 from starcast.models.trees.level_forest import impute_by_level
 from starcast.models.trees.pruning import node_table, pruned, tree_settings
 from starcast.models.trees.settings import ForestSettings
+from starcast.operators.encoding import indicators
 from starcast.runtime import local_table
 from tests.support.comparing import rows
 
@@ -72,6 +75,17 @@ def test_a_class_tree_equals_the_exhaustive_one_and_predicts_real_labels(df, gri
     np.testing.assert_array_equal(predictions(df, tree), np.take(classes, shares.argmax(axis=1)))
 
 
+def test_a_forest_differs_from_mllibs_about_as_much_as_two_of_those_do(df, grid):
+    values = F.array("size", "noise", *[flag.cast("double") for flag in indicators(grid.levels).values()])
+    vectors = df.withColumn("features", array_to_vector(values))
+    train, holdout = vectors.where("id < 400").coalesce(1), vectors.where("id >= 400").orderBy("id")
+    rival = RandomForestRegressor(labelCol="y", numTrees=60, maxDepth=4, minInstancesPerNode=5)
+    models = [rival.setFeatureSubsetStrategy("3").setSeed(seed).fit(train) for seed in (1, 2000, 30_000)]
+    theirs = np.array([[row.prediction for row in model.transform(holdout).collect()] for model in models])
+    ours = predictions(holdout, grow_forests(train, "id", "y", grid, [replace(SMALL_FOREST, candidates=3)])[0])
+    assert np.abs(ours - theirs).mean() < 1.5 * np.abs(np.roll(theirs, 1, axis=0) - theirs).mean()
+
+
 def test_a_forest_is_the_same_in_any_number_of_blocks_and_beside_any_other(df, grid):
     (alone,) = grow_forests(df, "id", "y", grid, [SMALL_FOREST])
     both = [replace(SMALL_FOREST, seed=1), SMALL_FOREST]
