@@ -116,6 +116,7 @@ JOBS = {
         deviation.reviewer_lasso_path,
         deviation.reviewer_deviation_models,
         ratings.business_rating_forecast,
+        ratings.cross_fitted_rating_forecast,
         ratings.tip_stack_forecast,
         stack_studies.rating_stack_least_squares,
         stack_studies.rating_stack_huber,

@@ -36,23 +36,41 @@ CLOSE_DEVIANCE = 0.004
 
 @dataclass(frozen=True)
 class MultinomialModel:
-    """``weights`` (classes, features) apply to the projected features as they are, and sum to 0 over the classes."""
+    """``weights`` (classes, features) apply to the projected features as they are, and sum to 0 over the classes.
+
+    ``fold_fits`` holds the weights and intercepts that cross-validation found without each fold, at the same penalty.
+    """
 
     classes: Sequence[int]
     weights: np.ndarray
     intercepts: np.ndarray
     penalty: float
     cv_deviances: dict[float, float]
+    fold_fits: Sequence[tuple[np.ndarray, np.ndarray]] = ()
+
+    def probabilities(self, projector: np.ndarray, out_of_fold_by: str | None = None) -> Column:
+        """An array with the probability of each of ``classes``, from the sparse ``features`` before projection.
 
-    def probabilities(self, projector: np.ndarray, features: str = "features") -> Column:
-        """An array with the probability of each of ``classes``, from the sparse features before projection."""
-        weights, intercepts = self.weights @ projector, self.intercepts
+        Given the key of the training rows, each of those is scored by the fit that left it out.
+        """
+        fits, choice = [(self.weights, self.intercepts)], F.lit(0)
+        if out_of_fold_by is not None:
+            if not self.fold_fits:
+                raise ValueError("Only a freshly fitted model can score out of fold.")
+            fits, choice = self.fold_fits, _fold_of(out_of_fold_by, len(self.fold_fits))
+        sparse_fits = [(weights @ projector, intercepts) for weights, intercepts in fits]
 
         @F.arrow_udf("array<double>")
-        def class_probabilities(vectors: pa.Array) -> pa.Array:
-            return as_list_array(softmax.probabilities(SparseRows.of(vectors), weights, intercepts))
+        def class_probabilities(vectors: pa.Array, choices: pa.Array) -> pa.Array:
+            rows = SparseRows.of(vectors)
+            by_fit = np.array([softmax.probabilities(rows, *fit) for fit in sparse_fits])
+            return as_list_array(by_fit[choices.to_numpy(), np.arange(len(rows))])
+
+        return class_probabilities("features", choice)
+
 
-        return class_probabilities(features)
+def _fold_of(key: str, folds: int) -> Column:
+    return F.pmod(random_draw(key, SEED, "folds"), F.lit(folds))
 
 
 def fit_multinomial_lasso(
@@ -62,7 +80,6 @@ def fit_multinomial_lasso(
     projector: np.ndarray,
     folds: int = FOLDS,
     grouped: bool = True,
-    seed: int = SEED,
     gram: np.ndarray | None = None,
 ) -> MultinomialModel:
     """Fit ``label``, which has a few integer classes, on the column ``features`` times ``projector``.
@@ -71,13 +88,14 @@ def fit_multinomial_lasso(
     A caller that already has the ``gram`` matrix of these rows ``with_constant`` can save a pass by giving it.
     """
     width = len(projector)
-    dealt = df.select(key, label, "features", F.pmod(random_draw(key, seed, "folds"), F.lit(folds)).alias("fold"))
+    dealt = df.select(key, label, "features", _fold_of(key, folds).alias("fold"))
     cells = dealt.groupBy("fold", label).count().collect()
     classes = sorted({cell[label] for cell in cells})
     if not classes:
         raise ValueError("The classifier needs at least one labelled row.")
     if len(classes) == 1:
-        return MultinomialModel(classes, np.zeros((1, width)), np.zeros(1), 1.0, {})
+        certain = np.zeros((1, width)), np.zeros(1)
+        return MultinomialModel(classes, *certain, 1.0, {}, [certain] * folds)
     counts = np.zeros((folds, len(classes)))
     for fold, value, count in cells:
         counts[fold, classes.index(value)] = count
@@ -90,13 +108,15 @@ def fit_multinomial_lasso(
         gram = gram_matrix(rows, width + 1) if gram is None else gram
         design = Design(gram, projector, counts.sum(axis=0) / counts.sum())
         best, deviances = _cross_validate(rows, design, counts, grouped)
-    return MultinomialModel(classes, *design.unstandardised(best.solution), best.penalty, deviances)
+    winner = best[NO_FOLD]
+    fold_fits = [design.unstandardised(best.get(fold, winner).solution) for fold in range(folds)]
+    return MultinomialModel(classes, *design.unstandardised(winner.solution), winner.penalty, deviances, fold_fits)
 
 
 def _cross_validate(
     rows: DataFrame, design: Design, counts: np.ndarray, grouped: bool
-) -> tuple[Candidate, dict[float, float]]:
-    """The fit on all rows at the best penalty, and the mean held-out deviance of every penalty tried."""
+) -> tuple[dict[int, Candidate], dict[float, float]]:
+    """The best penalty's fits by the fold that they leave out, and the held-out deviance of every penalty tried."""
     n = float(counts.sum())
     shares = counts.sum(axis=0) / n
     noise_level = math.sqrt((1 - shares @ shares) / n)
@@ -138,4 +158,4 @@ def _cross_validate(
 
     winner = fits[best][NO_FOLD]
     solver.train([winner], winner, FINAL_TOLERANCE)
-    return winner, {fits[halving][NO_FOLD].penalty: deviance(halving) for halving in sorted(fits)}
+    return fits[best], {fits[halving][NO_FOLD].penalty: deviance(halving) for halving in sorted(fits)}

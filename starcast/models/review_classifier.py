@@ -46,11 +46,14 @@ class ReviewClassifier:
         """Learn the features from all the rows, and the weights from those with a star class."""
         return TrainingReviews.of(digests, extras).classifier(extras, folds)
 
-    def predict(self, digests: DataFrame) -> DataFrame:
-        """Add ``predicted_stars``, the lowest of the likeliest classes, and the probabilities ``p1`` to ``p5``."""
+    def predict(self, digests: DataFrame, out_of_fold: bool = False) -> DataFrame:
+        """Add ``predicted_stars``, the lowest of the likeliest classes, and the probabilities ``p1`` to ``p5``.
+
+        With ``out_of_fold``, a training review is scored by weights that were fitted without it.
+        """
         classes, shares = list(self.model.classes), F.col("_probabilities")
         scored = self.encoder.encode(digests, self.extras).withColumn(
-            "_probabilities", self.model.probabilities(self.spectrum.projector())
+            "_probabilities", self.model.probabilities(self.spectrum.projector(), "row_id" if out_of_fold else None)
         )
         likeliest = F.element_at(F.lit(classes), F.array_position(shares, F.array_max(shares)).cast("int"))
         by_class = [

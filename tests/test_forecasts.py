@@ -39,6 +39,14 @@ def test_the_forecast_stacks_classifier_tips_and_out_of_bag_forest(job, tables,
     assert dict(written.collect()) == forecast.stars.to_dict()
 
 
+def test_cross_fitting_changes_only_the_stack(job, hidden_stars):
+    usual = job("business_rating_forecast").frame("business_id")
+    cross_fitted = job("cross_fitted_rating_forecast").frame("business_id")
+    pd.testing.assert_frame_equal(cross_fitted.drop(columns="stars"), usual.drop(columns="stars"))
+    assert not np.allclose(cross_fitted.stars, usual.stars)
+    assert ((cross_fitted.stars - hidden_stars) ** 2).mean() < 0.5 * hidden_stars.var()
+
+
 @pytest.mark.parametrize("method", ["ols", "huber"])
 def test_the_tip_stack_is_linear_in_the_text_rating_and_the_sentiment(job, hidden_stars, method):
     result = job("tip_stack_forecast")

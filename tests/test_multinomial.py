@@ -69,18 +69,20 @@ def test_the_penalty_and_weights_are_those_of_a_slow_cross_validation(spark, pro
     design = plain.with_intercept((matrix - matrix.mean(axis=0)) / matrix.std(axis=0))
     targets = labels[:, None] == CLASSES
 
-    def deviance(penalty: float) -> float:
+    def held_out_probabilities(penalty: float) -> np.ndarray:
         scores = np.zeros(targets.shape)
         for held in (folds == fold for fold in range(5)):
             scores[held] = design[held] @ slow_fit(design[~held], targets[~held], penalty)
-        return -2 * np.log(plain.softmax(scores)[targets]).mean()
+        return plain.softmax(scores)
 
     model = fit_multinomial_lasso(df, "id", "y", np.eye(19), 5)
-    expected = {penalty: deviance(penalty) for penalty in model.cv_deviances}
+    expected = {penalty: -2 * np.log(held_out_probabilities(penalty)[targets]).mean() for penalty in model.cv_deviances}
     assert model.cv_deviances == pytest.approx(expected, abs=CLOSE_DEVIANCE)
     assert model.penalty == min(expected, key=expected.get)
     slopes = slow_fit(design, targets, model.penalty)[1:]
     np.testing.assert_allclose(model.weights, slopes.T / matrix.std(axis=0), atol=0.005)
+    out_of_fold = [row[1] for row in sorted(df.select("id", model.probabilities(np.eye(19), "id")).collect())]
+    np.testing.assert_allclose(out_of_fold, held_out_probabilities(model.penalty), atol=0.005)
 
 
 @pytest.mark.parametrize("labels", [[4, 4, 4], [1, 5, 5], [1, 2, 3]])
