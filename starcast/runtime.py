@@ -18,6 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 MAX_CONCURRENT_ACTIONS = 6
+RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _CHECKPOINT_SETUP = threading.Lock()
 
@@ -50,6 +51,21 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into a Parquet table on shared storage, and release the shuffle files that made it.
+
+    Unlike a checkpoint, the table is compressed, its columns can be pruned, and the optimiser knows its size.
+    """
+    spark, folder = df.sparkSession, scratch_folder(df.sparkSession)
+    before = spark.conf.get(RELEASE_SHUFFLES)
+    spark.conf.set(RELEASE_SHUFFLES, "true")
+    try:
+        df.write.parquet(folder, compression="zstd")
+    finally:
+        spark.conf.set(RELEASE_SHUFFLES, before)
+    return spark.read.schema(df.schema).parquet(folder)
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep ``df`` in the executors' cache for the length of a block that reads it repeatedly."""
