@@ -2,6 +2,7 @@
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 
 def as_list_array(matrix: np.ndarray) -> pa.ListArray:
@@ -9,6 +10,11 @@ def as_list_array(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.arange(len(matrix) + 1) * matrix.shape[1], matrix.ravel())
 
 
+def as_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """One or more lists of equal length as the rows of a matrix."""
+    return pc.list_flatten(lists).to_numpy().reshape(len(lists), -1)
+
+
 def with_items(lists: pa.ListArray, items: pa.Array) -> pa.ListArray:
     """The same lists with ``items`` in place of ``lists.values``, leaving out the null ones."""
     kept_before = np.cumulative_sum(items.is_valid().to_numpy(zero_copy_only=False), include_initial=True)

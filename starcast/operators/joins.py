@@ -2,32 +2,35 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from starcast.operators.layout import estimated_bytes
+from starcast.runtime import checkpoint
 
-BROADCAST_BYTES = 10 << 20
-BROADCAST_ROWS = 500_000
+# File sizes and the estimates made from them are compressed; rows in memory are not.
+BROADCAST_FILE_BYTES = 10 << 20
+BROADCAST_BYTES = 64 << 20
+FIELD_BYTES = 8
 ROWS_PER_SALT = 500_000
 MAX_HOT_KEYS = 10_000
-STREAM_SALTS = 16
 
 
 def fits_broadcast(df: DataFrame) -> bool:
-    """Whether a table of narrow rows is small, by the size of its files or else by counting.
-
-    The size estimate is free, but far too high for aggregates and joins.
-    """
-    return estimated_bytes(df) <= BROADCAST_BYTES or df.count() <= BROADCAST_ROWS
+    """Whether a table is small, by the size of its files or else by adding up the bytes of its rows."""
+    if estimated_bytes(df) <= BROADCAST_FILE_BYTES:
+        return True
+    return (df.agg(F.sum(_value_bytes(F.struct("*"), df.schema))).first()[0] or 0) <= BROADCAST_BYTES
 
 
 def broadcast_if_small(df: DataFrame) -> DataFrame:
     """Mark a join side for broadcast if its size allows; a larger one is joined by shuffle."""
+    df = _measurable(df)
     return F.broadcast(df) if fits_broadcast(df) else df
 
 
 def lookup(facts: DataFrame, dimension: DataFrame, key: str | list[str], how: str = "left") -> DataFrame:
     """Join ``facts``, whose keys may be skewed, to a ``dimension`` with one row per key: by broadcast or by salts."""
-    keys = [key] if isinstance(key, str) else key
+    keys, dimension = [key] if isinstance(key, str) else key, _measurable(dimension)
     if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), keys, how)
     return salted_join(facts, dimension, keys, how)
@@ -39,19 +42,34 @@ def salted_join(
     """A left or inner shuffle join in which no key overloads a task.
 
     The facts of each hot key, null included, are dealt over as many salts as their number calls for, and only those
-    keys' dimension rows are repeated. A stream's hot keys cannot be known ahead, so all of its keys get a few salts.
+    keys' dimension rows are repeated. The facts are read twice, so a stream must do this batch by batch.
     """
     row_hash, key_hash = F.xxhash64(*facts.columns), F.xxhash64(*keys)
-    if facts.isStreaming:
-        facts, dimension = (side.withColumn("_salts", F.lit(STREAM_SALTS)) for side in (facts, dimension))
-    else:
-        hot = _hot_keys(facts, key_hash, rows_per_salt)
-        facts, dimension = (_with_salt_count(side, key_hash, hot) for side in (facts, dimension))
+    hot = _hot_keys(facts, key_hash, rows_per_salt)
+    facts, dimension = (_with_salt_count(side, key_hash, hot) for side in (facts, dimension))
     salted = facts.withColumn("_salt", F.pmod(row_hash, "_salts")).drop("_salts")
     repeated = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))).drop("_salts")
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
+def _measurable(df: DataFrame) -> DataFrame:
+    """The estimate is far too high for aggregates and joins. Such a side is computed once, to measure and to join."""
+    return df if estimated_bytes(df) <= BROADCAST_FILE_BYTES else checkpoint(df)
+
+
+def _value_bytes(value: Column, data_type: DataType) -> Column:
+    """About what a value takes up in one of Spark's rows."""
+    size = F.lit(FIELD_BYTES).cast("bigint")
+    if isinstance(data_type, StringType | BinaryType):
+        return size + F.zeroifnull(F.octet_length(value))
+    if isinstance(data_type, StructType):
+        return sum((_value_bytes(value[field.name], field.dataType) for field in data_type), size)
+    if isinstance(data_type, ArrayType):
+        total = F.aggregate(value, size, lambda so_far, item: so_far + _value_bytes(item, data_type.elementType))
+        return F.coalesce(total, size)
+    return size
+
+
 def _hot_keys(facts: DataFrame, key_hash: Column, rows_per_salt: int) -> DataFrame:
     """The commonest keys with their numbers of salts. No other key can exceed 1 / MAX_HOT_KEYS of the rows."""
     counts = facts.groupBy(key_hash.alias("_hot_key")).count().where(F.col("count") > rows_per_salt)

@@ -15,10 +15,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starcast.runtime import task_slots
+from starcast.runtime import checkpoint, task_slots
 
 FAN_IN = 16
-TASKS_PER_SLOT = 2
 SUMMARY_SCHEMA = "topic bigint, part bigint, summary binary"
 
 Summary = TypeVar("Summary")
@@ -44,28 +43,41 @@ def summarise(df: DataFrame, of_batch: Callable[[pa.RecordBatch], Summary], merg
         if (first := next(summaries, None)) is not None:
             yield summary_row(0, TaskContext.get().partitionId(), reduce(merge, summaries, first))
 
-    n_parts = TASKS_PER_SLOT * task_slots(df.sparkSession)
-    top = _narrowed(df.coalesce(n_parts).mapInArrow(of_partition, SUMMARY_SCHEMA), n_parts, merge).toArrow()
+    top = _narrowed(*_with_task_count(df.mapInArrow(of_partition, SUMMARY_SCHEMA)), merge).toArrow()
     return _merged(top, merge) if top.num_rows else None
 
 
+def merge_topics(partial: DataFrame, merge: Merge) -> DataFrame:
+    """One ``summary_row`` per topic, from rows whose part is the number of the task that made them."""
+    return _by_topic(*_with_task_count(partial), merge, lambda _, summary: summary)
+
+
 def conclude_topics(partial: DataFrame, n_parts: int, merge: Merge, conclude: Callable[[int, Summary], Any]) -> dict:
     """Merge each topic's ``summary_row`` rows and draw a conclusion on an executor. Only conclusions are collected."""
+    conclusions = _by_topic(partial, n_parts, merge, conclude).toArrow()
+    payloads = (pickle.loads(cell.as_buffer()) for cell in conclusions["summary"])
+    return dict(zip(conclusions["topic"].to_pylist(), payloads))
+
 
+def _with_task_count(partial: DataFrame) -> tuple[DataFrame, int]:
+    """Counting the tasks runs any shuffles before them. Where there are many, a checkpoint keeps that work."""
+    n_tasks = partial._jdf.queryExecution().toRdd().getNumPartitions()
+    return checkpoint(partial) if n_tasks > FAN_IN else partial, n_tasks
+
+
+def _by_topic(partial: DataFrame, n_parts: int, merge: Merge, conclude: Callable[[int, Summary], Any]) -> DataFrame:
     def of_topic(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
         topic = key[0].as_py()
         return pa.table(summary_row(topic, 0, conclude(topic, _merged(table, merge))))
 
     # A fixed width, because Spark would size these few rows by their bytes and give them all to one task.
     topics = _narrowed(partial, n_parts, merge).repartition(task_slots(partial.sparkSession), "topic")
-    conclusions = topics.groupBy("topic").applyInArrow(of_topic, SUMMARY_SCHEMA).toArrow()
-    payloads = (pickle.loads(cell.as_buffer()) for cell in conclusions["summary"])
-    return dict(zip(conclusions["topic"].to_pylist(), payloads))
+    return topics.groupBy("topic").applyInArrow(of_topic, SUMMARY_SCHEMA)
 
 
 def _merged(table: pa.Table, merge: Merge) -> Summary:
     """Merge in the order of the parts, so that the order of arrival cannot change floating-point sums."""
-    order = np.argsort(table["part"].to_numpy())
+    order = np.argsort(table["part"].to_numpy(), kind="stable")
     return reduce(merge, (pickle.loads(table["summary"][index].as_buffer()) for index in order))
 
 

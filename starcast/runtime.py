@@ -18,6 +18,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 MAX_CONCURRENT_ACTIONS = 6
+BYTES_PER_PARAMETER = 100
+MOST_ROWS = 2**31 - 2
 RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _CHECKPOINT_SETUP = threading.Lock()
@@ -104,7 +106,7 @@ def shared_value(spark: SparkSession, value: Any) -> Iterator[Broadcast]:
 def task_slots(spark: SparkSession) -> int:
     """How many tasks a stage needs to keep this cluster busy."""
     context = spark.sparkContext
-    if context.master.startswith("local"):
+    if context.master.split("[")[0] == "local":
         return context.defaultParallelism
     # Under dynamic allocation the cores registered so far understate the cluster.
     return max(context.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
@@ -118,6 +120,13 @@ def collect_bounded(df: DataFrame, limit: int, what: str) -> list[Row]:
     return rows
 
 
+def collect_parameters(df: DataFrame, what: str) -> list[Row]:
+    """One row per parameter of a model, such as a level or a term. ``spark.driver.maxResultSize`` is the only bound."""
+    budget = df.sparkSession.sparkContext._jsc.sc().conf().getSizeAsBytes("spark.driver.maxResultSize", "1g")
+    limit = min(budget // BYTES_PER_PARAMETER or MOST_ROWS, MOST_ROWS)
+    return collect_bounded(df, limit, f"{what}; raise spark.driver.maxResultSize")
+
+
 def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A DataFrame of model-sized results, such as coefficients. NaN becomes null."""
     struct = StructType.fromDDL(schema)
