@@ -19,6 +19,10 @@ class Location:
     def __truediv__(self, name: str) -> "Location":
         return Location(self._spark, f"{self}/{name}")
 
+    @property
+    def name(self) -> str:
+        return self._path.getName()
+
     def uri(self) -> str:
         """The path with its scheme and host, for readers that do not know the session's default file system."""
         return self._system.makeQualified(self._path).toUri().toASCIIString()
@@ -48,11 +52,15 @@ class Location:
 
     def publish_text(self, text: str) -> None:
         """Create this file so that readers see all of it or nothing."""
-        draft = self._path.suffix(f".{uuid.uuid4().hex}.draft")
-        stream = self._system.create(draft, False)
+        draft = Location(self._spark, f"{self}.{uuid.uuid4().hex}.draft")
+        draft.write_text(text)
+        if not self._system.rename(draft._path, self._path):
+            raise OSError(f"Could not publish {self}.")
+
+    def write_text(self, text: str) -> None:
+        """Create this file, or give it new content."""
+        stream = self._system.create(self._path, True)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if not self._system.rename(draft, self._path):
-            raise OSError(f"Could not publish {self}.")

@@ -1,57 +1,84 @@
-"""A stored table that is kept current by key, at a cost that follows the change and not the table."""
+"""A stored table with one row per key, into which a stream merges each of its batches exactly once."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from starcast.runtime import local_table
+from starcast.operators.layout import estimated_bytes
+from starcast.runtime import stored
 from starcast.sources.outputs import OutputFolder
 
+BUCKET = "key_bucket"
+BUCKET_BYTES = 64 << 20
+FEWEST_BUCKETS = 4
+BEFORE_FIRST_BATCH = -1
+
+# Reduces rows to one per key, given the rows and the key columns.
+Combine = Callable[[DataFrame, Sequence[str]], DataFrame]
+
+
+def last_by(*precedence: str) -> Combine:
+    """Keep the row that sorts last, nulls first. Each task reduces its own rows first, so a hot key is harmless."""
+
+    def combine(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        others = [name for name in rows.columns if name not in (*keys, *precedence)]
+        return rows.groupBy(*keys).agg(F.max(F.struct(*precedence, *others)).alias("best")).select(*keys, "best.*")
+
+    return combine
+
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """Changes are appended, and a read keeps for each key the row that sorts last by ``precedence`` (nulls first).
+    """Rows lie in buckets by the hash of their key. A batch writes a new version of just the buckets that it touches.
 
-    Merging the same rows twice or in another order changes nothing, which makes replays after a stop harmless.
+    The version's manifest names the batch and the buckets that are carried over. So a stopped merge is never read, a
+    replayed batch is skipped, and ``OutputFolder.read_table`` always gives the current rows. A stored row and the
+    changes to its key are reduced by ``combine``. Without one, a batch must have one row per key, which replaces it.
     """
 
     outputs: OutputFolder
     name: str
     keys: Sequence[str]
-    precedence: Sequence[str]
+    combine: Combine | None = None
 
-    def exists(self) -> bool:
-        return self.outputs.has(self.name)
+    def start_from(self, rows: DataFrame) -> None:
+        """Create the table, unless it exists."""
+        if not self.outputs.has(self.name):
+            self._publish(self._combined(rows), _bucket_count(rows), BEFORE_FIRST_BATCH, [])
 
-    def create_if_absent(self, schema: StructType) -> None:
-        """Make the table readable before its first change."""
-        if not self.exists():
-            self.merge(local_table(self.outputs.spark, [], schema.toDDL()))
+    def current(self) -> DataFrame:
+        return self.outputs.read_table(self.name)
 
-    def merge(self, changes: DataFrame) -> None:
-        """Insert the rows with new keys, and replace the stored rows that the others outrank."""
-        if self.exists():
-            changes.write.mode("append").parquet(str(self.outputs.location(self.name)))
-        else:
-            self.outputs.write_table(self.name, changes)
+    def merge(self, changes: DataFrame, batch_id: int) -> None:
+        """Apply a batch unless that was done before. A table that has outgrown its buckets is dealt into more."""
+        # A stateful stream commits its state only if the batch is computed, even when it is a replay.
+        changes, manifest = stored(changes), self.outputs.manifest(self.name)
+        if batch_id <= manifest["last_batch"]:
+            return
+        n_buckets = max(manifest["n_buckets"], _bucket_count(self.current().unionByName(changes)))
+        parts, carried = self.outputs.parts(self.name), []
+        if n_buckets == manifest["n_buckets"]:
+            touched = {f"{BUCKET}={row[0]}" for row in changes.select(self._bucket(n_buckets)).distinct().collect()}
+            carried = [part for part in parts if part.split("/")[-1] not in touched]
+        old = self.outputs.read_table(self.name, sorted(set(parts) - set(carried)))
+        same_key = [old[key].eqNullSafe(changes[key]) for key in self.keys]
+        rivals = old.join(changes, same_key, "left_semi").unionByName(changes) if self.combine else changes
+        merged = old.join(changes, same_key, "left_anti").unionByName(self._combined(rivals))
+        self._publish(merged, n_buckets, batch_id, carried)
 
-    def history(self) -> DataFrame:
-        """Every row merged since the last compaction, the outranked ones too."""
-        return self.outputs.read_table(self.name)
+    def _bucket(self, n_buckets: int) -> Column:
+        return F.pmod(F.xxhash64(*self.keys), F.lit(n_buckets)).cast("int")
 
-    def current(self) -> DataFrame:
-        """One row per key."""
-        return self.winners(self.history())
-
-    def compact(self) -> None:
-        """Start a new version that holds only the current rows, so that reads stay quick."""
-        self.outputs.write_table(self.name, self.current())
-
-    def winners(self, rows: DataFrame) -> DataFrame:
-        """The highest-ranking row of each key. Each task reduces its own rows first, so a hot key is harmless."""
-        others = [name for name in rows.columns if name not in (*self.keys, *self.precedence)]
-        best = rows.groupBy(*self.keys).agg(F.max(F.struct(*self.precedence, *others)).alias("best"))
-        return best.select(*self.keys, "best.*").select(*rows.columns)
+    def _combined(self, rows: DataFrame) -> DataFrame:
+        return self.combine(rows, self.keys).select(*rows.columns) if self.combine else rows
+
+    def _publish(self, rows: DataFrame, n_buckets: int, batch_id: int, carried: list[str]) -> None:
+        dealt = rows.withColumn(BUCKET, self._bucket(n_buckets)).repartitionById(n_buckets, BUCKET)
+        self.outputs.write_table(self.name, dealt, [BUCKET], carried=carried, last_batch=batch_id, n_buckets=n_buckets)
+
+
+def _bucket_count(files: DataFrame) -> int:
+    """A power of two, so that a growing table is dealt anew only when it has doubled."""
+    return max(FEWEST_BUCKETS, 1 << (estimated_bytes(files) // BUCKET_BYTES).bit_length())

@@ -15,11 +15,12 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from starcast.runtime import scratch_folder
+from starcast.runtime import local_table, scratch_folder
 from starcast.sources import csv_format
 from starcast.sources.files import Location
 
 MANIFEST = "_manifest.json"
+POINTER = "CURRENT"
 REPORT_FILE = "report.json"
 
 log = logging.getLogger(__name__)
@@ -48,17 +49,36 @@ class OutputFolder:
         return json.loads((self.location(name) / MANIFEST).read_text())
 
     def write_table(self, name: str, df: DataFrame, partition_by: Sequence[str] = (), **facts: Any) -> DataFrame:
-        """Store a Parquet table, with ``facts`` in its manifest, and return it as read back."""
-        writer = df.write.partitionBy(*partition_by)
-        path = self._publish(name, lambda folder: writer.parquet(str(folder)), schema=df.schema.jsonValue(), **facts)
-        return self.spark.read.schema(df.schema).parquet(path)
-
-    def read_table(self, name: str) -> DataFrame:
+        """Store a Parquet table, with ``facts`` in its manifest, and return it as read back.
+
+        The fact ``carried`` lists ``parts`` of earlier versions that belong to this one too. The partition columns then
+        only name the parts and are not read back.
+        """
+        writer, kept = df.write.partitionBy(*partition_by), df.drop(*partition_by) if "carried" in facts else df
+        self._publish(name, lambda folder: writer.parquet(str(folder)), schema=kept.schema.jsonValue(), **facts)
+        return self.read_table(name)
+
+    def parts(self, name: str) -> list[str]:
+        """The folders that hold the rows of the newest complete version, relative to ``<root>/<name>``."""
+        folder, manifest = self.location(name), self.manifest(name)
+        if "carried" not in manifest:
+            return [folder.name]
+        return [*manifest["carried"], *(f"{folder.name}/{entry}" for entry in folder.names() if "=" in entry)]
+
+    def read_table(self, name: str, parts: Sequence[str] | None = None) -> DataFrame:
+        """The newest complete version, or some of its ``parts``."""
+        paths = [f"{self.root}/{name}/{part}" for part in (self.parts(name) if parts is None else parts)]
         schema = StructType.fromJson(self.manifest(name)["schema"])
-        return self.spark.read.schema(schema).parquet(str(self.location(name)))
+        return self.spark.read.schema(schema).parquet(*paths) if paths else local_table(self.spark, [], schema.toDDL())
+
+    def write_folder(self, name: str, write: Callable[["OutputFolder"], None], **facts: Any) -> None:
+        """Store several outputs that belong together as one version, with ``facts`` in its manifest."""
+        self._publish(name, lambda folder: write(OutputFolder(self.spark, str(folder))), **facts)
 
     def write_csv(self, name: str, df: DataFrame) -> None:
-        self._publish(name, lambda folder: csv_format.write_csv(df, str(folder)))
+        """Store CSV files. Other tools find the name of the current version in ``<root>/<name>/CURRENT``."""
+        folder = self._publish(name, lambda folder: csv_format.write_csv(df, str(folder)))
+        (self.root / f"{name}/{POINTER}").write_text(folder.name)
 
     def read_csv(self, name: str, schema: StructType | str) -> DataFrame:
         return csv_format.read_csv(self.spark, str(self.location(name)), schema)
@@ -82,12 +102,12 @@ class OutputFolder:
         folders = (self._folder(name, version) for version in reversed(self._versions(name)))
         return next((folder for folder in folders if (folder / MANIFEST).exists()), None)
 
-    def _publish(self, name: str, write: Callable[[Location], None], **manifest: Any) -> str:
+    def _publish(self, name: str, write: Callable[[Location], None], **manifest: Any) -> Location:
         folder = self._folder(name, max(self._versions(name), default=0) + 1)
         write(folder)
         (folder / MANIFEST).publish_text(json.dumps(manifest))
         log.info("Wrote %s", folder)
-        return str(folder)
+        return folder
 
 
 def _with_nulls(value: Any) -> Any:

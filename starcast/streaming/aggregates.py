@@ -1,5 +1,7 @@
 """Running sentiment and deviation figures."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from starcast.operators.sentiment import text_statistics
 from starcast.operators.users import author_deviations
 from starcast.plans.reviews.sentiment import scored_words, tip_words
 from starcast.runtime import local_table
+from starcast.sources.keyed_table import KeyedTable
 from starcast.sources.outputs import OutputFolder
 from starcast.sources.tables import RawTables
 from starcast.streaming.runner import catch_up, keep_current
@@ -27,15 +30,27 @@ def stream_tip_sentiment(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def stream_reviewer_deviation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Keep each listed user's deviation from the businesses' ratings current as reviews arrive."""
-    tables = RawTables(spark, data_dir)
-    running = author_deviations(tables.stream("review_train"), tables.read("business_train"))
+    """Keep each listed user's deviation from the businesses' ratings current as reviews arrive.
+
+    Each batch is joined to the ratings by itself, so that just its own hot businesses are salted. Its sums are then
+    added to the stored ones.
+    """
+    tables, outputs = RawTables(spark, data_dir), OutputFolder(spark, out_dir)
+    users = KeyedTable(outputs, "current_deviations", ["user_id"], _added_deviations)
+    users.start_from(local_table(spark, [], "user_id string, n_reviews bigint, deviation double"))
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        changes = author_deviations(batch, tables.read("business_train"))
+        users.merge(changes.join(tables.read("reviewers"), "user_id", "left_semi"), batch_id)
+
+    reviews = tables.stream("review_train").select("row_id", "user_id", "business_id", "stars")
+    catch_up(reviews.writeStream.foreachBatch(add), outputs, users.name)
+    return users.current()
 
-    def listed(changed: DataFrame) -> DataFrame:
-        """Checked after the aggregate, where even the most prolific user is a single row."""
-        return changed.join(tables.read("reviewers"), "user_id", "left_semi")
 
-    return keep_current(running, OutputFolder(spark, out_dir), "current_deviations", ["user_id"], listed)
+def _added_deviations(parts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    mean = F.sum(F.col("deviation") * F.col("n_reviews")) / F.sum("n_reviews")
+    return parts.groupBy(*keys).agg(F.sum("n_reviews").alias("n_reviews"), mean.alias("deviation"))
 
 
 def stream_monthly_sentiment(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

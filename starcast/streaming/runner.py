@@ -1,17 +1,14 @@
 """Running a stream until it has caught up, so that a stop at any point loses nothing and counts nothing twice."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from starcast.runtime import local_table
 from starcast.sources.keyed_table import KeyedTable
 from starcast.sources.outputs import OutputFolder
 
-BATCH = "batch_id"
-BATCHES_PER_COMPACTION = 50
-
 
 def catch_up(writer: DataStreamWriter, outputs: OutputFolder, name: str) -> None:
     """Process all files that have arrived. Offsets and state lie in the output folder, beside what they describe."""
@@ -19,29 +16,12 @@ def catch_up(writer: DataStreamWriter, outputs: OutputFolder, name: str) -> None
     writer.option("checkpointLocation", str(progress)).trigger(availableNow=True).start().awaitTermination()
 
 
-def compaction_is_due(batch_id: int) -> bool:
-    return batch_id > 0 and batch_id % BATCHES_PER_COMPACTION == 0
-
-
-def keep_current(
-    aggregate: DataFrame,
-    outputs: OutputFolder,
-    name: str,
-    keys: Sequence[str],
-    select: Callable[[DataFrame], DataFrame] = lambda changed: changed,
-) -> DataFrame:
-    """Mirror a streaming aggregate in a stored table and return that. ``select`` may filter what is stored.
+def keep_current(aggregate: DataFrame, outputs: OutputFolder, name: str, keys: Sequence[str]) -> DataFrame:
+    """Mirror a streaming aggregate in a stored table with one row per key, and return that.
 
-    Spark's state store holds the running sums, without a watermark because late rows must count. A batch stores only
-    the keys that it changed, and a replayed batch stores the same rows again, which changes nothing.
+    Spark's state store holds the running sums, without a watermark because late rows must count.
     """
-    table = KeyedTable(outputs, name, keys, [BATCH])
-    table.create_if_absent(aggregate.withColumn(BATCH, F.lit(0).cast("bigint")).schema)
-
-    def store(changed: DataFrame, batch_id: int) -> None:
-        table.merge(select(changed).withColumn(BATCH, F.lit(batch_id).cast("bigint")))
-        if compaction_is_due(batch_id):
-            table.compact()
-
-    catch_up(aggregate.writeStream.outputMode("update").foreachBatch(store), outputs, name)
-    return table.current().drop(BATCH)
+    table = KeyedTable(outputs, name, keys)
+    table.start_from(local_table(outputs.spark, [], aggregate.schema.toDDL()))
+    catch_up(aggregate.writeStream.outputMode("update").foreachBatch(table.merge), outputs, name)
+    return table.current()

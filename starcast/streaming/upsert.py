@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcast.plans.exchange.csv_jobs import parse_review_files
-from starcast.runtime import cached
+from starcast.runtime import cached, local_table
 from starcast.sources.csv_bodies import accepted, rejected
-from starcast.sources.keyed_table import KeyedTable
+from starcast.sources.keyed_table import KeyedTable, last_by
 from starcast.sources.outputs import OutputFolder
 from starcast.sources.schemas import REVIEW
 from starcast.sources.tables import RawTables
-from starcast.streaming.runner import catch_up, compaction_is_due
+from starcast.streaming.runner import catch_up
 
 ORIGIN = {"exported_at": "timestamp_ntz", "file_id": "bigint"}
 
@@ -22,18 +22,16 @@ def stream_review_upsert(spark: SparkSession, data_dir: str, out_dir: str | None
     repeated file can never overwrite newer values. The starting rows have no export time and lose to any record.
     """
     tables, outputs = RawTables(spark, data_dir), OutputFolder(spark, out_dir)
-    reviews = KeyedTable(outputs, "current_reviews", ["review_id"], [*ORIGIN, "row_id"])
-    quarantine = KeyedTable(outputs, "current_reviews_quarantine", ["file_id", "record_no"], [])
-    if not reviews.exists():
-        no_origin = {name: F.lit(None).cast(data_type) for name, data_type in ORIGIN.items()}
-        reviews.merge(tables.read("review_train").withColumns(no_origin))
+    reviews = KeyedTable(outputs, "current_reviews", ["review_id"], last_by(*ORIGIN, "row_id"))
+    no_origin = {name: F.lit(None).cast(data_type) for name, data_type in ORIGIN.items()}
+    reviews.start_from(tables.read("review_train").withColumns(no_origin))
+    quarantine = KeyedTable(outputs, "current_reviews_quarantine", ["file_id", "record_no"], last_by())
+    quarantine.start_from(local_table(spark, [], "file_id bigint, record_no int, reason string, record string"))
 
     def merge(files: DataFrame, batch_id: int) -> None:
         with cached(parse_review_files(files)) as records:
-            quarantine.merge(rejected(records))
-            reviews.merge(accepted(records).select(*REVIEW, *ORIGIN))
-        if compaction_is_due(batch_id):
-            reviews.compact()
+            quarantine.merge(rejected(records), batch_id)
+            reviews.merge(accepted(records).select(*REVIEW, *ORIGIN), batch_id)
 
     catch_up(tables.stream("csv_files").writeStream.foreachBatch(merge), outputs, reviews.name)
     return reviews.current().drop("row_id", "exported_at")

@@ -7,8 +7,10 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from starcast.operators import joins
 from starcast.runtime import checkpoint, collect_bounded, concurrently, local_table, shared_folder
-from starcast.sources.keyed_table import KeyedTable
+from starcast.sources import keyed_table
+from starcast.sources.keyed_table import KeyedTable, last_by
 from starcast.sources.metrics_log import log_runs
 from starcast.sources.outputs import OutputFolder
 from tests.support.comparing import rows
@@ -47,15 +49,39 @@ def test_reports_are_valid_json(outputs):
     assert outputs.read_report("figures") == {"mse": 0.5, "nested": {"undefined": None}}
 
 
-def test_a_keyed_table_ignores_order_replays_and_compaction(spark, outputs):
-    table = KeyedTable(outputs, "things", ["id"], ["revision"])
-    newer, older = [("a", 2, None), ("c", 1, "only")], [("a", 1, "old"), ("a", None, "oldest"), ("b", None, "base")]
-    expected = [("a", 2, None), ("b", None, "base"), ("c", 1, "only")]
-    for change in (newer, older, newer):
-        table.merge(local_table(spark, change, "id string, revision int, value string"))
-    assert rows(table.current()) == expected
-    table.compact()
-    assert rows(table.history()) == expected
+def test_other_tools_find_the_current_csv_version_at_a_fixed_place(spark, outputs, tmp_path):
+    for n_rows in (3, 5):
+        outputs.write_csv("numbers", spark.range(n_rows))
+    current = tmp_path / "numbers" / (tmp_path / "numbers/CURRENT").read_text()
+    assert spark.read.csv(str(current), header=True).count() == 5
+
+
+def test_a_keyed_table_ignores_order_and_replays(spark, outputs):
+    table, schema = KeyedTable(outputs, "things", ["id"], last_by("revision")), "id string, revision int, value string"
+    newer, older = [("a", 2, None), ("c", 1, "only")], [("a", 1, "old"), ("a", None, "oldest"), (None, None, "base")]
+    table.start_from(local_table(spark, [], schema))
+    for batch_id, change in [(0, newer), (1, older), (1, [("a", 9, "replayed")]), (2, newer), (3, older), (4, [])]:
+        table.merge(local_table(spark, change, schema), batch_id)
+    assert rows(outputs.read_table("things")) == [(None, None, "base"), ("a", 2, None), ("c", 1, "only")]
+
+
+def test_a_batch_rewrites_only_its_buckets_until_the_table_outgrows_them(spark, outputs, monkeypatch):
+    table = KeyedTable(outputs, "things", ["id"])
+    table.start_from(spark.range(100).withColumn("value", F.lit(0)))
+    before = set(outputs.parts("things"))
+    table.merge(spark.range(1).withColumn("value", F.lit(1)), 0)
+    assert len(before - set(outputs.parts("things"))) == 1
+    monkeypatch.setattr(keyed_table, "BUCKET_BYTES", 500)
+    table.merge(spark.range(100, 101).withColumn("value", F.lit(2)), 1)
+    assert len(outputs.parts("things")) > len(before)
+    assert rows(table.current()) == [(0, 1), *[(key, 0) for key in range(1, 100)], (100, 2)]
+
+
+def test_a_join_side_is_broadcast_by_its_bytes_and_not_its_rows(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_FILE_BYTES", 0)
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 100_000)
+    assert joins.fits_broadcast(spark.range(5000))
+    assert not joins.fits_broadcast(spark.range(3).selectExpr("array(struct(repeat('x', 50000))) AS wide"))
 
 
 def test_logging_a_run_again_replaces_only_its_rows(outputs):

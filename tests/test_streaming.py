@@ -14,16 +14,16 @@ from starcast.sources.keyed_table import KeyedTable
 from starcast.sources.outputs import OutputFolder
 from starcast.sources.schemas import REVIEW
 from starcast.sources.tables import RawTables
-from starcast.streaming import runner
 from tests.support import plain
 from tests.support.comparing import assert_same_table, stated
 from tests.support.made_up import add_file, write_tables
 
+STORED_AS = {"stream_tip_sentiment": "current_tip_sentiment", "stream_reviewer_deviation": "current_deviations"}
+
 
 @pytest.fixture(autouse=True)
 def small_batches(monkeypatch):
     monkeypatch.setattr(RawTables, "stream", partialmethod(RawTables.stream, files_per_batch=1))
-    monkeypatch.setattr(runner, "BATCHES_PER_COMPACTION", 2)
 
 
 class Feed:
@@ -69,6 +69,8 @@ def test_aggregates_are_current_after_each_run_and_survive_a_replay(spark, table
     feed.deliver()
     assert_same_table(feed.run(), stated(feed.folder, name))
     assert_same_table(feed.run(), stated(feed.folder, name))
+    if name in STORED_AS:
+        assert_same_table(feed.outputs.read_table(STORED_AS[name]).toArrow(), stated(feed.folder, name))
 
 
 def test_a_stream_joins_by_salts_when_the_businesses_are_too_many_to_broadcast(spark, made_up, tmp_path, monkeypatch):
@@ -94,7 +96,8 @@ def test_the_latest_export_of_each_review_wins(spark, job, tables, tmp_path):
     feed.deliver()
     add_file(feed.folder, "csv_files", tables["csv_files"])
     assert_same_table(feed.run(), at_once)
-    assert feed.outputs.read_table("current_reviews_quarantine").distinct().count() == n_rejected
+    assert feed.outputs.read_table("current_reviews_quarantine").count() == n_rejected
+    assert_same_table(feed.outputs.read_table("current_reviews").select(at_once.column_names).toArrow(), at_once)
 
 
 def test_each_review_is_scored_once_by_the_saved_model(spark, job, tables, tmp_path, monkeypatch):
@@ -110,3 +113,4 @@ def test_each_review_is_scored_once_by_the_saved_model(spark, job, tables, tmp_p
     pd.testing.assert_series_equal(scores.predicted_stars, expected)
     means = scores.groupby("business_id").predicted_stars.transform("mean")
     pd.testing.assert_series_equal(scores.business_mean, means, check_names=False)
+    assert feed.outputs.read_table("current_predicted_ratings").count() == scores.business_id.nunique()
