@@ -46,6 +46,7 @@ JOBS = {
         preparation.clean_business_attributes,
         preparation.business_feature_table,
         rating_models.business_forest_holdout,
+        rating_models.tip_and_checkin_ablation,
         rating_models.subsampled_forest_ratings,
         rating_models.conditional_inference_forest,
         rating_models.forest_rating_classes,
@@ -63,6 +64,7 @@ JOBS = {
         tree_insights.attribute_forest_predictions,
         tree_insights.forest_impurity_importance,
         tree_insights.forest_permutation_importance,
+        tree_insights.state_permutation_importance,
         tree_insights.class_forest_permutation_importance,
         tree_insights.feature_elimination_curve,
         tree_insights.rating_regression_tree,
@@ -98,6 +100,7 @@ JOBS = {
         votes_and_length.stars_by_vote_flag,
         votes_and_length.mean_stars_by_cool_votes,
         votes_and_length.vote_flag_regressions,
+        votes_and_length.vote_flag_residuals,
         votes_and_length.review_length_regressions,
         votes_and_length.review_length_residuals,
         wording.clean_review_text,
@@ -117,6 +120,8 @@ JOBS = {
         deviation.reviewer_deviation_models,
         ratings.business_rating_forecast,
         ratings.cross_fitted_rating_forecast,
+        ratings.saved_model_scoring,
+        ratings.rating_forecast_backtest,
         ratings.tip_stack_forecast,
         stack_studies.rating_stack_least_squares,
         stack_studies.rating_stack_huber,
@@ -124,6 +129,7 @@ JOBS = {
         stack_studies.stack_added_variable_residuals,
         stack_studies.review_count_added_variable_residuals,
         stack_studies.stack_count_ablation,
+        stack_studies.trained_stack_report,
         preparation_run.resumable_preparation_run,
         aggregates.stream_tip_sentiment,
         aggregates.stream_reviewer_deviation,

@@ -1,6 +1,5 @@
 """Robust regression by Huber's M-estimate, with the scale taken from the median absolute residual."""
 
-import logging
 import math
 from dataclasses import dataclass
 
@@ -9,7 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcast.models.acceleration import Accelerator
-from starcast.models.least_squares import LinearFit, Terms, least_squares, linear_function, triangle_of
+from starcast.models.convergence import Progress
+from starcast.models.least_squares import LinearFit, Terms, linear_function, triangle_of
 from starcast.operators.metrics import ratio
 from starcast.operators.quantiles import exact_median
 
@@ -18,9 +18,7 @@ THRESHOLD = 1.345
 NORMAL_MEDIAN = 0.6745
 
 TOLERANCE = 1e-9
-MAX_ITERATIONS = 200
-
-log = logging.getLogger(__name__)
+PATIENCE = 30
 
 
 @dataclass(frozen=True)
@@ -40,7 +38,7 @@ class HuberFit:
 def huber_regression(df: DataFrame, label: str, terms: Terms, threshold: float = THRESHOLD) -> HuberFit:
     """Reweight least squares until the fit stands still. ``df`` is read many times, so cache or checkpoint it.
 
-    Each iteration finds the exact median absolute residual and then one weighted triangle. It is done when the
+    Each iteration finds the exact median absolute residual and then sums weighted moments. It is done when the
     fitted values move by a negligible share of the first residuals' size, or when the scale has vanished.
     """
     triangle = triangle_of(df, label, terms)
@@ -51,22 +49,34 @@ def huber_regression(df: DataFrame, label: str, terms: Terms, threshold: float =
     negligible = TOLERANCE * math.sqrt(start.mse)
     estimates, accelerator = np.nan_to_num(start.estimates), Accelerator()
     median, reach, last_move = 0.0, 2 * math.sqrt(start.mse), math.inf
-    for _ in range(MAX_ITERATIONS):
-        distance = F.abs(F.col(label) - linear_function(terms, estimates))
+    # Terms that are orthonormal over the rows make the normal equations as accurate as a QR decomposition.
+    orthonormal, progress = [linear_function(terms, mix) for mix in start.inverse_root.T], Progress("Huber", PATIENCE)
+    while True:
+        residual = F.col(label) - linear_function(terms, estimates)
+        distance = F.abs(residual)
         median = exact_median(df, distance, (max(median - reach, 0.0), median + reach))
         if median <= negligible:
             median = 0.0
             break
         limit = threshold * median / NORMAL_MEDIAN
-        target = np.nan_to_num(least_squares(df, label, terms, limit / F.greatest(distance, F.lit(limit))).estimates)
+        weight = limit / F.greatest(distance, F.lit(limit))
+        target = estimates + start.inverse_root @ _weighted_slopes(df, residual, orthonormal, weight)
         step = design @ (target - estimates) / math.sqrt(start.n)
         move = float(np.linalg.norm(step))
         if move <= TOLERANCE * median:
             break
+        progress.note(move)
         if move >= last_move:
             accelerator.forget()
         estimates, reach, last_move = accelerator.propose(target, step, step), 10 * move, move
-    else:
-        log.warning("The Huber fit still moved by %.1e after %d iterations.", last_move, MAX_ITERATIONS)
     mse = ratio(np.sum((labels - design @ estimates) ** 2), start.n)
     return HuberFit(terms, np.where(np.isnan(start.estimates), np.nan, estimates), start.n, median / NORMAL_MEDIAN, mse)
+
+
+def _weighted_slopes(df: DataFrame, label: Column, terms: list[Column], weight: Column) -> np.ndarray:
+    """Weighted least squares without an intercept, from one aggregation."""
+    names = [f"x{number}" for number in range(len(terms))]
+    sums = [f"sum(weight * {first} * {second})" for first in names for second in [*names, "label"]]
+    totals = df.select(weight, label, *terms).toDF("weight", "label", *names).selectExpr(*sums).first()
+    moments = np.reshape(totals, (len(names), -1))
+    return np.linalg.solve(moments[:, :-1], moments[:, -1])

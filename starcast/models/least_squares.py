@@ -222,3 +222,19 @@ def added_variable_residuals(df: DataFrame, label: str, feature: str, controls:
     return tuple(
         F.col(target) - least_squares(df, target, plain_terms(controls)).prediction() for target in (label, feature)
     )
+
+
+def added_variable_points(triangle: Triangle, label: str, terms: Terms) -> Column:
+    """An array with one entry per term of a regression, the intercept included.
+
+    Each has the ``term``, its ``term_value``, and what the other terms alone leave of the label and of that value.
+    """
+    values, points = {INTERCEPT: F.lit(1.0)} | {name: term.cast("double") for name, term in terms.items()}, []
+    for position, (name, value) in enumerate(values.items()):
+        others = triangle.matrix[:, :-1] * (np.arange(len(values)) != position)
+        kept, mixes = _independent_columns(others), np.zeros((len(values), 2))
+        mixes[kept] = np.linalg.lstsq(others[:, kept], triangle.matrix[:, [-1, position]])[0]
+        of_label, of_term = (linear_function(terms, mix) for mix in mixes.T)
+        residuals = (F.col(label) - of_label).alias(f"{label}_residual"), (value - of_term).alias("term_residual")
+        points.append(F.struct(F.lit(name).alias("term"), value.alias("term_value"), *residuals))
+    return F.array(points)

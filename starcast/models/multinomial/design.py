@@ -2,6 +2,8 @@
 
 import numpy as np
 
+from starcast.models.gram import Gram
+
 SMALLEST_VARIANCE = 1e-12
 SMALLEST_SPREAD_SHARE = 1e-9
 
@@ -17,20 +19,26 @@ class Design:
       loss is diagonal in this form, with the entries ``null_curvatures``.
     """
 
-    def __init__(self, gram: np.ndarray, projector: np.ndarray, class_shares: np.ndarray):
-        moments = gram / gram[-1, -1]
-        self.means = moments[-1, :-1] @ projector
-        centring = np.block([[projector, np.zeros((len(projector), 1))], [-self.means, 1]])
-        covariances = centring.T @ moments @ centring
-        variances = covariances.diagonal()
-        self.scales = np.where(variances > SMALLEST_VARIANCE, np.maximum(variances, SMALLEST_VARIANCE) ** -0.5, 0)
-        spreads, directions = np.linalg.eigh(covariances * self.scales * self.scales[:, None])
-        varies = spreads > SMALLEST_SPREAD_SHARE * spreads[-1]
-        self.directions = directions[:, varies].astype(np.float32)
-        self.sparse_directions = ((centring * self.scales) @ directions[:, varies]).astype(np.float32)
+    def __init__(self, gram: Gram, basis: np.ndarray, class_shares: np.ndarray):
+        """``gram`` covers the sparse features and a constant. They are projected onto the orthonormal ``basis``."""
+        extended = _with_constant(basis, 0)
+        moments = extended.T @ gram.times(extended)
+        moments /= moments[-1, -1]
+        variances, axes = np.linalg.eigh(moments[:-1, :-1] - np.outer(moments[-1, :-1], moments[-1, :-1]))
+        # The covariances of the projected features are root @ root.T, which is never formed.
+        root = basis @ (axes * np.sqrt(np.maximum(variances, 0)))
+        squares = np.square(root).sum(axis=1)
+        scales = np.where(squares > SMALLEST_VARIANCE, squares, np.inf)[:, None] ** -0.5
+        spreads, axes = np.linalg.eigh((scales * root).T @ (scales * root))
+        varies = spreads > SMALLEST_SPREAD_SHARE * spreads.max(initial=1)
+        directions = scales * root @ (axes[:, varies] / np.sqrt(spreads[varies]))
+        weights = basis.T @ (scales * directions)
+        self.means, self.scales = basis @ moments[-1, :-1], np.append(scales, 1)
+        self.directions = _with_constant(directions, 0).astype(np.float32)
+        self.sparse_directions = _with_constant(basis @ weights, -moments[-1, :-1] @ weights).astype(np.float32)
         class_spreads, contrasts = np.linalg.eigh(np.diag(class_shares) - np.outer(class_shares, class_shares))
         self.contrasts = contrasts[:, 1:].astype(np.float32)
-        self.null_curvatures = np.outer(class_spreads[1:], spreads[varies]).ravel().astype(np.float32)
+        self.null_curvatures = np.outer(class_spreads[1:], np.append(spreads[varies], 1)).ravel().astype(np.float32)
 
     def reduced(self, coefficients: np.ndarray) -> np.ndarray:
         return _times(self.contrasts.T @ coefficients, self.directions).reshape(len(coefficients), -1)
@@ -51,6 +59,13 @@ class Design:
         return scaled[:, :-1], scaled[:, -1] - scaled[:, :-1] @ self.means
 
 
+def _with_constant(matrix: np.ndarray, last_row: np.ndarray | float) -> np.ndarray:
+    """The matrix with a further row, and a further column that is just the constant."""
+    extended = np.pad(matrix, (0, 1))
+    extended[-1, :-1], extended[-1, -1] = last_row, 1
+    return extended
+
+
 def _times(stack: np.ndarray, matrix: np.ndarray) -> np.ndarray:
     """``stack @ matrix`` as a single matrix product."""
     return np.tensordot(stack, matrix, axes=1)

@@ -10,10 +10,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcast.functions.arrays import as_list_array
-from starcast.models.multinomial import softmax
+from starcast.models.gram import Gram
 from starcast.models.multinomial.design import Design
+from starcast.models.multinomial.softmax import probabilities
 from starcast.models.multinomial.solver import Candidate, Solver
-from starcast.models.sparse import SparseRows, gram_matrix, with_constant
+from starcast.models.sparse import SparseRows, with_constant
 from starcast.operators.layout import in_fixed_order
 from starcast.operators.sampling import SEED, random_draw
 from starcast.runtime import cached
@@ -48,7 +49,7 @@ class MultinomialModel:
     cv_deviances: dict[float, float]
     fold_fits: Sequence[tuple[np.ndarray, np.ndarray]] = ()
 
-    def probabilities(self, projector: np.ndarray, out_of_fold_by: str | None = None) -> Column:
+    def probabilities(self, basis: np.ndarray, out_of_fold_by: str | None = None) -> Column:
         """An array with the probability of each of ``classes``, from the sparse ``features`` before projection.
 
         Given the key of the training rows, each of those is scored by the fit that left it out.
@@ -58,12 +59,12 @@ class MultinomialModel:
             if not self.fold_fits:
                 raise ValueError("Only a freshly fitted model can score out of fold.")
             fits, choice = self.fold_fits, _fold_of(out_of_fold_by, len(self.fold_fits))
-        sparse_fits = [(weights @ projector, intercepts) for weights, intercepts in fits]
+        sparse_fits = [(weights @ basis @ basis.T, intercepts) for weights, intercepts in fits]
 
         @F.arrow_udf("array<double>")
         def class_probabilities(vectors: pa.Array, choices: pa.Array) -> pa.Array:
             rows = SparseRows.of(vectors)
-            by_fit = np.array([softmax.probabilities(rows, *fit) for fit in sparse_fits])
+            by_fit = np.array([probabilities(rows, *fit) for fit in sparse_fits])
             return as_list_array(by_fit[choices.to_numpy(), np.arange(len(rows))])
 
         return class_probabilities("features", choice)
@@ -77,17 +78,17 @@ def fit_multinomial_lasso(
     df: DataFrame,
     key: str,
     label: str,
-    projector: np.ndarray,
+    basis: np.ndarray,
     folds: int = FOLDS,
     grouped: bool = True,
-    gram: np.ndarray | None = None,
+    gram: Gram | None = None,
 ) -> MultinomialModel:
-    """Fit ``label``, which has a few integer classes, on the column ``features`` times ``projector``.
+    """Fit ``label``, which has a few integer classes, on ``features`` projected onto an orthonormal ``basis``.
 
     If ``grouped``, a feature is kept or dropped for all classes together; otherwise each weight is penalised alone.
     A caller that already has the ``gram`` matrix of these rows ``with_constant`` can save a pass by giving it.
     """
-    width = len(projector)
+    width = len(basis)
     dealt = df.select(key, label, "features", _fold_of(key, folds).alias("fold"))
     cells = dealt.groupBy("fold", label).count().collect()
     classes = sorted({cell[label] for cell in cells})
@@ -105,8 +106,8 @@ def fit_multinomial_lasso(
         with_constant(width),
     )
     with cached(rows):
-        gram = gram_matrix(rows, width + 1) if gram is None else gram
-        design = Design(gram, projector, counts.sum(axis=0) / counts.sum())
+        gram = Gram.of(rows.select("features"), width + 1) if gram is None else gram
+        design = Design(gram, basis, counts.sum(axis=0) / counts.sum())
         best, deviances = _cross_validate(rows, design, counts, grouped)
     winner = best[NO_FOLD]
     fold_fits = [design.unstandardised(best.get(fold, winner).solution) for fold in range(folds)]

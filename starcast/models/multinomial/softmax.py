@@ -3,18 +3,21 @@
 Rows have ``features`` (with a constant last column), ``label`` (a class number from 0) and ``fold``.
 """
 
+import math
 from itertools import combinations_with_replacement
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from starcast.models.sparse import SparseRows, weighted_grams
+from starcast.models.gram import Gram
+from starcast.models.sparse import SparseRows
 from starcast.operators.summaries import add_each, summarise
 from starcast.runtime import shared_value
 
 # Lower scores change no probability, but their exponentials would be slow subnormal numbers.
 LOWEST_SCORE = -50
+DIRECTIONS_PER_BLOCK = 768
 
 
 def probabilities(rows: SparseRows, weights: np.ndarray, intercepts: np.ndarray | float = 0.0) -> np.ndarray:
@@ -55,16 +58,25 @@ def losses_and_gradients(
     return train_loss, held_out_loss, gradients.reshape(width, n_classes, n_models).transpose(2, 1, 0)
 
 
-def curvature(df: DataFrame, weights: np.ndarray, contrasts: np.ndarray, basis: np.ndarray) -> np.ndarray:
-    """The Hessian of one model's summed log loss, along class ``contrasts`` and feature directions ``basis``."""
+def curvature(df: DataFrame, weights: np.ndarray, contrasts: np.ndarray, basis: np.ndarray) -> list[tuple]:
+    """The Hessian of one model's summed log loss, along class ``contrasts`` and feature directions ``basis``.
+
+    Only blocks of bounded size on its diagonal are measured, each returned with its places in the whole. So the result
+    grows in proportion to the directions. It steers the steps and has no bearing on where they end.
+    """
     pairs = list(combinations_with_replacement(range(contrasts.shape[1]), 2))
 
-    def covariances(rows: SparseRows) -> np.ndarray:
+    def covariances(_: pa.RecordBatch, rows: SparseRows) -> np.ndarray:
         shares = probabilities(rows, weights)
         means = shares @ contrasts
         return np.array([shares @ (contrasts[:, a] * contrasts[:, b]) - means[:, a] * means[:, b] for a, b in pairs])
 
-    hessian = np.zeros((contrasts.shape[1], basis.shape[1]) * 2, basis.dtype)
-    for (a, b), gram in zip(pairs, weighted_grams(df, weights.shape[1], len(pairs), covariances)):
-        hessian[a, :, b, :] = hessian[b, :, a, :] = basis.T @ gram.astype(basis.dtype) @ basis
-    return hessian.reshape(contrasts.shape[1] * basis.shape[1], -1)
+    gram, blocks = Gram.of(df.select("features"), weights.shape[1], covariances), []
+    places = np.arange(contrasts.shape[1] * basis.shape[1]).reshape(contrasts.shape[1], -1)
+    for own in np.array_split(places, math.ceil(basis.shape[1] / DIRECTIONS_PER_BLOCK), axis=1):
+        hessian = np.zeros(own.shape * 2, basis.dtype)
+        for number, part in gram.along(basis[:, own[0]]).items():
+            a, b = pairs[number]
+            hessian[a, :, b, :] = hessian[b, :, a, :] = part
+        blocks.append((own.ravel(), hessian.reshape(own.size, -1)))
+    return blocks

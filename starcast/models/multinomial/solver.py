@@ -1,6 +1,5 @@
 """Proximal Newton steps (Lee, Sun and Saunders 2014) for many penalised models at once, under one shared Hessian."""
 
-import logging
 import math
 from collections.abc import Sequence
 
@@ -8,10 +7,11 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from starcast.models.acceleration import Accelerator
+from starcast.models.convergence import Progress
 from starcast.models.multinomial import softmax
 from starcast.models.multinomial.design import Design
 
-MAX_PASSES = 200
+PATIENCE = 100
 # The Hessian is first measured once the models have left the start behind, and then only rarely.
 FIRST_HESSIAN_PASS = 4
 PASSES_PER_HESSIAN = 20
@@ -25,8 +25,6 @@ ADMM_ITERATIONS = 10
 OVER_RELAXATION = 1.7
 LEAST_STIFFNESS = 1e-3
 
-log = logging.getLogger(__name__)
-
 
 class Candidate:
     """One model in training: its penalty, the fold that it leaves out, and where its search stands.
@@ -66,11 +64,9 @@ class Solver:
 
     def train(self, candidates: Sequence[Candidate], pilot: Candidate, tolerance: float) -> None:
         """Advance each candidate until its next step promises less than ``tolerance``. Hessians are the pilot's."""
-        last_pass = self.passes + MAX_PASSES
+        progress = Progress("The classifier", PATIENCE)
         while active := [candidate for candidate in candidates if candidate.promised_gain > tolerance]:
-            if self.passes == last_pass:
-                log.warning("%d classifier fits had not settled after %d passes.", len(active), MAX_PASSES)
-                return
+            progress.note(sum(candidate.promised_gain for candidate in active))
             gradients = self._evaluate(active)
             if self.passes % PASSES_PER_HESSIAN == FIRST_HESSIAN_PASS:
                 self._measure_hessian(pilot)
@@ -100,12 +96,14 @@ class Solver:
     def _measure_hessian(self, pilot: Candidate) -> None:
         weights = self.design.sparse_weights(pilot.accepted)
         self._hessian = softmax.curvature(self.rows, weights, self.design.contrasts, self.design.sparse_directions)
-        self._hessian /= pilot.n_rows
-        diagonal = np.diag_indices_from(self._hessian)
-        self._hessian[diagonal] += CURVATURE_FLOOR * self.design.null_curvatures
-        stiffened = self._hessian / self._stiffness
-        stiffened[diagonal] += 1
-        self._compliance = _invert_in_place(stiffened)
+        self._compliance = []
+        for places, block in self._hessian:
+            block /= pilot.n_rows
+            diagonal = np.diag_indices_from(block)
+            block[diagonal] += CURVATURE_FLOOR * self.design.null_curvatures[places]
+            stiffened = block / self._stiffness
+            stiffened[diagonal] += 1
+            self._compliance.append((places, _invert_in_place(stiffened)))
 
     def _step(self, candidates: Sequence[Candidate], gradients: np.ndarray) -> None:
         """Minimise each candidate's penalised quadratic model by ADMM (Boyd et al. 2011) and set its next trial."""
@@ -130,9 +128,14 @@ class Solver:
             candidate.trial = proposal.astype(np.float32)
 
 
-def _times_symmetric(vectors: np.ndarray, matrix: np.ndarray) -> np.ndarray:
-    """A diagonal matrix may be given as just its diagonal."""
-    return vectors * matrix if matrix.ndim == 1 else vectors @ matrix
+def _times_symmetric(vectors: np.ndarray, matrix: np.ndarray | list[tuple]) -> np.ndarray:
+    """The matrix is given as its diagonal, or as blocks on the diagonal with their places."""
+    if isinstance(matrix, np.ndarray):
+        return vectors * matrix
+    product = np.empty_like(vectors)
+    for places, block in matrix:
+        product[:, places] = vectors.take(places, axis=1) @ block
+    return product
 
 
 def _invert_in_place(matrix: np.ndarray) -> np.ndarray:

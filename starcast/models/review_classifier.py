@@ -8,28 +8,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcast.functions.ratings import STAR_CLASSES, has_star_class
+from starcast.models.gram import Gram
 from starcast.models.multinomial.lasso import FOLDS, MultinomialModel, fit_multinomial_lasso
 from starcast.models.review_features import STANDARD_EXTRAS, ReviewEncoder
-from starcast.models.sparse import gram_matrix, with_constant
+from starcast.models.sparse import with_constant
 from starcast.models.spectrum import Spectrum
 from starcast.operators.encoding import Scaling
-from starcast.runtime import concurrently, local_table
+from starcast.runtime import local_table
 from starcast.sources.outputs import OutputFolder
 
-# Fitting holds a few dense matrices of features by features.
-MAX_FEATURES = 5000
-
-
-def _checked_width(encoder: ReviewEncoder, extras: Sequence[str]) -> int:
-    width = len(encoder.feature_names(extras))
-    if width > MAX_FEATURES:
-        raise ValueError(f"{width:,} features exceed the limit of {MAX_FEATURES:,}; prune the vocabulary harder.")
-    return width
+ALL_ROWS, LABELLED_ROWS = range(2)
 
 
 def fit_spectrum(digests: DataFrame, encoder: ReviewEncoder, extras: Sequence[str] = STANDARD_EXTRAS) -> Spectrum:
     """The leading singular directions of the reviews' feature vectors."""
-    return Spectrum.of(gram_matrix(encoder.encode(digests, extras), _checked_width(encoder, extras)))
+    return Spectrum.of(Gram.of(encoder.encode(digests, extras).select("features"), len(encoder.feature_names(extras))))
 
 
 @dataclass(frozen=True)
@@ -53,7 +46,7 @@ class ReviewClassifier:
         """
         classes, shares = list(self.model.classes), F.col("_probabilities")
         scored = self.encoder.encode(digests, self.extras).withColumn(
-            "_probabilities", self.model.probabilities(self.spectrum.projector(), "row_id" if out_of_fold else None)
+            "_probabilities", self.model.probabilities(self.spectrum.directions, "row_id" if out_of_fold else None)
         )
         likeliest = F.element_at(F.lit(classes), F.array_position(shares, F.array_max(shares)).cast("int"))
         by_class = [
@@ -99,32 +92,27 @@ class ReviewClassifier:
 class TrainingReviews:
     """What all classifiers on the same reviews share, whichever of the ``extras`` they use.
 
-    Both Gram matrices cover the terms, all the extras and a constant.
+    ``gram`` covers the terms, all the extras and a constant, once over all rows and once over the labelled ones.
     """
 
     labelled: DataFrame
     encoder: ReviewEncoder
     extras: Sequence[str]
-    labelled_gram: np.ndarray
-    whole_gram: np.ndarray
+    gram: Gram
 
     @classmethod
     def of(cls, digests: DataFrame, extras: Sequence[str]) -> "TrainingReviews":
         encoder = ReviewEncoder.fit(digests)
-        width, is_labelled = _checked_width(encoder, extras), has_star_class().eqNullSafe(True)
-        encoded = encoder.encode(digests, extras)
-        labelled_gram, other_gram = concurrently(
-            digests.sparkSession,
-            lambda: gram_matrix(encoded.where(is_labelled).select(with_constant(width)), width + 1),
-            lambda: gram_matrix(encoded.where(~is_labelled).select(with_constant(width)), width + 1),
-        )
-        return cls(digests.where(is_labelled), encoder, extras, labelled_gram, labelled_gram + other_gram)
+        width, is_labelled = len(encoder.feature_names(extras)), has_star_class().eqNullSafe(True)
+        rows = encoder.encode(digests, extras).select(with_constant(width), is_labelled.alias("is_labelled"))
+        gram = Gram.of(rows, width + 1, lambda batch, _: np.array([np.ones(len(batch)), batch["is_labelled"]]))
+        return cls(digests.where(is_labelled), encoder, extras, gram)
 
     def classifier(self, extras: Sequence[str], folds: int = FOLDS) -> ReviewClassifier:
         """Fit the projection and the weights on the term counts and some of the extras."""
         places = {name: place for place, name in enumerate(self.encoder.feature_names(self.extras))}
-        chosen = [*(places[name] for name in self.encoder.feature_names(extras)), len(places)]
-        spectrum = Spectrum.of(self.whole_gram[np.ix_(chosen[:-1], chosen[:-1])])
-        rows, gram = self.encoder.encode(self.labelled, extras), self.labelled_gram[np.ix_(chosen, chosen)]
-        model = fit_multinomial_lasso(rows, "row_id", "stars", spectrum.projector(), folds, gram=gram)
+        chosen = [places[name] for name in self.encoder.feature_names(extras)]
+        spectrum = Spectrum.of(self.gram.choose(ALL_ROWS, chosen))
+        rows, gram = self.encoder.encode(self.labelled, extras), self.gram.choose(LABELLED_ROWS, [*chosen, len(places)])
+        model = fit_multinomial_lasso(rows, "row_id", "stars", spectrum.directions, folds, gram=gram)
         return ReviewClassifier(self.encoder, extras, spectrum, model)

@@ -11,18 +11,14 @@ from starcast.functions.stemming import stems
 from starcast.functions.text import tokens
 from starcast.operators.encoding import Scaling
 from starcast.operators.vocabulary import Pruning, count_terms, sentiment_stems, with_term_counts
-from starcast.runtime import collect_bounded, concurrently
+from starcast.runtime import collect_parameters, concurrently
 
 STANDARD_EXTRAS = ("cool_flag", "length_z")
 
-MAX_LEXICON_STEMS = 200_000
-# A term must occur in a fixed share of all reviews, so the vocabulary does not grow with their number.
-MAX_TERMS = 200_000
-
 
 def collect_sentiment_stems(lexicon: DataFrame) -> list[str]:
     """The stems of a lexicon's polar one-word entries, in code point order."""
-    return sorted(row.stem for row in collect_bounded(sentiment_stems(lexicon), MAX_LEXICON_STEMS, "sentiment stems"))
+    return sorted(row.stem for row in collect_parameters(sentiment_stems(lexicon), "sentiment stems"))
 
 
 def digest(reviews: DataFrame, kept_stems: Sequence[str]) -> DataFrame:
@@ -32,10 +28,14 @@ def digest(reviews: DataFrame, kept_stems: Sequence[str]) -> DataFrame:
     return digested.drop("text", "tokens")
 
 
-def pruned_vocabulary(digests: DataFrame, pruning: Pruning = Pruning()) -> list[tuple[str, int, int]]:
-    """The terms that pruning keeps, in code point order, each with its occurrences and its documents."""
-    kept = count_terms(digests).where(pruning.keeps(digests.count()))
-    return sorted(map(tuple, collect_bounded(kept, MAX_TERMS, "vocabulary terms")))
+def pruned_terms(digests: DataFrame, pruning: Pruning = Pruning()) -> DataFrame:
+    """The terms that pruning keeps, each with its occurrences and its documents."""
+    return count_terms(digests).where(pruning.keeps(digests.count()))
+
+
+def pruned_vocabulary(digests: DataFrame, pruning: Pruning = Pruning()) -> list[str]:
+    """Those terms in code point order. Each is in a fixed share of all reviews, so more reviews do not make more."""
+    return sorted(row.term for row in collect_parameters(pruned_terms(digests, pruning).select("term"), "terms"))
 
 
 @dataclass(frozen=True)
@@ -52,7 +52,7 @@ class ReviewEncoder:
             lambda: pruned_vocabulary(digests, pruning),
             lambda: Scaling.fit(digests, F.sqrt("n_tokens")),
         )
-        return cls([term for term, _, _ in vocabulary], length)
+        return cls(vocabulary, length)
 
     def feature_names(self, extras: Sequence[str]) -> list[str]:
         """The names of a vector's columns. Brackets keep the extras apart from any term."""

@@ -3,19 +3,17 @@
 Indices ascend within a row. Rows stay sparse in storage and in transit; a task makes only small tiles dense.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from starcast.runtime import task_slots
-
 TILE_ROWS = 128
-PRODUCTS_PER_STEP = 100_000
+PRODUCTS_PER_STEP = 500_000
 
 
 @dataclass(frozen=True)
@@ -32,10 +30,6 @@ class SparseRows:
         offsets = indices.offsets.to_numpy().astype(np.intp)
         return cls(offsets - offsets[0], indices.flatten().to_numpy().astype(np.intp), values.flatten().to_numpy())
 
-    def to_arrow(self) -> pa.StructArray:
-        lists = [pa.ListArray.from_arrays(self.offsets, part) for part in (self.indices.astype(np.int32), self.values)]
-        return pa.StructArray.from_arrays(lists, ["indices", "values"])
-
     def __len__(self) -> int:
         return len(self.offsets) - 1
 
@@ -59,8 +53,8 @@ class SparseRows:
             tile[owners[entries] - start, places] = self.values[entries]
             yield slice(start, stop), columns, tile
 
-    def outer_products(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """The non-zero cells of each row's x'x, in steps of bounded size: row, place in the packed triangle, value."""
+    def outer_products(self) -> Iterator[tuple[np.ndarray, ...]]:
+        """The lower triangle of each row's x'x, in steps of bounded size: row, higher index, lower index, value."""
         owners = self.owners
         row_starts = self.offsets[owners]
         partners = np.arange(len(owners)) - row_starts + 1
@@ -69,8 +63,7 @@ class SparseRows:
             counts = partners[start:stop]
             later = np.repeat(np.arange(start, stop), counts)
             earlier = np.arange(len(later)) + np.repeat(row_starts[start:stop] - np.cumsum(counts) + counts, counts)
-            high, low = self.indices[later], self.indices[earlier]
-            yield owners[later], high * (high + 1) // 2 + low, self.values[later] * self.values[earlier]
+            yield owners[later], self.indices[later], self.indices[earlier], self.values[later] * self.values[earlier]
 
 
 def with_constant(width: int) -> Column:
@@ -79,37 +72,8 @@ def with_constant(width: int) -> Column:
     return F.struct(indices.alias("indices"), values.alias("values")).alias("features")
 
 
-def gram_matrix(df: DataFrame, width: int) -> np.ndarray:
-    """X'X of the column ``features``."""
-    return next(weighted_grams(df, width, 1, lambda rows: np.ones((1, len(rows)))))
-
-
-def weighted_grams(
-    df: DataFrame, width: int, count: int, row_weights: Callable[[SparseRows], np.ndarray]
-) -> Iterator[np.ndarray]:
-    """X' diag(w) X for each of the ``count`` weightings that ``row_weights`` returns, from one pass.
-
-    Each task sums its own rows and emits its non-zero cells once, and Spark adds them up by cell.
-    """
-    names = [f"sum{number}" for number in range(count)]
-
-    def of_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((count, width * (width + 1) // 2))
-        for batch in batches:
-            rows = SparseRows.of(batch["features"])
-            weightings = row_weights(rows)
-            for owners, places, products in rows.outer_products():
-                for total, weights in zip(sums, weightings, strict=True):
-                    np.add.at(total, places, products * weights.take(owners))
-        used = np.flatnonzero(sums.any(axis=0))
-        for places in np.array_split(used, 1 + len(used) // PRODUCTS_PER_STEP):
-            yield pa.record_batch([places, *sums.take(places, axis=1)], ["place", *names])
-
-    schema = ", ".join(["place bigint", *[f"{name} double" for name in names]])
-    partial = df.select("features").coalesce(task_slots(df.sparkSession)).mapInArrow(of_partition, schema)
-    cells = partial.groupBy("place").agg(*[F.sum(name).alias(name) for name in names]).toArrow()
-    high, low = (axis[cells["place"].to_numpy()] for axis in np.tril_indices(width))
-    for name in names:
-        gram = np.zeros((width, width))
-        gram[high, low] = gram[low, high] = cells[name].to_numpy()
-        yield gram
+def sum_by_key(*parts: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Merge keys and their amounts, shaped (amounts, keys), into ascending distinct keys and their sums."""
+    keys, places = np.unique(np.concatenate([keys for keys, _ in parts]), return_inverse=True)
+    amounts = zip(*(amounts for _, amounts in parts))
+    return keys, np.array([np.bincount(places, np.concatenate(amount)) for amount in amounts], np.float64)

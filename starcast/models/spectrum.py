@@ -1,28 +1,29 @@
 """Uncentred singular value decompositions of a tall sparse matrix. The left singular vectors are never formed."""
 
-import operator
 from collections.abc import Mapping
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from starcast.functions.arrays import as_list_array
+from starcast.models.convergence import Progress
+from starcast.models.gram import Gram
 from starcast.models.sparse import SparseRows
-from starcast.operators.summaries import summarise
-from starcast.runtime import local_table, share, shared_value
+from starcast.runtime import local_table, share
 from starcast.sources.outputs import OutputFolder
 
 ENERGY_SHARE = 0.95
 # A running share that differs from the target by less than this is equal to it, not above it.
 SHARE_TOLERANCE = 1e-12
 
-SETTLED_CHANGE = 1e-3
-MAX_POWER_ITERATIONS = 40
-# The rows of a wide matrix share few columns, so a taller tile would be mostly zeros.
-WIDE_TILE_ROWS = 32
+FIRST_DIRECTIONS = 1536
+SPARE_DIRECTIONS = 64
+# Settled directions leave residuals below this share of the smallest energy kept.
+RESIDUAL_SHARE = 1e-8
+PATIENCE = 20
 
 
 @dataclass(frozen=True)
@@ -34,14 +35,29 @@ class Spectrum:
     total_energy: float
 
     @classmethod
-    def of(cls, gram: np.ndarray, energy_share: float = ENERGY_SHARE) -> "Spectrum":
-        """The exact decomposition of a matrix X from its Gram matrix X'X (see ``sparse.gram_matrix``)."""
-        total = float(gram.trace())
+    def of(cls, gram: Gram, energy_share: float = ENERGY_SHARE) -> "Spectrum":
+        """Decompose a matrix from its Gram matrix, by block Davidson iteration from a random start.
+
+        Each step keeps the best directions found so far and adds their residuals. So the basis grows to about three
+        times the rank that is needed, whatever the number of columns.
+        """
+        total, width, progress = gram.trace(), len(gram.columns), Progress("The spectrum", PATIENCE)
+        basis = images = np.zeros((width, 0))
         if total == 0:
-            return cls(np.zeros(0), np.zeros((len(gram), 0)), total)
-        energies, directions = (np.flip(part, axis=-1) for part in np.linalg.eigh(gram))
-        k = 1 + np.count_nonzero(np.cumsum(energies) <= (energy_share + SHARE_TOLERANCE) * total)
-        return cls(np.sqrt(np.maximum(energies[:k], 0)), np.ascontiguousarray(directions[:, :k]), total)
+            return cls(np.zeros(0), basis, total)
+        residuals = np.random.default_rng(0).standard_normal((width, min(width, FIRST_DIRECTIONS)))
+        while True:
+            fresh = np.linalg.qr(np.hstack([basis, residuals]))[0][:, basis.shape[1] :]
+            basis, images = np.hstack([basis, fresh]), np.hstack([images, gram.times(fresh)])
+            energies, rotation = (np.flip(part, axis=-1) for part in np.linalg.eigh(basis.T @ images))
+            k = 1 + np.count_nonzero(np.cumsum(energies) <= (energy_share + SHARE_TOLERANCE) * total)
+            kept = np.ascontiguousarray(rotation[:, : k + max(k // 2, SPARE_DIRECTIONS)])
+            basis, images = basis @ kept, images @ kept
+            residuals = images - basis * energies[: kept.shape[1]]
+            worst = np.linalg.norm(residuals[:, :k], axis=0).max()
+            if len(energies) == width or (k <= len(energies) and worst <= RESIDUAL_SHARE * energies[k - 1]):
+                return cls(np.sqrt(np.maximum(energies[:k], 0)), np.ascontiguousarray(basis[:, :k]), total)
+            progress.note(worst)
 
     @property
     def k(self) -> int:
@@ -51,19 +67,15 @@ class Spectrum:
     def energy_shares(self) -> np.ndarray:
         return self.singular_values**2 / self.total_energy
 
-    def projector(self) -> np.ndarray:
-        """The matrix that keeps a vector's part within the leading directions, in the original columns."""
-        return self.directions @ self.directions.T
-
     def projected(self, spark: SparkSession, features: str = "features") -> Column:
         """Each feature vector's projection as a dense array. Spark computes it only if the column is used."""
-        shared = share(spark, self.projector())
+        shared = share(spark, self.directions)
 
         @F.arrow_udf("array<double>")
         def project(vectors: pa.Array) -> pa.Array:
             dense = np.zeros((len(vectors), len(shared.value)))
             for rows, columns, tile in SparseRows.of(vectors).tiles():
-                dense[rows] = tile @ shared.value[columns]
+                dense[rows] = tile @ shared.value[columns] @ shared.value.T
             return as_list_array(dense)
 
         return project(features)
@@ -93,30 +105,3 @@ class Spectrum:
     def load(cls, outputs: OutputFolder, name: str) -> "Spectrum":
         facts, table = outputs.manifest(name), outputs.read_table(name).toArrow().sort_by("position")
         return cls(np.array(facts["singular_values"]), np.stack(table["loadings"].to_numpy()), facts["total_energy"])
-
-
-def leading_singular_values(df: DataFrame, width: int, count: int, seed: int = 0) -> np.ndarray:
-    """Estimate the largest singular values of a matrix too wide for its Gram matrix. Cache ``df`` first.
-
-    Randomised subspace iteration (Halko, Martinsson and Tropp 2011): each pass multiplies a thin basis by X'X.
-    """
-    basis = np.linalg.qr(np.random.default_rng(seed).standard_normal((width, min(width, 2 * count + 8))))[0]
-    estimates = np.zeros(count)
-    for _ in range(MAX_POWER_ITERATIONS):
-        basis, stretch = np.linalg.qr(_gram_times(df, basis))
-        previous, estimates = estimates, np.sqrt(np.linalg.svd(stretch, compute_uv=False)[:count])
-        if np.allclose(estimates, previous, rtol=SETTLED_CHANGE, atol=1e-7 * estimates[0]):
-            break
-    return estimates
-
-
-def _gram_times(df: DataFrame, basis: np.ndarray) -> np.ndarray:
-    with shared_value(df.sparkSession, basis) as shared:
-
-        def of_batch(batch: pa.RecordBatch) -> np.ndarray:
-            product = np.zeros_like(shared.value)
-            for _, columns, tile in SparseRows.of(batch["features"]).tiles(rows=WIDE_TILE_ROWS):
-                product[columns] += tile.T @ (tile @ shared.value[columns])
-            return product
-
-        return summarise(df, of_batch, operator.iadd)

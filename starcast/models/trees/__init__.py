@@ -1,6 +1,8 @@
-"""Decision trees and forests, grown a level at a time from histograms of row partitions (Panda et al. 2009).
+"""Decision trees and forests of any depth, grown as in PLANET (Panda et al. 2009).
 
-MLlib's forests cannot do what these jobs need: they give no out-of-bag predictions, have no permutation-test splits
-or cost-complexity pruning, draw samples that change with the partitioning, and read the data anew for every forest
-of a cross-validation. Here a row's weight in a tree is a hash of its key, and any number of forests share each pass.
+Nodes too large for one task are split from histograms of row partitions. Every other node is sent its rows and grown to
+its leaves there. The finished trees are a distributed table, and rows are scored by being shuffled to it.
+
+MLlib's forests cannot do what these jobs need: they end at depth 30, give no out-of-bag predictions, have no
+permutation-test splits or cost-complexity pruning, and draw samples that change with the partitioning.
 """

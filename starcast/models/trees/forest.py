@@ -1,8 +1,9 @@
-"""Growing forests on a DataFrame, and applying them to one."""
+"""Fitted forests as a distributed table of their pieces, and the scoring of rows against it."""
 
 import math
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -10,172 +11,175 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starcast.models.trees.grid import FeatureGrid
-from starcast.models.trees.grove import Grove, Splits
-from starcast.models.trees.histograms import ROWS_PER_STEP, RowBlock, merge_histograms
+from starcast.functions.arrays import as_matrix
+from starcast.models.trees.grid import NO_ROW, FeatureGrid
+from starcast.models.trees.grove import Grove, row_draw
+from starcast.models.trees.nodes import Nodes, Visits
 from starcast.models.trees.settings import ForestSettings
-from starcast.models.trees.splitting import choose_splits
+from starcast.operators.encoding import collect_levels
 from starcast.operators.metrics import ratio
-from starcast.operators.sampling import SEED, random_draw
-from starcast.operators.summaries import SUMMARY_SCHEMA, conclude_topics, summary_row
-from starcast.runtime import cached, share, shared_value, task_slots
+from starcast.operators.summaries import summarise
+from starcast.runtime import checkpoint, local_table, share, task_slots
+from starcast.sources.outputs import OutputFolder
 
-ROWS_PER_BLOCK = 200_000
-MATCH_BYTES_PER_BLOCK = 64 << 20
+PIECE_SCHEMA = "grove bigint, piece bigint, structure binary, sums binary"
+ROWS_PER_LANE = 200_000
+# Leaf values are rounded to so many bits that their sums are exact, whatever the order in which Spark adds them.
+LEAF_BITS = 34
 
 
-@dataclass
-class GrownGrove:
-    """A grove with the row count and the label sums of each node, and the squared error that each split removed."""
-
-    grove: Grove
-    sums: np.ndarray
-    gains: np.ndarray
-
-    @classmethod
-    def bare(cls, grove: Grove, n_responses: int) -> "GrownGrove":
-        return cls(grove, np.zeros((grove.n_trees, 1 + n_responses)), np.zeros(grove.n_trees))
-
-    def extend(self, splits: Splits) -> None:
-        self.sums = np.concatenate([self.sums if splits.root_sums is None else splits.root_sums, splits.child_sums])
-        self.gains = np.pad(self.gains, (0, len(self.sums) - len(self.gains)))
-        self.gains[self.grove.open_nodes[splits.slots]] = splits.gains
-        self.grove = self.grove.grown(splits)
+def fold_of(df: DataFrame) -> Column:
+    return (F.col("fold") if "fold" in df.columns else F.lit(0)).alias("fold")
 
 
 @dataclass(frozen=True)
-class Forest:
-    """A fitted forest. Its size is bounded by its trees and their depth, whatever the number of rows."""
+class Forests:
+    """One forest for each of the ``settings``, on one grid. Only executors ever hold ``pieces``."""
 
-    settings: ForestSettings
+    settings: Sequence[ForestSettings]
     grid: FeatureGrid
     classes: Sequence[float] | None
-    parts: Sequence[GrownGrove]
-
-    def importances(self) -> dict[str, float]:
-        """Each feature's share of the error that the splits removed; all 0 if no tree splits."""
-        removed = sum(
-            np.bincount(self.grid.feature_of_cell[part.grove.split_cell] + 1, part.gains, len(self.grid.names) + 1)[1:]
-            for part in self.parts
+    pieces: DataFrame
+    n_rows: int
+    has_branches: bool
+
+    @property
+    def n_responses(self) -> int:
+        return max(len(self.classes or ()), 1)
+
+    def importances(self) -> list[dict[str, float]]:
+        """Per forest, each feature's share of the error that the splits removed; all 0 if no tree splits."""
+        shared = share(self.pieces.sparkSession, self.grid.feature_of_cell)
+        owners, n_responses = [grove.forest for grove in Grove.plant(*self.settings)], self.n_responses
+        shape = len(self.settings), len(self.grid.names)
+
+        def of_batch(batch: pa.RecordBatch) -> np.ndarray:
+            removed = np.zeros(shape)
+            for row in batch.to_pylist():
+                nodes = Nodes.from_bytes(row["structure"], row["sums"])
+                splits = nodes.split_cell > NO_ROW
+                features, gains = shared.value[nodes.split_cell[splits]], nodes.gains(n_responses)[splits]
+                removed[owners[row["grove"]]] += np.bincount(features, gains, shape[1])
+            return removed
+
+        totals = summarise(self.pieces, of_batch, np.add) if self.n_rows else np.zeros(shape)
+        shares = np.nan_to_num(ratio(totals, totals.sum(axis=1, keepdims=True)))
+        return [dict(zip(self.grid.names, of_forest)) for of_forest in shares.tolist()]
+
+    def predict(self, df: DataFrame, key: str, keep: Sequence[str], out_of_bag: bool = False) -> DataFrame:
+        """The ``keep`` columns of rows with a unique ``key``, with ``forest``, ``prediction`` and ``n_trees``.
+
+        A prediction is the mean of the leaves' means, or the class with the highest mean share. If ``out_of_bag``, only
+        the trees that never saw a row vote. A forest that held out a fold predicts only that fold.
+        """
+        identity = F.struct(*dict.fromkeys([key, *keep])).alias("row")
+        coded = df.select(identity, self.grid.cells(df.sparkSession), row_draw(key), fold_of(df))
+        predicted = self.predict_cells(coded, df.count(), out_of_bag)
+        return predicted.select(*[f"row.{name}" for name in keep], "forest", "prediction", "n_trees")
+
+    def predict_cells(self, coded: DataFrame, n_rows: int, out_of_bag: bool) -> DataFrame:
+        """As ``predict``, for about ``n_rows`` rows of ``cells``, ``draw``, ``fold`` and an identifying ``row``."""
+        held_out = F.lit([settings.held_out_fold for settings in self.settings]).cast("array<int>")[F.col("forest")]
+        asked = coded.withColumn("forest", F.explode(F.sequence(F.lit(0), F.lit(len(self.settings) - 1))))
+        asked = asked.where(held_out.isNull() | (held_out == F.col("fold")))
+        if not self.n_rows:
+            return asked.selectExpr("row", "forest", "double(NULL) AS prediction", "0 AS n_trees")
+
+        owners = [grove.forest for grove in Grove.plant(*self.settings)]
+        firsts = F.lit(np.searchsorted(owners, range(len(self.settings) + 1)))
+        groves = F.sequence(firsts[F.col("forest")], firsts[F.col("forest") + 1] - 1)
+        sent = asked.withColumn("grove", F.explode(groves))
+        visitors = sent.selectExpr("row", "cells", "draw", "grove", "0L AS piece", "0L AS root")
+        votes = self._visit(visitors, self.pieces.where("piece = 0"), math.ceil(n_rows / ROWS_PER_LANE), out_of_bag)
+        if self.has_branches:
+            votes = checkpoint(votes)
+            onward = votes.where("piece > 0").select(*visitors.columns)
+            below = self._visit(onward, self.pieces.where("piece > 0"), math.ceil(n_rows / self.n_rows), out_of_bag)
+            votes = votes.where("piece = 0").union(below)
+        n_trees, *sums = [F.sum(f"vote{number}") for number in range(1 + self.n_responses)]
+        prediction = F.try_divide(sums[0], n_trees)
+        if self.classes is not None:
+            winner = F.array_position(F.array(sums), F.array_max(F.array(sums))).cast("int")
+            prediction = F.when(n_trees > 0, F.element_at(F.lit(list(self.classes)), winner))
+        return votes.groupBy("row", "forest").agg(prediction.alias("prediction"), n_trees.cast("int").alias("n_trees"))
+
+    def save(self, outputs: OutputFolder, name: str) -> None:
+        levels = [(column, level) for column, values in self.grid.levels.items() for level in values]
+        outputs.write_table(f"{name}_levels", local_table(outputs.spark, levels, "column_name string, level string"))
+        outputs.write_table(
+            name,
+            self.pieces,
+            settings=[asdict(settings) for settings in self.settings],
+            cuts={column: cuts.tolist() for column, cuts in self.grid.cuts.items()},
+            categorical=list(self.grid.levels),
+            classes=self.classes,
+            n_rows=self.n_rows,
+            has_branches=self.has_branches,
         )
-        return dict(zip(self.grid.names, np.nan_to_num(ratio(removed, removed.sum())).tolist()))
 
-    def apply(self, matches: np.ndarray, draws: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-        """Each row's prediction, and the number of trees behind it. Given ``draws``, only trees that never saw it vote.
-
-        A prediction is the mean of the leaves' means, or the class with the highest mean share; NaN without trees.
+    @classmethod
+    def load(cls, outputs: OutputFolder, name: str) -> "Forests":
+        facts = outputs.manifest(name)
+        cuts = {column: np.array(values) for column, values in facts["cuts"].items()}
+        grid = FeatureGrid(cuts, collect_levels(outputs.read_table(f"{name}_levels"), facts["categorical"]))
+        settings = [ForestSettings(**fields) for fields in facts["settings"]]
+        return cls(settings, grid, facts["classes"], outputs.read_table(name), facts["n_rows"], facts["has_branches"])
+
+    def _visit(self, visitors: DataFrame, pieces: DataFrame, n_lanes: int, out_of_bag: bool) -> DataFrame:
+        """Shuffle rows to the pieces that they name. Returns their votes, as of piece 0, and where else they must go.
+
+        The visitors of a piece are dealt over lanes, each with a copy of it. The copy sorts first, so a task holds one
+        piece at a time and streams any number of rows past it.
         """
-        votes = np.zeros((self.parts[0].sums.shape[1], len(matches)))
-        for part in self.parts:
-            leaf_values = (part.sums / np.maximum(part.sums[:, :1], 1)).T.copy()
-            for start in range(0, len(matches), ROWS_PER_STEP):
-                step = slice(start, start + ROWS_PER_STEP)
-                size = len(matches[step])
-                voting = np.ones((part.grove.n_trees, size), bool)
-                if draws is not None:
-                    voting = part.grove.times_drawn(draws[step]) == 0
-                rows, leaves = part.grove.leaves(voting, matches[step])
-                votes[:, step] += [np.bincount(rows, values.take(leaves), size) for values in leaf_values]
-        if self.classes is None:
-            return ratio(votes[1], votes[0]), votes[0]
-        return np.where(votes[0] > 0, np.take(self.classes, votes[1:].argmax(axis=0)), np.nan), votes[0]
-
-
-def row_draw(key: str) -> Column:
-    """The number from which every tree derives whether, and how often, its sample holds a row."""
-    return random_draw(key, SEED, "trees").alias("_draw")
-
-
-def grow_forests(
-    train: DataFrame,
-    key: str,
-    label: str,
-    grid: FeatureGrid,
-    settings: Sequence[ForestSettings],
-    classes: Sequence[float] | None = None,
-    rows_per_block: int = ROWS_PER_BLOCK,
-) -> list[Forest]:
-    """Grow one forest per settings, all in the same passes: of classes if these are given, else of means.
-
-    Rows are hashed into blocks of bounded size. For each level, tasks count their block into histograms, Spark
-    shuffles those by grove, and reducers return just the chosen splits. Where the blocks alone would leave cores idle,
-    the groves are divided into shards too, and each block is counted once per shard. A forest without training rows
-    predicts null.
-    """
-    n_classes, target = None, F.col(label).cast("double")
-    if classes is not None:
-        n_classes, target = len(classes), F.array_position(F.lit(list(classes)), F.col(label)) - 1
-    forests = [
-        Forest(one, grid, classes, [GrownGrove.bare(grove, n_classes or 1) for grove in Grove.plant(one)])
-        for one in settings
-    ]
-    n_rows = train.count()
-    if n_rows == 0:
-        return forests
-    parts = [part for forest in forests for part in forest.parts]
-    slots = task_slots(train.sparkSession)
-    n_blocks = max(2, math.ceil(n_rows / min(rows_per_block, MATCH_BYTES_PER_BLOCK // grid.n_cells)))
-    n_shards = min(max(slots // n_blocks, 1), len(parts))
-    n_blocks = max(n_blocks, slots // n_shards)
-
-    rows = train.select(*grid.columns, row_draw(key), _fold(train), target.alias("_label"))
-    rows = rows.withColumn("_block", F.pmod(F.hash("_draw"), F.lit(n_blocks)))
-    rows = rows.withColumn("_shard", F.explode(F.sequence(F.lit(0), F.lit(n_shards - 1))))
-    with cached(rows.repartitionById(n_blocks * n_shards, F.col("_block") * n_shards + F.col("_shard"))) as blocks:
-        while growing := [part for part in parts if len(part.grove.open_nodes)]:
-            groves = [part.grove for part in growing]
-            for number, splits in _next_level(blocks, n_blocks, n_shards, grid, groves, n_classes).items():
-                growing[number].extend(Splits(*splits))
-    return forests
-
-
-def _fold(df: DataFrame) -> Column:
-    return (F.col("fold") if "fold" in df.columns else F.lit(0)).alias("_fold")
-
-
-def _next_level(
-    blocks: DataFrame, n_blocks: int, n_shards: int, grid: FeatureGrid, groves: Sequence[Grove], n_classes: int | None
-) -> dict[int, tuple]:
-    with shared_value(blocks.sparkSession, groves) as shared:
-
-        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            if own_batches := list(batches):
-                rows = pa.Table.from_batches(own_batches)
-                block_no, shard = rows["_block"][0].as_py(), rows["_shard"][0].as_py()
-                block = RowBlock.of(rows, grid, n_classes)
-                for number in range(shard, len(shared.value), n_shards):
-                    yield summary_row(number, block_no, block.histogram(shared.value[number]))
-
-        return conclude_topics(
-            blocks.mapInArrow(count, SUMMARY_SCHEMA),
-            n_blocks,
-            merge_histograms,
-            lambda number, histogram: choose_splits(shared.value[number], grid, histogram),
+        spark, n_lanes, n_responses = visitors.sparkSession, max(n_lanes, 1), self.n_responses
+        shared = share(spark, (self.grid, Grove.plant(*self.settings)))
+        votes = ", ".join(f"vote{number} double" for number in range(1 + n_responses))
+        carried = ["row", "cells", "draw", "grove"] if self.has_branches else ["row"]
+        address = ["grove", "piece", "lane"]
+        together = visitors.withColumn("lane", F.pmod("draw", F.lit(n_lanes))).unionByName(
+            pieces.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(n_lanes - 1)))), allowMissingColumns=True
         )
-
-
-def predict(
-    df: DataFrame, key: str, forests: Sequence[Forest], keep: Sequence[str], out_of_bag: bool = False
-) -> DataFrame:
-    """The ``keep`` columns with ``forest`` (its place in the list), ``prediction`` and ``n_trees``.
-
-    The forests must share one grid. One that held out a fold predicts only that fold.
-    """
-    shared = share(df.sparkSession, forests)
-
-    def of_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            grid = shared.value[0].grid
-            matches = grid.matches(grid.cells(batch))
-            draws, folds = batch["_draw"].to_numpy(), batch["_fold"].to_numpy()
-            for number, forest in enumerate(shared.value):
-                fold = forest.settings.held_out_fold
-                rows = np.arange(len(batch)) if fold is None else np.flatnonzero(folds == fold)
-                values, n_trees = forest.apply(matches[rows], draws[rows] if out_of_bag else None)
-                numbers = np.full(len(rows), number, np.int32)
-                added = [numbers, pa.array(values, from_pandas=True), n_trees.astype(np.int32)]
-                yield pa.record_batch([*batch.select(keep).take(rows).columns, *added], schema.names)
-
-    rows = df.select(*dict.fromkeys([*keep, *forests[0].grid.columns]), row_draw(key), _fold(df))
-    schema = StructType([*df.select(*keep).schema, *StructType.fromDDL("forest int, prediction double, n_trees int")])
-    return rows.mapInArrow(of_partition, schema)
+        added = StructType.fromDDL(f"forest int, piece bigint, root bigint, {votes}")
+        schema = StructType([*together.select(carried).schema, *added])
+
+        def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            grid, groves = shared.value
+            for batch in batches:
+                for start, end in pairwise(sorted({0, *np.flatnonzero(batch["sums"].is_valid()), len(batch)})):
+                    if batch["sums"][start].is_valid:
+                        nodes = Nodes.from_bytes(batch["structure"][start].as_py(), batch["sums"][start].as_py())
+                        grove, start = groves[batch["grove"][start].as_py()], start + 1
+                    if len(part := batch[start:end]):
+                        rows, *columns = _walk(part, grid, grove, nodes, n_responses, out_of_bag)
+                        kept, forest = part.select(carried).take(rows), np.full(len(rows), grove.forest, np.int32)
+                        yield pa.record_batch([*kept.columns, forest, *columns], schema.names)
+
+        # A fixed width, because scoring a row costs far more than Spark would guess from its size.
+        n_tasks = task_slots(spark) * max(n_lanes, self.n_rows // ROWS_PER_LANE)
+        ordered = together.repartition(n_tasks, *address).sortWithinPartitions(*address, F.isnull("sums"))
+        return ordered.mapInArrow(score, schema)
+
+
+def _walk(
+    part: pa.RecordBatch, grid: FeatureGrid, grove: Grove, nodes: Nodes, n_responses: int, out_of_bag: bool
+) -> list[np.ndarray]:
+    """The columns row, piece, root and votes: one entry per row, and one more for each visit that leaves the piece."""
+    size = len(part)
+    if part["piece"][0].as_py():
+        visits = Visits(np.arange(size), part["root"].to_numpy(), np.ones(size))
+    elif out_of_bag:
+        visits = Visits.at_roots(grove.times_drawn(part["draw"].to_numpy()) == 0)
+    else:
+        visits = Visits.at_roots(np.ones((grove.n_trees, size)))
+    visits = nodes.descend(grid, as_matrix(part["cells"]), visits)
+    goes_on = nodes.split_cell[visits.nodes] < 0
+    ended, onward = visits.where(~goes_on), visits.where(goes_on)
+    sums = nodes.sums[: 1 + n_responses].take(ended.nodes, axis=1)
+    fractions, exponents = np.frexp(sums / np.maximum(sums[0], 1))
+    values = np.ldexp(np.rint(fractions * 2**LEAF_BITS), exponents - LEAF_BITS)
+    return [
+        np.append(np.arange(size), onward.rows),
+        np.pad(-nodes.split_cell[onward.nodes], (size, 0)),
+        np.pad(nodes.first_child[onward.nodes], (size, 0)),
+        *(np.bincount(ended.rows, value, size + len(onward.rows)).astype(np.float64) for value in values),
+    ]

@@ -7,19 +7,18 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starcast.operators.encoding import model_levels
-from starcast.runtime import concurrently
+from starcast.functions.arrays import as_list_array
+from starcast.operators.encoding import indicator_names, indicator_numbers, model_levels
+from starcast.runtime import concurrently, share
 
-BINS = 32
-# Values are counted on a logarithmic scale with this many steps per doubling, so the counts have a fixed bound.
-STEPS_PER_DOUBLING = 256
+BINS = 256
+BINS_SETTING = "spark.starcast.trees.bins"
 
-EVERY_ROW = 0
-NO_ROW = 1
-FIRST_FEATURE_CELL = 2
+NO_ROW = 0
+FIRST_FEATURE_CELL = 1
 
 
 @dataclass(frozen=True)
@@ -34,8 +33,14 @@ class FeatureGrid:
     levels: dict[str, list[str]]
 
     @classmethod
-    def fit(cls, df: DataFrame, numeric: Sequence[str], categorical: Sequence[str], bins: int = BINS) -> "FeatureGrid":
-        """Find levels and equally filled bins. Labels play no part, and neither does the order of the rows."""
+    def fit(
+        cls, df: DataFrame, numeric: Sequence[str], categorical: Sequence[str], bins: int | None = None
+    ) -> "FeatureGrid":
+        """Find levels and equally filled bins. Labels play no part, and neither does the order of the rows.
+
+        Unless ``bins`` is given, the session's ``spark.starcast.trees.bins`` sets the resolution.
+        """
+        bins = bins or int(df.sparkSession.conf.get(BINS_SETTING, str(BINS)))
         cuts, levels = concurrently(
             df.sparkSession, lambda: _cuts(df, numeric, bins), lambda: model_levels(df, categorical)
         )
@@ -47,13 +52,12 @@ class FeatureGrid:
 
     @cached_property
     def names(self) -> list[str]:
-        """The features; an indicator is called ``column=level``."""
-        return [*self.cuts, *(f"{column}={level}" for column, levels in self.levels.items() for level in levels)]
+        return [*self.cuts, *indicator_names(self.levels)]
 
     @cached_property
     def first_cells(self) -> np.ndarray:
         """The first cell of each feature, and at the end the number of all cells."""
-        sizes = [len(cuts) + 1 for cuts in self.cuts.values()] + [1] * (len(self.names) - len(self.cuts))
+        sizes = [len(cuts) + 1 for cuts in self.cuts.values()] + [1] * sum(map(len, self.levels.values()))
         return np.cumsum([FIRST_FEATURE_CELL, *sizes])
 
     @property
@@ -62,9 +66,14 @@ class FeatureGrid:
 
     @cached_property
     def feature_of_cell(self) -> np.ndarray:
-        """-1 for the two cells that belong to no feature."""
+        """-1 for ``NO_ROW``."""
         return np.searchsorted(self.first_cells, np.arange(self.n_cells), side="right") - 1
 
+    @cached_property
+    def _column_of_cell(self) -> np.ndarray:
+        sizes = [len(cuts) + 1 for cuts in self.cuts.values()] + [len(levels) for levels in self.levels.values()]
+        return np.r_[0, np.repeat(np.arange(len(sizes)), sizes)]
+
     def describe(self, cell: int) -> tuple[str, float, bool]:
         """A split's feature, its threshold, and whether the matching rows are those at or below the threshold."""
         feature = self.feature_of_cell[cell]
@@ -73,35 +82,44 @@ class FeatureGrid:
             return name, float(self.cuts[name][cell - self.first_cells[feature]]), True
         return name, 0.5, False
 
-    def cells(self, rows: pa.Table | pa.RecordBatch) -> np.ndarray:
-        """The cell of each row in each column, shaped (columns, rows). A null or unseen level has ``NO_ROW``."""
-        cells, feature = [], 0
-        for column, cuts in self.cuts.items():
-            cells.append(self.first_cells[feature] + np.searchsorted(cuts, rows[column].to_numpy(zero_copy_only=False)))
-            feature += 1
-        for column, levels in self.levels.items():
-            codes = pc.index_in(rows[column], pa.array(levels, rows[column].type)).fill_null(-1).to_numpy()
-            cells.append(np.where(codes < 0, NO_ROW, self.first_cells[feature] + codes))
-            feature += len(levels)
-        return np.array(cells, np.intp)
-
-    def matches(self, cells: np.ndarray) -> np.ndarray:
-        """Whether each row matches each split, shaped (rows, cells). No row matches ``NO_ROW``."""
-        table = np.zeros((cells.shape[1], self.n_cells), bool)
-        table[np.arange(len(table)), cells] = True
-        table[:, NO_ROW] = False
-        for feature in range(len(self.cuts)):
-            bins = table[:, self.first_cells[feature] : self.first_cells[feature + 1]]
-            np.logical_or.accumulate(bins, axis=1, out=bins)
-        return table
+    def condition(self, cell: int) -> Column:
+        """Whether a row matches a split, from its raw columns."""
+        (name, threshold, is_numeric), column = self.describe(cell), self.columns[self._column_of_cell[cell]]
+        return F.col(column) <= threshold if is_numeric else F.col(column).eqNullSafe(name[len(column) + 1 :])
+
+    def cells(self, spark: SparkSession) -> Column:
+        """An array with the row's cell in each column. A null or unseen level has ``NO_ROW``."""
+        shared = share(spark, self)
+
+        @F.arrow_udf("array<int>")
+        def bin_rows(*columns: pa.Array) -> pa.Array:
+            grid, n_numeric = shared.value, len(shared.value.cuts)
+            binned = [
+                first + np.searchsorted(cuts, values.to_numpy(zero_copy_only=False))
+                for first, cuts, values in zip(grid.first_cells, grid.cuts.values(), columns)
+            ]
+            numbers = indicator_numbers(grid.levels, columns[n_numeric:])
+            coded = [np.where(number < 0, NO_ROW, grid.first_cells[n_numeric] + number) for number in numbers]
+            return as_list_array(np.column_stack(binned + coded).astype(np.int32))
+
+        return bin_rows(*self.columns).alias("cells")
+
+    def matches(self, cells: np.ndarray, rows: np.ndarray, splits: np.ndarray) -> np.ndarray:
+        """Whether each of some rows matches its own split. A further last column may give a row a second level."""
+        starts = rows * cells.shape[1]
+        own = cells.take(starts + self._column_of_cell.take(splits))
+        matching = (own <= splits) & (own >= self.first_cells.take(self.feature_of_cell.take(splits)))
+        if cells.shape[1] > len(self.columns):
+            matching |= (cells.take(starts + len(self.columns)) == splits) & (splits != NO_ROW)
+        return matching
 
 
 def _cuts(df: DataFrame, columns: Sequence[str], bins: int) -> dict[str, np.ndarray]:
-    """The largest value in each bin but the last, from exact counts on a fine logarithmic scale."""
+    """The largest value in each bin but the last. Values are counted in ``bins`` steps per doubling, a fixed bound."""
     if not columns:
         return {}
     values = df.select(F.posexplode(F.array(*columns).cast("array<double>")).alias("position", "value")).dropna()
-    step = F.floor(F.log2(F.abs("value")) * STEPS_PER_DOUBLING)
+    step = F.floor(F.log2(F.abs("value")) * max(bins, BINS))
     counted = values.groupBy("position", F.signum("value"), step).agg(
         F.max("value").alias("top"), F.count("*").alias("n")
     )

@@ -1,64 +1,49 @@
-"""A grove is a few trees of one forest in flat arrays: the unit in which trees are shipped, shuffled and applied."""
+"""A grove is a few trees of one forest, which are grown, stored and applied together.
 
-from dataclasses import dataclass, replace
+All randomness is hashed: a row's weight in a tree from the row's key, and a node's candidate features from its path.
+So a tree depends neither on other trees nor on where and how often its parts are computed.
+"""
+
+from dataclasses import dataclass
 
 import numpy as np
+from pyspark.sql import Column
 
-from starcast.models.trees.grid import EVERY_ROW, NO_ROW, FeatureGrid
 from starcast.models.trees.settings import DRAW_CHANCES, ForestSettings
+from starcast.operators.sampling import SEED, random_draw
 
 TREES_PER_GROVE = 25
-# How many weak splits in a row a branch may make in the hope of a strong one below them.
-WEAK_SPLITS_ALLOWED = 3
 
 
 def scramble(numbers: np.ndarray) -> np.ndarray:
-    """The SplitMix64 hash (Steele, Lea and Flood 2014). All randomness is hashed, so no tree depends on another."""
+    """The SplitMix64 hash (Steele, Lea and Flood 2014)."""
     numbers = numbers + np.uint64(0x9E3779B97F4A7C15)
     numbers = (numbers ^ (numbers >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
     numbers = (numbers ^ (numbers >> 27)) * np.uint64(0x94D049BB133111EB)
     return numbers ^ (numbers >> 31)
 
 
-@dataclass(frozen=True)
-class Splits:
-    """What a level's histograms decided. Sums are shaped (nodes, 1 + responses) and start with the row count."""
-
-    slots: np.ndarray
-    cells: np.ndarray
-    gains: np.ndarray
-    child_sums: np.ndarray
-    root_sums: np.ndarray | None
+def row_draw(key: str) -> Column:
+    """The number from which every tree derives whether, and how often, its sample holds a row."""
+    return random_draw(key, SEED, "trees").alias("draw")
 
 
 @dataclass(frozen=True)
 class Grove:
-    """Tree t has its root at node t. A row moves from a node to ``first_child``, plus one if it matches the split.
-
-    A leaf splits on ``NO_ROW`` and is its own first child. ``open_nodes`` are the leaves that may still split; a
-    node's place in that list is its *slot*, and ``salts`` and ``weak_streaks`` go by slot.
-    """
+    """``forest`` is the place of the grove's forest among those that grow together."""
 
+    forest: int
     settings: ForestSettings
     tree_salts: np.ndarray
-    split_cell: np.ndarray
-    first_child: np.ndarray
-    depth: int
-    open_nodes: np.ndarray
-    salts: np.ndarray
-    weak_streaks: np.ndarray
 
     @classmethod
-    def plant(cls, settings: ForestSettings) -> list["Grove"]:
-        """The groves of a forest whose trees are still bare roots."""
-        forest_salt = scramble(np.array([settings.seed], np.uint64))
-        all_salts = scramble(forest_salt + np.arange(settings.trees, dtype=np.uint64))
+    def plant(cls, *forests: ForestSettings) -> list["Grove"]:
         groves = []
-        for start in range(0, settings.trees, TREES_PER_GROVE):
-            salts = all_salts[start : start + TREES_PER_GROVE]
-            roots = np.arange(len(salts), dtype=np.int32)
-            streaks = np.zeros(len(salts), np.int8)
-            groves.append(cls(settings, salts, np.full_like(roots, NO_ROW), roots, 0, roots, salts, streaks))
+        for number, settings in enumerate(forests):
+            forest_salt = scramble(np.array([settings.seed], np.uint64))
+            salts = scramble(forest_salt + np.arange(settings.trees, dtype=np.uint64))
+            firsts = range(0, settings.trees, TREES_PER_GROVE)
+            groves += [cls(number, settings, salts[first : first + TREES_PER_GROVE]) for first in firsts]
         return groves
 
     @property
@@ -69,53 +54,7 @@ class Grove:
         """How often each tree's sample holds each row, shaped (trees, rows), by multiply-shift hashing."""
         hashed = (self.tree_salts[:, None] | np.uint64(1)) * draws.view(np.uint64)
         times = np.zeros(hashed.shape, np.uint8)
-        uniform = (hashed >> 48).astype(np.uint16)
+        uniform = (hashed >> 32).astype(np.uint32)
         for bound in np.cumsum(DRAW_CHANCES[self.settings.sampling])[:-1]:
-            times += uniform >= int(bound * 2**16)
+            times += uniform >= int(bound * 2**32)
         return times
-
-    def leaves(self, chosen: np.ndarray, matches: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The row and the leaf of each true cell of ``chosen``, which is shaped (trees, rows), in flat order."""
-        nodes = np.repeat(np.arange(self.n_trees), chosen.sum(axis=1))
-        rows = np.flatnonzero(chosen) - nodes * chosen.shape[1]
-        row_starts, flat = rows * matches.shape[1], matches.ravel()
-        split_cell, first_child = self.split_cell.astype(np.intp), self.first_child.astype(np.intp)
-        for _ in range(self.depth):
-            nodes = first_child.take(nodes) + flat.take(row_starts + split_cell.take(nodes))
-        return rows, nodes
-
-    def usable_features(self, grid: FeatureGrid) -> np.ndarray:
-        wanted = self.settings.features
-        return np.arange(len(grid.names)) if wanted is None else np.flatnonzero(np.isin(grid.names, wanted))
-
-    def candidate_cells(self, grid: FeatureGrid) -> np.ndarray:
-        """Which cells each open node needs counted, shaped (slots, cells): those of its random choice of features."""
-        usable = self.usable_features(grid)
-        lots = scramble(self.salts[:, None] + scramble(usable.astype(np.uint64)))
-        last = self.settings.candidate_count(len(usable)) - 1
-        chosen = np.zeros((len(lots), len(grid.names) + 1), bool)
-        chosen[:, usable] = lots <= np.partition(lots, last, axis=1)[:, [last]]
-        cells = chosen.take(grid.feature_of_cell, axis=1)
-        cells[:, EVERY_ROW] = True
-        return cells
-
-    def grown(self, splits: Splits) -> "Grove":
-        """The grove one level deeper. The children follow the old nodes, in the order of ``child_sums``."""
-        parents = self.open_nodes[splits.slots]
-        children = len(self.split_cell) + np.arange(2 * len(parents), dtype=np.int32)
-        split_cell = np.concatenate([self.split_cell, np.full_like(children, NO_ROW)])
-        first_child = np.concatenate([self.first_child, children])
-        split_cell[parents], first_child[parents] = splits.cells, children[::2]
-        salts = scramble(self.salts[splits.slots, None] + np.arange(2, dtype=np.uint64)).ravel()
-        streaks = np.where(splits.gains < self.settings.min_gain, self.weak_streaks[splits.slots] + 1, 0).repeat(2)
-        stays_open = (splits.child_sums[:, 0] >= self.settings.min_split) & (streaks < WEAK_SPLITS_ALLOWED)
-        stays_open &= self.depth + 1 < self.settings.max_depth
-        return replace(
-            self,
-            split_cell=split_cell,
-            first_child=first_child,
-            depth=self.depth + 1,
-            open_nodes=children[stays_open],
-            salts=salts[stays_open],
-            weak_streaks=streaks[stays_open],
-        )

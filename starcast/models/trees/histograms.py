@@ -1,17 +1,19 @@
-"""Counting one task's rows into the histograms of a grove's open nodes, and merging such histograms."""
+"""Counting one task's rows into the histograms of the nodes that they visit."""
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 
-from starcast.models.trees.grid import EVERY_ROW, FeatureGrid
-from starcast.models.trees.grove import Grove
+from starcast.functions.arrays import as_matrix
+from starcast.models.trees.grid import FeatureGrid
+from starcast.models.trees.grove import Grove, scramble
+from starcast.models.trees.nodes import Visits
 
-ROWS_PER_STEP = 2048
+# A node picks its candidate features from about this many random subsets.
+SUBSETS = 1 << 16
 
-# Ascending keys, slot * cells + cell, and their sums, shaped (1 + responses, keys) with the row count first.
+# Ascending keys, node * cells + cell, and their sums, shaped (amounts, keys). Only occupied cells are listed.
 Histogram = tuple[np.ndarray, np.ndarray]
 
 
@@ -19,70 +21,60 @@ Histogram = tuple[np.ndarray, np.ndarray]
 class RowBlock:
     """One task's training rows. With ``n_classes``, labels are class numbers from 0."""
 
-    grid: FeatureGrid
     cells: np.ndarray
-    matches: np.ndarray
     draws: np.ndarray
     folds: np.ndarray
     labels: np.ndarray
     n_classes: int | None
 
     @classmethod
-    def of(cls, rows: pa.Table, grid: FeatureGrid, n_classes: int | None) -> "RowBlock":
-        cells = grid.cells(rows)
-        draws, folds, labels = (rows[name].to_numpy() for name in ("_draw", "_fold", "_label"))
-        return cls(grid, cells, grid.matches(cells), draws, folds, labels, n_classes)
-
-    def histogram(self, grove: Grove) -> Histogram:
-        """The occupied candidate cells of a grove's open nodes."""
-        candidates = grove.candidate_cells(self.grid)
-        keys = np.flatnonzero(candidates)
-        # Place 0 swallows the cells that are no candidates.
-        place_of_key = np.zeros(candidates.size, np.intp)
-        place_of_key[keys] = np.arange(1, len(keys) + 1)
-        slot_of_node = np.full(len(grove.split_cell), -1)
-        slot_of_node[grove.open_nodes] = np.arange(len(grove.open_nodes))
-        useful_columns = self.cells[candidates.any(axis=0)[self.cells].any(axis=1)]
-        sums = np.zeros((1 + (self.n_classes or 1), len(keys) + 1))
-        for start in range(0, len(self.draws), ROWS_PER_STEP):
-            step = slice(start, start + ROWS_PER_STEP)
-            times = grove.times_drawn(self.draws[step])
-            if grove.settings.held_out_fold is not None:
-                times *= self.folds[step] != grove.settings.held_out_fold
-            drawn = times > 0
-            rows, nodes = grove.leaves(drawn, self.matches[step])
-            slots = slot_of_node.take(nodes)
-            in_open = np.flatnonzero(slots >= 0)
-            rows, first_keys = rows.take(in_open) + start, slots.take(in_open) * self.grid.n_cells
-            weights = times.compress(drawn.ravel()).take(in_open).astype(np.float64)
-            add = self._adder(sums, weights, self.labels.take(rows))
-            add(place_of_key.take(first_keys + EVERY_ROW))
-            for column in useful_columns:
-                add(place_of_key.take(first_keys + column.take(rows)))
-        if self.n_classes:
-            sums[0] = sums[1:].sum(axis=0)
-        occupied = np.flatnonzero(sums[0, 1:])
-        return keys.take(occupied), sums.take(occupied + 1, axis=1)
-
-    def _adder(self, sums: np.ndarray, weights: np.ndarray, labels: np.ndarray) -> Callable[[np.ndarray], None]:
-        """A function that adds these weighted rows to the given places: by class, or to count and label sum."""
-        if self.n_classes:
-            class_starts = (labels + 1) * sums.shape[1]
-            return lambda places: np.add.at(sums.ravel(), class_starts + places, weights)
-        weighted_labels = weights * labels
-
-        def add(places: np.ndarray) -> None:
-            np.add.at(sums[0], places, weights)
-            np.add.at(sums[1], places, weighted_labels)
-
-        return add
-
-
-def merge_histograms(left: Histogram, right: Histogram) -> Histogram:
-    keys = np.concatenate([left[0], right[0]])
-    order = np.argsort(keys, kind="stable")
-    is_new = np.diff(keys.take(order), prepend=-1) > 0
-    places = np.empty_like(order)
-    places[order] = np.cumsum(is_new) - 1
-    sums = [np.bincount(places, np.concatenate(pair)) for pair in zip(left[1], right[1])]
-    return keys.take(order)[is_new], np.array(sums, np.float64)
+    def of(cls, rows: pa.Table, n_classes: int | None) -> "RowBlock":
+        return cls(as_matrix(rows["cells"]), *(rows[name].to_numpy() for name in ("draw", "fold", "label")), n_classes)
+
+    def sample(self, grove: Grove) -> Visits:
+        """The rows that each tree of a grove learns from."""
+        return Visits.at_roots(grove.times_drawn(self.draws) * (self.folds != grove.settings.held_out_fold))
+
+
+class Counter:
+    """Sums up visits by one block's rows to one grove's nodes."""
+
+    def __init__(self, block: RowBlock, grid: FeatureGrid, grove: Grove):
+        self.block, self.n_cells, self.with_squares = block, grid.n_cells, grove.settings.min_gain > 0
+        wanted = grove.settings.features
+        usable = np.ones(len(grid.first_cells) - 1, bool) if wanted is None else np.isin(grid.names, wanted)
+        self._n_usable = max(np.count_nonzero(usable), 1)
+        # Each row of ``chosen`` is a random subset. Written twice over, it also holds all rotations of that subset.
+        lots = scramble(grove.tree_salts[:1] + np.arange(max(SUBSETS, 16 * self._n_usable), dtype=np.uint64))
+        order = lots[len(lots) % self._n_usable :].reshape(-1, self._n_usable).argsort(axis=1)
+        chosen = order < grove.settings.candidate_count(self._n_usable)
+        self._n_subsets, self._is_candidate = chosen.size, np.append(np.tile(chosen, 2), False)
+        places = np.where(np.append(usable, False), np.append(usable.cumsum() - 1, 0), 2 * chosen.size)
+        self._places = places.take(grid.feature_of_cell.take(block.cells)).T.copy()
+
+    def totals(self, visits: Visits, n_nodes: int) -> np.ndarray:
+        """The sums of each node."""
+        return self._sums(visits.nodes, n_nodes, visits.weights, self.block.labels.take(visits.rows))
+
+    def histogram(self, visits: Visits, salts: np.ndarray) -> Histogram:
+        """The sums of each visited node in the cells of its candidate features, which its salt picks."""
+        subset, rotation = np.divmod((salts % np.uint64(self._n_subsets)).astype(np.intp), self._n_usable)
+        starts = (2 * self._n_usable * subset + rotation).take(visits.nodes)
+        first_node, bits, entries = visits.nodes.min(initial=len(salts)), len(starts).bit_length(), []
+        for places, cells in zip(self._places, self.block.cells.T):
+            counted = np.flatnonzero(self._is_candidate.take(starts + places.take(visits.rows), mode="clip"))
+            keys = (visits.nodes.take(counted) - first_node) * self.n_cells + cells.take(visits.rows.take(counted))
+            entries.append(keys << bits | counted)
+        ordered = np.sort(np.concatenate(entries))
+        keys, counted = ordered >> bits, ordered & (1 << bits) - 1
+        is_new = np.diff(keys, prepend=-1) > 0
+        occupied, labels = keys[is_new] + first_node * self.n_cells, self.block.labels.take(visits.rows.take(counted))
+        return occupied, self._sums(is_new.cumsum() - 1, len(occupied), visits.weights.take(counted), labels)
+
+    def _sums(self, groups: np.ndarray, size: int, weights: np.ndarray, labels: np.ndarray) -> np.ndarray:
+        """Per group: the row count, then the count of each class or the label sum, and the squares if needed."""
+        if n_classes := self.block.n_classes:
+            by_class = np.bincount(labels * size + groups, weights, n_classes * size).reshape(n_classes, size)
+            return np.vstack([by_class.sum(axis=0), by_class], dtype=np.float64)
+        amounts = [weights, weights * labels, *([weights * labels**2] if self.with_squares else [])]
+        return np.array([np.bincount(groups, amount, size) for amount in amounts], np.float64)

@@ -5,6 +5,7 @@ needs, and each tree is grown from its own totals, with no further pass over the
 """
 
 from collections.abc import Iterator, Sequence
+from itertools import count, islice
 
 import numpy as np
 import pyarrow as pa
@@ -12,8 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starcast.models.trees.forest import row_draw
-from starcast.models.trees.grove import Grove
+from starcast.models.trees.grove import Grove, row_draw
 from starcast.models.trees.settings import ForestSettings
 from starcast.operators.joins import lookup
 from starcast.runtime import checkpoint
@@ -21,91 +21,88 @@ from starcast.runtime import checkpoint
 # Labels are summed as whole millionths and leaves as decimals. Those sums are exact, so the forest does not depend
 # on the order in which partitions are added.
 MILLIONTHS = 1e6
-EXACT = "decimal(28, 12)"
+EXACT = "decimal(24, 12)"
+TOTALS_SCHEMA = "tree bigint, levels array<string>, n array<double>, total array<double>, least double, most double"
+LEAF_SCHEMA = "level string, value double, rest double, least double, most double"
 
 
-def impute_by_level(
-    df: DataFrame, train: DataFrame, key: str, label: str, factor: str, settings: ForestSettings
-) -> DataFrame:
-    """Add ``prediction``: the forest's ``label`` for each row's level of ``factor``, or null if ``train`` is empty.
+def fit_by_level(train: DataFrame, key: str, label: str, factor: str, settings: ForestSettings) -> DataFrame:
+    """The forest as a table of ``prediction`` by ``factor``. Its row for null holds for every level that has none.
 
-    The first level has no indicator; null and unseen levels are treated like it.
+    That includes the first level, which has no indicator. Without training rows the table is empty.
     """
     groves = Grove.plant(settings)
     rows = train.select(F.col(factor).alias("level"), F.col(label).cast("double").alias("label"), row_draw(key))
-    totals = (
-        rows.mapInArrow(
-            lambda batches: (part for batch in batches for part in _sample_totals(batch, groves)),
-            "grove bigint, tree bigint, level string, n double, total double, least double, most double",
-        )
-        .groupBy("grove", "tree", "level")
-        .agg(*[F.sum(name).alias(name) for name in ("n", "total")], F.min("least"), F.max("most"))
-    )
-    leaves = totals.groupBy("grove").applyInArrow(
-        lambda grove, table: _leaves(groves[grove[0].as_py()], table), "level string, value double"
-    )
-    mean = F.least(F.greatest(F.avg(F.col("value").cast(EXACT)).cast("double"), F.min("value")), F.max("value"))
-    by_level = checkpoint(leaves.groupBy(F.col("level").alias(factor)).agg(mean.alias("prediction")))
-    baseline = by_level.where(F.isnull(factor)).first()
+    # In ranges, a common level spans many tasks and yet each level is reported by as few as possible.
+    totals = rows.repartitionByRange("level", "draw").mapInArrow(lambda own: _sample_totals(own, groves), TOTALS_SCHEMA)
+    leaves = checkpoint(totals.groupBy("tree").applyInArrow(lambda table: _leaves(settings, table), LEAF_SCHEMA))
+    rest, value = F.col("rest").cast(EXACT), F.col("value").cast(EXACT)
+    n_trees, all_rests = leaves.where(F.isnull("level")).agg(F.count(rest), F.sum(rest).cast("double")).first()
+    mean = F.try_divide(F.sum(value - rest).cast("double") + F.lit(all_rests), F.lit(n_trees))
+    bounded = F.when(mean.isNotNull(), F.least(F.greatest(mean, F.min("least")), F.max("most")))
+    return checkpoint(leaves.groupBy(F.col("level").alias(factor)).agg(bounded.alias("prediction")))
+
+
+def predict_by_level(df: DataFrame, forest: DataFrame, factor: str) -> DataFrame:
+    """Add the ``prediction`` of a forest from ``fit_by_level``."""
+    baseline = forest.where(F.isnull(factor)).first()
     prediction = F.coalesce("prediction", F.lit(baseline and baseline.prediction))
-    return lookup(df, by_level, factor).withColumn("prediction", prediction)
+    return lookup(df, forest, factor).withColumn("prediction", prediction)
 
 
-def _sample_totals(batch: pa.RecordBatch, groves: Sequence[Grove]) -> Iterator[pa.RecordBatch]:
-    """For every tree and level: how often the tree's sample holds these rows, their label sum, and their range."""
-    if not batch.num_rows:
+def _sample_totals(batches: Iterator[pa.RecordBatch], groves: Sequence[Grove]) -> Iterator[pa.RecordBatch]:
+    """One row per tree for a whole partition: the size and the label sum of its sample in each level."""
+    if not (own := list(batches)):
         return
-    encoded = pc.dictionary_encode(batch["level"], null_encoding="encode")
-    order = np.argsort(encoded.indices, kind="stable")
-    starts = np.searchsorted(encoded.indices.to_numpy()[order], np.arange(len(encoded.dictionary)))
-    labels, draws = (batch[name].to_numpy()[order] for name in ("label", "_draw"))
-    for number, grove in enumerate(groves):
-        times = grove.times_drawn(draws).astype(np.float64)
-        trees, levels = np.indices((grove.n_trees, len(starts))).reshape(2, -1)
-        yield pa.record_batch(
-            {
-                "grove": np.full(len(trees), number),
-                "tree": trees,
-                "level": encoded.dictionary.take(levels),
-                "n": np.add.reduceat(times, starts, axis=1).ravel(),
-                "total": np.add.reduceat(times * np.rint(labels * MILLIONTHS), starts, axis=1).ravel(),
-                "least": np.minimum.reduceat(labels, starts)[levels],
-                "most": np.maximum.reduceat(labels, starts)[levels],
-            }
-        )
-
-
-def _leaves(grove: Grove, totals: pa.Table) -> pa.Table:
-    """Each of a grove's trees' value for every level, and for null."""
-    levels = totals["level"].unique().drop_null().sort()
-    cells = totals["tree"].to_numpy(), pc.index_in(totals["level"], levels).fill_null(0).to_numpy()
-    counts, sums = np.zeros((2, grove.n_trees, max(len(levels), 1)))
-    np.add.at(counts, cells, totals["n"].to_numpy())
-    np.add.at(sums, cells, totals["total"].to_numpy())
-    means = np.array([_chain_means(grove.settings, *tree) for tree in zip(grove.tree_salts, counts, sums / MILLIONTHS)])
-    values = np.column_stack([means[:, : len(levels)], means[:, 0]]).ravel()
-    values = values.clip(pc.min(totals["min(least)"]).as_py(), pc.max(totals["max(most)"]).as_py())
-    named = pa.concat_arrays([levels, pa.nulls(1, levels.type)] * grove.n_trees)
-    return pa.table({"level": named, "value": pa.array(values, from_pandas=True)})
-
-
-def _chain_means(settings: ForestSettings, salt: int, counts: np.ndarray, sums: np.ndarray) -> np.ndarray:
-    """One tree's prediction per level; level 0 has no indicator.
+    levels = pa.Table.from_batches(own)["level"].unique()
+    codes = [pc.index_in(batch["level"], levels).to_numpy() for batch in own]
+    bounds = pc.min_max(pa.Table.from_batches(own)["label"]).as_py()
+    for grove in groves:
+        counts, sums = np.zeros((2, grove.n_trees, len(levels)))
+        for batch, places in zip(own, codes):
+            labels = np.rint(batch["label"].to_numpy() * MILLIONTHS)
+            for tree, times in enumerate(grove.times_drawn(batch["draw"].to_numpy())):
+                counts[tree] += np.bincount(places, times, len(levels))
+                sums[tree] += np.bincount(places, times * labels, len(levels))
+        named = pa.repeat(pa.ListArray.from_arrays([0, len(levels)], levels)[0], grove.n_trees)
+        limits = [np.full(grove.n_trees, bound) for bound in bounds.values()]
+        columns = [grove.tree_salts.view(np.int64), named, list(counts), list(sums), *limits]
+        yield pa.record_batch(columns, ["tree", "levels", "n", "total", "least", "most"])
+
+
+def _leaves(settings: ForestSettings, totals: pa.Table) -> pa.Table:
+    """One tree's ``value`` for each level that it splits off, and for null: the mean of the ``rest``."""
+    named = pc.list_flatten(totals["levels"])
+    levels = named.unique().drop_null().sort()
+    places = pc.index_in(named, levels).fill_null(0).to_numpy()
+    counts, sums = (np.bincount(places, pc.list_flatten(totals[name]).to_numpy()) for name in ("n", "total"))
+    means, rest = _chain_means(settings, totals["tree"][0].as_py() % 2**64, counts, sums / MILLIONTHS)
+    constants = {"rest": rest, "least": pc.min(totals["least"]).as_py(), "most": pc.max(totals["most"]).as_py()}
+    own = {
+        "level": levels.take(pa.array([*means, None], pa.int64())),
+        "value": pa.array([*means.values(), rest], pa.float64()),
+    }
+    return pa.table(own | {name: pa.array([one] * (len(means) + 1), pa.float64()) for name, one in constants.items()})
+
+
+def _chain_means(
+    settings: ForestSettings, salt: int, counts: np.ndarray, sums: np.ndarray
+) -> tuple[dict[int, float], float | None]:
+    """One tree's prediction for the levels that it splits off, and for all others. Level 0 has no indicator.
 
     A split on an indicator moves that level into a leaf of its own, so the tree is a chain. It ends when none of a
     node's random candidates divides it.
     """
     random, n_indicators = np.random.default_rng(salt), len(counts) - 1
-    means = np.full(len(counts), np.nan)
-    n, total = counts.sum(), sums.sum()
-    for _ in range(settings.max_depth):
+    means, n, total = {}, counts.sum(), sums.sum()
+    for _ in islice(count(), settings.max_depth):
         gains = {
             level: (sums[level] - counts[level] * total / n) ** 2 / (counts[level] * (n - counts[level]))
             for level in 1 + random.choice(n_indicators, settings.candidate_count(n_indicators), replace=False)
-            if settings.min_leaf <= counts[level] <= n - settings.min_leaf and np.isnan(means[level])
+            if settings.min_leaf <= counts[level] <= n - settings.min_leaf and level not in means
         }
         if n < settings.min_split or not gains:
             break
         level = max(gains, key=gains.get)
         means[level], n, total = sums[level] / counts[level], n - counts[level], total - sums[level]
-    return np.where(np.isnan(means), total / n if n else np.nan, means)
+    return means, total / n if n else None

@@ -7,9 +7,10 @@ from typing import Literal
 from starcast.operators.sampling import SEED
 
 # The chances that a row is drawn 0, 1, 2, ... times into one tree's sample. The Poisson counts of "bootstrap" are
-# what drawing with replacement tends to, and need no coordination between partitions.
+# what drawing with replacement tends to, and need no coordination between partitions. Higher counts are too rare for
+# a 32-bit draw.
 DRAW_CHANCES = {
-    "bootstrap": [math.exp(-1) / math.factorial(times) for times in range(9)],
+    "bootstrap": [math.exp(-1) / math.factorial(times) for times in range(13)],
     "subsample": [0.368, 0.632],
     "all": [0.0, 1.0],
 }
@@ -20,10 +21,12 @@ class ForestSettings:
     """One forest's settings.
 
     - ``candidates``: how many features each split may choose from, or a share of them.
+    - ``max_depth``: None lets every tree grow until no node can split.
     - ``min_split`` and ``min_leaf``: the rows that a node needs to split, and that each side must get.
     - ``conditional``: choose the feature by a permutation test and only then its cut (Hothorn, Hornik and Zeileis
       2006), so that a feature with many cuts gets no advantage.
-    - ``min_gain``: a branch ends after a few splits in a row that each remove less squared error than this.
+    - ``min_gain``: for a regression tree that will be pruned. A node splits for as long as its own squared error
+      reaches this, however little the next split removes.
     - ``features``: use only these, by name.
     - ``held_out_fold``: learn from the rows whose ``fold`` differs, and predict only the others.
     """
@@ -31,7 +34,7 @@ class ForestSettings:
     trees: int = 500
     candidates: int | Literal["third", "sqrt", "all"] = "third"
     sampling: Literal["bootstrap", "subsample", "all"] = "bootstrap"
-    max_depth: int = 10
+    max_depth: int | None = None
     min_split: int = 10
     min_leaf: int = 5
     conditional: bool = False

@@ -1,10 +1,10 @@
-"""Choosing each open node's split from a grove's merged histogram."""
+"""Choosing each open node's split from its histogram."""
 
 import numpy as np
 
-from starcast.models.trees.grid import EVERY_ROW, FeatureGrid
-from starcast.models.trees.grove import Grove
+from starcast.models.trees.grid import FeatureGrid
 from starcast.models.trees.histograms import Histogram
+from starcast.models.trees.settings import ForestSettings
 
 SMALLEST_GAIN = 1e-10
 
@@ -30,23 +30,25 @@ class _Stretches:
         return values == np.maximum.reduceat(values, self.starts).repeat(self.sizes)
 
 
-def choose_splits(grove: Grove, grid: FeatureGrid, histogram: Histogram) -> tuple:
-    """The fields of ``Splits``: the best admissible split of every open node that has one.
+def choose_splits(
+    settings: ForestSettings, grid: FeatureGrid, node_sums: np.ndarray, histogram: Histogram
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The nodes that have an admissible split, the cell of each one's best, and the sums of its two children.
 
     Every occupied cell is a possible split. Its gain is the squared error that it removes, which for class
     indicators is the Gini impurity. The first of equally good splits wins.
     """
     keys, sums = histogram
-    slots, cells = np.divmod(keys, grid.n_cells)
+    nodes, cells = np.divmod(keys, grid.n_cells)
     features = grid.feature_of_cell.take(cells)
-    by_node, by_feature = _Stretches(slots), _Stretches(slots * grid.n_cells + features)
-    totals, matching = by_node.first(sums), by_feature.running_total(sums)
-    n, n_matching, means = totals[0], matching[0], totals[1:] / totals[0]
+    by_node, by_feature = _Stretches(nodes), _Stretches(nodes * grid.n_cells + features)
+    totals, matching = node_sums.take(nodes, axis=1), by_feature.running_total(sums)
+    responses = slice(1, 2 if settings.min_gain else None)
+    n, n_matching, means = totals[0], matching[0], totals[responses] / totals[0]
 
-    settings = grove.settings
     admissible = (n >= settings.min_split) & (np.minimum(n_matching, n - n_matching) >= settings.min_leaf)
     balance = admissible * n / np.maximum(n_matching * (n - n_matching), 1)
-    gains_by_response = np.square(matching[1:] - n_matching * means) * balance
+    gains_by_response = np.square(matching[responses] - n_matching * means) * balance
     merits = gains = gains_by_response.sum(axis=0)
     if settings.conditional:
         precisions = 1 / np.maximum(means, SMALLEST_GAIN) if len(means) > 1 else 1
@@ -54,14 +56,10 @@ def choose_splits(grove: Grove, grid: FeatureGrid, histogram: Histogram) -> tupl
         can_split = by_feature.total(gains) > SMALLEST_GAIN
         merits = by_node.is_largest(np.where(can_split, evidence, -1)) * (gains_by_response * precisions).sum(axis=0)
 
-    winners = np.flatnonzero(by_node.is_largest(merits) & (gains > SMALLEST_GAIN))
-    best = winners[_Stretches(slots[winners]).starts]
-    children = np.stack([totals[:, best] - matching[:, best], matching[:, best]]).transpose(2, 0, 1)
-    root_sums = None
-    if grove.depth == 0:
-        root_sums = np.zeros((grove.n_trees, len(sums)))
-        root_sums[slots[cells == EVERY_ROW]] = sums[:, cells == EVERY_ROW].T
-    return slots[best], cells[best], gains[best], children.reshape(-1, len(sums)), root_sums
+    winners = np.flatnonzero(by_node.is_largest(merits) & (admissible if settings.min_gain else gains > SMALLEST_GAIN))
+    best = winners[_Stretches(nodes[winners]).starts]
+    children = np.stack([totals[:, best] - matching[:, best], matching[:, best]], axis=2)
+    return nodes[best], cells[best], children.reshape(len(sums), -1)
 
 
 def _associations(sums: np.ndarray, ranks: np.ndarray, totals: np.ndarray, by_feature: _Stretches) -> np.ndarray:

@@ -3,13 +3,14 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcast.operators.ordering import running_totals
-from starcast.runtime import collect_bounded, local_table
-
-MAX_MODEL_LEVELS = 10_000
+from starcast.runtime import collect_parameters, local_table
 
 
 @dataclass(frozen=True)
@@ -58,14 +59,31 @@ def level_numbers(train: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def model_levels(train: DataFrame, columns: Sequence[str]) -> dict[str, list[str]]:
     """Each string column's levels in code point order, for a model with one parameter per level."""
+    return collect_levels(level_cells(train, [], columns).distinct(), columns) if columns else {}
+
+
+def collect_levels(distinct: DataFrame, columns: Sequence[str]) -> dict[str, list[str]]:
+    """Rows of ``column_name`` and ``level`` in the form of ``model_levels``."""
     levels = {name: [] for name in columns}
-    if columns:
-        distinct = level_cells(train, [], columns).distinct()
-        for name, level in sorted(collect_bounded(distinct, MAX_MODEL_LEVELS, "levels")):
-            levels[name].append(level)
+    for name, level in sorted(collect_parameters(distinct, "levels")):
+        levels[name].append(level)
     return levels
 
 
+def indicator_names(levels: Mapping[str, Sequence[str]]) -> list[str]:
+    return [f"{name}={level}" for name, values in levels.items() for level in values]
+
+
+def indicator_numbers(levels: Mapping[str, Sequence[str]], columns: Sequence[pa.Array]) -> list[np.ndarray]:
+    """Inside a task: which of the ``indicator_names`` each value of each column sets; -1 if it is null or unseen."""
+    numbers, before = [], 0
+    for known, values in zip(levels.values(), columns, strict=True):
+        codes = pc.index_in(values, pa.array(known, values.type))
+        numbers.append(pc.add(codes, before).fill_null(-1).to_numpy())
+        before += len(known)
+    return numbers
+
+
 def indicators(levels: Mapping[str, Sequence[str]], drop_first: bool = False) -> dict[str, Column]:
     """One true-or-false column named ``column=level`` per level. Null and unseen values set none."""
     return {

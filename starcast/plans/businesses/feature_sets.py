@@ -3,13 +3,12 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from starcast.functions.missing import is_finite
-from starcast.models.least_squares import plain_terms
 from starcast.models.trees.grid import FeatureGrid
 from starcast.operators import businesses as ops
-from starcast.operators.encoding import indicators, level_cells, level_numbers, model_levels
+from starcast.operators.encoding import level_cells, level_numbers
 from starcast.operators.joins import lookup
 from starcast.plans.businesses.preparation import listings_with_hours
 from starcast.runtime import checkpoint, concurrently
@@ -50,10 +49,6 @@ class FeatureSet:
         """The features as trees see them."""
         return FeatureGrid.fit(rows, self.numeric, self.categorical)
 
-    def terms(self, rows: DataFrame) -> dict[str, Column]:
-        """The features as linear models see them."""
-        return plain_terms(self.numeric) | indicators(model_levels(rows, self.categorical))
-
 
 BASIC = FeatureSet(("review_count", "hours"), ("city", "category"))
 WITH_STATE = FeatureSet(BASIC.numeric, (*BASIC.categorical, "state"))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcast.functions.missing import is_present
-from starcast.models.trees.level_forest import impute_by_level
+from starcast.models.trees.level_forest import fit_by_level, predict_by_level
 from starcast.models.trees.settings import ForestSettings
 from starcast.operators import businesses as ops
 from starcast.operators.businesses import KEY
@@ -24,7 +24,7 @@ from starcast.sources.schemas import CORE_ATTRIBUTES
 from starcast.sources.tables import SOURCES, RawTables
 
 HOURS_FILE_SCHEMA = "row_no bigint, business_id string, hours double"
-HOURS_FOREST = ForestSettings(trees=500, candidates=2, min_split=6, min_leaf=1, max_depth=1000, seed=12)
+HOURS_FOREST = ForestSettings(trees=500, candidates=2, min_split=6, min_leaf=1, seed=12)
 
 log = logging.getLogger(__name__)
 
@@ -62,10 +62,15 @@ def measure_hours(tables: RawTables, outputs: OutputFolder) -> DataFrame:
     return rated.unionByName(unrated)
 
 
-def with_complete_hours(businesses: DataFrame) -> DataFrame:
-    """Set ``hours`` to ``observed_hours``, or else to what a forest of the rated businesses expects of the category."""
+def fit_hours(businesses: DataFrame) -> DataFrame:
+    """The weekly hours that a forest of the rated businesses expects of each category."""
     measured = businesses.where(ops.is_rated_source() & F.isnotnull("observed_hours"))
-    predicted = impute_by_level(businesses, measured, "business_id", "observed_hours", "category", HOURS_FOREST)
+    return fit_by_level(measured, "business_id", "observed_hours", "category", HOURS_FOREST)
+
+
+def with_complete_hours(businesses: DataFrame, forest: DataFrame | None = None) -> DataFrame:
+    """Set ``hours`` to ``observed_hours``, or else by ``fit_hours``: of these businesses, unless one is given."""
+    predicted = predict_by_level(businesses, fit_hours(businesses) if forest is None else forest, "category")
     return predicted.withColumn("hours", F.coalesce("observed_hours", "prediction")).drop("prediction")
 
 
@@ -117,10 +122,14 @@ def assemble_features(
     return features.select(*details, *figures, "has_attributes", *CORE_ATTRIBUTES)
 
 
+def measured_listings(businesses: DataFrame) -> DataFrame:
+    """Tidy listings with ``observed_hours`` in place of their list of opening hours."""
+    return ops.tidy_listings(businesses).withColumn("observed_hours", ops.observed_hours()).drop("hours")
+
+
 def listings_with_hours(businesses: DataFrame) -> DataFrame:
     """Tidy listings with complete hours, straight from the raw rows and without storing anything."""
-    listings = ops.tidy_listings(businesses).withColumn("observed_hours", ops.observed_hours())
-    return with_complete_hours(listings.drop("hours"))
+    return with_complete_hours(measured_listings(businesses))
 
 
 def combined_business_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -2,20 +2,23 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from functools import partial
+from functools import cached_property, partial
 from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starcast.models.penalised import PenaltyPath, fold_triangles, lasso_path
-from starcast.models.trees.forest import Forest, grow_forests, predict
-from starcast.models.trees.pruning import pruned, tree_settings
+from starcast.models.level_lasso import level_lasso_path
+from starcast.models.penalised import PenaltyPath
+from starcast.models.trees.forest import Forests
+from starcast.models.trees.grid import FeatureGrid
+from starcast.models.trees.pruning import RegressionTree
 from starcast.models.trees.settings import ForestSettings
+from starcast.models.trees.training import grow_forests
 from starcast.operators.metrics import Confusion, mse, ratio
 from starcast.operators.sampling import is_holdout, is_train, with_split
 from starcast.plans.businesses.feature_sets import BASIC, WITH_ACTIVITY, WITH_ATTRIBUTES, WITH_STATE, FeatureSet
-from starcast.runtime import checkpoint, collect_bounded, concurrently, local_table
+from starcast.runtime import checkpoint, collect_parameters, concurrently, local_table
 from starcast.sources.outputs import OutputFolder
 from starcast.sources.tables import RawTables
 
@@ -26,12 +29,18 @@ SUBSAMPLED_CLASS_FOREST = ForestSettings(trees=500, candidates=5, sampling="subs
 CONDITIONAL_RATING_FOREST = replace(SUBSAMPLED_RATING_FOREST, conditional=True)
 CONDITIONAL_CLASS_FOREST = replace(SUBSAMPLED_CLASS_FOREST, conditional=True)
 
-MAX_CLASSES = 100
+# The activity figures that each variant of the ablation leaves out.
+LEFT_OUT = {
+    "neither": ("tip_count", "total_checkins"),
+    "tips": ("total_checkins",),
+    "checkins": ("tip_count",),
+    "both": (),
+}
 
 
 def rating_classes(rows: DataFrame) -> list[float]:
     """The distinct ratings in ascending order."""
-    distinct = collect_bounded(rows.select("stars").distinct(), MAX_CLASSES, "distinct ratings")
+    distinct = collect_parameters(rows.select("stars").distinct(), "distinct ratings")
     return sorted(row.stars for row in distinct)
 
 
@@ -54,24 +63,27 @@ class BusinessHoldout:
     def holdout(self) -> DataFrame:
         return self.rows.where(is_holdout())
 
-    def grow(self, *settings: ForestSettings, classes: Sequence[float] | None = None) -> list[Forest]:
-        return grow_forests(self.train, "business_id", "stars", self.features.grid(self.rows), settings, classes)
+    @cached_property
+    def grid(self) -> FeatureGrid:
+        return self.features.grid(self.rows)
+
+    def grow(self, *settings: ForestSettings, classes: Sequence[float] | None = None) -> Forests:
+        return grow_forests(self.train, "business_id", "stars", self.grid, settings, classes)
 
     def lasso(self) -> PenaltyPath:
-        terms = self.features.terms(self.train)
-        return lasso_path(fold_triangles(self.train, "business_id", "stars", terms), terms)
+        return level_lasso_path(self.train, "business_id", "stars", self.features.numeric, self.features.categorical)
 
     def forest_predictions(self, settings: ForestSettings) -> DataFrame:
         """Every business with its ``split``, and a forest's ``prediction`` for the held-out ones."""
         columns = ["business_id", "stars", "split"]
-        scored = predict(self.holdout, "business_id", self.grow(settings), columns)
+        scored = self.grow(settings).predict(self.holdout, "business_id", columns)
         predicted = checkpoint(scored.select(*columns, "prediction"))
         return predicted.unionByName(self.train.select(*columns), allowMissingColumns=True)
 
     def class_table(self, settings: ForestSettings) -> DataFrame:
         """The held-out businesses by actual and predicted rating, under a forest that treats ratings as classes."""
         classes = rating_classes(self.rows)
-        predicted = predict(self.holdout, "business_id", self.grow(settings, classes=classes), ["stars"])
+        predicted = self.grow(settings, classes=classes).predict(self.holdout, "business_id", ["stars"])
         confusion, n_rows = Confusion.count(predicted, "stars", "prediction", classes), self.rows.count()
         shares = ratio(confusion.counts, confusion.members[:, None])
         cells = zip(product(classes, classes), confusion.counts.flat, shares.flat)
@@ -100,6 +112,22 @@ def business_forest_holdout(spark: SparkSession, data_dir: str, out_dir: str | N
     return predictions
 
 
+def tip_and_checkin_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test on held-out businesses whether the tip count, the check-ins or both improve the business forest."""
+    experiment = BusinessHoldout.of(spark, data_dir, WITH_ACTIVITY)
+    features = [tuple(name for name in experiment.grid.names if name not in names) for names in LEFT_OUT.values()]
+    forests = experiment.grow(*[replace(RATING_FOREST, features=names) for names in features])
+    variants, columns = F.lit(list(LEFT_OUT)), ["variant", "business_id", "stars", "split"]
+    scored = forests.predict(experiment.holdout, "business_id", columns[1:])
+    scored = checkpoint(scored.withColumn("variant", variants[F.col("forest")]).select(*columns, "prediction"))
+    train_mean = F.lit(experiment.train.agg(F.avg("stars")).first()[0])
+    errors = scored.groupBy("variant").agg(
+        mse("prediction").alias("holdout_mse"), mse(train_mean).alias("baseline_mse")
+    )
+    trained_on = experiment.train.withColumn("variant", F.explode(variants)).select(*columns)
+    return scored.unionByName(trained_on, allowMissingColumns=True).join(F.broadcast(errors), "variant", "left")
+
+
 def subsampled_forest_ratings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Predict held-out ratings with a large forest whose samples are drawn without replacement."""
     predictions = BusinessHoldout.of(spark, data_dir, BASIC).forest_predictions(SUBSAMPLED_RATING_FOREST)
@@ -144,23 +172,23 @@ def business_lasso_holdout(spark: SparkSession, data_dir: str, out_dir: str | No
 
 
 def _compare_models(name: str, experiment: BusinessHoldout) -> list[tuple]:
-    """One row per model. The forests and the tree grow in the same passes, while the lasso runs beside them."""
-
-    def tree_errors() -> dict[str, float]:
-        single_tree = tree_settings(experiment.train, "stars")
-        forest, subsampled, tree = experiment.grow(RATING_FOREST, SUBSAMPLED_RATING_FOREST, single_tree)
-        models = {"forest": forest, "subsampled_forest": subsampled, "tree": pruned(tree)}
-        predicted = predict(experiment.holdout, "business_id", list(models.values()), ["stars"])
-        errors = dict(predicted.groupBy("forest").agg(mse("prediction")).collect())
-        return {model: errors.get(number) for number, model in enumerate(models)}
-
-    def linear_errors() -> tuple:
-        n_train, train_mean = experiment.train.agg(F.count("*"), F.avg("stars")).first()
-        figures = [F.count("*"), mse(F.lit(train_mean)), mse(experiment.lasso().prediction())]
-        return n_train, *experiment.holdout.agg(*figures).first()
-
-    errors, linear = concurrently(experiment.rows.sparkSession, tree_errors, linear_errors)
-    n_train, n_holdout, baseline, errors["lasso"] = linear
+    """One row per model. The two forests grow in the same passes, while the tree and the lasso run beside them."""
+    train, holdout, grid = experiment.train, experiment.holdout, experiment.grid
+
+    def forest_errors() -> dict[int, float]:
+        predicted = experiment.grow(RATING_FOREST, SUBSAMPLED_RATING_FOREST).predict(holdout, "business_id", ["stars"])
+        return dict(predicted.groupBy("forest").agg(mse("prediction")).collect())
+
+    forests, tree, lasso, (n_train, train_mean) = concurrently(
+        train.sparkSession,
+        forest_errors,
+        lambda: RegressionTree.fit(train, "business_id", "stars", grid),
+        experiment.lasso,
+        train.agg(F.count("*"), F.avg("stars")).first,
+    )
+    guesses = F.lit(train_mean), tree.prediction(), lasso.prediction()
+    n_holdout, baseline, of_tree, of_lasso = holdout.agg(F.count("*"), *map(mse, guesses)).first()
+    errors = {"forest": forests.get(0), "subsampled_forest": forests.get(1), "tree": of_tree, "lasso": of_lasso}
     return [(name, model, n_train + n_holdout, n_train, error, baseline) for model, error in errors.items()]
 
 

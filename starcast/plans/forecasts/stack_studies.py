@@ -12,9 +12,12 @@ from starcast.models.huber import huber_regression
 from starcast.models.least_squares import (
     DIAGNOSTICS,
     INTERCEPT,
+    LinearFit,
+    added_variable_points,
     added_variable_residuals,
     coefficient_table,
     least_squares,
+    triangle_of,
 )
 from starcast.operators.businesses import with_tip_count
 from starcast.operators.metrics import mse
@@ -25,6 +28,7 @@ from starcast.plans.reviews.classification import TEXT_EXTRAS
 from starcast.plans.reviews.experiments import ReviewHoldout
 from starcast.plans.reviews.sentiment import business_tip_sentiment
 from starcast.runtime import cached, checkpoint, concurrently, local_table
+from starcast.sources.outputs import OutputFolder
 from starcast.sources.tables import RawTables
 
 METHODS = {"ols": least_squares, "huber": huber_regression}
@@ -89,15 +93,44 @@ def review_count_added_variable_residuals(spark: SparkSession, data_dir: str) ->
     return _each_given_the_other(_ideal_stack_inputs(spark, data_dir).dropna(subset="review_count"), "review_count")
 
 
-def stack_count_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test on held-out businesses whether tip sentiment and counts improve the stack, fitted plainly and robustly."""
+def _trained_stack_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rated businesses with their ``split``, counts, tip sentiment and the trained classifier's roll-up."""
     experiment = ReviewHoldout.of(spark, data_dir)
     rated = experiment.businesses.where(is_finite("stars")).dropna(subset="review_count")
     reviewed = rated.join(roll_up(experiment.classifier(TEXT_EXTRAS).predict(experiment.reviews)), "business_id")
     inputs = with_sentiment(reviewed, business_tip_sentiment(spark, data_dir))
-    inputs = with_tip_count(inputs, RawTables(spark, data_dir).read("tips"))
+    return checkpoint(with_tip_count(inputs, RawTables(spark, data_dir).read("tips")))
+
+
+def trained_stack_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Give significance tests, residuals and added-variable data of two stacks on the classifier's real predictions."""
+    businesses, fits, points = _trained_stack_inputs(spark, data_dir), {}, {}
+    for model in ("sentiment", "review_count"):
+        terms = stack_terms(STACK_VARIANTS[model])
+        triangle = triangle_of(businesses.where(is_train()), "stars", terms)
+        fits[model] = LinearFit.solve(triangle, terms)
+        fitted = businesses.withColumn("fitted", fits[model].prediction())
+        points[model] = fitted.select("*", F.inline(added_variable_points(triangle, "stars", terms)))
+    tests = coefficient_table(spark, fits, []).drop("n")
+    report = {
+        model: {
+            "n": fit.n,
+            "r_squared": fit.r_squared,
+            "coefficients": {term: dict(zip(tests.columns[2:], figures)) for term, *figures in fit.term_rows()},
+        }
+        for model, fit in fits.items()
+    }
+    OutputFolder(spark, out_dir).write_report("trained_stack_report", report)
+    rows = stack_labelled("model", points).withColumn("residual", F.col("stars") - F.col("fitted"))
+    figures = ["term_value", "fitted", "residual", "stars_residual", "term_residual", *tests.columns[2:]]
+    tested = rows.join(F.broadcast(tests), ["model", "term"])
+    return tested.select("model", "business_id", "term", "split", "stars", *figures)
+
+
+def stack_count_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test on held-out businesses whether tip sentiment and counts improve the stack, fitted plainly and robustly."""
     stacks = [(variant, method) for variant in STACK_VARIANTS for method in METHODS]
-    with cached(checkpoint(inputs)) as businesses:
+    with cached(_trained_stack_inputs(spark, data_dir)) as businesses:
 
         def fitted(variant: str, method: str) -> Column:
             terms = stack_terms(STACK_VARIANTS[variant])

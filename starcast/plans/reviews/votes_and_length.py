@@ -42,14 +42,16 @@ def average_stars_by_cool_votes(reviews: DataFrame) -> DataFrame:
     return levels.join(means, "cool", "left").fillna({"n": 0})
 
 
-def regress_stars_on_votes(reviews: DataFrame) -> DataFrame:
-    """Equal rows are counted first, so the regressions see a handful of weighted rows."""
+def _fit_vote(reviews: DataFrame, vote: str) -> tuple[LinearFit, DataFrame]:
+    """Equal rows are counted first, so the regression sees a handful of weighted points."""
+    points = reviews.dropna(subset=["stars", vote]).groupBy((F.col(vote) > 0).alias("voted"), "stars")
+    counts = points.agg(F.count("*").alias("n_reviews"))
+    return least_squares(counts, "stars", plain_terms(["voted"]), F.col("n_reviews")), counts
 
-    def fit(vote: str) -> LinearFit:
-        cells = reviews.dropna(subset=["stars", vote]).groupBy("stars", (F.col(vote) > 0).alias("voted")).count()
-        return least_squares(cells, "stars", plain_terms(["voted"]), F.col("count"))
 
-    fits = concurrently(reviews.sparkSession, *[partial(fit, vote) for vote in VOTES])
+def regress_stars_on_votes(reviews: DataFrame) -> DataFrame:
+    """One regression of the stars on each kind of vote."""
+    fits, _ = zip(*concurrently(reviews.sparkSession, *[partial(_fit_vote, reviews, vote) for vote in VOTES]))
     return coefficient_table(reviews.sparkSession, dict(zip(VOTES, fits)), ["deviance", "aic"])
 
 
@@ -88,6 +90,13 @@ def vote_flag_regressions(spark: SparkSession, data_dir: str) -> DataFrame:
     return regress_stars_on_votes(RawTables(spark, data_dir).read("review_train"))
 
 
+def vote_flag_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the points of each vote model's residual plot, with the number of reviews that lie on each point."""
+    fits = {vote: _fit_vote(RawTables(spark, data_dir).read("review_train"), vote) for vote in VOTES}
+    fitted = {vote: counts.withColumn("fitted", fit.prediction()) for vote, (fit, counts) in fits.items()}
+    return stack_labelled("model", fitted).withColumn("residual", F.col("stars") - F.col("fitted"))
+
+
 def review_length_regressions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare linear, quadratic, cubic and square-root fits of a review's stars on its number of words."""
     reviews = RawTables(spark, data_dir).read_texts("review_train")

@@ -25,7 +25,7 @@ def test_the_fit_is_optimal_at_the_penalty_with_the_lowest_deviance(spark, probl
     matrix, labels = problem
     directions = np.linalg.svd(matrix, full_matrices=False)[2][:rank]
     projector = directions.T @ directions
-    model = fit_multinomial_lasso(sparse_table(spark, matrix, y=labels), "id", "y", projector, 5, grouped)
+    model = fit_multinomial_lasso(sparse_table(spark, matrix, y=labels), "id", "y", directions.T, 5, grouped)
     features = (matrix @ projector)[:, :19]
     misses = (labels[:, None] == CLASSES) - plain.softmax(features @ model.weights[:, :19].T + model.intercepts)
     pulls = misses.T @ ((features - features.mean(axis=0)) / features.std(axis=0)) / len(labels) / model.penalty

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from starcast.models.multinomial import softmax
 from starcast.models.multinomial.lasso import fit_multinomial_lasso
-from starcast.models.trees import forest
+from starcast.models.trees import training
 from starcast.models.trees.grid import FeatureGrid
 from starcast.models.trees.settings import ForestSettings
 from starcast.runtime import checkpoint
@@ -41,11 +41,10 @@ def lose_cache_before(spark, monkeypatch):
 def test_a_forest_survives(spark, lose_cache_before):
     df = checkpoint(spark.range(500).select("id", (F.col("id") % 17).alias("x"), (F.col("id") % 34).alias("y")))
     arguments = df, "id", "y", FeatureGrid.fit(df, ["x"], []), [ForestSettings(trees=50, max_depth=3)]
-    (calm,) = forest.grow_forests(*arguments)
-    lose_cache_before(forest, "conclude_topics")
-    (troubled,) = forest.grow_forests(*arguments)
-    for expected, found in zip(calm.parts, troubled.parts, strict=True):
-        np.testing.assert_array_equal(found.sums, expected.sums)
+    calm = training.grow_forests(*arguments, rows_per_task=200)
+    lose_cache_before(type(df), "toArrow")
+    troubled = training.grow_forests(*arguments, rows_per_task=200)
+    assert sorted(troubled.pieces.collect()) == sorted(calm.pieces.collect())
 
 
 def test_the_classifier_survives(spark, lose_cache_before):

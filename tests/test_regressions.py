@@ -91,6 +91,15 @@ def test_vote_regressions(job, tables, vote):
     assert_coefficients(found, pd.DataFrame({"voted": reviews[vote] > 0}), reviews.stars)
 
 
+@pytest.mark.parametrize("vote", ["cool", "useful"])
+def test_vote_residuals_are_the_distances_from_the_two_means(job, tables, vote):
+    reviews = pd.DataFrame(tables["review_train"]).dropna(subset=["stars", vote])
+    points = job("vote_flag_residuals").frame("model", "voted", "stars").loc[vote].reset_index()
+    assert list(points.n_reviews) == list(reviews.groupby([reviews[vote] > 0, "stars"]).size())
+    means = reviews.stars.groupby(reviews[vote] > 0).mean()
+    np.testing.assert_allclose(points.stars - points.residual, points.voted.map(means))
+
+
 def test_user_regression_and_its_diagnostics(job, made_up):
     users = stated(made_up, "reviewer_features").to_pandas().set_index("user_id")
     terms = users[list(PREDICTORS)]

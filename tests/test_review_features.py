@@ -6,16 +6,13 @@ import numpy as np
 import pandas as pd
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from starcast.models import sparse
-from starcast.models.spectrum import Spectrum, leading_singular_values
-from starcast.models.term_hashing import hashed_term_vectors, matrix_width
-from starcast.operators.vocabulary import Pruning, count_terms
+from starcast.models.gram import Gram
+from starcast.models.spectrum import Spectrum
+from starcast.operators.vocabulary import Pruning
 from starcast.plans.reviews.spectra import read_projected_reviews
-from starcast.plans.reviews.vocabularies import stemmed_documents
-from starcast.runtime import cached, checkpoint, local_table
-from starcast.sources.tables import RawTables
+from starcast.runtime import local_table
 from tests.support import plain
 from tests.support.comparing import stated
 from tests.support.vectors import dense, sparse_column, sparse_table
@@ -129,7 +126,7 @@ def test_spectrum(job, train_matrix):
 
 @pytest.mark.parametrize(("energies", "k"), [([90, 5, 5], 3), ([96, 2, 2], 1), ([0, 0, 0], 0)])
 def test_the_energy_share_must_be_exceeded(spark, energies, k):
-    assert Spectrum.of(sparse.gram_matrix(sparse_table(spark, np.diag(np.sqrt(energies))), 3)).k == k
+    assert Spectrum.of(Gram.of(sparse_table(spark, np.diag(np.sqrt(energies))), 3)).k == k
 
 
 def test_projection(job, matrix, train_matrix):
@@ -149,10 +146,10 @@ def test_outer_products_are_complete_across_steps(monkeypatch):
     monkeypatch.setattr(sparse, "PRODUCTS_PER_STEP", 7)
     rng = np.random.default_rng(6)
     matrix = rng.integers(0, 4, (40, 12)) * (rng.random((40, 1)) < 0.8)
-    packed = np.zeros(12 * 13 // 2)
-    for _, places, products in sparse.SparseRows.of(sparse_column(matrix).slice(3)).outer_products():
-        np.add.at(packed, places, products)
-    np.testing.assert_array_equal(packed, (matrix[3:].T @ matrix[3:])[np.tril_indices(12)])
+    lower = np.zeros((12, 12))
+    for _, high, low, products in sparse.SparseRows.of(sparse_column(matrix).slice(3)).outer_products():
+        np.add.at(lower, (high, low), products)
+    np.testing.assert_array_equal(lower, np.tril(matrix[3:].T @ matrix[3:]))
 
 
 def wide_matrix(folder, min_count):
@@ -169,15 +166,3 @@ def test_wide_spectrum_is_within_one_percent(job, made_up, sample_root, sample):
     assert (set(found.n_terms), set(found.total_energy)) == ({matrix.shape[1]}, {np.sum(matrix**2)})
     np.testing.assert_allclose(found.singular_value, np.linalg.svd(matrix, compute_uv=False)[:20], rtol=0.01)
     np.testing.assert_allclose(found.cumulative_share, (found.singular_value**2).cumsum() / np.sum(matrix**2))
-
-
-@pytest.mark.parametrize("most_broadcast", [0, 100_000])
-def test_hashing_the_rare_terms_keeps_the_leading_values(spark, sample_root, most_broadcast):
-    folder, own_columns = sample_root / "sf0.001", 1000
-    matrix, documents = wide_matrix(folder, 1), stemmed_documents(RawTables(spark, str(folder)))
-    counts = checkpoint(count_terms(documents))
-    with cached(hashed_term_vectors(documents, "row_id", counts, own_columns, most_broadcast)) as vectors:
-        assert vectors.agg(F.sum("energy")).first()[0] == np.sum(matrix**2)
-        estimates = leading_singular_values(vectors, matrix_width(matrix.shape[1], own_columns), 10)
-    assert matrix.shape[1] > 5 * own_columns
-    np.testing.assert_allclose(estimates, np.linalg.svd(matrix, compute_uv=False)[:10], rtol=0.01)

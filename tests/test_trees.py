@@ -9,15 +9,19 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
-from starcast.models.trees.forest import grow_forests, predict
-from starcast.models.trees.grid import FeatureGrid
+from starcast.models.trees import training
+from starcast.models.trees.forest import Forests
+from starcast.models.trees.grid import BINS_SETTING, FeatureGrid
 from starcast.models.trees.grove import Grove, scramble
 from starcast.models.trees.importance import permutation_errors
-from starcast.models.trees.level_forest import impute_by_level
-from starcast.models.trees.pruning import node_table, pruned, tree_settings
+from starcast.models.trees.level_forest import fit_by_level, predict_by_level
+from starcast.models.trees.nodes import Nodes
+from starcast.models.trees.pruning import RegressionTree
 from starcast.models.trees.settings import ForestSettings
+from starcast.models.trees.training import grow_forests
 from starcast.operators.encoding import indicators
 from starcast.runtime import local_table
+from starcast.sources.outputs import OutputFolder
 from tests.support.comparing import rows
 
 SMALL_FOREST = ForestSettings(trees=60, max_depth=4)
@@ -45,8 +49,17 @@ def grid(df):
     return FeatureGrid.fit(df, ["size", "noise"], ["colour"])
 
 
-def predictions(df, forest, **options) -> np.ndarray:
-    return predict(df, "id", [forest], ["id"], **options).toPandas().sort_values("id").prediction.to_numpy()
+def predictions(df, forests, number: int = 0, **options) -> np.ndarray:
+    predicted = forests.predict(df, "id", ["id"], **options).toPandas()
+    return predicted[predicted.forest == number].sort_values("id").prediction.to_numpy()
+
+
+def root_splits(forests) -> list[np.ndarray]:
+    """The cell on which each tree of each forest splits first."""
+    cells = [[] for _ in forests.settings]
+    for grove, piece in zip(Grove.plant(*forests.settings), sorted(forests.pieces.collect()), strict=True):
+        cells[grove.forest].extend(Nodes.from_bytes(piece.structure, piece.sums).split_cell[: grove.n_trees])
+    return list(map(np.array, cells))
 
 
 def exhaustive_tree(features: np.ndarray, targets: np.ndarray, depth: int) -> np.ndarray:
@@ -63,14 +76,14 @@ def exhaustive_tree(features: np.ndarray, targets: np.ndarray, depth: int) -> np
 
 def test_a_regression_tree_equals_the_exhaustive_one(df, grid, points):
     features = pd.get_dummies(points[["size", "noise", "colour"]]).to_numpy(float)
-    (tree,) = grow_forests(df, "id", "y", grid, [ONE_TREE])
+    tree = grow_forests(df, "id", "y", grid, [ONE_TREE])
     np.testing.assert_allclose(predictions(df, tree), exhaustive_tree(features, points[["y"]].to_numpy(), 3)[:, 0])
 
 
 def test_a_class_tree_equals_the_exhaustive_one_and_predicts_real_labels(df, grid, points):
     features, classes = pd.get_dummies(points[["size", "noise", "colour"]]).to_numpy(float), [1.0, 4.0, 4.5]
     labelled = df.withColumn("y", F.when(F.col("y") < 0, 1.0).when(F.col("y") < 1, 4.0).otherwise(4.5))
-    (tree,) = grow_forests(labelled, "id", "y", grid, [ONE_TREE], classes)
+    tree = grow_forests(labelled, "id", "y", grid, [ONE_TREE], classes)
     shares = exhaustive_tree(features, np.eye(3)[np.digitize(points.y, [0, 1])], 3)
     np.testing.assert_array_equal(predictions(df, tree), np.take(classes, shares.argmax(axis=1)))
 
@@ -82,22 +95,43 @@ def test_a_forest_differs_from_mllibs_about_as_much_as_two_of_those_do(df, grid)
     rival = RandomForestRegressor(labelCol="y", numTrees=60, maxDepth=4, minInstancesPerNode=5)
     models = [rival.setFeatureSubsetStrategy("3").setSeed(seed).fit(train) for seed in (1, 2000, 30_000)]
     theirs = np.array([[row.prediction for row in model.transform(holdout).collect()] for model in models])
-    ours = predictions(holdout, grow_forests(train, "id", "y", grid, [replace(SMALL_FOREST, candidates=3)])[0])
+    ours = predictions(holdout, grow_forests(train, "id", "y", grid, [replace(SMALL_FOREST, candidates=3)]))
     assert np.abs(ours - theirs).mean() < 1.5 * np.abs(np.roll(theirs, 1, axis=0) - theirs).mean()
 
 
-def test_a_forest_is_the_same_in_any_number_of_blocks_and_beside_any_other(df, grid):
-    (alone,) = grow_forests(df, "id", "y", grid, [SMALL_FOREST])
-    both = [replace(SMALL_FOREST, seed=1), SMALL_FOREST]
-    other, again = grow_forests(df.repartition(5), "id", "y", grid, both, rows_per_block=30)
-    np.testing.assert_array_equal(predictions(df, alone), predictions(df, again))
-    assert (predictions(df, alone) != predictions(df, other)).any()
+@pytest.mark.parametrize("classes", [None, [-1.0, 0.0, 1.0]])
+def test_a_forest_is_the_same_wherever_its_nodes_are_split_and_beside_any_other(df, grid, monkeypatch, classes):
+    monkeypatch.setattr(training, "BRANCHES_PER_WAVE", 600)
+    df, deep = df.withColumn("y", F.signum("y")) if classes else df, ForestSettings(trees=30, candidates=3)
+    alone = grow_forests(df, "id", "y", grid, [deep], classes)
+    both = grow_forests(df.repartition(5), "id", "y", grid, [replace(deep, seed=1), deep], classes, rows_per_task=250)
+    for out_of_bag in (False, True):
+        expected = predictions(df, alone, out_of_bag=out_of_bag)
+        np.testing.assert_array_equal(predictions(df, both, 1, out_of_bag=out_of_bag), expected)
+    assert both.importances()[1] == pytest.approx(alone.importances()[0])
+    assert (predictions(df, alone) != predictions(df, both)).any()
+
+
+def test_a_tree_grows_as_deep_as_the_data_asks(spark):
+    # Each split can take only one level away from the others, so the tree is a chain.
+    df = spark.range(800).select("id", (F.col("id") % 80).cast("string").alias("kind"), (F.col("id") % 80).alias("y"))
+    settings = ForestSettings(trees=1, candidates="all", sampling="all")
+    tree = grow_forests(df, "id", "y", FeatureGrid.fit(df, [], ["kind"]), [settings])
+    np.testing.assert_array_equal(predictions(df, tree), np.arange(800) % 80)
+
+
+def test_a_saved_forest_predicts_the_same_in_any_number_of_lanes(spark, df, grid, tmp_path, monkeypatch):
+    forest, outputs = grow_forests(df, "id", "y", grid, [SMALL_FOREST]), OutputFolder(spark, str(tmp_path))
+    expected = predictions(df, forest)
+    forest.save(outputs, "forest")
+    monkeypatch.setattr("starcast.models.trees.forest.ROWS_PER_LANE", 200)
+    np.testing.assert_array_equal(predictions(df, Forests.load(outputs, "forest")), expected)
 
 
 def test_a_rows_own_label_never_reaches_its_out_of_bag_prediction(df, grid, points):
     changed = df.withColumn("y", F.when(F.col("id") == 0, 50.0).otherwise(F.col("y")))
     before, after = (
-        predictions(df, grow_forests(train, "id", "y", grid, [SMALL_FOREST])[0], out_of_bag=True)
+        predictions(df, grow_forests(train, "id", "y", grid, [SMALL_FOREST]), out_of_bag=True)
         for train in (df, changed)
     )
     assert before[0] == after[0] and (before != after).any()
@@ -106,18 +140,19 @@ def test_a_rows_own_label_never_reaches_its_out_of_bag_prediction(df, grid, poin
 
 def test_holding_out_a_fold_equals_leaving_its_rows_out(df, grid):
     folded = df.withColumn("fold", F.col("id") % 3)
-    (held,) = grow_forests(folded, "id", "y", grid, [replace(SMALL_FOREST, held_out_fold=1)])
-    (without,) = grow_forests(folded.where("fold <> 1"), "id", "y", grid, [SMALL_FOREST])
+    held = grow_forests(folded, "id", "y", grid, [replace(SMALL_FOREST, held_out_fold=1)])
+    without = grow_forests(folded.where("fold <> 1"), "id", "y", grid, [SMALL_FOREST])
     np.testing.assert_array_equal(predictions(folded, held), predictions(folded.where("fold = 1"), without))
 
 
 def test_importances_find_the_planted_features(df, grid):
-    forest, limited = grow_forests(df, "id", "y", grid, [SMALL_FOREST, replace(SMALL_FOREST, features=("noise",))])
+    forest = grow_forests(df, "id", "y", grid, [SMALL_FOREST])
+    limited = grow_forests(df, "id", "y", grid, [replace(SMALL_FOREST, features=("noise",))])
     base, permuted = permutation_errors(forest, df, "id", "y")
-    for scores in (forest.importances(), permuted):
+    for scores in (forest.importances()[0], permuted):
         assert sorted(scores, key=scores.get)[-2:] == ["colour=red", "size"]
     assert permuted["noise"] == pytest.approx(base, rel=0.05)
-    assert sum(forest.importances().values()) == pytest.approx(1) == limited.importances()["noise"]
+    assert sum(forest.importances()[0].values()) == pytest.approx(1) == limited.importances()[0]["noise"]
 
 
 def test_permutation_tests_give_many_valued_features_no_advantage(spark):
@@ -128,8 +163,8 @@ def test_permutation_tests_give_many_valued_features_no_advantage(spark):
     stumps = ForestSettings(trees=400, candidates=5, sampling="subsample", max_depth=1)
     grid = FeatureGrid.fit(useless, names, [])
     greedy, conditional = (
-        np.mean([grid.feature_of_cell[part.grove.split_cell[: part.grove.n_trees]] < 40 for part in forest.parts])
-        for forest in grow_forests(useless, "id", "y", grid, [stumps, replace(stumps, conditional=True)])
+        np.mean(grid.feature_of_cell[cells] < 40)
+        for cells in root_splits(grow_forests(useless, "id", "y", grid, [stumps, replace(stumps, conditional=True)]))
     )
     assert greedy > 0.7 and 0.35 < conditional < 0.65
 
@@ -140,10 +175,10 @@ def test_a_conditional_split_takes_the_most_correlated_feature_at_its_best_cut(s
     df = local_table(spark, zip(range(400), bump, trend, y), "id bigint, bump bigint, trend bigint, y double")
     grid, stump = FeatureGrid.fit(df, ["bump", "trend"], []), replace(ONE_TREE, max_depth=1)
     trees = grow_forests(df, "id", "y", grid, [stump, replace(stump, conditional=True)])
-    assert [grid.describe(tree.parts[0].grove.split_cell[0])[:2] for tree in trees] == [("bump", 4), ("trend", 12)]
+    assert [grid.describe(cells[0])[:2] for cells in root_splits(trees)] == [("bump", 4), ("trend", 12)]
 
 
-@pytest.mark.parametrize(("sampling", "mean", "most"), [("bootstrap", 1, 8), ("subsample", 0.632, 1)])
+@pytest.mark.parametrize(("sampling", "mean", "most"), [("bootstrap", 1, 12), ("subsample", 0.632, 1)])
 def test_samples_have_the_right_size_and_are_independent(sampling, mean, most):
     times = Grove.plant(ForestSettings(sampling=sampling))[0].times_drawn(scramble(np.arange(40_000, dtype=np.uint64)))
     assert [times.mean(), (times > 0).mean()] == pytest.approx([mean, 0.632], abs=0.005) and times.max() <= most
@@ -161,17 +196,32 @@ def test_pruning_keeps_a_weak_split_only_for_strong_ones_below_it(spark):
     a, b, noise = np.arange(400) % 2, np.arange(400) // 2 % 2, np.arange(400) // 4 % 5
     y = (a != b) + a / 32 + noise / 256
     df = local_table(spark, zip(range(400), a, b, noise, y), "id bigint, a bigint, b bigint, noise bigint, y double")
-    (tree,) = grow_forests(df, "id", "y", FeatureGrid.fit(df, ["a", "b", "noise"], []), [tree_settings(df, "y")])
-    nodes = rows(node_table(pruned(tree), df, "y").select("node_id", "split_feature"))
+    tree = RegressionTree.fit(df, "id", "y", FeatureGrid.fit(df, ["a", "b", "noise"], []))
+    nodes = rows(tree.node_table(df, "y").select("node_id", "split_feature"))
     assert nodes == [(1, "a"), (2, "b"), (3, "b"), (4, None), (5, None), (6, None), (7, None)]
 
 
+@pytest.mark.parametrize("rows_per_task", [500, 5000])
+def test_a_four_way_interaction_gives_the_full_tree(spark, rows_per_task):
+    bits = {f"bit{bit}": F.getbit("id", F.lit(bit)) for bit in range(4)}
+    df = spark.range(1600).withColumns(bits | {"y": F.bit_count(F.col("id") % 16) % 2})
+    tree = RegressionTree.fit(df, "id", "y", FeatureGrid.fit(df, list(bits), []), rows_per_task=rows_per_task)
+    assert sorted(tree.nodes) == list(range(1, 32)) and df.where(tree.prediction() != F.col("y")).isEmpty()
+
+
+def test_a_session_setting_chooses_the_bins(spark):
+    session = spark.newSession()
+    session.conf.set(BINS_SETTING, "2000")
+    assert len(FeatureGrid.fit(session.range(1000), ["id"], []).cuts["id"]) == 999
+
+
 def test_the_level_forest_recovers_level_means_and_treats_unseen_like_the_first(spark):
     measured = [(number, "abc"[number % 3], 10.0 * (number % 3) + number % 2) for number in range(300)]
     train = local_table(spark, measured, "id int, kind string, y double")
     asked = local_table(spark, zip(["a", "b", "c", "new", None]), "kind string")
-    found = dict(impute_by_level(asked, train, "id", "y", "kind", ForestSettings(100, candidates=2)).collect())
+    forest = fit_by_level(train, "id", "y", "kind", ForestSettings(100, candidates=2))
+    found = dict(predict_by_level(asked, forest, "kind").collect())
     assert found == pytest.approx({"a": 0.5, "b": 10.5, "c": 20.5, "new": 0.5, None: 0.5}, abs=0.05)
     assert found["a"] == found["new"] == found[None]
-    untrained = impute_by_level(asked, train.limit(0), "id", "y", "kind", SMALL_FOREST)
+    untrained = predict_by_level(asked, fit_by_level(train.limit(0), "id", "y", "kind", SMALL_FOREST), "kind")
     assert {row.prediction for row in untrained.collect()} == {None}
