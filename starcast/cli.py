@@ -6,21 +6,31 @@ import logging
 from collections.abc import Sequence
 
 from starcast.catalogue import JOBS
+from starcast.plans.exchange.csv_deliveries import load_csv_folders
+from starcast.plans.forecasts.ratings import save_rating_model, score_with_saved_model
 from starcast.session import build_session
 from starcast.sources.outputs import OutputFolder
 
+COMMANDS = {"load-csv": load_csv_folders, "fit": save_rating_model, "score": score_with_saved_model}
+
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="starcast", description="Review analytics and rating forecasts on Spark.")
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="name every job and say what it does")
-    run = commands.add_parser("run", help="run one job")
+    common = argparse.ArgumentParser(add_help=False)
+    common.add_argument("--input", required=True, help="the folder of raw tables")
+    common.add_argument("--output", required=True, help="the folder for the result and all other outputs")
+    common.add_argument("--show", type=int, default=0, metavar="ROWS", help="print the first rows of the result")
+    common.add_argument("--master", help="the Spark master, if spark-submit does not set it")
+    common.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a session setting")
+    run = commands.add_parser("run", parents=[common], help="run one job")
     run.add_argument("job", choices=JOBS, metavar="JOB", help="a name from the list command")
-    run.add_argument("--input", required=True, help="the folder of raw Parquet tables")
-    run.add_argument("--output", required=True, help="the folder for the result and the job's other outputs")
     run.add_argument("--stage", help="run only this stage of resumable_preparation_run")
-    run.add_argument("--show", type=int, default=0, metavar="ROWS", help="print the first rows of the result")
-    run.add_argument("--master", help="the Spark master, if spark-submit does not set it")
+    commands.add_parser("load-csv", parents=[common], help="load one folder of CSV files per table")
+    commands.add_parser("fit", parents=[common], help="fit the rating model and save it in the output folder")
+    score = commands.add_parser("score", parents=[common], help="rate the unrated businesses with a saved model")
+    score.add_argument("--model", required=True, help="the output folder of the fit command")
     return parser
 
 
@@ -33,15 +43,16 @@ def main(arguments: Sequence[str] | None = None) -> None:
             print(f"{name:{width}}  {inspect.getdoc(job).splitlines()[0]}")
         return
 
-    job = JOBS[options.job]
-    parameters = inspect.signature(job).parameters
-    if options.stage and "stage" not in parameters:
+    job = COMMANDS.get(options.command) or JOBS[options.job]
+    parameters, given = inspect.signature(job).parameters, vars(options)
+    if given.get("stage") and "stage" not in parameters:
         parser.error(f"{options.job} has no stages")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("starcast").setLevel(logging.INFO)
-    spark = build_session(options.master)
-    extras = {"out_dir": options.output, "stage": options.stage}
+    spark = build_session(options.master, dict(setting.split("=", 1) for setting in options.conf))
+    extras = {"out_dir": options.output, "model_dir": given.get("model", options.output), "stage": given.get("stage")}
     result = job(spark, options.input, **{name: value for name, value in extras.items() if name in parameters})
-    stored = OutputFolder(spark, options.output).write_table(f"results/{options.job}", result)
-    if options.show:
-        stored.show(options.show)
+    if result is not None:
+        stored = OutputFolder(spark, options.output).write_table(f"results/{job.__name__}", result)
+        if options.show:
+            stored.show(options.show)

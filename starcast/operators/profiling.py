@@ -83,3 +83,34 @@ def apply_screening(df: DataFrame, verdicts: Sequence[ColumnVerdict]) -> DataFra
 def repeated_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The key values that occur more than once, with their ``count``."""
     return df.groupBy(*keys).count().where(F.col("count") > 1)
+
+
+def control_totals(df: DataFrame) -> DataFrame:
+    """Figures per column by which a loaded table can be checked against its source. NaN counts as null.
+
+    ``control_sum`` adds up the lengths of strings, the absolute values of finite numbers, or dates as days since 1970.
+    """
+    cells = []
+    for name, data_type in df.dtypes:
+        column = F.col(_quoted(name))
+        if data_type == "string":
+            amount = F.length(column)
+        elif data_type == "date":
+            amount = F.unix_date(column)
+        else:
+            # Adding zero turns a negative zero into the plain one.
+            column, size = F.when(~F.isnan(column), column + 0), F.abs(column.cast("double"))
+            amount = F.when(size < float("inf"), size)
+        cells.append(F.struct(column.cast("string").alias("value"), amount.cast("double").alias("amount")))
+    values = df.select(F.posexplode(F.array(cells)).alias("position", "cell")).groupBy("position", "cell.value")
+    counted = values.agg(F.count("*").alias("n"), F.sum("cell.amount").alias("amount"))
+    # A row of no weight keeps every column of an empty table in the result.
+    padding = df.sparkSession.range(len(cells)).selectExpr("int(id) AS position", "0L AS n", "0D AS amount")
+    totals = counted.unionByName(padding, allowMissingColumns=True).groupBy("position").agg(
+        F.sum("n").alias("n_rows"),
+        F.sum(F.when(F.isnull("value"), F.col("n"))).alias("n_null"),
+        F.count("value").alias("n_distinct"),
+        F.sum("amount").alias("control_sum"),
+    )
+    names, types = (F.lit(list(labels))[F.col("position")] for labels in zip(*df.dtypes))
+    return totals.select(names.alias("column_name"), types.alias("data_type"), *totals.columns[1:])

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starcast.operators.layout import spread_if_small
 from starcast.operators.tabulation import stack_labelled
 from starcast.sources.files import Location
+from starcast.sources.outputs import OutputFolder
 from starcast.sources.schemas import TABLES, ddl
 
 SOURCES = ("train", "test")
@@ -14,14 +15,18 @@ FILES_PER_BATCH = 1000
 
 
 class RawTables:
-    """Reads ``<folder>/<table>.parquet``, which may be one file or a folder of files."""
+    """Reads ``<folder>/<table>.parquet``, which may be one file or a folder of files.
+
+    Where that is absent, the folder may be the output of ``load_csv_folders``.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
 
     def path(self, table: str) -> str:
-        return f"{self.folder}/{table}.parquet"
+        plain, outputs = f"{self.folder}/{table}.parquet", OutputFolder(self.spark, self.folder)
+        return plain if Location(self.spark, plain).exists() or not outputs.has(table) else str(outputs.location(table))
 
     def read(self, table: str) -> DataFrame:
         """The declared columns of a table."""

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starcast.plans.exchange.csv_jobs import review_csv_export, review_csv_ingest
-from starcast.sources.csv_bodies import accepted, parse_bodies, read_bodies, rejected
+from starcast.sources.csv_bodies import accepted, parse_bodies, rejected
 from starcast.sources.csv_format import read_csv, write_csv
 from starcast.sources.schemas import BUSINESS, REVIEW
 from tests.support import plain
@@ -51,7 +51,8 @@ def test_files_on_storage_are_matched_by_header_name(spark, tmp_path):
     # Made-up files; the second ends inside a quoted field on purpose.
     (tmp_path / "a.csv").write_text(',id,size\n1,x,5\n2,"y\n""z""",6\n')
     (tmp_path / "b.csv").write_text(',size,id\n1,7,w\n2,8,"cut off')
-    parsed = parse_bodies(read_bodies(spark, str(tmp_path)), {"id": "string", "size": "int"}, "id")
+    files = spark.read.text(str(tmp_path), wholetext=True).selectExpr("_metadata.file_path", "value AS body")
+    parsed = parse_bodies(files, {"id": "string", "size": "int"}, "id")
     assert rows(accepted(parsed).select("id", "size")) == [("w", 7), ("x", 5), ('y\n"z"', 6)]
     assert [row.reason for row in rejected(parsed, "file_path").collect()] == ["unclosed quote"]
 

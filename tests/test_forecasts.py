@@ -4,7 +4,15 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from starcast.cli import main
+from starcast.models.review_classifier import ReviewClassifier
+from starcast.plans.forecasts import rating_model
+from starcast.plans.forecasts.ratings import score_with_saved_model
+from starcast.sources.outputs import OutputFolder
 from tests.support import plain
+from tests.support.made_up import write_tables
+
+SCORING_INPUTS = ("business_test", "review_test", "attributes_test", "tips", "sentiment_lexicon", "stop_words")
 
 
 @pytest.fixture
@@ -73,3 +81,77 @@ def test_least_squares_has_the_lowest_training_error_in_the_stack_experiment(job
     assert (plain_errors <= robust_errors).all() and (plain_errors <= found.train_mse["text_only", "none"]).all()
     assert found.train_mse.idxmin() == ("all", "ols")
     assert (found.holdout_mse < usable.stars.var()).all()
+
+
+def stack_design(inputs: pd.DataFrame) -> np.ndarray:
+    return plain.with_intercept(*[inputs[name].fillna(inputs.mean_pred) for name in rating_model.SIGNALS[1:]])
+
+
+def test_a_saved_model_gives_the_forecast_and_its_weights(job):
+    forecast, saved = (job(name).frame("business_id") for name in ("business_rating_forecast", "saved_model_scoring"))
+    pd.testing.assert_frame_equal(saved[forecast.columns], forecast)
+    np.testing.assert_allclose(saved.stars, stack_design(saved) @ saved[list(rating_model.WEIGHTS)].iloc[0])
+
+
+def test_scoring_fits_nothing_and_needs_no_rated_table_or_other_business(spark, job, tables, tmp_path, monkeypatch):
+    saved = job("saved_model_scoring")
+    monkeypatch.delattr(ReviewClassifier, "fit")
+    for name in ("fit_hours", "grow_rating_forest", "least_squares"):
+        monkeypatch.delattr(rating_model, name)
+    tables["business_test"] = tables["business_test"][::2]
+    folder = write_tables(tmp_path / "in", {name: tables[name] for name in SCORING_INPUTS})
+    main(["score", "--input", folder, "--model", str(saved.outputs.root), "--output", str(tmp_path / "out")])
+    result = OutputFolder(spark, str(tmp_path / "out")).read_table("results/score_with_saved_model")
+    scored = result.toArrow().to_pandas().set_index("business_id")
+    assert 0 < len(scored) < saved.table.num_rows
+    pd.testing.assert_frame_equal(scored, saved.frame("business_id").loc[scored.index])
+
+
+def test_a_missing_or_half_written_model_is_refused(spark, job, made_up, tmp_path, monkeypatch):
+    model = rating_model.RatingModel.load(job("saved_model_scoring").outputs)
+    monkeypatch.setattr(type(model.forest), "save", lambda *_: 1 / 0)
+    with pytest.raises(ZeroDivisionError):
+        model.save(OutputFolder(spark, str(tmp_path / "half")))
+    for folder in ("absent", "half"):
+        with pytest.raises(FileNotFoundError):
+            score_with_saved_model(spark, made_up, str(tmp_path / folder))
+
+
+def test_the_backtest_learns_from_the_train_side_alone(job, tables, tmp_path):
+    result = job("rating_forecast_backtest")
+    found, report = result.frame("business_id"), result.outputs.read_report("backtest_report")
+    train, holdout = found[found.split == "train"], found[found.split == "holdout"]
+    sides = job("business_holdout_split").frame("business_id").split
+    assert found.split.equals(sides[found.index])
+    weights, misses = np.linalg.lstsq(stack_design(train), train.stars)[0], holdout.prediction - holdout.stars
+    np.testing.assert_allclose(found.prediction, stack_design(found) @ weights)
+    assert report["stack"] == {"mse": pytest.approx((misses**2).mean()), "n": len(holdout)}
+    assert report["n_unpredicted"] == (sides == "holdout").sum() - len(holdout)
+    for row in tables["business_train"] + tables["review_train"]:
+        if row["business_id"] in holdout.index:
+            row["stars"] = 1
+    changed = job("rating_forecast_backtest", write_tables(tmp_path, tables)).frame("business_id")
+    pd.testing.assert_frame_equal(changed.drop(columns="stars"), found.drop(columns="stars"))
+
+
+@pytest.mark.parametrize("model", ["sentiment", "review_count"])
+def test_the_trained_stacks_match_dense_least_squares(job, model):
+    result = job("trained_stack_report")
+    found = result.frame("model", "term", "business_id").loc[model]
+    values, businesses = found.term_value.unstack("term"), found.loc["intercept"]
+    train = businesses.split == "train"
+
+    def unexplained(target: pd.Series, design: pd.DataFrame) -> pd.Series:
+        return target - design @ np.linalg.lstsq(design[train], target[train])[0]
+
+    residuals = unexplained(businesses.stars, values)
+    noise = (residuals[train] ** 2).sum() / (train.sum() - 3)
+    variances = noise * np.linalg.inv(values[train].T @ values[train]).diagonal()
+    for term, estimate, variance in zip(values, np.linalg.lstsq(values[train], businesses.stars[train])[0], variances):
+        own, others = found.loc[term], values.drop(columns=term)
+        expected = [residuals, unexplained(businesses.stars, others), unexplained(values[term], others)]
+        np.testing.assert_allclose(own[["residual", "stars_residual", "term_residual"]].T, expected, atol=1e-9)
+        np.testing.assert_allclose(own[["estimate", "std_error"]].iloc[0], [estimate, np.sqrt(variance)])
+    errors = job("stack_count_ablation").frame("variant", "method").loc[model, "ols"]
+    np.testing.assert_allclose((residuals**2).groupby(train).mean(), [errors.holdout_mse, errors.train_mse])
+    assert result.outputs.read_report("trained_stack_report")[model]["n"] == train.sum()
