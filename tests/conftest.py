@@ -14,6 +14,7 @@ from starcast.catalogue import JOBS
 from starcast.session import build_session
 from starcast.sources.outputs import OutputFolder
 from tests.support.made_up import make_tables, write_tables
+from tests.support.plans import PlanRecorder, faults
 
 
 @pytest.fixture(scope="session")
@@ -35,6 +36,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_root():
     """The folder that holds the sample tables at their three scales."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -52,11 +55,12 @@ def made_up(tmp_path_factory):
 
 @dataclass(frozen=True)
 class Result:
-    """What one run of a job returned and stored."""
+    """What one run of a job returned and stored, and the faults in all plans that it ran."""
 
     table: pa.Table
     plan: str
     outputs: OutputFolder
+    faults: list[str]
 
     def frame(self, *index: str) -> pd.DataFrame:
         frame = self.table.to_pandas()
@@ -67,15 +71,24 @@ class Result:
 
 
 @pytest.fixture(scope="session")
-def job(spark, made_up, tmp_path_factory):
+def recorder(spark):
+    with pytest.MonkeyPatch.context() as patch:
+        yield PlanRecorder(spark, patch)
+
+
+@pytest.fixture(scope="session")
+def job(spark, made_up, recorder, tmp_path_factory):
     """Runs a job by name, on the made-up tables unless told otherwise, and only once per session."""
 
     @cache
     def run(name: str, folder: str) -> Result:
         out_dir = str(tmp_path_factory.mktemp(name))
         stores = "out_dir" in inspect.signature(JOBS[name]).parameters
-        df = JOBS[name](spark, folder, out_dir) if stores else JOBS[name](spark, folder)
-        return Result(df.toArrow(), df._jdf.queryExecution().toString(), OutputFolder(spark, out_dir))
+        with recorder.recording() as plans:
+            df = JOBS[name](spark, folder, out_dir) if stores else JOBS[name](spark, folder)
+            table = df.toArrow()
+        found = [fault for plan in plans for fault in faults(plan)]
+        return Result(table, df._jdf.queryExecution().toString(), OutputFolder(spark, out_dir), found)
 
     return lambda name, folder=made_up: run(name, str(folder))
 

@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 
 from starcast.sources.schemas import CORE_ATTRIBUTES
-from tests.support.comparing import stated
+from tests.support.comparing import assert_same_table, stated
 from tests.support.made_up import write_tables
 
 KEY = ["source", "business_id"]
@@ -197,6 +197,12 @@ def test_importances_rank_every_feature_and_the_planted_ones_high(job, basic, at
     assert "review_count" in set(ranked.feature[:3])
 
 
+def test_the_state_joins_the_basic_features_in_the_ranking(job, basic):
+    ranked = job("state_permutation_importance").frame("rank_no")
+    assert sorted(ranked.feature) == sorted(indicator_matrix(basic, "state"))
+    assert "review_count" in set(ranked.feature[:3])
+
+
 def test_the_elimination_curve_halves_down_to_one_feature(job, basic):
     curve, p = job("feature_elimination_curve").frame("step"), indicator_matrix(basic).shape[1]
     assert curve.n_features.to_dict() == {step: p // 2**step for step in range(10) if p // 2**step}
@@ -220,3 +226,34 @@ def test_tree_nodes_describe_the_rows_that_reach_them(job, basic):
 
     errors = leaf_errors(1, basic.stars)
     assert len(nodes) == 2 * len(errors) - 1 and sum(errors) < 0.5 * nodes.n[1] * nodes.mse[1]
+
+
+def test_the_activity_ablation_repeats_the_forest_and_finds_a_planted_effect(job, tables, tmp_path):
+    both = job("tip_and_checkin_ablation").frame("variant", "business_id").loc["both"]
+    forest = job("business_forest_holdout").frame("business_id")
+    pd.testing.assert_frame_equal(both[forest.columns], forest)
+    tables["tips"] = [
+        tables["tips"][0] | {"business_id": business_id}
+        for business_id, stars in forest.stars.items()
+        for _ in range(int(2 * stars))
+    ]
+    planted = job("tip_and_checkin_ablation", write_tables(tmp_path, tables)).frame()
+    errors = planted.groupby("variant").holdout_mse.first()
+    np.testing.assert_allclose(errors, ((planted.prediction - planted.stars) ** 2).groupby(planted.variant).mean())
+    assert errors[["tips", "both"]].max() < 0.5 * errors[["neither", "checkins"]].min()
+
+
+def test_the_previews_hold_the_first_six_businesses(spark, job, made_up):
+    for name in ("business_train", "business_test"):
+        table = spark.read.parquet(f"{made_up}/{name}.parquet").replace(["", "NA"], None)
+        preview = job("raw_table_profile").outputs.read_csv(f"{name}_preview", table.schema)
+        assert_same_table(preview.toArrow(), table.toArrow().sort_by("row_id")[:6])
+
+
+def test_the_screened_table_has_the_kept_attributes_of_the_complete_rows(job, made_up):
+    result, raw = job("attribute_screening"), pd.read_parquet(f"{made_up}/attributes_train.parquet").set_index("row_id")
+    verdicts = result.frame("attribute")
+    screened = result.outputs.read_table("screened_attributes").toArrow().to_pandas().set_index("row_id")
+    assert set(screened) == set(verdicts.index[verdicts.verdict == "keep"])
+    assert len(screened) == verdicts.n_complete.max() and screened.fillna("").ne("").all(axis=None)
+    pd.testing.assert_frame_equal(screened, raw.loc[screened.index, screened.columns])
