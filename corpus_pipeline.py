@@ -1,6 +1,7 @@
 """From raw documents to packed training sequences: filter, clean, deduplicate, decontaminate and pack.
 
-Each stage takes the session, what the stage before it kept, and the folder of tables. All but the last return documents.
+Each stage takes the session, what the stage before it kept, and the folder of tables. All but the last return
+documents.
 """
 
 from pyspark.sql import DataFrame, SparkSession

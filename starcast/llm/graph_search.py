@@ -64,9 +64,8 @@ def _descend(state: DataFrame, graph: NeighbourGraph, blocks: DataFrame, width:
         measured = _measured(_by_block(reached, graph.n_blocks), blocks, graph.n_blocks, width)
         joined = state.join(measured.groupBy("search").agg(_nearest("beam", width).alias("nearer")), "search", "left")
         beam = F.slice(F.sort_array(F.concat("beam", F.coalesce("nearer", F.array()))), 1, width)
-        state = stored(
-            joined.select("search", "vector", beam.alias("beam"), F.array_except(beam["node"], "beam.node").alias("frontier"))
-        )
+        entered = F.array_except(beam["node"], "beam.node")
+        state = stored(joined.select("search", "vector", beam.alias("beam"), entered.alias("frontier")))
         if not state.agg(F.max(F.size("frontier"))).first()[0]:
             return state.drop("frontier")
 
@@ -86,9 +85,8 @@ def _packed_blocks(graph: NeighbourGraph) -> DataFrame:
     """Each block as one row of ``REQUEST_SCHEMA`` without a search, whose ``vector`` holds all its nodes' in order."""
     in_order = F.sort_array(F.collect_list(F.struct("node", "vector")))
     packed = graph.points.groupBy((F.col("node") % graph.n_blocks).alias("block")).agg(in_order.alias("points"))
-    return packed.selectExpr(
-        "block", "bigint(NULL) AS search", "double(NULL) AS radius", "flatten(points.vector) AS vector", "points.node AS nodes"
-    )
+    unasked = "bigint(NULL) AS search", "double(NULL) AS radius"
+    return packed.selectExpr("block", *unasked, "flatten(points.vector) AS vector", "points.node AS nodes")
 
 
 def _by_block(reached: DataFrame, n_blocks: int) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The corpus operators as jobs on a folder with the tables ``documents``, ``labels``, ``benchmark`` and ``embeddings``."""
+"""The corpus operators as jobs on the tables ``documents``, ``labels``, ``benchmark`` and ``embeddings``."""
 
 import logging
 

@@ -83,7 +83,11 @@ TEMPLATES = (
     *(
         (identifier, wording.format(name=name, version=version))
         for identifier, (name, version) in GNU_LICENSES.items()
-        for wording in (GNU_NOTICE, "This work is licensed under the {name}, version {version}.", "{name} Version {version}")
+        for wording in (
+            GNU_NOTICE,
+            "This work is licensed under the {name}, version {version}.",
+            "{name} Version {version}",
+        )
     ),
     *(
         (f"CC-{code}-4.0", wording.format(code=code, name=name))

@@ -1,8 +1,8 @@
 """The licence of every file: by its own notice, or else by the licence file of the nearest folder above it.
 
-Passages are compared with templates by the cosine of sparse TF-IDF vectors. Inverse frequencies come from the templates,
-so the words that tell licences apart weigh most, and a file's score does not depend on the other files. Everything here
-is a built-in Spark expression.
+Passages are compared with templates by the cosine of sparse TF-IDF vectors. Inverse frequencies come from the
+templates, so the words that tell licences apart weigh most, and a file's score does not depend on the other files.
+Everything here is a built-in Spark expression.
 """
 
 import math
@@ -65,11 +65,12 @@ def match_notices(files: DataFrame, templates: Sequence[tuple[str, str]], min_co
     cosine = F.round(F.sum(F.col("own_weight") * F.col("weight")), 9)
     scores = products.groupBy("doc_id", "passage", "template", "license").agg(cosine.alias("cosine"))
     best = F.min_by(F.struct("license", "cosine"), F.struct(F.col("license") == RESERVED, -F.col("cosine"), "license"))
-    return scores.where(F.col("cosine") >= min_cosine).groupBy("doc_id").agg(best.alias("best")).select("doc_id", "best.*")
+    matches = scores.where(F.col("cosine") >= min_cosine)
+    return matches.groupBy("doc_id").agg(best.alias("best")).select("doc_id", "best.*")
 
 
 def _passages(files: DataFrame) -> DataFrame:
-    """What may be a notice: a whole licence file, a comment header, and any paragraph, sentence or line on licensing."""
+    """What may be a notice: a whole licence file, a comment header, or a paragraph, sentence or line with a cue."""
     text = F.col("text")
     passages = F.concat(
         F.array(F.when(F.col("path").rlike(LICENSE_FILE), text), F.regexp_extract(text, HEADER, 0)),
@@ -97,7 +98,8 @@ def _template_terms(files: DataFrame, templates: Sequence[tuple[str, str]]) -> D
     counts = _term_frequencies(rows.select("template", "entry.*"), ["template", "license"])
     idf = 1 + F.log((1 + len(templates)) / (1 + F.count("*").over(Window.partitionBy("term"))))
     vectors = _normalised(counts.withColumn("idf", idf), F.col("tf") * F.col("idf"), ["template"])
-    return vectors.groupBy("term", "idf").agg(F.collect_list(F.struct("template", "license", "weight")).alias("postings"))
+    postings = F.collect_list(F.struct("template", "license", "weight"))
+    return vectors.groupBy("term", "idf").agg(postings.alias("postings"))
 
 
 def _nearest_license_files(own: DataFrame) -> DataFrame:

@@ -1,8 +1,9 @@
 """Removal of boilerplate lines, found as log templates in a parse tree of fixed depth (after He and others, 2017).
 
 The tree routes a line by its token count and then by its leading tokens. Within a leaf, a token is constant if it
-recurs at its position, and the other positions are variable fields. Counts take the place of a log parser's line-by-line
-updates, so the result does not depend on the order of the rows. Everything here is a built-in Spark expression.
+recurs at its position, and the other positions are variable fields. Counts take the place of a log parser's
+line-by-line updates, so the result does not depend on the order of the rows. Everything here is a built-in Spark
+expression.
 """
 
 from pyspark.sql import Column, DataFrame

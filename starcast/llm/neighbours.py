@@ -27,7 +27,8 @@ def nearest_neighbours(
     place = F.row_number().over(Window.partitionBy("vector").orderBy("vec_id"))
     # No query can have more than k + 1 copies of a vector among itself and its k nearest.
     first_copies = rows.withColumn("place", place).where(F.col("place") <= k + 1)
-    graph = build_graph(stored(first_copies.groupBy("vector").agg(F.collect_list("vec_id").alias("ids"))), max(degree, k))
+    distinct = stored(first_copies.groupBy("vector").agg(F.collect_list("vec_id").alias("ids")))
+    graph = build_graph(distinct, max(degree, k))
 
     queries = rows.where(is_query).withColumnRenamed("vec_id", "query_id")
     searches = stored(queries.groupBy("vector").agg(F.min("query_id").alias("search")))

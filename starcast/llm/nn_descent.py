@@ -58,7 +58,8 @@ def build_graph(vectors: DataFrame, degree: int = 32, settled_share: float = 0.1
         n_new = lists.agg(F.sum(F.size(F.array_remove("is_new", False)))).first()[0] or 0
         if n_new <= settled_share * n_nodes * degree:
             break
-    links = _circles(lists, degree, 0).groupBy(F.col("pivot").alias("node")).agg(F.collect_set("member").alias("neighbours"))
+    circles = _circles(lists, degree, 0).groupBy(F.col("pivot").alias("node"))
+    links = circles.agg(F.collect_set("member").alias("neighbours"))
     return NeighbourGraph(points, stored(links), n_nodes, n_blocks)
 
 
@@ -112,7 +113,8 @@ def _circle_meetings(circles: DataFrame, points: DataFrame, lists: DataFrame, n_
 def _seats(edges: pa.Table, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """One row per circle: its members as indexes into ``nodes``, padded with -1, and which of them are new to it."""
     distinct = edges.group_by(["pivot", "member"], use_threads=False).aggregate([("is_new", "any")])
-    pivots, members, fresh = map(np.asarray, distinct.sort_by([("pivot", "ascending"), ("member", "ascending")]).columns)
+    ordered = distinct.sort_by([("pivot", "ascending"), ("member", "ascending")])
+    pivots, members, fresh = map(np.asarray, ordered.columns)
     _, firsts, rows = np.unique(pivots, return_index=True, return_inverse=True)
     columns = np.arange(len(rows)) - firsts[rows]
     seats = np.full((len(firsts), columns.max() + 1), -1)
@@ -142,7 +144,9 @@ def _nearest_met(meetings: DataFrame, n_blocks: int, degree: int) -> DataFrame:
     return stored(blocks.applyInArrow(merge, LIST_SCHEMA))
 
 
-def _shortest(nodes: np.ndarray, others: np.ndarray, distances: np.ndarray, is_new: np.ndarray, degree: int) -> pa.Table:
+def _shortest(
+    nodes: np.ndarray, others: np.ndarray, distances: np.ndarray, is_new: np.ndarray, degree: int
+) -> pa.Table:
     """The ``degree`` nearest distinct others of each node. A link that is both known and new counts as known."""
     links = pa.table({"node": nodes, "other": others, "distance": distances, "is_new": is_new})
     distinct = links.group_by(["node", "other"], use_threads=False).aggregate([("distance", "min"), ("is_new", "all")])

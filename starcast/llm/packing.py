@@ -1,7 +1,8 @@
 """Best-fit packing of tokenized documents into training sequences.
 
 Pieces of one length are interchangeable, so best-fit decreasing runs on the histogram of lengths. Its plan depends on
-the sequence length and not on the size of the corpus. Each piece then takes a planned slot by its rank within its length.
+the sequence length and not on the size of the corpus. Each piece then takes a planned slot by its rank within its
+length.
 """
 
 from bisect import bisect_left, insort

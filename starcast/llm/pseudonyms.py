@@ -22,7 +22,7 @@ from starcast.operators.layout import spread_if_small
 DIGIT = "[0-9]"
 OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 MONTH = "(?:January|February|March|April|May|June|July|August|September|October|November|December)"
-SECRET_LABEL = r"""(?<=(?i:token|key|secret|password)["']? ?[=:] ?["']?)"""
+SECRET_LABEL = r"""(?=[\w-]{16})(?<=(?i:token|key|secret|password)["']? ?[=:] ?["']?)"""
 # The 73,049 days from 1900 to 2099, as two factors.
 FIRST_DAY, DAY_RADICES = date(1900, 1, 1), (17, 4297)
 # Social security areas run from 001 to 899 without 666, groups from 01 and serials from 0001.
@@ -193,5 +193,5 @@ KINDS = (
     Kind("date", rf"{MONTH} \d\d?, \d{{4}}", partial(_date, "MMMM d, yyyy")),
     Kind("phone", r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+1\d{10}", _north_american_phone),
     Kind("phone", r"\+[2-9](?:[ .()-]{0,2}\d){7,14}", _international_phone),
-    Kind("secret", r"(?=[\w-]*\d)[\w-]{16,256}", partial(_characters, SECRET_ALPHABETS), rf"(?=[\w-]{{16}}){SECRET_LABEL}"),
+    Kind("secret", r"(?=[\w-]*\d)[\w-]{16,256}", partial(_characters, SECRET_ALPHABETS), SECRET_LABEL),
 )

@@ -17,8 +17,8 @@ def score_quality(docs: DataFrame, trusted: DataFrame, prior: float | None = Non
     """``doc_id`` and ``score``, the chance that a document is as good as those whose ``doc_id`` is in ``trusted``.
 
     Only the text enters a score, and a null text is scored as an empty one. Null, repeated and unknown ids in
-    ``trusted`` change nothing. ``prior`` is the share of good documents; it is estimated unless given. If no document is
-    trusted, nothing speaks against any, and all score 1.
+    ``trusted`` change nothing. ``prior`` is the share of good documents; it is estimated unless given. If no document
+    is trusted, nothing speaks against any, and all score 1.
     """
     marks = trusted.select("doc_id", F.lit(True).alias("trusted")).distinct()
     rows = stored(style_features(texts_of(docs)).join(marks, "doc_id", "left").fillna({"trusted": False}))

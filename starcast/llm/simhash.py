@@ -107,7 +107,7 @@ def _shelved(distinct: DataFrame, radius: int, n_shelves: int) -> DataFrame:
         F.pmod(F.xxhash64(F.col("fingerprint").bitwiseAND(mask)), F.lit(n_shelves)) + number * n_shelves
         for number, mask in enumerate(masks.tolist())
     ]
-    return distinct.select("*", F.bit_count("fingerprint").alias("popcount"), F.explode(F.array(shelves)).alias("shelf"))
+    return distinct.withColumns({"popcount": F.bit_count("fingerprint"), "shelf": F.explode(F.array(shelves))})
 
 
 def _tile_links(left: pa.StructArray, right: pa.StructArray, radius: int) -> tuple[np.ndarray, np.ndarray]:

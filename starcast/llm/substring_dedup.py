@@ -38,7 +38,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13, hash_bits: int =
     spellings = _verified(stored(visits), texts, window)
     owners = spellings.groupBy("digest").agg(F.min("doc_id").alias("owner"))
     repeats = salted_join(spellings, owners, ["digest"], "inner").where(F.col("doc_id") > F.col("owner"))
-    spans = repeats.select("doc_id", F.explode("starts").alias("start"), (F.col("n_edges") + window - 1).alias("length"))
+    spans = repeats.withColumns({"start": F.explode("starts"), "length": F.col("n_edges") + window - 1})
     by_document = spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "length")).alias("spans"))
     return texts.join(by_document, "doc_id", "left").mapInArrow(_cut_spans, RESULT_SCHEMA)
 
