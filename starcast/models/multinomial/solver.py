@@ -58,7 +58,9 @@ class Solver:
     def __init__(self, rows: DataFrame, design: Design, typical_penalty: float, grouped: bool):
         self.rows, self.design, self.grouped = rows, design, grouped
         self.passes = 0
-        self._stiffness = max(typical_penalty, LEAST_STIFFNESS)
+        # Where many features share few directions, a step is spread thin, and the thresholds must be as much lower.
+        n_features, n_directions = design.directions.shape
+        self._stiffness = max(typical_penalty, LEAST_STIFFNESS) * max(1, n_features / n_directions / 2)
         self._hessian = design.null_curvatures
         self._compliance = 1 / (1 + self._hessian / self._stiffness)
 
@@ -120,10 +122,12 @@ class Solver:
             sizes = np.maximum(self._sizes(wanted), np.maximum(thresholds, np.finfo(np.float32).tiny))
             multipliers = wanted * (thresholds / sizes)
             solutions = wanted - multipliers
-        steps = self.design.reduced(solutions - points)
+        steps, gaps = self.design.reduced(solutions - points), self.design.reduced(smooth - solutions)
+        # A short step means little while the two halves of ADMM still disagree.
+        unrealised = np.vecdot(gaps, _times_symmetric(gaps, self._hessian))
         for number, (candidate, weighted_step) in enumerate(zip(candidates, _times_symmetric(steps, self._hessian))):
             candidate.solution, candidate.multipliers = solutions[number], multipliers[number]
-            candidate.promised_gain = float(steps[number] @ weighted_step) / 2
+            candidate.promised_gain = float(steps[number] @ weighted_step + unrealised[number]) / 2
             proposal = candidate.accelerator.propose(candidate.solution, steps[number], weighted_step)
             candidate.trial = proposal.astype(np.float32)
 
