@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from starcast.operators.layout import spread_if_small
 
-CHUNK_BYTES = 6 << 20
+CHUNK_BYTES = 4 << 20
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -31,7 +32,13 @@ def one_row_per_id(df: DataFrame, key: str = "doc_id", value: str = "text") -> D
 
 
 def texts_of(docs: DataFrame, key: str = "doc_id") -> DataFrame:
-    """Just ``key`` and ``text`` of each document. A null text becomes empty."""
+    """Just ``key`` and ``text`` of each document. A null text becomes empty.
+
+    Spark's Arrow batches suit short rows; of documents they take hundreds of megabytes outside the heap. So the
+    session's batch size is lowered here, unless it has been chosen.
+    """
+    if docs.sparkSession.conf.get(BATCH_BYTES_SETTING, None) is None:
+        docs.sparkSession.conf.set(BATCH_BYTES_SETTING, CHUNK_BYTES)
     texts = docs.select(F.col(key).cast("bigint"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     return spread_if_small(one_row_per_id(texts, key))
 
@@ -45,7 +52,8 @@ def single_spaced(text: Column) -> Column:
 def text_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Slices of whole rows with about ``CHUNK_BYTES`` of ``text``, which bounds the working memory of a task."""
     for batch in batches:
-        chunk_of_row = np.cumsum(pc.binary_length(batch["text"]).to_numpy()) // CHUNK_BYTES
+        lengths = pc.binary_length(batch["text"]).to_numpy()
+        chunk_of_row = (lengths.cumsum() - lengths) // CHUNK_BYTES
         _, firsts, sizes = np.unique(chunk_of_row, return_index=True, return_counts=True)
         for first, size in zip(firsts, sizes):
             yield batch.slice(first, size)
