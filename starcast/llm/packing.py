@@ -97,6 +97,16 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     )
 
 
+def assemble_sequences(packed: DataFrame) -> DataFrame:
+    """One row per ``sequence_id`` with its ``ids``, and the ``doc_ids`` and ``lengths`` of its pieces in order."""
+    in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
+    sequences = packed.groupBy("sequence_id").agg(in_order.alias("pieces"))
+    ids = F.aggregate("pieces.ids", F.lit(b""), lambda so_far, more: F.concat(so_far, more))
+    return sequences.select("sequence_id", ids, "pieces.doc_id", "pieces.length").toDF(
+        "sequence_id", "ids", "doc_ids", "lengths"
+    )
+
+
 def _ranked_within_length(rows: DataFrame, histogram: dict[int, int]) -> DataFrame:
     """Add a gapless ``rank`` from 0. A common length is dealt over salts, which are ranked apart and then lined up."""
     per_salt = sum(histogram.values()) // bucket_count(rows) + 1

@@ -54,7 +54,7 @@ def odd_rows():
         (1006, prose(1006, 30_000)),
         (1007, "x" * 20_000),
         (1008, "One"),
-        (1009, "no break   İstanbul. ΟΔΟΣ 日本語 🙂\r\nnul\x00 it's\n\n  two  spaces <|endoftext|> é."),
+        (1009, "no\u00a0break \u2003 İstanbul. ΟΔΟΣ 日本語 🙂\r\nnul\x00 it's\n\n  two  spaces <|endoftext|> e\u0301."),
         (-(2**63), prose(1010, 20)),
         (2**63 - 1, prose(1010, 20)),
     ]

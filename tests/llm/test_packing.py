@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from starcast.llm.jobs import PACKING_TOKENIZER
-from starcast.llm.packing import cut_into_pieces, pack_pieces, plan_slots
+from starcast.llm.packing import assemble_sequences, cut_into_pieces, pack_pieces, plan_slots
 from starcast.llm.tokenizing import TextEncoder, tokenizer_file
 from starcast.runtime import local_table, stored
 from tests.llm.conftest import by_the_rules, prose
@@ -72,5 +72,12 @@ def test_other_columns_are_carried_whatever_their_names(spark):
     assert rows(pack_pieces(pieces, 8)) == [(1, 0, 3, "a", None, 0, 5), (2, 0, 5, "b", "c", 0, 0)]
 
 
+def test_sequences_hold_their_pieces_in_order(spark):
+    listed = [(1, 0, 1, b"aaaa"), (2, 0, 2, b"bbbbBBBB"), (3, 0, 2, b"ccccCCCC")]
+    packed = pack_pieces(local_table(spark, listed, "doc_id bigint, piece int, length bigint, ids binary"), 5)
+    ((_, ids, doc_ids, lengths),) = rows(assemble_sequences(packed))
+    assert ids == b"".join(listed[doc_id - 1][3] for doc_id in doc_ids) and lengths == [2, 2, 1]
+
+
 def test_no_documents(documents):
     assert pack_pieces(cut_into_pieces(documents([]), TextEncoder(tokenizer_file(PACKING_TOKENIZER)), 8), 8).isEmpty()

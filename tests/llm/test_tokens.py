@@ -18,7 +18,7 @@ from starcast.llm.tokenizing import TextEncoder, tokenizer_file
 from tests.llm.conftest import by_the_rules, prose
 from tests.support.comparing import rows
 
-AWKWARD = [*" \n\t\r.,'!-|<1éİΣßx́ \u0085\x1c　日🙂", "  ", "'s", "'ll", "word", "<|endoftext|>"]
+AWKWARD = [*" \n\t\r.,'!-|<1éİΣßx\u0301\u00a0\u0085\x1c\u3000日🙂", "  ", "'s", "'ll", "word", "<|endoftext|>"]
 
 
 def library_ids(path: str, texts) -> list[list[int]]:
