@@ -10,6 +10,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Iterative jobs cycle through more distinct plans than the default of 100 compiled classes.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every Column costs several JVM calls per expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
