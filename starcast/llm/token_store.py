@@ -29,12 +29,13 @@ from pyspark.sql import functions as F
 
 from starcast.llm.corpus import text_chunks, texts_of
 from starcast.llm.tokenizing import ID_TYPE, TextEncoder
-from starcast.runtime import local_table, share
+from starcast.operators.joins import lookup
+from starcast.runtime import local_table, share, task_slots
 from starcast.sources.files import Location
 from starcast.sources.outputs import MANIFEST
 
 SHORT_TEXT_BYTES = 8192
-COMPRESSION_LEVEL = 3
+COMPRESSION_LEVEL = 2
 SKIPPABLE_FRAME = 0x184D2A50
 INDEX_SCHEMA = (
     "doc_id bigint, shard bigint, file string, byte_offset bigint, n_bytes bigint, token_offset bigint, n_tokens bigint"
@@ -46,6 +47,8 @@ class TokenStore:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, Location(spark, folder)
+        if not (self.folder / MANIFEST).exists():
+            raise FileNotFoundError(f"{folder} is no complete token store.")
         self.manifest = json.loads((self.folder / MANIFEST).read_text())
         self.dictionary = base64.b64decode(self.manifest["dictionary"])
         if hashlib.sha256(self.dictionary).hexdigest() != self.manifest["dictionary_sha256"]:
@@ -56,7 +59,7 @@ class TokenStore:
         sizes = self.manifest["shard_tokens"]
         rows = zip((shard for shard, _ in sizes), accumulate((size for _, size in sizes), initial=0))
         shards = local_table(self.spark, rows, "shard bigint, start bigint")
-        index = _read_index(self.spark, self.folder).join(F.broadcast(shards), "shard")
+        index = lookup(_read_index(self.spark, self.folder), shards, "shard", "inner")
         return index.withColumn("start", F.col("start") + F.col("token_offset"))
 
     def read(self, entries: DataFrame | None = None) -> DataFrame:
@@ -91,7 +94,7 @@ def write_token_store(
     encoder: TextEncoder,
     dictionary_bytes: int = 112_640,
     dictionary_documents: int = 2000,
-    text_bytes_per_shard: int = 32 << 20,
+    text_bytes_per_shard: int = 256 << 20,
 ) -> TokenStore:
     """Encode every whole text and write the ids to a new store. A null or empty text is just the end id.
 
@@ -126,7 +129,7 @@ def write_token_store(
                     token_offset += len(ids)
                 yield pa.record_batch(list(zip(*entries)), INDEX_SCHEMA.split()[::2])
 
-    n_shards = max(spark.sparkContext.defaultParallelism, (n_bytes or 0) // text_bytes_per_shard)
+    n_shards = max(task_slots(spark), (n_bytes or 0) // text_bytes_per_shard)
     ordered = texts.repartitionByRange(n_shards, "doc_id").sortWithinPartitions("doc_id")
     ordered.mapInArrow(write_shard, INDEX_SCHEMA).write.parquet(str(root / "index"))
     manifest = {

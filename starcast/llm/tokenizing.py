@@ -6,6 +6,8 @@ own pattern always cuts, and each worker hands it only the fragments that are ne
 
 import json
 import os
+import re
+from array import array
 from functools import cached_property
 from pathlib import Path
 
@@ -14,8 +16,8 @@ import pyarrow as pa
 from tokenizers import Tokenizer
 
 ID_TYPE = np.dtype("<u4")
-REMEMBERED_BYTES = 64 << 20
-FRAGMENTS_PER_CALL = 256
+REMEMBERED_BYTES = 192 << 20
+BYTES_PER_ENTRY = 130
 
 # The pattern and the normaliser of tokenizers that lower-case a text and drop its white space.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -27,7 +29,7 @@ WORD_NORMALISERS = [
 
 OTHER, LETTER, MARK, SPACE, NEWLINE, RARE_SPACE = range(6)
 # Letters up to Cyrillic are letters in every Unicode version, and no white space follows the ideographic space.
-LAST_LETTER, LAST_SPACE = "ӿ", "　"
+LAST_LETTER, LAST_SPACE = chr(0x4FF), chr(0x3000)
 
 
 def _kind(character: str) -> int:
@@ -55,7 +57,6 @@ class TextEncoder:
         tokenizer = Tokenizer.from_str(self.definition)
         self.largest_id = max(end_id, *tokenizer.get_vocab().values())
         self.by_fragments = _cuts_at_words(json.loads(tokenizer.to_str()))
-        self._forget()
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """The ids of each text."""
@@ -63,7 +64,7 @@ class TextEncoder:
             encodings = self._tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
             return [np.array([*encoding.ids, self.end_id], ID_TYPE) for encoding in encodings]
         fragments, ends = _fragments(texts)
-        ids = self._fragment_ids(fragments)
+        ids = self._memory.ids_of(fragments)
         id_ends = ids.offsets.to_numpy()[ends]
         return np.split(np.insert(ids.values.to_numpy(), id_ends, self.end_id), id_ends[:-1] + np.arange(1, len(texts)))
 
@@ -74,23 +75,43 @@ class TextEncoder:
         tokenizer.no_padding()
         return tokenizer
 
-    def _forget(self) -> None:
-        self._known, self._known_ids = pa.array([], pa.large_string()), pa.array([], pa.large_list(pa.uint32()))
-
-    def _fragment_ids(self, fragments: pa.Array) -> pa.Array:
-        if self._known.nbytes + self._known_ids.nbytes > REMEMBERED_BYTES:
-            self._forget()
-        n_known = len(self._known)
-        coded = pa.concat_arrays([self._known, fragments]).dictionary_encode()
-        firsts = range(n_known, len(coded.dictionary), FRAGMENTS_PER_CALL)
-        new_ids = [self._tokenize(coded.dictionary.slice(first, FRAGMENTS_PER_CALL).to_pylist()) for first in firsts]
-        self._known, self._known_ids = coded.dictionary, pa.concat_arrays([self._known_ids, *new_ids])
-        return self._known_ids.take(coded.indices[n_known:])
-
-    def _tokenize(self, fragments: list[str]) -> pa.Array:
-        encoding = self._tokenizer.encode(fragments, is_pretokenized=True, add_special_tokens=False)
-        offsets = np.searchsorted(encoding.word_ids, np.arange(len(fragments) + 1))
-        return pa.LargeListArray.from_arrays(offsets, pa.array(encoding.ids, pa.uint32()))
+    @cached_property
+    def _memory(self) -> "_FragmentMemory":
+        return _FragmentMemory(self._tokenizer)
+
+
+class _FragmentMemory(dict):
+    """The ids of the fragments met so far, both as bytes. It starts afresh when it outgrows ``REMEMBERED_BYTES``."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        self.tokenizer, self.model, self.n_bytes = tokenizer, tokenizer.model, 0
+        letters = "".join(map(chr, np.flatnonzero(KINDS == LETTER)))
+        normalise = tokenizer.normalizer.normalize_str if tokenizer.normalizer else str
+        self.plain_word = re.compile(f" ?[{letters}]+")
+        self.spellings = {
+            ord(character): "".join(part for part, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normalise(character)))
+            for character in f" {letters}"
+        }
+
+    def ids_of(self, fragments: pa.Array) -> pa.Array:
+        if self.n_bytes > REMEMBERED_BYTES:
+            self.clear()
+            self.n_bytes = 0
+        coded = fragments.dictionary_encode()
+        found = list(map(self.__getitem__, coded.dictionary.to_numpy(zero_copy_only=False)))
+        offsets = np.cumulative_sum(np.fromiter(map(len, found), np.int64), include_initial=True) // ID_TYPE.itemsize
+        return pa.LargeListArray.from_arrays(offsets, np.frombuffer(b"".join(found), np.uint32)).take(coded.indices)
+
+    def __missing__(self, fragment: bytes) -> bytes:
+        """A plain word is spelled letter by letter and never cut, so it can go straight to the tokenizer's model."""
+        text = fragment.decode()
+        if self.plain_word.fullmatch(text):
+            ids = [token.id for token in self.model.tokenize(text.translate(self.spellings))]
+        else:
+            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+        self[fragment] = packed = array("I", ids).tobytes()
+        self.n_bytes += BYTES_PER_ENTRY + len(fragment) + len(packed)
+        return packed
 
 
 def _cuts(text: str) -> np.ndarray:
@@ -115,8 +136,8 @@ def _fragments(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     is_edge[:-1][starts_character] = _cuts(data.decode())
     is_edge[0] = is_edge[text_ends] = True
     edges = np.flatnonzero(is_edge)
-    fragments = pa.LargeStringArray.from_buffers(len(edges) - 1, pa.py_buffer(edges), pa.py_buffer(data))
-    return fragments, np.searchsorted(edges, text_ends)
+    buffers = [None, pa.py_buffer(edges), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, buffers), np.searchsorted(edges, text_ends)
 
 
 def _cuts_at_words(definition: dict) -> bool:
@@ -130,8 +151,10 @@ def _cuts_at_words(definition: dict) -> bool:
             {"type": "Sequence", "pretokenizers": [words, byte_level | {"use_regex": False}]},
         ),
     ]
-    return (definition["normalizer"], definition["pre_tokenizer"]) in known_kinds and not any(
-        token["lstrip"] or token["rstrip"] or token["single_word"] or len(token["content"].split()) != 1
-        or _cuts(f"a{token['content']}").any()
-        for token in definition["added_tokens"]
-    )
+    is_known = (definition["normalizer"], definition["pre_tokenizer"]) in known_kinds
+    return is_known and not any(map(_spans_a_cut, definition["added_tokens"]))
+
+
+def _spans_a_cut(added_token: dict) -> bool:
+    looks_around = added_token["lstrip"] or added_token["rstrip"] or added_token["single_word"]
+    return looks_around or len(added_token["content"].split()) != 1 or _cuts("a" + added_token["content"]).any()
