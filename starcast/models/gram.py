@@ -7,20 +7,24 @@ features that occur together and not the number of rows.
 import math
 import operator
 import pickle
+from collections import defaultdict
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from starcast.models.sparse import SparseRows, sum_by_key
 from starcast.operators.summaries import SUMMARY_SCHEMA, conclude_topics, merge_topics, summarise, summary_row
-from starcast.runtime import checkpoint, shared_value
+from starcast.runtime import checkpoint, shared_value, task_slots
 
 TILE_SIDE = 256
 CELLS_PER_TASK = 2_000_000
+BANDS_PER_STRIP = 8
+TILE_SCHEMA = "weighting bigint, high bigint, low bigint, places binary, sums binary"
 
 RowWeights = Callable[[pa.RecordBatch, SparseRows], np.ndarray]
 
@@ -29,13 +33,12 @@ RowWeights = Callable[[pa.RecordBatch, SparseRows], np.ndarray]
 class Gram:
     """The occupied cells of the lower triangle, in square tiles, under one or more weightings of the rows.
 
-    The methods speak of the ``weighting`` and the ``columns`` that are chosen.
+    ``trace`` and ``times`` need a single weighting, which ``choose`` picks.
     """
 
     tiles: DataFrame
     n_bands: int
     columns: np.ndarray
-    weighting: int = 0
 
     @classmethod
     def of(cls, df: DataFrame, width: int, row_weights: RowWeights | None = None) -> "Gram":
@@ -66,51 +69,59 @@ class Gram:
                 for tile, *summary in zip(tiles, np.split(places, firsts[1:]), np.hsplit(sums, firsts[1:])):
                     yield summary_row(tile, TaskContext.get().partitionId(), summary)
 
-        tiles = merge_topics(df.mapInArrow(of_partition, SUMMARY_SCHEMA), sum_by_key)
-        return cls(checkpoint(tiles), n_bands, np.arange(width))
+        def by_weighting(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for row in (row for batch in batches for row in batch.to_pylist()):
+                (high, low), (places, sums) = divmod(row["topic"], n_bands), pickle.loads(row["summary"])
+                tile = {"high": high, "low": low, "places": places.astype("<i4").tobytes()}
+                split = [{"weighting": n, **tile, "sums": own.astype("<f8").tobytes()} for n, own in enumerate(sums)]
+                yield pa.RecordBatch.from_pylist(split)
+
+        merged = merge_topics(df.mapInArrow(of_partition, SUMMARY_SCHEMA), sum_by_key)
+        return cls(checkpoint(merged.mapInArrow(by_weighting, TILE_SCHEMA)), n_bands, np.arange(width))
 
     def choose(self, weighting: int, columns: list[int]) -> "Gram":
-        return replace(self, weighting=weighting, columns=self.columns[columns])
+        return Gram(self.tiles.where(F.col("weighting") == weighting), self.n_bands, self.columns[columns])
 
     def trace(self) -> float:
-        chosen, n_bands, weighting = self._in_bands(np.ones((len(self.columns), 1))), self.n_bands, self.weighting
+        chosen = self._in_bands(np.ones((len(self.columns), 1)))
 
         def of_batch(batch: pa.RecordBatch) -> float:
-            on_diagonal = ((band, tile) for band, other, tile in _dense_tiles(batch, n_bands) if band == other)
-            return sum(2 * tile[weighting].diagonal() @ chosen[band, :, 0] for band, tile in on_diagonal)
+            return sum(2 * tile.diagonal() @ chosen[band, :, 0] for band, _, tile in _dense_tiles(batch))
 
-        return float(summarise(self.tiles, of_batch, operator.add) or 0)
+        return float(summarise(self.tiles.where("high = low"), of_batch, operator.add) or 0)
 
     def times(self, matrix: np.ndarray) -> np.ndarray:
         """The product with a matrix that has one row per column."""
-        banded, n_bands, weighting = self._in_bands(matrix), self.n_bands, self.weighting
+        banded = self._in_bands(matrix)
         with shared_value(self.tiles.sparkSession, banded) as shared:
 
             def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 for batch in batches:
-                    for high, low, tile in _dense_tiles(batch, n_bands):
-                        own = tile[weighting] + tile[weighting].T if high == low else tile[weighting]
-                        yield summary_row(high, low, own @ shared.value[low])
+                    for high, low, tile in _dense_tiles(batch):
+                        yield summary_row(high, low, (tile + tile.T if high == low else tile) @ shared.value[low])
                         if high != low:
-                            yield summary_row(low, high, own.T @ shared.value[high])
+                            yield summary_row(low, high, tile.T @ shared.value[high])
 
             partial = self.tiles.mapInArrow(multiply, SUMMARY_SCHEMA)
-            bands = conclude_topics(partial, n_bands, operator.add, lambda _, band: band)
-        return np.vstack([bands.get(band, np.zeros_like(banded[0])) for band in range(n_bands)])[self.columns]
+            bands = conclude_topics(partial, self.n_bands, operator.add, lambda _, band: band)
+        return np.vstack([bands.get(band, np.zeros_like(banded[0])) for band in range(self.n_bands)])[self.columns]
 
     def along(self, basis: np.ndarray) -> dict[int, np.ndarray]:
         """``basis' G basis`` for every weighting, by its number."""
-        n_bands = self.n_bands
-        with shared_value(self.tiles.sparkSession, self._in_bands(basis)) as shared:
+        spark, n_strips = self.tiles.sparkSession, math.ceil(self.n_bands / BANDS_PER_STRIP)
+        with shared_value(spark, self._in_bands(basis)) as shared:
 
-            def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-                for batch in batches:
-                    for high, low, tile in _dense_tiles(batch, n_bands):
-                        for weighting, product in enumerate(tile.astype(shared.value.dtype) @ shared.value[low]):
-                            yield summary_row(weighting, high * (high + 1) // 2 + low, shared.value[high].T @ product)
+            def multiply(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
+                products = defaultdict(int)
+                for high, low, tile in _dense_tiles(table.sort_by([("high", "ascending"), ("low", "ascending")])):
+                    products[high] += tile.astype(shared.value.dtype) @ shared.value[low]
+                half = sum(shared.value[high].T @ product for high, product in products.items())
+                return pa.table(summary_row(key[0].as_py(), key[1].as_py(), half))
 
-            partial, n_tiles = self.tiles.mapInArrow(multiply, SUMMARY_SCHEMA), n_bands * (n_bands + 1) // 2
-            return conclude_topics(partial, n_tiles, operator.add, lambda _, half: half + half.T)
+            strips = self.tiles.withColumn("strip", F.floor(F.col("high") / BANDS_PER_STRIP))
+            groups = strips.repartition(task_slots(spark), "weighting", "strip").groupBy("weighting", "strip")
+            partial = groups.applyInArrow(multiply, SUMMARY_SCHEMA)
+            return conclude_topics(partial, n_strips, operator.add, lambda _, half: half + half.T)
 
     def _in_bands(self, matrix: np.ndarray) -> np.ndarray:
         padded = np.zeros((self.n_bands * TILE_SIDE, matrix.shape[1]), matrix.dtype)
@@ -118,12 +129,11 @@ class Gram:
         return padded.reshape(self.n_bands, TILE_SIDE, matrix.shape[1])
 
 
-def _dense_tiles(batch: pa.RecordBatch, n_bands: int) -> Iterator[tuple[int, int, np.ndarray]]:
+def _dense_tiles(rows: pa.RecordBatch | pa.Table) -> Iterator[tuple[int, int, np.ndarray]]:
     """Each tile's bands and cells. The diagonal is halved, so that the tiles and their transposes add up to X'X."""
-    for topic, summary in zip(batch["topic"].to_pylist(), batch["summary"]):
-        (high, low), (places, sums) = divmod(topic, n_bands), pickle.loads(summary.as_buffer())
-        cells = np.zeros((len(sums), TILE_SIDE**2))
-        cells[:, places] = sums
-        if high == low:
-            cells[:, :: TILE_SIDE + 1] /= 2
-        yield high, low, cells.reshape(-1, TILE_SIDE, TILE_SIDE)
+    for row in rows.to_pylist():
+        cells = np.zeros(TILE_SIDE**2)
+        cells[np.frombuffer(row["places"], "<i4")] = np.frombuffer(row["sums"], "<f8")
+        if row["high"] == row["low"]:
+            cells[:: TILE_SIDE + 1] /= 2
+        yield row["high"], row["low"], cells.reshape(TILE_SIDE, TILE_SIDE)

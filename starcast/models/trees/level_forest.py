@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from starcast.models.trees.grove import Grove, row_draw
 from starcast.models.trees.settings import ForestSettings
 from starcast.operators.joins import lookup
-from starcast.runtime import checkpoint
+from starcast.runtime import checkpoint, task_slots
 
 # Labels are summed as whole millionths and leaves as decimals. Those sums are exact, so the forest does not depend
 # on the order in which partitions are added.
@@ -35,7 +35,8 @@ def fit_by_level(train: DataFrame, key: str, label: str, factor: str, settings:
     rows = train.select(F.col(factor).alias("level"), F.col(label).cast("double").alias("label"), row_draw(key))
     # In ranges, a common level spans many tasks and yet each level is reported by as few as possible.
     totals = rows.repartitionByRange("level", "draw").mapInArrow(lambda own: _sample_totals(own, groves), TOTALS_SCHEMA)
-    leaves = checkpoint(totals.groupBy("tree").applyInArrow(lambda table: _leaves(settings, table), LEAF_SCHEMA))
+    trees = totals.repartition(task_slots(train.sparkSession), "tree").groupBy("tree")
+    leaves = checkpoint(trees.applyInArrow(lambda table: _leaves(settings, table), LEAF_SCHEMA))
     rest, value = F.col("rest").cast(EXACT), F.col("value").cast(EXACT)
     n_trees, all_rests = leaves.where(F.isnull("level")).agg(F.count(rest), F.sum(rest).cast("double")).first()
     mean = F.try_divide(F.sum(value - rest).cast("double") + F.lit(all_rests), F.lit(n_trees))

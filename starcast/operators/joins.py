@@ -54,7 +54,8 @@ def salted_join(
 
 def _measurable(df: DataFrame) -> DataFrame:
     """The estimate is far too high for aggregates and joins. Such a side is computed once, to measure and to join."""
-    return df if estimated_bytes(df) <= BROADCAST_FILE_BYTES else checkpoint(df)
+    is_bare_scan = df._jdf.queryExecution().optimizedPlan().children().isEmpty()
+    return df if is_bare_scan or estimated_bytes(df) <= BROADCAST_FILE_BYTES else checkpoint(df)
 
 
 def _value_bytes(value: Column, data_type: DataType) -> Column:
