@@ -7,17 +7,19 @@ own pattern always cuts, and each worker hands it only the fragments that are ne
 import json
 import os
 import re
-from array import array
 from functools import cached_property
+from itertools import batched
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 ID_TYPE = np.dtype("<u4")
-REMEMBERED_BYTES = 192 << 20
-BYTES_PER_ENTRY = 130
+REMEMBERED_BYTES = 40 << 20
+REMEMBERED = pa.schema({"fragment": pa.string(), "ids": pa.list_(pa.uint32())})
+TEXTS_AT_ONCE = 64
 
 # The pattern and the normaliser of tokenizers that lower-case a text and drop its white space.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -80,11 +82,11 @@ class TextEncoder:
         return _FragmentMemory(self._tokenizer)
 
 
-class _FragmentMemory(dict):
-    """The ids of the fragments met so far, both as bytes. It starts afresh when it outgrows ``REMEMBERED_BYTES``."""
+class _FragmentMemory:
+    """The ids of the fragments met so far, as a compact table. It starts afresh beyond ``REMEMBERED_BYTES``."""
 
     def __init__(self, tokenizer: Tokenizer):
-        self.tokenizer, self.model, self.n_bytes = tokenizer, tokenizer.model, 0
+        self.tokenizer, self.model, self.known = tokenizer, tokenizer.model, REMEMBERED.empty_table()
         letters = "".join(map(chr, np.flatnonzero(KINDS == LETTER)))
         normalise = tokenizer.normalizer.normalize_str if tokenizer.normalizer else str
         self.plain_word = re.compile(f" ?[{letters}]+")
@@ -94,24 +96,24 @@ class _FragmentMemory(dict):
         }
 
     def ids_of(self, fragments: pa.Array) -> pa.Array:
-        if self.n_bytes > REMEMBERED_BYTES:
-            self.clear()
-            self.n_bytes = 0
+        if self.known.nbytes > REMEMBERED_BYTES:
+            self.known = REMEMBERED.empty_table()
         coded = fragments.dictionary_encode()
-        found = list(map(self.__getitem__, coded.dictionary.to_numpy(zero_copy_only=False)))
-        offsets = np.cumulative_sum(np.fromiter(map(len, found), np.int64), include_initial=True) // ID_TYPE.itemsize
-        return pa.LargeListArray.from_arrays(offsets, np.frombuffer(b"".join(found), np.uint32)).take(coded.indices)
-
-    def __missing__(self, fragment: bytes) -> bytes:
+        distinct = coded.dictionary.cast(pa.string())
+        places = pc.index_in(self.known["fragment"], distinct)
+        met = places.drop_null().to_numpy()
+        unmet = np.delete(np.arange(len(distinct)), met)
+        new = distinct.take(unmet)
+        learnt = pa.table([new, list(map(self._tokenize, new.to_numpy(zero_copy_only=False)))], schema=REMEMBERED)
+        ids = pa.concat_arrays([*self.known["ids"].filter(places.is_valid()).chunks, *learnt["ids"].chunks])
+        self.known = pa.concat_tables([self.known, learnt])
+        return ids.take(np.argsort(np.append(met, unmet)).take(coded.indices))
+
+    def _tokenize(self, fragment: str) -> list[int]:
         """A plain word is spelled letter by letter and never cut, so it can go straight to the tokenizer's model."""
-        text = fragment.decode()
-        if self.plain_word.fullmatch(text):
-            ids = [token.id for token in self.model.tokenize(text.translate(self.spellings))]
-        else:
-            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
-        self[fragment] = packed = array("I", ids).tobytes()
-        self.n_bytes += BYTES_PER_ENTRY + len(fragment) + len(packed)
-        return packed
+        if self.plain_word.fullmatch(fragment):
+            return [token.id for token in self.model.tokenize(fragment.translate(self.spellings))]
+        return self.tokenizer.encode(fragment, add_special_tokens=False).ids
 
 
 def _cuts(text: str) -> np.ndarray:
@@ -133,11 +135,13 @@ def _fragments(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     data, text_ends = b"".join(encoded), np.cumsum([len(text) for text in encoded])
     starts_character = np.frombuffer(data, np.uint8) & 0xC0 != 0x80
     is_edge = np.zeros(len(data) + 1, bool)
-    is_edge[:-1][starts_character] = _cuts(data.decode())
+    is_edge[:-1][starts_character] = np.concatenate(
+        [_cuts(b"".join(some).decode()) for some in batched(encoded, TEXTS_AT_ONCE)]
+    )
     is_edge[0] = is_edge[text_ends] = True
     edges = np.flatnonzero(is_edge)
     buffers = [None, pa.py_buffer(edges), pa.py_buffer(data)]
-    return pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, buffers), np.searchsorted(edges, text_ends)
+    return pa.Array.from_buffers(pa.large_string(), len(edges) - 1, buffers), np.searchsorted(edges, text_ends)
 
 
 def _cuts_at_words(definition: dict) -> bool:
