@@ -8,9 +8,12 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from starcast.operators.joins import ROWS_PER_SALT, salted_join
 from starcast.operators.layout import spread_if_small
+from starcast.runtime import task_slots
 
 CHUNK_BYTES = 4 << 20
+FEWEST_ROWS_PER_SALT = 1000
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
@@ -43,6 +46,12 @@ def texts_of(docs: DataFrame, key: str = "doc_id") -> DataFrame:
     return spread_if_small(one_row_per_id(texts, key))
 
 
+def even_join(facts: DataFrame, dimension: DataFrame, keys: list[str]) -> DataFrame:
+    """An inner join of stored ``facts`` that salts every key with more rows than a task's fair share of them."""
+    fair_share = facts.count() // task_slots(facts.sparkSession)
+    return salted_join(facts, dimension, keys, "inner", min(max(fair_share, FEWEST_ROWS_PER_SALT), ROWS_PER_SALT))
+
+
 def single_spaced(text: Column) -> Column:
     """The words of a text joined by one space. Only ASCII white space parts words."""
     irregular = text.contains("  ") | text.rlike(r"[\t-\r]")

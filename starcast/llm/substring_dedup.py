@@ -16,9 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starcast.llm.corpus import text_chunks, texts_of
+from starcast.llm.corpus import even_join, text_chunks, texts_of
 from starcast.llm.kmer_walks import HASH_BITS, STRETCH, repeated_walks
-from starcast.operators.joins import salted_join
 from starcast.runtime import stored
 
 SPELLING_SCHEMA = "doc_id bigint, path bigint, n_edges bigint, digest binary, starts array<bigint>"
@@ -37,7 +36,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13, hash_bits: int =
     visits = path_visits(stored(repeated_walks(texts, window, hash_bits)))
     spellings = _verified(stored(visits), texts, window)
     owners = spellings.groupBy("digest").agg(F.min("doc_id").alias("owner"))
-    repeats = salted_join(spellings, owners, ["digest"], "inner").where(F.col("doc_id") > F.col("owner"))
+    repeats = even_join(spellings, owners, ["digest"]).where(F.col("doc_id") > F.col("owner"))
     spans = repeats.withColumns({"start": F.explode("starts"), "length": F.col("n_edges") + window - 1})
     by_document = spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "length")).alias("spans"))
     return texts.join(by_document, "doc_id", "left").mapInArrow(_cut_spans, RESULT_SCHEMA)
@@ -51,7 +50,7 @@ def path_visits(walks: DataFrame) -> DataFrame:
     ends = walks.select(*stretch, F.explode(F.array(entry, leaving)).alias("junction")).distinct()
     junctions = ends.groupBy(stretch).agg(F.sort_array(F.collect_list("junction")).alias("junctions"))
     crossed = F.sequence(F.array_position("junctions", entry), F.array_position("junctions", leaving) - 1)
-    steps = salted_join(walks, junctions, stretch, "inner").withColumn("step", F.explode(crossed))
+    steps = even_join(walks, junctions, stretch).withColumn("step", F.explode(crossed))
     first, last = F.get("junctions", F.col("step") - 1), F.get("junctions", "step")
     copies = steps.select(
         "doc_id",
