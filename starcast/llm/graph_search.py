@@ -66,7 +66,7 @@ def _descend(state: DataFrame, graph: NeighbourGraph, blocks: DataFrame, width:
         beam = F.slice(F.sort_array(F.concat("beam", F.coalesce("nearer", F.array()))), 1, width)
         entered = F.array_except(beam["node"], "beam.node")
         state = stored(joined.select("search", "vector", beam.alias("beam"), entered.alias("frontier")))
-        if not state.agg(F.max(F.size("frontier"))).first()[0]:
+        if state.where(F.size("frontier") > 0).isEmpty():
             return state.drop("frontier")
 
 

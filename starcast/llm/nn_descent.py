@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starcast.operators.joins import salted_join
+from starcast.functions.arrays import as_matrix
 from starcast.runtime import stored
 
 BLOCK_BYTES = 128 << 20
@@ -70,7 +70,7 @@ def _first_meetings(points: DataFrame, n_nodes: int, degree: int) -> DataFrame:
 
     def meet(table: pa.Table) -> pa.Table:
         table = table.sort_by("node")
-        nodes, distances = table["node"].to_numpy(), _squared_distances(_matrix(table["vector"]))
+        nodes, distances = table["node"].to_numpy(), _squared_distances(as_matrix(table["vector"]))
         np.fill_diagonal(distances, np.inf)
         nearest = np.argsort(distances, axis=1)[:, : min(degree, len(nodes) - 1)]
         rows, columns = np.repeat(np.arange(len(nodes)), nearest.shape[1]), nearest.ravel()
@@ -94,12 +94,13 @@ def _circle_meetings(circles: DataFrame, points: DataFrame, lists: DataFrame, n_
     radii = lists.select("node", F.get("distances", degree - 1).alias("radius"))
     known = points.select("node", "vector").join(radii, "node", "left").fillna({"radius": float("inf")})
     wanted = circles.select(F.col("block").alias("wanted_by"), F.col("member").alias("node")).distinct()
-    fetched = salted_join(wanted, known, ["node"], "inner")
+    # Even a hub is asked for only once per block, so this join has no hot key.
+    fetched = wanted.join(known, "node")
 
     def meet(edges: pa.Table, members: pa.Table) -> pa.Table:
         members = members.sort_by("node")
-        nodes, vectors, radius = members["node"].to_numpy(), _matrix(members["vector"]), members["radius"].to_numpy()
-        seats, is_new = _seats(edges, nodes)
+        nodes, radius = members["node"].to_numpy(), members["radius"].to_numpy()
+        vectors, (seats, is_new) = as_matrix(members["vector"]), _seats(edges, nodes)
         found = [
             _improvements(seats[first:][:PIVOTS_AT_ONCE], is_new[first:][:PIVOTS_AT_ONCE], vectors, radius)
             for first in range(0, len(seats), PIVOTS_AT_ONCE)
@@ -163,13 +164,9 @@ def _list_table(sorted_nodes: np.ndarray, *entries: np.ndarray) -> pa.Table:
     return pa.table([sorted_nodes[firsts], *lists], LIST_SCHEMA.split()[::2])
 
 
-def _matrix(vectors: pa.ChunkedArray) -> np.ndarray:
-    return pc.list_flatten(vectors).to_numpy().reshape(len(vectors), -1).astype(np.float64)
-
-
 def _squared_distances(vectors: np.ndarray) -> np.ndarray:
     """Between the rows of a matrix, or of each in a stack. Centring on one row keeps small distances accurate."""
-    centred = vectors - vectors[..., :1, :]
+    centred = np.subtract(vectors, vectors[..., :1, :], dtype=np.float64)
     products = centred @ centred.mT
     squares = np.diagonal(products, axis1=-2, axis2=-1)
     return squares[..., None] + squares[..., None, :] - 2 * products
