@@ -29,11 +29,20 @@ def broadcast_if_small(df: DataFrame) -> DataFrame:
 
 
 def lookup(facts: DataFrame, dimension: DataFrame, key: str | list[str], how: str = "left") -> DataFrame:
-    """Join ``facts``, whose keys may be skewed, to a ``dimension`` with one row per key: by broadcast or by salts."""
+    """Join ``facts``, whose keys may be skewed, to a ``dimension`` with one row per key: by broadcast or by salts.
+
+    ``how`` may also be a semi or anti join. The keys of a stream cannot be counted beforehand, so it gets salts only
+    when it is joined batch by batch.
+    """
     keys, dimension = [key] if isinstance(key, str) else key, _measurable(dimension)
     if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), keys, how)
-    return salted_join(facts, dimension, keys, how)
+    if facts.isStreaming:
+        return facts.join(dimension, keys, how)
+    # Stored, or each further lookup on the result would triple the plan.
+    hot = checkpoint(_hot_keys(facts, keys, ROWS_PER_SALT))
+    # Facts such as words repeat whole. Their partition tells them apart, and it is the same in a retried task.
+    return _join_by_salts(facts.withColumn("_task", F.spark_partition_id()), dimension, keys, how, hot).drop("_task")
 
 
 def salted_join(
@@ -44,8 +53,11 @@ def salted_join(
     The facts of each hot key, null included, are dealt over as many salts as their number calls for, and only those
     keys' dimension rows are repeated. The facts are read twice, so a stream must do this batch by batch.
     """
+    return _join_by_salts(facts, dimension, keys, how, _hot_keys(facts, keys, rows_per_salt))
+
+
+def _join_by_salts(facts: DataFrame, dimension: DataFrame, keys: list[str], how: str, hot: DataFrame) -> DataFrame:
     row_hash, key_hash = F.xxhash64(*facts.columns), F.xxhash64(*keys)
-    hot = _hot_keys(facts, key_hash, rows_per_salt)
     facts, dimension = (_with_salt_count(side, key_hash, hot) for side in (facts, dimension))
     salted = facts.withColumn("_salt", F.pmod(row_hash, "_salts")).drop("_salts")
     repeated = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))).drop("_salts")
@@ -71,9 +83,9 @@ def _value_bytes(value: Column, data_type: DataType) -> Column:
     return size
 
 
-def _hot_keys(facts: DataFrame, key_hash: Column, rows_per_salt: int) -> DataFrame:
+def _hot_keys(facts: DataFrame, keys: list[str], rows_per_salt: int) -> DataFrame:
     """The commonest keys with their numbers of salts. No other key can exceed 1 / MAX_HOT_KEYS of the rows."""
-    counts = facts.groupBy(key_hash.alias("_hot_key")).count().where(F.col("count") > rows_per_salt)
+    counts = facts.groupBy(F.xxhash64(*keys).alias("_hot_key")).count().where(F.col("count") > rows_per_salt)
     commonest = counts.orderBy(F.desc("count"), "_hot_key").limit(MAX_HOT_KEYS)
     return commonest.select("_hot_key", F.ceil(F.col("count") / rows_per_salt).alias("_salts"))
 

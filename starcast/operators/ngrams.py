@@ -7,19 +7,19 @@ from pyspark.sql import functions as F
 
 from starcast.functions.missing import all_of
 from starcast.functions.text import sliding_windows
-from starcast.operators.joins import broadcast_if_small
+from starcast.operators.joins import lookup
 
 
 def without_stop_words(occurrences: DataFrame, stop_words: DataFrame) -> DataFrame:
     """The rows whose ``word`` is not a stop word."""
-    return occurrences.join(broadcast_if_small(stop_words.select("word")), "word", "left_anti")
+    return lookup(occurrences, stop_words.select("word"), "word", "left_anti")
 
 
 def _flag_listed(windows: DataFrame, slots: Sequence[str], word_list: DataFrame, flag: str) -> DataFrame:
     """Add ``<slot>_<flag>`` for each slot: null unless its word is in the list."""
-    listed = broadcast_if_small(word_list.select("word").distinct())
+    listed = word_list.select("word").distinct().withColumn("is_listed", F.lit(True))
     for slot in slots:
-        windows = windows.join(listed.toDF(f"{slot}_{flag}"), F.col(slot) == F.col(f"{slot}_{flag}"), "left")
+        windows = lookup(windows, listed.toDF(slot, f"{slot}_{flag}"), slot)
     return windows
 
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starcast.operators.joins import broadcast_if_small
+from starcast.operators.joins import lookup
 from starcast.operators.ngrams import without_stop_words
 
 
@@ -26,7 +26,7 @@ def mean_sentiment(documents: DataFrame, keys: Sequence[str], scores: DataFrame)
     """
     # The outer form keeps Spark from adding an emptiness filter that would tokenise every text a second time.
     occurrences = documents.select(*keys, F.explode_outer("words").alias("word"))
-    matched = occurrences.join(broadcast_if_small(scores), "word")
+    matched = lookup(occurrences, scores, "word", "inner")
     return matched.groupBy(*keys).agg(F.count("*").alias("n_matched"), F.avg("score").alias("sentiment"))
 
 
@@ -34,7 +34,7 @@ def text_statistics(documents: DataFrame, keys: Sequence[str], scores: DataFrame
     """Like ``mean_sentiment`` but for every key, and with its ``n_documents`` and ``n_words``. Works on streams."""
     occurrences = documents.select(*keys, F.posexplode_outer("words").alias("position", "word"))
     return (
-        occurrences.join(broadcast_if_small(scores), "word", "left")
+        lookup(occurrences, scores, "word")
         .groupBy(*keys)
         .agg(
             F.count_if(F.coalesce("position", F.lit(0)) == 0).alias("n_documents"),

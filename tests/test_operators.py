@@ -7,17 +7,17 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from starcast.operators import summaries
+from starcast.operators import joins, summaries
 from starcast.operators.businesses import require_one_row_each
 from starcast.operators.encoding import Scaling
 from starcast.operators.filling import fill_from_group
 from starcast.operators.joins import lookup, salted_join
 from starcast.operators.metrics import Confusion
-from starcast.operators.ngrams import term_counts
+from starcast.operators.ngrams import term_counts, without_stop_words
 from starcast.operators.ordering import number_rows, pair_by_position, running_totals
 from starcast.operators.quantiles import box_statistics, exact_median
 from starcast.operators.sampling import with_folds, with_split
-from starcast.operators.sentiment import mean_sentiment
+from starcast.operators.sentiment import mean_sentiment, text_statistics
 from starcast.operators.vocabulary import apply_stem_table
 from starcast.runtime import local_table
 from tests.support.comparing import rows
@@ -82,6 +82,37 @@ def test_a_salted_join_spreads_a_hot_key(spark, settings):
     assert max(count for _, count in joined.groupBy(F.spark_partition_id()).count().collect()) < 2000
 
 
+@pytest.fixture
+def nothing_fits_a_broadcast(settings, monkeypatch):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    monkeypatch.setattr(joins, "fits_broadcast", lambda df: False)
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 50)
+
+
+@pytest.mark.usefixtures("nothing_fits_a_broadcast")
+def test_a_lookup_spreads_rows_that_are_all_alike(spark):
+    facts = spark.range(8000, numPartitions=32).select((F.col("id") / 8000).cast("bigint").alias("key"))
+    joined = lookup(facts, spark.range(10).toDF("key"), "key")
+    sizes = [count for _, count in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert joined.columns == ["key"]
+    assert sum(sizes) == 8000 and max(sizes) < 3000
+
+
+@pytest.mark.usefixtures("nothing_fits_a_broadcast")
+def test_word_lists_may_be_too_large_to_broadcast(spark):
+    texts = [("b", "good good and hot soup".split())] * 200 + [("b", ["bad"]), ("c", ["soup"]), ("d", [])]
+    documents = local_table(spark, texts, "id string, words array<string>")
+    stop_words = local_table(spark, [("and",), ("and",), (None,)], "word string")
+    scores = local_table(spark, [("good", 3), ("bad", -3)], "word string, score int")
+    content = without_stop_words(documents.select(F.explode("words").alias("word")), stop_words)
+    assert rows(content.groupBy("word").count()) == [("bad", 1), ("good", 400), ("hot", 200), ("soup", 201)]
+    phrases = term_counts(documents.drop("id"), (1, 2), stop_words, scores)
+    assert rows(phrases) == [(1, "bad", 1), (1, "good", 400), (2, "good good", 200)]
+    assert rows(mean_sentiment(documents, ["id"], scores)) == [("b", 401, 1197 / 401)]
+    figures = rows(text_statistics(documents, ["id"], scores))
+    assert figures == [("b", 201, 1001, 401, 1197 / 401), ("c", 1, 1, 0, None), ("d", 1, 0, 0, None)]
+
+
 def test_gaps_are_filled_from_the_first_known_value_of_the_group(spark):
     places = [(1, "A", None), (2, "A", "North"), (3, "A", "South"), (4, "B", None), (5, None, None), (6, None, "East")]
     filled = fill_from_group(local_table(spark, places, "id int, zip string, hood string"), "hood", "zip", ["id"], "?")
