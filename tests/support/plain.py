@@ -10,7 +10,7 @@ from itertools import pairwise
 import numpy as np
 import regex
 
-from starcast.functions.stemming import stem_word
+from tests.support.porter import stem
 
 
 def words(text: str | None) -> list[str]:
@@ -22,7 +22,7 @@ def tokens(text: str | None) -> list[str]:
 
 
 def stems(text: str | None) -> list[str]:
-    return [stem_word(token) for token in tokens(text)]
+    return [stem(token) for token in tokens(text)]
 
 
 def sentiment_stems(lexicon: list[dict]) -> set[str]:
@@ -30,7 +30,7 @@ def sentiment_stems(lexicon: list[dict]) -> set[str]:
 
 
 def terms(text: str | None, kept: set[str] | None = None) -> Counter:
-    singles = [stem for stem in stems(text) if kept is None or stem in kept]
+    singles = [single for single in stems(text) if kept is None or single in kept]
     return Counter(singles + [" ".join(pair) for pair in pairwise(singles)])
 
 

@@ -1,7 +1,9 @@
 """Hand-worked cases for the Column expressions."""
 
 import math
+from itertools import product
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from starcast.functions.missing import is_finite, is_present
 from starcast.functions.ratings import vote_sign
 from starcast.functions.significance import student_p_value
 from starcast.functions.stemming import stem_word, stems
-from tests.support import plain
+from tests.support import plain, porter
 
 # Words and their stems under the published Porter2 rules, a few for each rule.
 STEMS = """
@@ -42,6 +44,26 @@ def evaluate(spark):
     return apply
 
 
+def test_the_step_by_step_stemmer_knows_the_listed_words():
+    listed = dict(pair.split(":") for pair in STEMS.split())
+    assert {word: porter.stem(word) for word in listed} == listed
+
+
+def test_both_stemmers_agree_on_every_word_of_the_reviews(sample_root):
+    texts = pd.read_parquet(sample_root / "sf0.1/review_train.parquet", columns=["text"]).text.dropna()
+    words = set(plain.tokens(" ".join(texts)))
+    assert len(words) > 1000
+    assert [word for word in words if stem_word(word) != porter.stem(word)] == []
+
+
+def test_both_stemmers_agree_on_every_suffix_after_roots_of_all_shapes():
+    roots = ["", *"a y b ay by ap yy hop box hopp toy fall real luxuri gener commun arsen analog adopt possess".split()]
+    suffixes = ["", *"e l y at bl iz".split(), *porter.STEP_2, *porter.STEP_3, *porter.STEP_4]
+    endings = ["", *"s 's s' us sses ies ied ed eed ing ly edly eedly ingly y e".split()]
+    words = set(map("".join, product(roots, suffixes, endings)))
+    assert [word for word in words if stem_word(word) != porter.stem(word)] == []
+
+
 def test_missing_values(evaluate):
     numbers = {1.5: True, -0.0: True, None: False, math.nan: False, math.inf: False, -math.inf: False}
     strings = {" ": True, "NA": True, "": False, None: False}
