@@ -25,26 +25,60 @@ MODELS = (
     "missing_hours_imputation",
     "reviewer_deviation_models",
 )
+HOLDOUT_FORESTS = ("business_forest_holdout", "subsampled_forest_ratings", "subsampled_forest_classes")
+TEXT_MODELS = (
+    "review_star_classifier",
+    "classifier_feature_weights",
+    "review_text_rating_rollup",
+    "holdout_business_predictions",
+    "tip_stack_forecast",
+)
+
+
+@pytest.fixture(scope="module")
+def run_on_sample(spark, job, sample_root):
+    def run(names):
+        results = concurrently(spark, *[partial(job, name, sample_root / "sf0.1") for name in names])
+        return {name: result.frame() for name, result in zip(names, results)}
+
+    return run
+
+
+@pytest.fixture(scope="module")
+def found(run_on_sample):
+    return run_on_sample(MODELS)
+
+
+@pytest.fixture(scope="module")
+def text_models(run_on_sample):
+    return run_on_sample(TEXT_MODELS)
+
+
+@pytest.fixture(scope="module")
+def lexicon(sample_root):
+    return pd.read_parquet(sample_root / "sf0.1/sentiment_lexicon.parquet").set_index("word").score
 
 
 @pytest.fixture(scope="module")
-def found(spark, job, sample_root):
-    results = concurrently(spark, *[partial(job, name, sample_root / "sf0.1") for name in MODELS])
-    return {name: result.frame() for name, result in zip(MODELS, results)}
+def tone(sample_root, lexicon):
+    """The mean lexicon score of the words in each unrated business's reviews."""
+    reviews = pd.read_parquet(sample_root / "sf0.1/review_test.parquet").set_index("business_id")
+    return reviews.text.fillna("").map(plain.tokens).explode().map(lexicon).groupby(level=0).mean()
 
 
 def error(rows: pd.DataFrame, guess, label: str = "stars") -> float:
     return ((guess - rows[label]) ** 2).mean()
 
 
+def class_correlation(cells: pd.DataFrame) -> float:
+    return np.corrcoef(cells.actual.repeat(cells.n), cells.predicted.repeat(cells.n))[0, 1]
+
+
 def sides(rows: pd.DataFrame) -> list[pd.DataFrame]:
     return [rows[rows.split == side] for side in ("train", "holdout")]
 
 
-def test_the_forecast_follows_the_tone_of_the_reviews(found, sample_root):
-    scores = pd.read_parquet(sample_root / "sf0.1/sentiment_lexicon.parquet").set_index("word").score
-    reviews = pd.read_parquet(sample_root / "sf0.1/review_test.parquet").set_index("business_id")
-    tone = reviews.text.fillna("").map(plain.tokens).explode().map(scores).groupby(level=0).mean()
+def test_the_forecast_follows_the_tone_of_the_reviews(found, tone):
     assert found["business_rating_forecast"].set_index("business_id").stars.corr(tone) > 0.5
 
 
@@ -59,6 +93,37 @@ def test_the_classifier_is_far_from_chance(found):
     assert found["trained_stack_report"].query("term == 'mean_pred'").t_value.min() > 10
 
 
+def test_the_classifier_beats_the_commonest_class(text_models):
+    labelled = text_models["review_star_classifier"].query("source == 'train' and 1 <= stars <= 5")
+    accuracy = (labelled.predicted_stars == labelled.stars).mean()
+    assert accuracy >= labelled.stars.value_counts(normalize=True).max() + 0.08
+
+
+def test_positive_words_pull_toward_five_stars(text_models, lexicon):
+    weights = text_models["classifier_feature_weights"].set_index("feature")
+    by_stem = lexicon.groupby(lambda word: " ".join(plain.stems(word))).mean()
+    assert (weights.w5 - weights.w1).corr(by_stem[~by_stem.index.str.contains(" ")]) > 0
+
+
+def test_rolled_up_reviews_predict_the_rating(text_models, tone):
+    _, holdout = sides(text_models["holdout_business_predictions"].dropna(subset="squared_error"))
+    assert holdout.squared_error.mean() < 0.75 * holdout.stars.var()
+    assert text_models["review_text_rating_rollup"].set_index("business_id").mean_pred.corr(tone) > 0.5
+
+
+def test_both_tip_stacks_rise_with_the_text_model(text_models):
+    forecast = text_models["tip_stack_forecast"]
+    assert (forecast[["ols_stars", "huber_stars"]].corrwith(forecast.mean_pred) > 0).all()
+
+
+def test_forests_carry_over_to_held_out_businesses(run_on_sample):
+    forests = run_on_sample(HOLDOUT_FORESTS)
+    for name, share in {"business_forest_holdout": 0.9, "subsampled_forest_ratings": 1}.items():
+        train, holdout = sides(forests[name])
+        assert error(holdout, holdout.prediction) < share * error(holdout, train.stars.mean())
+    assert class_correlation(forests["subsampled_forest_classes"]) > 0.2
+
+
 def test_forests_and_the_tree_beat_the_mean(found):
     compared, ablation = found["business_model_comparison"].query("model != 'lasso'"), found["tip_and_checkin_ablation"]
     out_of_bag, nodes = found["forest_out_of_bag_predictions"], found["rating_regression_tree"].set_index("node_id")
@@ -69,8 +134,7 @@ def test_forests_and_the_tree_beat_the_mean(found):
 
 
 def test_predicted_classes_go_with_the_actual_ones(found):
-    cells = found["forest_rating_classes"]
-    assert np.corrcoef(cells.actual.repeat(cells.n), cells.predicted.repeat(cells.n))[0, 1] > 0.2
+    assert class_correlation(found["forest_rating_classes"]) > 0.2
 
 
 def test_review_count_and_hours_matter(found):
