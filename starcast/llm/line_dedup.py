@@ -1,16 +1,18 @@
 """Removal of boilerplate lines, found as log templates in a parse tree of fixed depth (after He and others, 2017).
 
-The tree routes a line by its token count and then by its leading tokens. Within a leaf, a token is constant if it
-recurs at its position, and the other positions are variable fields. Counts take the place of a log parser's
-line-by-line updates, so the result does not depend on the order of the rows. Everything here is a built-in Spark
-expression.
+The tree routes a line by its token count and then by its leading tokens. Within a leaf, a line's template is made of
+those of its tokens that the largest shares of the lines have at the same position; the other positions are variable
+fields, however often their values recur. Counts take the place of a log parser's line-by-line updates, so the result
+does not depend on the order of the rows. Everything here is a built-in Spark expression.
 """
 
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starcast.llm.corpus import one_row_per_id, single_spaced, texts_of
-from starcast.operators.joins import salted_join
+from starcast.operators.joins import lookup, salted_join
 from starcast.runtime import stored
 
 WILDCARD = "<*>"
@@ -50,21 +52,95 @@ def remove_recurring_lines(
 def line_templates(texts: DataFrame, min_documents: int, leading_tokens: int, min_similarity: float) -> DataFrame:
     """``doc_id``, ``line_no`` and the hashes ``leaf`` and ``template`` of each line whose leaf is busy enough to recur.
 
-    Tokens with a digit all count as one token. A line is generalised if ``min_similarity`` of its tokens, and at least
-    one without a digit, are constant. Any other line is its own template.
+    Tokens with a digit all count as one token. The lines of a template agree on ``min_similarity`` of their tokens, and
+    on at least one without a digit. Any other line is its own template.
     """
     lines = stored(_routed_lines(texts, leading_tokens))
     busy_leaves = lines.groupBy("leaf").count().where(F.col("count") >= min_documents).select("leaf")
     candidates = stored(salted_join(lines, busy_leaves, ["leaf"], "inner"))
-    fields = stored(_fields(candidates, texts))
-    support = fields.groupBy("leaf", "field").agg(F.sum("n_docs").alias("support"))
-    constants = salted_join(fields, support.where(F.col("support") >= min_documents), ["leaf", "field"], "inner")
-    is_similar = (F.count("*") / F.max("n_tokens") >= min_similarity) & F.bool_or("is_word")
-    templates = constants.groupBy(WORDING).agg(F.when(is_similar, F.bit_xor("field")).alias("template"))
-    parsed = salted_join(candidates, templates.dropna(), WORDING, "left")
+    templates = _shared_templates(stored(_fields(candidates, texts)), min_documents, leading_tokens, min_similarity)
+    parsed = salted_join(candidates, templates, WORDING, "left")
     return parsed.select("doc_id", "line_no", "leaf", F.coalesce("template", "wording").alias("template"))
 
 
+def _shared_templates(fields: DataFrame, min_documents: int, leading_tokens: int, min_similarity: float) -> DataFrame:
+    """The ``template`` of each wording that shares one with enough lines.
+
+    Other lines of a leaf can make the values in a rare template's fields commoner than its fixed words. So the lines
+    that are left are counted again by themselves and searched more widely, until their leaf yields no further template.
+    """
+    found, proposed = [], stored(_by_commonest_tokens(_ranked(fields, min_documents, min_similarity)))
+    while True:
+        sizes = proposed.groupBy(TEMPLATE).agg((F.sum("n_docs") >= min_documents).alias("is_shared"))
+        judged = stored(salted_join(proposed, sizes, TEMPLATE, "inner"))
+        may_yield = F.bool_or("is_shared") if found else F.lit(True)
+        found.append(judged.where("is_shared").select(*WORDING, "template"))
+        n_left = F.sum(F.when(~F.col("is_shared"), F.col("n_docs")))
+        leaves = judged.groupBy("leaf").agg((may_yield & (n_left >= min_documents)).alias("is_open"))
+        open_leaves = stored(leaves.where("is_open").select("leaf"))
+        if open_leaves.isEmpty():
+            return reduce(DataFrame.union, found)
+        left = lookup(judged.where(~F.col("is_shared")), open_leaves, "leaf", "inner")
+        fields = left.select(*WORDING, "n_docs", "n_tokens", F.inline("ranked")).drop("rarity")
+        ranked = stored(_ranked(fields, min_documents, min_similarity))
+        proposed = stored(_by_best_run(ranked, min_documents, leading_tokens))
+
+
+def _ranked(fields: DataFrame, min_documents: int, min_similarity: float) -> DataFrame:
+    """Each wording with its recurring tokens ``ranked`` from the commonest, if it has the ``n_fixed`` of a template."""
+    support = fields.groupBy("leaf", "field").agg(F.sum("n_docs").alias("support"))
+    recurring = salted_join(fields, support.where(F.col("support") >= min_documents), ["leaf", "field"], "inner")
+    ranked = F.sort_array(F.collect_list(F.struct((-F.col("support")).alias("rarity"), "position", "field", "is_word")))
+    wordings = recurring.groupBy(*WORDING, "n_docs", "n_tokens").agg(ranked.alias("ranked"))
+    # Rounded first, because a product such as 0.28 * 25 comes out just above the whole number.
+    n_fixed = F.greatest(F.ceil(F.round(F.col("n_tokens") * min_similarity, 9)), F.lit(1)).cast("int")
+    is_similar = (F.size("ranked") >= n_fixed) & F.array_contains("ranked.is_word", True)
+    return wordings.where(is_similar).withColumn("n_fixed", n_fixed)
+
+
+def _by_commonest_tokens(wordings: DataFrame) -> DataFrame:
+    """The wordings with the ``template`` of their commonest word and their commonest other tokens."""
+    word = F.get(F.filter("ranked", lambda token: token["is_word"]), 0)["field"]
+    others = F.slice(F.array_remove(F.col("ranked.field"), word), 1, F.col("n_fixed") - 1)
+    return wordings.withColumn("template", word.bitwiseXOR(_combined(others)))
+
+
+def _by_best_run(wordings: DataFrame, min_documents: int, leading_tokens: int) -> DataFrame:
+    """The wordings with the most widely shared ``template`` of their leading tokens and a run of their other ones.
+
+    The fixed words of a template are about equally common, so they are neighbours in rank. Runs wrap around, and each
+    follows from the one before by exchanging a token, which keeps the work linear in the length of a line.
+    """
+    leading = F.filter("ranked", lambda token: token["position"] < leading_tokens)
+    rest = F.filter("ranked", lambda token: token["position"] >= leading_tokens)
+    parts = wordings.withColumns({"leading": leading, "rest": rest, "width": F.col("n_fixed") - F.size(leading)})
+    width, head = F.col("width"), F.slice("rest", 1, F.col("width"))
+    first = F.concat("leading", head)
+    entering = F.concat(F.slice("rest", width + 1, F.size("rest")), head)
+    exchanges = F.arrays_zip(F.col("rest").alias("old"), entering.alias("new"))
+    steps = parts.where(width > 0).select(
+        *WORDING,
+        "n_docs",
+        _combined(first["field"]).alias("first"),
+        F.size(F.array_remove(first["is_word"], False)).alias("n_words"),
+        F.slice(exchanges, 1, F.when(width < F.size("rest"), F.size("rest")).otherwise(1)).alias("exchanges"),
+    )
+    steps = steps.select(*WORDING, "n_docs", "first", "n_words", F.posexplode("exchanges").alias("step", "swap"))
+    so_far = Window.partitionBy(WORDING).orderBy("step").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    changes = F.bit_xor(F.col("swap.old.field").bitwiseXOR(F.col("swap.new.field"))).over(so_far)
+    gained = F.sum(F.col("swap.new.is_word").cast("int") - F.col("swap.old.is_word").cast("int")).over(so_far)
+    runs = steps.withColumns({"template": F.col("first").bitwiseXOR(changes), "n_words": F.col("n_words") + gained})
+    runs = stored(runs.where(F.col("n_words") > 0).select(*WORDING, "n_docs", "template"))
+    shared = runs.groupBy(TEMPLATE).agg(F.sum("n_docs").alias("support")).where(F.col("support") >= min_documents)
+    best = F.max(F.struct("support", "template"))["template"]
+    chosen = salted_join(runs, shared, TEMPLATE, "inner").groupBy(WORDING).agg(best.alias("template"))
+    return wordings.join(chosen, WORDING, "left").withColumn("template", F.coalesce("template", "wording"))
+
+
+def _combined(fields: Column) -> Column:
+    return F.aggregate(fields, F.lit(0).cast("bigint"), lambda so_far, field: so_far.bitwiseXOR(field))
+
+
 def _masked(line: Column) -> Column:
     return F.regexp_replace(line, TOKEN_WITH_DIGIT, WILDCARD)
 
@@ -92,6 +168,7 @@ def _fields(candidates: DataFrame, texts: DataFrame) -> DataFrame:
         *WORDING,
         "n_docs",
         "n_tokens",
+        "position",
         F.xxhash64("position", "token").alias("field"),
         (F.col("token") != WILDCARD).alias("is_word"),
     )

@@ -2,7 +2,11 @@
 
 import random
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
+from itertools import count, product
+
+import pytest
+from xxhash import xxh64_intdigest
 
 from starcast.llm.line_dedup import remove_recurring_lines
 from tests.llm.conftest import CLASHING, by_the_rules, prose
@@ -13,16 +17,39 @@ def plain_removal(texts: dict[int, str], min_documents: int) -> dict[int, str]:
         masked = ["<*>" if re.search("[0-9]", word) else word for word in words]
         return [((len(masked), *masked[:2]), position, word) for position, word in enumerate(masked)]
 
-    def template(words: tuple) -> tuple:
-        constants = tuple(field for field in fields(words) if support[field] >= min_documents)
-        is_similar = len(constants) / len(words) >= 0.7 and any(word != "<*>" for *_, word in constants)
-        return constants if is_similar else words
+    def proposals(words: tuple, support: Counter, widely: bool) -> set[frozenset]:
+        ranked = sorted((f for f in fields(words) if support[f] >= min_documents), key=lambda f: -support[f])
+        n_fixed = next(n for n in count() if n / len(words) >= 0.7)
+        unmasked = [field for field in ranked if field[2] != "<*>"]
+        if not unmasked or len(ranked) < n_fixed:
+            return set()
+        if not widely:
+            return {frozenset(list(dict.fromkeys([unmasked[0], *ranked]))[:n_fixed])}
+        runs = ((ranked[:2] + ranked[start:] + ranked[2:start])[:n_fixed] for start in range(2, len(ranked)))
+        return {frozenset(run) for run in runs if set(run) & set(unmasked)}
+
+    def tie_break(fixed: frozenset) -> int:
+        combined = 1 << 63
+        for _, position, word in fixed:
+            combined ^= xxh64_intdigest(word.encode(), xxh64_intdigest(position.to_bytes(4, "little"), 42))
+        return combined
 
     wordings = {(doc_id, tuple(line.split())) for doc_id, text in texts.items() for line in text.split("\n") if line}
-    support, holders = defaultdict(int), defaultdict(set)
-    for _, words in wordings:
-        for field in fields(words):
-            support[field] += 1
+    templates, holders = {}, defaultdict(set)
+    for number in count():
+        left = [words for _, words in wordings if words not in templates]
+        support = Counter(field for words in left for field in fields(words))
+        options = [proposals(words, support, number > 0) for words in left]
+        votes = Counter(option for own in options for option in own)
+        chosen = [max(own, key=lambda option: (votes[option], tie_break(option)), default=None) for own in options]
+        shared = {words: own for words, own in zip(left, chosen) if own and chosen.count(own) >= min_documents}
+        if number and not shared:
+            break
+        templates |= shared
+
+    def template(words: tuple) -> frozenset | tuple:
+        return templates.get(words, words)
+
     for doc_id, words in wordings:
         holders[template(words)].add(doc_id)
 
@@ -45,6 +72,21 @@ def test_templates_with_variable_fields_go_and_everything_else_stays(documents,
     assert all(row[name] == name for row in cleaned for name in CLASHING[1:])
 
 
+@pytest.mark.parametrize("n_documents", [1_000, 100_000])
+def test_fields_stay_variable_when_their_values_recur(documents, n_documents):
+    # The names, towns and bylines are made up for the test. All lines share one leaf, and one byline is rare.
+    draw, names = random.Random(0), ["".join(letters) for letters in product("abcdefghij", repeat=3)]
+    endings = ["on our sports page yesterday"] * 20 + ["in the news section today"] * (n_documents - 20)
+    bylines = [f"Posted by {draw.choice(names)} from {draw.choice(names)}ton {ending}" for ending in endings]
+    clean = [" ".join(["Posted by", *draw.choices(names, k=8)]) for _ in endings]
+    texts = [f"{byline}\n{line}" for byline, line in zip(bylines, clean)]
+    docs = documents(enumerate(texts)).select("doc_id", "text")
+    cleaned = dict(remove_recurring_lines(docs).select("doc_id", "text").collect())
+    n_bylines_left = sum(cleaned[doc_id] != line for doc_id, line in enumerate(clean))
+    assert n_bylines_left == 2
+    assert (cleaned[0], cleaned[20]) == (texts[0], texts[20])
+
+
 def test_random_lines_match_the_plain_version(documents):
     draw = random.Random(0)
 
