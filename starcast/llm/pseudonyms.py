@@ -22,7 +22,8 @@ from starcast.operators.layout import spread_if_small
 DIGIT = "[0-9]"
 OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 MONTH = "(?:January|February|March|April|May|June|July|August|September|October|November|December)"
-SECRET_LABEL = r"""(?=[\w-]{16})(?<=(?i:token|key|secret|password)["']? ?[=:] ?["']?)"""
+# The short look-behind spares most words the long one.
+SECRET_LABEL = r"""(?<=[=:] ?["']?)(?<=(?i:token|key|secret|password)["']? ?[=:] ?["']?)"""
 # The 73,049 days from 1900 to 2099, as two factors.
 FIRST_DAY, DAY_RADICES = date(1900, 1, 1), (17, 4297)
 # Social security areas run from 001 to 899 without 666, groups from 01 and serials from 0001.
@@ -42,21 +43,23 @@ class Kind(NamedTuple):
 
 
 def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
-    """The documents with every value of the ``KINDS`` in their ``text`` replaced, and the count ``n_pseudonyms``.
+    """The documents with labelled secrets and values of the ``KINDS`` replaced, and the count ``n_pseudonyms``.
 
     All other characters stay, and so do impossible dates and addresses. A null text stays null. Other columns are
     carried along. A value derived from ``key`` appears in query plans, so guard event logs like the key itself.
     """
     secret = hashlib.sha256(key.encode()).hexdigest()
-    pattern = r"(?<![\p{L}\p{N}])(?:" + "|".join(f"{kind.before}(?:{kind.pattern}){kind.after}" for kind in KINDS) + ")"
+    # A labelled secret is sought first, or one that starts like a card or a date would be matched only that far.
+    patterns = [_secret_pattern(), *(f"{kind.before}(?:{kind.pattern}){kind.after}" for kind in KINDS)]
+    pattern = r"(?<![\p{L}\p{N}])(?:" + "|".join(patterns) + ")"
     text = F.col("row.text")
 
     def pseudonym(value: Column) -> Column:
-        options = (
-            F.when(value.rlike(f"^(?:{kind.pattern})$"), kind.pseudonym(value, F.lit(f"{secret}|{kind.name}")))
-            for kind in KINDS
-        )
-        return F.coalesce(*options, value)
+        image = _characters(SECRET_ALPHABETS, value, F.lit(f"{secret}|secret"))
+        for kind in reversed(KINDS):
+            own = kind.pseudonym(value, F.lit(f"{secret}|{kind.name}"))
+            image = F.when(value.rlike(f"^(?:{kind.pattern})$"), own).otherwise(image)
+        return F.coalesce(image, value)
 
     rows = spread_if_small(one_row_per_id(docs)).select(F.struct("*").alias("row"))
     rows = rows.withColumn("values", F.when(text.rlike("[0-9@]"), _matches(text, pattern)))
@@ -67,6 +70,24 @@ def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
     return rows.select(result.alias("row")).select("row.*")
 
 
+def _secret_pattern() -> str:
+    """A labelled value of 16 or more characters with a digit, up to its closing quote or else to white space.
+
+    Punctuation at its end is left out, so that a secret has the same pseudonym before a comma or a full stop.
+    """
+
+    def run_of(character: str) -> str:
+        last = r"[\p{L}\p{N}_-]"
+        return rf"(?={character}{{16}})(?=(?:(?!\d){character})*+\d)(?:(?:(?!{last}){character})*+{last})++"
+
+    def quoted(quote: str) -> str:
+        character = rf"(?>\\[\\{quote}]|[^{quote}\n])"
+        return f"(?<={quote})(?={character}*+{quote}){run_of(character)}"
+
+    bare = r"""(?!["'])""" + run_of(r"""(?:[^\s"']|["'](?=[\p{L}\p{N}]))""")
+    return SECRET_LABEL + "(?:" + "|".join([quoted('"'), quoted("'"), bare]) + ")"
+
+
 def _matches(text: Column, pattern: str) -> Column:
     return F.regexp_extract_all(text, F.lit(pattern), 0)
 
@@ -171,7 +192,7 @@ def _characters(alphabets: tuple[str, ...], value: Column, key: Column) -> Colum
         symbols = F.zip_with(characters, own, lambda character, letters: F.position(F.lower(character), letters) - 1)
         return F.array_join(F.transform(permute(symbols, F.transform(own, F.length), key), written), "")
 
-    return bound(_matches(value, "."), lambda split: bound(F.transform(split, alphabet), partial(changed, split)))
+    return bound(_matches(value, "(?s)."), lambda split: bound(F.transform(split, alphabet), partial(changed, split)))
 
 
 def _email(value: Column, key: Column) -> Column:
@@ -193,5 +214,4 @@ KINDS = (
     Kind("date", rf"{MONTH} \d\d?, \d{{4}}", partial(_date, "MMMM d, yyyy")),
     Kind("phone", r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+1\d{10}", _north_american_phone),
     Kind("phone", r"\+[2-9](?:[ .()-]{0,2}\d){7,14}", _international_phone),
-    Kind("secret", r"(?=[\w-]*\d)[\w-]{16,256}", partial(_characters, SECRET_ALPHABETS), SECRET_LABEL),
 )
