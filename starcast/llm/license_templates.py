@@ -1,5 +1,11 @@
-"""The usual wordings of common licence notices, by SPDX identifier. Callers may pass a fuller list of their own."""
+"""Common licences' notices and full texts, by SPDX identifier. Callers may pass a fuller list of their own."""
 
+from importlib.resources import files
+
+FULL_TEXTS = {
+    name: (files("starcast.llm") / "license_texts" / f"{name}.txt").read_text(encoding="utf-8")
+    for name in ("Apache-2.0", "CC0-1.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0")
+}
 GNU_NOTICE = (
     "This program is free software: you can redistribute it and/or modify it under the terms of the {name} as "
     "published by the Free Software Foundation, either version {version} of the License, or (at your option) any later "
@@ -80,6 +86,7 @@ TEMPLATES = (
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
     ("CC0-1.0", "This work is dedicated to the public domain under CC0 1.0."),
     (RESERVED, "All rights reserved."),
+    *FULL_TEXTS.items(),
     *(
         (identifier, wording.format(name=name, version=version))
         for identifier, (name, version) in GNU_LICENSES.items()

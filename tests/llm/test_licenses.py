@@ -4,6 +4,7 @@ import math
 import re
 import textwrap
 from collections import Counter
+from pathlib import Path
 
 import pytest
 
@@ -61,6 +62,19 @@ def test_files_inherit_from_the_nearest_licence_file(files):
     assert rows(scanned) == [(*file[:2], *verdict) for file, verdict in tree.items()]
 
 
+def test_standard_licence_files_are_recognised_and_inherited(files):
+    listed, expected = [], []
+    for name in ("Apache-2.0", "CC0-1.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0"):
+        standard = (Path(wordings.__file__).parent / "license_texts" / f"{name}.txt").read_text(encoding="utf-8")
+        without_title_and_end = textwrap.fill(standard[300 : len(standard) * 4 // 5], 60)
+        for text in (standard, f"{OWNER}\n\n{standard}", without_title_and_end):
+            number = len(listed)
+            listed += [(number, f"{number}/LICENSE", text), (number + 1, f"{number}/src/a.c", "int a;")]
+            expected += [(number, name, None), (number + 1, name, number)]
+    scanned = rows(scan_licenses(files(listed)).select("doc_id", "license", "inherited_from"))
+    assert [row for row, wanted in zip(scanned, expected, strict=True) if row != wanted] == []
+
+
 def test_cosines_equal_those_of_dense_vectors(files):
     notices = [
         "This code is licensed under the GNU Lesser General Public License version 3",
