@@ -45,18 +45,20 @@ def grow_forests(
 ) -> Forests:
     """Grow one forest per settings, all in the same passes: of classes if these are given, else of means.
 
-    ``rows_per_task`` decides only where a node is split, not how. A forest without training rows predicts null.
+    A node goes to one task once it has at most ``rows_per_task`` rows and at most a task's share of the table. That
+    decides only where it is split, not how. A forest without training rows predicts null.
     """
     spark, groves = train.sparkSession, Grove.plant(*settings)
     n_classes, target = None, F.col(label).cast("double")
     if classes is not None:
         n_classes, target = len(classes), F.array_position(F.lit(list(classes)), F.col(label)) - 1
     rows = train.select(grid.cells(spark), row_draw(key), fold_of(train), target.alias("label"))
-    n_rows, grower = train.count(), _Grower(share(spark, grid), share(spark, groves), n_classes, rows_per_task)
-    if n_rows <= rows_per_task:
-        return Forests(settings, grid, classes, checkpoint(grower.whole_groves(rows)), n_rows, has_branches=False)
+    if not (n_rows := train.count()):
+        return Forests(settings, grid, classes, local_table(spark, [], PIECE_SCHEMA), n_rows, has_branches=False)
 
-    n_blocks = max(task_slots(spark), math.ceil(n_rows / rows_per_task))
+    n_blocks = max(task_slots(spark), math.ceil(n_rows / rows_per_task), 2)
+    sizes = math.ceil(n_rows / n_blocks), BRANCHES_PER_PIECE * rows_per_task
+    grower = _Grower(share(spark, grid), share(spark, groves), n_classes, *sizes)
     waves = batched(range(len(groves)), max(1, BRANCHES_PER_WAVE // (TREES_PER_GROVE * n_blocks)))
     dealt = rows.withColumn("task", F.pmod(F.hash("draw"), F.lit(n_blocks)))
     with cached(dealt.repartitionById(n_blocks, "task").sortWithinPartitions("draw")) as blocks:
@@ -70,19 +72,7 @@ class _Grower:
     groves: Broadcast
     n_classes: int | None
     rows_per_task: int
-
-    def whole_groves(self, rows: DataFrame) -> DataFrame:
-        """Where even the roots are small enough, the tasks divide the groves among them."""
-        n_tasks = min(task_slots(rows.sparkSession), len(self.groves.value))
-
-        def grow(task: int, table: pa.Table, block: RowBlock) -> Iterator[pa.RecordBatch]:
-            for number in range(task, len(self.groves.value), n_tasks):
-                grove = self.groves.value[number]
-                roots = grove.tree_salts, np.zeros(grove.n_trees, np.intp)
-                yield _piece_row(number, 0, grow_to_leaves(grove, self.grid.value, block, block.sample(grove), *roots))
-
-        copies = rows.withColumn("task", F.explode(F.sequence(F.lit(0), F.lit(n_tasks - 1))))
-        return self._by_block(copies.repartitionById(n_tasks, "task").sortWithinPartitions("draw"), grow, PIECE_SCHEMA)
+    rows_per_piece: int
 
     def crowns(self, blocks: DataFrame, n_blocks: int, wave: Sequence[int]) -> dict[int, Crown]:
         """For each level, tasks count their block, Spark merges the histograms by grove, and reducers pick splits."""
@@ -103,8 +93,9 @@ class _Grower:
 
     def pieces(self, blocks: DataFrame, crowns: dict[int, Crown]) -> DataFrame:
         """The crowns, and their branches as grown by the tasks that each branch's rows are shuffled to."""
+        n_waiting = sum(crown.nodes.sums[0, crown.branches].sum() for crown in crowns.values())
         for crown in crowns.values():
-            crown.hand_over(BRANCHES_PER_PIECE * self.rows_per_task)
+            crown.hand_over(min(self.rows_per_piece, int(n_waiting) // task_slots(blocks.sparkSession) + 1))
         shared = share(blocks.sparkSession, crowns)
         schema = StructType([*blocks.select(ROW_COLUMNS).schema, *StructType.fromDDL(BRANCH_COLUMNS)])
 

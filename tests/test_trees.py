@@ -112,6 +112,14 @@ def test_a_forest_is_the_same_wherever_its_nodes_are_split_and_beside_any_other(
     assert (predictions(df, alone) != predictions(df, both)).any()
 
 
+def test_the_top_of_a_small_tree_is_split_by_all_tasks_and_its_branches_are_dealt_out(df, grid, monkeypatch):
+    monkeypatch.setattr(training, "task_slots", lambda _: 4)
+    top, *below = sorted(grow_forests(df, "id", "y", grid, [replace(ONE_TREE, max_depth=6)]).pieces.collect())
+    assert len(below) > 1
+    crown = Nodes.from_bytes(top.structure, top.sums)
+    assert crown.sums[0, crown.split_cell < 0].max() <= df.count() / 4
+
+
 def test_a_tree_grows_as_deep_as_the_data_asks(spark):
     # Each split can take only one level away from the others, so the tree is a chain.
     df = spark.range(800).select("id", (F.col("id") % 80).cast("string").alias("kind"), (F.col("id") % 80).alias("y"))
