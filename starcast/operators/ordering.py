@@ -69,9 +69,16 @@ def running_totals(df: DataFrame, group: str, order: Sequence[Column | str], amo
     it fixes every row's ``BUCKET`` before the buckets are measured. The column stays, as a salt for later joins.
     """
     ranged = checkpoint(df.repartitionByRange(group, *order).withColumn(BUCKET, F.spark_partition_id()))
+    return running_totals_by_bucket(ranged, group, order, amounts)
+
+
+def running_totals_by_bucket(
+    bucketed: DataFrame, group: str, order: Sequence[Column | str], amounts: dict[str, Column]
+) -> DataFrame:
+    """As ``running_totals``, for stored rows with a ``BUCKET`` column that never falls along a group's ``order``."""
     whole_group = Window.partitionBy(group)
     so_far = Window.partitionBy(group, BUCKET).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    sizes = ranged.groupBy(group, BUCKET).agg(*[F.sum(amount).alias(name) for name, amount in amounts.items()])
+    sizes = bucketed.groupBy(group, BUCKET).agg(*[F.sum(amount).alias(name) for name, amount in amounts.items()])
     offsets = sizes.select(
         group,
         BUCKET,
@@ -81,4 +88,4 @@ def running_totals(df: DataFrame, group: str, order: Sequence[Column | str], amo
     running = {
         f"running_{name}": F.col(f"running_{name}") + F.sum(amount).over(so_far) for name, amount in amounts.items()
     }
-    return ranged.join(offsets, [group, BUCKET]).withColumns(running)
+    return bucketed.join(offsets, [group, BUCKET]).withColumns(running)
