@@ -21,6 +21,9 @@ JOBS = {
         jobs.token_store_export,
         jobs.sequence_packing,
         jobs.embedding_neighbours,
+        jobs.highest_inner_products,
+        jobs.contrastive_triplets,
+        jobs.shared_conversation_prefixes,
     )
 }
 

@@ -1,4 +1,4 @@
-"""The corpus operators as jobs on the tables ``documents``, ``labels``, ``benchmark`` and ``embeddings``."""
+"""The corpus operators as jobs on ``documents``, ``labels``, ``benchmark``, ``embeddings`` and ``conversations``."""
 
 import logging
 
@@ -7,9 +7,13 @@ from pyspark.sql import functions as F
 
 from starcast.llm.corpus import read_table, single_spaced
 from starcast.llm.decontamination import benchmark_overlaps
+from starcast.llm.exact_search import exact_top_k
+from starcast.llm.hard_negatives import mine_hard_negatives
+from starcast.llm.integer_vectors import quantised, sparse_form
 from starcast.llm.line_dedup import remove_recurring_lines
 from starcast.llm.neighbours import nearest_neighbours
 from starcast.llm.packing import cut_into_pieces, pack_pieces
+from starcast.llm.prefix_trie import prefix_trie
 from starcast.llm.pseudonyms import pseudonymise
 from starcast.llm.quality import score_quality
 from starcast.llm.simhash import simhash_groups
@@ -19,6 +23,7 @@ from starcast.llm.tokenizing import TextEncoder, tokenizer_file
 from starcast.runtime import scratch_folder, stored
 
 QUERY_EVERY = 100
+EXACT_QUERY_EVERY = 50
 MIN_QUALITY = 0.7
 SEQUENCE_TOKENS = 2048
 STORE_TOKENIZER = "byte_bpe_50k.json"
@@ -44,6 +49,22 @@ def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     return nearest_neighbours(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % QUERY_EVERY == 0)
 
 
+def highest_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exactly the five best matches, by integer inner product, of each embedding whose id is divisible by 50."""
+    rows = quantised(read_table(spark, data_dir, "embeddings")).select("vec_id", *sparse_form("vector"))
+    return exact_top_k(rows.where(F.col("vec_id") % EXACT_QUERY_EVERY == 0), rows)
+
+
+def contrastive_triplets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five positives, with three hard negatives each, for every embedding whose id is divisible by 50."""
+    return mine_hard_negatives(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % EXACT_QUERY_EVERY == 0)
+
+
+def shared_conversation_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct run of first turns, with the conversations that share it and the bytes saved below it."""
+    return prefix_trie(read_table(spark, data_dir, "conversations")).nodes.drop("node", "parent")
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's quality score and verdict, and whether its label was held out from learning."""
     scores = score_quality(read_table(spark, data_dir, "documents"), trusted_documents(spark, data_dir))

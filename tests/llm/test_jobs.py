@@ -16,6 +16,11 @@ from tests.support.plans import faults
 
 COLUMNS = {
     "embedding_neighbours": "query_id:bigint,rank:int,vec_id:bigint,score:double",
+    "highest_inner_products": "query_id:bigint,rank:int,vec_id:bigint,score:bigint",
+    "contrastive_triplets": "anchor_id:bigint,positive_id:bigint,rank:int,negative_id:bigint,positive_score:bigint,"
+    "negative_score:bigint",
+    "shared_conversation_prefixes": "conv_id:bigint,depth:bigint,parent_conv_id:bigint,n_convs:bigint,"
+    "n_children:bigint,n_leaves:bigint,saved_tokens:bigint",
     "document_quality": "doc_id:bigint,held_out:boolean,score:double,predicted:int",
     "repeated_passage_removal": "doc_id:bigint,n_words:bigint,n_removed:bigint,kept_sha256:string",
     "boilerplate_line_removal": "doc_id:bigint,text:string,n_lines_removed:int",
