@@ -1,5 +1,7 @@
 """Building Arrow columns of arrays inside vectorised functions."""
 
+import io
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -19,3 +21,39 @@ def with_items(lists: pa.ListArray, items: pa.Array) -> pa.ListArray:
     """The same lists with ``items`` in place of ``lists.values``, leaving out the null ones."""
     kept_before = np.cumulative_sum(items.is_valid().to_numpy(zero_copy_only=False), include_initial=True)
     return pa.ListArray.from_arrays(kept_before[lists.offsets.to_numpy()], items.drop_null())
+
+
+def as_binary_array(items: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
+    """Runs of numbers as raw bytes, which Spark copies whole where it would convert an array item by item."""
+    buffers = [None, pa.py_buffer((offsets * items.itemsize).astype(np.int32)), pa.py_buffer(items)]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
+
+
+def binary_items(runs: pa.BinaryArray, dtype: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers in an ``as_binary_array``, and how many each run has."""
+    _, offsets, data = runs.cast(pa.large_binary()).buffers()
+    offsets = np.frombuffer(offsets, np.int64)[runs.offset :][: len(runs) + 1] // dtype.itemsize
+    return np.frombuffer(data, dtype, offsets[-1])[offsets[0] :], np.diff(offsets)
+
+
+def distinct_rows(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct rows of an integer matrix in the order of their first appearance, and which of them each row is."""
+    row_type, cells = pa.binary(matrix.shape[1] * matrix.itemsize), pa.py_buffer(np.ascontiguousarray(matrix))
+    encoded = pa.Array.from_buffers(row_type, len(matrix), [None, cells]).dictionary_encode()
+    distinct, kinds = np.empty((len(encoded.dictionary), matrix.shape[1]), np.intp), encoded.indices.to_numpy()
+    distinct[kinds] = matrix
+    return distinct, kinds
+
+
+def packed(array: np.ndarray) -> bytes:
+    """An array of numbers in NumPy's file format, in a narrower type if that loses nothing."""
+    with np.errstate(over="ignore"):
+        narrower = (array.astype(kind) for kind in ([np.float32] if array.dtype.kind == "f" else [np.int16, np.int32]))
+        np.save(buffer := io.BytesIO(), next((copy for copy in narrower if np.array_equal(copy, array)), array))
+    return buffer.getvalue()
+
+
+def unpacked(data: bytes) -> np.ndarray:
+    """A ``packed`` array, with 64 bits per number."""
+    array = np.load(io.BytesIO(data))
+    return array.astype(np.float64 if array.dtype.kind == "f" else np.int64, copy=False)

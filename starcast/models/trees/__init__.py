@@ -1,7 +1,9 @@
 """Decision trees and forests of any depth, grown as in PLANET (Panda et al. 2009).
 
-Nodes too large for one task are split from histograms of row partitions. Every other node is sent its rows and grown to
-its leaves there. The finished trees are a distributed table, and rows are scored by being shuffled to it.
+The *crown* of a tree is split from histograms while the rows stay in their blocks (``crowns``). The *branches* below it
+are dealt into *plots*, one for each task. A row is sent to a plot once, with its branches in all the trees there
+(``routing``), and the task grows them to their leaves (``growth``). The finished trees are a distributed table, which
+is brought to the rows in waves, or else visited by the same routing (``scoring``).
 
 MLlib's forests cannot do what these jobs need: they end at depth 30, give no out-of-bag predictions, have no
 permutation-test splits or cost-complexity pruning, and draw samples that change with the partitioning.

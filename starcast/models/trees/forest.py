@@ -1,56 +1,58 @@
-"""Fitted forests as a distributed table of their pieces, and the scoring of rows against it."""
+"""Fitted forests, as a distributed table of their pieces."""
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from starcast.functions.arrays import as_matrix
 from starcast.models.trees.grid import NO_ROW, FeatureGrid
 from starcast.models.trees.grove import Grove, row_draw
-from starcast.models.trees.nodes import Nodes, Visits
+from starcast.models.trees.nodes import Nodes
+from starcast.models.trees.scoring import UNCHANGED, Ballot, cast_votes, walks_per_tree
 from starcast.models.trees.settings import ForestSettings
 from starcast.operators.encoding import collect_levels
 from starcast.operators.metrics import ratio
 from starcast.operators.summaries import summarise
-from starcast.runtime import checkpoint, local_table, share, task_slots
+from starcast.runtime import local_table, share, task_slots
 from starcast.sources.outputs import OutputFolder
 
-PIECE_SCHEMA = "grove bigint, piece bigint, structure binary, sums binary"
-ROWS_PER_LANE = 200_000
-# Leaf values are rounded to so many bits that their sums are exact, whatever the order in which Spark adds them.
-LEAF_BITS = 34
+# Scoring a row costs far more than Spark would guess from its size, so fewer rows per task are dealt out first.
+FEWEST_ROWS_IN_PLACE = 100_000
 
 
-def fold_of(df: DataFrame) -> Column:
-    return (F.col("fold") if "fold" in df.columns else F.lit(0)).alias("fold")
+def coded_rows(df: DataFrame, grid: FeatureGrid, key: str, keep: Sequence[str], *others: Column) -> DataFrame:
+    """Rows as trees see them: ``cells``, ``draw``, ``fold``, and a struct ``row`` of the key and ``keep``."""
+    identity, fold = F.struct(*dict.fromkeys([key, *keep])), F.col("fold") if "fold" in df.columns else F.lit(0)
+    return df.select(identity.alias("row"), grid.cells(df.sparkSession), row_draw(key), fold.alias("fold"), *others)
 
 
 @dataclass(frozen=True)
 class Forests:
-    """One forest for each of the ``settings``, on one grid. Only executors ever hold ``pieces``."""
+    """One forest for each of the ``settings``, on one grid, grown on ``n_rows`` rows in groves of ``grove_size``."""
 
     settings: Sequence[ForestSettings]
     grid: FeatureGrid
     classes: Sequence[float] | None
     pieces: DataFrame
     n_rows: int
-    has_branches: bool
+    grove_size: int
 
     @property
     def n_responses(self) -> int:
         return max(len(self.classes or ()), 1)
 
+    @property
+    def groves(self) -> list[Grove]:
+        return Grove.plant(*self.settings, size=self.grove_size)
+
     def importances(self) -> list[dict[str, float]]:
         """Per forest, each feature's share of the error that the splits removed; all 0 if no tree splits."""
         shared = share(self.pieces.sparkSession, self.grid.feature_of_cell)
-        owners, n_responses = [grove.forest for grove in Grove.plant(*self.settings)], self.n_responses
+        owners, n_responses = [grove.forest for grove in self.groves], self.n_responses
         shape = len(self.settings), len(self.grid.names)
 
         def of_batch(batch: pa.RecordBatch) -> np.ndarray:
@@ -72,36 +74,30 @@ class Forests:
         A prediction is the mean of the leaves' means, or the class with the highest mean share. If ``out_of_bag``, only
         the trees that never saw a row vote. A forest that held out a fold predicts only that fold.
         """
-        identity = F.struct(*dict.fromkeys([key, *keep])).alias("row")
-        coded = df.select(identity, self.grid.cells(df.sparkSession), row_draw(key), fold_of(df))
-        predicted = self.predict_cells(coded, df.count(), out_of_bag)
-        return predicted.select(*[f"row.{name}" for name in keep], "forest", "prediction", "n_trees")
-
-    def predict_cells(self, coded: DataFrame, n_rows: int, out_of_bag: bool) -> DataFrame:
-        """As ``predict``, for about ``n_rows`` rows of ``cells``, ``draw``, ``fold`` and an identifying ``row``."""
-        held_out = F.lit([settings.held_out_fold for settings in self.settings]).cast("array<int>")[F.col("forest")]
-        asked = coded.withColumn("forest", F.explode(F.sequence(F.lit(0), F.lit(len(self.settings) - 1))))
-        asked = asked.where(held_out.isNull() | (held_out == F.col("fold")))
-        if not self.n_rows:
-            return asked.selectExpr("row", "forest", "double(NULL) AS prediction", "0 AS n_trees")
-
-        owners = [grove.forest for grove in Grove.plant(*self.settings)]
-        firsts = F.lit(np.searchsorted(owners, range(len(self.settings) + 1)))
-        groves = F.sequence(firsts[F.col("forest")], firsts[F.col("forest") + 1] - 1)
-        sent = asked.withColumn("grove", F.explode(groves))
-        visitors = sent.selectExpr("row", "cells", "draw", "grove", "0L AS piece", "0L AS root")
-        votes = self._visit(visitors, self.pieces.where("piece = 0"), math.ceil(n_rows / ROWS_PER_LANE), out_of_bag)
-        if self.has_branches:
-            votes = checkpoint(votes)
-            onward = votes.where("piece > 0").select(*visitors.columns)
-            below = self._visit(onward, self.pieces.where("piece > 0"), math.ceil(n_rows / self.n_rows), out_of_bag)
-            votes = votes.where("piece = 0").union(below)
-        n_trees, *sums = [F.sum(f"vote{number}") for number in range(1 + self.n_responses)]
-        prediction = F.try_divide(sums[0], n_trees)
-        if self.classes is not None:
-            winner = F.array_position(F.array(sums), F.array_max(F.array(sums))).cast("int")
-            prediction = F.when(n_trees > 0, F.element_at(F.lit(list(self.classes)), winner))
-        return votes.groupBy("row", "forest").agg(prediction.alias("prediction"), n_trees.cast("int").alias("n_trees"))
+        rows, n_rows, slots = coded_rows(df, self.grid, key, keep), df.count(), task_slots(df.sparkSession)
+        rows = rows.repartition(slots) if n_rows < slots * FEWEST_ROWS_IN_PLACE else rows
+        votes = self.votes(rows, n_rows, out_of_bag)
+        figures = self.prediction().alias("prediction"), F.col("vote0").cast("int").alias("n_trees")
+        return votes.select(*[f"row.{name}" for name in keep], "forest", *figures)
+
+    def votes(self, rows: DataFrame, n_rows: int, out_of_bag: bool = False) -> DataFrame:
+        """What ``cast_votes`` gives for about ``n_rows`` of ``coded_rows``, which may have the cells of a ``donor``."""
+        ballot = Ballot(self.n_responses, out_of_bag)
+        if self.n_rows:
+            n_lanes = math.ceil(max(n_rows, 1) * walks_per_tree(rows.columns) / self.n_rows)
+            return cast_votes(rows, self.pieces, ballot, self.grid, self.groves, n_lanes)
+        folds = F.lit([settings.held_out_fold for settings in self.settings]).cast("array<int>")
+        asked = rows.select("*", F.posexplode(folds).alias("forest", "held_out")).where("nvl(held_out = fold, true)")
+        no_votes = [F.lit(0.0).alias(name) for name in ballot.columns]
+        return asked.select("row", "forest", F.lit(UNCHANGED).alias("feature"), *no_votes)
+
+    def prediction(self) -> Column:
+        """What the columns of ``votes`` predict; null if no tree voted."""
+        n_trees, *sums = [F.col(f"vote{number}") for number in range(1 + self.n_responses)]
+        if self.classes is None:
+            return F.try_divide(sums[0], n_trees)
+        winner = F.array_position(F.array(sums), F.array_max(F.array(sums))).cast("int")
+        return F.when(n_trees > 0, F.try_element_at(F.lit(list(self.classes)).cast("array<double>"), winner))
 
     def save(self, outputs: OutputFolder, name: str) -> None:
         levels = [(column, level) for column, values in self.grid.levels.items() for level in values]
@@ -114,72 +110,15 @@ class Forests:
             categorical=list(self.grid.levels),
             classes=self.classes,
             n_rows=self.n_rows,
-            has_branches=self.has_branches,
+            grove_size=self.grove_size,
         )
 
     @classmethod
     def load(cls, outputs: OutputFolder, name: str) -> "Forests":
         facts = outputs.manifest(name)
+        if "grove_size" not in facts:
+            raise ValueError(f"The forest {name} was saved in an older format; fit it again.")
         cuts = {column: np.array(values) for column, values in facts["cuts"].items()}
         grid = FeatureGrid(cuts, collect_levels(outputs.read_table(f"{name}_levels"), facts["categorical"]))
         settings = [ForestSettings(**fields) for fields in facts["settings"]]
-        return cls(settings, grid, facts["classes"], outputs.read_table(name), facts["n_rows"], facts["has_branches"])
-
-    def _visit(self, visitors: DataFrame, pieces: DataFrame, n_lanes: int, out_of_bag: bool) -> DataFrame:
-        """Shuffle rows to the pieces that they name. Returns their votes, as of piece 0, and where else they must go.
-
-        The visitors of a piece are dealt over lanes, each with a copy of it. The copy sorts first, so a task holds one
-        piece at a time and streams any number of rows past it.
-        """
-        spark, n_lanes, n_responses = visitors.sparkSession, max(n_lanes, 1), self.n_responses
-        shared = share(spark, (self.grid, Grove.plant(*self.settings)))
-        votes = ", ".join(f"vote{number} double" for number in range(1 + n_responses))
-        carried = ["row", "cells", "draw", "grove"] if self.has_branches else ["row"]
-        address = ["grove", "piece", "lane"]
-        together = visitors.withColumn("lane", F.pmod("draw", F.lit(n_lanes))).unionByName(
-            pieces.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(n_lanes - 1)))), allowMissingColumns=True
-        )
-        added = StructType.fromDDL(f"forest int, piece bigint, root bigint, {votes}")
-        schema = StructType([*together.select(carried).schema, *added])
-
-        def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            grid, groves = shared.value
-            for batch in batches:
-                for start, end in pairwise(sorted({0, *np.flatnonzero(batch["sums"].is_valid()), len(batch)})):
-                    if batch["sums"][start].is_valid:
-                        nodes = Nodes.from_bytes(batch["structure"][start].as_py(), batch["sums"][start].as_py())
-                        grove, start = groves[batch["grove"][start].as_py()], start + 1
-                    if len(part := batch[start:end]):
-                        rows, *columns = _walk(part, grid, grove, nodes, n_responses, out_of_bag)
-                        kept, forest = part.select(carried).take(rows), np.full(len(rows), grove.forest, np.int32)
-                        yield pa.record_batch([*kept.columns, forest, *columns], schema.names)
-
-        # A fixed width, because scoring a row costs far more than Spark would guess from its size.
-        n_tasks = task_slots(spark) * max(n_lanes, self.n_rows // ROWS_PER_LANE)
-        ordered = together.repartition(n_tasks, *address).sortWithinPartitions(*address, F.isnull("sums"))
-        return ordered.mapInArrow(score, schema)
-
-
-def _walk(
-    part: pa.RecordBatch, grid: FeatureGrid, grove: Grove, nodes: Nodes, n_responses: int, out_of_bag: bool
-) -> list[np.ndarray]:
-    """The columns row, piece, root and votes: one entry per row, and one more for each visit that leaves the piece."""
-    size = len(part)
-    if part["piece"][0].as_py():
-        visits = Visits(np.arange(size), part["root"].to_numpy(), np.ones(size))
-    elif out_of_bag:
-        visits = Visits.at_roots(grove.times_drawn(part["draw"].to_numpy()) == 0)
-    else:
-        visits = Visits.at_roots(np.ones((grove.n_trees, size)))
-    visits = nodes.descend(grid, as_matrix(part["cells"]), visits)
-    goes_on = nodes.split_cell[visits.nodes] < 0
-    ended, onward = visits.where(~goes_on), visits.where(goes_on)
-    sums = nodes.sums[: 1 + n_responses].take(ended.nodes, axis=1)
-    fractions, exponents = np.frexp(sums / np.maximum(sums[0], 1))
-    values = np.ldexp(np.rint(fractions * 2**LEAF_BITS), exponents - LEAF_BITS)
-    return [
-        np.append(np.arange(size), onward.rows),
-        np.pad(-nodes.split_cell[onward.nodes], (size, 0)),
-        np.pad(nodes.first_child[onward.nodes], (size, 0)),
-        *(np.bincount(ended.rows, value, size + len(onward.rows)).astype(np.float64) for value in values),
-    ]
+        return cls(settings, grid, facts["classes"], outputs.read_table(name), facts["n_rows"], facts["grove_size"])

@@ -69,6 +69,11 @@ class FeatureGrid:
         """-1 for ``NO_ROW``."""
         return np.searchsorted(self.first_cells, np.arange(self.n_cells), side="right") - 1
 
+    @cached_property
+    def lowest_of_cell(self) -> np.ndarray:
+        """The first cell of each cell's feature."""
+        return self.first_cells.take(self.feature_of_cell)
+
     @cached_property
     def _column_of_cell(self) -> np.ndarray:
         sizes = [len(cuts) + 1 for cuts in self.cuts.values()] + [len(levels) for levels in self.levels.values()]
@@ -104,14 +109,19 @@ class FeatureGrid:
 
         return bin_rows(*self.columns).alias("cells")
 
+    def is_among(self, names: Sequence[str] | None) -> np.ndarray:
+        """Whether each feature is one of these; None stands for all."""
+        return np.ones(len(self.names), bool) if names is None else np.isin(self.names, names)
+
+    def limited_to(self, names: Sequence[str] | None, cells: np.ndarray) -> np.ndarray:
+        """The cells, with ``NO_ROW`` in place of those of any other feature."""
+        is_kept = np.append(self.is_among(names), False).take(self.feature_of_cell)
+        return np.where(is_kept, np.arange(self.n_cells, dtype=cells.dtype), NO_ROW).take(cells)
+
     def matches(self, cells: np.ndarray, rows: np.ndarray, splits: np.ndarray) -> np.ndarray:
-        """Whether each of some rows matches its own split. A further last column may give a row a second level."""
-        starts = rows * cells.shape[1]
-        own = cells.take(starts + self._column_of_cell.take(splits))
-        matching = (own <= splits) & (own >= self.first_cells.take(self.feature_of_cell.take(splits)))
-        if cells.shape[1] > len(self.columns):
-            matching |= (cells.take(starts + len(self.columns)) == splits) & (splits != NO_ROW)
-        return matching
+        """Whether each of some rows matches its own split."""
+        own = cells.take(rows * cells.shape[1] + self._column_of_cell.take(splits))
+        return (own <= splits) & (own >= self.lowest_of_cell.take(splits))
 
 
 def _cuts(df: DataFrame, columns: Sequence[str], bins: int) -> dict[str, np.ndarray]:

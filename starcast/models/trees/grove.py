@@ -1,18 +1,22 @@
-"""A grove is a few trees of one forest, which are grown, stored and applied together.
+"""A grove is some trees of one forest, which are grown, stored and applied together.
 
 All randomness is hashed: a row's weight in a tree from the row's key, and a node's candidate features from its path.
-So a tree depends neither on other trees nor on where and how often its parts are computed.
+So a tree depends neither on the size of its grove nor on where and how often its parts are computed.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import Column
 
+from starcast.models.trees.grid import FeatureGrid
 from starcast.models.trees.settings import DRAW_CHANCES, ForestSettings
 from starcast.operators.sampling import SEED, random_draw
 
-TREES_PER_GROVE = 25
+# So many trees in a row share a lottery, which holds about so many random subsets of the features.
+TREES_PER_LOTTERY = 25
+SUBSETS = 1 << 16
 
 
 def scramble(numbers: np.ndarray) -> np.ndarray:
@@ -37,13 +41,13 @@ class Grove:
     tree_salts: np.ndarray
 
     @classmethod
-    def plant(cls, *forests: ForestSettings) -> list["Grove"]:
+    def plant(cls, *forests: ForestSettings, size: int = TREES_PER_LOTTERY) -> list["Grove"]:
+        """Groves of ``size`` trees, a multiple of ``TREES_PER_LOTTERY``. The last of a forest may have fewer."""
         groves = []
         for number, settings in enumerate(forests):
             forest_salt = scramble(np.array([settings.seed], np.uint64))
             salts = scramble(forest_salt + np.arange(settings.trees, dtype=np.uint64))
-            firsts = range(0, settings.trees, TREES_PER_GROVE)
-            groves += [cls(number, settings, salts[first : first + TREES_PER_GROVE]) for first in firsts]
+            groves += [cls(number, settings, salts[first : first + size]) for first in range(0, settings.trees, size)]
         return groves
 
     @property
@@ -56,5 +60,33 @@ class Grove:
         times = np.zeros(hashed.shape, np.uint8)
         uniform = (hashed >> 32).astype(np.uint32)
         for bound in np.cumsum(DRAW_CHANCES[self.settings.sampling])[:-1]:
-            times += uniform >= int(bound * 2**32)
+            times += (uniform >= int(bound * 2**32)).view(np.uint8)
         return times
+
+
+def lottery(salt: np.uint64, n_features: int, n_chosen: int) -> np.ndarray:
+    """Random subsets of the features as rows of flags. Written twice over, a row also holds all its rotations."""
+    lots = scramble(salt + np.arange(max(SUBSETS, 16 * n_features), dtype=np.uint64))
+    return np.tile(lots[len(lots) % n_features :].reshape(-1, n_features).argsort(axis=1) < n_chosen, 2)
+
+
+class Candidates:
+    """The features that the nodes of a grove may split on. A caller with many groves can pass a cached ``lottery``."""
+
+    def __init__(self, grove: Grove, grid: FeatureGrid, draw_lottery: Callable = lottery):
+        usable = grid.is_among(grove.settings.features)
+        self._n_usable = max(int(usable.sum()), 1)
+        n_chosen = grove.settings.candidate_count(self._n_usable)
+        lotteries = [draw_lottery(salt, self._n_usable, n_chosen) for salt in grove.tree_salts[::TREES_PER_LOTTERY]]
+        self._n_subsets, self._flags = lotteries[0].size // 2, np.append(lotteries, False)
+        places = np.append(np.where(usable, usable.cumsum() - 1, len(self._flags)), len(self._flags))
+        self.places = places.take(grid.feature_of_cell)
+
+    def subsets(self, trees: np.ndarray, salts: np.ndarray) -> np.ndarray:
+        """Where the flags start of the subset that each node's salt picks."""
+        subset, rotation = np.divmod((salts % np.uint64(self._n_subsets)).astype(np.intp), self._n_usable)
+        return 2 * (trees // TREES_PER_LOTTERY * self._n_subsets + subset * self._n_usable) + rotation
+
+    def include(self, subsets: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """Whether each subset has the feature of a cell, which is given by its entry in ``places``."""
+        return self._flags.take(subsets + places, mode="clip")

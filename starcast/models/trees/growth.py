@@ -1,75 +1,102 @@
-"""A piece of a grove while it grows, a level at a time."""
+"""Trees while they grow, a level at a time."""
+
+from collections.abc import Sequence
+from typing import NamedTuple
 
 import numpy as np
 
+from starcast.functions.arrays import distinct_rows
 from starcast.models.trees.grid import NO_ROW, FeatureGrid
-from starcast.models.trees.grove import Grove, scramble
-from starcast.models.trees.histograms import Counter, RowBlock
+from starcast.models.trees.grove import Candidates, Grove, scramble
+from starcast.models.trees.histograms import Histogram, RowBlock
 from starcast.models.trees.nodes import Nodes, Visits
 from starcast.models.trees.settings import ForestSettings
 from starcast.models.trees.splitting import choose_splits
 
 
+class Front(NamedTuple):
+    """Leaves that may still split. Histograms name them by their place here."""
+
+    nodes: np.ndarray
+    trees: np.ndarray
+    salts: np.ndarray
+    depths: np.ndarray
+    sums: np.ndarray
+
+    @classmethod
+    def together(cls, several: Sequence["Front"]) -> "Front":
+        return cls(*map(np.hstack, zip(*several)))
+
+    def take(self, places: np.ndarray) -> "Front":
+        return Front(*(part.take(places, axis=-1) for part in self))
+
+
 class Growth:
-    """``nodes`` with the salt and the depth of each, and whether it ``is_open``: a leaf that may still split."""
-
-    def __init__(self, settings: ForestSettings, sums: np.ndarray, salts: np.ndarray, depths: np.ndarray):
-        self.settings, self.salts, self.depths = settings, salts, depths
-        self.nodes = Nodes(np.full(len(salts), NO_ROW), np.arange(len(salts)), sums)
-        self.is_open = self._may_split(sums, depths)
-
-    def split(self, parents: np.ndarray, cells: np.ndarray, child_sums: np.ndarray) -> None:
-        """Give some open nodes their children, and close the others."""
-        children = len(self.salts) + np.arange(2 * len(parents))
-        self.nodes = Nodes(
-            np.append(self.nodes.split_cell, np.full_like(children, NO_ROW)),
-            np.append(self.nodes.first_child, children),
-            np.hstack([self.nodes.sums, child_sums]),
-        )
-        self.nodes.split_cell[parents], self.nodes.first_child[parents] = cells, children[::2]
-        salts = scramble(self.salts[parents, None] + np.arange(2, dtype=np.uint64)).ravel()
-        depths = self.depths[parents].repeat(2) + 1
-        self.is_open = np.append(np.zeros_like(self.is_open), self._may_split(child_sums, depths))
-        self.salts, self.depths = np.append(self.salts, salts), np.append(self.depths, depths)
-
-    def _may_split(self, sums: np.ndarray, depths: np.ndarray) -> np.ndarray:
-        """No subtree can remove more error than its root has, so stopping below ``min_gain`` loses nothing."""
-        may_split = (sums[0] >= self.settings.min_split) & (depths < (self.settings.max_depth or np.inf))
-        if self.settings.min_gain:
-            may_split &= sums[2] - sums[1] ** 2 / np.maximum(sums[0], 1) >= self.settings.min_gain
-        return may_split
-
-
-class Crown(Growth):
-    """The nodes of a grove that hold more rows than one task can. Smaller open ones wait as ``branches``."""
-
-    def __init__(self, grove: Grove, root_sums: np.ndarray, rows_per_task: int):
-        super().__init__(grove.settings, root_sums, grove.tree_salts, np.zeros(grove.n_trees, np.intp))
-        self.rows_per_task, self.branches = rows_per_task, np.zeros(0, np.intp)
-        self._set_aside()
-
-    def split(self, parents: np.ndarray, cells: np.ndarray, child_sums: np.ndarray) -> None:
-        super().split(parents, cells, child_sums)
-        self._set_aside()
-
-    def hand_over(self, rows_per_piece: int) -> None:
-        """Deal the branches into further pieces, and point their nodes there."""
-        pieces = 1 + (self.nodes.sums[0, self.branches].cumsum() // rows_per_piece).astype(np.intp)
-        self.nodes.split_cell[self.branches] = -pieces
-        self.nodes.first_child[self.branches] = np.arange(len(pieces)) - np.searchsorted(pieces, pieces)
-
-    def _set_aside(self) -> None:
-        small = np.flatnonzero(self.is_open & (self.nodes.sums[0] <= self.rows_per_task))
-        self.is_open[small], self.branches = False, np.append(self.branches, small)
+    """The nodes that have grown from some roots so far, and their ``front``."""
+
+    def __init__(self, settings: ForestSettings, roots: Front):
+        self.settings, self.front = settings, roots._replace(nodes=np.arange(len(roots.nodes)))
+        self._n_roots = self._n_nodes = len(roots.nodes)
+        self._splits, self._sums = [np.zeros((2, 0), np.intp)], [roots.sums]
+
+    def split(self, splits: Histogram, n_cells: int) -> np.ndarray:
+        """Give some of the front their children, and close the rest.
+
+        Returns, shaped (old front, 2), the places of those children in the new front, or -1.
+        """
+        places, cells = splits.nodes_and_cells(n_cells)
+        parents = self.front.take(places)
+        sums = np.stack([parents.sums - splits.sums, splits.sums], axis=2).reshape(len(splits.sums), -1)
+        salts = scramble(parents.salts[:, None] + np.arange(2, dtype=np.uint64)).ravel()
+        numbers = self._n_nodes + np.arange(len(salts))
+        children = Front(numbers, parents.trees.repeat(2), salts, parents.depths.repeat(2) + 1, sums)
+        self._n_nodes += len(salts)
+        self._splits.append(np.array([parents.nodes, cells]))
+        self._sums.append(sums)
+
+        onward, staying = np.full(2 * len(self.front.nodes), -1), np.flatnonzero(self._grows_here(children))
+        onward[2 * places.take(staying >> 1) + (staying & 1)] = np.arange(len(staying))
+        self.front = children.take(staying)
+        return onward.reshape(-1, 2)
+
+    def nodes(self) -> Nodes:
+        (parents, cells), (split_cell, first_child) = np.hstack(self._splits), np.full((2, self._n_nodes), NO_ROW)
+        split_cell[parents], first_child[parents] = cells, np.arange(self._n_roots, self._n_nodes, 2)
+        return Nodes(split_cell, first_child, np.hstack(self._sums))
+
+    def _grows_here(self, children: Front) -> np.ndarray:
+        return self.settings.may_split(children.sums, children.depths)
+
+
+def merged_visits(grove: Grove, grid: FeatureGrid, block: RowBlock, visits: Visits) -> tuple[np.ndarray, Histogram]:
+    """Rows that agree in all of a forest's features never part, so each node needs just one weighted row for them.
+
+    Returns the cells of those distinct rows, and their amounts by node * distinct rows + distinct row.
+    """
+    is_visited = np.bincount(visits.rows, minlength=len(block.cells)) > 0
+    cells, kinds = distinct_rows(grid.limited_to(grove.settings.features, block.cells[is_visited]))
+    keys = visits.nodes * len(cells) + kinds.take(is_visited.cumsum() - 1).take(visits.rows)
+    return cells, Histogram.count(keys, np.arange(len(keys)), block.amounts(grove, visits))
 
 
 def grow_to_leaves(
-    grove: Grove, grid: FeatureGrid, block: RowBlock, visits: Visits, salts: np.ndarray, depths: np.ndarray
+    grove: Grove, grid: FeatureGrid, candidates: Candidates, block: RowBlock, visits: Visits, roots: Front
 ) -> Nodes:
-    """Grow roots with these salts and depths, all of whose rows are at hand, until no node can split."""
-    counter = Counter(block, grid, grove)
-    growth = Growth(grove.settings, counter.totals(visits, len(salts)), salts, depths)
-    while len((visits := visits.where(growth.is_open.take(visits.nodes))).rows):
-        growth.split(*choose_splits(grove.settings, grid, growth.nodes.sums, counter.histogram(visits, growth.salts)))
-        visits = visits._replace(nodes=growth.nodes.step(grid, block.cells, visits.rows, visits.nodes))
-    return growth.nodes
+    """Grow ``roots``, all of whose visits are at hand, until no node can split."""
+    cells, merged = merged_visits(grove, grid, block, visits)
+    (places, rows), amounts, growth = merged.nodes_and_cells(len(cells)), merged.sums, Growth(grove.settings, roots)
+    columns = [(column, candidates.places.take(column)) for column in cells.T.astype(np.intp, "C") if column.any()]
+    while len(rows):
+        subsets, starts = candidates.subsets(growth.front.trees, growth.front.salts).take(places), places * grid.n_cells
+        owners = [np.flatnonzero(candidates.include(subsets, features.take(rows))) for _, features in columns]
+        keys = [starts.take(own) + column.take(rows.take(own)) for own, (column, _) in zip(owners, columns)]
+        counted = Histogram.count(np.concatenate(keys), np.concatenate(owners), amounts)
+        splits = choose_splits(grove.settings, grid, growth.front.sums, counted)
+
+        split_cells = np.full(len(growth.front.nodes), NO_ROW)
+        np.put(split_cells, *splits.nodes_and_cells(grid.n_cells))
+        sides = grid.matches(cells, rows, split_cells.take(places))
+        places = growth.split(splits, grid.n_cells).take(2 * places + sides)
+        going_on = np.flatnonzero(places >= 0)
+        rows, places, amounts = rows.take(going_on), places.take(going_on), amounts.take(going_on, axis=1)
+    return growth.nodes()

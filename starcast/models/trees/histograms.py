@@ -1,80 +1,88 @@
-"""Counting one task's rows into the histograms of the nodes that they visit."""
+"""Sparse histograms of nodes by cells, and the blocks of rows that they are counted from."""
 
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from starcast.functions.arrays import as_matrix
-from starcast.models.trees.grid import FeatureGrid
-from starcast.models.trees.grove import Grove, scramble
+from starcast.models.trees.grove import Grove
 from starcast.models.trees.nodes import Visits
 
-# A node picks its candidate features from about this many random subsets.
-SUBSETS = 1 << 16
+# Keys that fill this share of their range are counted in place. Sparser ones are sorted first.
+DENSE_SHARE = 1 / 3
 
-# Ascending keys, node * cells + cell, and their sums, shaped (amounts, keys). Only occupied cells are listed.
-Histogram = tuple[np.ndarray, np.ndarray]
+
+class Histogram(NamedTuple):
+    """Ascending keys, node * cells + cell, and their sums, shaped (amounts, keys). Only occupied cells are listed."""
+
+    keys: np.ndarray
+    sums: np.ndarray
+
+    @classmethod
+    def count(cls, keys: np.ndarray, owners: np.ndarray, amounts: np.ndarray) -> "Histogram":
+        """Add to each key the ``amounts`` of its owner."""
+        size, distinct = keys.max(initial=-1) + 1, None
+        if len(keys) < DENSE_SHARE * size:
+            bits = amounts.shape[1].bit_length()
+            ordered = keys << bits | owners
+            ordered.sort()
+            keys, owners = ordered >> bits, ordered & (1 << bits) - 1
+            is_new = np.append(True, keys[1:] != keys[:-1])
+            distinct, keys = keys.take(np.flatnonzero(is_new)), is_new.astype(np.intp).cumsum() - 1
+            size = len(distinct)
+        sums = np.array([np.bincount(keys, amount.take(owners), size) for amount in amounts], np.float64)
+        return cls(np.arange(size), sums).where(sums[0] != 0) if distinct is None else cls(distinct, sums)
+
+    @classmethod
+    def total(cls, parts: Iterable["Histogram"]) -> "Histogram":
+        """The sum of histograms, whose keys may be in any order and whose sums may be negative."""
+        keys, sums = map(np.hstack, zip(*parts))
+        added = cls.count(keys, np.arange(len(keys)), sums)
+        return added.where(added.sums[0] != 0)
+
+    def where(self, chosen: np.ndarray) -> "Histogram":
+        places = np.flatnonzero(chosen)
+        return Histogram(self.keys.take(places), self.sums.take(places, axis=1))
+
+    def nodes_and_cells(self, n_cells: int) -> tuple[np.ndarray, np.ndarray]:
+        nodes = self.keys // n_cells
+        return nodes, self.keys - nodes * n_cells
 
 
 @dataclass(frozen=True)
 class RowBlock:
-    """One task's training rows. With ``n_classes``, labels are class numbers from 0."""
+    """One task's training rows. With ``n_classes``, the column ``label`` holds class numbers from 0."""
 
+    rows: pa.RecordBatch
     cells: np.ndarray
-    draws: np.ndarray
-    folds: np.ndarray
-    labels: np.ndarray
     n_classes: int | None
 
-    @classmethod
-    def of(cls, rows: pa.Table, n_classes: int | None) -> "RowBlock":
-        return cls(as_matrix(rows["cells"]), *(rows[name].to_numpy() for name in ("draw", "fold", "label")), n_classes)
-
     def sample(self, grove: Grove) -> Visits:
-        """The rows that each tree of a grove learns from."""
-        return Visits.at_roots(grove.times_drawn(self.draws) * (self.folds != grove.settings.held_out_fold))
-
-
-class Counter:
-    """Sums up visits by one block's rows to one grove's nodes."""
-
-    def __init__(self, block: RowBlock, grid: FeatureGrid, grove: Grove):
-        self.block, self.n_cells, self.with_squares = block, grid.n_cells, grove.settings.min_gain > 0
-        wanted = grove.settings.features
-        usable = np.ones(len(grid.first_cells) - 1, bool) if wanted is None else np.isin(grid.names, wanted)
-        self._n_usable = max(np.count_nonzero(usable), 1)
-        # Each row of ``chosen`` is a random subset. Written twice over, it also holds all rotations of that subset.
-        lots = scramble(grove.tree_salts[:1] + np.arange(max(SUBSETS, 16 * self._n_usable), dtype=np.uint64))
-        order = lots[len(lots) % self._n_usable :].reshape(-1, self._n_usable).argsort(axis=1)
-        chosen = order < grove.settings.candidate_count(self._n_usable)
-        self._n_subsets, self._is_candidate = chosen.size, np.append(np.tile(chosen, 2), False)
-        places = np.where(np.append(usable, False), np.append(usable.cumsum() - 1, 0), 2 * chosen.size)
-        self._places = places.take(grid.feature_of_cell.take(block.cells)).T.copy()
-
-    def totals(self, visits: Visits, n_nodes: int) -> np.ndarray:
-        """The sums of each node."""
-        return self._sums(visits.nodes, n_nodes, visits.weights, self.block.labels.take(visits.rows))
-
-    def histogram(self, visits: Visits, salts: np.ndarray) -> Histogram:
-        """The sums of each visited node in the cells of its candidate features, which its salt picks."""
-        subset, rotation = np.divmod((salts % np.uint64(self._n_subsets)).astype(np.intp), self._n_usable)
-        starts = (2 * self._n_usable * subset + rotation).take(visits.nodes)
-        first_node, bits, entries = visits.nodes.min(initial=len(salts)), len(starts).bit_length(), []
-        for places, cells in zip(self._places, self.block.cells.T):
-            counted = np.flatnonzero(self._is_candidate.take(starts + places.take(visits.rows), mode="clip"))
-            keys = (visits.nodes.take(counted) - first_node) * self.n_cells + cells.take(visits.rows.take(counted))
-            entries.append(keys << bits | counted)
-        ordered = np.sort(np.concatenate(entries))
-        keys, counted = ordered >> bits, ordered & (1 << bits) - 1
-        is_new = np.diff(keys, prepend=-1) > 0
-        occupied, labels = keys[is_new] + first_node * self.n_cells, self.block.labels.take(visits.rows.take(counted))
-        return occupied, self._sums(is_new.cumsum() - 1, len(occupied), visits.weights.take(counted), labels)
-
-    def _sums(self, groups: np.ndarray, size: int, weights: np.ndarray, labels: np.ndarray) -> np.ndarray:
-        """Per group: the row count, then the count of each class or the label sum, and the squares if needed."""
-        if n_classes := self.block.n_classes:
-            by_class = np.bincount(labels * size + groups, weights, n_classes * size).reshape(n_classes, size)
-            return np.vstack([by_class.sum(axis=0), by_class], dtype=np.float64)
-        amounts = [weights, weights * labels, *([weights * labels**2] if self.with_squares else [])]
-        return np.array([np.bincount(groups, amount, size) for amount in amounts], np.float64)
+        """The rows that each tree of a grove learns from, at the roots."""
+        times = grove.times_drawn(self.rows["draw"].to_numpy())
+        return Visits.at_roots(times * (self.rows["fold"].to_numpy() != grove.settings.held_out_fold).view(np.uint8))
+
+    def amounts(self, grove: Grove, visits: Visits) -> np.ndarray:
+        """What each visit adds to a node: its weight, then that by class or times the label and its square."""
+        weights, labels = visits.tags.astype(np.float64), self.rows["label"].to_numpy().take(visits.rows)
+        if self.n_classes:
+            return np.vstack([weights, weights * (labels == np.arange(self.n_classes)[:, None])])
+        return np.array([weights, weights * labels, *([weights * labels**2] if grove.settings.min_gain else [])])
+
+
+def by_block(
+    blocks: DataFrame, n_classes: int | None, work: Callable[[RowBlock], Iterator], schema: StructType | str
+) -> DataFrame:
+    """The batches that ``work`` makes of every partition that has rows."""
+
+    def of_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if (first := next(batches, None)) is not None:
+            rows = pa.concat_batches([first, *batches])
+            yield from work(RowBlock(rows, as_matrix(rows["cells"]), n_classes))
+
+    return blocks.mapInArrow(of_partition, schema)

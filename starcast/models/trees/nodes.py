@@ -1,29 +1,38 @@
 """The nodes of a grove in flat arrays, and the rows that visit them.
 
-A grove is stored in *pieces*. Piece 0 has the root of tree t at node t. On a large table it holds just the crowns of
-the trees, and further pieces hold the branches below them.
+A grove is stored in *pieces*. Piece 0 holds the crowns, with the root of tree t at node t. Piece p holds those of the
+grove's branches that grew on plot p.
 """
 
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 
+from starcast.functions.arrays import packed, unpacked
 from starcast.models.trees.grid import NO_ROW, FeatureGrid
 
+PIECE_SCHEMA = "grove bigint, piece bigint, structure binary, sums binary"
+
 
 class Visits(NamedTuple):
-    """Which rows are at which nodes, and with what weight."""
+    """Which rows are at which nodes. In training, a visit's tag says how often the tree drew the row."""
 
     rows: np.ndarray
     nodes: np.ndarray
-    weights: np.ndarray
+    tags: np.ndarray
+
+    @classmethod
+    def at_roots(cls, tags: np.ndarray) -> "Visits":
+        """From the tag of each row in each tree, shaped (trees, rows); 0 is no visit."""
+        places = np.flatnonzero(tags != 0)
+        trees = places // max(tags.shape[1], 1)
+        return cls(places - trees * tags.shape[1], trees, tags.take(places))
 
     @classmethod
-    def at_roots(cls, weights: np.ndarray) -> "Visits":
-        """From the weight of each row in each tree, shaped (trees, rows)."""
-        trees, rows = np.nonzero(weights)
-        return cls(rows, trees, weights[trees, rows].astype(np.float64))
+    def together(cls, several: Sequence["Visits"]) -> "Visits":
+        return cls(*map(np.concatenate, zip(*several)))
 
     def where(self, chosen: np.ndarray) -> "Visits":
         places = np.flatnonzero(chosen)
@@ -44,11 +53,22 @@ class Nodes:
 
     @classmethod
     def from_bytes(cls, structure: bytes, sums: bytes) -> "Nodes":
-        split_cell, first_child = np.frombuffer(structure, "<i4").reshape(2, -1).astype(np.intp)
-        return cls(split_cell, first_child, np.frombuffer(sums, "<f8").reshape(-1, len(split_cell)))
+        return cls(*unpacked(structure), unpacked(sums))
 
     def to_bytes(self) -> tuple[bytes, bytes]:
-        return np.array([self.split_cell, self.first_child], "<i4").tobytes(), self.sums.astype("<f8").tobytes()
+        return packed(np.array([self.split_cell, self.first_child])), packed(self.sums)
+
+    @classmethod
+    def joined(cls, pieces: Mapping[int, "Nodes"]) -> "Nodes":
+        """The crowns of a grove, with the branches of the other given pieces grafted on."""
+        numbers, parts = zip(*sorted(pieces.items()))
+        firsts = np.cumsum([0, *(len(part.split_cell) for part in parts)])
+        split_cell = np.concatenate([part.split_cell for part in parts])
+        first_child = np.concatenate([part.first_child + first for part, first in zip(parts, firsts)])
+        stumps = np.flatnonzero(np.isin(-parts[0].split_cell, numbers[1:]))
+        roots = firsts[np.searchsorted(numbers, -split_cell[stumps])] + first_child[stumps]
+        split_cell[stumps], first_child[stumps] = split_cell[roots], first_child[roots]
+        return cls(split_cell, first_child, np.hstack([part.sums for part in parts]))
 
     def step(self, grid: FeatureGrid, cells: np.ndarray, rows: np.ndarray, nodes: np.ndarray) -> np.ndarray:
         """The child that each row takes at its node."""
@@ -56,9 +76,11 @@ class Nodes:
 
     def descend(self, grid: FeatureGrid, cells: np.ndarray, visits: Visits) -> Visits:
         """Move the visits down until this piece ends."""
-        nodes, moving = visits.nodes.astype(np.intp), np.arange(len(visits.nodes))
-        while len(moving := moving[self.split_cell.take(nodes.take(moving)) > NO_ROW]):
-            nodes[moving] = self.step(grid, cells, visits.rows.take(moving), nodes.take(moving))
+        nodes, goes_on = visits.nodes.astype(np.intp), self.split_cell > NO_ROW
+        moving = np.flatnonzero(goes_on.take(nodes))
+        while len(moving):
+            nodes[moving] = reached = self.step(grid, cells, visits.rows.take(moving), nodes.take(moving))
+            moving = moving.take(np.flatnonzero(goes_on.take(reached)))
         return visits._replace(nodes=nodes)
 
     def gains(self, n_responses: int) -> np.ndarray:

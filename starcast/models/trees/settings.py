@@ -4,13 +4,16 @@ import math
 from dataclasses import dataclass
 from typing import Literal
 
+import numpy as np
+
 from starcast.operators.sampling import SEED
 
 # The chances that a row is drawn 0, 1, 2, ... times into one tree's sample. The Poisson counts of "bootstrap" are
 # what drawing with replacement tends to, and need no coordination between partitions. Higher counts are too rare for
 # a 32-bit draw.
+MOST_DRAWS = 12
 DRAW_CHANCES = {
-    "bootstrap": [math.exp(-1) / math.factorial(times) for times in range(13)],
+    "bootstrap": [math.exp(-1) / math.factorial(times) for times in range(MOST_DRAWS + 1)],
     "subsample": [0.368, 0.632],
     "all": [0.0, 1.0],
 }
@@ -46,3 +49,10 @@ class ForestSettings:
     def candidate_count(self, n_features: int) -> int:
         shares = {"third": n_features // 3, "sqrt": math.isqrt(n_features), "all": n_features}
         return min(max(shares.get(self.candidates, self.candidates), 1), n_features)
+
+    def may_split(self, sums: np.ndarray, depths: np.ndarray) -> np.ndarray:
+        """No subtree can remove more error than its root has, so stopping below ``min_gain`` loses nothing."""
+        may_split = (sums[0] >= self.min_split) & (depths < (self.max_depth or np.inf))
+        if self.min_gain:
+            may_split &= sums[2] - sums[1] ** 2 / np.maximum(sums[0], 1) >= self.min_gain
+        return may_split

@@ -13,53 +13,51 @@ class _Stretches:
     """Stretches of equal labels along an array. Every method returns one value per element."""
 
     def __init__(self, labels: np.ndarray):
-        self.starts = np.flatnonzero(np.diff(labels, prepend=labels[:1] - 1))
-        self.sizes = np.diff(self.starts, append=len(labels))
-
-    def first(self, values: np.ndarray) -> np.ndarray:
-        return values.take(self.starts, axis=-1).repeat(self.sizes, axis=-1)
+        is_new = np.ones(len(labels), bool)
+        np.not_equal(labels[1:], labels[:-1], out=is_new[1:])
+        self.starts, self._numbers = np.flatnonzero(is_new), is_new.astype(np.intp).cumsum() - 1
 
     def total(self, values: np.ndarray) -> np.ndarray:
-        return np.add.reduceat(values, self.starts, axis=-1).repeat(self.sizes, axis=-1)
+        return np.add.reduceat(values, self.starts, axis=-1).take(self._numbers, axis=-1)
 
     def running_total(self, values: np.ndarray) -> np.ndarray:
         running = np.cumulative_sum(values, axis=-1, include_initial=True)
-        return running[..., 1:] - self.first(running)
+        return running[..., 1:] - running.take(self.starts.take(self._numbers), axis=-1)
 
     def is_largest(self, values: np.ndarray) -> np.ndarray:
-        return values == np.maximum.reduceat(values, self.starts).repeat(self.sizes)
+        largest = np.full(len(self.starts), -np.inf)
+        np.maximum.at(largest, self._numbers, values)
+        return values == largest.take(self._numbers)
 
 
-def choose_splits(
-    settings: ForestSettings, grid: FeatureGrid, node_sums: np.ndarray, histogram: Histogram
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The nodes that have an admissible split, the cell of each one's best, and the sums of its two children.
+def choose_splits(settings: ForestSettings, grid: FeatureGrid, node_sums: np.ndarray, counted: Histogram) -> Histogram:
+    """For each node that has an admissible split, the cell of its best one and the sums of the rows that match it.
 
     Every occupied cell is a possible split. Its gain is the squared error that it removes, which for class
     indicators is the Gini impurity. The first of equally good splits wins.
     """
-    keys, sums = histogram
-    nodes, cells = np.divmod(keys, grid.n_cells)
-    features = grid.feature_of_cell.take(cells)
-    by_node, by_feature = _Stretches(nodes), _Stretches(nodes * grid.n_cells + features)
-    totals, matching = node_sums.take(nodes, axis=1), by_feature.running_total(sums)
-    responses = slice(1, 2 if settings.min_gain else None)
-    n, n_matching, means = totals[0], matching[0], totals[responses] / totals[0]
-
-    admissible = (n >= settings.min_split) & (np.minimum(n_matching, n - n_matching) >= settings.min_leaf)
-    balance = admissible * n / np.maximum(n_matching * (n - n_matching), 1)
-    gains_by_response = np.square(matching[responses] - n_matching * means) * balance
+    nodes, cells = counted.nodes_and_cells(grid.n_cells)
+    ranks = cells - grid.lowest_of_cell.take(cells)
+    by_feature = _Stretches(counted.keys - ranks)
+    possible = Histogram(counted.keys, by_feature.running_total(counted.sums))
+    admissible = np.minimum(possible.sums[0], node_sums[0].take(nodes) - possible.sums[0]) >= settings.min_leaf
+    splits = possible.where(admissible)
+
+    owners, responses = splits.keys // grid.n_cells, slice(1, 2 if settings.min_gain else None)
+    by_node, totals = _Stretches(owners), node_sums.take(owners, axis=1)
+    n, n_matching, means = totals[0], splits.sums[0], totals[responses] / totals[0]
+    balance = n / np.maximum(n_matching * (n - n_matching), 1)
+    gains_by_response = np.square(splits.sums[responses] - n_matching * means) * balance
     merits = gains = gains_by_response.sum(axis=0)
     if settings.conditional:
         precisions = 1 / np.maximum(means, SMALLEST_GAIN) if len(means) > 1 else 1
-        evidence = (_associations(sums, cells - grid.first_cells[features] + 1, totals, by_feature) * precisions).sum(0)
-        can_split = by_feature.total(gains) > SMALLEST_GAIN
+        associations = _associations(counted.sums, ranks + 1, node_sums.take(nodes, axis=1), by_feature)
+        evidence = (associations.compress(admissible, axis=1) * precisions).sum(axis=0)
+        can_split = _Stretches(splits.keys - ranks[admissible]).total(gains) > SMALLEST_GAIN
         merits = by_node.is_largest(np.where(can_split, evidence, -1)) * (gains_by_response * precisions).sum(axis=0)
 
-    winners = np.flatnonzero(by_node.is_largest(merits) & (admissible if settings.min_gain else gains > SMALLEST_GAIN))
-    best = winners[_Stretches(nodes[winners]).starts]
-    children = np.stack([totals[:, best] - matching[:, best], matching[:, best]], axis=2)
-    return nodes[best], cells[best], children.reshape(len(sums), -1)
+    winners = splits.where(by_node.is_largest(merits) & (settings.min_gain > 0 or gains > SMALLEST_GAIN))
+    return winners.where(np.diff(winners.keys // grid.n_cells, prepend=-1) > 0)
 
 
 def _associations(sums: np.ndarray, ranks: np.ndarray, totals: np.ndarray, by_feature: _Stretches) -> np.ndarray:

@@ -1,37 +1,41 @@
 """Growing forests on a DataFrame."""
 
 import math
-import operator
-from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
-from functools import reduce
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass, replace
+from functools import cache, partial
 from itertools import batched
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starcast.models.sparse import sum_by_key
-from starcast.models.trees.forest import PIECE_SCHEMA, Forests, fold_of
+from starcast.functions.arrays import as_matrix
+from starcast.models.trees.crowns import Crown, Wave, grow_crowns
+from starcast.models.trees.forest import Forests, coded_rows
 from starcast.models.trees.grid import FeatureGrid
-from starcast.models.trees.grove import TREES_PER_GROVE, Grove, row_draw
-from starcast.models.trees.growth import Crown, grow_to_leaves
-from starcast.models.trees.histograms import Counter, RowBlock
-from starcast.models.trees.nodes import Nodes, Visits
-from starcast.models.trees.settings import ForestSettings
-from starcast.models.trees.splitting import choose_splits
-from starcast.operators.summaries import SUMMARY_SCHEMA, conclude_topics, summary_row
-from starcast.runtime import cached, checkpoint, local_table, share, shared_value, task_slots
+from starcast.models.trees.grove import TREES_PER_LOTTERY, Candidates, Grove, lottery
+from starcast.models.trees.growth import grow_to_leaves
+from starcast.models.trees.histograms import RowBlock, by_block
+from starcast.models.trees.nodes import PIECE_SCHEMA, Nodes, Visits
+from starcast.models.trees.routing import ADDRESS, Routes, slices
+from starcast.models.trees.settings import MOST_DRAWS, ForestSettings
+from starcast.runtime import cached, checkpoint, concurrently, local_table, share, shared_value, task_slots
 
 ROWS_PER_TASK = 40_000
-BRANCHES_PER_PIECE = 10
-# Groves grow in waves, so that the crowns in memory at one time end in about this many full branches.
+# Groves on small blocks get more trees, so that each array operation has about this much to do.
+VISITS_PER_GROVE = 160_000
+# Groves grow in waves. A wave's crowns end in about so many full branches, and a block makes at most so many visits.
 BRANCHES_PER_WAVE = 500_000
-ROW_COLUMNS = ["cells", "draw", "fold", "label"]
-BRANCH_COLUMNS = "grove bigint, piece bigint, root bigint, salt bigint, depth bigint, weight double"
+VISITS_PER_WAVE = 32_000_000
+ANCHORS_PER_BLOCK = 8
+# What a plot may take up in its task, and what a visit and a cell of a row take there.
+PLOT_BYTES = 400 << 20
+VISIT_BYTES = 16
+CELL_BYTES = 12
 
 
 def grow_forests(
@@ -45,109 +49,125 @@ def grow_forests(
 ) -> Forests:
     """Grow one forest per settings, all in the same passes: of classes if these are given, else of means.
 
-    A node goes to one task once it has at most ``rows_per_task`` rows and at most a task's share of the table. That
-    decides only where it is split, not how. A forest without training rows predicts null.
+    Below the top levels, a node goes to one task once it has at most ``rows_per_task`` rows and at most a task's share
+    of the work. That decides only where it is split, not how. A forest without training rows predicts null.
     """
-    spark, groves = train.sparkSession, Grove.plant(*settings)
-    n_classes, target = None, F.col(label).cast("double")
-    if classes is not None:
-        n_classes, target = len(classes), F.array_position(F.lit(list(classes)), F.col(label)) - 1
-    rows = train.select(grid.cells(spark), row_draw(key), fold_of(train), target.alias("label"))
-    if not (n_rows := train.count()):
-        return Forests(settings, grid, classes, local_table(spark, [], PIECE_SCHEMA), n_rows, has_branches=False)
+    with binned(train, key, label, grid, classes, rows_per_task) as table:
+        return table.grow(settings)
 
-    n_blocks = max(task_slots(spark), math.ceil(n_rows / rows_per_task), 2)
-    sizes = math.ceil(n_rows / n_blocks), BRANCHES_PER_PIECE * rows_per_task
-    grower = _Grower(share(spark, grid), share(spark, groves), n_classes, *sizes)
-    waves = batched(range(len(groves)), max(1, BRANCHES_PER_WAVE // (TREES_PER_GROVE * n_blocks)))
-    dealt = rows.withColumn("task", F.pmod(F.hash("draw"), F.lit(n_blocks)))
-    with cached(dealt.repartitionById(n_blocks, "task").sortWithinPartitions("draw")) as blocks:
-        pieces = [checkpoint(grower.pieces(blocks, grower.crowns(blocks, n_blocks, wave))) for wave in waves]
-    return Forests(settings, grid, classes, reduce(DataFrame.union, pieces), n_rows, has_branches=True)
+
+@contextmanager
+def binned(
+    train: DataFrame,
+    key: str,
+    label: str,
+    grid: FeatureGrid,
+    classes: Sequence[float] | None = None,
+    rows_per_task: int = ROWS_PER_TASK,
+) -> Iterator["BinnedTable"]:
+    """Bin the rows and deal them into blocks once, for any number of forests to grow on and to score."""
+    target = F.col(label).cast("double")
+    if classes is not None:
+        target = F.array_position(F.lit(list(classes)), F.col(label)) - 1
+    rows, n_rows = coded_rows(train, grid, key, [label], target.alias("label")), train.count()
+    n_blocks = max(task_slots(train.sparkSession), math.ceil(n_rows / rows_per_task), 2)
+    dealt = rows.repartitionById(n_blocks, F.pmod(F.hash("draw"), F.lit(n_blocks))).sortWithinPartitions("draw")
+    with cached(dealt) as blocks:
+        yield BinnedTable(blocks, grid, classes, n_rows, n_blocks, rows_per_task)
 
 
 @dataclass(frozen=True)
-class _Grower:
-    grid: Broadcast
-    groves: Broadcast
-    n_classes: int | None
+class BinnedTable:
+    """Training ``rows`` as ``coded_rows`` makes them, with a ``label``, in one partition per block."""
+
+    rows: DataFrame
+    grid: FeatureGrid
+    classes: Sequence[float] | None
+    n_rows: int
+    n_blocks: int
     rows_per_task: int
-    rows_per_piece: int
-
-    def crowns(self, blocks: DataFrame, n_blocks: int, wave: Sequence[int]) -> dict[int, Crown]:
-        """For each level, tasks count their block, Spark merges the histograms by grove, and reducers pick splits."""
-
-        def totals(task: int, table: pa.Table, block: RowBlock) -> Iterator[pa.RecordBatch]:
-            for number in wave:
-                grove = self.groves.value[number]
-                sums = Counter(block, self.grid.value, grove).totals(block.sample(grove), grove.n_trees)
-                yield summary_row(number, task, sums)
-
-        partial = self._by_block(blocks, totals, SUMMARY_SCHEMA)
-        roots = conclude_topics(partial, n_blocks, operator.add, lambda _, sums: sums)
-        crowns = {number: Crown(self.groves.value[number], roots[number], self.rows_per_task) for number in wave}
-        while growing := {number: crown for number, crown in crowns.items() if crown.is_open.any()}:
-            for number, splits in self._next_splits(blocks, n_blocks, growing).items():
-                crowns[number].split(*splits)
-        return crowns
-
-    def pieces(self, blocks: DataFrame, crowns: dict[int, Crown]) -> DataFrame:
-        """The crowns, and their branches as grown by the tasks that each branch's rows are shuffled to."""
-        n_waiting = sum(crown.nodes.sums[0, crown.branches].sum() for crown in crowns.values())
-        for crown in crowns.values():
-            crown.hand_over(min(self.rows_per_piece, int(n_waiting) // task_slots(blocks.sparkSession) + 1))
-        shared = share(blocks.sparkSession, crowns)
-        schema = StructType([*blocks.select(ROW_COLUMNS).schema, *StructType.fromDDL(BRANCH_COLUMNS)])
-
-        def send(task: int, table: pa.Table, block: RowBlock) -> Iterator[pa.RecordBatch]:
-            (own,) = table.select(ROW_COLUMNS).combine_chunks().to_batches()
-            for number, crown in shared.value.items():
-                visits = crown.nodes.descend(self.grid.value, block.cells, block.sample(self.groves.value[number]))
-                rows, at, weights = visits.where(crown.nodes.split_cell[visits.nodes] < 0)
-                address = [np.full(len(at), number), -crown.nodes.split_cell[at], crown.nodes.first_child[at]]
-                state = [crown.salts[at].view(np.int64), crown.depths[at], weights]
-                yield pa.record_batch([*own.take(rows).columns, *address, *state], schema.names)
-
-        def grow(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
-            table = table.sort_by([("root", "ascending"), ("draw", "ascending")])
-            (number, piece), block = (part.as_py() for part in key), RowBlock.of(table, self.n_classes)
-            visits = Visits(np.arange(len(table)), table["root"].to_numpy(), table["weight"].to_numpy())
-            firsts = table.take(np.unique(visits.nodes, return_index=True)[1])
-            roots = firsts["salt"].to_numpy().view(np.uint64), firsts["depth"].to_numpy()
-            nodes = grow_to_leaves(self.groves.value[number], self.grid.value, block, visits, *roots)
-            return pa.table(_piece_row(number, piece, nodes))
-
-        branches = self._by_block(blocks, send, schema).groupBy("grove", "piece").applyInArrow(grow, PIECE_SCHEMA)
-        tops = [(number, 0, *crown.nodes.to_bytes()) for number, crown in crowns.items()]
-        return branches.union(local_table(blocks.sparkSession, tops, PIECE_SCHEMA))
-
-    def _next_splits(self, blocks: DataFrame, n_blocks: int, crowns: dict[int, Crown]) -> dict[int, tuple]:
-        with shared_value(blocks.sparkSession, crowns) as shared:
-
-            def count(task: int, table: pa.Table, block: RowBlock) -> Iterator[pa.RecordBatch]:
-                for number, crown in shared.value.items():
-                    grid, grove = self.grid.value, self.groves.value[number]
-                    visits = crown.nodes.descend(grid, block.cells, block.sample(grove))
-                    waiting = visits.where(crown.is_open[visits.nodes])
-                    yield summary_row(number, task, Counter(block, grid, grove).histogram(waiting, crown.salts))
-
-            def choose(number: int, histogram: tuple) -> tuple:
-                crown = shared.value[number]
-                return choose_splits(crown.settings, self.grid.value, crown.nodes.sums, histogram)
-
-            return conclude_topics(self._by_block(blocks, count, SUMMARY_SCHEMA), n_blocks, sum_by_key, choose)
-
-    def _by_block(self, blocks: DataFrame, work: Callable, schema: StructType | str) -> DataFrame:
-        """Call ``work`` with the number, the table and the block of every partition that has rows."""
-
-        def of_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            if own := list(batches):
-                table = pa.Table.from_batches(own)
-                yield from work(table["task"][0].as_py(), table, RowBlock.of(table, self.n_classes))
-
-        return blocks.mapInArrow(of_partition, schema)
-
-
-def _piece_row(grove: int, piece: int, nodes: Nodes) -> pa.RecordBatch:
-    structure, sums = nodes.to_bytes()
-    return pa.record_batch({"grove": [grove], "piece": [piece], "structure": [structure], "sums": [sums]})
+
+    def grow(self, settings: Sequence[ForestSettings]) -> Forests:
+        """See ``grow_forests``."""
+        spark, block_rows = self.rows.sparkSession, self.n_rows // self.n_blocks + 1
+        size = TREES_PER_LOTTERY * max(VISITS_PER_GROVE // (TREES_PER_LOTTERY * block_rows), 1)
+        groves = Grove.plant(*settings, size=size) if self.n_rows else []
+        per_wave = max(min(BRANCHES_PER_WAVE // self.n_blocks, VISITS_PER_WAVE // block_rows) // size, 1)
+        pieces, n_plots, grid = local_table(spark, [], PIECE_SCHEMA), 0, share(spark, self.grid)
+        for own in map(dict, batched(enumerate(groves), per_wave)):
+            wave = Wave(grid, share(spark, own), None if self.classes is None else len(self.classes))
+            fair_share = math.ceil(sum(grove.n_trees for grove in own.values()) * self.n_rows / self.n_blocks)
+            growing = partial(grow_crowns, wave, self.rows.drop("row"), min(self.rows_per_task, fair_share))
+            (crowns, blocks), anchors = concurrently(spark, growing, self._anchors)
+            plots = range(n_plots + 1, n_plots + 1 + self._plot_count(crowns))
+            tops = _dealt_into(plots, crowns, own, self.grid, anchors)
+            pieces, n_plots = pieces.union(_grown_pieces(wave, blocks, crowns, tops, plots)), plots[-1]
+        return Forests(settings, self.grid, self.classes, pieces, self.n_rows, size)
+
+    def _anchors(self) -> np.ndarray:
+        """The cells of a few random rows per block. They only steer which branches share a plot."""
+        anchors = self.rows.orderBy("draw").limit(ANCHORS_PER_BLOCK * self.n_blocks)
+        return as_matrix(anchors.select("cells").toArrow()["cells"])
+
+    def _plot_count(self, crowns: dict[int, Crown]) -> int:
+        """One plot per block, or more if memory asks. A plot holds a row once, however often it is visited."""
+        row_bytes = CELL_BYTES * (len(self.grid.columns) + 4)
+        capacity = max((PLOT_BYTES - self.n_rows * row_bytes) / VISIT_BYTES, PLOT_BYTES / (row_bytes + VISIT_BYTES))
+        n_visits = sum(crown.branches.sums[0].sum() for crown in crowns.values())
+        return self.n_blocks * (int(n_visits / (capacity * self.n_blocks)) + 1)
+
+
+def _dealt_into(
+    plots: range, crowns: dict[int, Crown], groves: dict[int, Grove], grid: FeatureGrid, anchors: np.ndarray
+) -> dict[int, Nodes]:
+    """The nodes of the crowns, with each branch pointed to its plot. All plots get about the same number of visits.
+
+    Branches are dealt in the order of the first anchor that falls into them. As with MinHash, two branches have the
+    same first anchor as often as they share their rows, so that one copy of a row tends to serve many trees.
+    """
+    tops, firsts = {number: crown.nodes() for number, crown in crowns.items()}, []
+    for number, top in tops.items():
+        reached = top.descend(grid, anchors, Visits.at_roots(np.ones((groves[number].n_trees, len(anchors)), bool)))
+        first = np.full(len(top.split_cell), len(anchors))
+        np.minimum.at(first, reached.nodes, reached.rows)
+        firsts.append(first[crowns[number].branches.nodes])
+    order = np.argsort(np.concatenate(firsts), kind="stable")
+    sizes, pieces = np.concatenate([crown.branches.sums[0] for crown in crowns.values()])[order], np.empty_like(order)
+    pieces[order] = plots.start + (sizes.cumsum() - sizes / 2) * len(plots) // max(sizes.sum(), 1)
+    for (number, top), own in zip(tops.items(), np.split(pieces, np.cumsum(list(map(len, firsts))))):
+        by_piece = np.argsort(own, kind="stable")
+        nodes, own = crowns[number].branches.nodes[by_piece], own[by_piece]
+        top.split_cell[nodes], top.first_child[nodes] = -own, np.arange(len(own)) - np.searchsorted(own, own)
+    return tops
+
+
+def _grown_pieces(
+    wave: Wave, blocks: DataFrame, crowns: dict[int, Crown], tops: dict[int, Nodes], plots: range
+) -> DataFrame:
+    """The crowns, and their branches as grown on the plots."""
+    spark, n_trees = blocks.sparkSession, sum(grove.n_trees for grove in wave.groves.value.values())
+    carried = blocks.select("cells", "draw", "label").schema
+    branches = {number: crown.branches for number, crown in crowns.items()}
+    with shared_value(spark, (tops, branches, Routes.below(tops, MOST_DRAWS))) as shared:
+
+        def send(block: RowBlock) -> Iterator[pa.RecordBatch]:
+            above, _, routes = shared.value
+            for rows in slices(block.rows, n_trees):
+                some = replace(block, rows=rows, cells=as_matrix(rows["cells"]))
+                reached = ((number, wave.descend(some, number, top)[1]) for number, top in above.items())
+                yield routes.send(rows.select(carried.names), reached)
+
+        def grow(plot: RowBlock) -> Iterator[pa.RecordBatch]:
+            (above, waiting, routes), grid, lotteries = shared.value, wave.grid.value, cache(lottery)
+            piece = plot.rows["piece"][0].as_py()
+            for number, visits in routes.receive(plot.rows):
+                grove, front = wave.groves.value[number], waiting[number]
+                roots = front.take(np.flatnonzero(above[number].split_cell[front.nodes] == -piece))
+                nodes = grow_to_leaves(grove, grid, Candidates(grove, grid, lotteries), plot, visits, roots)
+                yield pa.record_batch(list(zip([number, piece, *nodes.to_bytes()])), PIECE_SCHEMA.split()[::2])
+
+        sent = by_block(blocks, wave.n_classes, send, StructType([*carried, *ADDRESS]))
+        on_plots = sent.repartitionById(len(plots), (F.col("piece") - plots.start).cast("int"))
+        grown = by_block(on_plots.sortWithinPartitions("draw"), wave.n_classes, grow, PIECE_SCHEMA)
+        listed = [(number, 0, *top.to_bytes()) for number, top in tops.items()]
+        return checkpoint(grown.union(local_table(spark, listed, PIECE_SCHEMA)))

@@ -44,3 +44,18 @@ class PlanRecorder:
             return action(df, *arguments, **options)
 
         return record_and_run
+
+
+@contextmanager
+def shuffled_records(spark: SparkSession) -> Iterator[list[int]]:
+    """A list that, after the block, holds how many records each of the block's stages wrote to a shuffle."""
+    context, counts = spark.sparkContext, []
+    context.setLocalProperty("spark.jobGroup.id", group := uuid4().hex)
+    try:
+        yield counts
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    counts += [store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages]

@@ -4,25 +4,31 @@ from dataclasses import replace
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
-from starcast.models.trees import training
+from starcast.models.trees import crowns, scoring, training
 from starcast.models.trees.forest import Forests
-from starcast.models.trees.grid import BINS_SETTING, FeatureGrid
+from starcast.models.trees.grid import BINS_SETTING, NO_ROW, FeatureGrid
 from starcast.models.trees.grove import Grove, scramble
-from starcast.models.trees.importance import permutation_errors
+from starcast.models.trees.growth import merged_visits
+from starcast.models.trees.histograms import RowBlock
+from starcast.models.trees.importance import by_importance, elimination_curve, permutation_errors, with_donors
 from starcast.models.trees.level_forest import fit_by_level, predict_by_level
 from starcast.models.trees.nodes import Nodes
 from starcast.models.trees.pruning import RegressionTree
 from starcast.models.trees.settings import ForestSettings
 from starcast.models.trees.training import grow_forests
 from starcast.operators.encoding import indicators
-from starcast.runtime import local_table
+from starcast.operators.metrics import squared_error
+from starcast.operators.sampling import with_folds
+from starcast.runtime import checkpoint, local_table
 from starcast.sources.outputs import OutputFolder
 from tests.support.comparing import rows
+from tests.support.plans import shuffled_records
 
 SMALL_FOREST = ForestSettings(trees=60, max_depth=4)
 ONE_TREE = ForestSettings(trees=1, candidates="all", sampling="all", max_depth=3, min_split=20, min_leaf=7)
@@ -57,7 +63,7 @@ def predictions(df, forests, number: int = 0, **options) -> np.ndarray:
 def root_splits(forests) -> list[np.ndarray]:
     """The cell on which each tree of each forest splits first."""
     cells = [[] for _ in forests.settings]
-    for grove, piece in zip(Grove.plant(*forests.settings), sorted(forests.pieces.collect()), strict=True):
+    for grove, piece in zip(forests.groves, sorted(forests.pieces.collect()), strict=True):
         cells[grove.forest].extend(Nodes.from_bytes(piece.structure, piece.sums).split_cell[: grove.n_trees])
     return list(map(np.array, cells))
 
@@ -101,9 +107,14 @@ def test_a_forest_differs_from_mllibs_about_as_much_as_two_of_those_do(df, grid)
 
 @pytest.mark.parametrize("classes", [None, [-1.0, 0.0, 1.0]])
 def test_a_forest_is_the_same_wherever_its_nodes_are_split_and_beside_any_other(df, grid, monkeypatch, classes):
-    monkeypatch.setattr(training, "BRANCHES_PER_WAVE", 600)
     df, deep = df.withColumn("y", F.signum("y")) if classes else df, ForestSettings(trees=30, candidates=3)
     alone = grow_forests(df, "id", "y", grid, [deep], classes)
+    monkeypatch.setattr(training, "BRANCHES_PER_WAVE", 600)
+    monkeypatch.setattr(training, "VISITS_PER_GROVE", 1)
+    monkeypatch.setattr(training, "PLOT_BYTES", 40_000)
+    monkeypatch.setattr(crowns, "LEVELS_PER_NOTE", 2)
+    monkeypatch.setattr(crowns, "NODES_PER_RANGE", 16)
+    monkeypatch.setattr(crowns, "CELLS_PER_MERGE", 1000)
     both = grow_forests(df.repartition(5), "id", "y", grid, [replace(deep, seed=1), deep], classes, rows_per_task=250)
     for out_of_bag in (False, True):
         expected = predictions(df, alone, out_of_bag=out_of_bag)
@@ -128,12 +139,87 @@ def test_a_tree_grows_as_deep_as_the_data_asks(spark):
     np.testing.assert_array_equal(predictions(df, tree), np.arange(800) % 80)
 
 
-def test_a_saved_forest_predicts_the_same_in_any_number_of_lanes(spark, df, grid, tmp_path, monkeypatch):
-    forest, outputs = grow_forests(df, "id", "y", grid, [SMALL_FOREST]), OutputFolder(spark, str(tmp_path))
-    expected = predictions(df, forest)
-    forest.save(outputs, "forest")
-    monkeypatch.setattr("starcast.models.trees.forest.ROWS_PER_LANE", 200)
-    np.testing.assert_array_equal(predictions(df, Forests.load(outputs, "forest")), expected)
+def test_a_seed_gives_the_same_forest_in_every_release(spark):
+    size, kind = F.col("id") * 7 % 25, F.col("id") % 4
+    df = spark.range(600).select("id", size, kind.cast("string"), size / 8 + kind + F.col("id") % 11 / 4)
+    df, settings = df.toDF("id", "size", "kind", "y"), ForestSettings(trees=60, candidates=2)
+    forest = grow_forests(df, "id", "y", FeatureGrid.fit(df, ["size"], ["kind"]), [settings])
+    expected = [1.8643393054022455, 3.063743551960215, 4.809731731761713, 6.473979119327851]
+    assert list(predictions(df.where("id < 4"), forest)) == expected
+
+
+def test_more_trees_do_not_shuffle_more_rows_and_scoring_leaves_them_in_place(spark, df, grid, monkeypatch):
+    monkeypatch.setattr(training, "task_slots", lambda _: 4)
+    for trees in (25, 500):
+        with shuffled_records(spark) as growing:
+            forest = grow_forests(df, "id", "y", grid, [ForestSettings(trees=trees)])
+        with shuffled_records(spark) as predicting:
+            predictions(df, forest, out_of_bag=True)
+        # A row goes to its block and to four plots at most. The rest are a few histograms, counts and anchors.
+        assert 600 < sum(growing) < 5 * 600 + 250 and sum(predicting) < 600 + 50
+    with shuffled_records(spark) as permuting:
+        permutation_errors(forest, df, "id", "y")
+    assert sum(permuting) < 600 * (6 + len(grid.names))
+
+
+def test_a_saved_forest_predicts_the_same_in_waves_and_when_the_rows_go_to_it(spark, df, grid, tmp_path, monkeypatch):
+    monkeypatch.setattr(training, "VISITS_PER_GROVE", 1)
+    folded, outputs = df.withColumn("fold", F.col("id") % 3), OutputFolder(spark, str(tmp_path))
+    plans = [SMALL_FOREST, replace(SMALL_FOREST, held_out_fold=1)]
+    forests = grow_forests(folded.where("id < 250"), "id", "y", grid, plans)
+    expected = rows(forests.predict(folded, "id", ["id"], out_of_bag=True))
+    forests.save(outputs, "forest")
+    monkeypatch.setattr(scoring, "WAVE_BYTES", 25_000)
+    for most_waves in (6, 0):
+        monkeypatch.setattr(scoring, "MOST_WAVES", most_waves)
+        assert rows(Forests.load(outputs, "forest").predict(folded, "id", ["id"], out_of_bag=True)) == expected
+
+
+@pytest.mark.parametrize("most_waves", [1, 0])
+def test_permutation_errors_equal_those_of_walking_every_tree_again(df, grid, monkeypatch, most_waves):
+    monkeypatch.setattr(scoring, "MOST_WAVES", most_waves)
+    forest = grow_forests(df, "id", "y", grid, [ForestSettings(trees=12, candidates=3)])
+    nodes = Nodes.joined({row.piece: Nodes.from_bytes(row.structure, row.sums) for row in forest.pieces.collect()})
+    paired = with_donors(forest, df, "id", "y").collect()
+    times = forest.groves[0].times_drawn(np.array([row.draw for row in paired]))
+
+    def leaf_mean(row, node: int, permuted: int) -> float:
+        while (split := nodes.split_cell[node]) != NO_ROW:
+            cells = row.donor if grid.feature_of_cell[split] == permuted else row.cells
+            node = nodes.first_child[node] + any(grid.lowest_of_cell[split] <= cell <= split for cell in cells)
+        return nodes.sums[1, node] / nodes.sums[0, node]
+
+    def error(permuted: int) -> float:
+        unseen = [(row, np.flatnonzero(drawn == 0)) for row, drawn in zip(paired, times.T) if not drawn.all()]
+        guesses = [(row.row.y, np.mean([leaf_mean(row, tree, permuted) for tree in trees])) for row, trees in unseen]
+        return np.mean(np.diff(guesses) ** 2)
+
+    base, permuted = permutation_errors(forest, df, "id", "y")
+    assert sorted(row.donor for row in paired) == sorted(row.cells for row in paired)
+    assert [base, *permuted.values()] == pytest.approx(list(map(error, range(-1, len(grid.names)))))
+
+
+def test_rows_that_agree_in_the_remaining_features_merge(grid):
+    cells = np.column_stack([1 + np.arange(300) % 3, grid.first_cells[1] + np.arange(300) % 30, np.full(300, NO_ROW)])
+    draws = scramble(np.arange(300, dtype=np.uint64))
+    table = pa.record_batch({"draw": draws, "fold": [0] * 300, "label": [2.0] * 300})
+    block, (grove,) = RowBlock(table, cells, None), Grove.plant(ForestSettings(trees=4, features=("size",)))
+    distinct, merged = merged_visits(grove, grid, block, visits := block.sample(grove))
+    assert len(distinct) == 3 and len(merged.keys) == 3 * 4
+    assert merged.sums.sum(axis=1).tolist() == [visits.tags.sum(), 2 * visits.tags.sum()]
+
+
+def test_the_elimination_curve_equals_that_of_forests_grown_fold_by_fold(df, grid):
+    settings, errors = ForestSettings(trees=10), np.zeros(3)
+    folded = checkpoint(with_folds(df, "id", {"fold": 2}))
+    for fold in (1, 2):
+        train, held_out = folded.where(F.col("fold") != fold), folded.where(F.col("fold") == fold)
+        ranking = by_importance(grow_forests(train, "id", "y", grid, [settings]).importances()[0])
+        plans = [replace(settings, features=tuple(ranking[:size])) for size in (5, 2, 1)]
+        predicted = grow_forests(train, "id", "y", grid, plans).predict(held_out, "id", ["y"]).groupBy("forest")
+        errors += [total / 600 for _, total in rows(predicted.agg(F.sum(squared_error("prediction", "y"))))]
+    curve = rows(elimination_curve(df, "id", "y", grid, settings, folds=2))
+    assert curve == [(step, size, 600, pytest.approx(errors[step])) for step, size in enumerate((5, 2, 1))]
 
 
 def test_a_rows_own_label_never_reaches_its_out_of_bag_prediction(df, grid, points):
