@@ -5,6 +5,7 @@ import pickle
 import tempfile
 import threading
 import uuid
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -22,7 +23,34 @@ BYTES_PER_PARAMETER = 100
 MOST_ROWS = 2**31 - 2
 RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
-_CHECKPOINT_SETUP = threading.Lock()
+
+class _Settings:
+    """Guards changes to session settings. ``before`` holds, for each block that is running, the value to go back to.
+
+    Classes travel to the tasks with all that their methods name, so this must pickle although no task uses it.
+    """
+
+    def __init__(self):
+        self.lock, self.before = threading.Lock(), defaultdict(list)
+
+    def __reduce__(self) -> tuple:
+        return _Settings, ()
+
+
+_SETTINGS = _Settings()
+
+
+@contextmanager
+def _with_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change a setting until the last of any concurrent blocks has ended."""
+    with _SETTINGS.lock:
+        _SETTINGS.before[spark, name].append(spark.conf.get(name))
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        with _SETTINGS.lock:
+            spark.conf.set(name, _SETTINGS.before[spark, name].pop())
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -31,7 +59,7 @@ def shared_folder(spark: SparkSession) -> str:
     Only a local session may leave the setting unset; it then gets a temporary folder.
     """
     context, named = spark.sparkContext, spark.conf.get("spark.checkpoint.dir", None)
-    with _CHECKPOINT_SETUP:
+    with _SETTINGS.lock:
         in_use = context.getCheckpointDir()
         if named and (in_use is None or os.path.normpath(urlparse(named).path) not in in_use):
             context.setCheckpointDir(named)
@@ -59,12 +87,8 @@ def stored(df: DataFrame) -> DataFrame:
     Unlike a checkpoint, the table is compressed, its columns can be pruned, and the optimiser knows its size.
     """
     spark, folder = df.sparkSession, scratch_folder(df.sparkSession)
-    before = spark.conf.get(RELEASE_SHUFFLES)
-    spark.conf.set(RELEASE_SHUFFLES, "true")
-    try:
+    with _with_setting(spark, RELEASE_SHUFFLES, "true"):
         df.write.parquet(folder, compression="zstd")
-    finally:
-        spark.conf.set(RELEASE_SHUFFLES, before)
     return spark.read.schema(df.schema).parquet(folder)
 
 

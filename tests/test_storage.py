@@ -8,7 +8,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from starcast.operators import joins
-from starcast.runtime import checkpoint, collect_bounded, concurrently, local_table, shared_folder
+from starcast.runtime import (
+    RELEASE_SHUFFLES,
+    checkpoint,
+    collect_bounded,
+    concurrently,
+    local_table,
+    shared_folder,
+    stored,
+)
 from starcast.sources import keyed_table
 from starcast.sources.keyed_table import KeyedTable, last_by
 from starcast.sources.metrics_log import log_runs
@@ -113,3 +121,9 @@ def test_concurrent_actions_keep_their_order_and_raise(spark):
     assert concurrently(spark, spark.range(4).count, spark.range(2).count) == [4, 2]
     with pytest.raises(ZeroDivisionError):
         concurrently(spark, spark.range(4).count, lambda: 1 / 0)
+
+
+def test_tables_stored_side_by_side_leave_the_session_as_it_was(spark, settings):
+    settings({RELEASE_SHUFFLES: "false"})
+    concurrently(spark, *[lambda: stored(spark.range(3))] * 6)
+    assert spark.conf.get(RELEASE_SHUFFLES) == "false"
