@@ -6,12 +6,12 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcast.functions.arrays import as_list_array
 from starcast.operators.encoding import indicator_names, indicator_numbers, model_levels
+from starcast.operators.quantiles import rank_cuts
 from starcast.runtime import concurrently, share
 
 BINS = 256
@@ -36,13 +36,13 @@ class FeatureGrid:
     def fit(
         cls, df: DataFrame, numeric: Sequence[str], categorical: Sequence[str], bins: int | None = None
     ) -> "FeatureGrid":
-        """Find levels and equally filled bins. Labels play no part, and neither does the order of the rows.
+        """Find levels, and bins by rank. Neither the labels, the order of the rows nor a feature's unit play a part.
 
         Unless ``bins`` is given, the session's ``spark.starcast.trees.bins`` sets the resolution.
         """
         bins = bins or int(df.sparkSession.conf.get(BINS_SETTING, str(BINS)))
         cuts, levels = concurrently(
-            df.sparkSession, lambda: _cuts(df, numeric, bins), lambda: model_levels(df, categorical)
+            df.sparkSession, lambda: rank_cuts(df, numeric, bins), lambda: model_levels(df, categorical)
         )
         return cls(cuts, levels)
 
@@ -122,23 +122,3 @@ class FeatureGrid:
         """Whether each of some rows matches its own split."""
         own = cells.take(rows * cells.shape[1] + self._column_of_cell.take(splits))
         return (own <= splits) & (own >= self.lowest_of_cell.take(splits))
-
-
-def _cuts(df: DataFrame, columns: Sequence[str], bins: int) -> dict[str, np.ndarray]:
-    """The largest value in each bin but the last. Values are counted in ``bins`` steps per doubling, a fixed bound."""
-    if not columns:
-        return {}
-    values = df.select(F.posexplode(F.array(*columns).cast("array<double>")).alias("position", "value")).dropna()
-    step = F.floor(F.log2(F.abs("value")) * max(bins, BINS))
-    counted = values.groupBy("position", F.signum("value"), step).agg(
-        F.max("value").alias("top"), F.count("*").alias("n")
-    )
-    steps = counted.select("position", "top", "n").toArrow().sort_by("top")
-    cuts = {}
-    for position, column in enumerate(columns):
-        own = steps.filter(pc.equal(steps["position"], position))
-        tops, counts = own["top"].to_numpy(), own["n"].to_numpy()
-        if len(tops) > bins:
-            tops = np.unique(tops[np.searchsorted(np.cumsum(counts) * bins, np.arange(1, bins + 1) * counts.sum())])
-        cuts[column] = tops[:-1]
-    return cuts

@@ -1,5 +1,8 @@
 """Exact order statistics that never gather a group's values in one place."""
 
+from collections.abc import Sequence
+
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -49,6 +52,30 @@ def box_statistics(df: DataFrame, group: str, value: str) -> DataFrame:
     return boxes.select(group, "n", *QUARTILES, "whisker_low", "whisker_high", "n_outliers")
 
 
+def rank_cuts(df: DataFrame, columns: Sequence[str], bins: int) -> dict[str, np.ndarray]:
+    """For each numeric column, the largest value in all but the last of at most ``bins`` bins.
+
+    The summary is each distinct value with its count, which merges in any order and is ranked across many tasks. If there
+    are no more values than bins, each has its own. Otherwise a value's place is the mean of its ranks among the rows and
+    among the distinct values, so one that fills most rows leaves the others half of the bins. Only ranks count, so
+    shifting or scaling a column moves no row to another bin. Null and NaN are ignored.
+    """
+    if not columns:
+        return {}
+    values = df.select(F.posexplode(F.array(*columns).cast("array<double>")).alias("position", "value")).dropna()
+    counts = values.groupBy("position", "value").agg(F.count("*").alias("n"))
+    ranked = running_totals(counts, "position", ["value"], {"n": F.col("n"), "values": F.lit(1)})
+
+    def bins_filled(n_rows: Column, n_values: Column) -> Column:
+        return F.floor((n_rows * bins / F.col("total_n") + n_values * bins / F.col("total_values")) / 2)
+
+    n_rows, n_values = F.col("running_n"), F.col("running_values")
+    fills_bin = bins_filled(n_rows, n_values) > bins_filled(n_rows - F.col("n"), n_values - 1)
+    is_cut = (fills_bin | (F.col("total_values") <= bins)) & (n_values < F.col("total_values"))
+    positions, cuts = (column.to_numpy() for column in ranked.where(is_cut).select("position", "value").toArrow())
+    return {column: np.sort(cuts[positions == position]) for position, column in enumerate(columns)}
+
+
 def exact_median(df: DataFrame, value: Column, likely: tuple[float, float]) -> float | None:
     """The median of a finite value over all rows, the mean of the middle two if their number is even.
 

@@ -286,6 +286,33 @@ def test_bins_are_about_equally_full(spark):
     assert len(cuts["constant"]) == 0
 
 
+def test_steps_between_two_years_and_within_a_city_are_found(spark):
+    year, latitude = 2013 + F.col("id") % 4, 36.1 + F.col("id") / 50_000
+    y = (year > 2014).cast("int") + 2 * (latitude > 36.13).cast("int")
+    df = spark.range(5000).select("id", year, latitude, y).toDF("id", "year", "latitude", "y")
+    grid = FeatureGrid.fit(df, ["year", "latitude"], [])
+    assert list(grid.cuts["year"]) == [2013, 2014, 2015] and len(grid.cuts["latitude"]) == 255
+    nodes = RegressionTree.fit(df, "id", "y", grid).nodes
+    found = [grid.describe(nodes[node][0])[:2] for node in (1, 2, 3)]
+    assert found == [("latitude", pytest.approx(36.13, abs=0.1 / 256)), ("year", 2014), ("year", 2014)]
+
+
+def test_shifting_scaling_and_reordering_change_no_prediction(spark):
+    x = F.pmod(F.hash("id"), F.lit(700))
+    df = spark.range(1500).select("id", x.alias("x"), (F.floor(x / 50) % 3 + F.col("id") % 2).alias("y"))
+    found = [
+        predictions(own, grow_forests(own, "id", "y", FeatureGrid.fit(own, ["x"], []), [ForestSettings(trees=10)]))
+        for own in (df, df.withColumn("x", F.col("x") / 1000 - 12_345).repartition(3, "y"))
+    ]
+    np.testing.assert_array_equal(*found)
+
+
+def test_a_value_in_nearly_all_rows_leaves_the_others_their_bins(spark):
+    capped = spark.range(50_000).select(F.least("id", F.lit(100)).alias("x"), F.lit(None).cast("int").alias("none"))
+    cuts = FeatureGrid.fit(capped, ["x", "none"], [], bins=10).cuts
+    assert list(cuts["x"]) == [20, 40, 60, 80] and len(cuts["none"]) == 0
+
+
 def test_pruning_keeps_a_weak_split_only_for_strong_ones_below_it(spark):
     a, b, noise = np.arange(400) % 2, np.arange(400) // 2 % 2, np.arange(400) // 4 % 5
     y = (a != b) + a / 32 + noise / 256
