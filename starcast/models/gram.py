@@ -6,10 +6,11 @@ features that occur together and not the number of rows.
 
 import math
 import operator
-import pickle
 from collections import defaultdict
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import reduce
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -17,16 +18,25 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starcast.functions.arrays import packed, unpacked
+from starcast.models.panels import PANEL_SCHEMA, Panels, panel_row, panel_width
 from starcast.models.sparse import SparseRows, sum_by_key
-from starcast.operators.summaries import SUMMARY_SCHEMA, conclude_topics, merge_topics, summarise, summary_row
+from starcast.operators.summaries import summarise
 from starcast.runtime import checkpoint, shared_value, task_slots
 
 TILE_SIDE = 256
 CELLS_PER_TASK = 2_000_000
 BANDS_PER_STRIP = 8
+# The sums of so many tasks are added first, so that no task adds those of all.
+TASKS_PER_SALT = 1024
+# Some cells of an array, by their places in it, and which ``part`` of the sum for which ``target`` they are.
+SHARE_SCHEMA = "target bigint, part bigint, places binary, cells binary"
+# The places of a share that covers its whole array.
+EVERYWHERE = np.zeros(0, int)
 TILE_SCHEMA = "weighting bigint, high bigint, low bigint, places binary, sums binary"
 
 RowWeights = Callable[[pa.RecordBatch, SparseRows], np.ndarray]
+Share = tuple[np.ndarray, np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -66,18 +76,21 @@ class Gram:
             for cells, sums in cell_sums(batches):
                 tiles, firsts = np.unique(cells // TILE_SIDE**2, return_index=True)
                 places = (cells % TILE_SIDE**2).astype(np.int32)
-                for tile, *summary in zip(tiles, np.split(places, firsts[1:]), np.hsplit(sums, firsts[1:])):
-                    yield summary_row(tile, TaskContext.get().partitionId(), summary)
+                for tile, *share in zip(tiles, np.split(places, firsts[1:]), np.hsplit(sums, firsts[1:])):
+                    yield _share_row(tile, TaskContext.get().partitionId(), *share)
 
-        def by_weighting(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for row in (row for batch in batches for row in batch.to_pylist()):
-                (high, low), (places, sums) = divmod(row["topic"], n_bands), pickle.loads(row["summary"])
-                tile = {"high": high, "low": low, "places": places.astype("<i4").tobytes()}
-                split = [{"weighting": n, **tile, "sums": own.astype("<f8").tobytes()} for n, own in enumerate(sums)]
-                yield pa.RecordBatch.from_pylist(split)
+        def of_salt(tile: int, salt: int, shares: Iterator[Share]) -> pa.RecordBatch:
+            return _share_row(tile, salt, *reduce(sum_by_key, shares))
 
-        merged = merge_topics(df.mapInArrow(of_partition, SUMMARY_SCHEMA), sum_by_key)
-        return cls(checkpoint(merged.mapInArrow(by_weighting, TILE_SCHEMA)), n_bands, np.arange(width))
+        def by_weighting(tile: int, shares: Iterator[Share]) -> pa.RecordBatch:
+            (high, low), (places, sums) = divmod(tile, n_bands), reduce(sum_by_key, shares)
+            address = {"high": high, "low": low, "places": places.astype("<i4").tobytes()}
+            split = [{"weighting": n, **address, "sums": own.astype("<f8").tobytes()} for n, own in enumerate(sums)]
+            return pa.RecordBatch.from_pylist(split)
+
+        salted = df.mapInArrow(of_partition, SHARE_SCHEMA).withColumn("salt", F.floor(F.col("part") / TASKS_PER_SALT))
+        partial = _grouped(salted, ["target", "salt"], of_salt, SHARE_SCHEMA)
+        return cls(checkpoint(_grouped(partial, ["target"], by_weighting, TILE_SCHEMA)), n_bands, np.arange(width))
 
     def choose(self, weighting: int, columns: list[int]) -> "Gram":
         return Gram(self.tiles.where(F.col("weighting") == weighting), self.n_bands, self.columns[columns])
@@ -91,24 +104,79 @@ class Gram:
         return float(summarise(self.tiles.where("high = low"), of_batch, operator.add) or 0)
 
     def times(self, matrix: np.ndarray) -> np.ndarray:
-        """The product with a matrix that has one row per column."""
-        banded = self._in_bands(matrix)
-        with shared_value(self.tiles.sparkSession, banded) as shared:
+        """The product with a matrix that has one row per column, and is broadcast one panel at a time."""
+        step = panel_width(self.n_bands * TILE_SIDE)
+        return np.hstack([self._times_panel(part) for part in np.hsplit(matrix, range(step, matrix.shape[1], step))])
 
-            def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-                for batch in batches:
-                    for high, low, tile in _dense_tiles(batch):
-                        yield summary_row(high, low, (tile + tile.T if high == low else tile) @ shared.value[low])
-                        if high != low:
-                            yield summary_row(low, high, tile.T @ shared.value[high])
-
-            partial = self.tiles.mapInArrow(multiply, SUMMARY_SCHEMA)
-            bands = conclude_topics(partial, self.n_bands, operator.add, lambda _, band: band)
-        return np.vstack([bands.get(band, np.zeros_like(banded[0])) for band in range(self.n_bands)])[self.columns]
+    def as_panels(self) -> Panels:
+        """The matrix itself, dense."""
+        places, width = self._places(), len(self.columns)
+
+        def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for band, other, block in (block for batch in batches for block in _blocks(batch)):
+                rows, (panels, columns) = places[band], np.divmod(places[other], panel_width(width))
+                for panel in np.unique(panels[panels >= 0]):
+                    own = np.append(rows[rows >= 0], columns[panels == panel])
+                    yield _share_row(panel, 0, own, block[np.ix_(rows >= 0, panels == panel)])
+
+        def assemble(panel: int, shares: Iterator[Share]) -> pa.RecordBatch:
+            cells = np.zeros((width, min(panel_width(width), width - panel * panel_width(width))))
+            for own, block in shares:
+                cells[np.ix_(*np.split(own, [len(block)]))] = block
+            return panel_row(panel, cells)
+
+        count = math.ceil(width / panel_width(width))
+        empty = [F.lit(packed(np.zeros(shape, int))) for shape in (0, (0, 0))]
+        everyone = self.tiles.sparkSession.range(0, count, 1, 1).select("id", F.lit(0), *empty)
+        shares = self.tiles.mapInArrow(cut, SHARE_SCHEMA).union(everyone)
+        return Panels(_grouped(shares, ["target"], assemble, PANEL_SCHEMA), count)
+
+    def times_panels(self, basis: Panels, shortest: float = 0.0) -> Panels:
+        """The product with the columns of a basis, each scaled to length 1, or to 0 if it is not above ``shortest``.
+
+        Tiles and bands of the basis meet in a join. A product's figures are each column's Rayleigh quotient and the
+        length of its residual, in turns.
+        """
+        places, width, n_bands = self._places(), len(self.columns), self.n_bands
+
+        def cut(panel: int, cells: np.ndarray) -> Iterator[pa.RecordBatch]:
+            lengths = np.linalg.norm(cells, axis=0)
+            cells = cells / np.where(lengths > shortest, lengths, np.inf)
+            for band, rows in enumerate(places):
+                yield _share_row(panel, band, rows[rows >= 0], cells[rows[rows >= 0]])
+
+        def multiply(key: tuple[pa.Scalar, ...], tiles: pa.Table, bands: pa.Table) -> pa.Table:
+            (band, panel), own = (part.as_py() for part in key), unpacked(bands["cells"][0].as_py())
+            # The band itself is passed on too, to rows below those of the product.
+            shares = [_share_row(panel, n_bands + band, width + unpacked(bands["places"][0].as_py()), own)]
+            for rows, other, block in _blocks(tiles):
+                if other == band:
+                    block = block[np.ix_(places[rows] >= 0, places[band] >= 0)]
+                    shares.append(_share_row(panel, band, places[rows][places[rows] >= 0], block @ own))
+            return pa.Table.from_batches(shares)
+
+        def assemble(panel: int, shares: Iterator[Share]) -> pa.RecordBatch:
+            both = None
+            for rows, block in shares:
+                both = np.zeros((2 * width, block.shape[1])) if both is None else both
+                both[rows] += block
+            image, own = np.vsplit(both, 2)
+            energies = np.vecdot(own, image, axis=0)
+            figures = np.column_stack([energies, np.linalg.norm(image - own * energies, axis=0)])
+            return panel_row(panel, image, figures.ravel())
+
+        by_band = self.tiles.withColumn("part", F.explode(F.array_distinct(F.array("high", "low"))))
+        every_panel = F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(basis.count - 1)))
+        tiles, bands = (
+            side.repartition(task_slots(side.sparkSession), "part", "target").groupBy("part", "target")
+            for side in (by_band.withColumn("target", every_panel), basis.map(cut, SHARE_SCHEMA))
+        )
+        products = tiles.cogroup(bands).applyInArrow(multiply, SHARE_SCHEMA)
+        return Panels(checkpoint(_grouped(products, ["target"], assemble, PANEL_SCHEMA)), basis.count)
 
     def along(self, basis: np.ndarray) -> dict[int, np.ndarray]:
-        """``basis' G basis`` for every weighting, by its number."""
-        spark, n_strips = self.tiles.sparkSession, math.ceil(self.n_bands / BANDS_PER_STRIP)
+        """``basis' G basis`` for every weighting, by its number. The basis is broadcast, so it must have few columns."""
+        spark = self.tiles.sparkSession
         with shared_value(spark, self._in_bands(basis)) as shared:
 
             def multiply(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
@@ -116,12 +184,27 @@ class Gram:
                 for high, low, tile in _dense_tiles(table.sort_by([("high", "ascending"), ("low", "ascending")])):
                     products[high] += tile.astype(shared.value.dtype) @ shared.value[low]
                 half = sum(shared.value[high].T @ product for high, product in products.items())
-                return pa.table(summary_row(key[0].as_py(), key[1].as_py(), half))
+                return pa.table(_share_row(key[0].as_py(), key[1].as_py(), EVERYWHERE, half))
 
             strips = self.tiles.withColumn("strip", F.floor(F.col("high") / BANDS_PER_STRIP))
             groups = strips.repartition(task_slots(spark), "weighting", "strip").groupBy("weighting", "strip")
-            partial = groups.applyInArrow(multiply, SUMMARY_SCHEMA)
-            return conclude_topics(partial, n_strips, operator.add, lambda _, half: half + half.T)
+            halves = _collected_sums(groups.applyInArrow(multiply, SHARE_SCHEMA))
+        return {weighting: half + half.T for weighting, half in halves.items()}
+
+    def _times_panel(self, matrix: np.ndarray) -> np.ndarray:
+        banded = self._in_bands(matrix)
+        with shared_value(self.tiles.sparkSession, banded) as shared:
+
+            def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+                for band, other, block in (block for batch in batches for block in _blocks(batch)):
+                    yield _share_row(band, other, EVERYWHERE, block @ shared.value[other])
+
+            bands = _collected_sums(self.tiles.mapInArrow(multiply, SHARE_SCHEMA))
+        return np.vstack([bands.get(band, np.zeros_like(banded[0])) for band in range(self.n_bands)])[self.columns]
+
+    def _places(self) -> np.ndarray:
+        """For each band, the places of its features among the chosen ``columns``, or -1."""
+        return self._in_bands(np.arange(1, len(self.columns) + 1)[:, None])[..., 0] - 1
 
     def _in_bands(self, matrix: np.ndarray) -> np.ndarray:
         padded = np.zeros((self.n_bands * TILE_SIDE, matrix.shape[1]), matrix.dtype)
@@ -137,3 +220,38 @@ def _dense_tiles(rows: pa.RecordBatch | pa.Table) -> Iterator[tuple[int, int, np
         if row["high"] == row["low"]:
             cells[:: TILE_SIDE + 1] /= 2
         yield row["high"], row["low"], cells.reshape(TILE_SIDE, TILE_SIDE)
+
+
+def _blocks(rows: pa.RecordBatch | pa.Table) -> Iterator[tuple[int, int, np.ndarray]]:
+    """The blocks of the whole symmetric matrix that some tiles stand for, with their bands of rows and of columns."""
+    for high, low, tile in _dense_tiles(rows):
+        yield high, low, tile + tile.T if high == low else tile
+        if high != low:
+            yield low, high, tile.T
+
+
+def _share_row(target: int, part: int, places: np.ndarray, cells: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch(list(zip([target, part, packed(places), packed(cells)])), SHARE_SCHEMA.split()[::2])
+
+
+def _grouped(shares: DataFrame, keys: list[str], work: Callable[..., pa.RecordBatch], schema: str) -> DataFrame:
+    """Call ``work`` with each key and a stream of its shares. These come by part, so that sums are repeatable."""
+
+    def of_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in batch.to_pylist())
+        for key, own in groupby(rows, lambda row: [row[name] for name in keys]):
+            yield work(*key, ((unpacked(row["places"]), unpacked(row["cells"])) for row in own))
+
+    # A fixed width, because Spark would size these few rows by their bytes and give them all to one task.
+    dealt = shares.repartition(task_slots(shares.sparkSession), *keys)
+    return dealt.sortWithinPartitions(*keys, "part").mapInArrow(of_partition, schema)
+
+
+def _collected_sums(shares: DataFrame) -> dict[int, np.ndarray]:
+    """The sum of the whole arrays of each target."""
+
+    def added(target: int, own: Iterator[Share]) -> pa.RecordBatch:
+        return _share_row(target, 0, EVERYWHERE, sum(cells for _, cells in own))
+
+    sums = _grouped(shares, ["target"], added, SHARE_SCHEMA).toArrow()
+    return {row["target"]: unpacked(row["cells"]) for row in sums.to_pylist()}

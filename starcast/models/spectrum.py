@@ -1,18 +1,24 @@
 """Uncentred singular value decompositions of a tall sparse matrix. The left singular vectors are never formed."""
 
-from collections.abc import Mapping
+import math
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from starcast.functions.arrays import as_list_array
+from starcast.functions.arrays import as_list_array, as_matrix
 from starcast.models.convergence import Progress
 from starcast.models.gram import Gram
+from starcast.models.panels import PANEL_CELLS, Panels, panel_width
 from starcast.models.sparse import SparseRows
-from starcast.runtime import local_table, share
+from starcast.operators.joins import BROADCAST_BYTES
+from starcast.runtime import local_table, share, task_slots
 from starcast.sources.outputs import OutputFolder
 
 ENERGY_SHARE = 0.95
@@ -20,44 +26,60 @@ ENERGY_SHARE = 0.95
 SHARE_TOLERANCE = 1e-12
 
 FIRST_DIRECTIONS = 1536
-SPARE_DIRECTIONS = 64
+# A step shrinks the error by about the weakest energy in the basis over the weakest kept. Above this, the basis doubles.
+SLOWEST_RATE = 0.25
 # Settled directions leave residuals below this share of the smallest energy kept.
 RESIDUAL_SHARE = 1e-8
+# A column shorter than this share of the total energy is rounding noise.
+NOISE_SHARE = 1e-10
 PATIENCE = 20
+DIRECTION_SCHEMA = "component bigint, loadings array<double>"
+
+# What some directions, as the columns of a matrix, add to the figures of each of some rows.
+Contribution = Callable[[SparseRows, np.ndarray], np.ndarray]
 
 
 @dataclass(frozen=True)
 class Spectrum:
-    """The fewest leading components that hold more than a given share of a matrix's energy."""
+    """The fewest leading components that hold more than a given share of a matrix's energy.
+
+    ``table`` has each ``component``, from 0, with its direction as ``loadings`` on the ``width`` features.
+    """
 
     singular_values: np.ndarray
-    directions: np.ndarray
+    table: DataFrame
+    width: int
     total_energy: float
 
     @classmethod
     def of(cls, gram: Gram, energy_share: float = ENERGY_SHARE) -> "Spectrum":
-        """Decompose a matrix from its Gram matrix, by block Davidson iteration from a random start.
+        """Decompose a matrix from its Gram matrix, by subspace iteration on a basis that stays on the executors.
 
-        Each step keeps the best directions found so far and adds their residuals. So the basis grows to about three
-        times the rank that is needed, whatever the number of columns.
+        The driver sees two numbers per direction. The basis doubles until it holds the wanted directions with a margin.
+        One that spans all features needs no iteration, as the columns of the Gram matrix are then its image.
         """
-        total, width, progress = gram.trace(), len(gram.columns), Progress("The spectrum", PATIENCE)
-        basis = images = np.zeros((width, 0))
+        spark, total, width = gram.tiles.sparkSession, gram.trace(), len(gram.columns)
         if total == 0:
-            return cls(np.zeros(0), basis, total)
-        residuals = np.random.default_rng(0).standard_normal((width, min(width, FIRST_DIRECTIONS)))
-        while True:
-            fresh = np.linalg.qr(np.hstack([basis, residuals]))[0][:, basis.shape[1] :]
-            basis, images = np.hstack([basis, fresh]), np.hstack([images, gram.times(fresh)])
-            energies, rotation = (np.flip(part, axis=-1) for part in np.linalg.eigh(basis.T @ images))
-            k = 1 + np.count_nonzero(np.cumsum(energies) <= (energy_share + SHARE_TOLERANCE) * total)
-            kept = np.ascontiguousarray(rotation[:, : k + max(k // 2, SPARE_DIRECTIONS)])
-            basis, images = basis @ kept, images @ kept
-            residuals = images - basis * energies[: kept.shape[1]]
-            worst = np.linalg.norm(residuals[:, :k], axis=0).max()
-            if len(energies) == width or (k <= len(energies) and worst <= RESIDUAL_SHARE * energies[k - 1]):
-                return cls(np.sqrt(np.maximum(energies[:k], 0)), np.ascontiguousarray(basis[:, :k]), total)
+            return cls(np.zeros(0), local_table(spark, [], DIRECTION_SCHEMA), width, total)
+
+        def leading(energies: np.ndarray) -> np.ndarray:
+            order = np.argsort(-energies, kind="stable")
+            return order[: 1 + np.count_nonzero(energies[order].cumsum() <= (energy_share + SHARE_TOLERANCE) * total)]
+
+        size, images, progress = FIRST_DIRECTIONS, None, Progress("The spectrum", PATIENCE)
+        while size < width:
+            basis, _ = (images or gram.times_panels(Panels.random(spark, width, size))).orthogonalised()
+            images = gram.times_panels(basis, NOISE_SHARE * total)
+            energies, residuals = images.figures()[0].reshape(-1, 2).T
+            kept = leading(energies)
+            worst = residuals[kept].max() / max(energies[kept[-1]], NOISE_SHARE * total)
+            if len(kept) < size and worst <= RESIDUAL_SHARE:
+                return cls(np.sqrt(energies[kept]), _unit_columns(basis, kept), width, total)
             progress.note(worst)
+            if energies.min() > SLOWEST_RATE * energies[kept[-1]]:
+                size, images = 2 * size, None
+        basis, energies = gram.as_panels().orthogonalised()
+        return cls(np.sqrt(energies[leading(energies)]), _unit_columns(basis, leading(energies)), width, total)
 
     @property
     def k(self) -> int:
@@ -67,41 +89,99 @@ class Spectrum:
     def energy_shares(self) -> np.ndarray:
         return self.singular_values**2 / self.total_energy
 
-    def projected(self, spark: SparkSession, features: str = "features") -> Column:
-        """Each feature vector's projection as a dense array. Spark computes it only if the column is used."""
-        shared = share(spark, self.directions)
+    @cached_property
+    def directions(self) -> np.ndarray:
+        """The directions as columns, collected for a model that needs them. ``spark.driver.maxResultSize`` bounds it."""
+        if not self.k:
+            return np.zeros((self.width, 0))
+        return np.ascontiguousarray(as_matrix(self.table.toArrow().sort_by("component")["loadings"]).T)
 
-        @F.arrow_udf("array<double>")
-        def project(vectors: pa.Array) -> pa.Array:
-            dense = np.zeros((len(vectors), len(shared.value)))
-            for rows, columns, tile in SparseRows.of(vectors).tiles():
-                dense[rows] = tile @ shared.value[columns] @ shared.value.T
-            return as_list_array(dense)
-
-        return project(features)
-
-    def measured(self, spark: SparkSession, probes: Mapping[str, np.ndarray], features: str = "features") -> Column:
-        """A struct of ``input_norm``, ``projected_norm`` and each probe times the projection, which is not formed."""
-        names = ["input_norm", "projected_norm", *probes]
-        shared, readings = share(spark, self.directions), self.directions.T @ np.column_stack(list(probes.values()))
-
-        @F.arrow_udf(", ".join(f"{name} double" for name in names))
-        def measure(vectors: pa.Array) -> pa.Array:
-            figures = np.zeros((len(vectors), len(names)))
-            for rows, columns, tile in SparseRows.of(vectors).tiles():
-                scores, length = tile @ shared.value[columns], np.linalg.norm(tile, axis=1)
-                kept_length = np.minimum(np.linalg.norm(scores, axis=1), length)
-                figures[rows] = np.column_stack([length, kept_length, scores @ readings])
-            return pa.StructArray.from_arrays(list(figures.T), names)
-
-        return measure(features)
+    def with_projection(self, df: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Add to rows with unique ``keys`` the dense array ``projected``: their ``features`` within the directions."""
+
+        def project(rows: SparseRows, directions: np.ndarray) -> np.ndarray:
+            return _scores(rows, directions) @ directions.T
+
+        return self._with_sums(df, keys, project, self.width).withColumnRenamed("_sums", "projected")
+
+    def with_measures(self, df: DataFrame, keys: Sequence[str], probes: Mapping[str, np.ndarray]) -> DataFrame:
+        """Add ``input_norm``, ``projected_norm`` and each probe times the projection, which is not formed."""
+        probing = np.column_stack(list(probes.values()))
+
+        def measure(rows: SparseRows, directions: np.ndarray) -> np.ndarray:
+            scores = _scores(rows, directions)
+            return np.column_stack([np.vecdot(scores, scores), scores @ (directions.T @ probing)])
+
+        length = F.sqrt(F.aggregate("features.values", F.lit(0.0), lambda total, value: total + value * value))
+        norms = {"input_norm": length, "projected_norm": F.least(F.sqrt(F.col("_sums")[0]), length)}
+        readings = {name: F.col("_sums")[place] for place, name in enumerate(probes, start=1)}
+        return self._with_sums(df, keys, measure, 1 + len(probes)).withColumns(norms | readings).drop("_sums")
 
     def save(self, outputs: OutputFolder, name: str) -> None:
-        """Store the directions as a table with one row per feature."""
-        table = local_table(outputs.spark, enumerate(self.directions), "position int, loadings array<double>")
-        outputs.write_table(name, table, singular_values=self.singular_values.tolist(), total_energy=self.total_energy)
+        facts = {"singular_values": self.singular_values.tolist(), "total_energy": self.total_energy}
+        outputs.write_table(name, self.table, width=self.width, **facts)
 
     @classmethod
     def load(cls, outputs: OutputFolder, name: str) -> "Spectrum":
-        facts, table = outputs.manifest(name), outputs.read_table(name).toArrow().sort_by("position")
-        return cls(np.array(facts["singular_values"]), np.stack(table["loadings"].to_numpy()), facts["total_energy"])
+        facts = outputs.manifest(name)
+        if "width" not in facts:
+            raise ValueError(f"The directions {name} were saved in an older format; fit them again.")
+        return cls(np.array(facts["singular_values"]), outputs.read_table(name), facts["width"], facts["total_energy"])
+
+    def _with_sums(self, df: DataFrame, keys: Sequence[str], contribution: Contribution, size: int) -> DataFrame:
+        """Add the ``size`` figures of all directions as ``_sums``: by broadcast if these are small, else by a join."""
+        if self.k * self.width * np.dtype(float).itemsize > BROADCAST_BYTES:
+            return df.join(_sums_by_join(df, keys, self, contribution, size), list(keys))
+        shared = share(df.sparkSession, self.directions)
+
+        @F.arrow_udf("array<double>")
+        def of_all_directions(vectors: pa.Array) -> pa.Array:
+            return as_list_array(contribution(SparseRows.of(vectors), shared.value))
+
+        return df.withColumn("_sums", of_all_directions("features"))
+
+
+def _unit_columns(basis: Panels, kept: np.ndarray) -> DataFrame:
+    """Some columns of a matrix, scaled to length 1, as rows of ``DIRECTION_SCHEMA`` that are numbered in this order."""
+
+    def of_panel(number: int, cells: np.ndarray) -> Iterator[pa.RecordBatch]:
+        panels, places = np.divmod(kept, panel_width(len(cells)))
+        components = np.flatnonzero(panels == number)
+        columns = cells.T[places[components]]
+        loadings = as_list_array(columns / np.linalg.norm(columns, axis=1, keepdims=True))
+        yield pa.record_batch([components, loadings], ["component", "loadings"])
+
+    return basis.map(of_panel, DIRECTION_SCHEMA)
+
+
+def _scores(rows: SparseRows, directions: np.ndarray) -> np.ndarray:
+    return np.vstack([tile @ directions[columns] for _, columns, tile in rows.tiles()])
+
+
+def _sums_by_join(
+    df: DataFrame, keys: Sequence[str], spectrum: Spectrum, contribution: Contribution, size: int
+) -> DataFrame:
+    """Each block of rows meets each panel of directions in a task, and a row's contributions are then added up."""
+    per_panel = min(panel_width(spectrum.width), spectrum.k)
+    n_panels = math.ceil(spectrum.k / per_panel)
+    n_blocks = max(df.count() * max(size, per_panel) // PANEL_CELLS, task_slots(df.sparkSession) // n_panels) + 1
+    schema = StructType([*df.select(*keys).schema, *StructType.fromDDL("panel int, part array<double>")])
+
+    def of_cell(rows: pa.Table, directions: pa.Table) -> pa.Table:
+        if not len(rows):
+            return to_arrow_schema(schema).empty_table()
+        columns = np.ascontiguousarray(as_matrix(directions.sort_by("component")["loadings"]).T)
+        part = contribution(SparseRows.of(rows["features"].combine_chunks()), columns)
+        return rows.select([*keys, "panel"]).append_column("part", as_list_array(part))
+
+    block, panel = F.pmod(F.hash(*keys), F.lit(n_blocks)), F.floor(F.col("component") / per_panel).cast("int")
+    every_block, every_panel = (F.explode(F.sequence(F.lit(0), F.lit(count - 1))) for count in (n_blocks, n_panels))
+    sides = (
+        df.select(*keys, "features", block.alias("block"), every_panel.alias("panel")),
+        spectrum.table.select("*", every_block.alias("block"), panel.alias("panel")),
+    )
+    left, right = (side.repartition(n_blocks * n_panels, "block", "panel").groupBy("block", "panel") for side in sides)
+    parts = F.sort_array(F.collect_list(F.struct("panel", "part")))["part"]
+    zeros = F.array_repeat(F.lit(0.0), size)
+    total = F.aggregate(parts, zeros, lambda so_far, part: F.zip_with(so_far, part, lambda left, right: left + right))
+    return left.cogroup(right).applyInArrow(of_cell, schema).groupBy(*keys).agg(total.alias("_sums"))

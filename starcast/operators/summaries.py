@@ -1,33 +1,20 @@
 """Aggregation of matrix-valued statistics, which SQL aggregates cannot hold.
 
-Each task folds its Arrow batches into summaries whose size follows the model, not the data. Executors merge the
-summaries in a tree, so no process receives more than ``FAN_IN`` of them per topic.
+Each task folds its Arrow batches into a summary whose size follows the model, not the data. Where there are many tasks,
+one ``groupBy`` merges the summaries of neighbours, so that the driver receives the square root of their number. Unlike
+``treeReduce``, this keeps them in the order of their partitions, so reruns agree to the last bit.
 """
 
+import math
 import pickle
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import reduce
-from typing import Any, TypeVar
 
-import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from starcast.runtime import checkpoint, task_slots
 
 FAN_IN = 16
-SUMMARY_SCHEMA = "topic bigint, part bigint, summary binary"
-
-Summary = TypeVar("Summary")
-Merge = Callable[[Summary, Summary], Summary]
-
-
-def summary_row(topic: int, part: int, summary: Any) -> pa.RecordBatch:
-    """What one part of the rows has to say on one topic, as a row of ``SUMMARY_SCHEMA``."""
-    payload = pickle.dumps(summary, pickle.HIGHEST_PROTOCOL)
-    return pa.record_batch({"topic": [topic], "part": [part], "summary": [payload]})
 
 
 def add_each(left: tuple, right: tuple) -> tuple:
@@ -35,60 +22,23 @@ def add_each(left: tuple, right: tuple) -> tuple:
     return tuple(first + second for first, second in zip(left, right, strict=True))
 
 
-def summarise(df: DataFrame, of_batch: Callable[[pa.RecordBatch], Summary], merge: Merge) -> Summary | None:
+def summarise[Summary](
+    df: DataFrame, of_batch: Callable[[pa.RecordBatch], Summary], merge: Callable[[Summary, Summary], Summary]
+) -> Summary | None:
     """The merged summary of all rows in one pass, or None if there are none."""
 
     def of_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         summaries = (of_batch(batch) for batch in batches if batch.num_rows)
         if (first := next(summaries, None)) is not None:
-            yield summary_row(0, TaskContext.get().partitionId(), reduce(merge, summaries, first))
-
-    top = _narrowed(*_with_task_count(df.mapInArrow(of_partition, SUMMARY_SCHEMA)), merge).toArrow()
-    return _merged(top, merge) if top.num_rows else None
-
-
-def merge_topics(partial: DataFrame, merge: Merge) -> DataFrame:
-    """One ``summary_row`` per topic, from rows whose part is the number of the task that made them."""
-    return _by_topic(*_with_task_count(partial), merge, lambda _, summary: summary)
-
-
-def conclude_topics(partial: DataFrame, n_parts: int, merge: Merge, conclude: Callable[[int, Summary], Any]) -> dict:
-    """Merge each topic's ``summary_row`` rows and draw a conclusion on an executor. Only conclusions are collected."""
-    conclusions = _by_topic(partial, n_parts, merge, conclude).toArrow()
-    payloads = (pickle.loads(cell.as_buffer()) for cell in conclusions["summary"])
-    return dict(zip(conclusions["topic"].to_pylist(), payloads))
-
-
-def _with_task_count(partial: DataFrame) -> tuple[DataFrame, int]:
-    """Counting the tasks runs any shuffles before them. Where there are many, a checkpoint keeps that work."""
-    n_tasks = partial._jdf.queryExecution().toRdd().getNumPartitions()
-    return checkpoint(partial) if n_tasks > FAN_IN else partial, n_tasks
-
-
-def _by_topic(partial: DataFrame, n_parts: int, merge: Merge, conclude: Callable[[int, Summary], Any]) -> DataFrame:
-    def of_topic(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
-        topic = key[0].as_py()
-        return pa.table(summary_row(topic, 0, conclude(topic, _merged(table, merge))))
-
-    # A fixed width, because Spark would size these few rows by their bytes and give them all to one task.
-    topics = _narrowed(partial, n_parts, merge).repartition(task_slots(partial.sparkSession), "topic")
-    return topics.groupBy("topic").applyInArrow(of_topic, SUMMARY_SCHEMA)
-
-
-def _merged(table: pa.Table, merge: Merge) -> Summary:
-    """Merge in the order of the parts, so that the order of arrival cannot change floating-point sums."""
-    order = np.argsort(table["part"].to_numpy(), kind="stable")
-    return reduce(merge, (pickle.loads(table["summary"][index].as_buffer()) for index in order))
-
-
-def _narrowed(partial: DataFrame, n_parts: int, merge: Merge) -> DataFrame:
-    """Merge neighbouring parts until each topic has at most ``FAN_IN``."""
-
-    def of_branch(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
-        return pa.table(summary_row(key[0].as_py(), key[1].as_py(), _merged(table, merge)))
-
-    while n_parts > FAN_IN:
-        branches = partial.withColumn("branch", F.floor(F.col("part") / FAN_IN)).groupBy("topic", "branch")
-        partial = branches.applyInArrow(of_branch, SUMMARY_SCHEMA)
-        n_parts = -(-n_parts // FAN_IN)
-    return partial
+            payload = pickle.dumps(reduce(merge, summaries, first), pickle.HIGHEST_PROTOCOL)
+            yield pa.record_batch({"part": [TaskContext.get().partitionId()], "summary": [payload]})
+
+    def in_order(parts: Iterable[tuple[int, bytes]]) -> Summary:
+        return reduce(merge, (pickle.loads(payload) for _, payload in sorted(parts)))
+
+    partial = df.mapInArrow(of_partition, "part bigint, summary binary").rdd
+    if partial.getNumPartitions() > FAN_IN:
+        size = math.isqrt(partial.getNumPartitions()) + 1
+        partial = partial.groupBy(lambda row: row.part // size, size).mapValues(lambda own: pickle.dumps(in_order(own)))
+    collected = partial.collect()
+    return in_order(collected) if collected else None

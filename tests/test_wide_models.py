@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from starcast.models import huber, penalised, spectrum, wide_spectrum
+from starcast.models import huber, panels, penalised, spectrum, wide_spectrum
 from starcast.models.convergence import StalledFit
 from starcast.models.gram import Gram
 from starcast.models.least_squares import plain_terms
@@ -57,6 +57,48 @@ def test_a_spectrum_that_must_grow_its_basis_equals_the_dense_one(spark, counts,
     np.testing.assert_allclose(found.directions @ found.directions.T, expected @ expected.T, atol=1e-5)
 
 
+def test_a_spectrum_of_most_directions_leaves_no_square_array_on_the_driver(spark, monkeypatch):
+    width = 900
+    monkeypatch.setattr(panels, "PANEL_CELLS", width * width // 3)
+    matrix = np.random.default_rng(15).poisson(0.5 / np.arange(1, width + 1) ** 0.5, (2000, width)).astype(float)
+    gram = Gram.of(sparse_table(spark, matrix), width)
+    tracemalloc.start()
+    found = Spectrum.of(gram)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    expected = plain.leading_directions(matrix)
+    assert width / 2 < found.k == expected.shape[1] and peak < matrix.itemsize * width**2 / 4
+    np.testing.assert_allclose(found.singular_values, np.linalg.norm(matrix @ expected, axis=0))
+    np.testing.assert_allclose(found.directions @ found.directions.T, expected @ expected.T, atol=1e-7)
+
+
+def test_a_few_directions_of_chosen_columns_are_found_in_several_panels(spark, monkeypatch):
+    monkeypatch.setattr(spectrum, "FIRST_DIRECTIONS", 12)
+    monkeypatch.setattr(panels, "PANEL_CELLS", 3 * 300)
+    rng, chosen = np.random.default_rng(16), list(range(599, 0, -2))
+    matrix = rng.poisson(1, (200, 4)) @ rng.poisson(0.05, (4, 600)) * 1.0
+    found = Spectrum.of(Gram.of(sparse_table(spark, matrix), 600).choose(0, chosen))
+    expected = plain.leading_directions(matrix[:, chosen])
+    np.testing.assert_allclose(found.singular_values, np.linalg.norm(matrix[:, chosen] @ expected, axis=0))
+    np.testing.assert_allclose(found.directions @ found.directions.T, expected @ expected.T, atol=1e-7)
+
+
+@pytest.mark.parametrize("broadcast", [True, False])
+def test_projection_is_the_same_by_broadcast_and_by_join(spark, counts, monkeypatch, broadcast):
+    matrix = np.vstack([counts[0][:400], np.zeros(300)])
+    df, probe = sparse_table(spark, matrix), np.arange(300.0)
+    found, directions = Spectrum.of(Gram.of(df, 300)), plain.leading_directions(matrix)
+    if not broadcast:
+        monkeypatch.setattr(spectrum, "BROADCAST_BYTES", 0)
+        monkeypatch.setattr(panels, "PANEL_CELLS", 300 * 40)
+    projected = found.with_measures(found.with_projection(df, ["id"]), ["id"], {"reading": probe})
+    rows, expected = projected.toPandas().sort_values("id"), matrix @ directions @ directions.T
+    assert ("directions" in vars(found)) == broadcast
+    np.testing.assert_allclose(np.stack(rows.projected), expected, atol=1e-8)
+    figures = [np.linalg.norm(matrix, axis=1), np.linalg.norm(expected, axis=1), expected @ probe]
+    np.testing.assert_allclose(rows[["input_norm", "projected_norm", "reading"]].T, figures, atol=1e-7)
+
+
 def test_the_blocks_of_the_hessian_do_not_change_the_classifier(spark, counts, monkeypatch):
     df = checkpoint(sparse_table(spark, counts[0][:, :20], y=counts[1]))
     whole = lasso.fit_multinomial_lasso(df, "id", "y", np.eye(20), 3)
