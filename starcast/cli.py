@@ -6,12 +6,18 @@ import logging
 from collections.abc import Sequence
 
 from starcast.catalogue import JOBS
-from starcast.plans.exchange.csv_deliveries import load_csv_folders
+from starcast.plans.exchange.csv_deliveries import load_csv_file, load_csv_folders
 from starcast.plans.forecasts.ratings import save_rating_model, score_with_saved_model
 from starcast.session import build_session
 from starcast.sources.outputs import OutputFolder
+from starcast.sources.schemas import TABLES
 
-COMMANDS = {"load-csv": load_csv_folders, "fit": save_rating_model, "score": score_with_saved_model}
+COMMANDS = {
+    "load-csv": load_csv_folders,
+    "load-csv-file": load_csv_file,
+    "fit": save_rating_model,
+    "score": score_with_saved_model,
+}
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -27,7 +33,9 @@ def _parser() -> argparse.ArgumentParser:
     run = commands.add_parser("run", parents=[common], help="run one job")
     run.add_argument("job", choices=JOBS, metavar="JOB", help="a name from the list command")
     run.add_argument("--stage", help="run only this stage of resumable_preparation_run")
-    commands.add_parser("load-csv", parents=[common], help="load one folder of CSV files per table")
+    commands.add_parser("load-csv", parents=[common], help="load one CSV file, or one folder of them, per table")
+    single = commands.add_parser("load-csv-file", parents=[common], help="load the CSV file that --input names")
+    single.add_argument("--table", required=True, choices=TABLES, metavar="TABLE", help="the raw table that it holds")
     commands.add_parser("fit", parents=[common], help="fit the rating model and save it in the output folder")
     score = commands.add_parser("score", parents=[common], help="rate the unrated businesses with a saved model")
     score.add_argument("--model", required=True, help="the output folder of the fit command")
@@ -50,9 +58,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("starcast").setLevel(logging.INFO)
     spark = build_session(options.master, dict(setting.split("=", 1) for setting in options.conf))
-    extras = {"out_dir": options.output, "model_dir": given.get("model", options.output), "stage": given.get("stage")}
+    extras = {"out_dir": options.output, "model_dir": given.get("model", options.output)}
+    extras |= {name: given.get(name) for name in ("stage", "table")}
     result = job(spark, options.input, **{name: value for name, value in extras.items() if name in parameters})
-    if result is not None:
-        stored = OutputFolder(spark, options.output).write_table(f"results/{job.__name__}", result)
-        if options.show:
-            stored.show(options.show)
+    if result is not None and job is not load_csv_file:
+        result = OutputFolder(spark, options.output).write_table(f"results/{job.__name__}", result)
+    if result is not None and options.show:
+        result.show(options.show)

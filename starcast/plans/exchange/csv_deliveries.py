@@ -1,6 +1,6 @@
-"""Loading a delivery of CSV folders into the typed tables that the other jobs read."""
+"""Loading deliveries of CSV files into the typed tables that the other jobs read."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,38 +9,57 @@ from pyspark.sql import functions as F
 from starcast.operators.profiling import control_totals
 from starcast.operators.tabulation import stack_labelled
 from starcast.runtime import cached, concurrently
-from starcast.sources.csv_folders import parse_folder
+from starcast.sources.csv_folders import parse_csv
 from starcast.sources.files import Location
 from starcast.sources.outputs import OutputFolder
 from starcast.sources.schemas import TABLES
 
+PLACE = ("record_no", "first_line")
+
 
 def load_csv_folders(
     spark: SparkSession, csv_dir: str, out_dir: str | None = None, schemas: Mapping[str, dict[str, str]] = TABLES
 ) -> DataFrame:
-    """Load ``<csv_dir>/<table>/`` for every declared table that was delivered, and return control totals.
+    """Load ``<csv_dir>/<table>/`` or ``<table>.csv`` for every declared table that is there, and return control totals.
 
-    Each table replaces that of an earlier load, and ``out_dir`` can then be given to any job as its input. Records with
-    a wrong number of fields go to ``<table>_quarantine``. ``csv_load_report`` counts them, and the values that did not
-    fit their type.
+    Each table replaces that of an earlier load, and ``out_dir`` can then be given to any job as its input. Broken
+    records go to ``<table>_quarantine``. ``csv_load_report`` counts them, and the values that did not fit their type.
     """
     outputs, present = OutputFolder(spark, out_dir), Location(spark, csv_dir).names()
-    delivered = [table for table in schemas if table in present]
-    if not delivered:
-        raise FileNotFoundError(f"{csv_dir} has no folder that is named after a table.")
-
-    def load(table: str) -> dict[str, int]:
-        with cached(parse_folder(spark, f"{csv_dir}/{table}", schemas[table])) as parsed:
-            is_sound = F.isnull("reason")
-            outputs.write_table(f"{table}_quarantine", parsed.where(~is_sound).select("file", "reason", "record"))
-            outputs.write_table(table, parsed.where(is_sound).select("row.*"))
-            figures = parsed.agg(
-                F.count_if(is_sound).alias("loaded"),
-                F.count("reason").alias("quarantined"),
-                F.zeroifnull(F.sum(F.when(is_sound, F.col("bad_values")))).alias("bad_values"),
-            )
-            return figures.first().asDict()
-
-    counts = concurrently(spark, *[partial(load, table) for table in delivered])
-    outputs.write_report("csv_load_report", dict(zip(delivered, counts)))
-    return stack_labelled("table_name", {table: control_totals(outputs.read_table(table)) for table in delivered})
+    paths = {table: f"{csv_dir}/{name}" for table in schemas for name in (f"{table}.csv", table) if name in present}
+    if not paths:
+        raise FileNotFoundError(f"{csv_dir} has no folder or file that is named after a table.")
+    if twice := [table for table in paths if table in present and f"{table}.csv" in present]:
+        raise ValueError(f"{csv_dir} has both a folder and a file for {', '.join(twice)}.")
+    counts = concurrently(spark, *[partial(_load, outputs, path, table, schemas[table]) for table, path in paths.items()])
+    outputs.write_report("csv_load_report", dict(zip(paths, counts)))
+    return stack_labelled("table_name", {table: control_totals(outputs.read_table(table)) for table in paths})
+
+
+def load_csv_file(
+    spark: SparkSession, path: str, table: str, out_dir: str | None = None, columns: dict[str, str] | None = None
+) -> DataFrame:
+    """Load one CSV file of any size as ``table``, with its declared ``columns`` unless others are given, and return it.
+
+    No task reads more than a split of an uncompressed file. Each row keeps its ``record_no``, from 1, and the
+    ``first_line`` that it stands on, where the header is line 1. Broken records are set aside and reported as by
+    ``load_csv_folders``, under their own numbers.
+    """
+    outputs = OutputFolder(spark, out_dir)
+    if Location(spark, path).is_folder():
+        raise IsADirectoryError(f"{path} is a folder; load_csv_folders reads those.")
+    outputs.write_report("csv_load_report", {table: _load(outputs, path, table, columns or TABLES[table], PLACE)})
+    return outputs.read_table(table)
+
+
+def _load(outputs: OutputFolder, path: str, table: str, columns: dict[str, str], kept: Sequence[str] = ()) -> dict:
+    with cached(parse_csv(outputs.spark, path, columns)) as parsed:
+        is_sound = F.isnull("reason")
+        outputs.write_table(f"{table}_quarantine", parsed.where(~is_sound).select("file", *PLACE, "reason", "record"))
+        outputs.write_table(table, parsed.where(is_sound).select(*kept, "row.*"))
+        figures = parsed.agg(
+            F.count_if(is_sound).alias("loaded"),
+            F.count("reason").alias("quarantined"),
+            F.zeroifnull(F.sum(F.when(is_sound, F.col("bad_values")))).alias("bad_values"),
+        )
+        return figures.first().asDict()

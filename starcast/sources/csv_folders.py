@@ -1,57 +1,52 @@
-"""Typed records from a folder of CSV files, by Spark's CSV reader.
+"""Typed rows from a CSV file of any size, or from a folder of them.
 
-That reader binds columns by position. So the files are grouped by their header line, and each group is read with its
-own order of columns and its own line ending.
+Spark's ``from_csv`` binds fields by position. So the records are grouped by the header of their file, and each group is
+parsed with its own order of columns.
 """
 
 import csv
-import re
 from functools import reduce
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starcast.runtime import local_table
+from starcast.runtime import collect_parameters, local_table
 from starcast.sources.csv_bodies import VALUE_PATTERNS
 from starcast.sources.csv_format import DIALECT, NULL_TEXT
+from starcast.sources.csv_records import read_records
 from starcast.sources.schemas import ddl
 
 PATTERNS = VALUE_PATTERNS | {"double": f"(?:{VALUE_PATTERNS['double']}|NaN|[+-]?Inf(?:inity)?)"}
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
+ORIGIN = "file string, record_no bigint, first_line bigint, reason string, record string"
 
 
-def parse_folder(spark: SparkSession, folder: str, columns: dict[str, str], index: str = "row_id") -> DataFrame:
-    """One row per record of all files in a folder. ``index`` names a column whose header is empty.
+def parse_csv(spark: SparkSession, path: str, columns: dict[str, str], index: str = "row_id") -> DataFrame:
+    """One row per record of a file, or of all files in a folder. ``index`` names a column whose header is empty.
 
     - ``row``: the declared ``columns``, found by header name. Absent, empty and ``NA`` fields are null.
     - ``bad_values``: how many values did not fit their type and became null.
-    - ``file``, ``reason`` and ``record``: where a record came from and, if it must be rejected, why and its text.
+    - ``file``, ``record_no`` and ``first_line``: where a record stands. Rejected records have their numbers too.
+    - ``reason`` and ``record``: if it must be rejected, why and its text.
 
-    Cache or store the result whole before selecting from it.
+    Cache or store the result whole before selecting from it, or each use parses the records again.
     """
-    schema = f"row struct<{ddl(columns)}>, bad_values int, file string, reason string, record string, checksum bigint"
-    layouts = [_parse_files(spark, files, header, columns, index) for header, files in _files_by_header(spark, folder)]
-    return reduce(DataFrame.unionByName, layouts, local_table(spark, [], schema))
+    records, headers = read_records(spark, path)
+    layouts = [
+        _parse_layout(records.where(F.col("layout") == layout), header, columns, index)
+        for layout, header in sorted(collect_parameters(headers, "different headers"))
+    ]
+    nothing = local_table(spark, [], f"row struct<{ddl(columns)}>, bad_values int, {ORIGIN}")
+    return reduce(DataFrame.unionByName, layouts, nothing)
 
 
-def _files_by_header(spark: SparkSession, folder: str) -> list[tuple[str, list[str]]]:
-    """Each distinct first line with its files. This is no more than the list of files that any read holds."""
-    lines = spark.read.text(folder, lineSep="\n").where("_metadata.file_block_start = 0")
-    numbered = lines.select("_metadata.file_path", "value", F.monotonically_increasing_id().alias("line_no"))
-    headers = numbered.groupBy("file_path").agg(F.min_by("value", "line_no").alias("header"))
-    return sorted(headers.groupBy("header").agg(F.collect_list("file_path")).collect())
-
-
-def _parse_files(spark: SparkSession, files: list[str], header: str, columns: dict[str, str], index: str) -> DataFrame:
+def _parse_layout(records: DataFrame, header: str, columns: dict[str, str], index: str) -> DataFrame:
     names = [name or index for name in next(csv.reader([header.removeprefix(BYTE_ORDER_MARK)]))]
-    schema = ", ".join([*(f"field{position} string" for position in range(len(names))), "record string"])
-    options = DIALECT | {"lineSep": "\r\n" if header.endswith("\r") else "\n", "columnNameOfCorruptRecord": "record"}
-    paths = [re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", unquote(file)) for file in files]
-    records = spark.read.schema(schema).options(**options, multiLine=True).csv(paths)
+    schema = ", ".join([*(f"field{position} string" for position in range(len(names))), "misfit string"])
+    fields = F.from_csv("record", schema, DIALECT | {"header": False, "columnNameOfCorruptRecord": "misfit"})
 
     def text(name: str) -> Column:
-        field = F.col(f"field{names.index(name)}") if name in names else F.lit(None).cast("string")
+        field = F.col(f"fields.field{names.index(name)}") if name in names else F.lit(None).cast("string")
         return F.when(~field.isin("", NULL_TEXT), field)
 
     def typed(name: str) -> Column:
@@ -59,12 +54,13 @@ def _parse_files(spark: SparkSession, files: list[str], header: str, columns: di
         return F.when(fits, text(name).try_cast(columns[name])).alias(name)
 
     misfits = [text(name).isNotNull() & typed(name).isNull() for name in columns if columns[name] != "string"]
-    return records.select(
+    reason = F.coalesce("reason", F.when(F.isnotnull("fields.misfit"), "field count differs from header"))
+    return records.withColumn("fields", fields).select(
         F.struct(*map(typed, columns)).alias("row"),
         sum((misfit.cast("int") for misfit in misfits), F.lit(0)).alias("bad_values"),
-        F.col("_metadata.file_path").alias("file"),
-        F.when(F.isnotnull("record"), "field count differs from header").alias("reason"),
-        "record",
-        # The reader counts a record's fields only if all of them are asked for.
-        F.xxhash64(*records.columns).alias("checksum"),
+        "file",
+        "record_no",
+        "first_line",
+        reason.alias("reason"),
+        F.when(reason.isNotNull(), F.col("record")).alias("record"),
     )
