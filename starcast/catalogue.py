@@ -4,7 +4,7 @@ from starcast.plans import preparation_run
 from starcast.plans.audits import raw_tables
 from starcast.plans.businesses import feature_sets, listings, preparation, rating_models, regressions, tree_insights
 from starcast.plans.exchange import csv_jobs
-from starcast.plans.forecasts import ratings, stack_studies
+from starcast.plans.forecasts import drift, ratings, stack_studies
 from starcast.plans.reviews import (
     classification,
     experiments,
@@ -71,6 +71,7 @@ JOBS = {
         classification.review_star_classifier,
         classification.classifier_feature_weights,
         classification.classifier_penalty_curve,
+        classification.classifier_lasso_path,
         classification.review_text_rating_rollup,
         experiments.business_holdout_split,
         experiments.review_cv_folds,
@@ -123,6 +124,7 @@ JOBS = {
         ratings.saved_model_scoring,
         ratings.rating_forecast_backtest,
         ratings.tip_stack_forecast,
+        drift.train_test_drift_report,
         stack_studies.rating_stack_least_squares,
         stack_studies.rating_stack_huber,
         stack_studies.rating_stack_diagnostics,

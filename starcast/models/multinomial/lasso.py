@@ -1,5 +1,6 @@
 """Fitting the model and choosing its penalty."""
 
+import logging
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -34,6 +35,8 @@ SCREENING_TOLERANCE = 1e-4
 FINAL_TOLERANCE = 1e-6
 CLOSE_DEVIANCE = 0.004
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class MultinomialModel:
@@ -70,6 +73,55 @@ class MultinomialModel:
         return class_probabilities("features", choice)
 
 
+@dataclass(frozen=True)
+class FoldedRows:
+    """Labelled ``rows`` as the solver reads them, and their ``counts``, shaped (folds, classes)."""
+
+    rows: DataFrame
+    classes: list[int]
+    counts: np.ndarray
+
+    @classmethod
+    def of(cls, dealt: DataFrame, key: str, label: str, width: int, folds: int) -> "FoldedRows":
+        """From rows with ``features`` of this width and a ``fold`` from 0."""
+        cells = dealt.groupBy("fold", label).count().collect()
+        classes = sorted({cell[label] for cell in cells})
+        if not classes:
+            raise ValueError("The classifier needs at least one labelled row.")
+        counts = np.zeros((folds, len(classes)))
+        for fold, value, count in cells:
+            counts[fold, classes.index(value)] = count
+        rows = in_fixed_order(dealt, key, int(counts.sum())).select(
+            (F.array_position(F.lit(classes), F.col(label)) - 1).cast("tinyint").alias("label"),
+            F.col("fold").cast("smallint"),
+            with_constant(width),
+        )
+        return cls(rows, classes, counts)
+
+    @property
+    def n_rows(self) -> float:
+        return float(self.counts.sum())
+
+    @property
+    def class_shares(self) -> np.ndarray:
+        return self.counts.sum(axis=0) / self.n_rows
+
+    def training_sizes(self) -> dict[int, float]:
+        """The rows that remain without each fold that has some but not all, and without ``NO_FOLD``."""
+        remaining = enumerate((self.n_rows - self.counts.sum(axis=1)).tolist())
+        return {NO_FOLD: self.n_rows} | {fold: size for fold, size in remaining if 0 < size < self.n_rows}
+
+    def design(self, basis: np.ndarray, gram: Gram | None) -> Design:
+        gram = Gram.of(self.rows.select("features"), len(basis) + 1) if gram is None else gram
+        return Design(gram, basis, self.class_shares)
+
+    def null_model(self, design: Design) -> np.ndarray:
+        """The coefficients that know only the class shares."""
+        coefficients = np.zeros((len(self.classes), len(design.scales)), np.float32)
+        coefficients[:, -1] = np.log(self.class_shares)
+        return coefficients
+
+
 def _fold_of(key: str, folds: int) -> Column:
     return F.pmod(random_draw(key, SEED, "folds"), F.lit(folds))
 
@@ -88,43 +140,27 @@ def fit_multinomial_lasso(
     If ``grouped``, a feature is kept or dropped for all classes together; otherwise each weight is penalised alone.
     A caller that already has the ``gram`` matrix of these rows ``with_constant`` can save a pass by giving it.
     """
-    width = len(basis)
     dealt = df.select(key, label, "features", _fold_of(key, folds).alias("fold"))
-    cells = dealt.groupBy("fold", label).count().collect()
-    classes = sorted({cell[label] for cell in cells})
-    if not classes:
-        raise ValueError("The classifier needs at least one labelled row.")
-    if len(classes) == 1:
-        certain = np.zeros((1, width)), np.zeros(1)
-        return MultinomialModel(classes, *certain, 1.0, {}, [certain] * folds)
-    counts = np.zeros((folds, len(classes)))
-    for fold, value, count in cells:
-        counts[fold, classes.index(value)] = count
-    rows = in_fixed_order(dealt, key, int(counts.sum())).select(
-        (F.array_position(F.lit(classes), F.col(label)) - 1).cast("tinyint").alias("label"),
-        F.col("fold").cast("smallint"),
-        with_constant(width),
-    )
-    with cached(rows):
-        gram = Gram.of(rows.select("features"), width + 1) if gram is None else gram
-        design = Design(gram, basis, counts.sum(axis=0) / counts.sum())
-        best, deviances = _cross_validate(rows, design, counts, grouped)
+    folded = FoldedRows.of(dealt, key, label, len(basis), folds)
+    if len(folded.classes) == 1:
+        certain = np.zeros((1, len(basis))), np.zeros(1)
+        return MultinomialModel(folded.classes, *certain, 1.0, {}, [certain] * folds)
+    with cached(folded.rows):
+        design = folded.design(basis, gram)
+        best, deviances = _cross_validate(folded, design, grouped)
     winner = best[NO_FOLD]
     fold_fits = [design.unstandardised(best.get(fold, winner).solution) for fold in range(folds)]
-    return MultinomialModel(classes, *design.unstandardised(winner.solution), winner.penalty, deviances, fold_fits)
+    weights, intercepts = design.unstandardised(winner.solution)
+    return MultinomialModel(folded.classes, weights, intercepts, winner.penalty, deviances, fold_fits)
 
 
 def _cross_validate(
-    rows: DataFrame, design: Design, counts: np.ndarray, grouped: bool
+    folded: FoldedRows, design: Design, grouped: bool
 ) -> tuple[dict[int, Candidate], dict[float, float]]:
     """The best penalty's fits by the fold that they leave out, and the held-out deviance of every penalty tried."""
-    n = float(counts.sum())
-    shares = counts.sum(axis=0) / n
-    noise_level = math.sqrt((1 - shares @ shares) / n)
-    solver = Solver(rows, design, noise_level, grouped)
-    fold_sizes = {NO_FOLD: 0} | {fold: size for fold, size in enumerate(counts.sum(axis=1).tolist()) if 0 < size < n}
-    null_model = np.zeros((len(shares), len(design.scales)), np.float32)
-    null_model[:, -1] = np.log(shares)
+    n, sizes = folded.n_rows, folded.training_sizes()
+    noise_level = math.sqrt((1 - folded.class_shares @ folded.class_shares) / n)
+    solver = Solver(folded.rows, design, noise_level, grouped)
 
     fits: dict[int, dict[int, Candidate]] = {}
 
@@ -135,13 +171,11 @@ def _cross_validate(
     def deviance(halving: int) -> float:
         return 2 * sum(fit.held_out_loss for fit in fits[halving].values()) / n
 
-    untried, starts = FIRST_HALVINGS, dict.fromkeys(fold_sizes, null_model)
+    untried, starts = FIRST_HALVINGS, dict.fromkeys(sizes, folded.null_model(design))
     while untried:
         for halving in untried:
-            fits[halving] = {
-                fold: Candidate(noise_level / 2**halving, fold, n - size, starts[fold])
-                for fold, size in fold_sizes.items()
-            }
+            penalty = noise_level / 2**halving
+            fits[halving] = {fold: Candidate(penalty, fold, size, starts[fold]) for fold, size in sizes.items()}
         train(untried, SCREENING_TOLERANCE)
         lowest = min(map(deviance, fits))
         contenders = [halving for halving in sorted(fits) if deviance(halving) <= lowest + CLOSE_DEVIANCE]
@@ -158,5 +192,7 @@ def _cross_validate(
         starts = {fold: fit.solution for fold, fit in fits[best].items()}
 
     winner = fits[best][NO_FOLD]
+    if best in (ALL_HALVINGS[0], ALL_HALVINGS[-1]):
+        log.warning("The best penalty, %.2g, is the last one tried; the whole path may hold a better.", winner.penalty)
     solver.train([winner], winner, FINAL_TOLERANCE)
     return fits[best], {fits[halving][NO_FOLD].penalty: deviance(halving) for halving in sorted(fits)}

@@ -58,9 +58,7 @@ class Solver:
     def __init__(self, rows: DataFrame, design: Design, typical_penalty: float, grouped: bool):
         self.rows, self.design, self.grouped = rows, design, grouped
         self.passes = 0
-        # Where many features share few directions, a step is spread thin, and the thresholds must be as much lower.
-        n_features, n_directions = design.directions.shape
-        self._stiffness = max(typical_penalty, LEAST_STIFFNESS) * max(1, n_features / n_directions / 2)
+        self._stiffness = self._stiffness_for(typical_penalty)
         self._hessian = design.null_curvatures
         self._compliance = 1 / (1 + self._hessian / self._stiffness)
 
@@ -78,6 +76,16 @@ class Solver:
                 self._step(list(gradients), np.stack(list(gradients.values())))
             self.passes += 1
 
+    def adapt_to(self, pilot: Candidate) -> None:
+        """Get ready for new candidates around one whose penalty and start differ from those trained so far."""
+        self._stiffness, self.passes = self._stiffness_for(pilot.penalty), FIRST_HESSIAN_PASS + 1
+        self._measure_hessian(pilot)
+
+    def _stiffness_for(self, penalty: float) -> float:
+        """Where many features share few directions, a step is spread thin, and the thresholds must be as much lower."""
+        n_features, n_directions = self.design.directions.shape
+        return max(penalty, LEAST_STIFFNESS) * max(1, n_features / n_directions / 2)
+
     def _sizes(self, coefficients: np.ndarray) -> np.ndarray:
         """What the penalty measures: each feature's length across the classes, or each weight's own size."""
         return np.linalg.norm(coefficients, axis=-2, keepdims=True) if self.grouped else np.abs(coefficients)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from starcast.functions.ratings import STAR_CLASSES, has_star_class
 from starcast.models.gram import Gram
 from starcast.models.multinomial.lasso import FOLDS, MultinomialModel, fit_multinomial_lasso
+from starcast.models.multinomial.path import MultinomialPath, multinomial_lasso_path
 from starcast.models.review_features import STANDARD_EXTRAS, ReviewEncoder
 from starcast.models.sparse import with_constant
 from starcast.models.spectrum import Spectrum
@@ -110,9 +111,18 @@ class TrainingReviews:
 
     def classifier(self, extras: Sequence[str], folds: int = FOLDS) -> ReviewClassifier:
         """Fit the projection and the weights on the term counts and some of the extras."""
-        places = {name: place for place, name in enumerate(self.encoder.feature_names(self.extras))}
-        chosen = [places[name] for name in self.encoder.feature_names(extras)]
-        spectrum = Spectrum.of(self.gram.choose(ALL_ROWS, chosen))
-        rows, gram = self.encoder.encode(self.labelled, extras), self.gram.choose(LABELLED_ROWS, [*chosen, len(places)])
+        spectrum, rows, gram = self._projected(extras)
         model = fit_multinomial_lasso(rows, "row_id", "stars", spectrum.directions, folds, gram=gram)
         return ReviewClassifier(self.encoder, extras, spectrum, model)
+
+    def path(self, extras: Sequence[str], folds: int = FOLDS) -> MultinomialPath:
+        """The weights of that classifier along the whole path of penalties."""
+        spectrum, rows, gram = self._projected(extras)
+        return multinomial_lasso_path(rows, "row_id", "stars", spectrum.directions, folds, gram)
+
+    def _projected(self, extras: Sequence[str]) -> tuple[Spectrum, DataFrame, Gram]:
+        """The spectrum of all rows, and the labelled rows with their Gram matrix."""
+        places = {name: place for place, name in enumerate(self.encoder.feature_names(self.extras))}
+        chosen = [places[name] for name in self.encoder.feature_names(extras)]
+        spectrum, rows = Spectrum.of(self.gram.choose(ALL_ROWS, chosen)), self.encoder.encode(self.labelled, extras)
+        return spectrum, rows, self.gram.choose(LABELLED_ROWS, [*chosen, len(places)])

@@ -1,17 +1,21 @@
 """The star classifier fitted on all rated businesses' reviews."""
 
+from collections.abc import Iterator, Sequence
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcast.functions.ratings import STAR_CLASSES, has_star_class
-from starcast.models.review_classifier import ReviewClassifier
+from starcast.models.review_classifier import ReviewClassifier, TrainingReviews
+from starcast.models.review_features import STANDARD_EXTRAS
 from starcast.operators.metrics import hit
 from starcast.plans.reviews.features import ReviewDigests
 from starcast.runtime import checkpoint, local_table
 from starcast.sources.outputs import OutputFolder
 
 TEXT_EXTRAS = ("cool_flag",)
+WEIGHT_COLUMNS = ", ".join([*(f"w{stars} double" for stars in STAR_CLASSES), "is_kept boolean"])
 
 
 def review_star_classifier(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -33,14 +37,32 @@ def review_star_classifier(spark: SparkSession, data_dir: str, out_dir: str | No
 def classifier_feature_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which features the review classifier keeps, and toward which star classes each one pulls."""
     classifier = ReviewClassifier.fit(ReviewDigests(spark, data_dir).train)
-    model = classifier.model
-    names = [*classifier.encoder.feature_names(classifier.extras), "(intercept)"]
-    rows = [
-        (name, *map(dict(zip(model.classes, weights)).get, STAR_CLASSES), bool(weights.any()), model.penalty)
-        for name, weights in zip(names, np.vstack([model.weights.T, model.intercepts]), strict=True)
-    ]
-    weight_columns = ", ".join(f"w{stars} double" for stars in STAR_CLASSES)
-    return local_table(spark, rows, f"feature string, {weight_columns}, is_kept boolean, penalty double")
+    model, names = classifier.model, classifier.encoder.feature_names(classifier.extras)
+    rows = [(*row, model.penalty) for row in _weight_rows(names, model.classes, model.weights, model.intercepts)]
+    return local_table(spark, rows, f"feature string, {WEIGHT_COLUMNS}, penalty double")
+
+
+def classifier_lasso_path(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Fit the review classifier at 100 falling penalties, to show when each term enters and which penalty is best."""
+    training = TrainingReviews.of(ReviewDigests(spark, data_dir).train, STANDARD_EXTRAS)
+    path, names = training.path(STANDARD_EXTRAS), training.encoder.feature_names(STANDARD_EXTRAS)
+    chosen = {"step": path.best + 1, "penalty": path.penalties[path.best], "cv_deviance": path.cv_deviances[path.best]}
+    OutputFolder(spark, out_dir).write_report("classifier_path_report", chosen)
+    rows = []
+    for place, penalty in enumerate(path.penalties):
+        figures = path.objectives[place], path.cv_deviances[place], place == path.best
+        weighted = _weight_rows(names, path.classes, path.weights[place], path.intercepts[place])
+        rows += [(place + 1, name, penalty, *weights, *figures) for name, *weights in weighted]
+    schema = f"step int, feature string, penalty double, {WEIGHT_COLUMNS}, objective double, cv_deviance double"
+    return local_table(spark, rows, f"{schema}, is_min boolean")
+
+
+def _weight_rows(
+    names: Sequence[str], classes: Sequence[int], weights: np.ndarray, intercepts: np.ndarray
+) -> Iterator[tuple]:
+    """Each feature and the intercept with the values of ``WEIGHT_COLUMNS``. An absent class has null."""
+    for name, own in zip([*names, "(intercept)"], np.vstack([weights.T, intercepts]).tolist(), strict=True):
+        yield name, *map(dict(zip(classes, own)).get, STAR_CLASSES), any(own)
 
 
 def classifier_penalty_curve(spark: SparkSession, data_dir: str) -> DataFrame:

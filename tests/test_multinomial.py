@@ -3,8 +3,9 @@
 import numpy as np
 import pytest
 
+from starcast.models.multinomial import path
 from starcast.models.multinomial.lasso import CLOSE_DEVIANCE, fit_multinomial_lasso
-from starcast.operators.sampling import SEED, random_draw
+from starcast.operators.sampling import SEED, random_draw, with_folds
 from tests.support import plain
 from tests.support.vectors import sparse_table
 
@@ -85,6 +86,30 @@ def test_the_penalty_and_weights_are_those_of_a_slow_cross_validation(spark, pro
     np.testing.assert_allclose(out_of_fold, held_out_probabilities(model.penalty), atol=0.005)
 
 
+def test_every_step_of_the_path_equals_a_slow_fit(spark, problem, monkeypatch):
+    monkeypatch.setattr(path, "STEPS", 12)
+    (matrix, labels), targets = problem, problem[1][:, None] == CLASSES
+    df, spreads = sparse_table(spark, matrix, y=labels), matrix[:, :19].std(axis=0)
+    in_fold = with_folds(df, "id", {"fold": 3}).toPandas().sort_values("id").fold.to_numpy() == [[1], [2], [3]]
+    design = plain.with_intercept((matrix[:, :19] - matrix[:, :19].mean(axis=0)) / spreads)
+
+    def log_losses(scores: np.ndarray) -> np.ndarray:
+        return -np.log(plain.softmax(scores)[targets])
+
+    found = path.multinomial_lasso_path(df, "id", "y", np.eye(20), 3)
+    largest = np.linalg.norm(design[:, 1:].T @ targets / len(design), axis=1).max()
+    np.testing.assert_allclose(found.penalties, largest * np.geomspace(1, 1e-4, 12), rtol=1e-6)
+    assert not found.weights[0].any() and found.weights[1].any() and not found.weights[..., 19].any()
+    for step, penalty in enumerate(found.penalties):
+        weights, slow = found.weights[step], slow_fit(design, targets, penalty)
+        own = log_losses(matrix @ weights.T + found.intercepts[step]).mean()
+        own += penalty * np.linalg.norm(weights[:, :19] * spreads, axis=0).sum()
+        least = log_losses(design @ slow).mean() + penalty * np.linalg.norm(slow[1:], axis=1).sum()
+        assert found.objectives[step] == pytest.approx(own, rel=1e-6) and own == pytest.approx(least, rel=1e-4)
+        losses = [log_losses(design @ slow_fit(design[~held], targets[~held], penalty))[held] for held in in_fold]
+        assert found.cv_deviances[step] == pytest.approx(2 * np.concatenate(losses).mean(), abs=CLOSE_DEVIANCE)
+
+
 @pytest.mark.parametrize("labels", [[4, 4, 4], [1, 5, 5], [1, 2, 3]])
 def test_a_handful_of_rows_still_gives_a_model(spark, labels):
     model = fit_multinomial_lasso(sparse_table(spark, np.eye(3), y=np.array(labels)), "id", "y", np.eye(3))
