@@ -23,6 +23,9 @@ PENALTIES_AT_ONCE = 5
 # A fit has settled when its next step promises less than this share of its objective.
 RETURNED_TOLERANCE = 5e-6
 FOLD_TOLERANCE = 5e-5
+# With few features kept, the inner problem is the hard one, so it gets more and stiffer iterations than in a single fit.
+ADMM_ITERATIONS = 20
+STIFFNESS = 20
 
 
 @dataclass(frozen=True)
@@ -79,6 +82,7 @@ def _walk(
     solver: Solver, folded: FoldedRows, penalties: np.ndarray, start: np.ndarray, objective: float
 ) -> tuple[list[np.ndarray], np.ndarray]:
     """For each penalty, the coefficients on all rows and the summed loss of the held-out ones."""
+    solver.admm_iterations = ADMM_ITERATIONS
     solutions, held_out_losses, sizes = [], [], folded.training_sizes()
     last = before_last = {fold: Candidate(penalties[0], fold, size, start) for fold, size in sizes.items()}
     for some in batched(penalties.tolist(), PENALTIES_AT_ONCE):
@@ -87,7 +91,7 @@ def _walk(
             for ahead, penalty in enumerate(some, start=1)
         ]
         returned, pilot = [by_fold[NO_FOLD] for by_fold in fits], fits[len(fits) // 2][NO_FOLD]
-        solver.adapt_to(pilot)
+        solver.tune(STIFFNESS * pilot.penalty)
         solver.train([fit for by_fold in fits for fit in by_fold.values()], pilot, FOLD_TOLERANCE * objective)
         solver.train(returned, pilot, RETURNED_TOLERANCE * objective)
         solutions += [fit.solution for fit in returned]

@@ -57,10 +57,15 @@ class Solver:
 
     def __init__(self, rows: DataFrame, design: Design, typical_penalty: float, grouped: bool):
         self.rows, self.design, self.grouped = rows, design, grouped
-        self.passes = 0
-        self._stiffness = self._stiffness_for(typical_penalty)
-        self._hessian = design.null_curvatures
-        self._compliance = 1 / (1 + self._hessian / self._stiffness)
+        self.passes, self.admm_iterations, self._hessian = 0, ADMM_ITERATIONS, design.null_curvatures
+        self.tune(typical_penalty)
+
+    def tune(self, typical_penalty: float) -> None:
+        """Set the stiffness of the inner iterations. Candidates that were trained before must not go on afterwards."""
+        # Where many features share few directions, a step is spread thin, and the thresholds must be as much lower.
+        n_features, n_directions = self.design.directions.shape
+        self._stiffness = max(typical_penalty, LEAST_STIFFNESS) * max(1, n_features / n_directions / 2)
+        self._invert_hessian()
 
     def train(self, candidates: Sequence[Candidate], pilot: Candidate, tolerance: float) -> None:
         """Advance each candidate until its next step promises less than ``tolerance``. Hessians are the pilot's."""
@@ -76,16 +81,6 @@ class Solver:
                 self._step(list(gradients), np.stack(list(gradients.values())))
             self.passes += 1
 
-    def adapt_to(self, pilot: Candidate) -> None:
-        """Get ready for new candidates around one whose penalty and start differ from those trained so far."""
-        self._stiffness, self.passes = self._stiffness_for(pilot.penalty), FIRST_HESSIAN_PASS + 1
-        self._measure_hessian(pilot)
-
-    def _stiffness_for(self, penalty: float) -> float:
-        """Where many features share few directions, a step is spread thin, and the thresholds must be as much lower."""
-        n_features, n_directions = self.design.directions.shape
-        return max(penalty, LEAST_STIFFNESS) * max(1, n_features / n_directions / 2)
-
     def _sizes(self, coefficients: np.ndarray) -> np.ndarray:
         """What the penalty measures: each feature's length across the classes, or each weight's own size."""
         return np.linalg.norm(coefficients, axis=-2, keepdims=True) if self.grouped else np.abs(coefficients)
@@ -106,13 +101,19 @@ class Solver:
     def _measure_hessian(self, pilot: Candidate) -> None:
         weights = self.design.sparse_weights(pilot.accepted)
         self._hessian = softmax.curvature(self.rows, weights, self.design.contrasts, self.design.sparse_directions)
-        self._compliance = []
         for places, block in self._hessian:
             block /= pilot.n_rows
-            diagonal = np.diag_indices_from(block)
-            block[diagonal] += CURVATURE_FLOOR * self.design.null_curvatures[places]
+            block[np.diag_indices_from(block)] += CURVATURE_FLOOR * self.design.null_curvatures[places]
+        self._invert_hessian()
+
+    def _invert_hessian(self) -> None:
+        if isinstance(self._hessian, np.ndarray):
+            self._compliance = 1 / (1 + self._hessian / self._stiffness)
+            return
+        self._compliance = []
+        for places, block in self._hessian:
             stiffened = block / self._stiffness
-            stiffened[diagonal] += 1
+            stiffened[np.diag_indices_from(block)] += 1
             self._compliance.append((places, _invert_in_place(stiffened)))
 
     def _step(self, candidates: Sequence[Candidate], gradients: np.ndarray) -> None:
@@ -122,7 +123,7 @@ class Solver:
         thresholds = np.zeros((len(candidates), 1, points.shape[-1]), np.float32)
         thresholds[:, 0, :-1] = [[candidate.penalty / self._stiffness] for candidate in candidates]
         solutions, downhill = points, points + gradients / self._stiffness
-        for _ in range(ADMM_ITERATIONS):
+        for _ in range(self.admm_iterations):
             pull = solutions - multipliers - downhill
             felt = self.design.reduced(pull)
             smooth = points + pull - self.design.expanded(felt - _times_symmetric(felt, self._compliance))
