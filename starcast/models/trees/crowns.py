@@ -34,7 +34,11 @@ NODES_PER_RANGE = 512
 # A task adds up the histograms that it receives whenever so many cells are waiting.
 CELLS_PER_MERGE = 1_000_000
 COUNTED, PARENT, CHOSEN = "counted", "parent", "chosen"
-HISTOGRAM_SCHEMA = "grove bigint, range bigint, role string, keys binary, sums binary"
+HISTOGRAM_SCHEMA = "grove bigint, range bigint, role string, gaps binary, sums binary"
+
+
+def _is_in_crown(sums: np.ndarray, depths: np.ndarray, rows_per_branch: int) -> np.ndarray:
+    return (sums[0] > rows_per_branch) | (depths < TOP_LEVELS)
 
 
 class Crown(Growth):
@@ -46,7 +50,7 @@ class Crown(Growth):
 
     def _grows_here(self, children: Front) -> np.ndarray:
         is_open = super()._grows_here(children)
-        waits = is_open & (children.sums[0] <= self._rows_per_branch) & (children.depths >= TOP_LEVELS)
+        waits = is_open & ~_is_in_crown(children.sums, children.depths, self._rows_per_branch)
         self.branches = Front.together([self.branches, children.take(np.flatnonzero(waits))])
         return is_open & ~waits
 
@@ -91,6 +95,7 @@ class Wave:
     grid: Broadcast
     groves: Broadcast
     n_classes: int | None
+    rows_per_branch: int
 
     def descend(self, block: RowBlock, number: int, crown: Nodes) -> tuple[np.ndarray, Visits]:
         """The trees and the nodes at which a block's rows are in one grove, found from the nodes that they noted."""
@@ -100,7 +105,7 @@ class Wave:
         return sample.nodes, crown.descend(self.grid.value, block.cells, start)
 
 
-def grow_crowns(wave: Wave, blocks: DataFrame, rows_per_branch: int) -> tuple[dict[int, Crown], DataFrame]:
+def grow_crowns(wave: Wave, blocks: DataFrame) -> tuple[dict[int, Crown], DataFrame]:
     """The crowns of a wave, and the same blocks with the nodes that their rows noted last."""
     levels = {number: _Level.first(grove) for number, grove in wave.groves.value.items()}
     crowns, found, n_cells = {}, None, wave.grid.value.n_cells
@@ -109,9 +114,8 @@ def grow_crowns(wave: Wave, blocks: DataFrame, rows_per_branch: int) -> tuple[di
         choices = found.where(F.col("role") == CHOSEN).toArrow().sort_by("grove")
         for number, chosen in _totals(choices.to_batches(), "grove").items():
             if number not in crowns:
-                roots = levels[number].front
-                roots = roots._replace(sums=_node_sums(chosen, len(roots.nodes), n_cells))
-                crowns[number] = Crown(wave.groves.value[number], roots, rows_per_branch)
+                roots = _with_sums(levels[number].front, chosen, n_cells)
+                crowns[number] = Crown(wave.groves.value[number], roots, wave.rows_per_branch)
             levels[number] = _Level.after(crowns[number], chosen.where(chosen.keys % n_cells != NO_ROW), n_cells)
         if not (levels := {number: level for number, level in levels.items() if len(level.front.nodes)}):
             return crowns, blocks
@@ -139,7 +143,7 @@ def _with_noted_nodes(wave: Wave, blocks: DataFrame, crowns: dict[int, Nodes]) -
 
 
 def _next_level(wave: Wave, blocks: DataFrame, levels: dict[int, _Level], last: DataFrame | None) -> DataFrame:
-    """The whole histograms of the fronts as ``PARENT``, and their sums and splits as ``CHOSEN``."""
+    """The sums and splits of the fronts as ``CHOSEN``, and the histograms that their children need as ``PARENT``."""
     with shared_value(blocks.sparkSession, levels) as shared:
 
         def count_block(block: RowBlock) -> Iterator[pa.RecordBatch]:
@@ -152,8 +156,10 @@ def _next_level(wave: Wave, blocks: DataFrame, levels: dict[int, _Level], last:
         def choose(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             number, grid = key[0].as_py(), wave.grid.value
             whole = _with_siblings(shared.value[number], _totals(batches, "role"), grid.n_cells)
-            chosen = _sums_and_splits(grid, wave.groves.value[number], shared.value[number].front, whole)
-            yield _histogram_rows(number, PARENT, whole, grid.n_cells)
+            front = _with_sums(shared.value[number].front, whole, grid.n_cells)
+            chosen = _sums_and_splits(grid, wave.groves.value[number], front, whole)
+            is_needed = _is_in_crown(front.sums, front.depths + 1, wave.rows_per_branch)
+            yield _histogram_rows(number, PARENT, whole.where(is_needed[whole.keys // grid.n_cells]), grid.n_cells)
             yield _histogram_rows(number, CHOSEN, chosen, grid.n_cells)
 
         parts = by_block(blocks, wave.n_classes, count_block, HISTOGRAM_SCHEMA)
@@ -190,27 +196,28 @@ def _with_siblings(level: _Level, by_role: dict[str, Histogram], n_cells: int) -
 
 def _sums_and_splits(grid: FeatureGrid, grove: Grove, front: Front, whole: Histogram) -> Histogram:
     (places, cells), candidates = whole.nodes_and_cells(grid.n_cells), Candidates(grove, grid)
-    sums, subsets = _node_sums(whole, len(front.nodes), grid.n_cells), candidates.subsets(front.trees, front.salts)
-    is_candidate = candidates.include(subsets.take(places), candidates.places.take(cells))
-    counted = whole.where(is_candidate & grove.settings.may_split(sums, front.depths).take(places))
-    return Histogram.total([whole.where(cells == NO_ROW), choose_splits(grove.settings, grid, sums, counted)])
+    subsets = candidates.subsets(front.trees, front.salts).take(places)
+    may_split = grove.settings.may_split(front.sums, front.depths).take(places)
+    counted = whole.where(may_split & candidates.include(subsets, candidates.places.take(cells)))
+    return Histogram.total([whole.where(cells == NO_ROW), choose_splits(grove.settings, grid, front.sums, counted)])
 
 
-def _node_sums(histogram: Histogram, n_nodes: int, n_cells: int) -> np.ndarray:
-    own, sums = histogram.where(histogram.keys % n_cells == NO_ROW), np.zeros((len(histogram.sums), n_nodes))
+def _with_sums(front: Front, histogram: Histogram, n_cells: int) -> Front:
+    own, sums = histogram.where(histogram.keys % n_cells == NO_ROW), np.zeros((len(histogram.sums), len(front.nodes)))
     sums[:, own.keys // n_cells] = own.sums
-    return sums
+    return front._replace(sums=sums)
 
 
 def _histogram_rows(grove: int, role: str, histogram: Histogram, n_cells: int) -> pa.RecordBatch:
-    """One row for each range of nodes. An empty histogram has one row too."""
+    """One row for each range of nodes, with the gaps between its keys. An empty histogram has one row too."""
     ranges = histogram.keys // (NODES_PER_RANGE * n_cells)
     cuts = 1 + np.flatnonzero(np.diff(ranges))
-    parts = zip(np.split(ranges, cuts), np.split(histogram.keys, cuts), np.hsplit(histogram.sums, cuts))
+    steps = (np.diff(keys, prepend=0) for keys in np.split(histogram.keys, cuts))
+    parts = zip(np.split(ranges, cuts), steps, np.hsplit(histogram.sums, cuts))
     return pa.RecordBatch.from_pylist(
         [
-            {"grove": grove, "range": int(own.max(initial=0)), "role": role, "keys": packed(keys), "sums": packed(sums)}
-            for own, keys, sums in parts
+            {"grove": grove, "range": int(own.max(initial=0)), "role": role, "gaps": packed(gaps), "sums": packed(sums)}
+            for own, gaps, sums in parts
         ]
     )
 
@@ -219,7 +226,7 @@ def _totals(batches: Iterator[pa.RecordBatch], column: str) -> dict:
     """The sum of the histogram rows for each value of a column."""
     waiting, n_waiting = {}, 0
     for row in (row for batch in batches for row in batch.to_pylist()):
-        part = Histogram(unpacked(row["keys"]), unpacked(row["sums"]))
+        part = Histogram(unpacked(row["gaps"]).cumsum(), unpacked(row["sums"]))
         waiting.setdefault(row[column], []).append(part)
         n_waiting += len(part.keys)
         if n_waiting > CELLS_PER_MERGE:

@@ -32,6 +32,8 @@ VISITS_PER_GROVE = 160_000
 BRANCHES_PER_WAVE = 500_000
 VISITS_PER_WAVE = 32_000_000
 ANCHORS_PER_BLOCK = 8
+# The work on a branch is its rows times its depth, which is about the halvings down to this size.
+ROWS_PER_TWIG = 50
 # What a plot may take up in its task, and what a visit and a cell of a row take there.
 PLOT_BYTES = 400 << 20
 VISIT_BYTES = 16
@@ -93,11 +95,12 @@ class BinnedTable:
         size = TREES_PER_LOTTERY * max(VISITS_PER_GROVE // (TREES_PER_LOTTERY * block_rows), 1)
         groves = Grove.plant(*settings, size=size) if self.n_rows else []
         per_wave = max(min(BRANCHES_PER_WAVE // self.n_blocks, VISITS_PER_WAVE // block_rows) // size, 1)
+        n_classes = None if self.classes is None else len(self.classes)
         pieces, n_plots, grid = local_table(spark, [], PIECE_SCHEMA), 0, share(spark, self.grid)
         for own in map(dict, batched(enumerate(groves), per_wave)):
-            wave = Wave(grid, share(spark, own), None if self.classes is None else len(self.classes))
             fair_share = math.ceil(sum(grove.n_trees for grove in own.values()) * self.n_rows / self.n_blocks)
-            growing = partial(grow_crowns, wave, self.rows.drop("row"), min(self.rows_per_task, fair_share))
+            wave = Wave(grid, share(spark, own), n_classes, min(self.rows_per_task, fair_share))
+            growing = partial(grow_crowns, wave, self.rows.drop("row"))
             (crowns, blocks), anchors = concurrently(spark, growing, self._anchors)
             plots = range(n_plots + 1, n_plots + 1 + self._plot_count(crowns))
             tops = _dealt_into(plots, crowns, own, self.grid, anchors)
@@ -120,7 +123,7 @@ class BinnedTable:
 def _dealt_into(
     plots: range, crowns: dict[int, Crown], groves: dict[int, Grove], grid: FeatureGrid, anchors: np.ndarray
 ) -> dict[int, Nodes]:
-    """The nodes of the crowns, with each branch pointed to its plot. All plots get about the same number of visits.
+    """The nodes of the crowns, with each branch pointed to its plot. All plots get about the same work.
 
     Branches are dealt in the order of the first anchor that falls into them. As with MinHash, two branches have the
     same first anchor as often as they share their rows, so that one copy of a row tends to serve many trees.
@@ -132,8 +135,9 @@ def _dealt_into(
         np.minimum.at(first, reached.nodes, reached.rows)
         firsts.append(first[crowns[number].branches.nodes])
     order = np.argsort(np.concatenate(firsts), kind="stable")
-    sizes, pieces = np.concatenate([crown.branches.sums[0] for crown in crowns.values()])[order], np.empty_like(order)
-    pieces[order] = plots.start + (sizes.cumsum() - sizes / 2) * len(plots) // max(sizes.sum(), 1)
+    sizes = np.concatenate([crown.branches.sums[0] for crown in crowns.values()])[order]
+    costs, pieces = sizes * np.log2(2 + sizes / ROWS_PER_TWIG), np.empty_like(order)
+    pieces[order] = plots.start + (costs.cumsum() - costs / 2) * len(plots) // max(costs.sum(), 1)
     for (number, top), own in zip(tops.items(), np.split(pieces, np.cumsum(list(map(len, firsts))))):
         by_piece = np.argsort(own, kind="stable")
         nodes, own = crowns[number].branches.nodes[by_piece], own[by_piece]
