@@ -5,6 +5,7 @@ tree form one list, in which a subtree is the stretch between the two arcs of it
 subtree's sum is the difference of two prefix sums. No step depends on how deep the tree is.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -14,8 +15,6 @@ from starcast.llm.list_ranking import rank_lists
 from starcast.operators.ordering import BUCKET, running_totals_by_bucket
 from starcast.runtime import stored
 
-# The children of one node are dealt into so many broods, so that no task sorts them all.
-BROODS = 1024
 ARCS_PER_BUCKET = 1 << 15
 
 
@@ -48,10 +47,12 @@ def _exit(node: str) -> Column:
 def _arcs(nodes: DataFrame, amounts: Sequence[str]) -> DataFrame:
     """Two rows per node, of ``item`` and ``successor``. The figures of a node lie on its exit, and are 0 on its entry.
 
-    An entry leads to the first child, or at a leaf to its own exit. An exit leads to the next sibling, or after the last
-    one to the parent's exit.
+    An entry leads to the first child, or at a leaf to its own exit. An exit leads to the next sibling, or after the
+    last one to the parent's exit. Siblings are linked within broods, and the broods to each other, so that no task
+    sorts more than about the square root of the nodes even if they all have one parent.
     """
-    children = nodes.where(F.isnotnull("parent")).withColumn("brood", F.pmod(F.xxhash64("node"), F.lit(BROODS)))
+    brood = F.pmod(F.xxhash64("node"), F.lit(math.isqrt(nodes.count()) + 1))
+    children = nodes.where(F.isnotnull("parent")).withColumn("brood", brood)
     broods = children.groupBy("parent", "brood").agg(F.min("node").alias("eldest"), F.count("*").alias("size"))
     next_eldest = F.lead("eldest").over(Window.partitionBy("parent").orderBy("brood"))
     broods = stored(broods.withColumn("next_eldest", next_eldest))

@@ -66,12 +66,13 @@ def prefix_trie(turns: DataFrame, conversations: DataFrame | None = None, size:
 
     Prefixes are told apart by two sums of 64-bit hashes, so two different ones are confused with a chance of 2**-128.
     """
-    ids = turns.select("conv_id")
+    digested = stored(_digested(turns, F.octet_length("text") if size is None else size))
+    ids = digested.select("conv_id")
     if conversations is not None:
         ids = ids.union(conversations.select("conv_id"))
     at_root = ids.select(F.col("conv_id").cast("bigint")).dropna().distinct()
     root = {"depth": F.lit(0), "prefix": _prefix_key(F.lit(0), F.lit(0)), "size": F.lit(0)}
-    visits = stored(_prefixes(turns, size).unionByName(at_root.withColumns(root), allowMissingColumns=True))
+    visits = stored(_prefixes(digested).unionByName(at_root.withColumns(root), allowMissingColumns=True))
 
     grouped = visits.groupBy("prefix", "shorter", "depth", "size").agg(
         F.min("conv_id").alias("conv_id"), F.count("*").alias("n_convs")
@@ -90,18 +91,21 @@ def prefix_trie(turns: DataFrame, conversations: DataFrame | None = None, size:
     return PrefixTrie(nodes.drop("size").join(sums, "node"), endings)
 
 
-def _prefixes(turns: DataFrame, size: Column | None) -> DataFrame:
+def _digested(turns: DataFrame, size: Column) -> DataFrame:
+    """The turns with a ``digest`` and a ``size`` in place of their text."""
+    role, text = (F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in ("role", "text"))
+    filled = turns.select(F.col("conv_id").cast("bigint"), "turn", role, text).where(F.isnotnull("conv_id"))
+    digest, size = F.unhex(F.sha2("text", 256)), F.zeroifnull(size).cast("bigint")
+    return filled.select("conv_id", "turn", "role", digest.alias("digest"), size.alias("size"))
+
+
+def _prefixes(digested: DataFrame) -> DataFrame:
     """Each turn's ``conv_id``, ``depth`` and ``size``, and the keys of the ``prefix`` that it ends and the ``shorter``.
 
     A prefix is known by the sum of the hashes of its turns, each with its depth. Sums can be split among tasks, so a
     conversation may be of any length.
     """
-    role, text = (F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in ("role", "text"))
-    filled = turns.select(F.col("conv_id").cast("bigint"), "turn", role, text).where(F.isnotnull("conv_id"))
-    size = F.zeroifnull(F.octet_length("text") if size is None else size).cast("bigint")
-    digest = F.unhex(F.sha2("text", 256))
-    slim = stored(filled.select("conv_id", "turn", "role", digest.alias("digest"), size.alias("size")))
-    counted = running_totals(slim, "conv_id", ["turn", "role", "digest"], {"turns": F.lit(1)})
+    counted = running_totals(digested, "conv_id", ["turn", "role", "digest"], {"turns": F.lit(1)})
     hashes = [F.xxhash64(F.lit(lane), "running_turns", "role", "digest").alias(lane) for lane in LANES]
     hashed = stored(counted.select("conv_id", BUCKET, F.col("running_turns").alias("depth"), "size", *hashes))
     amounts = {lane: F.col(lane).cast("decimal(28, 0)") for lane in LANES}

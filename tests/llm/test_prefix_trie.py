@@ -74,7 +74,6 @@ def test_a_cycle_is_an_error(spark):
 
 
 def test_subtree_sums_of_a_star_a_chain_a_bushy_tree_and_a_lone_root(spark, monkeypatch):
-    monkeypatch.setattr(euler_tour, "BROODS", 7)
     monkeypatch.setattr(euler_tour, "ARCS_PER_BUCKET", 50)
     draw = random.Random(2)
     parents = [None, *[0] * 199, None, *range(200, 399), None, *(draw.randint(400, 400 + n) for n in range(199)), None]
