@@ -175,7 +175,7 @@ class Gram:
         return Panels(checkpoint(_grouped(products, ["target"], assemble, PANEL_SCHEMA)), basis.count)
 
     def along(self, basis: np.ndarray) -> dict[int, np.ndarray]:
-        """``basis' G basis`` for every weighting, by its number. The basis is broadcast, so it must have few columns."""
+        """``basis' G basis`` for every weighting, by its number. The basis is broadcast, so it must be narrow."""
         spark = self.tiles.sparkSession
         with shared_value(spark, self._in_bands(basis)) as shared:
 

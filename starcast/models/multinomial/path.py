@@ -23,7 +23,7 @@ PENALTIES_AT_ONCE = 5
 # A fit has settled when its next step promises less than this share of its objective.
 RETURNED_TOLERANCE = 5e-6
 FOLD_TOLERANCE = 5e-5
-# With few features kept, the inner problem is the hard one, so it gets more and stiffer iterations than in a single fit.
+# With few features kept, the inner problem is the hard one, so it gets more and stiffer iterations than usual.
 ADMM_ITERATIONS = 20
 STIFFNESS = 20
 

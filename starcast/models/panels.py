@@ -84,7 +84,7 @@ class Panels:
             progress.note(max(leans))
 
     def _after_round(self, number: int, n_rounds: int) -> "Panels":
-        """Panels on a circle meet those as far from panel ``number`` on its other side. A last one meets that itself."""
+        """Panels on a circle meet their mirror image about panel ``number``. Any last one meets that itself."""
         ahead = F.pmod(F.col("panel") - number, F.lit(n_rounds))
         pair = F.when(F.col("panel") < n_rounds, F.least(ahead, n_rounds - ahead)).otherwise(0).cast("int")
         pairs = self.table.withColumn("pair", pair).repartitionById((self.count + 1) // 2, "pair").groupBy("pair")
@@ -100,5 +100,5 @@ def _rotated(pair: pa.Table) -> pa.Table:
         longer = np.maximum.outer(*(np.linalg.norm(part, axis=0) for part in parts))
         lean = np.max(np.abs(first.T @ second[0]) / np.maximum(longer, np.finfo(float).tiny))
     vectors, lengths, _ = np.linalg.svd(np.hstack(parts), full_matrices=False)
-    halves = zip(pair["panel"].to_pylist(), *(np.hsplit(part, [first.shape[1]]) for part in (vectors * lengths, lengths)))
-    return pa.Table.from_batches([panel_row(*half, lean) for half in halves])
+    halves = (np.hsplit(part, [first.shape[1]]) for part in (vectors * lengths, lengths))
+    return pa.Table.from_batches([panel_row(*half, lean) for half in zip(pair["panel"].to_pylist(), *halves)])

@@ -26,7 +26,7 @@ ENERGY_SHARE = 0.95
 SHARE_TOLERANCE = 1e-12
 
 FIRST_DIRECTIONS = 1536
-# A step shrinks the error by about the weakest energy in the basis over the weakest kept. Above this, the basis doubles.
+# A step shrinks the error by the weakest energy in the basis over the weakest kept. Above this, the basis doubles.
 SLOWEST_RATE = 0.25
 # Settled directions leave residuals below this share of the smallest energy kept.
 RESIDUAL_SHARE = 1e-8
@@ -91,7 +91,7 @@ class Spectrum:
 
     @cached_property
     def directions(self) -> np.ndarray:
-        """The directions as columns, collected for a model that needs them. ``spark.driver.maxResultSize`` bounds it."""
+        """The directions as columns, collected for a model on them. ``spark.driver.maxResultSize`` is the bound."""
         if not self.k:
             return np.zeros((self.width, 0))
         return np.ascontiguousarray(as_matrix(self.table.toArrow().sort_by("component")["loadings"]).T)

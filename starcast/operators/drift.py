@@ -1,8 +1,8 @@
 """How far the values of features differ between training rows and test rows.
 
 Both measures take rows of ``feature``, ``source`` ("train" or "test"), ``value`` and ``n``, how often the value occurs.
-They give each feature its counts, its ``distance`` and ``n_unseen``; the last two are null unless both sides have a value.
-Equal values are counted first, so a very common one is a single row from then on.
+They give each feature its counts, its ``distance`` and ``n_unseen``; the last two are null unless both sides have a
+value. Equal values are counted first, so a very common one is a single row from then on.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -16,7 +16,7 @@ SIDES = ("train", "test")
 
 
 def number_drift(values: DataFrame) -> DataFrame:
-    """The Kolmogorov-Smirnov distance, and the test values outside the training range. No task sorts a whole feature."""
+    """The Kolmogorov-Smirnov distance, and the test values outside the training range."""
     ranked = running_totals(_counted(values), "feature", ["value"], {side: F.col(side) for side in SIDES})
     train_share, test_share = (F.try_divide(f"running_{side}", f"total_{side}") for side in SIDES)
     is_outside = (F.col("running_train") == 0) | (F.col("running_train") - F.col("train") == F.col("total_train"))

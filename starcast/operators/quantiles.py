@@ -55,10 +55,10 @@ def box_statistics(df: DataFrame, group: str, value: str) -> DataFrame:
 def rank_cuts(df: DataFrame, columns: Sequence[str], bins: int) -> dict[str, np.ndarray]:
     """For each numeric column, the largest value in all but the last of at most ``bins`` bins.
 
-    The summary is each distinct value with its count, which merges in any order and is ranked across many tasks. If there
-    are no more values than bins, each has its own. Otherwise a value's place is the mean of its ranks among the rows and
-    among the distinct values, so one that fills most rows leaves the others half of the bins. Only ranks count, so
-    shifting or scaling a column moves no row to another bin. Null and NaN are ignored.
+    The summary is each distinct value with its count, which merges in any order and is ranked across many tasks. If
+    there are no more values than bins, each has its own. Otherwise a value's place is the mean of its ranks among the
+    rows and among the distinct values, so one that fills most rows leaves the others half of the bins. Only ranks
+    count, so shifting or scaling a column moves no row to another bin. Null and NaN are ignored.
     """
     if not columns:
         return {}

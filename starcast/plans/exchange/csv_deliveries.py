@@ -31,7 +31,7 @@ def load_csv_folders(
         raise FileNotFoundError(f"{csv_dir} has no folder or file that is named after a table.")
     if twice := [table for table in paths if table in present and f"{table}.csv" in present]:
         raise ValueError(f"{csv_dir} has both a folder and a file for {', '.join(twice)}.")
-    counts = concurrently(spark, *[partial(_load, outputs, path, table, schemas[table]) for table, path in paths.items()])
+    counts = concurrently(spark, *[partial(_load, outputs, paths[table], table, schemas[table]) for table in paths])
     outputs.write_report("csv_load_report", dict(zip(paths, counts)))
     return stack_labelled("table_name", {table: control_totals(outputs.read_table(table)) for table in paths})
 

@@ -39,9 +39,9 @@ def train_test_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
         .union(_values(words, ["word"], "string"))
         .union(terms.select("source", F.lit("term"), "term", "n"))
     )
-    by_number, by_level = concurrently(spark, lambda: number_drift(numbers), lambda: level_drift(levels))
+    measured = DataFrame.union(*concurrently(spark, lambda: number_drift(numbers), lambda: level_drift(levels)))
     listed = [(feature, kind) for kind, features in FEATURES.items() for feature in features]
-    report = local_table(spark, listed, "feature string, kind string").join(by_number.union(by_level), "feature", "left")
+    report = local_table(spark, listed, "feature string, kind string").join(measured, "feature", "left")
     return report.fillna(0, ["n_train", "n_test", "null_train", "null_test"])
 
 

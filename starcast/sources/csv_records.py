@@ -1,9 +1,9 @@
 """The records of CSV files whose quoted fields span lines, found by many tasks at once.
 
-Spark's own multi-line reader gives a whole file to one task, because a split cannot tell whether it starts inside quotes.
-Here the files are read as plain lines, which Spark does split. Each split keeps a running count of the quotes that open
-or close a field, for both ways in which it may start. Adding up the splits before it tells which way holds. Only the
-lines of multi-line records are then shuffled, to be joined.
+Spark's own multi-line reader gives a whole file to one task, because a split cannot tell whether it starts inside
+quotes. Here the files are read as plain lines, which Spark does split. Each split keeps a running count of the quotes
+that open or close a field, for both ways in which it may start. Adding up the splits before it tells which way holds.
+Only the lines of multi-line records are then shuffled, to be joined.
 """
 
 import re

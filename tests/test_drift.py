@@ -56,10 +56,10 @@ def test_the_report_covers_the_inputs_that_the_other_jobs_give(job, tables):
         ("level", [{"source": side, "word": word} for side, text in texts for word in plain.tokens(text)], ["word"]),
         ("level", [cell for cell in cells for _ in range(cell["n"])], ["term"]),
     ]
-    expected = {
-        name: (name, kind, *by_definition(*[[row[name] for row in own if row["source"] == side] for side in SIDES], kind))
-        for kind, own, names in inputs
-        for name in names
-    }
+    expected = {}
+    for kind, own, names in inputs:
+        for name in names:
+            sides = ([row[name] for row in own if row["source"] == side] for side in SIDES)
+            expected[name] = name, kind, *by_definition(*sides, kind)
     assert job("train_test_drift_report").tuples() == [expected[name] for name in sorted(expected)]
     assert len(expected) == 22
