@@ -5,12 +5,12 @@ is tiled greedily, and the share of the item that the tiles cover decides.
 """
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starcast.llm.corpus import text_chunks, texts_of
@@ -20,57 +20,78 @@ from starcast.operators.joins import salted_join
 from starcast.runtime import share, stored
 
 TOKEN = re.compile(r"\w+")
+# Scripts that are written without spaces: Thai and Lao, Myanmar, Khmer, kana, and the CJK ideographs.
+UNSPACED = re.compile(r"[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\U00020000-\U0003ffff]")
+SHORTEST_QUOTE = 3
 FILTER_BITS_PER_SEED = 256
 MAX_FILTER_BITS = 1 << 28
 FILTER_SHIFTS = (0, 18, 36)
 ITEMS_PER_ROW = 1000
 TILING_SCHEMA = (
-    "doc_id bigint, item_id bigint, coverage double, "
+    "doc_id bigint, item_id bigint, covered bigint, n_tokens bigint, "
     "tiles array<struct<item_start:bigint,doc_start:bigint,length:bigint>>"
 )
 
 
 def benchmark_overlaps(
-    docs: DataFrame, benchmark: DataFrame, min_match: int = 4, min_coverage: float = 0.5
+    docs: DataFrame, benchmark: DataFrame, min_match: int = 4, min_coverage: float = 0.5, min_tokens: int = 8
 ) -> DataFrame:
-    """``doc_id``, ``item_id``, ``coverage`` and ``tiles`` wherever tiles cover at least ``min_coverage`` of an item.
+    """``doc_id``, ``item_id``, ``coverage`` and ``tiles`` wherever tiles cover enough of an item.
 
+    Enough is ``min_coverage`` of it and ``min_tokens``, or all of a shorter item, so a stock phrase flags nothing.
     ``benchmark`` holds ``item_id`` and ``text`` and is read by the same rules as documents. Tokens are lower-cased runs
-    of letters and digits, so case and punctuation hide nothing. A text with fewer than ``min_match`` tokens, such as a
-    null or empty one, matches nothing.
+    of letters and digits, and single characters of scripts without spaces, so case and punctuation hide nothing.
+
+    An item shorter than ``min_match`` is tiled at its own length. One or two tokens occur everywhere, so such an item
+    matches only a document that says nothing else. A text without tokens, such as a null one, matches nothing. A very
+    long document is held by one task, and is read again for each item that it may hold.
     """
     if not 0 < min_coverage <= 1:
         raise ValueError("min_coverage must be above 0 and at most 1.")
+
+    def is_enough(covered: Column) -> Column:
+        return (covered / F.col("n_tokens") >= min_coverage) & (covered >= F.least("n_tokens", F.lit(min_tokens)))
+
     texts, items = texts_of(docs), texts_of(benchmark, "item_id")
-    item_seeds = stored(_seeds(items, "item_id", min_match))
-    seed_filter = share(docs.sparkSession, _bloom_filter(item_seeds))
-    doc_seeds = stored(_seeds(texts, "doc_id", min_match, seed_filter).select("doc_id", "seed").distinct())
-    telling = _telling_seeds(item_seeds, doc_seeds, min_match, min_coverage)
+    item_seeds = stored(_seeds(items, "item_id", range(1, min_match + 1), min_match))
+    widths = [row[0] for row in item_seeds.select(F.least("n_tokens", F.lit(min_match))).distinct().collect()]
+    seed_filter, shortest_part = share(docs.sparkSession, _bloom_filter(item_seeds)), min(min_match, SHORTEST_QUOTE)
+    doc_seeds = stored(_seeds(texts, "doc_id", widths, shortest_part, seed_filter).select("doc_id", "seed").distinct())
+    telling = _telling_seeds(item_seeds, doc_seeds, min_match, is_enough)
     pairs = stored(salted_join(doc_seeds, telling, ["seed"], "inner").select("doc_id", "item_id").distinct())
     portion = F.pmod(F.xxhash64("item_id"), F.lit(items.count() // ITEMS_PER_ROW + 1))
     with_items = salted_join(pairs, items, ["item_id"], "inner").groupBy("doc_id", portion)
     suspects = with_items.agg(F.collect_list(F.struct("item_id", "text")).alias("items"))
-    return _tiled(texts.join(suspects, "doc_id"), min_match).where(F.col("coverage") >= min_coverage)
+    tiled = _tiled(texts.join(suspects, "doc_id"), min_match).where(is_enough(F.col("covered")))
+    return tiled.select("doc_id", "item_id", (F.col("covered") / F.col("n_tokens")).alias("coverage"), "tiles")
 
 
 def _token_hashes(text: str) -> np.ndarray:
-    return word_hashes(map(str.encode, TOKEN.findall(text.lower())))
+    spaced = text if text.isascii() else UNSPACED.sub(r" \g<0> ", text)
+    return word_hashes(map(str.encode, TOKEN.findall(spaced.lower())))
 
 
-def _seeds(texts: DataFrame, key: str, width: int, seed_filter: Broadcast | None = None) -> DataFrame:
-    """Each ``seed`` that passes the filter, with its ``start`` and the ``n_tokens`` of its text."""
+def _seeds(
+    texts: DataFrame, key: str, widths: Sequence[int], shortest_part: int, seed_filter: Broadcast | None = None
+) -> DataFrame:
+    """Each ``seed`` of these widths that passes the filter, with its ``start`` and the ``n_tokens`` of its text.
+
+    A seed narrower than ``shortest_part`` must be its whole text.
+    """
 
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):
             tokens = [_token_hashes(text) for text in chunk["text"].to_pylist()]
-            seeds, rows, starts = word_windows(tokens, width)
-            for shift in FILTER_SHIFTS if seed_filter else ():
-                bits = seeds >> shift & 64 * len(seed_filter.value) - 1
-                passed = seed_filter.value[bits >> 6] >> (bits & 63) & 1 == 1
-                seeds, rows, starts = seeds[passed], rows[passed], starts[passed]
             sizes = np.array([len(text) for text in tokens])
-            columns = [chunk[key].take(rows), seeds.view(np.int64), starts, sizes[rows]]
-            yield pa.record_batch(columns, [key, "seed", "start", "n_tokens"])
+            for width in widths:
+                own = [text if width >= shortest_part or len(text) == width else text[:0] for text in tokens]
+                seeds, rows, starts = word_windows(own, width)
+                for shift in FILTER_SHIFTS if seed_filter else ():
+                    bits = seeds >> shift & 64 * len(seed_filter.value) - 1
+                    passed = seed_filter.value[bits >> 6] >> (bits & 63) & 1 == 1
+                    seeds, rows, starts = seeds[passed], rows[passed], starts[passed]
+                columns = [chunk[key].take(rows), seeds.view(np.int64), starts, sizes[rows]]
+                yield pa.record_batch(columns, [key, "seed", "start", "n_tokens"])
 
     return texts.mapInArrow(of_batches, f"{key} bigint, seed bigint, start bigint, n_tokens bigint")
 
@@ -86,18 +107,20 @@ def _bloom_filter(item_seeds: DataFrame) -> np.ndarray:
     return words.view(np.uint64)
 
 
-def _telling_seeds(item_seeds: DataFrame, doc_seeds: DataFrame, width: int, min_coverage: float) -> DataFrame:
+def _telling_seeds(
+    item_seeds: DataFrame, doc_seeds: DataFrame, min_match: int, is_enough: Callable[[Column], Column]
+) -> DataFrame:
     """The seeds of each item, less its commonest ones for as long as these alone cannot cover enough of it.
 
     Every document that does cover enough shares one of the rest. So stock phrases pair nothing, and no pair is lost.
     """
     found = salted_join(item_seeds, doc_seeds.groupBy("seed").count(), ["seed"], "inner")
-    by_item = Window.partitionBy("item_id")
+    by_item, width = Window.partitionBy("item_id"), F.least("n_tokens", F.lit(min_match))
     ranked = found.withColumn("rank", F.row_number().over(by_item.orderBy(F.desc("count"), "start")))
     tokens = ranked.withColumn("token", F.explode(F.sequence("start", F.col("start") + width - 1)))
     tokens = tokens.withColumn("is_new", F.col("rank") == F.min("rank").over(Window.partitionBy("item_id", "token")))
-    covered = tokens.withColumn("covered", F.count_if("is_new").over(by_item.orderBy("rank")) / F.col("n_tokens"))
-    return covered.where(F.col("covered") >= min_coverage).select("item_id", "seed").distinct()
+    covered = tokens.withColumn("covered", F.count_if("is_new").over(by_item.orderBy("rank")))
+    return covered.where(is_enough(F.col("covered"))).select("item_id", "seed").distinct()
 
 
 def _tiled(suspects: DataFrame, min_match: int) -> DataFrame:
@@ -110,8 +133,8 @@ def _tiled(suspects: DataFrame, min_match: int) -> DataFrame:
                 document = _token_hashes(text)
                 for item in items.as_py():
                     tokens = _token_hashes(item["text"])
-                    tiles = greedy_tiles(tokens, document, min_match)
-                    rows.append((doc_id, item["item_id"], sum(tile.length for tile in tiles) / len(tokens), tiles))
+                    tiles = greedy_tiles(tokens, document, min(min_match, len(tokens)))
+                    rows.append((doc_id, item["item_id"], sum(tile.length for tile in tiles), len(tokens), tiles))
             *figures, tilings = zip(*rows)
             yield pa.record_batch([*figures, pa.array(tilings, tile_list)], TILING_SCHEMA.split()[::2])
 

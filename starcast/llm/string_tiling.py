@@ -1,7 +1,7 @@
 """Greedy string tiling with running Karp-Rabin matching (Wise, 1993), for one pair of token sequences."""
 
-from collections import defaultdict
-from collections.abc import Iterator
+from bisect import bisect_left
+from collections import defaultdict, deque
 from typing import NamedTuple
 
 import numpy as np
@@ -21,38 +21,36 @@ class Tile(NamedTuple):
 def greedy_tiles(item: np.ndarray, document: np.ndarray, min_match: int) -> list[Tile]:
     """Mark the longest match of unmarked tokens again and again, until none of ``min_match`` tokens is left.
 
-    The sequences are token hashes. Ties go to the earlier place in the item, then in the document. The search length
-    starts high and is halved whenever nothing matches, so long tiles are found without visiting their many parts.
+    The sequences are token hashes. Ties go to the earlier place in the item, then in the document. The longest length
+    is found from hashes alone, so repetitive texts cost no more than others: their many matches are never listed.
     """
-    item, document, tiles = item.copy(), document.copy(), []
-    search_length = max(len(item), min_match)
-    while np.count_nonzero(item != MARKED_IN_ITEM) >= min_match:
-        matches = list(_maximal_matches(item, document, search_length))
-        if not matches and search_length == min_match:
-            break
-        longest = max((match.length for match in matches), default=0)
-        for match in (match for match in matches if match.length == longest):
-            in_item, in_document = item[match.item_start :][:longest], document[match.doc_start :][:longest]
-            if (in_item == in_document).all():
-                in_item[:], in_document[:] = MARKED_IN_ITEM, MARKED_IN_DOCUMENT
-                tiles.append(match)
-        if not matches:
-            search_length = max(search_length // 2, min_match)
+    item, document, tiles, length = item.copy(), document.copy(), [], len(item) + 1
+    while length := _longest_match(item, document, min_match, length - 1):
+        wanted, offered = rolling_hashes(item, length), rolling_hashes(document, length)
+        places = defaultdict(deque)
+        for place in np.flatnonzero(_is_among(offered, wanted)).tolist():
+            places[offered[place]].append(place)
+        for item_start, value in enumerate(wanted):
+            in_item, own = item[item_start : item_start + length], places.get(value)
+            while own and in_item[0] != MARKED_IN_ITEM:
+                in_document = document[(doc_start := own.popleft()) : doc_start + length]
+                if (in_item == in_document).all():
+                    in_item[:], in_document[:] = MARKED_IN_ITEM, MARKED_IN_DOCUMENT
+                    tiles.append(Tile(item_start, doc_start, length))
     return tiles
 
 
-def _maximal_matches(item: np.ndarray, document: np.ndarray, search_length: int) -> Iterator[Tile]:
-    """The matches of at least ``search_length`` tokens that cannot be extended at either end, in order of place."""
-    wanted, offered = rolling_hashes(item, search_length), rolling_hashes(document, search_length)
-    places = defaultdict(list)
-    for place in np.flatnonzero(np.isin(offered, wanted)).tolist():
-        places[offered[place]].append(place)
-    for item_start, value in enumerate(wanted):
-        for doc_start in places.get(value, ()):
-            if item_start and doc_start and item[item_start - 1] == document[doc_start - 1]:
-                continue
-            reach = min(len(item) - item_start, len(document) - doc_start)
-            equal = item[item_start:][:reach] == document[doc_start:][:reach]
-            length = reach if equal.all() else int(equal.argmin())
-            if length >= search_length:
-                yield Tile(item_start, doc_start, length)
+def _longest_match(item: np.ndarray, document: np.ndarray, least: int, most: int) -> int:
+    """The greatest length from ``least`` to ``most`` at which the two share a hash, or 0."""
+
+    def misses(length: int) -> bool:
+        return not _is_among(rolling_hashes(document, length), rolling_hashes(item, length)).any()
+
+    if min(most, np.count_nonzero(item != MARKED_IN_ITEM)) < least or misses(least):
+        return 0
+    return least + bisect_left(range(least + 1, most), True, key=misses) if misses(most) else most
+
+
+def _is_among(many: np.ndarray, few: np.ndarray) -> np.ndarray:
+    ordered = np.sort(few)
+    return ordered.take(np.searchsorted(ordered, many), mode="clip") == many

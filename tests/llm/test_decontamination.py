@@ -2,6 +2,7 @@
 
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -56,7 +57,28 @@ def test_reordered_and_disguised_items_are_caught_among_odd_rows(documents, benc
     overlaps = benchmark_overlaps(documents(corpus), benchmark(items)).collect()
     assert sorted((row.item_id, row.doc_id, row.coverage, len(row.tiles)) for row in overlaps) == [
         (item_id, *figures) for item_id in (1, 2) for figures in [(1, 1.0, 1), (2, 1.0, 4), (3, 1.0, 1), (4, 0.5, 2)]
+    ] + [(5, 1008, 1.0, 1)]
+
+
+def test_short_items_and_unspaced_scripts_are_found_but_stock_phrases_are_not(documents, benchmark):
+    items = [(1, "Capital of Peru?"), (2, "中国的首都是哪一个城市？请回答。"), (3, "At the end of the day who won"), (4, "Why not?")]
+    corpus = [
+        (1, "Our quiz began: capital of Peru? Nobody knew."),
+        (2, "今天的问题中国的首都是哪一个城市？请回答谢谢"),
+        (3, "We met at the end of March."),
+        (4, "So at the end of the day, who won it?"),
+        (5, "Peru has a capital of its own, and why not?"),
+        (6, "WHY NOT"),
+        (7, "中国的首都很大"),
     ]
+    overlaps = benchmark_overlaps(documents(corpus), benchmark(items)).collect()
+    assert sorted((row.doc_id, row.item_id) for row in overlaps) == [(1, 1), (2, 2), (4, 3), (6, 4)]
+
+
+def test_repetitive_texts_are_tiled_quickly():
+    item, document, started = hashed("a a a a a b " * 40), hashed("a a a a c " * 4000), time.process_time()
+    assert [tile.length for tile in greedy_tiles(item, document, 4)] == [4] * 40
+    assert time.process_time() - started < 1
 
 
 def test_skipping_common_seeds_loses_no_pair(documents, benchmark):
@@ -70,7 +92,7 @@ def test_skipping_common_seeds_loses_no_pair(documents, benchmark):
         for doc_id, text in by_the_rules(corpus).items()
         for item_id, item in items
     }
-    overlaps = benchmark_overlaps(documents(corpus), benchmark(items), 3, 0.6).collect()
+    overlaps = benchmark_overlaps(documents(corpus), benchmark(items), 3, 0.6, min_tokens=3).collect()
     expected = {pair: coverage for pair, coverage in coverages.items() if coverage >= 0.6}
     assert {(row.doc_id, row.item_id): row.coverage for row in overlaps} == expected
     assert 0 < len(overlaps) == len(expected) < len(coverages)
