@@ -4,6 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Sequence
+from pathlib import Path
 
 from starcast.llm import jobs
 from starcast.session import build_session
@@ -38,10 +39,15 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser.add_argument("--input", required=True, help="the folder of Parquet tables")
     parser.add_argument("--output", required=True, help="the folder for the result and for a token store")
     parser.add_argument("--master", help="the Spark master, if spark-submit does not set it")
+    parser.add_argument("--key-file", type=Path, help=f"the key for pseudonyms, unless {jobs.KEY_SETTING} is set")
     options = parser.parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("starcast").setLevel(logging.INFO)
     spark, job = build_session(options.master), JOBS[options.job]
+    if options.key_file:
+        spark.conf.set(jobs.KEY_SETTING, options.key_file.read_text().strip())
+    if job is jobs.pseudonymised_documents and not spark.conf.get(jobs.KEY_SETTING, ""):
+        parser.error(f"pseudonyms need a secret key: give --key-file or set {jobs.KEY_SETTING}")
     extras = {"store_dir": f"{options.output}/tokens"} if job is jobs.token_store_export else {}
     OutputFolder(spark, options.output).write_table(f"results/{options.job}", job(spark, options.input, **extras))
 

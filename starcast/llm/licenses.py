@@ -21,6 +21,11 @@ TERM = r"\d++(?:\.\d++)?|\p{L}++"
 NOTICE_CUE = r"(?i)licen[cs]e|copyright|rights reserved|public domain|permission|redistribut"
 LICENSE_FILE = r"(?i)(?:^|/)(?:(?:un)?licen[cs]e|copying)(?:[-_][\w-]+|\.lesser)?(?:\.(?:txt|md|rst))?$"
 HEADER = r"\A(?:\s*+(?:/\*(?s:.*?)\*/|<!--(?s:.*?)-->|(?:#|//|--|;|%).*+))++"
+HEAD_CHARACTERS = 300
+DENIAL = (
+    r"(?i)(?:not|never|no longer|n['’]t)\s++(?:be\s++)?(?:licen[cs]ed|released|distributed|available|covered)\s++"
+    r"(?:under|by)\b(?:[^.,;!?\n]|\.\d|, version)*+"
+)
 PARAGRAPH_BREAK = r"\n[^\p{L}\p{N}\n]*+\n"
 SENTENCE_BREAK = r"[.!?]\s(?!\d)"
 MAX_TEMPLATE_CHARACTERS = 16 << 20
@@ -29,11 +34,14 @@ MAX_TEMPLATE_CHARACTERS = 16 << 20
 def scan_licenses(
     files: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLATES, min_cosine: float = 0.75
 ) -> DataFrame:
-    """``doc_id``, ``path``, ``license``, ``cosine`` and ``inherited_from`` of documents that also have a ``path``.
+    """``doc_id``, ``path``, ``license``, ``cosine``, ``inherited_from`` and ``mentioned`` of documents with a ``path``.
 
-    A file's own notice comes first. Without one it inherits from the nearest folder that has a licence file, and
-    ``inherited_from`` is that file's id. An unrecognised licence file still hides those further up, so the licence is
-    then null, as it is when there is none. A null text has no notice, and a null path inherits nothing.
+    A grant in a file's own header comes first. Otherwise the file inherits from the nearest folder that has a licence
+    file, and ``inherited_from`` is that file's id. An unrecognised licence file still hides those further up. Only
+    where no known licence is inherited does a notice in the body count, or a bare reservation of rights. ``mentioned``
+    is the best match in the body in any case, such as the licence of a bundled part.
+
+    A null text has no notice, and a null path inherits nothing. A very long text is split once, by one task.
     """
     files = one_row_per_id(files.select("doc_id", "path", "text"))
     notices = match_notices(spread_if_small(files), templates, min_cosine)
@@ -41,45 +49,63 @@ def scan_licenses(
     folder = F.slice(parts, 1, F.greatest(F.size(parts) - 1, F.lit(0)))
     own = stored(files.select("doc_id", "path", folder.alias("folder")).join(notices, "doc_id", "left"))
     governed = salted_join(own, _nearest_license_files(own), ["folder"], "left")
-    inherits = F.col("license").isNull() & (F.col("governor.doc_id") != F.col("doc_id"))
+    header, body, governor = F.col("header"), F.col("body"), F.col("governor")
+    inherited = F.when(governor["license"].isNotNull(), governor.dropFields("doc_id"))
+    grants = [F.when(match["license"] != RESERVED, match) for match in (header, body)]
+    verdict = F.coalesce(grants[0], inherited, grants[1], header, body)
+    inherits = grants[0].isNull() & (inherited.isNotNull() | verdict.isNull()) & (governor["doc_id"] != F.col("doc_id"))
     return governed.select(
         "doc_id",
         "path",
-        *[F.coalesce(name, f"governor.{name}").alias(name) for name in ("license", "cosine")],
-        F.when(inherits, F.col("governor.doc_id")).alias("inherited_from"),
+        *[verdict[name].alias(name) for name in ("license", "cosine")],
+        F.when(inherits, governor["doc_id"]).alias("inherited_from"),
+        body["license"].alias("mentioned"),
     )
 
 
 def match_notices(files: DataFrame, templates: Sequence[tuple[str, str]], min_cosine: float) -> DataFrame:
-    """``doc_id``, ``license`` and ``cosine`` of the best match of each file that has one.
+    """The ``doc_id`` of each file with a match, and the (license, cosine) of the best in its ``header`` and ``body``.
 
     Any grant beats a bare reservation of rights, which often precedes one. Ties go to the first licence by name.
     """
     if not 0 < sum(len(text) for _, text in templates) <= MAX_TEMPLATE_CHARACTERS:
         raise ValueError(f"The templates are broadcast, and must hold 1 to {MAX_TEMPLATE_CHARACTERS:,} characters.")
-    terms = _template_terms(files, templates)
+    terms, passage = _template_terms(files, templates), ["doc_id", "passage", "is_header"]
     unseen_idf = F.lit(1 + math.log(1 + len(templates)))
-    counts = _term_frequencies(_passages(files), ["doc_id", "passage"]).join(F.broadcast(terms), "term", "left")
-    vectors = _normalised(counts, F.col("tf") * F.coalesce("idf", unseen_idf), ["doc_id", "passage"])
-    products = vectors.select("doc_id", "passage", F.col("weight").alias("own_weight"), F.inline("postings"))
+    counts = _term_frequencies(_passages(files), passage).join(F.broadcast(terms), "term", "left")
+    vectors = _normalised(counts, F.col("tf") * F.coalesce("idf", unseen_idf), passage)
+    products = vectors.select(*passage, F.col("weight").alias("own_weight"), F.inline("postings"))
     cosine = F.round(F.sum(F.col("own_weight") * F.col("weight")), 9)
-    scores = products.groupBy("doc_id", "passage", "template", "license").agg(cosine.alias("cosine"))
-    best = F.min_by(F.struct("license", "cosine"), F.struct(F.col("license") == RESERVED, -F.col("cosine"), "license"))
-    matches = scores.where(F.col("cosine") >= min_cosine)
-    return matches.groupBy("doc_id").agg(best.alias("best")).select("doc_id", "best.*")
+    scores = products.groupBy(*passage, "template", "license").agg(cosine.alias("cosine"))
+    match, order = F.struct("license", "cosine"), F.struct(F.col("license") == RESERVED, -F.col("cosine"), "license")
+    parts = {"header": F.col("is_header"), "body": ~F.col("is_header")}
+    best = [F.min_by(match, F.when(is_part, order)).alias(name) for name, is_part in parts.items()]
+    return scores.where(F.col("cosine") >= min_cosine).groupBy("doc_id").agg(*best)
 
 
 def _passages(files: DataFrame) -> DataFrame:
-    """What may be a notice: a whole licence file, a comment header, or a paragraph, sentence or line with a cue."""
-    text = F.col("text")
+    """What may be a notice: a whole licence file, a comment header, or a paragraph, sentence or line with a cue.
+
+    A passage ``is_header`` in a licence file, or if it starts within the first comment or ``HEAD_CHARACTERS``. A clause
+    that denies a licence is no part of any passage.
+    """
+    text, is_license_file = F.col("text"), F.col("path").rlike(LICENSE_FILE).eqNullSafe(True)
+    comment = F.regexp_extract(text, HEADER, 0)
     passages = F.concat(
-        F.array(F.when(F.col("path").rlike(LICENSE_FILE), text), F.regexp_extract(text, HEADER, 0)),
+        F.array(F.when(is_license_file, text), comment),
         F.split(text, PARAGRAPH_BREAK),
         F.split(text, f"{PARAGRAPH_BREAK}|{SENTENCE_BREAK}"),
         F.split(text, rf"\n|{SENTENCE_BREAK}"),
     )
     notices = F.array_distinct(F.filter(passages, lambda passage: passage.rlike(NOTICE_CUE)))
-    return files.where(text.rlike(NOTICE_CUE)).select("doc_id", F.posexplode(notices).alias("passage", "text"))
+
+    def placed(notice: Column, number: Column) -> Column:
+        is_header = is_license_file | F.left(text, F.col("head") + F.length(notice)).contains(notice)
+        return F.struct(number.alias("passage"), is_header.alias("is_header"), notice.alias("text"))
+
+    cued = files.where(text.rlike(NOTICE_CUE)).withColumn("text", F.regexp_replace(text, DENIAL, ""))
+    headed = cued.withColumn("head", F.greatest(F.length(comment), F.lit(HEAD_CHARACTERS)))
+    return headed.select("doc_id", F.inline(F.transform(notices, placed)))
 
 
 def _term_frequencies(texts: DataFrame, keys: list[str]) -> DataFrame:
@@ -104,7 +130,8 @@ def _template_terms(files: DataFrame, templates: Sequence[tuple[str, str]]) -> D
 
 def _nearest_license_files(own: DataFrame) -> DataFrame:
     """Each ``folder`` that a licence file governs, with that file as ``governor``. Of several, the surest counts."""
-    surest = F.min_by(F.struct("doc_id", "license", "cosine"), F.struct(-F.coalesce("cosine", F.lit(0.0)), "doc_id"))
+    order = F.struct(-F.zeroifnull("header.cosine"), "doc_id")
+    surest = F.min_by(F.struct("doc_id", "header.license", "header.cosine"), order)
     declared = own.where(F.col("path").rlike(LICENSE_FILE)).groupBy(F.col("folder").alias("ancestor"))
     folders = own.select("folder").dropna().distinct()
     depths = folders.withColumn("depth", F.explode(F.sequence(F.lit(0), F.size("folder"))))

@@ -8,7 +8,6 @@ shuffled. Everything here is a built-in Spark expression.
 import hashlib
 import string
 from collections.abc import Callable
-from datetime import date
 from functools import partial
 from typing import NamedTuple
 
@@ -21,14 +20,36 @@ from starcast.operators.layout import spread_if_small
 
 DIGIT = "[0-9]"
 OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
-MONTH = "(?:January|February|March|April|May|June|July|August|September|October|November|December)"
-# The short look-behind spares most words the long one.
-SECRET_LABEL = r"""(?<=[=:] ?["']?)(?<=(?i:token|key|secret|password)["']? ?[=:] ?["']?)"""
-# The 73,049 days from 1900 to 2099, as two factors.
-FIRST_DAY, DAY_RADICES = date(1900, 1, 1), (17, 4297)
+MONTHS = "January February March April May June July August September October November December".split()
+MONTH = "(?:" + "|".join([*MONTHS, *(name[:3] for name in MONTHS)]) + ")"
+DATES = (
+    r"\d{4}(?:-\d\d?-|/\d\d?/)\d\d?",
+    r"\d\d?(?:/\d\d?/|\.\d\d?\.|-\d\d?-)\d{4}",
+    rf"{MONTH}\.? \d\d?,? \d{{4}}",
+    rf"\d\d? {MONTH}\.?,? \d{{4}}",
+)
+# Dates move within eras of two centuries, such as 1900 to 2099; the first and the last era have one. These are the
+# possible numbers of days in an era, each with one of its factors.
+ERA_FACTORS = {73_049: 4297, 73_048: 397, 36_525: 487, 36_524: 397}
+# A number goes on, as in a date or a decimal fraction.
+GOES_ON = r"[-/.]\d"
+CARDS = (
+    r"\d{13,19}",
+    rf"[2-6]\d{{3}}(?:[ -]\d{{4}}){{3}}(?:[ -]\d{{1,3}}(?!{GOES_ON}))?",
+    r"\d{4}[ -]\d{6}[ -]\d{4,5}",
+)
+NAME_PART = r"[\p{L}\p{M}\p{N}._%+-]"
 # Social security areas run from 001 to 899 without 666, groups from 01 and serials from 0001.
 UNUSED_AREA, SSN_RADICES = 666, (898, 99, 9999)
-NAME_ALPHABETS = (string.digits, string.ascii_lowercase, "àáâãäåæçèéêëìíîïñòóôõöøùúûüý")
+# The code points of accented Latin, Greek, Cyrillic, Armenian, Hebrew, Arabic, Devanagari, Thai, kana, Han and Hangul.
+SCRIPTS = (
+    (0xE0, 0x17E), (0x3AC, 0x3CE), (0x430, 0x45F), (0x561, 0x586), (0x5D0, 0x5EA), (0x621, 0x64A), (0x905, 0x939),
+    (0xE01, 0xE2E), (0x3041, 0x30FA), (0x4E00, 0x9FA5), (0xAC00, 0xD7A3),
+)
+NAME_ALPHABETS = (string.digits, string.ascii_lowercase) + tuple(
+    "".join(one for one in map(chr, range(first, last + 1)) if one.isalpha() and one.upper().lower() == one)
+    for first, last in SCRIPTS
+)
 SECRET_ALPHABETS = (string.digits, string.ascii_lowercase[:6], string.ascii_lowercase[6:])
 
 
@@ -45,25 +66,28 @@ class Kind(NamedTuple):
 def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
     """The documents with labelled secrets and values of the ``KINDS`` replaced, and the count ``n_pseudonyms``.
 
-    All other characters stay, and so do impossible dates and addresses. A null text stays null. Other columns are
-    carried along. A value derived from ``key`` appears in query plans, so guard event logs like the key itself.
+    All other characters stay, and so do impossible dates and addresses, and card and account numbers whose checksum
+    fails. A null text stays null, and a very long one is scanned in linear time by one task. Other columns are carried
+    along. A value derived from ``key`` appears in query plans, so guard event logs like the key itself.
     """
     secret = hashlib.sha256(key.encode()).hexdigest()
     # A labelled secret is sought first, or one that starts like a card or a date would be matched only that far.
-    patterns = [_secret_pattern(), *(f"{kind.before}(?:{kind.pattern}){kind.after}" for kind in KINDS)]
+    patterns = [f"({_secret_pattern()})", *(f"{kind.before}(?:{kind.pattern}){kind.after}" for kind in KINDS)]
     pattern = r"(?<![\p{L}\p{N}])(?:" + "|".join(patterns) + ")"
     text = F.col("row.text")
 
-    def pseudonym(value: Column) -> Column:
-        image = _characters(SECRET_ALPHABETS, value, F.lit(f"{secret}|secret"))
+    def pseudonym(value: Column, as_labelled: Column) -> Column:
+        image = F.lit(None)
         for kind in reversed(KINDS):
             own = kind.pseudonym(value, F.lit(f"{secret}|{kind.name}"))
             image = F.when(value.rlike(f"^(?:{kind.pattern})$"), own).otherwise(image)
-        return F.coalesce(image, value)
+        as_secret = _characters(SECRET_ALPHABETS, value, F.lit(f"{secret}|secret"))
+        return F.coalesce(image, F.when(as_labelled != "", as_secret), value)
 
     rows = spread_if_small(one_row_per_id(docs)).select(F.struct("*").alias("row"))
-    rows = rows.withColumn("values", F.when(text.rlike("[0-9@]"), _matches(text, pattern)))
-    rows = rows.withColumn("images", F.transform("values", pseudonym))
+    rows = rows.withColumn("values", F.when(text.rlike("[0-9@=:]"), _matches(text, pattern)))
+    labelled = F.when(F.size("values") > 0, F.regexp_extract_all(text, F.lit(pattern), 1))
+    rows = rows.withColumn("images", F.zip_with("values", labelled, pseudonym))
     changed = F.array_size(F.array_remove(F.zip_with("values", "images", lambda old, new: old != new), False))
     new_text = F.when(changed > 0, _refilled(text, pattern, F.col("images"))).otherwise(text)
     result = F.col("row").withField("text", new_text).withField("n_pseudonyms", F.coalesce(changed, F.lit(0)))
@@ -71,21 +95,30 @@ def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
 
 
 def _secret_pattern() -> str:
-    """A labelled value of 16 or more characters with a digit, up to its closing quote or else to white space.
+    """A labelled value, up to its closing quote or else to white space.
 
-    Punctuation at its end is left out, so that a secret has the same pseudonym before a comma or a full stop.
+    A password is any value. A token, a secret or a named key such as ``api_key`` has a digit, and after the plain word
+    "key" also 16 characters. Punctuation at its end is left out, so that it gets the same pseudonym before a comma.
     """
+    before_value = r"""["']? ?[=:] ?["']?"""
 
     def run_of(character: str) -> str:
-        last = r"[\p{L}\p{N}_-]"
-        return rf"(?={character}{{16}})(?=(?:(?!\d){character})*+\d)(?:(?:(?!{last}){character})*+{last})++"
+        last, has_digit = r"[\p{L}\p{N}_-]", rf"(?=(?:(?!\d){character})*+\d)"
+        conditions = {
+            "pass(?:word|wd|phrase)": "",
+            "token|secret|[_-]key|apikey": has_digit,
+            "key": f"(?={character}{{16}}){has_digit}",
+        }
+        labelled = "|".join(f"(?<=(?i:{label}){before_value}){condition}" for label, condition in conditions.items())
+        return rf"(?>{labelled})(?:(?:(?!{last}){character})*+{last})++"
 
     def quoted(quote: str) -> str:
         character = rf"(?>\\[\\{quote}]|[^{quote}\n])"
         return f"(?<={quote})(?={character}*+{quote}){run_of(character)}"
 
     bare = r"""(?!["'])""" + run_of(r"""(?:[^\s"']|["'](?=[\p{L}\p{N}]))""")
-    return SECRET_LABEL + "(?:" + "|".join([quoted('"'), quoted("'"), bare]) + ")"
+    # The short look-behind spares most words the long ones.
+    return r"""(?<=[=:] ?["']?)(?:""" + "|".join([quoted('"'), quoted("'"), bare]) + ")"
 
 
 def _matches(text: Column, pattern: str) -> Column:
@@ -115,16 +148,34 @@ def _luhn_sum(digits: Column) -> Column:
     return F.aggregate(F.transform(F.reverse(digits), term), F.lit(0), lambda total, part: total + part)
 
 
+def _longest_valid(value: Column, is_valid: Callable[[Column], Column], change: Callable[[Column], Column]) -> Column:
+    """Change as many of a value's first groups as are valid together, or give null. More may be just what followed.
+
+    Both functions get those groups without their separators.
+    """
+    groups = F.split(value, "[ -]")
+    beginnings = F.transform(groups, lambda _, last: F.array_join(F.slice(groups, 1, last + 1), ""))
+
+    def changed(valid: Column) -> Column:
+        whole = F.concat(change(valid), F.substr(F.array_join(groups, ""), F.length(valid) + 1))
+        return F.when(valid.isNotNull(), _refilled(value, r"\w", _matches(whole, r"\w")))
+
+    return bound(F.try_element_at(F.filter(beginnings, lambda part: is_valid(part)), F.lit(-1)), changed)
+
+
 def _card(value: Column, key: Column) -> Column:
-    """The first digit and the Luhn remainder stay. So a valid number stays valid, and a mistyped one is hidden too."""
+    """A number of a card network that passes Luhn's test. The first digit stays, and the pseudonym passes too."""
+
+    def is_valid(number: Column) -> Column:
+        return number.rlike(r"^[2-6]\d{12,18}$") & (_luhn_sum(_matches(number, DIGIT).cast("array<int>")) % 10 == 0)
 
     def change(digits: Column) -> Column:
         def completed(body: Column) -> Column:
-            return F.array_append(body, F.pmod(_luhn_sum(digits) - _luhn_sum(F.array_append(body, 0)), 10))
+            return F.array_append(body, F.pmod(-_luhn_sum(F.array_append(body, 0)), 10))
 
         return bound(_permuted_after(F.slice(digits, 1, F.size(digits) - 1), 1, key), completed)
 
-    return _with_numbers(value, DIGIT, change)
+    return _longest_valid(value, is_valid, lambda number: _with_numbers(number, DIGIT, change))
 
 
 def _iban_remainder(value: Column) -> Column:
@@ -134,13 +185,14 @@ def _iban_remainder(value: Column) -> Column:
 
 
 def _iban(value: Column, key: Column) -> Column:
-    """The letters and the remainder modulo 97 stay."""
+    """An account number that leaves 1 modulo 97. The country stays, and the pseudonym leaves 1 too."""
 
-    def completed(draft: Column) -> Column:
-        check = F.substring(value, 3, 2).cast("int") + _iban_remainder(value) - _iban_remainder(draft)
-        return F.overlay(draft, F.format_string("%02d", F.pmod(check - 2, 97) + 2), 3)
+    def change(iban: Column) -> Column:
+        account = _characters((string.digits, string.ascii_lowercase), F.substr(iban, F.lit(5)), key)
+        draft = F.concat(F.left(iban, F.lit(2)), F.lit("00"), account)
+        return bound(draft, lambda new: F.overlay(new, F.format_string("%02d", 98 - _iban_remainder(new)), 3))
 
-    return bound(_with_numbers(value, DIGIT, lambda digits: _permuted_after(digits, 2, key)), completed)
+    return _longest_valid(value, lambda iban: (F.length(iban) >= 15) & (_iban_remainder(iban) == 1), change)
 
 
 def _north_american_phone(value: Column, key: Column) -> Column:
@@ -166,15 +218,49 @@ def _ip_address(value: Column, key: Column) -> Column:
     return _with_numbers(value, f"{DIGIT}+", lambda octets: permute(octets, F.lit([256] * 4), key))
 
 
-def _date(layout: str, value: Column, key: Column) -> Column:
-    high, low = DAY_RADICES
+def _moved_day(day: Column, key: Column) -> Column:
+    era_start = (F.floor((F.year(day) + 100) / 200) * 200 - 100).cast("int")
+    first = F.make_date(F.greatest(era_start, F.lit(0)), F.lit(1), F.lit(1))
+    n_days = F.datediff(F.make_date(F.least(era_start + 199, F.lit(9999)), F.lit(12), F.lit(31)), first) + 1
+    factors = F.map_from_arrays(F.lit(list(ERA_FACTORS)), F.lit(list(ERA_FACTORS.values())))
+
+    def moved(factor: Column) -> Column:
+        number, radices = F.datediff(day, first), F.array(F.floor(n_days / factor), factor)
+        symbols = permute(F.array(F.floor(number / factor), number % factor), radices, key)
+        return F.date_add(first, bound(symbols, lambda new: new[0] * factor + new[1]))
+
+    return bound(factors[n_days], moved)
+
+
+def _date(value: Column, key: Column) -> Column:
+    """With slashes the month is taken to come first, and otherwise the day, unless that is impossible."""
+    field = r"\d+|[A-Za-z]+"
+
+    def of_fields(fields: Column) -> Column:
+        first, second = (fields[place].try_cast("int") for place in range(2))
+        month_leads = first.isNull() | F.when(value.contains("/"), first <= 12).otherwise(second > 12)
+        order = F.when(F.length(fields[0]) == 4, F.when(first.isNull(), "mdy").otherwise("ymd"))
+        return bound(order.when(month_leads, "mdy").otherwise("dmy"), partial(rewritten, fields))
+
+    def rewritten(fields: Column, order: Column) -> Column:
+        year, month, day = (F.element_at(fields, F.locate(unit, order)) for unit in "ymd")
+        by_name = F.array_position(F.lit([name[:3] for name in MONTHS]), F.left(month, F.lit(3)))
+        old = F.concat_ws("-", year, F.coalesce(month.try_cast("int"), by_name), day).try_cast("date")
+
+        def written(new: Column, own: Column, place: Column) -> Column:
+            unit = F.substr(order, place + 1, F.lit(1))
+            number = F.when(unit == "y", F.year(new)).when(unit == "m", F.month(new)).otherwise(F.day(new))
+            name = F.left(F.element_at(F.lit(MONTHS), number), F.when(own.isin(MONTHS), 9).otherwise(3))
+            is_padded = (unit == "y") | own.startswith("0") | ~value.rlike(r"[a-z]|\b\d\b")
+            digits = F.when(is_padded, F.lpad(number.cast("string"), F.length(own), "0"))
+            return F.when(own.rlike("[a-z]"), name).otherwise(digits.otherwise(number.cast("string")))
+
+        def refilled(new: Column) -> Column:
+            return _refilled(value, field, F.transform(fields, lambda own, place: written(new, own, place)))
 
-    def moved(day: Column) -> Column:
-        symbols = permute(F.array(F.floor(day / low), day % low), F.lit([high, low]), key)
-        new_day = F.date_add(F.lit(FIRST_DAY), bound(symbols, lambda new: new[0] * low + new[1]))
-        return F.when(day.between(0, high * low - 1), F.date_format(new_day, layout))
+        return bound(old, lambda valid: F.when(valid.isNotNull(), bound(_moved_day(valid, key), refilled)))
 
-    return bound(F.datediff(F.try_to_date(value, layout), F.lit(FIRST_DAY)), moved)
+    return bound(_matches(value, field), of_fields)
 
 
 def _characters(alphabets: tuple[str, ...], value: Column, key: Column) -> Column:
@@ -203,15 +289,12 @@ def _email(value: Column, key: Column) -> Column:
 
 # Where several patterns fit, the first counts.
 KINDS = (
-    Kind("email", r"[\p{L}\p{N}][\p{L}\p{N}._%+-]{0,63}+@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++){1,8}", _email),
-    Kind("iban", r"[A-Z]{2}\d\d(?: ?[A-Z\d]{4})(?: ?\d{4}){2,6}(?: ?\d{1,3})?", _iban),
-    Kind("card", r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5}", _card, r"(?<!\d\.)"),
+    Kind("email", rf"{NAME_PART}++@[\p{{L}}\p{{N}}-]++(?:\.[\p{{L}}\p{{N}}-]++)++", _email, f"(?<!{NAME_PART})"),
+    Kind("iban", rf"[A-Z]{{2}}\d\d(?: ?[A-Z\d]{{4}}){{2,7}}(?: ?[A-Z\d]{{1,3}})?(?!{GOES_ON})", _iban),
+    Kind("card", "|".join(CARDS), _card, r"(?<!\d\.)"),
     Kind("ip", rf"{OCTET}(?:\.{OCTET}){{3}}", _ip_address, r"(?<!\d\.)", r"(?!\.?\d)"),
     Kind("ssn", r"(?!000|666)[0-8]\d\d-(?!00)\d\d-(?!0000)\d{4}", _social_security_number),
-    Kind("date", r"\d{4}-\d\d-\d\d", partial(_date, "yyyy-MM-dd"), after=r"(?!\d)"),
-    Kind("date", r"\d\d/\d\d/\d{4}", partial(_date, "MM/dd/yyyy")),
-    Kind("date", r"\d\d\.\d\d\.\d{4}", partial(_date, "dd.MM.yyyy")),
-    Kind("date", rf"{MONTH} \d\d?, \d{{4}}", partial(_date, "MMMM d, yyyy")),
+    Kind("date", "|".join(DATES), _date, r"(?<!\d\.)", r"(?!\.?\d)"),
     Kind("phone", r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+1\d{10}", _north_american_phone),
     Kind("phone", r"\+[2-9](?:[ .()-]{0,2}\d){7,14}", _international_phone),
 )

@@ -30,7 +30,7 @@ COLUMNS = {
     "pseudonymised_documents": "doc_id:bigint,text:string,n_pseudonyms:int",
     "sequence_packing": "doc_id:bigint,piece:int,start:bigint,length:bigint,ids_crc32:bigint,"
     "sequence_id:bigint,offset:bigint",
-    "licenses": "doc_id:bigint,path:string,license:string,cosine:double,inherited_from:bigint",
+    "licenses": "doc_id:bigint,path:string,license:string,cosine:double,inherited_from:bigint,mentioned:string",
 }
 
 
@@ -69,3 +69,8 @@ def test_the_command_line_stores_the_result_and_the_tokens(spark, runs, sample_r
     result = OutputFolder(spark, str(tmp_path)).read_table("results/token_store_export").collect()
     assert sorted(result) == sorted(runs["token_store_export"][1])
     assert TokenStore(spark, str(tmp_path / "tokens")).index().count() == len(result)
+
+
+def test_the_command_line_makes_no_pseudonyms_without_a_key(spark, tmp_path):
+    with pytest.raises(SystemExit):
+        main(["pseudonymised_documents", "--input", str(tmp_path), "--output", str(tmp_path)])

@@ -1,6 +1,7 @@
 """Licence matches against dense TF-IDF, and inheritance on a made-up tree of files."""
 
 import math
+import random
 import re
 import textwrap
 from collections import Counter
@@ -12,7 +13,7 @@ from starcast.llm import license_templates as wordings
 from starcast.llm.license_templates import RESERVED, TEMPLATES
 from starcast.llm.licenses import scan_licenses
 from starcast.runtime import local_table
-from tests.llm.conftest import prose
+from tests.llm.conftest import by_the_rules, prose
 from tests.support.comparing import rows
 
 OWNER = "Copyright (c) 2020 Made Up. All rights reserved."
@@ -83,10 +84,44 @@ def test_cosines_equal_those_of_dense_vectors(files):
     ]
     listed = [(number, "a.txt", text) for number, text in enumerate(notices)]
     scanned = rows(scan_licenses(files(listed), TEMPLATES, 0.1))
-    for (_, _, name, cosine, _), own in zip(scanned, map(vector, notices), strict=True):
+    for (_, _, name, cosine, *_), own in zip(scanned, map(vector, notices), strict=True):
         scores = [(sum(own.get(term, 0) * w for term, w in vector(text).items()), other) for other, text in TEMPLATES]
         assert (pytest.approx(cosine), name) == max(scores)
 
 
+def test_a_licence_file_beats_reservations_and_mentions_and_a_denial_grants_nothing(files):
+    bundled = f"{prose(3, 300)}. We bundle a parser. It is licensed under the MIT License. {prose(4, 50)}"
+    tree = {
+        (1, "a/LICENSE", MIT_FILE): ("MIT", None, None),
+        (2, "a/main.py", f"# {OWNER}\nimport os\n"): ("MIT", 1, None),
+        (3, "b/COPYING", "SPDX-License-Identifier: GPL-2.0"): ("GPL-2.0", None, None),
+        (4, "b/guide.md", bundled): ("GPL-2.0", 3, "MIT"),
+        (5, "c/guide.md", bundled): ("MIT", None, "MIT"),
+        (6, "c/note.txt", "This is not licensed under the MIT License."): (None, None, None),
+    }
+    scanned = scan_licenses(files(tree)).select("doc_id", "license", "inherited_from", "mentioned")
+    assert rows(scanned) == [(file[0], *verdict) for file, verdict in tree.items()]
+
+
+def test_inheritance_in_a_random_tree_equals_walking_up_from_each_file(files):
+    draw, notices = random.Random(6), {"MIT": MIT_FILE, "BSD-3-Clause": BSD_FILE, None: "Ask us for permission."}
+    folders = sorted({("top", *draw.choices("abc", k=draw.randint(1, 5))) for _ in range(200)})
+    declared = {folder: (1000 + n, draw.choice(list(notices))) for n, folder in enumerate(draw.sample(folders, 25))}
+    listed = [(number, "/".join([*folder, "LICENSE"]), notices[name]) for folder, (number, name) in declared.items()]
+    expected = []
+    for number, folder in enumerate(folders):
+        listed.append((number, "/".join([*folder, "a.c"]), "int a;"))
+        above = [declared[folder[:depth]] for depth in range(len(folder) + 1) if folder[:depth] in declared]
+        expected.append((number, *(above or [(None, None)])[-1]))
+    scanned = scan_licenses(files(listed)).where("doc_id < 1000")
+    assert rows(scanned.select("doc_id", "inherited_from", "license")) == expected
+
+
+def test_odd_rows_inherit_like_any_others(files, odd_rows):
+    listed = [(1, "LICENSE", MIT_FILE), *((doc_id, "a/b.txt", text) for doc_id, text in odd_rows)]
+    expected = [(doc_id, "MIT") for doc_id in sorted([1, *by_the_rules(odd_rows)])]
+    assert rows(scan_licenses(files(listed)).select("doc_id", "license")) == expected
+
+
 def test_no_files(files):
     assert scan_licenses(files([])).isEmpty()
