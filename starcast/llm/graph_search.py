@@ -24,11 +24,15 @@ REQUEST_SCHEMA = "block bigint, search bigint, radius double, vector array<doubl
 log = logging.getLogger(__name__)
 
 
+class RecallNotReached(ArithmeticError):
+    """The graph has too few links for the recall that was asked for."""
+
+
 def search_graph(graph: NeighbourGraph, searches: DataFrame, k: int, width: int, min_recall: float) -> DataFrame:
     """Add to each ``search`` id and its ``vector`` a ``beam`` of (distance, node), nearest first.
 
     The recall of the ``k`` nearest is measured against brute force for up to ``RECALL_PROBES`` searches. While it is
-    below ``min_recall`` and still rising, all searches go on with a beam of twice the ``width``.
+    below ``min_recall``, all searches go on with a beam of twice the ``width``. It is an error if that does not help.
     """
     blocks = stored(_packed_blocks(graph))
     probes = searches.orderBy(F.xxhash64("search")).limit(RECALL_PROBES)
@@ -45,8 +49,7 @@ def search_graph(graph: NeighbourGraph, searches: DataFrame, k: int, width: int,
         if recall is None or recall >= min_recall:
             return state
         if recall <= best_recall:
-            log.warning("A wider beam does not raise the recall above %.3f; build the graph with more links.", recall)
-            return state
+            raise RecallNotReached(f"A wider beam does not raise the recall above {recall:.3f} in this graph.")
         width, best_recall = 2 * width, recall
 
 

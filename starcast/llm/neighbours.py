@@ -4,13 +4,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starcast.llm.corpus import one_row_per_id
-from starcast.llm.graph_search import search_graph
-from starcast.llm.nn_descent import build_graph
+from starcast.llm.graph_search import RecallNotReached, search_graph
+from starcast.llm.nn_descent import NeighbourGraph, build_graph
 from starcast.operators.joins import salted_join
 from starcast.runtime import stored
 
 # Distances this close are measured again before either is preferred.
 ROUNDING = 1e-9
+MOST_LINKS = 256
 
 
 def nearest_neighbours(
@@ -22,17 +23,19 @@ def nearest_neighbours(
     in double precision, and ties go to the smaller id. Rows without an id take no part, nor do vectors that are null,
     zero, or hold a null or non-finite value. Of rows that share an id, the greatest vector counts. Shorter vectors are
     padded with zeros. Equal vectors are one node of the graph and are searched for once.
+
+    No result falls short of ``min_recall`` on the queries that it is measured on. If need be, the graph is built again
+    with twice the ``degree``, and beyond ``MOST_LINKS`` the search raises ``RecallNotReached``.
     """
     rows = _usable(embeddings)
     place = F.row_number().over(Window.partitionBy("vector").orderBy("vec_id"))
     # No query can have more than k + 1 copies of a vector among itself and its k nearest.
     first_copies = rows.withColumn("place", place).where(F.col("place") <= k + 1)
     distinct = stored(first_copies.groupBy("vector").agg(F.collect_list("vec_id").alias("ids")))
-    graph = build_graph(distinct, max(degree, k))
 
     queries = rows.where(is_query).withColumnRenamed("vec_id", "query_id")
     searches = stored(queries.groupBy("vector").agg(F.min("query_id").alias("search")))
-    beams = search_graph(graph, searches, k + 1, max(beam, k + 1), min_recall)
+    graph, beams = _searched(distinct, searches, k + 1, max(degree, k), max(beam, k + 1), min_recall)
     reach = F.coalesce(F.get("beam.distance", k) * (1 + ROUNDING), F.lit(float("inf")))
     finalists = beams.select("search", F.col("vector").alias("wanted"), reach.alias("reach"), F.inline("beam"))
     found = salted_join(finalists.where(F.col("distance") <= F.col("reach")), graph.points, ["node"], "inner")
@@ -44,6 +47,18 @@ def nearest_neighbours(
     return answers.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
+def _searched(
+    distinct: DataFrame, searches: DataFrame, k: int, degree: int, beam: int, min_recall: float
+) -> tuple[NeighbourGraph, DataFrame]:
+    graph = build_graph(distinct, degree)
+    try:
+        return graph, search_graph(graph, searches, k, beam, min_recall)
+    except RecallNotReached:
+        if 2 * degree > MOST_LINKS:
+            raise
+    return _searched(distinct, searches, k, 2 * degree, beam, min_recall)
+
+
 def _usable(embeddings: DataFrame) -> DataFrame:
     rows = embeddings.select(F.col("vec_id").cast("bigint"), F.col("embedding").alias("vector"))
     is_finite = F.forall("vector", lambda value: F.abs(value) < float("inf"))
