@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from starcast.llm.corpus import texts_of
 from starcast.llm.positive_unlabelled import fit_positive_unlabelled
+from starcast.llm.spellings import familiar_spellings
 from starcast.llm.text_statistics import N_FEATURES, style_features
-from starcast.runtime import cached, stored
+from starcast.operators.joins import broadcast_if_small
+from starcast.runtime import cached, shared_value, stored
 
 log = logging.getLogger(__name__)
 
@@ -18,10 +20,13 @@ def score_quality(docs: DataFrame, trusted: DataFrame, prior: float | None = Non
 
     Only the text enters a score, and a null text is scored as an empty one. Null, repeated and unknown ids in
     ``trusted`` change nothing. ``prior`` is the share of good documents; it is estimated unless given. If no document
-    is trusted, nothing speaks against any, and all score 1.
+    is trusted, nothing speaks against any, and all score 1. A very long text is measured whole, by one task.
     """
-    marks = trusted.select("doc_id", F.lit(True).alias("trusted")).distinct()
-    rows = stored(style_features(texts_of(docs)).join(marks, "doc_id", "left").fillna({"trusted": False}))
+    marks = stored(trusted.select("doc_id", F.lit(True).alias("trusted")).distinct())
+    texts = texts_of(docs)
+    known = familiar_spellings(texts.join(broadcast_if_small(marks), "doc_id", "left_semi"))
+    with shared_value(docs.sparkSession, known) as familiar:
+        rows = stored(style_features(texts, familiar).join(marks, "doc_id", "left").fillna({"trusted": False}))
     with cached(rows):
         model = fit_positive_unlabelled(rows, N_FEATURES, prior)
     if model is None:

@@ -1,14 +1,16 @@
-"""Measures of a text's style that tell prose from menus, shouting, symbol noise and loops, in any language."""
+"""Measures of a text's style that tell prose from menus, shouting, gibberish and loops, in any language."""
 
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
 from starcast.llm.corpus import text_chunks
 from starcast.llm.hashing import rolling_hashes
+from starcast.llm.spellings import STRANGENESS, split_words, strange_words, with_half
 
 # Kinds of word whose share of a text is measured, as RE2 patterns.
 WORD_KINDS = {
@@ -22,30 +24,33 @@ WORD_KINDS = {
 REPETITIONS = ("same as the word before", "repeat of the commonest word", "repeated trigram")
 # Each share also counts in a form that levels off here, so a text that is only partly junk stands out too.
 SATURATION = 0.25
-N_FEATURES = 2 * (len(WORD_KINDS) + len(REPETITIONS)) + 1
+N_FEATURES = 2 * (len(WORD_KINDS) + len(STRANGENESS) + len(REPETITIONS)) + 2
 
 
-def style_features(texts: DataFrame) -> DataFrame:
-    """``doc_id`` and ``features``: ``N_FEATURES`` numbers from 0 to 1 for each whole text. The last marks no words."""
+def style_features(texts: DataFrame, familiar: Broadcast) -> DataFrame:
+    """``doc_id`` and ``features``: ``N_FEATURES`` numbers from 0 to 1 for each whole text.
+
+    ``familiar`` holds what ``familiar_spellings`` gives. The last two features fall with the length and mark no words.
+    """
 
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):
-            yield pa.record_batch({"doc_id": chunk["doc_id"], "features": list(_features(chunk["text"]))})
+            features = _features(chunk["text"], chunk["half"].to_numpy(), familiar.value)
+            yield pa.record_batch({"doc_id": chunk["doc_id"], "features": list(features)})
 
-    return texts.mapInArrow(of_batches, "doc_id bigint, features array<float>")
+    return with_half(texts).mapInArrow(of_batches, "doc_id bigint, features array<float>")
 
 
-def _features(texts: pa.Array) -> np.ndarray:
-    split = pc.utf8_split_whitespace(texts)
-    is_word = pc.not_equal(split.flatten(), "")
-    words = split.flatten().filter(is_word).dictionary_encode()
-    rows, codes = pc.list_parent_indices(split).filter(is_word).to_numpy(), words.indices.to_numpy()
+def _features(texts: pa.Array, halves: np.ndarray, familiar: np.ndarray) -> np.ndarray:
+    words, rows, codes = split_words(texts)
     n_words = np.bincount(rows, minlength=len(texts))
-    of_kind = (np.asarray(pc.match_substring_regex(words.dictionary, pattern)) for pattern in WORD_KINDS.values())
-    kind_counts = [np.bincount(rows[is_kind[codes]], minlength=len(texts)) for is_kind in of_kind]
+    of_kind = [np.asarray(pc.match_substring_regex(words, pattern))[codes] for pattern in WORD_KINDS.values()]
+    of_kind += [is_strange[1 - halves[rows], codes] for is_strange in strange_words(words, familiar)]
+    kind_counts = [np.bincount(rows[is_kind], minlength=len(texts)) for is_kind in of_kind]
     repetitions = [_repetitions(text) for text in np.split(codes.astype(np.uint64), n_words.cumsum()[:-1])]
     shares = np.column_stack([*kind_counts, repetitions]) / np.maximum(n_words, 1)[:, None]
-    return np.column_stack([shares, np.minimum(shares / SATURATION, 1), n_words == 0]).astype(np.float32)
+    lengths = (1 + n_words) ** -0.5, n_words == 0
+    return np.column_stack([shares, np.minimum(shares / SATURATION, 1), *lengths]).astype(np.float32)
 
 
 def _repetitions(codes: np.ndarray) -> tuple[int, int, int]:

@@ -7,7 +7,7 @@ import pytest
 import corpus_pipeline
 from starcast.llm.corpus import read_table
 from starcast.runtime import stored
-from tests.llm.conftest import prose
+from tests.llm.conftest import CLASHING, prose
 
 TEXT, NUMBER = pa.string(), pa.int64()
 FOOTER = "Subscribe to our made-up newsletter today"
@@ -49,6 +49,20 @@ def test_every_stage_takes_effect(spark, tmp_path):
     assert sorted(row.doc_id for row in pieces) == [*CLEAN] and max(row.offset + row.length for row in pieces) <= 2048
 
 
+def test_odd_rows_very_long_texts_and_clashing_columns_pass_every_stage(spark, tmp_path, documents, odd_rows):
+    emptied = [(doc_id, FOOTER) for doc_id in range(2000, 2010)]
+    folder, docs = write_folder(tmp_path, []), documents(odd_rows + emptied)
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stored(stage(spark, docs, folder))
+        assert docs.columns == ["doc_id", "text", *CLASHING]
+    kept = {row.doc_id: row for row in docs.collect()}
+    assert sorted(kept) == [-(2**63), 1001, *range(1004, 1010), 2000]
+    assert all(row[name] == name for row in kept.values() for name in CLASHING[1:])
+    assert kept[1006].text == dict(odd_rows)[1006]
+    pieces = corpus_pipeline.pack_sequences(spark, docs, folder).collect()
+    assert {row.doc_id for row in pieces} == set(kept) and sum(row.doc_id == 1006 for row in pieces) > 10
+
+
 @pytest.mark.parametrize(("corpus", "survivors"), [([], []), ([(1, None), (2, ""), (None, None)], [1])])
 def test_a_run_on_next_to_nothing(spark, tmp_path, corpus, survivors):
     assert [row.doc_id for row in corpus_pipeline.run(spark, write_folder(tmp_path, corpus)).collect()] == survivors

@@ -1,5 +1,7 @@
 """The risk minimiser on known mixtures, and the classifier by held-out accuracy."""
 
+import random
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -61,6 +63,17 @@ def test_odd_rows_get_one_score_each_and_junk_at_the_end_of_a_text_counts(spark,
     assert max(scores[n] for n in range(150, 201)) < 0.5 and min(scores[n] for n in range(150)) > 0.7
 
 
+def test_gibberish_is_told_from_prose_by_its_spelling_alone(spark, documents):
+    def gibberish(seed: int) -> str:
+        draw = random.Random(seed)
+        return " ".join("".join(draw.choices("bcdfghjklmnpqrstvwxz", k=draw.randint(2, 9))) for _ in range(80))
+
+    # No two of these made-up texts share their words, so each is new to the model.
+    corpus = [(n, prose(n, 80) if n < 200 else gibberish(n)) for n in range(240)]
+    scores = dict(score_quality(documents(corpus), spark.range(100).toDF("doc_id")).collect())
+    assert max(scores[n] for n in range(200, 240)) < 0.5 and min(scores[n] for n in range(200)) > 0.7
+
+
 @pytest.mark.parametrize("corpus", [[], [(1, "text"), (2, None)]])
 def test_without_trusted_documents_all_pass(documents, corpus):
     assert dict(score_quality(documents(corpus), documents([])).collect()) == {doc_id: 1.0 for doc_id, _ in corpus}
