@@ -1,7 +1,9 @@
 """From raw documents to packed training sequences: filter, clean, deduplicate, decontaminate and pack.
 
 Each stage takes the session, what the stage before it kept, and the folder of tables. All but the last return
-documents.
+documents, with any further columns carried along whatever their names. In every stage a row without an id goes, rows
+that share an id are one document with the greatest of their texts, and an empty table gives an empty result. A very
+long text is read whole, by one task.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,29 +21,40 @@ from starcast.runtime import stored
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality classifier rejects."""
+    """Drop the documents that the quality classifier rejects.
+
+    A score of exactly ``MIN_QUALITY`` passes. A null text is scored as an empty one, and stays null.
+    """
     scores = score_quality(docs, trusted_documents(spark, sf_dir))
     return _without(docs, scores.where(F.col("score") < MIN_QUALITY))
 
 
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the lines whose template recurs across documents, and count the characters anew."""
+    """Drop the lines whose template recurs across documents, and count the characters anew.
+
+    The smallest id keeps its lines. No document goes here: a null text stays null, and one that loses all its lines
+    becomes blank. The next stage takes all blank documents for copies, so at most one of them is packed.
+    """
     cleaned = remove_recurring_lines(docs).withColumn("n_chars", F.length("text").cast("bigint"))
     return cleaned.drop(*set(cleaned.columns) - set(docs.columns))
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each SimHash group, keep the document with the smallest id."""
+    """Of each SimHash group, keep the document with the smallest id. Null and blank texts are copies of each other."""
     return _without(docs, simhash_groups(docs).where(F.col("doc_id") != F.col("component_id")))
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a benchmark item."""
+    """Drop the documents that hold a benchmark item. Null and empty texts hold none, and stay."""
     return _without(docs, benchmark_overlaps(docs, read_table(spark, sf_dir, "benchmark")))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The token ids of every piece of every document, with the piece's sequence and its offset there."""
+    """The token ids of every piece of every document, with the piece's sequence and its offset there.
+
+    A null or empty text is just the end token, and a long one is cut into pieces. Pieces of equal length take their
+    slots in a fixed order. Further columns are not carried.
+    """
     pieces = cut_into_pieces(docs, TextEncoder(tokenizer_file(PACKING_TOKENIZER)), SEQUENCE_TOKENS)
     return pack_pieces(stored(pieces), SEQUENCE_TOKENS).select(
         "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset", "ids"
