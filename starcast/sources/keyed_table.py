@@ -8,12 +8,15 @@ from pyspark.sql import functions as F
 
 from starcast.operators.layout import estimated_bytes
 from starcast.runtime import stored
-from starcast.sources.outputs import OutputFolder
+from starcast.sources.outputs import DELTA, OutputFolder, replaced_by
 
 BUCKET = "key_bucket"
 BUCKET_BYTES = 64 << 20
 FEWEST_BUCKETS = 4
 BEFORE_FIRST_BATCH = -1
+IS_DELTA = DELTA.split("=")[0]
+# Deltas are folded into the buckets once they have this share of the buckets' bytes.
+DELTA_SHARE = 1 / 8
 
 # Reduces rows to one per key, given the rows and the key columns.
 Combine = Callable[[DataFrame, Sequence[str]], DataFrame]
@@ -31,9 +34,10 @@ def last_by(*precedence: str) -> Combine:
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """Rows lie in buckets by the hash of their key. A batch writes a new version of just the buckets that it touches.
+    """Rows lie in buckets by the hash of their key, with a few deltas on top, so a batch writes about its own size.
 
-    The version's manifest names the batch and the buckets that are carried over. So a stopped merge is never read, a
+    A small batch becomes a delta. A large one rewrites the buckets that it and the deltas touch. Either way, the new
+    version's manifest names the batch and the parts that are carried over. So a stopped merge is never read, a
     replayed batch is skipped, and ``OutputFolder.read_table`` always gives the current rows. A stored row and the
     changes to its key are reduced by ``combine``. Without one, a batch must have one row per key, which replaces it.
     """
@@ -46,7 +50,8 @@ class KeyedTable:
     def start_from(self, rows: DataFrame) -> None:
         """Create the table, unless it exists."""
         if not self.outputs.has(self.name):
-            self._publish(self._combined(rows), _bucket_count(rows), BEFORE_FIRST_BATCH, [])
+            n_buckets = _bucket_count(estimated_bytes(rows))
+            self._publish(self._dealt(self._combined(rows), n_buckets), n_buckets, BEFORE_FIRST_BATCH, [])
 
     def current(self) -> DataFrame:
         return self.outputs.read_table(self.name)
@@ -57,16 +62,35 @@ class KeyedTable:
         changes, manifest = stored(changes), self.outputs.manifest(self.name)
         if batch_id <= manifest["last_batch"]:
             return
-        n_buckets = max(manifest["n_buckets"], _bucket_count(self.current().unionByName(changes)))
-        parts, carried = self.outputs.parts(self.name), []
-        if n_buckets == manifest["n_buckets"]:
-            touched = {f"{BUCKET}={row[0]}" for row in changes.select(self._bucket(n_buckets)).distinct().collect()}
-            carried = [part for part in parts if part.split("/")[-1] not in touched]
-        old = self.outputs.read_table(self.name, sorted(set(parts) - set(carried)))
-        same_key = [old[key].eqNullSafe(changes[key]) for key in self.keys]
-        rivals = old.join(changes, same_key, "left_semi").unionByName(changes) if self.combine else changes
-        merged = old.join(changes, same_key, "left_anti").unionByName(self._combined(rivals))
-        self._publish(merged, n_buckets, batch_id, carried)
+        parts, n_buckets = self.outputs.parts(self.name), manifest["n_buckets"]
+        deltas, buckets = ([part for part in parts if part.endswith(DELTA) == wanted] for wanted in (True, False))
+        if self.combine:
+            old = self._read(self._touched(buckets, changes, n_buckets) + deltas)
+            rivals = old.join(changes, [old[key].eqNullSafe(changes[key]) for key in self.keys], "left_semi")
+            changes = stored(self._combined(rivals.unionByName(changes)))
+        sizes = [estimated_bytes(changes), *(self._bytes([delta]) for delta in reversed(deltas))]
+        bucket_bytes = self._bytes(buckets)
+        if sum(sizes) <= DELTA_SHARE * bucket_bytes:
+            # A delta takes in the last ones while they are at most twice its size, so that there are only a few.
+            n_kept = len(sizes) - next((n for n in range(1, len(sizes)) if sizes[n] > 2 * sum(sizes[:n])), len(sizes))
+            delta = replaced_by(self._read(deltas[n_kept:]), changes, self.keys).hint("rebalance")
+            self._publish(delta.withColumn(IS_DELTA, F.lit(True)), n_buckets, batch_id, buckets + deltas[:n_kept])
+            return
+        changes, needed = replaced_by(self._read(deltas), changes, self.keys), _bucket_count(bucket_bytes + sum(sizes))
+        rewritten = buckets if needed > n_buckets else self._touched(buckets, changes, n_buckets)
+        merged, n_buckets = replaced_by(self._read(rewritten), changes, self.keys), max(needed, n_buckets)
+        self._publish(self._dealt(merged, n_buckets), n_buckets, batch_id, sorted(set(buckets) - set(rewritten)))
+
+    def _read(self, parts: Sequence[str]) -> DataFrame:
+        return self.outputs.read_table(self.name, parts)
+
+    def _bytes(self, parts: Sequence[str]) -> int:
+        paths = [f"{self.outputs.root}/{self.name}/{part}" for part in parts]
+        return estimated_bytes(self.outputs.spark.read.schema("unread int").parquet(*paths)) if paths else 0
+
+    def _touched(self, buckets: Sequence[str], changes: DataFrame, n_buckets: int) -> list[str]:
+        names = {f"{BUCKET}={row[0]}" for row in changes.select(self._bucket(n_buckets)).distinct().collect()}
+        return [part for part in buckets if part.split("/")[-1] in names]
 
     def _bucket(self, n_buckets: int) -> Column:
         return F.pmod(F.xxhash64(*self.keys), F.lit(n_buckets)).cast("int")
@@ -74,11 +98,15 @@ class KeyedTable:
     def _combined(self, rows: DataFrame) -> DataFrame:
         return self.combine(rows, self.keys).select(*rows.columns) if self.combine else rows
 
+    def _dealt(self, rows: DataFrame, n_buckets: int) -> DataFrame:
+        return rows.withColumn(BUCKET, self._bucket(n_buckets)).repartitionById(n_buckets, BUCKET)
+
     def _publish(self, rows: DataFrame, n_buckets: int, batch_id: int, carried: list[str]) -> None:
-        dealt = rows.withColumn(BUCKET, self._bucket(n_buckets)).repartitionById(n_buckets, BUCKET)
-        self.outputs.write_table(self.name, dealt, [BUCKET], carried=carried, last_batch=batch_id, n_buckets=n_buckets)
+        """The last column names the parts."""
+        facts = {"keys": list(self.keys), "last_batch": batch_id, "n_buckets": n_buckets}
+        self.outputs.write_table(self.name, rows, rows.columns[-1:], carried=carried, **facts)
 
 
-def _bucket_count(files: DataFrame) -> int:
+def _bucket_count(n_bytes: int) -> int:
     """A power of two, so that a growing table is dealt anew only when it has doubled."""
-    return max(FEWEST_BUCKETS, 1 << (estimated_bytes(files) // BUCKET_BYTES).bit_length())
+    return max(FEWEST_BUCKETS, 1 << (n_bytes // BUCKET_BYTES).bit_length())

@@ -22,6 +22,7 @@ from starcast.sources.files import Location
 MANIFEST = "_manifest.json"
 POINTER = "CURRENT"
 REPORT_FILE = "report.json"
+DELTA = "is_delta=true"
 
 log = logging.getLogger(__name__)
 
@@ -66,10 +67,17 @@ class OutputFolder:
         return [*manifest["carried"], *(f"{folder.name}/{entry}" for entry in folder.names() if "=" in entry)]
 
     def read_table(self, name: str, parts: Sequence[str] | None = None) -> DataFrame:
-        """The newest complete version, or some of its ``parts``."""
-        paths = [f"{self.root}/{name}/{part}" for part in (self.parts(name) if parts is None else parts)]
-        schema = StructType.fromJson(self.manifest(name)["schema"])
-        return self.spark.read.schema(schema).parquet(*paths) if paths else local_table(self.spark, [], schema.toDDL())
+        """The newest complete version, or some of its ``parts``.
+
+        The rows of a ``DELTA`` part replace those of the parts before it that have the same ``keys``, a further fact.
+        """
+        manifest, parts = self.manifest(name), self.parts(name) if parts is None else parts
+        schema, paths = StructType.fromJson(manifest["schema"]), [f"{self.root}/{name}/{part}" for part in parts]
+        reader, plain = self.spark.read.schema(schema), [path for path in paths if not path.endswith(DELTA)]
+        rows = reader.parquet(*plain) if plain else local_table(self.spark, [], schema.toDDL())
+        for path in (path for path in paths if path.endswith(DELTA)):
+            rows = replaced_by(rows, reader.parquet(path), manifest["keys"])
+        return rows
 
     def write_folder(self, name: str, write: Callable[["OutputFolder"], None], **facts: Any) -> None:
         """Store several outputs that belong together as one version, with ``facts`` in its manifest."""
@@ -110,6 +118,11 @@ class OutputFolder:
         return folder
 
 
+def replaced_by(rows: DataFrame, newer: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The newer rows, and those others whose key, null or not, they do not have."""
+    return rows.join(newer, [rows[key].eqNullSafe(newer[key]) for key in keys], "left_anti").unionByName(newer)
+
+
 def _with_nulls(value: Any) -> Any:
     """The value with None for every NaN or infinity, which JSON cannot hold."""
     if isinstance(value, dict):

@@ -1,9 +1,11 @@
 """Output folders, keyed tables, the metrics log, and the use of shared storage."""
 
 import math
+from collections import Counter
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -85,6 +87,25 @@ def test_a_batch_rewrites_only_its_buckets_until_the_table_outgrows_them(spark,
     assert rows(table.current()) == [(0, 1), *[(key, 0) for key in range(1, 100)], (100, 2)]
 
 
+def test_small_batches_write_about_their_own_size_until_their_deltas_are_folded_in(spark, outputs, tmp_path):
+    def added(parts, keys):
+        return parts.groupBy(*keys).agg(F.sum("total").alias("total"))
+
+    def stored_rows() -> int:
+        return sum(pq.read_metadata(file).num_rows for file in tmp_path.rglob("*.parquet"))
+
+    table, expected = KeyedTable(outputs, "things", ["id"], added), Counter(range(50_000))
+    table.start_from(stored(spark.range(50_000).withColumn("total", F.lit(1).cast("bigint"))))
+    batches = [[None, *range(0, 51_000, step)] for step in (1000, 2500, 5000)]
+    for batch_id, keys in enumerate([*batches, range(25_000, 75_000)]):
+        assert stored_rows() < 50_250 and len(outputs.parts("things")) <= 4 + 2
+        table.merge(local_table(spark, [(key, 1) for key in keys], "id bigint, total bigint"), batch_id)
+        expected.update(keys)
+        assert dict(zip(*outputs.read_table("things").toArrow().to_pydict().values())) == expected
+        assert table.current().count() == len(expected)
+    assert all(keyed_table.BUCKET in part for part in outputs.parts("things"))
+
+
 def test_a_join_side_is_broadcast_by_its_bytes_and_not_its_rows(spark, monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_FILE_BYTES", 0)
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 100_000)
