@@ -124,6 +124,21 @@ def test_forests_carry_over_to_held_out_businesses(run_on_sample):
     assert class_correlation(forests["subsampled_forest_classes"]) > 0.2
 
 
+def test_every_variant_of_the_ablations_beats_the_baselines(run_on_sample, sample_root):
+    found = run_on_sample(("vote_and_length_ablation", "reviewer_deviation_ablation", "stack_count_ablation"))
+    stacks, variants = found.pop("stack_count_ablation").query("variant == 'sentiment'"), pd.concat(found.values())
+    assert (variants.accuracy > variants.baseline_accuracy).all()
+    assert (variants.business_mse < variants.baseline_mse).all()
+    stars = pd.read_parquet(sample_root / "sf0.1/business_train.parquet").stars
+    assert len(stacks) == 2 and stacks.holdout_mse.max() < stars.var()
+
+
+def test_all_features_beat_one_and_the_mean(run_on_sample, sample_root):
+    curve = run_on_sample(["feature_elimination_curve"])["feature_elimination_curve"].sort_values("step").cv_mse
+    stars = pd.read_parquet(sample_root / "sf0.1/business_train.parquet").stars
+    assert curve.iloc[0] < min(curve.iloc[-1], stars.var())
+
+
 def test_forests_and_the_tree_beat_the_mean(found):
     compared, ablation = found["business_model_comparison"].query("model != 'lasso'"), found["tip_and_checkin_ablation"]
     out_of_bag, nodes = found["forest_out_of_bag_predictions"], found["rating_regression_tree"].set_index("node_id")
