@@ -99,6 +99,7 @@ def _rotated(pair: pa.Table) -> pa.Table:
     if second:
         longer = np.maximum.outer(*(np.linalg.norm(part, axis=0) for part in parts))
         lean = np.max(np.abs(first.T @ second[0]) / np.maximum(longer, np.finfo(float).tiny))
-    vectors, lengths, _ = np.linalg.svd(np.hstack(parts), full_matrices=False)
+    both = np.hstack(parts)
+    vectors, lengths, _ = np.linalg.svd(both, full_matrices=False, hermitian=np.array_equal(both, both.T))
     halves = (np.hsplit(part, [first.shape[1]]) for part in (vectors * lengths, lengths))
     return pa.Table.from_batches([panel_row(*half, lean) for half in zip(pair["panel"].to_pylist(), *halves)])
