@@ -4,6 +4,8 @@ import re
 from collections import defaultdict
 from collections.abc import Iterator
 from contextlib import contextmanager
+from pathlib import Path
+from tempfile import TemporaryDirectory
 from uuid import uuid4
 
 import pytest
@@ -48,14 +50,19 @@ class PlanRecorder:
 
 @contextmanager
 def shuffled_records(spark: SparkSession) -> Iterator[list[int]]:
-    """A list that, after the block, holds how many records each of the block's stages wrote to a shuffle."""
-    context, counts = spark.sparkContext, []
-    context.setLocalProperty("spark.jobGroup.id", group := uuid4().hex)
-    try:
-        yield counts
-    finally:
-        context.setLocalProperty("spark.jobGroup.id", None)
-    context._jsc.sc().listenerBus().waitUntilEmpty()
-    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
-    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
-    counts += [store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages]
+    """A list that, after the block, holds how many records each of its tasks wrote to a shuffle, by an event log."""
+    context, jvm, counts = spark._jsc.sc(), spark._jvm, []
+    conf = jvm.SparkConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    with TemporaryDirectory() as folder:
+        place = "block", jvm.scala.Option.empty(), jvm.java.net.URI(Path(folder).as_uri())
+        listener = jvm.org.apache.spark.scheduler.EventLoggingListener(*place, conf, context.hadoopConfiguration())
+        listener.start()
+        context.listenerBus().waitUntilEmpty()
+        context.addSparkListener(listener)
+        try:
+            yield counts
+        finally:
+            context.listenerBus().waitUntilEmpty()
+            context.removeSparkListener(listener)
+            listener.stop()
+        counts += map(int, re.findall(r'"Shuffle Records Written":(\d+)', (Path(folder) / "block").read_text()))
