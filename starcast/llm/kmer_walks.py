@@ -1,115 +1,32 @@
-"""The repeated edges of a corpus's De Bruijn graph, and the walks that documents take along them.
+"""The walks that documents take along the repeated edges of a De Bruijn graph.
 
-Every run of k words is an edge, named by its source coordinates: the document and the place where it first occurs.
-There are as many edges as words, so they travel in compressed parcels instead of rows. A chunk of documents sends each
-of its distinct edges once to the bucket of its hash, however often the edge occurs there, and the bucket answers for
-those that have an earlier source. Hashes are short, so a walk may be false; no true one is missed.
+An edge leaves the node at its own coordinates and enters the node one word on. Joining the edges that enter a node to
+those that leave it links consecutive edges, however long the walk. What finds no partner is an end of a walk.
 """
 
-from collections.abc import Iterator
-from functools import partial
-
-import numpy as np
-import pyarrow as pa
-import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starcast.llm.corpus import CHUNK_BYTES, text_chunks
-from starcast.llm.hashing import word_hashes, word_windows
-from starcast.runtime import task_slots
+from starcast.llm.kmer_edges import HASH_BITS, PLACE, SOURCE, join_edges, repeated_edges
 
-HASH_BITS = 39
 STRETCH = 512
-PARCEL_SCHEMA = "chunk bigint, bucket bigint, is_answer boolean, parcel binary"
-PARCEL_FIELDS = pa.schema({"chunk": pa.int64(), "bucket": pa.int64(), "is_answer": pa.bool_(), "parcel": pa.binary()})
-WALK_SCHEMA = "doc_id bigint, start bigint, source_id bigint, source_start bigint, n_edges bigint"
 
 
 def repeated_walks(texts: DataFrame, k: int, hash_bits: int = HASH_BITS) -> DataFrame:
-    """Rows of ``WALK_SCHEMA``: from ``start``, a document repeats ``n_edges`` consecutive edges of an earlier source.
-
-    A walk stays within one ``STRETCH`` of its source. Within a bucket, edges are told apart by ``hash_bits`` bits.
-    """
-    n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    n_buckets = max(task_slots(texts.sparkSession), n_bytes // CHUNK_BYTES)
-    send = partial(_send_edges, k=k, n_buckets=n_buckets, n_keys=min(n_buckets << hash_bits, 1 << 63))
-    # The fixed order makes a retried task form the same chunks.
-    edges = texts.sortWithinPartitions("doc_id").mapInArrow(send, PARCEL_SCHEMA)
-    answers = edges.groupBy("bucket").applyInArrow(_answer_bucket, PARCEL_SCHEMA)
-    return answers.groupBy("chunk").applyInArrow(_chunk_walks, WALK_SCHEMA)
-
-
-def _send_edges(batches: Iterator[pa.RecordBatch], k: int, n_buckets: int, n_keys: int) -> Iterator[pa.RecordBatch]:
-    """Parcels of (key, doc_id, start). Repeats within a chunk are answered at once, with the chunk's own source."""
-    for chunk in text_chunks(batches):
-        ids, texts = chunk["doc_id"].to_numpy(), chunk["text"].cast(pa.large_binary()).to_pylist()
-        windows = word_windows([word_hashes(text.split()) for text in texts], k)
-        keys, places = (windows.hashes % n_keys).view(np.int64), np.stack([ids[windows.rows], windows.starts])
-        repeats, sources = _repeats(keys, places)
-        edges = np.delete(np.vstack([keys // n_buckets, places]), repeats, axis=1)
-        rows = [(ids[0], to, False, parcel) for to, parcel in _parcels(np.delete(keys, repeats) % n_buckets, edges)]
-        if len(repeats):
-            rows.append((ids[0], ids[0] % n_buckets, True, _pack(np.vstack([places[:, repeats], places[:, sources]]))))
-        yield from _parcel_table(rows).to_batches()
-
-
-def _answer_bucket(table: pa.Table) -> pa.Table:
-    """Parcels of (doc_id, start, source_id, source_start) for the edges that several chunks sent."""
-    answered = table["is_answer"].to_numpy()
-    asked, rows = table.filter(~answered), []
-    if parts := [_unpack(parcel, 3) for parcel in asked["parcel"]]:
-        edges, chunks = np.hstack(parts), np.repeat(asked["chunk"].to_numpy(), [part.shape[1] for part in parts])
-        repeats, sources = _repeats(edges[0], edges[1:])
-        answers = np.vstack([edges[1:, repeats], edges[1:, sources]])
-        rows = [(chunk, None, True, parcel) for chunk, parcel in _parcels(chunks[repeats], answers)]
-    return pa.concat_tables([table.filter(answered).cast(PARCEL_FIELDS), _parcel_table(rows)])
-
-
-def _chunk_walks(table: pa.Table) -> pa.Table:
-    """Merge a chunk's answers into walks. A source within the chunk gives way to its own source, if it has one."""
-    answers = np.hstack([_unpack(parcel, 4) for parcel in table["parcel"]])
-    numbers = np.unique(answers[::2], return_inverse=True)[1]
-    own, source = numbers << 32 | answers[1::2]
-    order = np.argsort(own)
-    onward = order[np.searchsorted(own, source, sorter=order) % len(own)]
-    answers[2:] = np.where(own[onward] == source, answers[2:, onward], answers[2:])
-    answers = answers[:, order]
-    goes_on = (np.diff(answers).T == [0, 1, 0, 1]).all(axis=1) & (answers[3, 1:] % STRETCH != 0)
-    firsts = np.flatnonzero(np.r_[True, ~goes_on])
-    return pa.table([*answers[:, firsts], np.diff(firsts, append=len(own))], WALK_SCHEMA.split()[::2])
+    """The walks along the repeated runs of ``k`` words; see ``linked_walks``."""
+    return linked_walks(repeated_edges(texts, k, hash_bits))
 
 
-def _repeats(keys: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The ascending indexes of the keys that also occur at an earlier place, and the index of the earliest for each."""
-    codes = pa.array(keys).dictionary_encode().indices.to_numpy()
-    shared = np.flatnonzero(np.bincount(codes)[codes] > 1)
-    shared = shared[np.lexsort((places[1, shared], places[0, shared], codes[shared]))]
-    is_first = np.diff(codes[shared], prepend=-1) != 0
-    repeats, sources = shared[~is_first], shared[is_first][is_first.cumsum() - 1][~is_first]
-    order = np.argsort(repeats)
-    return repeats[order], sources[order]
+def linked_walks(edges: DataFrame) -> DataFrame:
+    """``PLACE``, ``SOURCE`` and ``n_edges`` of every longest run of stored edges that are consecutive at both.
 
-
-def _parcels(addresses: np.ndarray, columns: np.ndarray) -> Iterator[tuple[int, bytes]]:
-    """One parcel for each distinct address, with its entries in their given order."""
-    order = np.argsort(addresses, kind="stable")
-    for entries in np.split(order, np.flatnonzero(np.diff(addresses[order])) + 1) if len(order) else ():
-        yield addresses[entries[0]], _pack(columns[:, entries])
-
-
-def _parcel_table(rows: list[tuple]) -> pa.Table:
-    return pa.Table.from_pylist([dict(zip(PARCEL_FIELDS.names, row)) for row in rows], PARCEL_FIELDS)
-
-
-def _pack(columns: np.ndarray) -> bytes:
-    """Compress integer columns as zigzag-coded differences, byte plane by byte plane, so coordinates cost little."""
-    steps = np.diff(columns, prepend=0)
-    zigzag = np.ascontiguousarray(steps << 1 ^ steps >> 63)
-    return zstandard.compress(zigzag.view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
-
-
-def _unpack(parcel: pa.Scalar, n_columns: int) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(parcel.as_py()), np.uint8).reshape(8, -1)
-    zigzag = np.ascontiguousarray(planes.T).view(np.uint64).reshape(n_columns, -1)
-    return (zigzag >> 1 ^ -(zigzag & 1)).view(np.int64).cumsum(axis=1)
+    A walk also ends with each ``STRETCH`` of its source, which bounds the junctions that it can cross.
+    """
+    leaving = edges.withColumn("is_left", F.lit(True))
+    one_on = {name: F.col(name) + 1 for name in ("start", "source_start")}
+    entering = edges.withColumns(one_on | {"is_entered": F.lit(True)})
+    nodes = join_edges(leaving, entering, [*PLACE, *SOURCE], "full", edges.count())
+    ends = nodes.where(F.isnull("is_left") | F.isnull("is_entered") | (F.col("source_start") % STRETCH == 0))
+    in_step = Window.partitionBy("doc_id", "source_id", F.col("start") - F.col("source_start")).orderBy("start")
+    measured = ends.withColumn("n_edges", F.lead("start").over(in_step) - F.col("start"))
+    return measured.where("is_left").select(*PLACE, *SOURCE, "n_edges")

@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcast.llm.corpus import even_join, text_chunks, texts_of
-from starcast.llm.kmer_walks import HASH_BITS, STRETCH, repeated_walks
+from starcast.llm.kmer_edges import HASH_BITS
+from starcast.llm.kmer_walks import STRETCH, repeated_walks
 from starcast.runtime import stored
 
 SPELLING_SCHEMA = "doc_id bigint, path bigint, n_edges bigint, digest binary, starts array<bigint>"
@@ -30,7 +31,11 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13, hash_bits: int =
 
     Words are parted by ASCII white space and compared unchanged. Runs are judged on the input, and repeats within one
     document stay. Returns ``doc_id``, the remaining ``text`` in its own layout, ``n_words``, ``n_removed`` and
-    ``removed_spans`` as [first word, word after the last]. A null text is empty. ``hash_bits`` affects only the cost.
+    ``removed_spans`` as [first word, word after the last]. ``hash_bits`` affects only the cost.
+
+    - A null text is empty, and a text of fewer than ``window`` words loses nothing. An empty table gives no rows.
+    - A row without an id takes no part. Rows that share an id are one document, with the greatest text.
+    - A text is held whole by one task, at a cost in proportion to its length. Other columns are never read.
     """
     texts = texts_of(docs)
     visits = path_visits(stored(repeated_walks(texts, window, hash_bits)))

@@ -3,12 +3,16 @@
 import random
 
 import duckdb
+import numpy as np
 import pytest
 
+from starcast.llm import kmer_edges
 from starcast.llm.corpus import texts_of
 from starcast.llm.jobs import repeated_passage_removal
-from starcast.llm.kmer_walks import repeated_walks
+from starcast.llm.kmer_edges import FAN_OUT, Relay, repeated_edges
+from starcast.llm.kmer_walks import STRETCH, linked_walks, repeated_walks
 from starcast.llm.substring_dedup import path_visits, remove_repeated_passages
+from starcast.runtime import local_table
 from starcast.statements import sql_statements
 from tests.llm.conftest import by_the_rules, prose
 from tests.support.comparing import assert_same_table, rows
@@ -68,6 +72,37 @@ def test_paths_end_exactly_where_the_graph_branches(documents):
     assert rows(visits) == [(1, 0, 2), (1, 2, 2), (1, 4, 2), (2, 0, 2), (2, 2, 2), (2, 4, 2), (3, 1, 2)]
 
 
+@pytest.mark.parametrize("relay", [Relay(8, 1), Relay(2, 3)])
+def test_every_repeat_names_its_first_occurrence_after_any_number_of_hops(documents, monkeypatch, relay):
+    monkeypatch.setattr(kmer_edges, "FAN_OUT", relay.radix)
+    monkeypatch.setattr(kmer_edges, "task_slots", lambda spark: relay.n_stations)
+    draw, firsts, expected = random.Random(3), {}, []
+    corpus = [(doc_id, " ".join(draw.choices("abcde", k=draw.randint(0, 30)))) for doc_id in range(80)]
+    for doc_id, words in ((doc_id, text.split()) for doc_id, text in corpus):
+        for start in range(len(words) - 3):
+            if (first := firsts.setdefault(tuple(words[start : start + 4]), (doc_id, start))) != (doc_id, start):
+                expected.append((doc_id, start, *first))
+    assert Relay.for_chunks(relay.n_stations) == relay
+    assert rows(repeated_edges(texts_of(documents(corpus)), 4)) == expected
+
+
+@pytest.mark.parametrize("n_chunks", [100, 12_000, 250_000, 25_000_000])
+def test_what_a_chunk_sends_does_not_grow_with_the_corpus(n_chunks):
+    places, relay = np.arange(500_000), Relay.for_chunks(n_chunks)
+    edges = np.stack([np.random.default_rng(0).integers(2**62, size=len(places)), *np.divmod(places, 400)])
+    parcels = relay.pass_on(edges, relay.n_stations - 1, 0)
+    assert n_chunks <= relay.n_stations < 1.1 * n_chunks and max(parcels["station"].to_pylist()) < relay.n_stations
+    assert len(parcels) <= FAN_OUT + 1 and parcels.nbytes < 10 * len(places)
+
+
+def test_a_join_links_edges_until_a_gap_another_source_or_the_next_stretch(spark):
+    walks = [(2, 0, 1, 7, 3), (2, 3, 0, 10, 1), (2, 4, 1, 11, 2), (2, 6, 1, 11, 1)]
+    walks += [(3, 5, 1, STRETCH - 2, 2), (3, 7, 1, STRETCH, STRETCH), (3, 7 + STRETCH, 1, 2 * STRETCH, 4)]
+    edges = [(doc, at + step, source, first + step) for doc, at, source, first, n in walks for step in range(n)]
+    schema = "doc_id bigint, start bigint, source_id bigint, source_start bigint"
+    assert rows(linked_walks(local_table(spark, edges, schema))) == walks
+
+
 def test_no_documents(documents):
     assert remove_repeated_passages(documents([])).isEmpty()
 
