@@ -2,38 +2,31 @@
 
 import math
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 NEGLIGIBLE_P = 1e-9
-NORMAL_FROM_DEGREES = 1e7
-FRACTION_TERMS = 400
+# The exp-sinh rule for integrals from 0 to infinity (Takahasi and Mori 1974), which suits heavy and light tails alike.
+_STEPS = np.linspace(-4.5, 4.5, 577)
+_POINTS = np.exp(np.pi / 2 * np.sinh(_STEPS))
+_WEIGHTS = _POINTS * np.cosh(_STEPS)
 
 
-def _incomplete_beta(a: float, b: float, x: float, complement: float) -> float:
-    """The regularised incomplete beta function by its continued fraction (DLMF 8.17.22), evaluated from the tail."""
-    if x == 0:
-        return 0.0
-    if x * (b + 1) > complement * (a + 1):
-        return 1 - _incomplete_beta(b, a, complement, x)
-    tail = 1.0
-    for term in range(FRACTION_TERMS, 0, -1):
-        m = term // 2
-        numerator = -(a + m) * (a + b + m) if term % 2 else m * (b - m)
-        tail = 1 + numerator * x / ((a + term - 1) * (a + term)) / tail
-    log_beta = math.lgamma(a) + math.lgamma(b) - math.lgamma(a + b)
-    return math.exp(a * math.log(x) + b * math.log(complement) - log_beta) / (a * tail)
+def _tail(start: float, degrees: float) -> float:
+    """The area under the density beyond ``start``, but for a factor that depends only on the degrees of freedom."""
+    scale = max(start, 1.0)
+    with np.errstate(over="ignore"):
+        density = np.exp(-(degrees + 1) / 2 * np.log1p(np.square(start + scale * _POINTS) / degrees))
+    return scale * float(density @ _WEIGHTS)
 
 
 def student_p_value(t: float, degrees: float) -> float:
     """The chance of a t at least this far from 0. NaN if undefined, and 0 if negligible."""
     if not (math.isfinite(t) and degrees > 0):
         return math.nan
-    if degrees >= NORMAL_FROM_DEGREES:
-        p = math.erfc(abs(t) / math.sqrt(2))
-    else:
-        p = _incomplete_beta(degrees / 2, 0.5, degrees / (degrees + t * t), t * t / (degrees + t * t))
+    p = min(_tail(abs(t), degrees) / _tail(0.0, degrees), 1.0)
     return p if p >= NEGLIGIBLE_P else 0.0
 
 

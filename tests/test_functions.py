@@ -176,6 +176,16 @@ def test_p_values_match_numerical_integration(degrees):
         assert student_p_value(t, degrees) == pytest.approx(plain.student_p_value(t, degrees), rel=1e-4)
 
 
+@pytest.mark.parametrize("t", [1e-9, 0.3, 1.0, 1.96, 5.9])
+def test_p_values_are_as_exact_for_a_trillion_rows_as_for_three(t):
+    exact = {1: 2 / math.pi * math.atan(1 / t), 2: 1 - t / math.sqrt(2 + t * t)}
+    # The first term of the expansion about the normal distribution; the next one is below the tolerance.
+    excess = (t**3 + t) / 2 * math.exp(-t * t / 2) / math.sqrt(2 * math.pi)
+    exact |= {degrees: math.erfc(t / math.sqrt(2)) + excess / degrees for degrees in (1e8, 1e12, 1e18)}
+    assert {degrees: student_p_value(t, degrees) for degrees in exact} == pytest.approx(exact, rel=1e-10, abs=0)
+    assert student_p_value(1e7 * t, 1) == pytest.approx(2 / math.pi * math.atan(1e-7 / t), rel=1e-10, abs=0)
+
+
 def test_negligible_and_undefined_p_values():
     assert student_p_value(7.0, 5000) == student_p_value(1e200, 3) == 0
     assert math.isnan(student_p_value(math.nan, 5))
