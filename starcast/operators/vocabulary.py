@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from starcast.functions.stemming import stems
 from starcast.functions.text import singles_and_pairs, sliding_windows, tokens
-from starcast.operators.joins import broadcast_if_small, lookup
+from starcast.operators.joins import lookup
 from starcast.operators.sentiment import polar_entries
-from starcast.runtime import local_table
+from starcast.runtime import local_table, stored
 
 
 @dataclass(frozen=True)
@@ -73,10 +73,10 @@ def count_terms(documents: DataFrame) -> DataFrame:
 
 def terms_containing(vocabulary: DataFrame, wanted_stems: DataFrame) -> DataFrame:
     """The vocabulary rows whose term starts or ends with one of the distinct stems."""
-    wanted = broadcast_if_small(wanted_stems.select("stem"))
-    marked = vocabulary
+    marked, wanted = vocabulary, stored(wanted_stems.select("stem", F.lit(True).alias("is_wanted")))
     for name, side in (("_first", 1), ("_last", -1)):
-        marked = marked.join(wanted.toDF(name), F.substring_index("term", " ", side) == F.col(name), "left")
+        ends = marked.withColumn("_stem", F.substring_index("term", " ", side))
+        marked = lookup(ends, wanted.toDF("_stem", name), "_stem")
     return marked.where(F.coalesce("_first", "_last").isNotNull()).select(*vocabulary.columns)
 
 
@@ -94,5 +94,5 @@ def document_term_cells(documents: DataFrame, keys: Sequence[str], vocabulary: S
     """The non-zero cells of the document-term matrix: ``keys``, ``term``, its 1-based ``term_no``, and ``n``."""
     numbered = local_table(documents.sparkSession, enumerate(vocabulary), "position int, term string")
     entries = F.inline(F.arrays_zip("term_counts.indices", "term_counts.values")).alias("position", "n")
-    cells = with_term_counts(documents, vocabulary).select(*keys, entries).join(F.broadcast(numbered), "position")
+    cells = lookup(with_term_counts(documents, vocabulary).select(*keys, entries), numbered, "position", "inner")
     return cells.select(*keys, "term", (F.col("position") + 1).alias("term_no"), F.col("n").cast("int"))
