@@ -15,18 +15,37 @@ from starcast.runtime import local_table
 from starcast.sources.keyed_table import KeyedTable
 from starcast.sources.outputs import OutputFolder
 from starcast.sources.tables import RawTables
-from starcast.streaming.runner import catch_up, keep_current
+from starcast.streaming.runner import catch_up
 
+TIPS_SCHEMA = "business_id string, tip_count bigint, n_matched bigint, sentiment double"
 MONTHS = "monthly_sentiment"
 MONTHS_SCHEMA = "month_start date, stars int, n_reviews bigint, n_words bigint, n_scored bigint, sentiment_sum double"
 
 
 def stream_tip_sentiment(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Keep each business's tip count and tip sentiment current as tips arrive."""
-    tables = RawTables(spark, data_dir)
-    figures = text_statistics(tip_words(tables.stream("tips")), ["business_id"], scored_words(tables))
-    running = figures.select("business_id", F.col("n_documents").alias("tip_count"), "n_matched", "sentiment")
-    return keep_current(running, OutputFolder(spark, out_dir), "current_tip_sentiment", ["business_id"])
+    """Keep each business's tip count and tip sentiment current as tips arrive.
+
+    Each batch is joined to the lexicon by itself, so that its frequent words are salted if the lexicon is too large to
+    broadcast. Its sums are then added to the stored ones.
+    """
+    tables, outputs = RawTables(spark, data_dir), OutputFolder(spark, out_dir)
+    businesses = KeyedTable(outputs, "current_tip_sentiment", ["business_id"], _added_tips)
+    businesses.start_from(local_table(spark, [], TIPS_SCHEMA))
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        figures = text_statistics(tip_words(batch), ["business_id"], scored_words(tables))
+        businesses.merge(figures.withColumnRenamed("n_documents", "tip_count").drop("n_words"), batch_id)
+
+    tips = tables.stream("tips").select("business_id", "text")
+    catch_up(tips.writeStream.foreachBatch(add), outputs, businesses.name)
+    return businesses.current()
+
+
+def _added_tips(parts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Scores are whole numbers, so rounding restores a part's sum exactly and the batches leave no trace in the mean."""
+    mean = F.try_divide(F.sum(F.rint(F.col("sentiment") * F.col("n_matched"))), F.sum("n_matched"))
+    counts = [F.sum(name).alias(name) for name in ("tip_count", "n_matched")]
+    return parts.groupBy(*keys).agg(*counts, mean.alias("sentiment"))
 
 
 def stream_reviewer_deviation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from datetime import datetime
 from functools import partialmethod
+from unittest.mock import Mock
 
 import pandas as pd
 import pytest
@@ -73,10 +74,16 @@ def test_aggregates_are_current_after_each_run_and_survive_a_replay(spark, table
         assert_same_table(feed.outputs.read_table(STORED_AS[name]).toArrow(), stated(feed.folder, name))
 
 
-def test_a_stream_joins_by_salts_when_the_businesses_are_too_many_to_broadcast(spark, made_up, tmp_path, monkeypatch):
+@pytest.mark.parametrize(
+    ("name", "key"), [("stream_reviewer_deviation", "business_id"), ("stream_tip_sentiment", "word")]
+)
+def test_a_stream_joins_by_salts_to_a_table_too_large_to_broadcast(spark, made_up, tmp_path, monkeypatch, name, key):
+    salted = Mock(wraps=joins._join_by_salts)
     monkeypatch.setattr(joins, "fits_broadcast", lambda df: False)
-    found = JOBS["stream_reviewer_deviation"](spark, made_up, str(tmp_path)).toArrow()
-    assert_same_table(found, stated(made_up, "stream_reviewer_deviation"))
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 5)
+    monkeypatch.setattr(joins, "_join_by_salts", salted)
+    assert_same_table(JOBS[name](spark, made_up, str(tmp_path)).toArrow(), stated(made_up, name))
+    assert any("business_id" in call.args[0].columns and call.args[2] == [key] for call in salted.call_args_list)
 
 
 def test_the_latest_export_of_each_review_wins(spark, job, tables, tmp_path):
