@@ -18,17 +18,17 @@ from itertools import count
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from starcast.llm.corpus import CHUNK_BYTES, text_chunks
+from starcast.llm.corpus import text_chunks
 from starcast.llm.hashing import word_hashes, word_windows
 from starcast.runtime import stored, task_slots
 
 HASH_BITS = 39
 FAN_OUT = 512
-STATIONS_PER_TASK = 4
+CHUNKS_PER_TASK = 2
 EDGES_PER_TASK = 500_000
 PLACE, SOURCE = ["doc_id", "start"], ["source_id", "source_start"]
 PARCEL_SCHEMA = "station bigint, found_at int, parcel binary"
@@ -62,14 +62,12 @@ class Relay:
         return pa.Table.from_pylist(rows, PARCEL_FIELDS)
 
 
-def repeated_edges(texts: DataFrame, k: int, hash_bits: int = HASH_BITS) -> DataFrame:
+def repeated_edges(texts: DataFrame, k: int, relay: Relay, hash_bits: int = HASH_BITS) -> DataFrame:
     """A stored table with the ``PLACE`` and the ``SOURCE`` of every occurrence of an edge but its first.
 
     Within their last station, edges are told apart by ``hash_bits`` bits.
     """
-    slots, n_bytes = task_slots(texts.sparkSession), texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    relay = Relay.for_chunks(max(slots, n_bytes // CHUNK_BYTES))
-    n_tasks = max(slots, relay.n_stations // STATIONS_PER_TASK)
+    n_tasks = tasks_for(texts.sparkSession, relay.n_stations)
 
     def at_stations(sent: DataFrame) -> GroupedData:
         return sent.repartition(n_tasks, "station").groupBy("station")
@@ -82,6 +80,11 @@ def repeated_edges(texts: DataFrame, k: int, hash_bits: int = HASH_BITS) -> Data
     return _with_first_sources(stored(at_stations(parcels).applyInArrow(_repeat_rows, REPEAT_SCHEMA)), relay.n_hops)
 
 
+def tasks_for(spark: SparkSession, n_chunks: int) -> int:
+    """The width of a shuffle of so many chunks or stations, at which its tasks do not grow with the corpus."""
+    return max(task_slots(spark), n_chunks // CHUNKS_PER_TASK)
+
+
 def join_edges(left: DataFrame, right: DataFrame, keys: list[str], how: str, n_edges: int) -> DataFrame:
     """A hash join in tasks of bounded size. ``right`` has at most ``n_edges`` rows, and no key twice."""
     n_tasks = max(task_slots(left.sparkSession), math.ceil(n_edges / EDGES_PER_TASK))

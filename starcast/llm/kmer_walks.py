@@ -7,16 +7,11 @@ those that leave it links consecutive edges, however long the walk. What finds n
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starcast.llm.kmer_edges import HASH_BITS, PLACE, SOURCE, join_edges, repeated_edges
+from starcast.llm.kmer_edges import PLACE, SOURCE, join_edges
 
 STRETCH = 512
 
 
-def repeated_walks(texts: DataFrame, k: int, hash_bits: int = HASH_BITS) -> DataFrame:
-    """The walks along the repeated runs of ``k`` words; see ``linked_walks``."""
-    return linked_walks(repeated_edges(texts, k, hash_bits))
-
-
 def linked_walks(edges: DataFrame) -> DataFrame:
     """``PLACE``, ``SOURCE`` and ``n_edges`` of every longest run of stored edges that are consecutive at both.
 

@@ -1,7 +1,7 @@
 """Removal of passages that an earlier document already holds, by compacting the De Bruijn graph of word k-mers.
 
-The repeated part of the graph branches wherever a document's walk joins or leaves it. Joining the walks to those
-junctions compacts the edges between two of them into one nonbranching path, which every visitor crosses whole. Each
+A first join links consecutive repeated edges into walks. The graph branches wherever a walk starts or ends. A second
+join, to those junctions, leaves one nonbranching path between any two of them, which every visitor crosses whole. Each
 visit is then spelled out from its coordinates, so that words and not short hashes decide what is removed.
 """
 
@@ -16,10 +16,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starcast.llm.corpus import even_join, text_chunks, texts_of
-from starcast.llm.kmer_edges import HASH_BITS
-from starcast.llm.kmer_walks import STRETCH, repeated_walks
-from starcast.runtime import stored
+from starcast.llm.corpus import CHUNK_BYTES, even_join, text_chunks, texts_of
+from starcast.llm.kmer_edges import HASH_BITS, Relay, repeated_edges, tasks_for
+from starcast.llm.kmer_walks import STRETCH, linked_walks
+from starcast.runtime import stored, task_slots
 
 SPELLING_SCHEMA = "doc_id bigint, path bigint, n_edges bigint, digest binary, starts array<bigint>"
 RESULT_SCHEMA = "doc_id bigint, text string, n_words bigint, n_removed bigint, removed_spans array<array<bigint>>"
@@ -38,7 +38,10 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13, hash_bits: int =
     - A text is held whole by one task, at a cost in proportion to its length. Other columns are never read.
     """
     texts = texts_of(docs)
-    visits = path_visits(stored(repeated_walks(texts, window, hash_bits)))
+    spark, n_chunks = docs.sparkSession, (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // CHUNK_BYTES
+    edges = repeated_edges(texts, window, Relay.for_chunks(max(task_slots(spark), n_chunks)), hash_bits)
+    visits = path_visits(stored(linked_walks(edges)))
+    texts = texts.repartition(tasks_for(spark, n_chunks), "doc_id")
     spellings = _verified(stored(visits), texts, window)
     owners = spellings.groupBy("digest").agg(F.min("doc_id").alias("owner"))
     repeats = even_join(spellings, owners, ["digest"]).where(F.col("doc_id") > F.col("owner"))

@@ -6,11 +6,10 @@ import duckdb
 import numpy as np
 import pytest
 
-from starcast.llm import kmer_edges
 from starcast.llm.corpus import texts_of
 from starcast.llm.jobs import repeated_passage_removal
 from starcast.llm.kmer_edges import FAN_OUT, Relay, repeated_edges
-from starcast.llm.kmer_walks import STRETCH, linked_walks, repeated_walks
+from starcast.llm.kmer_walks import STRETCH, linked_walks
 from starcast.llm.substring_dedup import path_visits, remove_repeated_passages
 from starcast.runtime import local_table
 from starcast.statements import sql_statements
@@ -68,22 +67,19 @@ def test_the_remaining_text_keeps_its_layout(documents):
 
 def test_paths_end_exactly_where_the_graph_branches(documents):
     texts = texts_of(documents([(1, "a b c d e f g"), (2, "a b c d e f g"), (3, "x c d e y")]))
-    visits = path_visits(repeated_walks(texts, 2)).select("doc_id", "start", "n_edges")
+    visits = path_visits(linked_walks(repeated_edges(texts, 2, Relay(8, 1)))).select("doc_id", "start", "n_edges")
     assert rows(visits) == [(1, 0, 2), (1, 2, 2), (1, 4, 2), (2, 0, 2), (2, 2, 2), (2, 4, 2), (3, 1, 2)]
 
 
 @pytest.mark.parametrize("relay", [Relay(8, 1), Relay(2, 3)])
-def test_every_repeat_names_its_first_occurrence_after_any_number_of_hops(documents, monkeypatch, relay):
-    monkeypatch.setattr(kmer_edges, "FAN_OUT", relay.radix)
-    monkeypatch.setattr(kmer_edges, "task_slots", lambda spark: relay.n_stations)
+def test_every_repeat_names_its_first_occurrence_after_any_number_of_hops(documents, relay):
     draw, firsts, expected = random.Random(3), {}, []
     corpus = [(doc_id, " ".join(draw.choices("abcde", k=draw.randint(0, 30)))) for doc_id in range(80)]
     for doc_id, words in ((doc_id, text.split()) for doc_id, text in corpus):
         for start in range(len(words) - 3):
             if (first := firsts.setdefault(tuple(words[start : start + 4]), (doc_id, start))) != (doc_id, start):
                 expected.append((doc_id, start, *first))
-    assert Relay.for_chunks(relay.n_stations) == relay
-    assert rows(repeated_edges(texts_of(documents(corpus)), 4)) == expected
+    assert rows(repeated_edges(texts_of(documents(corpus)), 4, relay)) == expected
 
 
 @pytest.mark.parametrize("n_chunks", [100, 12_000, 250_000, 25_000_000])
