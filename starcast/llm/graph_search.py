@@ -19,6 +19,8 @@ from starcast.runtime import stored
 RECALL_PROBES = 100
 ENTRY_NODES = 32
 SEARCHES_AT_ONCE = 64
+# A hop that can reach no more nodes than this broadcasts their numbers, and leaves the rest of the graph in place.
+MOST_NAMED_NODES = 1_000_000
 REQUEST_SCHEMA = "block bigint, search bigint, radius double, vector array<double>, nodes array<bigint>"
 
 log = logging.getLogger(__name__)
@@ -34,13 +36,13 @@ def search_graph(graph: NeighbourGraph, searches: DataFrame, k: int, width: int,
     The recall of the ``k`` nearest is measured against brute force for up to ``RECALL_PROBES`` searches. While it is
     below ``min_recall``, all searches go on with a beam of twice the ``width``. It is an error if that does not help.
     """
-    blocks = stored(_packed_blocks(graph))
+    blocks = stored(_packed_blocks(graph.points, graph.n_blocks))
     probes = searches.orderBy(F.xxhash64("search")).limit(RECALL_PROBES)
     everywhere = F.explode(F.sequence(F.lit(0), F.lit(graph.n_blocks - 1)))
-    truth = stored(_scan(probes.withColumn("block", everywhere), blocks, graph.n_blocks, k))
+    truth = stored(_scan(probes.withColumn("block", everywhere), blocks, k))
     # A vector that is in the graph finds its own node in this block.
     home = searches.withColumn("block", F.pmod(F.xxhash64("vector"), F.lit(graph.n_blocks)))
-    state, best_recall = stored(searches.join(_scan(home, blocks, graph.n_blocks, ENTRY_NODES), "search")), -1.0
+    state, best_recall = stored(searches.join(_scan(home, blocks, ENTRY_NODES), "search")), -1.0
     while True:
         state = _descend(state.withColumn("frontier", F.col("beam.node")), graph, blocks, width)
         found = F.size(F.array_intersect("beam.node", "exact.node")) / F.size("exact")
@@ -55,39 +57,47 @@ def search_graph(graph: NeighbourGraph, searches: DataFrame, k: int, width: int,
 
 def _descend(state: DataFrame, graph: NeighbourGraph, blocks: DataFrame, width: int) -> DataFrame:
     """Hop until no search has a ``frontier``."""
-    while True:
+    while n_frontier := state.agg(F.sum(F.size("frontier"))).first()[0]:
         frontier = state.select("search", F.explode("frontier").alias("node"))
-        linked = salted_join(frontier, graph.links, ["node"], "inner").groupBy("search")
+        is_small = n_frontier * graph.most_links <= min(MOST_NAMED_NODES, graph.n_nodes)
+        links, in_reach = _around(frontier, graph) if is_small else (graph.links, blocks)
+        linked = salted_join(frontier, links, ["node"], "inner").groupBy("search")
         reached = state.join(linked.agg(F.flatten(F.collect_list("neighbours")).alias("nodes")), "search").select(
             "search",
             F.get("beam.distance", width - 1).alias("radius"),
             F.col("vector").cast("array<double>"),
             F.array_except("nodes", "beam.node").alias("nodes"),
         )
-        measured = _measured(_by_block(reached, graph.n_blocks), blocks, graph.n_blocks, width)
+        measured = _measured(_by_block(reached, graph.n_blocks), in_reach, width)
         joined = state.join(measured.groupBy("search").agg(_nearest("beam", width).alias("nearer")), "search", "left")
         beam = F.slice(F.sort_array(F.concat("beam", F.coalesce("nearer", F.array()))), 1, width)
         entered = F.array_except(beam["node"], "beam.node")
         state = stored(joined.select("search", "vector", beam.alias("beam"), entered.alias("frontier")))
-        if state.where(F.size("frontier") > 0).isEmpty():
-            return state.drop("frontier")
+    return state.drop("frontier")
+
+
+def _around(frontier: DataFrame, graph: NeighbourGraph) -> tuple[DataFrame, DataFrame]:
+    """The links of a few nodes, and packed blocks of just the nodes that those lead to."""
+    links = stored(graph.links.join(F.broadcast(frontier.select("node")), "node", "left_semi"))
+    onward = F.broadcast(links.select(F.explode("neighbours").alias("node")))
+    return links, _packed_blocks(graph.points.join(onward, "node", "left_semi"), graph.n_blocks)
 
 
 def _nearest(beams: str, width: int) -> Column:
     return F.slice(F.sort_array(F.flatten(F.collect_list(beams))), 1, width)
 
 
-def _scan(searches: DataFrame, blocks: DataFrame, n_blocks: int, width: int) -> DataFrame:
+def _scan(searches: DataFrame, blocks: DataFrame, width: int) -> DataFrame:
     """The ``beam`` that each search gets from all nodes of the blocks named for it, merged in two levels."""
-    measured = _measured(searches.select("block", "search", "vector"), blocks, n_blocks, width)
+    measured = _measured(searches.select("block", "search", "vector"), blocks, width)
     by_task = measured.groupBy("search", F.spark_partition_id()).agg(_nearest("beam", width).alias("beam"))
     return by_task.groupBy("search").agg(_nearest("beam", width).alias("beam"))
 
 
-def _packed_blocks(graph: NeighbourGraph) -> DataFrame:
+def _packed_blocks(points: DataFrame, n_blocks: int) -> DataFrame:
     """Each block as one row of ``REQUEST_SCHEMA`` without a search, whose ``vector`` holds all its nodes' in order."""
     in_order = F.sort_array(F.collect_list(F.struct("node", "vector")))
-    packed = graph.points.groupBy((F.col("node") % graph.n_blocks).alias("block")).agg(in_order.alias("points"))
+    packed = points.groupBy((F.col("node") % n_blocks).alias("block")).agg(in_order.alias("points"))
     unasked = "bigint(NULL) AS search", "double(NULL) AS radius"
     return packed.selectExpr("block", *unasked, "flatten(points.vector) AS vector", "points.node AS nodes")
 
@@ -110,7 +120,7 @@ def _by_block(reached: DataFrame, n_blocks: int) -> DataFrame:
     return reached.mapInArrow(split, REQUEST_SCHEMA)
 
 
-def _measured(requests: DataFrame, blocks: DataFrame, n_blocks: int, width: int) -> DataFrame:
+def _measured(requests: DataFrame, blocks: DataFrame, width: int) -> DataFrame:
     """A ``beam`` for each request: its nearest ``nodes`` within its ``radius``. Null stands for all and for any.
 
     A block sorts before its requests, so a task holds one block at a time and streams past it any number of them.
@@ -126,7 +136,7 @@ def _measured(requests: DataFrame, blocks: DataFrame, n_blocks: int, width: int)
                     matrix = vector.values.to_numpy().reshape(len(all_nodes), -1).astype(np.float64)
                 elif block == held:
                     asked = nodes.values.to_numpy() if nodes.is_valid else all_nodes
-                    distances = np.linalg.norm(matrix[asked // n_blocks] - vector.values.to_numpy(), axis=1)
+                    distances = np.linalg.norm(matrix[all_nodes.searchsorted(asked)] - vector.values.to_numpy(), axis=1)
                     near = np.flatnonzero(distances <= (radius.as_py() if radius.is_valid else np.inf))
                     near = near[np.lexsort((asked[near], distances[near]))[:width]]
                     searches.append(search.as_py())

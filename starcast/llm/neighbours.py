@@ -22,7 +22,8 @@ def nearest_neighbours(
     Rows have a ``vec_id``, on which ``is_query`` is a condition, and an ``embedding``. The score is the exact distance
     in double precision, and ties go to the smaller id. Rows without an id take no part, nor do vectors that are null,
     zero, or hold a null or non-finite value. Of rows that share an id, the greatest vector counts. Shorter vectors are
-    padded with zeros. Equal vectors are one node of the graph and are searched for once.
+    padded with zeros. Equal vectors are one node of the graph and are searched for once. A vector costs in proportion
+    to the longest one. An empty table gives no rows, and other columns are never read.
 
     No result falls short of ``min_recall`` on the queries that it is measured on. If need be, the graph is built again
     with twice the ``degree``, and beyond ``MOST_LINKS`` the search raises ``RecallNotReached``.

@@ -4,7 +4,8 @@ A neighbour's neighbour is likely to be a neighbour. Each step joins the vectors
 pivot, introduces the members of a circle to each other, and lets every node keep the nearest it has met.
 
 Nodes are dealt into blocks. A vector travels once to each block that needs it, and never more often than the node has
-links, so a step costs time and traffic in proportion to the number of nodes.
+links. Circles without a new link take no part, so a step costs at most in proportion to the number of nodes. The blocks
+follow from the vectors alone, so every cluster builds the same graph.
 """
 
 from dataclasses import dataclass
@@ -20,22 +21,24 @@ from starcast.functions.arrays import as_matrix
 from starcast.runtime import stored
 
 BLOCK_BYTES = 128 << 20
+FEWEST_BLOCKS = 8
 FIRST_GROUP_SIZE = 512
 PIVOTS_AT_ONCE = 256
-LIST_SCHEMA = "node bigint, neighbours array<bigint>, distances array<double>, is_new array<boolean>"
+LIST_SCHEMA = "node bigint, neighbours array<bigint>, distances array<int>, is_new array<boolean>"
 
 
 @dataclass(frozen=True)
 class NeighbourGraph:
     """``points`` has a ``node`` for each ``vector``, and ``links`` the ``neighbours`` of each node in both directions.
 
-    A node's block is its number modulo ``n_blocks``, and the quotient is its row within the block.
+    A node's block is its number modulo ``n_blocks``, and no node has more than ``most_links``.
     """
 
     points: DataFrame
     links: DataFrame
     n_nodes: int
     n_blocks: int
+    most_links: int
 
 
 def build_graph(vectors: DataFrame, degree: int = 32, settled_share: float = 0.1) -> NeighbourGraph:
@@ -45,22 +48,22 @@ def build_graph(vectors: DataFrame, degree: int = 32, settled_share: float = 0.1
     """
     n_nodes, width = vectors.agg(F.count("*"), F.max(F.size("vector"))).first()
     fetched_bytes = n_nodes * 2 * degree * 8 * max(width or 0, degree)
-    n_blocks = max(2 * vectors.sparkSession.sparkContext.defaultParallelism, fetched_bytes // BLOCK_BYTES)
+    n_blocks = max(FEWEST_BLOCKS, fetched_bytes // BLOCK_BYTES)
     block = F.pmod(F.xxhash64("vector"), F.lit(n_blocks))
     row = F.row_number().over(Window.partitionBy(block).orderBy("vector")).cast("bigint") - 1
     points = stored(vectors.withColumn("node", row * n_blocks + block))
 
     lists = _nearest_met(_first_meetings(points, n_nodes, degree), n_blocks, degree)
     for step in count():
-        meetings = _circle_meetings(_circles(lists, degree, step), points, lists, n_blocks, degree)
+        unsettled = _circles(lists, n_blocks, degree, step).where(F.array_contains("is_new", True))
+        meetings = _circle_meetings(stored(unsettled), points, lists, degree)
         known = lists.withColumn("is_new", F.array_repeat(F.lit(False), F.size("neighbours")))
         lists = _nearest_met(known.unionByName(meetings), n_blocks, degree)
         n_new = lists.agg(F.sum(F.size(F.array_remove("is_new", False)))).first()[0] or 0
         if n_new <= settled_share * n_nodes * degree:
             break
-    circles = _circles(lists, degree, 0).groupBy(F.col("pivot").alias("node"))
-    links = circles.agg(F.collect_set("member").alias("neighbours"))
-    return NeighbourGraph(points, stored(links), n_nodes, n_blocks)
+    links = _circles(lists, n_blocks, degree, 0).select("node", F.array_distinct("members").alias("neighbours"))
+    return NeighbourGraph(points, stored(links), n_nodes, n_blocks, 2 * degree)
 
 
 def _first_meetings(points: DataFrame, n_nodes: int, degree: int) -> DataFrame:
@@ -74,33 +77,38 @@ def _first_meetings(points: DataFrame, n_nodes: int, degree: int) -> DataFrame:
         np.fill_diagonal(distances, np.inf)
         nearest = np.argsort(distances, axis=1)[:, : min(degree, len(nodes) - 1)]
         rows, columns = np.repeat(np.arange(len(nodes)), nearest.shape[1]), nearest.ravel()
-        return _list_table(nodes[rows], nodes[columns], distances[rows, columns], np.ones(len(rows), bool))
+        return _list_table(nodes[rows], nodes[columns], _coded(distances[rows, columns]), np.ones(len(rows), bool))
 
     dealt = points.select("node", "vector", F.explode(F.array(groups)).alias("group"))
     return dealt.groupBy("group").applyInArrow(meet, LIST_SCHEMA)
 
 
-def _circles(lists: DataFrame, degree: int, seed: int) -> DataFrame:
-    """Each ``pivot`` with every ``member`` of its circle: its neighbours, and a draw of nodes whose neighbour it is."""
-    edges = lists.select("node", F.inline(F.arrays_zip("neighbours", "is_new"))).toDF("pivot", "member", "is_new")
-    draw = F.row_number().over(Window.partitionBy("pivot").orderBy(F.xxhash64("pivot", "member", F.lit(seed))))
-    reverse = edges.toDF("member", "pivot", "is_new").withColumn("draw", draw).where(F.col("draw") <= degree)
-    return edges.unionByName(reverse.drop("draw"))
+def _circles(lists: DataFrame, n_blocks: int, degree: int, seed: int) -> DataFrame:
+    """Each ``node`` with its ``block`` and ``members``: its neighbours, and a draw of nodes whose neighbour it is."""
+    edges = lists.select("node", F.inline(F.arrays_zip("neighbours", "is_new"))).toDF("member", "node", "is_new")
+    # The lot travels with every link, so it has just one byte.
+    lot = F.pmod(F.xxhash64("node", "member", F.lit(seed)), F.lit(256))
+    draw = F.row_number().over(Window.partitionBy("node").orderBy(lot, "member"))
+    drawn = edges.withColumn("draw", draw).where(F.col("draw") <= degree).groupBy("node")
+    reverse = drawn.agg(F.collect_list(F.struct("member", "is_new")).alias("links"))
+    halves = lists.select("node", "neighbours", "is_new").union(reverse.select("node", "links.member", "links.is_new"))
+    dealt = halves.withColumn("block", (F.col("node") % n_blocks).cast("int")).repartitionById(n_blocks, "block")
+    both = dealt.groupBy("block", "node").agg(F.collect_list(F.struct("neighbours", "is_new")).alias("halves"))
+    return both.selectExpr("block", "node", "flatten(halves.neighbours) AS members", "flatten(halves.is_new) AS is_new")
 
 
-def _circle_meetings(circles: DataFrame, points: DataFrame, lists: DataFrame, n_blocks: int, degree: int) -> DataFrame:
+def _circle_meetings(circles: DataFrame, points: DataFrame, lists: DataFrame, degree: int) -> DataFrame:
     """For each node and block, the nearest neighbours of its neighbours that would improve the node's list."""
-    circles = circles.withColumn("block", F.col("pivot") % n_blocks)
     radii = lists.select("node", F.get("distances", degree - 1).alias("radius"))
-    known = points.select("node", "vector").join(radii, "node", "left").fillna({"radius": float("inf")})
-    wanted = circles.select(F.col("block").alias("wanted_by"), F.col("member").alias("node")).distinct()
+    known = points.select("node", "vector").join(radii, "node", "left").fillna({"radius": int(_coded(np.inf))})
+    wanted = circles.select(F.col("block").alias("wanted_by"), F.explode("members").alias("node")).distinct()
     # Even a hub is asked for only once per block, so this join has no hot key.
     fetched = wanted.join(known, "node")
 
-    def meet(edges: pa.Table, members: pa.Table) -> pa.Table:
+    def meet(own: pa.Table, members: pa.Table) -> pa.Table:
         members = members.sort_by("node")
-        nodes, radius = members["node"].to_numpy(), members["radius"].to_numpy()
-        vectors, (seats, is_new) = as_matrix(members["vector"]), _seats(edges, nodes)
+        nodes, radius = members["node"].to_numpy(), _decoded(members["radius"].to_numpy())
+        vectors, (seats, is_new) = as_matrix(members["vector"]), _seats(own, nodes)
         found = [
             _improvements(seats[first:][:PIVOTS_AT_ONCE], is_new[first:][:PIVOTS_AT_ONCE], vectors, radius)
             for first in range(0, len(seats), PIVOTS_AT_ONCE)
@@ -111,8 +119,11 @@ def _circle_meetings(circles: DataFrame, points: DataFrame, lists: DataFrame, n_
     return circles.groupBy("block").cogroup(fetched.groupBy("wanted_by")).applyInArrow(meet, LIST_SCHEMA)
 
 
-def _seats(edges: pa.Table, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _seats(circles: pa.Table, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """One row per circle: its members as indexes into ``nodes``, padded with -1, and which of them are new to it."""
+    around = circles["node"].take(pc.list_parent_indices(circles["members"]))
+    entries = [pc.list_flatten(circles[name]) for name in ("members", "is_new")]
+    edges = pa.table([around, *entries], ["pivot", "member", "is_new"])
     distinct = edges.group_by(["pivot", "member"], use_threads=False).aggregate([("is_new", "any")])
     ordered = distinct.sort_by([("pivot", "ascending"), ("member", "ascending")])
     pivots, members, fresh = map(np.asarray, ordered.columns)
@@ -130,7 +141,7 @@ def _improvements(seats: np.ndarray, is_new: np.ndarray, vectors: np.ndarray, ra
     strangers = (is_new[:, :, None] | is_new[:, None]) & taken[:, :, None] & taken[:, None]
     improves = strangers & (distances < radius[seats][:, :, None]) & ~np.eye(seats.shape[1], dtype=bool)
     circle, first, second = np.unravel_index(np.flatnonzero(improves), improves.shape)
-    return seats[circle, first], seats[circle, second], distances[circle, first, second]
+    return seats[circle, first], seats[circle, second], _coded(distances[circle, first, second])
 
 
 def _nearest_met(meetings: DataFrame, n_blocks: int, degree: int) -> DataFrame:
@@ -164,6 +175,15 @@ def _list_table(sorted_nodes: np.ndarray, *entries: np.ndarray) -> pa.Table:
     return pa.table([sorted_nodes[firsts], *lists], LIST_SCHEMA.split()[::2])
 
 
+def _coded(distances: np.ndarray | float) -> np.ndarray:
+    """The upper halves of doubles. They sort alike and keep six digits over the whole range, which floats would not."""
+    return (np.asarray(distances).view(np.int64) >> 32).astype(np.int32)
+
+
+def _decoded(codes: np.ndarray) -> np.ndarray:
+    return (codes.astype(np.int64) << 32).view(np.float64)
+
+
 def _squared_distances(vectors: np.ndarray) -> np.ndarray:
     """Between the rows of a matrix, or of each in a stack. Centring on one row keeps small distances accurate."""
     centred = np.subtract(vectors, vectors[..., :1, :], dtype=np.float64)
