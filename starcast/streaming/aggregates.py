@@ -42,7 +42,7 @@ def stream_tip_sentiment(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def _added_tips(parts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Scores are whole numbers, so rounding restores a part's sum exactly and the batches leave no trace in the mean."""
+    """Scores are whole numbers, so rounding restores a part's sum exactly, and batching cannot change the mean."""
     mean = F.try_divide(F.sum(F.rint(F.col("sentiment") * F.col("n_matched"))), F.sum("n_matched"))
     counts = [F.sum(name).alias(name) for name in ("tip_count", "n_matched")]
     return parts.groupBy(*keys).agg(*counts, mean.alias("sentiment"))

@@ -29,7 +29,8 @@ def test_a_stem_that_most_terms_contain(spark, is_large):
 
 def test_a_term_that_every_document_has(spark, is_large):
     listed = [(number, ["good"] * (1 + number % 3) + ["food"] * (number == 7)) for number in range(40)]
-    found = document_term_cells(local_table(spark, listed, "id int, stems array<string>"), ["id"], ["good", "good food"])
+    documents = local_table(spark, listed, "id int, stems array<string>")
+    found = document_term_cells(documents, ["id"], ["good", "good food"])
     expected = [(number, "good", 1, 1 + number % 3) for number in range(40)] + [(7, "good food", 2, 1)]
     assert rows(found) == sorted(expected)
     assert is_salted(found) == is_large
