@@ -2,7 +2,7 @@
 
 import logging
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -52,17 +52,19 @@ class MultinomialModel:
     cv_deviances: dict[float, float]
     fold_fits: Sequence[tuple[np.ndarray, np.ndarray]] = ()
 
-    def probabilities(self, basis: np.ndarray, out_of_fold_by: str | None = None) -> Column:
+    def probabilities(self, project: Callable[[np.ndarray], np.ndarray], out_of_fold_by: str | None = None) -> Column:
         """An array with the probability of each of ``classes``, from the sparse ``features`` before projection.
 
-        Given the key of the training rows, each of those is scored by the fit that left it out.
+        A projection is symmetric, so ``project`` is applied once to the weights instead of to every row. Given the key
+        of the training rows, each of those is scored by the fit that left it out.
         """
         fits, choice = [(self.weights, self.intercepts)], F.lit(0)
         if out_of_fold_by is not None:
             if not self.fold_fits:
                 raise ValueError("Only a freshly fitted model can score out of fold.")
             fits, choice = self.fold_fits, _fold_of(out_of_fold_by, len(self.fold_fits))
-        sparse_fits = [(weights @ basis @ basis.T, intercepts) for weights, intercepts in fits]
+        weights, intercepts = zip(*fits)
+        sparse_fits = list(zip(project(np.array(weights)), intercepts))
 
         @F.arrow_udf("array<double>")
         def class_probabilities(vectors: pa.Array, choices: pa.Array) -> pa.Array:

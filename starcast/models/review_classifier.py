@@ -47,7 +47,7 @@ class ReviewClassifier:
         """
         classes, shares = list(self.model.classes), F.col("_probabilities")
         scored = self.encoder.encode(digests, self.extras).withColumn(
-            "_probabilities", self.model.probabilities(self.spectrum.directions, "row_id" if out_of_fold else None)
+            "_probabilities", self.model.probabilities(self.spectrum.project, "row_id" if out_of_fold else None)
         )
         likeliest = F.element_at(F.lit(classes), F.array_position(shares, F.array_max(shares)).cast("int"))
         by_class = [

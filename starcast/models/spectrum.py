@@ -18,7 +18,8 @@ from starcast.models.gram import Gram
 from starcast.models.panels import PANEL_CELLS, Panels, panel_width
 from starcast.models.sparse import SparseRows
 from starcast.operators.joins import BROADCAST_BYTES
-from starcast.runtime import local_table, share, task_slots
+from starcast.operators.summaries import summarise
+from starcast.runtime import local_table, require_room, share, shared_value, task_slots
 from starcast.sources.outputs import OutputFolder
 
 ENERGY_SHARE = 0.95
@@ -89,13 +90,34 @@ class Spectrum:
     def energy_shares(self) -> np.ndarray:
         return self.singular_values**2 / self.total_energy
 
+    @property
+    def n_bytes(self) -> int:
+        """The size of all directions."""
+        return self.k * self.width * np.dtype(float).itemsize
+
     @cached_property
     def directions(self) -> np.ndarray:
-        """The directions as columns, collected for a model on them. ``spark.driver.maxResultSize`` is the bound."""
+        """The directions as columns, collected to fit a model. ``spark.driver.maxResultSize`` is the bound."""
         if not self.k:
             return np.zeros((self.width, 0))
+        require_room(self.table.sparkSession, self.n_bytes, f"{self.k:,} directions")
         return np.ascontiguousarray(as_matrix(self.table.toArrow().sort_by("component")["loadings"]).T)
 
+    def project(self, vectors: np.ndarray) -> np.ndarray:
+        """A few dense rows, such as a model's weights, within the directions.
+
+        Directions that are too large to broadcast stay in their table, and the vectors go to them in one pass.
+        """
+        if self.n_bytes <= BROADCAST_BYTES:
+            return vectors @ self.directions @ self.directions.T
+        with shared_value(self.table.sparkSession, vectors) as shared:
+
+            def of_batch(batch: pa.RecordBatch) -> np.ndarray:
+                loadings = as_matrix(batch["loadings"])
+                return shared.value @ loadings.T @ loadings
+
+            return summarise(self.table.select("loadings"), of_batch, np.add)
+
     def with_projection(self, df: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Add to rows with unique ``keys`` the dense array ``projected``: their ``features`` within the directions."""
 
@@ -130,7 +152,7 @@ class Spectrum:
 
     def _with_sums(self, df: DataFrame, keys: Sequence[str], contribution: Contribution, size: int) -> DataFrame:
         """Add the ``size`` figures of all directions as ``_sums``: by broadcast if these are small, else by a join."""
-        if self.k * self.width * np.dtype(float).itemsize > BROADCAST_BYTES:
+        if self.n_bytes > BROADCAST_BYTES:
             return df.join(_sums_by_join(df, keys, self, contribution, size), list(keys))
         shared = share(df.sparkSession, self.directions)
 

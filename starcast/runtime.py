@@ -21,6 +21,7 @@ from pyspark.sql.types import StructType
 MAX_CONCURRENT_ACTIONS = 6
 BYTES_PER_PARAMETER = 100
 MOST_ROWS = 2**31 - 2
+RESULT_BUDGET = "spark.driver.maxResultSize"
 RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -146,9 +147,19 @@ def collect_bounded(df: DataFrame, limit: int, what: str) -> list[Row]:
 
 def collect_parameters(df: DataFrame, what: str) -> list[Row]:
     """One row per parameter of a model, such as a level or a term. ``spark.driver.maxResultSize`` is the only bound."""
-    budget = df.sparkSession.sparkContext._jsc.sc().conf().getSizeAsBytes("spark.driver.maxResultSize", "1g")
-    limit = min(budget // BYTES_PER_PARAMETER or MOST_ROWS, MOST_ROWS)
-    return collect_bounded(df, limit, f"{what}; raise spark.driver.maxResultSize")
+    limit = min(_result_budget(df.sparkSession) // BYTES_PER_PARAMETER or MOST_ROWS, MOST_ROWS)
+    return collect_bounded(df, limit, f"{what}; raise {RESULT_BUDGET}")
+
+
+def require_room(spark: SparkSession, n_bytes: int, what: str) -> None:
+    """Refuse a matrix that exceeds ``spark.driver.maxResultSize``, before any of it has been sent to the driver."""
+    if 0 < _result_budget(spark) < n_bytes:
+        raise ValueError(f"The {what} take {n_bytes:,} bytes; raise {RESULT_BUDGET} or use fewer features.")
+
+
+def _result_budget(spark: SparkSession) -> int:
+    """In bytes; 0 stands for no bound."""
+    return spark.sparkContext._jsc.sc().conf().getSizeAsBytes(RESULT_BUDGET, "1g")
 
 
 def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

@@ -82,7 +82,7 @@ def test_the_penalty_and_weights_are_those_of_a_slow_cross_validation(spark, pro
     assert model.penalty == min(expected, key=expected.get)
     slopes = slow_fit(design, targets, model.penalty)[1:]
     np.testing.assert_allclose(model.weights, slopes.T / matrix.std(axis=0), atol=0.005)
-    out_of_fold = [row[1] for row in sorted(df.select("id", model.probabilities(np.eye(19), "id")).collect())]
+    out_of_fold = [row[1] for row in sorted(df.select("id", model.probabilities(np.asarray, "id")).collect())]
     np.testing.assert_allclose(out_of_fold, held_out_probabilities(model.penalty), atol=0.005)
 
 

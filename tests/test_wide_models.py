@@ -1,12 +1,14 @@
 """Models with very many features or levels, and fits that cannot settle."""
 
 import tracemalloc
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from starcast import runtime
 from starcast.models import huber, panels, penalised, spectrum, wide_spectrum
 from starcast.models.convergence import StalledFit
 from starcast.models.gram import Gram
@@ -22,6 +24,7 @@ from starcast.operators import joins
 from starcast.operators.encoding import indicators, model_levels
 from starcast.operators.metrics import mse
 from starcast.runtime import checkpoint, local_table
+from starcast.sources.outputs import OutputFolder
 from tests.support import plain
 from tests.support.vectors import VECTOR_TYPE, sparse_table
 
@@ -99,6 +102,35 @@ def test_projection_is_the_same_by_broadcast_and_by_join(spark, counts, monkeypa
     np.testing.assert_allclose(rows[["input_norm", "projected_norm", "reading"]].T, figures, atol=1e-7)
 
 
+@pytest.mark.parametrize("broadcast", [True, False])
+def test_a_saved_model_scores_alike_whether_or_not_its_directions_are_collected(
+    spark, counts, monkeypatch, tmp_path, broadcast
+):
+    matrix, rng, outputs = counts[0][:400], np.random.default_rng(17), OutputFolder(spark, str(tmp_path))
+    df, directions = sparse_table(spark, matrix), plain.leading_directions(matrix)
+    Spectrum.of(Gram.of(df, 300)).save(outputs, "directions")
+    saved = Spectrum.load(outputs, "directions")
+    saved = replace(saved, table=saved.table.repartition(20))
+    if not broadcast:
+        monkeypatch.setattr(spectrum, "BROADCAST_BYTES", 0)
+    model = lasso.MultinomialModel([1, 2, 3], rng.normal(size=(3, 300)), rng.normal(size=3), 1.0, {})
+    shares = [row[1] for row in sorted(df.select("id", model.probabilities(saved.project)).collect())]
+    odds = np.exp(matrix @ directions @ directions.T @ model.weights.T + model.intercepts)
+    assert ("directions" in vars(saved)) == broadcast
+    np.testing.assert_allclose(shares, odds / odds.sum(axis=1, keepdims=True), atol=1e-6)
+
+
+def test_matrices_beyond_the_result_budget_are_refused_before_they_are_collected(spark, monkeypatch):
+    monkeypatch.setattr(runtime, "_result_budget", lambda _: 100_000)
+    # 200 levels are within the budget, but all 10,000 pairs of them occur.
+    df = spark.range(10_000).selectExpr("id", "string(id % 100) AS city", "string(id div 100) AS kind", "id / 7 AS y")
+    with pytest.raises(ValueError, match="pairs of terms"):
+        level_lasso_path(df, "id", "y", [], ["city", "kind"], 2)
+    unreadable = df.select(F.raise_error("collected").alias("loadings"))
+    with pytest.raises(ValueError, match="20 directions take 160,000 bytes"):
+        np.asarray(Spectrum(np.ones(20), unreadable, 1000, 20.0).directions)
+
+
 def test_the_blocks_of_the_hessian_do_not_change_the_classifier(spark, counts, monkeypatch):
     df = checkpoint(sparse_table(spark, counts[0][:, :20], y=counts[1]))
     whole = lasso.fit_multinomial_lasso(df, "id", "y", np.eye(20), 3)
@@ -120,7 +152,7 @@ def test_spectrum_and_classifier_need_no_square_array_of_all_features(spark, cou
     peak = tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
     energies = np.linalg.svd(common, compute_uv=False) ** 2 + rare.shape[1]
-    shares = [row[1] for row in sorted(df.select("id", model.probabilities(found.directions)).collect())]
+    shares = [row[1] for row in sorted(df.select("id", model.probabilities(found.project)).collect())]
     np.testing.assert_allclose(found.singular_values**2, energies[: found.k])
     assert np.mean(np.argmax(shares, axis=1) == labels) > 0.65 and peak < WIDTH**2
 
