@@ -33,12 +33,17 @@ DATES = (
 ERA_FACTORS = {73_049: 4297, 73_048: 397, 36_525: 487, 36_524: 397}
 # A number goes on, as in a date or a decimal fraction.
 GOES_ON = r"[-/.]\d"
+NAME_PART = r"[\p{L}\p{M}\p{N}._%+-]"
+# A card may stand anywhere in a row of groups. The row ends before a group that starts a date, an address or the like.
+FURTHER_GROUPS = rf"(?:(?:-| (?!{NAME_PART}++@))\d{{4}}(?![\p{{L}}\p{{N}}]|[/.]\d|-\d\d?-|[ -]\d{{6}}[ -]))*+"
 CARDS = (
     r"\d{13,19}",
-    rf"[2-6]\d{{3}}(?:[ -]\d{{4}}){{3}}(?:[ -]\d{{1,3}}(?!{GOES_ON}))?",
+    rf"(?!20)[2-6]\d{{3}}(?:[ -]\d{{4}}){{3}}{FURTHER_GROUPS}(?:[ -]\d{{1,3}}(?!{GOES_ON}))?",
     r"\d{4}[ -]\d{6}[ -]\d{4,5}",
 )
-NAME_PART = r"[\p{L}\p{M}\p{N}._%+-]"
+MOST_CARD_GROUPS = 5
+# Among bare digits, the n-th letter marks the start of a card of n digits. Marks within a card are passed over.
+MARKED_CARD = "|".join(rf"{string.ascii_lowercase[n - 1]}(?:[a-z]?\d){{{n}}}" for n in range(13, 20))
 # Social security areas run from 001 to 899 without 666, groups from 01 and serials from 0001.
 UNUSED_AREA, SSN_RADICES = 666, (898, 99, 9999)
 # The code points of accented Latin, Greek, Cyrillic, Armenian, Hebrew, Arabic, Devanagari, Thai, kana, Han and Hangul.
@@ -148,23 +153,21 @@ def _luhn_sum(digits: Column) -> Column:
     return F.aggregate(F.transform(F.reverse(digits), term), F.lit(0), lambda total, part: total + part)
 
 
-def _longest_valid(value: Column, is_valid: Callable[[Column], Column], change: Callable[[Column], Column]) -> Column:
-    """Change as many of a value's first groups as are valid together, or give null. More may be just what followed.
-
-    Both functions get those groups without their separators.
-    """
-    groups = F.split(value, "[ -]")
+def _longest_valid(groups: Column, is_valid: Callable[[Column], Column]) -> Column:
+    """As many of the first groups as are valid together, joined, or null. More may be just what followed."""
     beginnings = F.transform(groups, lambda _, last: F.array_join(F.slice(groups, 1, last + 1), ""))
+    return F.try_element_at(F.filter(beginnings, lambda part: is_valid(part)), F.lit(-1))
 
-    def changed(valid: Column) -> Column:
-        whole = F.concat(change(valid), F.substr(F.array_join(groups, ""), F.length(valid) + 1))
-        return F.when(valid.isNotNull(), _refilled(value, r"\w", _matches(whole, r"\w")))
 
-    return bound(F.try_element_at(F.filter(beginnings, lambda part: is_valid(part)), F.lit(-1)), changed)
+def _grouped_like(value: Column, bare: Column) -> Column:
+    return _refilled(value, r"\w", _matches(bare, r"\w"))
 
 
 def _card(value: Column, key: Column) -> Column:
-    """A number of a card network that passes Luhn's test. The first digit stays, and the pseudonym passes too."""
+    """Numbers of a card network that pass Luhn's test. The first digit stays, and the pseudonym passes too.
+
+    In a row of groups, any but a year from 2000 to 2099 may start a card. Where two cards overlap, the first counts.
+    """
 
     def is_valid(number: Column) -> Column:
         return number.rlike(r"^[2-6]\d{12,18}$") & (_luhn_sum(_matches(number, DIGIT).cast("array<int>")) % 10 == 0)
@@ -175,7 +178,20 @@ def _card(value: Column, key: Column) -> Column:
 
         return bound(_permuted_after(F.slice(digits, 1, F.size(digits) - 1), 1, key), completed)
 
-    return _longest_valid(value, is_valid, lambda number: _with_numbers(number, DIGIT, change))
+    def marked(groups: Column) -> Column:
+        def with_mark(group: Column, place: Column) -> Column:
+            n_digits = F.length(_longest_valid(F.slice(groups, place + 1, MOST_CARD_GROUPS), is_valid))
+            mark = F.when(~group.rlike(r"^20\d\d$"), F.substr(F.lit(string.ascii_lowercase), n_digits, F.lit(1)))
+            return F.concat_ws("", mark, group)
+
+        return F.array_join(F.transform(groups, with_mark), "")
+
+    def changed(row: Column) -> Column:
+        cards = F.transform(_matches(row, MARKED_CARD), lambda card: _matches(card, DIGIT).cast("array<int>"))
+        images = F.transform(cards, lambda digits: F.array_join(change(digits).cast("array<string>"), ""))
+        return F.when(row.rlike("[a-z]"), _grouped_like(value, _refilled(row, MARKED_CARD, images)))
+
+    return bound(bound(F.split(value, "[ -]"), marked), changed)
 
 
 def _iban_remainder(value: Column) -> Column:
@@ -192,7 +208,12 @@ def _iban(value: Column, key: Column) -> Column:
         draft = F.concat(F.left(iban, F.lit(2)), F.lit("00"), account)
         return bound(draft, lambda new: F.overlay(new, F.format_string("%02d", 98 - _iban_remainder(new)), 3))
 
-    return _longest_valid(value, lambda iban: (F.length(iban) >= 15) & (_iban_remainder(iban) == 1), change)
+    def changed(iban: Column) -> Column:
+        whole = F.concat(change(iban), F.substr(F.array_join(groups, ""), F.length(iban) + 1))
+        return F.when(iban.isNotNull(), _grouped_like(value, whole))
+
+    groups = F.split(value, " ")
+    return bound(_longest_valid(groups, lambda iban: (F.length(iban) >= 15) & (_iban_remainder(iban) == 1)), changed)
 
 
 def _north_american_phone(value: Column, key: Column) -> Column:
