@@ -189,13 +189,16 @@ def _next_level(wave: Wave, blocks: DataFrame, levels: dict[int, _Level], last:
 
 
 def _count_all_features(grid: FeatureGrid, grove: Grove, block: RowBlock, visits: Visits) -> Histogram:
-    """A child may split on other features than its parent, so all are counted. ``NO_ROW`` gets a node's own sums."""
-    keys, owners = [visits.nodes * grid.n_cells], [np.arange(len(visits.rows))]
-    for column in grid.limited_to(grove.settings.features, block.cells.T):
-        cells = column.take(visits.rows)
-        owners.append(np.flatnonzero(cells != NO_ROW))
-        keys.append((keys[0] + cells).take(owners[-1]))
-    return Histogram.count(np.concatenate(keys), np.concatenate(owners), block.amounts(grove, visits))
+    """A child may split on other features than its parent, so all are counted. ``NO_ROW`` gets a node's own sums.
+
+    The columns are counted in turn, so that memory does not grow with their number.
+    """
+    starts, amounts = visits.nodes * grid.n_cells, block.amounts(grove, visits)
+    parts = [Histogram.count(starts, None, amounts)]
+    for column in filter(np.any, block.columns(grid, grove.settings.features)):
+        counted = Histogram.count(starts + column.take(visits.rows), None, amounts)
+        parts.append(counted.where(counted.keys % grid.n_cells != NO_ROW))
+    return Histogram.total(parts)
 
 
 def _with_siblings(level: _Level, by_role: dict[str, Histogram], n_cells: int) -> Histogram:

@@ -1,7 +1,7 @@
 """Sparse histograms of nodes by cells, and the blocks of rows that they are counted from."""
 
 from collections.abc import Callable, Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import NamedTuple
 
 import numpy as np
@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from starcast.functions.arrays import as_matrix
+from starcast.models.trees.grid import FeatureGrid
 from starcast.models.trees.grove import Grove
 from starcast.models.trees.nodes import Visits
 
@@ -24,18 +25,19 @@ class Histogram(NamedTuple):
     sums: np.ndarray
 
     @classmethod
-    def count(cls, keys: np.ndarray, owners: np.ndarray, amounts: np.ndarray) -> "Histogram":
-        """Add to each key the ``amounts`` of its owner."""
+    def count(cls, keys: np.ndarray, owners: np.ndarray | None, amounts: np.ndarray) -> "Histogram":
+        """Add to each key the ``amounts`` of its owner. Without ``owners``, the amounts are in the keys' order."""
         size, distinct = keys.max(initial=-1) + 1, None
         if len(keys) < DENSE_SHARE * size:
             bits = amounts.shape[1].bit_length()
-            ordered = keys << bits | owners
+            ordered = keys << bits | (np.arange(len(keys)) if owners is None else owners)
             ordered.sort()
             keys, owners = ordered >> bits, ordered & (1 << bits) - 1
             is_new = np.append(True, keys[1:] != keys[:-1])
             distinct, keys = keys.take(np.flatnonzero(is_new)), is_new.astype(np.intp).cumsum() - 1
             size = len(distinct)
-        sums = np.array([np.bincount(keys, amount.take(owners), size) for amount in amounts], np.float64)
+        owned = amounts if owners is None else (amount.take(owners) for amount in amounts)
+        sums = np.array([np.bincount(keys, amount, size) for amount in owned], np.float64)
         return cls(np.arange(size), sums).where(sums[0] != 0) if distinct is None else cls(distinct, sums)
 
     @classmethod
@@ -61,6 +63,14 @@ class RowBlock:
     rows: pa.RecordBatch
     cells: np.ndarray
     n_classes: int | None
+    _limited: dict[tuple[str, ...] | None, np.ndarray] = field(default_factory=dict)
+
+    def columns(self, grid: FeatureGrid, features: tuple[str, ...] | None) -> np.ndarray:
+        """The cells of some features by column. A forest's groves come in a row, so the last answer is kept."""
+        if features not in self._limited:
+            self._limited.clear()
+            self._limited[features] = grid.limited_to(features, self.cells.T)
+        return self._limited[features]
 
     def times_drawn(self, grove: Grove) -> np.ndarray:
         """How often each tree of a grove learns from each row."""

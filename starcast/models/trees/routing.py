@@ -6,6 +6,7 @@ never shuffled more often than there are plots, and branches that share rows are
 
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +17,7 @@ from starcast.models.trees.nodes import Nodes, Visits
 
 # A task handles its rows in slices that make about so many visits.
 VISITS_PER_SLICE = 1_000_000
+TICKETS_PER_STEP = 100_000
 ADDRESS = StructType().add("piece", "long").add("tickets", "binary")
 
 
@@ -66,14 +68,17 @@ class Routes:
         """For each grove, the visits to the roots of the one piece that these rows were sent to."""
         tickets, counts = binary_items(rows["tickets"], self._ticket_type)
         bits, piece = len(rows).bit_length(), rows["piece"][0].as_py()
-        entries = np.left_shift(tickets, bits, dtype=np.intp, casting="unsafe")
-        entries |= np.arange(len(rows), dtype=np.min_scalar_type(len(rows))).repeat(counts)
-        entries.sort()
+        offsets = np.cumulative_sum(counts, include_initial=True)
         first, last = np.searchsorted(self.pieces, [piece, piece + 1])
         groves, firsts = np.unique(self.groves[first:last], return_index=True)
-        starts = np.searchsorted(entries, first + firsts << bits + self.tag_bits)
-        for grove, number, own in zip(groves.tolist(), first + firsts, np.split(entries, starts[1:])):
-            roots, tags = (own >> bits + self.tag_bits) - number, own >> bits & (1 << self.tag_bits) - 1
+        bounds = np.append(first + firsts, last) << self.tag_bits
+        # Only one grove's tickets are widened and sorted at a time.
+        for grove, (lowest, beyond) in zip(groves.tolist(), pairwise(bounds.tolist())):
+            places = _places_within(tickets, lowest, beyond)
+            own = (tickets.take(places).astype(np.intp) - lowest) << bits
+            own |= np.arange(len(rows)).repeat(np.diff(np.searchsorted(places, offsets)))
+            own.sort()
+            roots, tags = own >> bits + self.tag_bits, own >> bits & (1 << self.tag_bits) - 1
             yield grove, Visits(own & (1 << bits) - 1, roots, tags)
 
     @property
@@ -83,3 +88,8 @@ class Routes:
     @property
     def _ticket_type(self) -> np.dtype:
         return np.min_scalar_type((1 << self._ticket_bits) - 1)
+
+
+def _places_within(tickets: np.ndarray, lowest: int, beyond: int) -> np.ndarray:
+    parts = ((start, tickets[start : start + TICKETS_PER_STEP]) for start in range(0, len(tickets), TICKETS_PER_STEP))
+    return np.concatenate([start + np.flatnonzero((part >= lowest) & (part < beyond)) for start, part in parts])
