@@ -193,12 +193,12 @@ def _count_all_features(grid: FeatureGrid, grove: Grove, block: RowBlock, visits
 
     The columns are counted in turn, so that memory does not grow with their number.
     """
-    starts, amounts = visits.nodes * grid.n_cells, block.amounts(grove, visits)
+    starts, amounts = block.keyed(visits.nodes * grid.n_cells, visits.rows), block.amounts(grove, visits)
     parts = [Histogram.count(starts, None, amounts)]
     for column in filter(np.any, block.columns(grid, grove.settings.features)):
-        counted = Histogram.count(starts + column.take(visits.rows), None, amounts)
-        parts.append(counted.where(counted.keys % grid.n_cells != NO_ROW))
-    return Histogram.total(parts)
+        counted = Histogram.count(starts + column.take(visits.rows) * block.keys_per_cell, None, amounts)
+        parts.append(counted.where(counted.keys // block.keys_per_cell % grid.n_cells != NO_ROW))
+    return block.by_class(Histogram.total(parts))
 
 
 def _with_siblings(level: _Level, by_role: dict[str, Histogram], n_cells: int) -> Histogram:

@@ -71,12 +71,16 @@ class Growth:
 def merged_visits(grove: Grove, grid: FeatureGrid, block: RowBlock, visits: Visits) -> tuple[np.ndarray, Histogram]:
     """Rows that agree in all of a forest's features never part, so each node needs just one weighted row for them.
 
-    Returns the cells of those distinct rows, and their amounts by node * distinct rows + distinct row.
+    Returns the cells of those distinct rows, and their amounts by node * distinct rows + distinct row. Rows of
+    different classes stay distinct, and have their class in a last column.
     """
     is_visited = np.bincount(visits.rows, minlength=len(block.cells)) > 0
-    cells, kinds = distinct_rows(grid.limited_to(grove.settings.features, block.cells[is_visited]))
+    cells = grid.limited_to(grove.settings.features, block.cells[is_visited])
+    if block.n_classes:
+        cells = np.column_stack([cells, block.rows["label"].to_numpy()[is_visited].astype(cells.dtype)])
+    cells, kinds = distinct_rows(cells)
     keys = visits.nodes * len(cells) + kinds.take(is_visited.cumsum() - 1).take(visits.rows)
-    return cells, Histogram.count(keys, np.arange(len(keys)), block.amounts(grove, visits))
+    return cells, Histogram.count(keys, None, block.amounts(grove, visits))
 
 
 def grow_to_leaves(
@@ -85,12 +89,16 @@ def grow_to_leaves(
     """Grow ``roots``, all of whose visits are at hand, until no node can split."""
     cells, merged = merged_visits(grove, grid, block, visits)
     (places, rows), amounts, growth = merged.nodes_and_cells(len(cells)), merged.sums, Growth(grove.settings, roots)
-    columns = [(column, candidates.places.take(column)) for column in cells.T.astype(np.intp, "C") if column.any()]
+    by_column = cells.T[: len(grid.columns)].astype(np.intp, "C")
+    columns = [(column, candidates.places.take(column)) for column in by_column if column.any()]
     while len(rows):
         subsets, starts = candidates.subsets(growth.front.trees, growth.front.salts).take(places), places * grid.n_cells
         owners = [np.flatnonzero(candidates.include(subsets, features.take(rows))) for _, features in columns]
         keys = [starts.take(own) + column.take(rows.take(own)) for own, (column, _) in zip(owners, columns)]
-        counted = Histogram.count(np.concatenate(keys), np.concatenate(owners), amounts)
+        keys, owners = np.concatenate(keys), np.concatenate(owners)
+        if block.n_classes:
+            keys = keys * block.n_classes + cells[:, -1].take(rows).take(owners)
+        counted = block.by_class(Histogram.count(keys, owners, amounts))
         splits = choose_splits(grove.settings, grid, growth.front.sums, counted)
 
         split_cells = np.full(len(growth.front.nodes), NO_ROW)

@@ -84,12 +84,34 @@ class RowBlock:
         return Visits.at_roots(self.times_drawn(grove))
 
     def amounts(self, grove: Grove, visits: Visits) -> np.ndarray:
-        """What each visit adds to a node: its weight, then that by class or times the label and its square."""
-        weights, labels = visits.tags.astype(np.float64), self.rows["label"].to_numpy().take(visits.rows)
+        """What each visit adds to a node: its weight and, without classes, that times the label and its square.
+
+        A visit adds to one class only, so the class goes into its key instead; see ``keyed``.
+        """
+        weights = visits.tags.astype(np.float64)
         if self.n_classes:
-            return np.vstack([weights, weights * (labels == np.arange(self.n_classes)[:, None])])
+            return weights[None]
+        labels = self.rows["label"].to_numpy().take(visits.rows)
         return np.array([weights, weights * labels, *([weights * labels**2] if grove.settings.min_gain else [])])
 
+    @property
+    def keys_per_cell(self) -> int:
+        return self.n_classes or 1
+
+    def keyed(self, keys: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        """The keys of some rows, with each row's class, if any, as a last digit."""
+        return keys * self.n_classes + self.rows["label"].to_numpy().take(rows) if self.n_classes else keys
+
+    def by_class(self, counted: Histogram) -> Histogram:
+        """From ``keyed`` weights back to plain keys, each with its whole weight and then that of each class."""
+        if not self.n_classes:
+            return counted
+        keys, labels = counted.nodes_and_cells(self.n_classes)
+        is_new = np.diff(keys, prepend=-1) != 0
+        places, sums = is_new.astype(np.intp).cumsum() - 1, np.zeros((1 + self.n_classes, np.count_nonzero(is_new)))
+        sums[0], sums[1 + labels, places] = np.bincount(places, counted.sums[0]), counted.sums[0]
+        return Histogram(keys.take(np.flatnonzero(is_new)), sums)
+
 
 def by_block(
     blocks: DataFrame, n_classes: int | None, work: Callable[[RowBlock], Iterator], schema: StructType | str

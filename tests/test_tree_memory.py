@@ -46,3 +46,7 @@ def test_a_plot_reads_its_tickets_without_a_copy_of_them_all():
     rows = pa.record_batch({"piece": [1] * N_ROWS, "tickets": as_binary_array(tickets, 1000 * np.arange(N_ROWS + 1))})
     sizes, peak = with_peak(lambda: [np.bincount(visits.nodes).tolist() for _, visits in routes.receive(rows)])
     assert sizes == [[N_ROWS] * 10] * 100 and peak < tickets.nbytes
+
+
+def test_more_classes_take_no_more_memory_to_count():
+    assert peak_of_counting(2, 20) < 1.5 * peak_of_counting(2, 2)
