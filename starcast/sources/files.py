@@ -1,6 +1,7 @@
 """Small file operations on whichever file system a path names: local, HDFS or an object store."""
 
 import uuid
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -27,6 +28,11 @@ class Location:
         """The path with its scheme and host, for readers that do not know the session's default file system."""
         return self._system.makeQualified(self._path).toUri().toASCIIString()
 
+    def mounted(self) -> Path | None:
+        """The plain path of an existing place, also behind a mount table; None if only Hadoop's clients reach it."""
+        resolved = self._system.resolvePath(self._path).toUri()
+        return Path(resolved.getPath()) if resolved.getScheme() == "file" else None
+
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
