@@ -92,8 +92,16 @@ def _walk(
         ]
         returned, pilot = [by_fold[NO_FOLD] for by_fold in fits], fits[len(fits) // 2][NO_FOLD]
         solver.tune(STIFFNESS * pilot.penalty)
-        solver.train([fit for by_fold in fits for fit in by_fold.values()], pilot, FOLD_TOLERANCE * objective)
-        solver.train(returned, pilot, RETURNED_TOLERANCE * objective)
+        fold_tolerance = FOLD_TOLERANCE * objective
+        if folded.is_tall(solver.design):
+            solver.train(returned, pilot, RETURNED_TOLERANCE * objective)
+            fits = solver.branch_off(returned, sizes)
+            every_fit = [fit for by_fold in fits for fit in by_fold.values()]
+            solver.train([fit for fit in every_fit if fit.promised_gain > fold_tolerance], pilot, fold_tolerance)
+            solver.score_held_out(fits)
+        else:
+            solver.train([fit for by_fold in fits for fit in by_fold.values()], pilot, fold_tolerance)
+            solver.train(returned, pilot, RETURNED_TOLERANCE * objective)
         solutions += [fit.solution for fit in returned]
         held_out_losses += [sum(fit.held_out_loss for fit in by_fold.values()) for by_fold in fits]
         (before_last, last), objective = [last, *fits][-2:], returned[-1].objective
