@@ -42,7 +42,7 @@ def tokens(text: Column | str) -> Column:
 
 def splittable(text: Column | str) -> Column:
     """A text in which ``split_tokens`` finds the ``tokens``. Only one that is not ASCII needs the slow pattern."""
-    is_wide = F.regexp_like(text, F.lit(r"[^\x00-\x7F]"))
+    is_wide = (F.octet_length(text) > F.length(text)) | ~F.is_valid_utf8(text)
     return F.concat(F.coalesce(F.when(is_wide, F.array_join(tokens(text), " ")), text, F.lit("")), F.lit(" "))
 
 
@@ -57,6 +57,14 @@ def split_tokens(texts: pa.Array) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.searchsorted(starts, np.cumulative_sum(sizes, include_initial=True)), found)
 
 
+def split_terms(documents: pa.ListArray) -> tuple[np.ndarray, pa.Array]:
+    """The ``singles_and_pairs`` of a batch in one array, after the number of the document that each one is from."""
+    items, owners = documents.flatten(), np.arange(len(documents)).repeat(documents.value_lengths().fill_null(0))
+    goes_on = owners[:-1] == owners[1:]
+    pairs = pc.binary_join_element_wise(items[:-1], items[1:], pa.scalar(" ", items.type)).filter(goes_on)
+    return np.concatenate([owners, owners[1:][goes_on]]), pa.concat_arrays([items, pairs])
+
+
 def sliding_windows(items: Column | str, width: int) -> Column:
     """One struct ``(w1, ..., w<width>)`` per item: the item and its successors, null beyond the end."""
     shifted = [F.slice(items, start, F.size(items)).alias(f"w{start}") for start in range(1, width + 1)]

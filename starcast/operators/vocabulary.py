@@ -1,19 +1,21 @@
 """Stemmed documents and their vocabularies. A term is one stem or two consecutive stems joined by a space."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 
-from pyspark.ml.feature import CountVectorizerModel
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcast.functions.stemming import stems
-from starcast.functions.text import singles_and_pairs, sliding_windows, tokens
+from starcast.functions.text import split_terms, tokens
 from starcast.operators.joins import lookup
 from starcast.operators.sentiment import polar_entries
-from starcast.runtime import local_table, stored
+from starcast.runtime import local_table, share, stored
 
 
 @dataclass(frozen=True)
@@ -60,15 +62,26 @@ def sentiment_stems(lexicon: DataFrame) -> DataFrame:
 def count_terms(documents: DataFrame) -> DataFrame:
     """``term_count`` and ``doc_count`` of every term of the column ``stems``.
 
-    Sorting a document's terms in place puts its repeats side by side, so that both counts need one shuffle, of
-    partial sums by term, and none by document.
+    A batch counts its own documents, so that both counts need one shuffle, of partial sums by term, and none by
+    document.
     """
-    in_order = documents.select(F.sort_array(singles_and_pairs("stems")).alias("terms"))
-    occurrences = in_order.select(F.inline(sliding_windows("terms", 2)).alias("term", "next_term"))
-    return occurrences.groupBy("term").agg(
-        F.count("*").alias("term_count"),
-        F.count_if(~F.col("term").eqNullSafe(F.col("next_term"))).alias("doc_count"),
-    )
+
+    def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            owners, terms = split_terms(batch["stems"])
+            encoded = terms.dictionary_encode()
+            numbers = encoded.indices.to_numpy()
+            counts = np.bincount(numbers), np.bincount(_cells(owners, numbers)[1])
+            yield pa.record_batch([encoded.dictionary, *counts], ["term", "term_count", "doc_count"])
+
+    partial = documents.select("stems").mapInArrow(of_batches, "term string, term_count bigint, doc_count bigint")
+    return partial.groupBy("term").agg(*[F.zeroifnull(F.sum(name)).alias(name) for name in partial.columns[1:]])
+
+
+def _cells(owners: np.ndarray, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct pairs of a document and a term's number in ascending order, and how often each occurs."""
+    cells, counts = np.unique(owners << 32 | numbers, return_counts=True)
+    return cells >> 32, cells.astype(np.int32), counts
 
 
 def terms_containing(vocabulary: DataFrame, wanted_stems: DataFrame) -> DataFrame:
@@ -82,12 +95,18 @@ def terms_containing(vocabulary: DataFrame, wanted_stems: DataFrame) -> DataFram
 
 def with_term_counts(documents: DataFrame, vocabulary: Sequence[str]) -> DataFrame:
     """Add the sparse vector ``term_counts``: how often each term of a model's vocabulary occurs in ``stems``."""
-    # The vectoriser refuses an empty vocabulary; no term equals the empty string.
-    vectoriser = CountVectorizerModel.from_vocabulary(list(vocabulary) or [""], "_terms", "_vector")
-    counted = vectoriser.transform(documents.withColumn("_terms", singles_and_pairs("stems")))
-    sparse = F.struct(F.col("_vector.indices").alias("indices"), F.col("_vector.values").alias("values"))
-    unwrapped = counted.withColumn("_vector", F.unwrap_udt("_vector"))
-    return unwrapped.withColumn("term_counts", sparse).drop("_terms", "_vector")
+    shared = share(documents.sparkSession, pa.array(vocabulary, pa.string()))
+
+    @F.arrow_udf("indices array<int>, values array<double>")
+    def term_counts(stemmed: pa.Array) -> pa.Array:
+        owners, terms = split_terms(stemmed)
+        numbers = pc.index_in(terms, shared.value).fill_null(-1).to_numpy()
+        owners, numbers, counts = _cells(owners[numbers >= 0], numbers[numbers >= 0])
+        offsets = np.searchsorted(owners, np.arange(len(stemmed) + 1))
+        lists = [pa.ListArray.from_arrays(offsets, items) for items in (numbers, counts.astype(np.float64))]
+        return pa.StructArray.from_arrays(lists, ["indices", "values"])
+
+    return documents.withColumn("term_counts", term_counts("stems"))
 
 
 def document_term_cells(documents: DataFrame, keys: Sequence[str], vocabulary: Sequence[str]) -> DataFrame:
