@@ -7,7 +7,7 @@ features that occur together and not the number of rows.
 import math
 import operator
 from collections import defaultdict
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import reduce
 from itertools import groupby
@@ -37,6 +37,8 @@ TILE_SCHEMA = "weighting bigint, high bigint, low bigint, places binary, sums bi
 
 RowWeights = Callable[[pa.RecordBatch, SparseRows], np.ndarray]
 Share = tuple[np.ndarray, np.ndarray]
+# The higher and the lower feature of some cells, and the amounts to add to them under each weighting.
+Products = tuple[np.ndarray, np.ndarray, Iterable[np.ndarray]]
 
 
 @dataclass(frozen=True)
@@ -55,22 +57,26 @@ class Gram:
         """Of the column ``features``. ``row_weights`` gives a batch's weights, shaped (weightings, rows)."""
         n_bands = math.ceil(width / TILE_SIDE)
 
-        def cell_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-            """The partition's sums by cell, in as few instalments as bounded memory allows."""
-            held, (bands, within) = [], np.divmod(np.arange(width), TILE_SIDE)
-            by_high, by_low = (bands * n_bands * TILE_SIDE + within) * TILE_SIDE, bands * TILE_SIDE**2 + within
+        def weighted_products(batches: Iterator[pa.RecordBatch]) -> Iterator[Products]:
             for batch in unbundled(batches):
                 rows = SparseRows.of(batch["features"])
                 weightings = row_weights(batch, rows) if row_weights else np.ones((1, len(rows)))
                 for owners, high, low, products in rows.outer_products():
-                    weighted = (products * weights[owners] for weights in weightings)
-                    held.append(sum_by_key((by_high[high] + by_low[low], weighted)))
-                    if sum(len(cells) for cells, _ in held) > CELLS_PER_TASK:
-                        held = [sum_by_key(*held)]
-                        if len(held[0][0]) > CELLS_PER_TASK // 2:
-                            yield held.pop()
+                    yield high, low, (products * weights[owners] for weights in weightings)
+
+        def cell_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+            """The partition's sums by cell, in as few instalments as bounded memory allows."""
+            held, (bands, within) = [], np.divmod(np.arange(width), TILE_SIDE)
+            by_high, by_low = (bands * n_bands * TILE_SIDE + within) * TILE_SIDE, bands * TILE_SIDE**2 + within
+            steps = weighted_products(batches)
+            for high, low, amounts in _added_in_place(steps, width) if width**2 <= 2 * CELLS_PER_TASK else steps:
+                held.append(sum_by_key((by_high[high] + by_low[low], amounts)))
+                if sum(len(cells) for cells, _ in held) > CELLS_PER_TASK:
+                    held = [sum_by_key(*held)]
+                    if len(held[0][0]) > CELLS_PER_TASK // 2:
+                        yield held.pop()
             if held:
-                yield sum_by_key(*held)
+                yield sum_by_key(*held) if len(held) > 1 else held[0]
 
         def of_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for cells, sums in cell_sums(batches):
@@ -212,6 +218,20 @@ class Gram:
         return padded.reshape(self.n_bands, TILE_SIDE, matrix.shape[1])
 
 
+def _added_in_place(steps: Iterator[Products], width: int) -> Iterator[Products]:
+    """All steps as one. A triangle that fits into a task needs no numbering and merging of its cells at every step."""
+    starts = np.cumsum(np.arange(width + 1))
+    is_used, sums = np.zeros(starts[-1], bool), defaultdict(lambda: np.zeros(starts[-1]))
+    for high, low, amounts in steps:
+        cells = starts[high] + low
+        is_used[cells] = True
+        for weighting, amount in enumerate(amounts):
+            np.add.at(sums[weighting], cells, amount)
+    if len(cells := np.flatnonzero(is_used)):
+        high = np.searchsorted(starts, cells, side="right") - 1
+        yield high, cells - starts[high], (own[cells] for own in sums.values())
+
+
 def _dense_tiles(rows: pa.RecordBatch | pa.Table) -> Iterator[tuple[int, int, np.ndarray]]:
     """Each tile's bands and cells. The diagonal is halved, so that the tiles and their transposes add up to X'X."""
     for row in rows.to_pylist():
