@@ -75,7 +75,7 @@ class FeatureGrid:
         return self.first_cells.take(self.feature_of_cell)
 
     @cached_property
-    def _column_of_cell(self) -> np.ndarray:
+    def column_of_cell(self) -> np.ndarray:
         sizes = [len(cuts) + 1 for cuts in self.cuts.values()] + [len(levels) for levels in self.levels.values()]
         return np.r_[0, np.repeat(np.arange(len(sizes)), sizes)]
 
@@ -89,7 +89,7 @@ class FeatureGrid:
 
     def condition(self, cell: int) -> Column:
         """Whether a row matches a split, from its raw columns."""
-        (name, threshold, is_numeric), column = self.describe(cell), self.columns[self._column_of_cell[cell]]
+        (name, threshold, is_numeric), column = self.describe(cell), self.columns[self.column_of_cell[cell]]
         return F.col(column) <= threshold if is_numeric else F.col(column).eqNullSafe(name[len(column) + 1 :])
 
     def cells(self, spark: SparkSession) -> Column:
@@ -120,10 +120,10 @@ class FeatureGrid:
 
     def matches(self, cells: np.ndarray, rows: np.ndarray, splits: np.ndarray) -> np.ndarray:
         """Whether each of some rows matches its own split."""
-        own = cells.ravel()[rows * cells.shape[1] + self._column_of_cell[splits]]
+        own = cells.ravel()[rows * cells.shape[1] + self.column_of_cell[splits]]
         return (own <= splits) & (own >= self.lowest_of_cell[splits])
 
     def all_matches(self, cells: np.ndarray, split: int) -> np.ndarray:
         """Whether each row matches one split."""
-        own = np.ascontiguousarray(cells[:, self._column_of_cell[split]])
+        own = np.ascontiguousarray(cells[:, self.column_of_cell[split]])
         return (own <= split) & (own >= int(self.lowest_of_cell[split]))

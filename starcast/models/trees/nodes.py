@@ -4,7 +4,7 @@ A grove is stored in *pieces*. Piece 0 holds the crowns, with the root of tree t
 grove's branches that grew on plot p.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -16,6 +16,8 @@ from starcast.models.trees.grid import NO_ROW, FeatureGrid
 PIECE_SCHEMA = "grove bigint, piece bigint, structure binary, sums binary"
 # So many visits walk together, which keeps their arrays in the processor's cache.
 VISITS_PER_STEP = 16_000
+# They take so many steps before those that have arrived are sorted out.
+STEPS_PER_STRIDE = 4
 
 
 class Visits(NamedTuple):
@@ -41,6 +43,41 @@ class Visits(NamedTuple):
         return Visits(*(part[places] for part in self))
 
 
+class Signposts(NamedTuple):
+    """By node, the ``column`` that it tests, the range of cells that match, and its first ``child``.
+
+    No cell matches where a piece ends, and the child is the node itself. So rows that have arrived may step on the
+    spot, and need not be sorted out after every step.
+    """
+
+    column: np.ndarray
+    lowest: np.ndarray
+    highest: np.ndarray
+    child: np.ndarray
+
+    @classmethod
+    def of(cls, grid: FeatureGrid, splits: np.ndarray, children: np.ndarray) -> "Signposts":
+        kind = np.min_scalar_type(max(grid.n_cells, len(grid.columns)))
+        column, lowest = (by_cell.astype(kind).take(splits) for by_cell in (grid.column_of_cell, grid.lowest_of_cell))
+        return cls(column, lowest, splits.astype(kind), children)
+
+    def at(self, nodes: np.ndarray) -> "Signposts":
+        return Signposts(*(part.take(nodes, mode="clip") for part in self))
+
+    def matches(self, cells: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """Whether each row, given by where it starts in the flattened ``cells``, matches its own signpost."""
+        own = cells.take(starts + self.column, mode="clip")
+        return (own >= self.lowest) & (own <= self.highest)
+
+
+def strides(places: np.ndarray, goes_on: np.ndarray) -> Iterator[np.ndarray]:
+    """Some of the visits that are under way, until none is. The caller moves their ``places`` on in between."""
+    for first in range(0, len(places), VISITS_PER_STEP):
+        moving = np.arange(first, min(first + VISITS_PER_STEP, len(places)))
+        while len(moving := moving[np.flatnonzero(goes_on[places[moving]])]):
+            yield moving
+
+
 @dataclass
 class Nodes:
     """A row moves from a node to ``first_child``, plus one if it matches ``split_cell``. A leaf has ``NO_ROW``.
@@ -72,18 +109,20 @@ class Nodes:
         split_cell[stumps], first_child[stumps] = split_cell[roots], first_child[roots]
         return cls(split_cell, first_child, np.hstack([part.sums for part in parts]))
 
-    def step(self, grid: FeatureGrid, cells: np.ndarray, rows: np.ndarray, nodes: np.ndarray) -> np.ndarray:
-        """The child that each row takes at its node."""
-        return self.first_child[nodes] + grid.matches(cells, rows, self.split_cell[nodes])
+    def signposts(self, grid: FeatureGrid) -> Signposts:
+        splits = np.maximum(self.split_cell, NO_ROW)
+        return Signposts.of(grid, splits, np.where(splits > NO_ROW, self.first_child, np.arange(len(splits))))
 
     def descend(self, grid: FeatureGrid, cells: np.ndarray, visits: Visits) -> Visits:
         """Move the visits down until this piece ends."""
-        nodes, goes_on = visits.nodes.astype(np.intp), self.split_cell > NO_ROW
-        for first in range(0, len(nodes), VISITS_PER_STEP):
-            moving = first + np.flatnonzero(goes_on[nodes[first : first + VISITS_PER_STEP]])
-            while len(moving):
-                nodes[moving] = reached = self.step(grid, cells, visits.rows[moving], nodes[moving])
-                moving = moving[np.flatnonzero(goes_on[reached])]
+        nodes, signposts = visits.nodes.astype(np.intp), self.signposts(grid)
+        flat = cells.astype(signposts.lowest.dtype).ravel()
+        for moving in strides(nodes, self.split_cell > NO_ROW):
+            starts, at = visits.rows[moving] * cells.shape[1], nodes[moving]
+            for _ in range(STEPS_PER_STRIDE):
+                met = signposts.at(at)
+                at = met.child + met.matches(flat, starts)
+            nodes[moving] = at
         return visits._replace(nodes=nodes)
 
     def gains(self, n_responses: int) -> np.ndarray:

@@ -28,7 +28,7 @@ from starcast.functions.arrays import as_matrix
 from starcast.models.trees.grid import NO_ROW, FeatureGrid
 from starcast.models.trees.grove import Grove
 from starcast.models.trees.histograms import Histogram
-from starcast.models.trees.nodes import Nodes, Visits
+from starcast.models.trees.nodes import STEPS_PER_STRIDE, Nodes, Visits, strides
 from starcast.models.trees.routing import ADDRESS, Routes, slices
 from starcast.runtime import checkpoint, share, shared_value, stored, task_slots
 
@@ -182,7 +182,7 @@ class _Voter:
             if grove.forest not in by_forest:
                 listed = _asked(rows, grove) * n_variants if all_rows else keys[:0]
                 by_forest[grove.forest] = Histogram(listed, np.eye(1 + n_votes, 1).repeat(len(listed), axis=1))
-            counted = Histogram.count(keys, np.arange(len(keys)), amounts)
+            counted = Histogram.count(keys, None, amounts)
             by_forest[grove.forest] = Histogram.total([by_forest[grove.forest], counted])
         for forest, votes in by_forest.items():
             voters, variants = votes.nodes_and_cells(n_variants)
@@ -202,28 +202,32 @@ def descend_and_fork(nodes: Nodes, grid: FeatureGrid, cells: np.ndarray, donors:
     The other is put where the row itself ends, and its vote is taken back.
     """
     plain, goes_on = visits.where(visits.tags == AS_IT_IS), nodes.split_cell > NO_ROW
+    signposts, width = nodes.signposts(grid), cells.shape[1]
+    both = np.vstack([cells, donors]).astype(signposts.lowest.dtype).ravel()
     ends, forks = plain.nodes.astype(np.intp), [np.zeros((3, 0), np.intp)]
-    moving = np.flatnonzero(goes_on[ends])
-    while len(moving):
-        rows, at = plain.rows[moving], ends[moving]
-        own, given = (nodes.step(grid, source, rows, at) for source in (cells, donors))
-        parted = np.flatnonzero(own != given)
-        tested = grid.feature_of_cell[nodes.split_cell[at[parted]]]
-        forks.append(np.array([moving[parted], given[parted], tested]))
-        ends[moving] = own
-        moving = moving[np.flatnonzero(goes_on[own])]
-    forks = np.hstack(forks)
-    walkers, starts, features = forks[:, np.unique(forks[0] * len(grid.names) + forks[2], return_index=True)[1]]
-    started = Visits(plain.rows[walkers], starts, 2 * features + 3)
-    taken_back = Visits(started.rows, ends[walkers], started.tags - 1)
-
-    changed, both = Visits.together([visits.where(visits.tags != AS_IT_IS), started]), np.vstack([cells, donors])
-    moving, features = np.flatnonzero(goes_on[changed.nodes]), (changed.tags >> 1) - 1
-    while len(moving):
-        at = changed.nodes[moving]
-        is_given = grid.feature_of_cell[nodes.split_cell[at]] == features[moving]
-        changed.nodes[moving] = reached = nodes.step(grid, both, changed.rows[moving] + len(cells) * is_given, at)
-        moving = moving[np.flatnonzero(goes_on[reached])]
+    for moving in strides(ends, goes_on):
+        starts, at = plain.rows[moving] * width, ends[moving]
+        for _ in range(STEPS_PER_STRIDE):
+            met = signposts.at(at)
+            own, given = met.matches(both, starts), met.matches(both[cells.size :], starts)
+            parted, at = np.flatnonzero(own != given), met.child + own
+            forks.append(np.array([moving[parted], met.child[parted] + given[parted], met.lowest[parted]]))
+        ends[moving] = at
+    walkers, children, lowest = np.hstack(forks)
+    features = grid.feature_of_cell[lowest]
+    firsts = np.unique(walkers * len(grid.names) + features, return_index=True)[1]
+    started = Visits(plain.rows[walkers[firsts]], children[firsts], 2 * features[firsts] + 3)
+    taken_back = Visits(started.rows, ends[walkers[firsts]], started.tags - 1)
+
+    changed = Visits.together([visits.where(visits.tags != AS_IT_IS), started])
+    # A feature is known by its lowest cell.
+    donated = grid.first_cells.astype(both.dtype)[(changed.tags >> 1) - 1]
+    for moving in strides(changed.nodes, goes_on):
+        starts, at, lowest = changed.rows[moving] * width, changed.nodes[moving], donated[moving]
+        for _ in range(STEPS_PER_STRIDE):
+            met = signposts.at(at)
+            at = met.child + met.matches(both, starts + cells.size * (met.lowest == lowest))
+        changed.nodes[moving] = at
     return Visits.together([plain._replace(nodes=ends), taken_back, changed])
 
 
