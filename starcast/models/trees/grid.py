@@ -118,11 +118,6 @@ class FeatureGrid:
         is_kept = np.append(self.is_among(names), False).take(self.feature_of_cell)
         return np.where(is_kept, np.arange(self.n_cells, dtype=cells.dtype), NO_ROW).take(cells)
 
-    def matches(self, cells: np.ndarray, rows: np.ndarray, splits: np.ndarray) -> np.ndarray:
-        """Whether each of some rows matches its own split."""
-        own = cells.ravel()[rows * cells.shape[1] + self.column_of_cell[splits]]
-        return (own <= splits) & (own >= self.lowest_of_cell[splits])
-
     def all_matches(self, cells: np.ndarray, split: int) -> np.ndarray:
         """Whether each row matches one split."""
         own = np.ascontiguousarray(cells[:, self.column_of_cell[split]])

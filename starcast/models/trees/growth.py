@@ -9,10 +9,13 @@ from starcast.functions.arrays import distinct_rows
 from starcast.models.trees.grid import NO_ROW, FeatureGrid
 from starcast.models.trees.grove import Candidates, Grove, scramble
 from starcast.models.trees.histograms import Histogram, RowBlock
-from starcast.models.trees.nodes import Nodes, Visits
+from starcast.models.trees.nodes import VISITS_PER_STEP, Nodes, Signposts, Visits
 from starcast.models.trees.settings import ForestSettings
 from starcast.models.trees.splitting import choose_splits
 
+WORD_BITS = 64
+MOST_BITS_PER_COLUMN = 8
+
 
 class Front(NamedTuple):
     """Leaves that may still split. Histograms name them by their place here."""
@@ -83,29 +86,72 @@ def merged_visits(grove: Grove, grid: FeatureGrid, block: RowBlock, visits: Visi
     return cells, Histogram.count(keys, None, block.amounts(grove, visits))
 
 
+class Columns:
+    """The used columns of some distinct rows, which tell the visits that count for a node's candidate features.
+
+    The features of the narrowest columns share one word of bits per row, so one lookup serves all those columns.
+    """
+
+    def __init__(self, grid: FeatureGrid, cells: np.ndarray, n_classes: int | None, candidates: Candidates):
+        by_column, self._candidates = cells.T.astype(np.intp, "C"), candidates
+        used = [column for column in by_column[: len(grid.columns)] if column.any()]
+        self._keys = [column * n_classes + by_column[-1] for column in used] if n_classes else used
+        self._keys_per_node = grid.n_cells * (n_classes or 1)
+        self._places = [candidates.places.take(column) for column in used]
+        self._masks, self._bits, self._held = {}, np.zeros(by_column.shape[1], np.uint64), np.zeros(0, np.intp)
+        present = [np.unique(candidates.places[np.flatnonzero(np.bincount(column))]) for column in used]
+        for number, places in sorted(enumerate(present), key=lambda item: len(item[1])):
+            if len(places) <= min(MOST_BITS_PER_COLUMN, WORD_BITS - len(self._held)):
+                shifts = len(self._held) + np.searchsorted(places, candidates.places).astype(np.uint64)
+                self._bits |= (np.uint64(1) << shifts).take(used[number])
+                self._masks[number] = np.uint64(2 ** len(places) - 1 << len(self._held))
+                self._held = np.append(self._held, places)
+
+    def keys(self, subsets: np.ndarray, nodes: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """A histogram key for each feature of a visit that is in the subset of its node, and whose key it is."""
+        flags = np.zeros((len(subsets), WORD_BITS), bool)
+        for bit, place in enumerate(self._held):
+            flags[:, bit] = self._candidates.include(subsets, place)
+        wanted, keys, owners = np.packbits(flags, bitorder="little").view("<u8"), [], []
+        for first in range(0, len(rows), VISITS_PER_STEP):
+            at, own = nodes[first : first + VISITS_PER_STEP], rows[first : first + VISITS_PER_STEP]
+            hits, starts = _picked(wanted, at) & _picked(self._bits, own), _picked(subsets, at)
+            for number, (column, places) in enumerate(zip(self._keys, self._places)):
+                if number in self._masks:
+                    (found,) = (hits & self._masks[number] != 0).nonzero()
+                else:
+                    (found,) = self._candidates.include(starts, _picked(places, own)).nonzero()
+                keys.append(_picked(at, found) * self._keys_per_node + _picked(column, _picked(own, found)))
+                owners.append(first + found)
+        return np.concatenate(keys), np.concatenate(owners)
+
+
+def _picked(values: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Indexing without the check of bounds."""
+    return values.take(places, mode="clip")
+
+
 def grow_to_leaves(
     grove: Grove, grid: FeatureGrid, candidates: Candidates, block: RowBlock, visits: Visits, roots: Front
 ) -> Nodes:
     """Grow ``roots``, all of whose visits are at hand, until no node can split."""
     cells, merged = merged_visits(grove, grid, block, visits)
     (places, rows), amounts, growth = merged.nodes_and_cells(len(cells)), merged.sums, Growth(grove.settings, roots)
-    by_column = cells.T[: len(grid.columns)].astype(np.intp, "C")
-    columns = [(column, candidates.places.take(column)) for column in by_column if column.any()]
+    columns = Columns(grid, cells, block.n_classes, candidates)
     cells = cells.astype(np.min_scalar_type(max(grid.n_cells, block.keys_per_cell)))
     while len(rows):
-        subsets, starts = candidates.subsets(growth.front.trees, growth.front.salts)[places], places * grid.n_cells
-        owners = [np.flatnonzero(candidates.include(subsets, features[rows])) for _, features in columns]
-        keys = [starts[own] + column[rows[own]] for own, (column, _) in zip(owners, columns)]
-        keys, owners = np.concatenate(keys), np.concatenate(owners)
-        if block.n_classes:
-            keys = keys * block.n_classes + cells[:, -1].copy()[rows[owners]]
+        keys, owners = columns.keys(candidates.subsets(growth.front.trees, growth.front.salts), places, rows)
         counted = block.by_class(Histogram.count(keys, owners, amounts))
         splits = choose_splits(grove.settings, grid, growth.front.sums, counted)
 
         split_cells = np.full(len(growth.front.nodes), NO_ROW)
         np.put(split_cells, *splits.nodes_and_cells(grid.n_cells))
-        sides = grid.matches(cells, rows, split_cells[places])
-        places = growth.split(splits, grid.n_cells).ravel()[2 * places + sides]
+        signposts = Signposts.of(grid, split_cells, 2 * np.arange(len(split_cells)))
+        onward = growth.split(splits, grid.n_cells).ravel()
+        for first in range(0, len(rows), VISITS_PER_STEP):
+            some = slice(first, first + VISITS_PER_STEP)
+            met = signposts.at(places[some])
+            places[some] = _picked(onward, met.child + met.matches(cells.ravel(), rows[some] * cells.shape[1]))
         going_on = np.flatnonzero(places >= 0)
         rows, places, amounts = rows[going_on], places[going_on], amounts.take(going_on, axis=1, mode="clip")
     return growth.nodes()
