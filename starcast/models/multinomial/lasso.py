@@ -75,13 +75,14 @@ class MultinomialModel:
                 raise ValueError("Only a freshly fitted model can score out of fold.")
             fits, choice = self.fold_fits, _fold_of(out_of_fold_by, len(self.fold_fits))
         weights, intercepts = zip(*fits)
-        sparse_fits = list(zip(project(np.array(weights)), intercepts))
+        weights, intercepts = project(np.array(weights)), np.array(intercepts)
+        width, side_by_side = weights.shape[2], np.hstack(weights)
 
         @F.arrow_udf("array<double>")
         def class_probabilities(vectors: pa.Array, choices: pa.Array) -> pa.Array:
-            rows = SparseRows.of(vectors)
-            by_fit = np.array([probabilities(rows, *fit) for fit in sparse_fits])
-            return as_list_array(by_fit[choices.to_numpy(), np.arange(len(rows))])
+            own = choices.to_numpy().astype(np.intp)
+            rows = SparseRows.of(vectors).shifted(own * width)
+            return as_list_array(probabilities(rows, side_by_side, intercepts[own]))
 
         return class_probabilities("features", choice)
 

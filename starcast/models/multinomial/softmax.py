@@ -55,7 +55,7 @@ def losses_and_gradients_by_fold(df: DataFrame, weights: np.ndarray) -> tuple[np
         def of_batch(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
             rows, folds = SparseRows.of(batch["features"]), batch["fold"].to_numpy().astype(np.intp)
             # Each fold has its own copy of the columns, so a row meets only the models of its fold.
-            apart = SparseRows(rows.offsets, rows.indices + (folds * width)[rows.owners], rows.values)
+            apart = rows.shifted(folds * width)
             trains = np.ones((len(rows), n_models), bool)
             losses, gradient = _evaluated(apart, batch["label"].to_numpy(), shared.value, trains)
             return np.column_stack([np.bincount(folds, own, n_folds) for own in losses.T]), gradient

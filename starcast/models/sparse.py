@@ -49,6 +49,10 @@ class SparseRows:
         """The row of each entry."""
         return np.repeat(np.arange(len(self)), np.diff(self.offsets))
 
+    def shifted(self, by_row: np.ndarray) -> "SparseRows":
+        """Each row with its entries moved on by its own number of columns."""
+        return SparseRows(self.offsets, self.indices + by_row.repeat(np.diff(self.offsets)), self.values)
+
     def dot(self, weights: np.ndarray) -> np.ndarray:
         """Each row times a vector. Equal rows give equal results to the last bit, wherever they stand."""
         return np.bincount(self.owners, self.values * weights[self.indices], len(self))
