@@ -1,17 +1,29 @@
 """Text to arrays of words and terms."""
 
+import unicodedata
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from starcast.functions.arrays import binary_items
+from starcast.functions.arrays import binary_items, distinct_rows
 
 # Possessive quantifiers keep the JVM's matcher from recursing, however long a word is.
 WORD_PATTERN = r"[\p{L}\p{N}]++"
 TOKEN_PATTERN = rf"{WORD_PATTERN}(?:'{WORD_PATTERN})*+"
 
+# Common characters on which Python and the JVM agree, whatever their versions of Unicode. The lower case of each has as
+# many bytes and does not depend on its neighbours, which rules out the dotted I and the Greek capitals.
+PLAIN_RANGES = (
+    (0x0080, 0x012F), (0x0131, 0x0233), (0x0300, 0x036F), (0x03AC, 0x03CE), (0x0400, 0x045F), (0x1EA0, 0x1EF9),
+    (0x2000, 0x206F), (0x20A0, 0x20BF), (0x2600, 0x2767), (0x3000, 0x3003), (0x3041, 0x3096), (0x30A1, 0x30FC),
+    (0x4E00, 0x9FA5), (0xAC00, 0xD7A3), (0xFE00, 0xFE0F), (0x1F300, 0x1FAFF),
+)
+PLAIN_CLASS = "".join(rf"\x{{{first:X}}}-\x{{{last:X}}}" for first, last in PLAIN_RANGES)
+PLAIN_TEXT_PATTERN = rf"\A(?>\p{{ASCII}}*)(?>[{PLAIN_CLASS}]\p{{ASCII}}*)*+\z"
+
 
 def without_line_breaks(text: Column | str, newline: str = "") -> Column:
     """The text with every CR and LF replaced by ``newline``."""
@@ -41,14 +53,16 @@ def tokens(text: Column | str) -> Column:
 
 
 def splittable(text: Column | str) -> Column:
-    """A text in which ``split_tokens`` finds the ``tokens``. Only one that is not ASCII needs the slow pattern."""
+    """A text in which ``split_tokens`` finds the ``tokens``. Only unusual characters need the slow pattern."""
     is_wide = (F.octet_length(text) > F.length(text)) | ~F.is_valid_utf8(text)
-    return F.concat(F.coalesce(F.when(is_wide, F.array_join(tokens(text), " ")), text, F.lit("")), F.lit(" "))
+    matched = F.when(is_wide & ~F.rlike(text, F.lit(PLAIN_TEXT_PATTERN)), F.array_join(tokens(text), " "))
+    return F.concat(F.coalesce(matched, text, F.lit("")), F.lit(" "))
 
 
 def split_tokens(texts: pa.Array) -> pa.ListArray:
     """The tokens of a batch of ``splittable`` texts, each of which ends in a space."""
     octets, sizes = binary_items(pc.ascii_lower(texts), np.dtype(np.uint8))
+    octets = _with_wide_characters_folded(octets)
     is_kept = (octets - ord("a") < 26) | (octets - ord("0") < 10) | (octets > 0x7F)
     is_kept[1:-1] |= (octets[1:-1] == ord("'")) & is_kept[:-2] & is_kept[2:]
     starts, ends = np.flatnonzero(np.diff(is_kept, prepend=False)).reshape(-1, 2).T
@@ -57,6 +71,26 @@ def split_tokens(texts: pa.Array) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.searchsorted(starts, np.cumulative_sum(sizes, include_initial=True)), found)
 
 
+def _with_wide_characters_folded(octets: np.ndarray) -> np.ndarray:
+    """UTF-8 of the same length, in which each distinct character of several bytes was ``_folded`` once."""
+    leads, folded = np.flatnonzero(octets >= 0xC0), octets.copy()
+    widths = 2 + (octets[leads] >= 0xE0) + (octets[leads] >= 0xF0)
+    for width in np.unique(widths):
+        places = leads[widths == width, None] + np.arange(width)
+        distinct, kinds = distinct_rows(octets[places])
+        replacements = b"".join(_folded(bytes(character)) for character in distinct.tolist())
+        folded[places] = np.frombuffer(replacements, np.uint8).reshape(-1, width)[kinds]
+    return folded
+
+
+def _folded(encoded: bytes) -> bytes:
+    """A plain character in lower case, or as spaces if it parts words. Any other has been through the pattern."""
+    character = encoded.decode()
+    if not any(first <= ord(character) <= last for first, last in PLAIN_RANGES):
+        return encoded
+    return character.lower().encode() if unicodedata.category(character)[0] in "LN" else b" " * len(encoded)
+
+
 def split_terms(documents: pa.ListArray) -> tuple[np.ndarray, pa.Array]:
     """The ``singles_and_pairs`` of a batch in one array, after the number of the document that each one is from."""
     items, owners = documents.flatten(), np.arange(len(documents)).repeat(documents.value_lengths().fill_null(0))

@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starcast.functions.stemming import stems
+from starcast.functions.stemming import stemmed_text, stems
 from starcast.functions.text import split_terms, tokens
 from starcast.operators.joins import lookup
 from starcast.operators.sentiment import polar_entries
@@ -49,9 +49,9 @@ def apply_stem_table(documents: DataFrame, key: str, table: DataFrame) -> DataFr
 
 def lexicon_terms(lexicon: DataFrame) -> DataFrame:
     """The polar entries as terms: an entry's only stem or its first two, with ``n_words`` and ``n_entries``."""
-    entries = polar_entries(lexicon).select(F.slice(tokens("word"), 1, 2).alias("tokens")).where(F.size("tokens") > 0)
-    terms = entries.select(F.array_join(stems("tokens"), " ").alias("term"), F.size("tokens").alias("n_words"))
-    return terms.groupBy("term", "n_words").agg(F.count("*").alias("n_entries"))
+    entries = polar_entries(lexicon).select(F.slice(stemmed_text("word")["stems"], 1, 2).alias("stems"))
+    terms = entries.select(F.array_join("stems", " ").alias("term"), F.size("stems").alias("n_words"))
+    return terms.where(F.col("n_words") > 0).groupBy("term", "n_words").agg(F.count("*").alias("n_entries"))
 
 
 def sentiment_stems(lexicon: DataFrame) -> DataFrame:
