@@ -191,13 +191,20 @@ def _next_level(wave: Wave, blocks: DataFrame, levels: dict[int, _Level], last:
 def _count_all_features(grid: FeatureGrid, grove: Grove, block: RowBlock, visits: Visits) -> Histogram:
     """A child may split on other features than its parent, so all are counted. ``NO_ROW`` gets a node's own sums.
 
-    The columns are counted in turn, so that memory does not grow with their number.
+    The columns are counted in turn, so that memory does not grow with their number. Narrow ones are counted together,
+    by their combinations, and each one's histogram is then a margin of that.
     """
-    starts, amounts = block.keyed(visits.nodes * grid.n_cells, visits.rows), block.amounts(grove, visits)
-    parts = [Histogram.count(starts, None, amounts)]
-    for column in filter(np.any, block.columns(grid, grove.settings.features)):
-        counted = Histogram.count(starts + column.take(visits.rows) * block.keys_per_cell, None, amounts)
-        parts.append(counted.where(counted.keys // block.keys_per_cell % grid.n_cells != NO_ROW))
+    parts, amounts, per_cell = [], block.amounts(grove, visits), block.keys_per_cell
+    for codes, cells in block.joint_columns(grid, grove.settings.features):
+        keys = visits.nodes * len(cells)
+        keys += codes.take(visits.rows, mode="clip")
+        counted = Histogram.count(block.keyed(keys, visits.rows), None, amounts)
+        nodes, within = counted.nodes_and_cells(len(cells) * per_cell)
+        starts = nodes * grid.n_cells * per_cell + within % per_cell
+        margins = [] if parts else [Histogram(starts, counted.sums)]
+        for own in cells.T.take(within // per_cell, axis=1):
+            margins.append(Histogram(starts + own * per_cell, counted.sums).where(own != NO_ROW))
+        parts += margins if len(margins) == 1 else [Histogram.total(margins)]
     return block.by_class(Histogram.total(parts))
 
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, field
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -10,12 +10,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from starcast.functions.arrays import as_matrix
-from starcast.models.trees.grid import FeatureGrid
+from starcast.models.trees.grid import NO_ROW, FeatureGrid
 from starcast.models.trees.grove import Grove
 from starcast.models.trees.nodes import Visits
 
 # Keys that fill this share of their range are counted in place. Sparser ones are sorted first.
 DENSE_SHARE = 1 / 3
+# Narrow columns are counted as one for as long as their cells have at most so many combinations.
+MOST_JOINT_CODES = 128
 
 
 class Histogram(NamedTuple):
@@ -56,6 +58,23 @@ class Histogram(NamedTuple):
         return nodes, self.keys - nodes * n_cells
 
 
+class JointColumn(NamedTuple):
+    """One or more columns as a code per row, and the ``cells`` that the codes stand for, shaped (codes, columns)."""
+
+    codes: np.ndarray
+    cells: np.ndarray
+
+    @classmethod
+    def of(cls, column: np.ndarray) -> "JointColumn":
+        is_used = np.bincount(column) > 0
+        codes = (is_used.cumsum() - is_used).astype(np.min_scalar_type(np.count_nonzero(is_used)))
+        return cls(codes.take(column), np.flatnonzero(is_used)[:, None])
+
+    def joined(self, other: "JointColumn") -> "JointColumn":
+        cells = np.hstack([self.cells.repeat(len(other.cells), axis=0), np.tile(other.cells, (len(self.cells), 1))])
+        return JointColumn(self.codes.astype(np.min_scalar_type(len(cells))) * len(other.cells) + other.codes, cells)
+
+
 @dataclass(frozen=True)
 class RowBlock:
     """One task's training rows. With ``n_classes``, the column ``label`` holds class numbers from 0."""
@@ -63,14 +82,28 @@ class RowBlock:
     rows: pa.RecordBatch
     cells: np.ndarray
     n_classes: int | None
-    _limited: dict[tuple[str, ...] | None, np.ndarray] = field(default_factory=dict)
+    _last: dict[tuple, Any] = field(default_factory=dict)
+
+    def joint_columns(self, grid: FeatureGrid, features: tuple[str, ...] | None) -> list[JointColumn]:
+        """The columns of some features, with the narrow ones joined. The narrowest come first."""
+
+        def find() -> list[JointColumn]:
+            single = (JointColumn.of(grid.limited_to(features, column)) for column in self.cells.T)
+            joint = [JointColumn.of(np.full(len(self.cells), NO_ROW))]
+            for column in sorted(single, key=lambda own: len(own.cells)):
+                if len(joint[-1].cells) == 1 or len(joint[-1].cells) * len(column.cells) <= MOST_JOINT_CODES:
+                    column = joint.pop().joined(column)
+                joint.append(column)
+            return joint
+
+        return self._remembered(("joint", features), find)
 
-    def columns(self, grid: FeatureGrid, features: tuple[str, ...] | None) -> np.ndarray:
-        """The cells of some features by column. A forest's groves come in a row, so the last answer is kept."""
-        if features not in self._limited:
-            self._limited.clear()
-            self._limited[features] = grid.limited_to(features, self.cells.T)
-        return self._limited[features]
+    def _remembered[Answer](self, question: tuple, find: Callable[[], Answer]) -> Answer:
+        """A forest's groves come in a row and ask the same, so the last answer is kept."""
+        if question not in self._last:
+            self._last.clear()
+            self._last[question] = find()
+        return self._last[question]
 
     def times_drawn(self, grove: Grove) -> np.ndarray:
         """How often each tree of a grove learns from each row."""
@@ -88,11 +121,12 @@ class RowBlock:
 
         A visit adds to one class only, so the class goes into its key instead; see ``keyed``.
         """
-        weights = visits.tags.astype(np.float64)
-        if self.n_classes:
-            return weights[None]
-        labels = self.rows["label"].to_numpy().take(visits.rows)
-        return np.array([weights, weights * labels, *([weights * labels**2] if grove.settings.min_gain else [])])
+        amounts = np.empty((1 if self.n_classes else 3 if grove.settings.min_gain else 2, len(visits.rows)))
+        amounts[0] = visits.tags
+        for power, own in enumerate(amounts[1:], start=1):
+            (self.rows["label"].to_numpy().astype(np.float64) ** power).take(visits.rows, out=own, mode="clip")
+            own *= amounts[0]
+        return amounts
 
     @property
     def keys_per_cell(self) -> int:
