@@ -1,11 +1,11 @@
 """Trees while they grow, a level at a time."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 
-from starcast.functions.arrays import distinct_rows
 from starcast.models.trees.grid import NO_ROW, FeatureGrid
 from starcast.models.trees.grove import Candidates, Grove, scramble
 from starcast.models.trees.histograms import Histogram, RowBlock
@@ -14,7 +14,6 @@ from starcast.models.trees.settings import ForestSettings
 from starcast.models.trees.splitting import choose_splits
 
 WORD_BITS = 64
-MOST_BITS_PER_COLUMN = 8
 
 
 class Front(NamedTuple):
@@ -77,53 +76,81 @@ def merged_visits(grove: Grove, grid: FeatureGrid, block: RowBlock, visits: Visi
     Returns the cells of those distinct rows, and their amounts by node * distinct rows + distinct row. Rows of
     different classes stay distinct, and have their class in a last column.
     """
-    is_visited = np.bincount(visits.rows, minlength=len(block.cells)) > 0
-    cells = grid.limited_to(grove.settings.features, block.cells[is_visited])
-    if block.n_classes:
-        cells = np.column_stack([cells, block.rows["label"].to_numpy()[is_visited].astype(cells.dtype)])
-    cells, kinds = distinct_rows(cells)
-    keys = visits.nodes * len(cells) + kinds.take(is_visited.cumsum() - 1).take(visits.rows)
+    cells, kinds = block.distinct(grid, grove.settings.features)
+    keys = visits.nodes * len(cells) + kinds.take(visits.rows)
     return cells, Histogram.count(keys, None, block.amounts(grove, visits))
 
 
 class Columns:
     """The used columns of some distinct rows, which tell the visits that count for a node's candidate features.
 
-    The features of the narrowest columns share one word of bits per row, so one lookup serves all those columns.
+    The cells of narrow columns share words of bits, so one lookup per word serves all those columns. A column that is
+    a single feature of every row needs no lookup, as all the visits of a node count for it or none.
     """
 
     def __init__(self, grid: FeatureGrid, cells: np.ndarray, n_classes: int | None, candidates: Candidates):
-        by_column, self._candidates = cells.T.astype(np.intp, "C"), candidates
-        used = [column for column in by_column[: len(grid.columns)] if column.any()]
-        self._keys = [column * n_classes + by_column[-1] for column in used] if n_classes else used
-        self._keys_per_node = grid.n_cells * (n_classes or 1)
-        self._places = [candidates.places.take(column) for column in used]
-        self._masks, self._bits, self._held = {}, np.zeros(by_column.shape[1], np.uint64), np.zeros(0, np.intp)
-        present = [np.unique(candidates.places[np.flatnonzero(np.bincount(column))]) for column in used]
-        for number, places in sorted(enumerate(present), key=lambda item: len(item[1])):
-            if len(places) <= min(MOST_BITS_PER_COLUMN, WORD_BITS - len(self._held)):
-                shifts = len(self._held) + np.searchsorted(places, candidates.places).astype(np.uint64)
-                self._bits |= (np.uint64(1) << shifts).take(used[number])
-                self._masks[number] = np.uint64(2 ** len(places) - 1 << len(self._held))
-                self._held = np.append(self._held, places)
+        by_column, self._candidates = np.ascontiguousarray(cells.T), candidates
+        self._n_cells, self._n_classes, self._labels = grid.n_cells, n_classes, by_column[-1]
+        self._single, self._wide, self._words = [], [], []
+        for column in by_column[: len(grid.columns)]:
+            widened = column.astype(np.intp)
+            present = np.flatnonzero(np.bincount(widened))
+            if len(places := np.unique(candidates.places[present])) == 1:
+                self._single.append((column, places))
+            elif len(own := present[present != NO_ROW]) > WORD_BITS:
+                self._wide.append((column, candidates.places.take(widened)))
+            else:
+                if not self._words or len(self._words[-1][1]) + len(own) > WORD_BITS:
+                    self._words.append((np.zeros(len(cells), np.uint64), own[:0]))
+                (bits, held), bit_of_cell = self._words.pop(), np.zeros(grid.n_cells, np.uint64)
+                bit_of_cell[own] = [1 << len(held) + number for number in range(len(own))]
+                bits |= _picked(bit_of_cell, widened)
+                self._words.append((bits, np.append(held, own)))
 
     def keys(self, subsets: np.ndarray, nodes: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """A histogram key for each feature of a visit that is in the subset of its node, and whose key it is."""
-        flags = np.zeros((len(subsets), WORD_BITS), bool)
-        for bit, place in enumerate(self._held):
-            flags[:, bit] = self._candidates.include(subsets, place)
-        wanted, keys, owners = np.packbits(flags, bitorder="little").view("<u8"), [], []
-        for first in range(0, len(rows), VISITS_PER_STEP):
-            at, own = nodes[first : first + VISITS_PER_STEP], rows[first : first + VISITS_PER_STEP]
-            hits, starts = _picked(wanted, at) & _picked(self._bits, own), _picked(subsets, at)
-            for number, (column, places) in enumerate(zip(self._keys, self._places)):
-                if number in self._masks:
-                    (found,) = (hits & self._masks[number] != 0).nonzero()
-                else:
-                    (found,) = self._candidates.include(starts, _picked(places, own)).nonzero()
-                keys.append(_picked(at, found) * self._keys_per_node + _picked(column, _picked(own, found)))
-                owners.append(first + found)
-        return np.concatenate(keys), np.concatenate(owners)
+        found, include = [(nodes[:0], nodes[:0])], self._candidates.include
+        counting = [(column, _picked(include(subsets, place), nodes)) for column, place in self._single]
+        counting += [(column, include(_picked(subsets, nodes), _picked(places, rows))) for column, places in self._wide]
+        for column, counts in counting:
+            (owners,) = counts.nonzero()
+            found.append((_picked(column, _picked(rows, owners)), owners))
+        for bits, held in self._words:
+            flags = np.zeros((len(subsets), WORD_BITS), bool)
+            flags[:, : len(held)] = include(subsets[:, None], self._candidates.places[held])
+            hits = _picked(np.packbits(flags, bitorder="little").view("<u8"), nodes) & _picked(bits, rows)
+            found += [(_picked(held, numbers), owners) for numbers, owners in _lowest_bits(hits)]
+        keys, owners = map(np.concatenate, zip(*found))
+        keys += _picked(nodes * self._n_cells, owners)
+        if self._n_classes:
+            keys = keys * self._n_classes + _picked(_picked(self._labels, rows), owners)
+        return keys, owners
+
+    def count(self, subsets: np.ndarray, nodes: np.ndarray, rows: np.ndarray, amounts: np.ndarray) -> Histogram:
+        """The histogram of those ``keys``, for visits in the order of their nodes. A few nodes go at a time."""
+        parts, keys_per_node = [], self._n_cells * (self._n_classes or 1)
+        for some in _whole_nodes(nodes):
+            first, last = nodes[some][[0, -1]]
+            keys, owners = self.keys(subsets[first : last + 1], nodes[some] - first, rows[some])
+            keys, sums = Histogram.count(keys, owners, amounts[:, some])
+            parts.append((first * keys_per_node + keys, sums))
+        return Histogram(*map(np.hstack, zip(*parts)))
+
+
+def _lowest_bits(words: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Takes the lowest set bit off every word until none is left. Gives their numbers, and whose they were."""
+    owners = np.arange(len(words))
+    while len(left := (words != 0).nonzero()[0]):
+        words, owners = _picked(words, left), _picked(owners, left)
+        less = words - 1
+        yield np.bitwise_count(words ^ less) - 1, owners
+        words &= less
+
+
+def _whole_nodes(nodes: np.ndarray) -> list[slice]:
+    """Steps through visits that are in the order of their nodes. No node is divided."""
+    starts = np.unique(np.searchsorted(nodes, nodes[::VISITS_PER_STEP])).tolist()
+    return [slice(*bounds) for bounds in pairwise([*starts, len(nodes)])]
 
 
 def _picked(values: np.ndarray, places: np.ndarray) -> np.ndarray:
@@ -138,20 +165,24 @@ def grow_to_leaves(
     cells, merged = merged_visits(grove, grid, block, visits)
     (places, rows), amounts, growth = merged.nodes_and_cells(len(cells)), merged.sums, Growth(grove.settings, roots)
     columns = Columns(grid, cells, block.n_classes, candidates)
-    cells = cells.astype(np.min_scalar_type(max(grid.n_cells, block.keys_per_cell)))
     while len(rows):
-        keys, owners = columns.keys(candidates.subsets(growth.front.trees, growth.front.salts), places, rows)
-        counted = block.by_class(Histogram.count(keys, owners, amounts))
+        subsets = candidates.subsets(growth.front.trees, growth.front.salts)
+        counted = block.by_class(columns.count(subsets, places, rows, amounts))
         splits = choose_splits(grove.settings, grid, growth.front.sums, counted)
 
         split_cells = np.full(len(growth.front.nodes), NO_ROW)
         np.put(split_cells, *splits.nodes_and_cells(grid.n_cells))
         signposts = Signposts.of(grid, split_cells, 2 * np.arange(len(split_cells)))
-        onward = growth.split(splits, grid.n_cells).ravel()
-        for first in range(0, len(rows), VISITS_PER_STEP):
-            some = slice(first, first + VISITS_PER_STEP)
+        onward, n_left = growth.split(splits, grid.n_cells).ravel(), 0
+        for some in _whole_nodes(places):
             met = signposts.at(places[some])
-            places[some] = _picked(onward, met.child + met.matches(cells.ravel(), rows[some] * cells.shape[1]))
-        going_on = np.flatnonzero(places >= 0)
-        rows, places, amounts = rows[going_on], places[going_on], amounts.take(going_on, axis=1, mode="clip")
+            reached = _picked(onward, met.child + met.matches(cells.ravel(), rows[some] * cells.shape[1]))
+            # The visits that go on close up in place, in the order of their new nodes.
+            ordered = np.sort(reached << 32 | np.arange(some.start, some.stop))
+            ordered = ordered[np.searchsorted(ordered, 0) :]
+            going_on, to = ordered & 0xFFFFFFFF, slice(n_left, n_left := n_left + len(ordered))
+            places[to] = ordered >> 32
+            for values in (rows, *amounts):
+                values[to] = _picked(values, going_on)
+        rows, places, amounts = rows[:n_left], places[:n_left], amounts[:, :n_left]
     return growth.nodes()

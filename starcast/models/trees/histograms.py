@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from starcast.functions.arrays import as_matrix
+from starcast.functions.arrays import as_matrix, distinct_rows
 from starcast.models.trees.grid import NO_ROW, FeatureGrid
 from starcast.models.trees.grove import Grove
 from starcast.models.trees.nodes import Visits
@@ -84,6 +84,17 @@ class RowBlock:
     n_classes: int | None
     _last: dict[tuple, Any] = field(default_factory=dict)
 
+    def distinct(self, grid: FeatureGrid, features: tuple[str, ...] | None) -> tuple[np.ndarray, np.ndarray]:
+        """The ``distinct_rows`` of the cells of some features, with each row's class, if any, in a last column."""
+
+        def find() -> tuple[np.ndarray, np.ndarray]:
+            labels = [self.rows["label"].to_numpy().astype(self.cells.dtype)] if self.n_classes else []
+            kind = np.min_scalar_type(max(grid.n_cells, self.keys_per_cell))
+            cells, kinds = distinct_rows(np.column_stack([grid.limited_to(features, self.cells), *labels]).astype(kind))
+            return cells.astype(kind), kinds
+
+        return self._remembered(("distinct", features), find)
+
     def joint_columns(self, grid: FeatureGrid, features: tuple[str, ...] | None) -> list[JointColumn]:
         """The columns of some features, with the narrow ones joined. The narrowest come first."""
 
