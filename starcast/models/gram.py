@@ -20,13 +20,18 @@ from pyspark.sql import functions as F
 
 from starcast.functions.arrays import packed, unpacked
 from starcast.models.panels import PANEL_SCHEMA, Panels, panel_row, panel_width
-from starcast.models.sparse import SparseRows, sum_by_key
+from starcast.models.sparse import FEWEST_ROWS_TO_SPLIT, SparseRows, sum_by_key
 from starcast.operators.summaries import summarise, unbundled
 from starcast.runtime import checkpoint, shared_value, task_slots
 
 TILE_SIDE = 256
 CELLS_PER_TASK = 2_000_000
 BANDS_PER_STRIP = 8
+# From so many weightings on, it pays to multiply the commonest columns as dense matrices and not cell by cell.
+FEWEST_HUB_WEIGHTINGS = 3
+# Each batch then has a cost per column, so batches are joined until they have so many rows or bytes.
+BATCH_ROWS = 40_000
+BATCH_BYTES = 8 << 20
 # The sums of so many tasks are added first, so that no task adds those of all.
 TASKS_PER_SALT = 1024
 # Some cells of an array, by their places in it, and which ``part`` of the sum for which ``target`` they are.
@@ -55,12 +60,15 @@ class Gram:
     @classmethod
     def of(cls, df: DataFrame, width: int, row_weights: RowWeights | None = None) -> "Gram":
         """Of the column ``features``. ``row_weights`` gives a batch's weights, shaped (weightings, rows)."""
-        n_bands = math.ceil(width / TILE_SIDE)
+        n_bands, fits_in_place = math.ceil(width / TILE_SIDE), width**2 <= 2 * CELLS_PER_TASK
 
         def weighted_products(batches: Iterator[pa.RecordBatch]) -> Iterator[Products]:
-            for batch in unbundled(batches):
+            for batch in _enlarged(unbundled(batches)) if fits_in_place else unbundled(batches):
                 rows = SparseRows.of(batch["features"])
                 weightings = row_weights(batch, rows) if row_weights else np.ones((1, len(rows)))
+                if fits_in_place and len(rows) >= FEWEST_ROWS_TO_SPLIT and len(weightings) >= FEWEST_HUB_WEIGHTINGS:
+                    columns, hubs, sums, rows = rows.hub_products(weightings)
+                    yield _in_triangle(columns, hubs, sums)
                 for owners, high, low, products in rows.outer_products():
                     yield high, low, (products * weights[owners] for weights in weightings)
 
@@ -69,7 +77,7 @@ class Gram:
             held, (bands, within) = [], np.divmod(np.arange(width), TILE_SIDE)
             by_high, by_low = (bands * n_bands * TILE_SIDE + within) * TILE_SIDE, bands * TILE_SIDE**2 + within
             steps = weighted_products(batches)
-            for high, low, amounts in _added_in_place(steps, width) if width**2 <= 2 * CELLS_PER_TASK else steps:
+            for high, low, amounts in _added_in_place(steps, width) if fits_in_place else steps:
                 held.append(sum_by_key((by_high[high] + by_low[low], amounts)))
                 if sum(len(cells) for cells, _ in held) > CELLS_PER_TASK:
                     held = [sum_by_key(*held)]
@@ -218,6 +226,26 @@ class Gram:
         return padded.reshape(self.n_bands, TILE_SIDE, matrix.shape[1])
 
 
+def _enlarged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    held, n_rows, n_bytes = [], 0, 0
+    for batch in batches:
+        held.append(batch)
+        n_rows, n_bytes = n_rows + len(batch), n_bytes + batch.nbytes
+        if n_rows >= BATCH_ROWS or n_bytes >= BATCH_BYTES:
+            yield pa.concat_batches(held)
+            held, n_rows, n_bytes = [], 0, 0
+    if held:
+        yield pa.concat_batches(held)
+
+
+def _in_triangle(columns: np.ndarray, hubs: np.ndarray, sums: np.ndarray) -> Products:
+    """The ``hub_products`` as cells of the lower triangle. A pair of hubs is listed twice there, and counts once."""
+    own, hub = np.nonzero(~np.isin(columns, hubs)[:, None] | (columns[:, None] >= hubs))
+    places = own * math.prod(sums.shape[1:]) + hub
+    amounts = (sums.ravel()[weighting * len(hubs) :].take(places) for weighting in range(sums.shape[1]))
+    return np.maximum(columns[own], hubs[hub]), np.minimum(columns[own], hubs[hub]), amounts
+
+
 def _added_in_place(steps: Iterator[Products], width: int) -> Iterator[Products]:
     """All steps as one. A triangle that fits into a task needs no numbering and merging of its cells at every step."""
     starts = np.cumsum(np.arange(width + 1))

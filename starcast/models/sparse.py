@@ -5,6 +5,7 @@ Indices ascend within a row. Rows stay sparse in storage and in transit; a task
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import pairwise
 
 import numpy as np
@@ -22,6 +23,8 @@ TABLE_SHARE = 1 / 32
 FEWEST_ROWS_TO_SPLIT = 4000
 COMMON_SHARE = 1 / 16
 SCORES_PER_STEP = 50_000
+# At most so many of the commonest columns are made dense for their products with all the others.
+MOST_HUBS = 48
 
 # From some rows, as a slice or by their numbers, and their scores to as many responses.
 Response = Callable[[slice | np.ndarray, np.ndarray], np.ndarray]
@@ -44,7 +47,7 @@ class SparseRows:
     def __len__(self) -> int:
         return len(self.offsets) - 1
 
-    @property
+    @cached_property
     def owners(self) -> np.ndarray:
         """The row of each entry."""
         return np.repeat(np.arange(len(self)), np.diff(self.offsets))
@@ -85,7 +88,8 @@ class SparseRows:
             for rows, columns, tile in self.tiles(weights.dtype):
                 total[columns] += tile.T @ respond(rows, tile @ weights[columns])
             return total
-        common, dense, rare = self._split(weights.dtype)
+        common = np.flatnonzero(np.bincount(self.indices) >= COMMON_SHARE * len(self))
+        dense, rare = self._split(common, weights.dtype)
         responses, of_common, step = rare.times(weights), weights[common], SCORES_PER_STEP // weights.shape[1] + 1
         for rows in (slice(start, start + step) for start in range(0, len(self), step)):
             responses[rows] = respond(rows, responses[rows] + dense[rows] @ of_common)
@@ -93,14 +97,34 @@ class SparseRows:
         total[common], total[columns] = dense.T @ responses, by_column.times(responses)
         return total
 
-    def _split(self, dtype: type) -> tuple[np.ndarray, np.ndarray, "SparseRows"]:
-        """The common columns, their cells as a dense matrix, and the rows without them."""
-        is_common = np.bincount(self.indices) >= COMMON_SHARE * len(self)
-        held, left = (np.flatnonzero(flags[self.indices]) for flags in (is_common, ~is_common))
-        dense = np.zeros((len(self), np.count_nonzero(is_common)), dtype)
-        dense[self.owners[held], (is_common.cumsum() - 1)[self.indices[held]]] = self.values[held]
-        rare = SparseRows(np.searchsorted(left, self.offsets), self.indices[left], self.values[left].astype(dtype))
-        return np.flatnonzero(is_common), dense, rare
+    def _split(self, common: np.ndarray, dtype: type) -> tuple[np.ndarray, "SparseRows"]:
+        """The cells of some columns as a dense matrix, and the rows without them."""
+        places = np.full(self.indices.max(initial=-1) + 1, len(common))
+        places[common] = np.arange(len(common))
+        places, values = places.take(self.indices), self.values.astype(dtype, copy=False)
+        # All other entries land in a spare column, which is cheaper than picking them out first.
+        dense, left = np.zeros((len(self), len(common) + 1), dtype), np.flatnonzero(places == len(common))
+        places += np.arange(0, dense.size, dense.shape[1]).repeat(np.diff(self.offsets))
+        dense.ravel()[places] = values
+        rare = SparseRows(np.searchsorted(left, self.offsets), self.indices.take(left), values.take(left))
+        return dense[:, :-1], rare
+
+    def hub_products(self, weightings: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, "SparseRows"]:
+        """What the commonest columns, the *hubs*, add to X'X under row ``weightings`` shaped (weightings, rows).
+
+        Returns the columns that have entries, the hubs, the sums of their products, shaped (columns, weightings, hubs),
+        and the rows without the hubs.
+        """
+        columns, by_column = self.transposed()
+        hubs = np.sort(columns[np.argsort(-np.diff(by_column.offsets), kind="stable")[:MOST_HUBS]])
+        (dense, rest), by_row = self._split(hubs, np.float64), np.ascontiguousarray(weightings.T, np.float64)
+        dense, sums = np.ascontiguousarray(dense), np.zeros((len(columns), len(weightings), len(hubs)))
+        step = GATHERED_CELLS // MOST_HUBS
+        for own, (first, last) in zip(sums, pairwise(by_column.offsets.tolist())):
+            for some in (slice(start, min(start + step, last)) for start in range(first, last, step)):
+                rows = by_column.indices[some]
+                own += (by_row.take(rows, axis=0).T * by_column.values[some]) @ dense.take(rows, axis=0)
+        return columns, hubs, sums, rest
 
     def tiles(self, dtype: type = np.float64, rows: int = TILE_ROWS) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
         """A few rows at a time: their range, the columns that they use, and those cells as a dense matrix."""
