@@ -19,9 +19,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcast.functions.arrays import packed, unpacked
+from starcast.models.padded import with_features
 from starcast.models.panels import PANEL_SCHEMA, Panels, panel_row, panel_width
 from starcast.models.sparse import FEWEST_ROWS_TO_SPLIT, SparseRows, sum_by_key
-from starcast.operators.summaries import summarise, unbundled
+from starcast.operators.summaries import enlarged, summarise, unbundled
 from starcast.runtime import checkpoint, shared_value, task_slots
 
 TILE_SIDE = 256
@@ -63,7 +64,8 @@ class Gram:
         n_bands, fits_in_place = math.ceil(width / TILE_SIDE), width**2 <= 2 * CELLS_PER_TASK
 
         def weighted_products(batches: Iterator[pa.RecordBatch]) -> Iterator[Products]:
-            for batch in _enlarged(unbundled(batches)) if fits_in_place else unbundled(batches):
+            plain = map(with_features, unbundled(batches))
+            for batch in enlarged(plain, BATCH_ROWS, BATCH_BYTES) if fits_in_place else plain:
                 rows = SparseRows.of(batch["features"])
                 weightings = row_weights(batch, rows) if row_weights else np.ones((1, len(rows)))
                 if fits_in_place and len(rows) >= FEWEST_ROWS_TO_SPLIT and len(weightings) >= FEWEST_HUB_WEIGHTINGS:
@@ -226,18 +228,6 @@ class Gram:
         return padded.reshape(self.n_bands, TILE_SIDE, matrix.shape[1])
 
 
-def _enlarged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    held, n_rows, n_bytes = [], 0, 0
-    for batch in batches:
-        held.append(batch)
-        n_rows, n_bytes = n_rows + len(batch), n_bytes + batch.nbytes
-        if n_rows >= BATCH_ROWS or n_bytes >= BATCH_BYTES:
-            yield pa.concat_batches(held)
-            held, n_rows, n_bytes = [], 0, 0
-    if held:
-        yield pa.concat_batches(held)
-
-
 def _in_triangle(columns: np.ndarray, hubs: np.ndarray, sums: np.ndarray) -> Products:
     """The ``hub_products`` as cells of the lower triangle. A pair of hubs is listed twice there, and counts once."""
     own, hub = np.nonzero(~np.isin(columns, hubs)[:, None] | (columns[:, None] >= hubs))

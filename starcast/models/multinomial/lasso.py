@@ -2,8 +2,9 @@
 
 import logging
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -15,10 +16,11 @@ from starcast.models.gram import Gram
 from starcast.models.multinomial.design import Design
 from starcast.models.multinomial.softmax import probabilities
 from starcast.models.multinomial.solver import Candidate, Solver
+from starcast.models.padded import laid_out
 from starcast.models.sparse import SparseRows, with_constant
 from starcast.operators.layout import in_fixed_order
 from starcast.operators.sampling import SEED, random_draw
-from starcast.operators.summaries import bundled
+from starcast.operators.summaries import bundled, enlarged
 from starcast.runtime import cached
 
 FOLDS = 10
@@ -46,6 +48,11 @@ SCOUTING_TOLERANCE = 1e-3
 BRANCHING_ADMM_ITERATIONS = 20
 BRANCHING_STIFFNESS = 16
 
+# From so many rows on, it pays to lay them out once for all passes. A bundle then holds about so much of a single fold.
+FEWEST_ROWS_TO_LAY_OUT = 100_000
+BUNDLE_ROWS = 10_000
+BUNDLE_BYTES = 2 << 20
+
 log = logging.getLogger(__name__)
 
 
@@ -110,7 +117,8 @@ class FoldedRows:
             F.col("fold").cast("smallint"),
             with_constant(width),
         )
-        return cls(bundled(rows), classes, counts)
+        prepare = partial(_laid_out_by_fold, folds) if counts.sum() >= FEWEST_ROWS_TO_LAY_OUT else iter
+        return cls(bundled(rows, prepare), classes, counts)
 
     @property
     def n_rows(self) -> float:
@@ -140,6 +148,12 @@ class FoldedRows:
         return coefficients
 
 
+def _laid_out_by_fold(folds: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in enlarged(batches, folds * BUNDLE_ROWS, folds * BUNDLE_BYTES):
+        own = batch["fold"].to_numpy()
+        yield from (laid_out(batch.take(np.flatnonzero(own == fold))) for fold in np.unique(own))
+
+
 def _fold_of(key: str, folds: int) -> Column:
     return F.pmod(random_draw(key, SEED, "folds"), F.lit(folds))
 

@@ -1,7 +1,7 @@
 """The data side of multinomial regression: losses, gradients and curvature, summed over the cluster.
 
 Rows, which may be bundled, have ``features`` (with a constant last column), ``label`` (a class number from 0) and
-``fold``.
+``fold``. A bundle of a single fold may be ``laid_out``.
 """
 
 import math
@@ -12,7 +12,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from starcast.models.gram import Gram
-from starcast.models.sparse import SparseRows
+from starcast.models.padded import PaddedRows, rows_of
+from starcast.models.sparse import FEWEST_ROWS_TO_SPLIT, SparseRows
 from starcast.operators.summaries import add_each, summarise
 from starcast.runtime import shared_value
 
@@ -39,9 +40,9 @@ def losses_and_gradients(
     with shared_value(df.sparkSession, _by_feature(weights)) as shared:
 
         def of_batch(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-            rows, trains = SparseRows.of(batch["features"]), batch["fold"].to_numpy()[:, None] != held_out_folds
+            rows, trains = rows_of(batch), batch["fold"].to_numpy()[:, None] != held_out_folds
             losses, gradient = _evaluated(rows, batch["label"].to_numpy(), shared.value, trains)
-            return losses.sum(axis=0, where=trains), losses.sum(axis=0, where=~trains), gradient
+            return np.vecdot(losses, trains, axis=0), np.vecdot(losses, ~trains, axis=0), gradient
 
         train_loss, held_out_loss, gradients = summarise(df, of_batch, add_each)
     return train_loss, held_out_loss, gradients.reshape(width, n_classes, n_models).transpose(2, 1, 0)
@@ -53,10 +54,10 @@ def losses_and_gradients_by_fold(df: DataFrame, weights: np.ndarray) -> tuple[np
     with shared_value(df.sparkSession, np.vstack(list(map(_by_feature, weights)))) as shared:
 
         def of_batch(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-            rows, folds = SparseRows.of(batch["features"]), batch["fold"].to_numpy().astype(np.intp)
+            rows, folds = rows_of(batch), batch["fold"].to_numpy().astype(np.intp)
             # Each fold has its own copy of the columns, so a row meets only the models of its fold.
             apart = rows.shifted(folds * width)
-            trains = np.ones((len(rows), n_models), bool)
+            trains = np.ones((len(batch), n_models), bool)
             losses, gradient = _evaluated(apart, batch["label"].to_numpy(), shared.value, trains)
             return np.column_stack([np.bincount(folds, own, n_folds) for own in losses.T]), gradient
 
@@ -69,7 +70,7 @@ def _by_feature(weights: np.ndarray) -> np.ndarray:
 
 
 def _evaluated(
-    batch: SparseRows, labels: np.ndarray, by_feature: np.ndarray, trains: np.ndarray
+    batch: SparseRows | PaddedRows, labels: np.ndarray, by_feature: np.ndarray, trains: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """Each row's loss under each model, and the models' gradients over the rows that each ``trains`` on."""
     losses = np.zeros(trains.shape)
@@ -77,14 +78,15 @@ def _evaluated(
     def errors_of(rows: slice | np.ndarray, scores: np.ndarray) -> np.ndarray:
         # With the classes first, every operation below runs along long stretches of memory.
         errors = scores.reshape(len(scores), -1, trains.shape[1]).transpose(1, 0, 2).copy()
-        truth = labels[rows], np.arange(len(scores))
+        stacked = errors.reshape(-1, trains.shape[1])
+        truth = labels[rows].astype(np.intp) * len(scores) + np.arange(len(scores))
         errors -= errors.max(axis=0)
-        true_scores = errors[truth]
+        true_scores = stacked.take(truth, axis=0)
         if errors.min() < LOWEST_SCORE:
             np.maximum(errors, LOWEST_SCORE, out=errors)
         totals = np.exp(errors, out=errors).sum(axis=0)
         losses[rows] = np.log(totals) - true_scores
-        errors[truth] -= totals
+        stacked[truth] = stacked.take(truth, axis=0) - totals
         errors *= trains[rows] / totals
         return errors.transpose(1, 0, 2).copy().reshape(len(scores), -1)
 

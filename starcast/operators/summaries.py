@@ -18,11 +18,16 @@ FAN_IN = 16
 BUNDLE = "_bundle"
 
 
-def bundled(df: DataFrame) -> DataFrame:
-    """Each Arrow batch as one compressed value. Passes over a cache of these convert no rows."""
+def bundled(
+    df: DataFrame, prepare: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]] = iter
+) -> DataFrame:
+    """Each Arrow batch as one compressed value. Passes over a cache of these convert no rows.
+
+    ``prepare`` may first make other batches of those of a partition.
+    """
 
     def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in prepare(batches):
             sink, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression="lz4", use_threads=False)
             with pa.ipc.new_stream(sink, batch.schema, options=options) as writer:
                 writer.write_batch(batch)
@@ -41,6 +46,19 @@ def unbundled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield from pa.ipc.open_stream(bundle.as_buffer(), options=pa.ipc.IpcReadOptions(use_threads=False))
 
 
+def enlarged(batches: Iterator[pa.RecordBatch], enough_rows: int, enough_bytes: int) -> Iterator[pa.RecordBatch]:
+    """The batches, joined until they have so many rows or bytes."""
+    held, n_rows, n_bytes = [], 0, 0
+    for batch in batches:
+        held.append(batch)
+        n_rows, n_bytes = n_rows + len(batch), n_bytes + batch.nbytes
+        if n_rows >= enough_rows or n_bytes >= enough_bytes:
+            yield pa.concat_batches(held)
+            held, n_rows, n_bytes = [], 0, 0
+    if held:
+        yield pa.concat_batches(held)
+
+
 def add_each(left: tuple, right: tuple) -> tuple:
     """Merge two summaries that are tuples of sums."""
     return tuple(first + second for first, second in zip(left, right, strict=True))
