@@ -1,6 +1,8 @@
 """Text to arrays of words and terms."""
 
 import unicodedata
+from collections.abc import Iterable
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +26,9 @@ PLAIN_RANGES = (
 PLAIN_CLASS = "".join(rf"\x{{{first:X}}}-\x{{{last:X}}}" for first, last in PLAIN_RANGES)
 PLAIN_TEXT_PATTERN = rf"\A(?>\p{{ASCII}}*)(?>[{PLAIN_CLASS}]\p{{ASCII}}*)*+\z"
 
+# A token's first bytes are read as one 32-bit number.
+BEGINNING_BYTES = 4
+
 
 def without_line_breaks(text: Column | str, newline: str = "") -> Column:
     """The text with every CR and LF replaced by ``newline``."""
@@ -61,14 +66,47 @@ def splittable(text: Column | str) -> Column:
 
 def split_tokens(texts: pa.Array) -> pa.ListArray:
     """The tokens of a batch of ``splittable`` texts, each of which ends in a space."""
-    octets, sizes = binary_items(pc.ascii_lower(texts), np.dtype(np.uint8))
-    octets = _with_wide_characters_folded(octets)
-    is_kept = (octets - ord("a") < 26) | (octets - ord("0") < 10) | (octets > 0x7F)
-    is_kept[1:-1] |= (octets[1:-1] == ord("'")) & is_kept[:-2] & is_kept[2:]
-    starts, ends = np.flatnonzero(np.diff(is_kept, prepend=False)).reshape(-1, 2).T
-    buffers = np.cumulative_sum(ends - starts, dtype=np.int32, include_initial=True), octets[is_kept]
-    found = pa.Array.from_buffers(pa.string(), len(starts), [None, *map(pa.py_buffer, buffers)])
-    return pa.ListArray.from_arrays(np.searchsorted(starts, np.cumulative_sum(sizes, include_initial=True)), found)
+    return TokenSpans.of(texts).lists()
+
+
+class TokenSpans(NamedTuple):
+    """The ``bounds`` of a batch's tokens in its lower-case ``octets``, and the ``offsets`` of its texts among them."""
+
+    octets: np.ndarray
+    bounds: np.ndarray
+    offsets: np.ndarray
+
+    @classmethod
+    def of(cls, texts: pa.Array) -> "TokenSpans":
+        octets, sizes = binary_items(pc.ascii_lower(texts), np.dtype(np.uint8))
+        octets = _with_wide_characters_folded(np.append(octets, np.zeros(BEGINNING_BYTES, np.uint8)))
+        is_kept = (octets - ord("a") < 26) | (octets - ord("0") < 10) | (octets > 0x7F)
+        is_kept[1:-1] |= (octets[1:-1] == ord("'")) & is_kept[:-2] & is_kept[2:]
+        bounds = np.flatnonzero(np.diff(is_kept, prepend=False))
+        offsets = np.searchsorted(bounds, np.cumulative_sum(sizes, include_initial=True)) // 2
+        return cls(octets, bounds.reshape(-1, 2), offsets)
+
+    def beginning_with(self, table: np.ndarray) -> "TokenSpans":
+        """All tokens that have a beginning from a ``beginning_table``, and a few others."""
+        windows = np.ndarray(len(self.octets) - BEGINNING_BYTES + 1, ">u4", self.octets, strides=1)
+        codes = windows[self.bounds[:, 0]].astype(np.uint32)
+        codes = codes >> 3 & 0x03E003E0 | codes & 0x001F001F
+        chosen = np.flatnonzero(table.take(codes >> 6 & 0xFFC00 | codes & 0x3FF))
+        return TokenSpans(self.octets, self.bounds.take(chosen, axis=0), np.searchsorted(chosen, self.offsets))
+
+    def lists(self) -> pa.ListArray:
+        """Each text's tokens as strings."""
+        buffers = np.append(0, self.bounds).astype(np.int32), self.octets
+        gaps_and_tokens = pa.Array.from_buffers(pa.string(), self.bounds.size, [None, *map(pa.py_buffer, buffers)])
+        return pa.ListArray.from_arrays(self.offsets, gaps_and_tokens.take(np.arange(1, self.bounds.size, 2)))
+
+
+def beginning_table(beginnings: Iterable[str]) -> np.ndarray:
+    """Flags for the words that may begin in one of these ways, by the low five bits of each of their first bytes."""
+    table = np.zeros((32,) * BEGINNING_BYTES, bool)
+    for beginning in beginnings:
+        table[tuple(octet % 32 for octet in beginning.encode()[:BEGINNING_BYTES])] = True
+    return table
 
 
 def _with_wide_characters_folded(octets: np.ndarray) -> np.ndarray:
