@@ -33,6 +33,8 @@ FEWEST_HUB_WEIGHTINGS = 3
 # Each batch then has a cost per column, so batches are joined until they have so many rows or bytes.
 BATCH_ROWS = 40_000
 BATCH_BYTES = 8 << 20
+# Products that are added in place need no merging, so they can come in steps that fit the processor's cache.
+PRODUCTS_IN_PLACE = 16_000
 # The sums of so many tasks are added first, so that no task adds those of all.
 TASKS_PER_SALT = 1024
 # Some cells of an array, by their places in it, and which ``part`` of the sum for which ``target`` they are.
@@ -71,8 +73,9 @@ class Gram:
                 if fits_in_place and len(rows) >= FEWEST_ROWS_TO_SPLIT and len(weightings) >= FEWEST_HUB_WEIGHTINGS:
                     columns, hubs, sums, rows = rows.hub_products(weightings)
                     yield _in_triangle(columns, hubs, sums)
-                for owners, high, low, products in rows.outer_products():
-                    yield high, low, (products * weights[owners] for weights in weightings)
+                weightings = weightings.astype(np.float64, copy=False)
+                for owners, high, low, products in rows.outer_products(PRODUCTS_IN_PLACE if fits_in_place else None):
+                    yield high, low, (products * weights.take(owners, mode="clip") for weights in weightings)
 
         def cell_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
             """The partition's sums by cell, in as few instalments as bounded memory allows."""

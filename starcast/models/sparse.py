@@ -137,17 +137,19 @@ class SparseRows:
             tile[owners[entries] - start, places] = self.values[entries]
             yield slice(start, stop), columns, tile
 
-    def outer_products(self) -> Iterator[tuple[np.ndarray, ...]]:
+    def outer_products(self, step: int | None = None) -> Iterator[tuple[np.ndarray, ...]]:
         """The lower triangle of each row's x'x, in steps of bounded size: row, higher index, lower index, value."""
         owners = self.owners
         row_starts = self.offsets[owners]
         partners = np.arange(len(owners)) - row_starts + 1
-        cuts = np.searchsorted(np.cumsum(partners), np.arange(0, partners.sum(), PRODUCTS_PER_STEP))
+        cuts = np.searchsorted(np.cumsum(partners), np.arange(0, partners.sum(), step or PRODUCTS_PER_STEP))
         for start, stop in pairwise([*cuts, len(owners)]):
             counts = partners[start:stop]
-            later = np.repeat(np.arange(start, stop), counts)
-            earlier = np.arange(len(later)) + np.repeat(row_starts[start:stop] - np.cumsum(counts) + counts, counts)
-            yield owners[later], self.indices[later], self.indices[earlier], self.values[later] * self.values[earlier]
+            later = np.repeat(np.arange(stop - start), counts)
+            shifts = row_starts[start:stop] - np.cumsum(counts) + counts
+            earlier = np.arange(len(later)) + shifts.take(later, mode="clip")
+            rows, high, factors = (own[start:].take(later, mode="clip") for own in (owners, self.indices, self.values))
+            yield rows, high, self.indices.take(earlier, mode="clip"), factors * self.values.take(earlier, mode="clip")
 
 
 def with_constant(width: int) -> Column:
