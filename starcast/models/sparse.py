@@ -90,6 +90,7 @@ class SparseRows:
             return total
         common = np.flatnonzero(np.bincount(self.indices) >= COMMON_SHARE * len(self))
         dense, rare = self._split(common, weights.dtype)
+        dense = dense[:, :-1]
         responses, of_common, step = rare.times(weights), weights[common], SCORES_PER_STEP // weights.shape[1] + 1
         for rows in (slice(start, start + step) for start in range(0, len(self), step)):
             responses[rows] = respond(rows, responses[rows] + dense[rows] @ of_common)
@@ -98,32 +99,33 @@ class SparseRows:
         return total
 
     def _split(self, common: np.ndarray, dtype: type) -> tuple[np.ndarray, "SparseRows"]:
-        """The cells of some columns as a dense matrix, and the rows without them."""
+        """The cells of some columns as a dense matrix with a spare last column, and the rows without them."""
         places = np.full(self.indices.max(initial=-1) + 1, len(common))
         places[common] = np.arange(len(common))
         places, values = places.take(self.indices), self.values.astype(dtype, copy=False)
-        # All other entries land in a spare column, which is cheaper than picking them out first.
+        # All other entries land in the spare column, which is cheaper than picking them out first.
         dense, left = np.zeros((len(self), len(common) + 1), dtype), np.flatnonzero(places == len(common))
         places += np.arange(0, dense.size, dense.shape[1]).repeat(np.diff(self.offsets))
         dense.ravel()[places] = values
         rare = SparseRows(np.searchsorted(left, self.offsets), self.indices.take(left), values.take(left))
-        return dense[:, :-1], rare
+        return dense, rare
 
     def hub_products(self, weightings: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, "SparseRows"]:
         """What the commonest columns, the *hubs*, add to X'X under row ``weightings`` shaped (weightings, rows).
 
         Returns the columns that have entries, the hubs, the sums of their products, shaped (columns, weightings, hubs),
-        and the rows without the hubs.
+        and the rows without the hubs. Weightings in single precision are multiplied in that precision.
         """
         columns, by_column = self.transposed()
         hubs = np.sort(columns[np.argsort(-np.diff(by_column.offsets), kind="stable")[:MOST_HUBS]])
-        (dense, rest), by_row = self._split(hubs, np.float64), np.ascontiguousarray(weightings.T, np.float64)
-        dense, sums = np.ascontiguousarray(dense), np.zeros((len(columns), len(weightings), len(hubs)))
+        dtype = np.float32 if weightings.dtype == np.float32 else np.float64
+        (dense, rest), by_row = self._split(hubs, dtype), np.ascontiguousarray(weightings.T, dtype)
+        values, sums = by_column.values.astype(dtype), np.zeros((len(columns), len(weightings), len(hubs)))
         step = GATHERED_CELLS // MOST_HUBS
         for own, (first, last) in zip(sums, pairwise(by_column.offsets.tolist())):
             for some in (slice(start, min(start + step, last)) for start in range(first, last, step)):
                 rows = by_column.indices[some]
-                own += (by_row.take(rows, axis=0).T * by_column.values[some]) @ dense.take(rows, axis=0)
+                own += ((by_row.take(rows, axis=0).T * values[some]) @ dense.take(rows, axis=0))[:, :-1]
         return columns, hubs, sums, rest
 
     def tiles(self, dtype: type = np.float64, rows: int = TILE_ROWS) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
