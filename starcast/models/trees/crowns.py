@@ -6,8 +6,8 @@ chosen splits reach the driver.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
-from itertools import count
+from dataclasses import dataclass, replace
+from itertools import count, islice
 from typing import NamedTuple
 
 import numpy as np
@@ -97,18 +97,31 @@ class _Level(NamedTuple):
 
 @dataclass(frozen=True)
 class Wave:
-    """What tasks know of the groves that grow together. ``groves`` is a mapping from their numbers."""
+    """What tasks know of the groves that grow together. ``groves`` is a mapping from their numbers.
+
+    A block has room to note its rows' nodes in the first ``n_noted`` groves.
+    """
 
     grid: Broadcast
     groves: Broadcast
     n_classes: int | None
     rows_per_branch: int
-
-    def visits(self, block: RowBlock, sets: RowSets, number: int, crown: Nodes, is_wanted: np.ndarray) -> Visits:
-        """The visits of a block's rows to some of the nodes at which one grove's crowns end."""
+    n_noted: int
+
+    def visits(
+        self,
+        block: RowBlock,
+        sets: RowSets,
+        number: int,
+        crown: Nodes,
+        is_wanted: np.ndarray,
+        trees: np.ndarray | slice = slice(None),
+    ) -> Visits:
+        """The visits of a block's rows to some of the nodes at which one grove's crowns end, all in these ``trees``."""
         grove = self.groves.value[number]
         if _is_sifted(crown, grove):
-            return sets.sifted(crown, block.times_drawn(grove), is_wanted)
+            tags = block.times_drawn(replace(grove, tree_salts=grove.tree_salts[trees]))
+            return sets.sifted(crown, np.arange(grove.n_trees)[trees], tags, is_wanted)
         _, visits = self.descend(block, number, crown)
         return visits.where(is_wanted.take(visits.nodes))
 
@@ -135,7 +148,7 @@ def grow_crowns(wave: Wave, blocks: DataFrame) -> tuple[dict[int, Crown], DataFr
         if not (levels := {number: level for number, level in levels.items() if len(level.front.nodes)}):
             return crowns, blocks
         if depth % LEVELS_PER_NOTE == 0:
-            tops = {number: crown.nodes() for number, crown in crowns.items()}
+            tops = {number: crown.nodes() for number, crown in islice(crowns.items(), wave.n_noted)}
             if walked := {number: top for number, top in tops.items() if not _is_sifted(top, groves[number])}:
                 blocks = _with_noted_nodes(wave, blocks, walked)
 
@@ -166,7 +179,8 @@ def _next_level(wave: Wave, blocks: DataFrame, levels: dict[int, _Level], last:
         def count_block(block: RowBlock) -> Iterator[pa.RecordBatch]:
             sets = RowSets(wave.grid.value, block.cells)
             for number, level in shared.value.items():
-                visits = wave.visits(block, sets, number, level.nodes, level.counted_for >= 0)
+                growing = np.unique(level.front.trees)
+                visits = wave.visits(block, sets, number, level.nodes, level.counted_for >= 0, growing)
                 visits, grid = visits._replace(nodes=level.counted_for.take(visits.nodes)), wave.grid.value
                 counted = _count_all_features(grid, wave.groves.value[number], block, visits)
                 yield _histogram_rows(number, COUNTED, counted, grid.n_cells)

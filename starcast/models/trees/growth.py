@@ -10,6 +10,7 @@ from starcast.models.trees.grid import NO_ROW, FeatureGrid
 from starcast.models.trees.grove import Candidates, Grove, scramble
 from starcast.models.trees.histograms import Histogram, RowBlock
 from starcast.models.trees.nodes import VISITS_PER_STEP, Nodes, Signposts, Visits
+from starcast.models.trees.packed_visits import Fields, PackedVisits
 from starcast.models.trees.settings import ForestSettings
 from starcast.models.trees.splitting import choose_splits
 
@@ -163,7 +164,17 @@ def grow_to_leaves(
 ) -> Nodes:
     """Grow ``roots``, all of whose visits are at hand, until no node can split."""
     cells, merged = merged_visits(grove, grid, block, visits)
-    (places, rows), amounts, growth = merged.nodes_and_cells(len(cells)), merged.sums, Growth(grove.settings, roots)
+    fields, growth = Fields(grid), Growth(grove.settings, roots)
+    is_of_means = not (block.n_classes or grove.settings.min_gain)
+    if is_of_means and fields.suit(block.rows["label"].to_numpy(), roots.sums[0].sum(), grove.settings.min_split):
+        in_place = PackedVisits(fields, candidates, cells, merged, len(roots.nodes))
+        while len((front := growth.front).nodes):
+            counted = in_place.count(candidates.subsets(front.trees, front.salts))
+            splits = choose_splits(grove.settings, grid, front.sums, counted)
+            in_place.move(splits, front.sums[0], growth.split(splits, grid.n_cells))
+        return growth.nodes()
+
+    (places, rows), amounts = merged.nodes_and_cells(len(cells)), merged.sums
     columns = Columns(grid, cells, block.n_classes, candidates)
     while len(rows):
         subsets = candidates.subsets(growth.front.trees, growth.front.salts)

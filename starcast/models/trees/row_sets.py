@@ -13,29 +13,29 @@ class RowSets:
         self._grid, self._cells = grid, cells
         self._places, self._sets = np.full(grid.n_cells, -1), _as_bits(np.zeros((0, len(cells)), bool))
 
-    def sifted(self, crown: Nodes, tags: np.ndarray, is_wanted: np.ndarray) -> Visits:
-        """The visits to the wanted nodes, from each row's tag in each tree. The rows of a node come in their order."""
-        nodes = trees = np.arange(len(tags))
-        members, found = _as_bits(tags), [Visits(nodes[:0], nodes[:0], tags.ravel()[:0])]
-        while True:
-            if len(wanted := np.flatnonzero(is_wanted[nodes])):
-                owners, rows = _set_bits(members.take(wanted, axis=0))
-                own_tags = tags.ravel()[(trees[wanted] * tags.shape[1])[owners] + rows]
-                found.append(Visits(rows, nodes[wanted][owners], own_tags))
-            if not len(parents := np.flatnonzero(crown.split_cell[nodes] > NO_ROW)):
-                return Visits.together(found)
+    def sifted(self, crown: Nodes, roots: np.ndarray, tags: np.ndarray, is_wanted: np.ndarray) -> Visits:
+        """The visits to the wanted nodes, from each row's tag at each root. The rows of a node come in their order."""
+        nodes, trees, members, found = roots, np.arange(len(tags)), _as_bits(tags), []
+        self._meet(crown.split_cell[crown.split_cell > NO_ROW])
+        while len(nodes):
+            (wanted,), (parents,) = is_wanted[nodes].nonzero(), (crown.split_cell[nodes] > NO_ROW).nonzero()
+            found.append((nodes[wanted], trees[wanted], members.take(wanted, axis=0)))
             twice = np.concatenate([parents, parents])
-            nodes, members, trees = nodes[parents], members.take(twice, axis=0), trees[twice]
-            members[len(nodes) :] &= self._matching(crown.split_cell[nodes])
-            members[: len(nodes)] ^= members[len(nodes) :]
-            nodes = (crown.first_child[nodes] + [[0], [1]]).ravel()
-
-    def _matching(self, splits: np.ndarray) -> np.ndarray:
+            nodes, members, trees = nodes[twice], members.take(twice, axis=0), trees[twice]
+            others, matching = members[: len(parents)], members[len(parents) :]
+            matching &= self._sets.take(self._places[crown.split_cell[nodes[: len(parents)]]], axis=0)
+            others ^= matching
+            nodes = crown.first_child[nodes]
+            nodes[len(parents) :] += 1
+        nodes, trees, members = map(np.concatenate, zip(*found))
+        counts, rows = _set_bits(members)
+        return Visits(rows, nodes.repeat(counts), tags.ravel()[(trees * tags.shape[1]).repeat(counts) + rows])
+
+    def _meet(self, splits: np.ndarray) -> None:
         if unmet := list(set(splits[self._places[splits] < 0].tolist())):
             self._places[unmet] = len(self._sets) + np.arange(len(unmet))
             added = (_as_bits(self._grid.all_matches(self._cells, split)[None]) for split in unmet)
             self._sets = np.vstack([self._sets, *added])
-        return self._sets.take(self._places[splits], axis=0)
 
 
 def _as_bits(flags: np.ndarray) -> np.ndarray:
@@ -45,10 +45,10 @@ def _as_bits(flags: np.ndarray) -> np.ndarray:
 
 
 def _set_bits(sets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each member of some sets: which set it is in, and its row."""
+    """How many members each of some sets has, and the rows of all those."""
     octets = sets.view(np.uint8)
     occupied = np.flatnonzero(octets != 0)
     bits = np.flatnonzero(np.unpackbits(octets.ravel()[occupied]).view(bool))
     places = (occupied << 3)[bits >> 3] | bits & 7
-    owners = places // (8 * octets.shape[1])
-    return owners, places - owners * (8 * octets.shape[1])
+    counts = np.bitwise_count(sets).sum(axis=1, dtype=np.intp)
+    return counts, places - (8 * octets.shape[1] * np.arange(len(sets))).repeat(counts)

@@ -29,9 +29,13 @@ from starcast.runtime import cached, checkpoint, concurrently, local_table, most
 ROWS_PER_TASK = 40_000
 # Groves on small blocks get more trees, so that each array operation has about this much to do.
 VISITS_PER_GROVE = 160_000
-# Groves grow in waves. A wave's crowns end in about so many full branches, and a block makes at most so many visits.
+# Groves grow in waves, whose crowns share their passes and end in about so many full branches.
 BRANCHES_PER_WAVE = 500_000
-VISITS_PER_WAVE = 32_000_000
+# Rows go to the plots in shipments, in each of which a block makes at most so many visits.
+VISITS_PER_SHIPMENT = 32_000_000
+# The crowns over so few blocks are small, and a pass costs little more than starting it. Shipments then share a wave.
+FEW_BLOCKS = 100
+SHIPMENTS_PER_WAVE = 3
 ANCHORS_PER_BLOCK = 8
 # The work on a branch is its rows times its depth, which is about the halvings down to this size.
 ROWS_PER_TWIG = 50
@@ -74,7 +78,8 @@ def binned(
         target = F.array_position(F.lit(list(classes)), F.col(label)) - 1
     rows, n_rows = coded_rows(train, grid, key, [label], target.alias("label")), train.count()
     slots = min(task_slots(train.sparkSession), most_cores(train.sparkSession))
-    n_blocks = max(slots, math.ceil(n_rows / rows_per_task), 2)
+    # Every core gets as many blocks, since one block too many would make each pass wait for a further round of tasks.
+    n_blocks = max(slots * math.ceil(n_rows / (slots * rows_per_task)), slots, 2)
     dealt = rows.repartitionById(n_blocks, F.pmod(F.hash("draw"), F.lit(n_blocks))).sortWithinPartitions("draw")
     with cached(dealt) as blocks:
         yield BinnedTable(blocks, grid, classes, n_rows, n_blocks, rows_per_task)
@@ -96,17 +101,20 @@ class BinnedTable:
         spark, block_rows = self.rows.sparkSession, self.n_rows // self.n_blocks + 1
         size = TREES_PER_LOTTERY * max(VISITS_PER_GROVE // (TREES_PER_LOTTERY * block_rows), 1)
         groves = Grove.plant(*settings, size=size) if self.n_rows else []
-        per_wave = max(min(BRANCHES_PER_WAVE // self.n_blocks, VISITS_PER_WAVE // block_rows) // size, 1)
+        per_shipment = max(VISITS_PER_SHIPMENT // block_rows // size, 1)
+        n_shipments = SHIPMENTS_PER_WAVE if self.n_blocks <= FEW_BLOCKS else 1
+        per_wave = max(min(BRANCHES_PER_WAVE // self.n_blocks // size, n_shipments * per_shipment), 1)
         n_classes = None if self.classes is None else len(self.classes)
         pieces, n_plots, grid = local_table(spark, [], PIECE_SCHEMA), 0, share(spark, self.grid)
         for own in map(dict, batched(enumerate(groves), per_wave)):
             fair_share = math.ceil(sum(grove.n_trees for grove in own.values()) * self.n_rows / self.n_blocks)
-            wave = Wave(grid, share(spark, own), n_classes, min(self.rows_per_task, fair_share))
+            wave = Wave(grid, share(spark, own), n_classes, min(self.rows_per_task, fair_share), per_shipment)
             growing = partial(grow_crowns, wave, self.rows.drop("row"))
             (crowns, blocks), anchors = concurrently(spark, growing, self._anchors)
-            plots = range(n_plots + 1, n_plots + 1 + self._plot_count(crowns))
-            tops = _dealt_into(plots, crowns, own, self.grid, anchors)
-            pieces, n_plots = pieces.union(_grown_pieces(wave, blocks, crowns, tops, plots)), plots[-1]
+            for shipped in map(dict, batched(crowns.items(), per_shipment)):
+                plots = range(n_plots + 1, n_plots + 1 + self._plot_count(shipped))
+                tops = _dealt_into(plots, shipped, own, self.grid, anchors)
+                pieces, n_plots = pieces.union(_grown_pieces(wave, blocks, shipped, tops, plots)), plots[-1]
         return Forests(settings, self.grid, self.classes, pieces, self.n_rows, size)
 
     def _anchors(self) -> np.ndarray:
@@ -151,7 +159,7 @@ def _grown_pieces(
     wave: Wave, blocks: DataFrame, crowns: dict[int, Crown], tops: dict[int, Nodes], plots: range
 ) -> DataFrame:
     """The crowns, and their branches as grown on the plots."""
-    spark, n_trees = blocks.sparkSession, sum(grove.n_trees for grove in wave.groves.value.values())
+    spark, n_trees = blocks.sparkSession, sum(wave.groves.value[number].n_trees for number in crowns)
     carried = blocks.select("cells", "draw", "label").schema
     branches = {number: crown.branches for number, crown in crowns.items()}
     with shared_value(spark, (tops, branches, Routes.below(tops, MOST_DRAWS))) as shared:

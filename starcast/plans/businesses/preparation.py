@@ -128,8 +128,8 @@ def measured_listings(businesses: DataFrame) -> DataFrame:
 
 
 def listings_with_hours(businesses: DataFrame) -> DataFrame:
-    """Tidy listings with complete hours, straight from the raw rows and without storing anything."""
-    return with_complete_hours(measured_listings(businesses))
+    """Tidy listings with complete hours, straight from the raw rows. Fitting and filling share one parse of them."""
+    return with_complete_hours(checkpoint(measured_listings(businesses)))
 
 
 def combined_business_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
