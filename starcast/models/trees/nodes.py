@@ -113,6 +113,15 @@ class Nodes:
         splits = np.maximum(self.split_cell, NO_ROW)
         return Signposts.of(grid, splits, np.where(splits > NO_ROW, self.first_child, np.arange(len(splits))))
 
+    def leads_to_leaf(self) -> np.ndarray:
+        """Whether each node has a leaf of this piece at or below it."""
+        if not (self.split_cell < NO_ROW).any():
+            return np.ones(len(self.split_cell), bool)
+        leads, parents = self.split_cell == NO_ROW, np.flatnonzero(self.split_cell > NO_ROW)
+        while (found := leads[self.first_child[parents]] | leads[self.first_child[parents] + 1]).any():
+            leads[parents[found]], parents = True, parents[~found]
+        return leads
+
     def descend(self, grid: FeatureGrid, cells: np.ndarray, visits: Visits) -> Visits:
         """Move the visits down until this piece ends."""
         nodes, signposts = visits.nodes.astype(np.intp), self.signposts(grid)

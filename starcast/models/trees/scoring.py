@@ -28,17 +28,23 @@ from starcast.functions.arrays import as_matrix
 from starcast.models.trees.grid import NO_ROW, FeatureGrid
 from starcast.models.trees.grove import Grove
 from starcast.models.trees.histograms import Histogram
-from starcast.models.trees.nodes import STEPS_PER_STRIDE, Nodes, Visits, strides
+from starcast.models.trees.nodes import Nodes, Visits
 from starcast.models.trees.routing import ADDRESS, Routes, slices
+from starcast.models.trees.walking import AS_IT_IS, Walker, steps
+from starcast.operators.summaries import enlarged
 from starcast.runtime import checkpoint, share, shared_value, stored, task_slots
 
 WAVE_BYTES = 64 << 20
 MOST_WAVES = 4
 WALKS_WITH_DONOR = 8
+# A task keeps a sum for every row and feature up to so many. Beyond, it merges the votes once so many are waiting.
+MOST_SUMS_IN_PLACE = 12_000_000
+VOTES_PER_MERGE = 500_000
+# Each batch unpacks all trees, so batches are joined to so many rows or bytes, or until they fill half of those sums.
+BATCH_ROWS = 100_000
+BATCH_BYTES = 16 << 20
 # Leaf values are rounded to so many bits that their sums are exact, whatever the order in which Spark adds them.
 LEAF_BITS = 34
-# The tag of a row as it is. With the donor's feature f it is 2 * f + 3, or one less for a vote that is taken back.
-AS_IT_IS = 1
 UNCHANGED = -1
 
 # A grove's number, some of its nodes, and visits that have come to their end there.
@@ -114,10 +120,13 @@ class _Voter:
 
     def in_place(self, rows: DataFrame, travelling: Broadcast) -> DataFrame:
         """The votes of the leaves within the pieces that travel."""
+        sums_per_row = self._variant_count(rows.columns) * len(self.ballot.columns)
+        enough_rows = min(BATCH_ROWS, MOST_SUMS_IN_PLACE // (2 * sums_per_row))
 
         def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                yield from self._votes(batch, self._from_roots(batch, _by_grove(travelling.value)), all_rows=True)
+            for batch in enlarged(batches, enough_rows, BATCH_BYTES):
+                reached = self._from_roots(batch, _by_grove(travelling.value), to_leaves=True)
+                yield from self._votes(batch, reached, all_rows=True)
 
         return rows.mapInArrow(vote, self.schema)
 
@@ -134,10 +143,11 @@ class _Voter:
                 yield shared.value.send(some, ((number, ends) for number, _, ends in self._from_roots(some, trees)))
 
         def below(visitors: pa.RecordBatch, own: pa.Table) -> Iterator[Reached]:
+            cells, donors = _cells_and_donors(visitors)
             for number, visits in shared.value.receive(visitors):
                 (piece,) = own.filter(pc.field("grove") == number).to_pylist()
                 nodes = Nodes.from_bytes(piece["structure"], piece["sums"])
-                yield number, nodes, self._walk(visitors, nodes, visits)
+                yield number, nodes, descend_and_fork(nodes, self.grid_and_groves.value[0], cells, donors, visits)
 
         def vote(visitors: pa.Table, own: pa.Table) -> pa.Table:
             if not len(visitors):
@@ -152,42 +162,78 @@ class _Voter:
         left, right = (side.repartition(n_tasks, "piece", "lane").groupBy("piece", "lane") for side in (lanes, copies))
         return left.cogroup(right).applyInArrow(vote, self.schema)
 
-    def _from_roots(self, rows: pa.RecordBatch, trees: Iterable[tuple[int, Nodes]]) -> Iterator[Reached]:
+    def _from_roots(
+        self, rows: pa.RecordBatch, trees: Iterable[tuple[int, Nodes]], to_leaves: bool = False
+    ) -> Iterator[Reached]:
+        """With ``to_leaves``, no tree is walked that has all its leaves in other pieces."""
+        (grid, groves), (cells, donors) = self.grid_and_groves.value, _cells_and_donors(rows)
         for number, nodes in trees:
-            grove = self.grid_and_groves.value[1][number]
+            grove, walker = groves[number], Walker(nodes, grid, cells, donors)
+            is_walked = nodes.leads_to_leaf()[: grove.n_trees] if to_leaves else np.ones(grove.n_trees, bool)
             for asked in slices(_asked(rows, grove), grove.n_trees * walks_per_tree(rows.column_names)):
-                may_vote = np.ones((grove.n_trees, len(asked)), bool)
+                may_vote = is_walked[:, None].repeat(len(asked), axis=1)
                 if self.ballot.out_of_bag:
-                    may_vote = grove.times_drawn(rows["draw"].to_numpy()[asked]) == 0
+                    may_vote &= grove.times_drawn(rows["draw"].to_numpy()[asked]) == 0
                 visits = Visits.at_roots(may_vote * np.uint8(AS_IT_IS))
-                yield number, nodes, self._walk(rows, nodes, visits._replace(rows=asked.take(visits.rows)))
+                yield number, nodes, walker.walk(visits._replace(rows=asked.take(visits.rows)))
 
-    def _walk(self, rows: pa.RecordBatch, nodes: Nodes, visits: Visits) -> Visits:
-        grid, cells = self.grid_and_groves.value[0], as_matrix(rows["cells"])
-        if "donor" in rows.column_names:
-            return descend_and_fork(nodes, grid, cells, as_matrix(rows["donor"]), visits)
-        return nodes.descend(grid, cells, visits)
+    def _variant_count(self, columns: Sequence[str]) -> int:
+        """A row is voted on as it is, and with each feature of its donor."""
+        return 1 + len(self.grid_and_groves.value[0].names) if "donor" in columns else 1
 
     def _votes(self, rows: pa.RecordBatch, reached: Iterable[Reached], all_rows: bool) -> Iterator[pa.RecordBatch]:
         """Add up the leaves that were reached, by forest. With ``all_rows``, a row that got no vote is listed too."""
-        (grid, groves), n_votes, by_forest = self.grid_and_groves.value, len(self.ballot.columns), {}
-        n_variants = 1 + len(grid.names) if "donor" in rows.column_names else 1
+        groves, n_votes, by_forest = self.grid_and_groves.value[1], len(self.ballot.columns), {}
+        n_variants = self._variant_count(rows.column_names)
         for number, nodes, visits in reached:
-            grove, ended = groves[number], visits.where(nodes.split_cell.take(visits.nodes) == NO_ROW)
-            sums = nodes.sums[:n_votes].take(ended.nodes, axis=1)
-            fractions, exponents = np.frexp(sums / np.maximum(sums[0], 1))
-            values = np.ldexp(np.rint(fractions * 2**LEAF_BITS), exponents - LEAF_BITS) * (2.0 * (ended.tags & 1) - 1)
-            # A histogram drops keys whose first sum is 0, which votes that cancel must not cause.
-            keys, amounts = ended.rows * n_variants + (ended.tags >> 1), np.vstack([np.ones(len(ended.rows)), values])
+            grove = groves[number]
             if grove.forest not in by_forest:
-                listed = _asked(rows, grove) * n_variants if all_rows else keys[:0]
-                by_forest[grove.forest] = Histogram(listed, np.eye(1 + n_votes, 1).repeat(len(listed), axis=1))
-            counted = Histogram.count(keys, None, amounts)
-            by_forest[grove.forest] = Histogram.total([by_forest[grove.forest], counted])
-        for forest, votes in by_forest.items():
-            voters, variants = votes.nodes_and_cells(n_variants)
+                listed = _asked(rows, grove) * n_variants if all_rows else np.arange(0)
+                by_forest[grove.forest] = _Tally(len(rows) * n_variants, n_votes, listed)
+            for some in steps(visits):
+                ended = some.where(nodes.split_cell.take(some.nodes) == NO_ROW)
+                sums = nodes.sums[:n_votes].take(ended.nodes, axis=1)
+                values = _rounded(sums / np.maximum(sums[0], 1)) * (2.0 * (ended.tags & 1) - 1)
+                by_forest[grove.forest].add(ended.rows * n_variants + (ended.tags >> 1), values)
+        for forest, tally in by_forest.items():
+            voters, variants = (votes := tally.totals()).nodes_and_cells(n_variants)
             identity = rows["row"].take(voters), np.full(len(voters), forest, np.int32), variants + UNCHANGED
-            yield pa.record_batch([*identity, *votes.sums[1:]], self.schema.names)
+            yield pa.record_batch([*identity, *votes.sums], self.schema.names)
+
+
+class _Tally:
+    """The sums of votes by key, with the ``listed`` keys in any case. They are added in place if all keys fit."""
+
+    def __init__(self, n_keys: int, n_votes: int, listed: np.ndarray):
+        self._in_place, self._parts, self._room = n_keys * n_votes <= MOST_SUMS_IN_PLACE, [], VOTES_PER_MERGE
+        if self._in_place:
+            self._is_used, self._sums = np.zeros(n_keys, bool), np.zeros((n_votes, n_keys))
+        self.add(listed, np.zeros((n_votes, len(listed))))
+
+    def add(self, keys: np.ndarray, values: np.ndarray) -> None:
+        if self._in_place:
+            self._is_used[keys] = True
+            for sums, own in zip(self._sums, values):
+                np.add.at(sums, keys, own)
+            return
+        # A histogram drops keys whose first sum is 0, which votes that cancel must not cause.
+        self._parts.append(Histogram(keys, np.vstack([np.ones(len(keys)), values])))
+        self._room -= len(keys)
+        if self._room < 0:
+            self._parts = [Histogram.total(self._parts)]
+            self._room = max(VOTES_PER_MERGE, len(self._parts[0].keys) // 2)
+
+    def totals(self) -> Histogram:
+        if self._in_place:
+            return Histogram(np.flatnonzero(self._is_used), self._sums.compress(self._is_used, axis=1))
+        keys, sums = Histogram.total(self._parts)
+        return Histogram(keys, sums[1:])
+
+
+def _rounded(values: np.ndarray) -> np.ndarray:
+    """To ``LEAF_BITS`` significant bits, ties to even."""
+    bits, dropped = values.view(np.int64), 53 - LEAF_BITS
+    return (bits + (bits >> dropped & 1) + (2 ** (dropped - 1) - 1) & -(2**dropped)).view(np.float64)
 
 
 def walks_per_tree(columns: Sequence[str]) -> int:
@@ -195,40 +241,19 @@ def walks_per_tree(columns: Sequence[str]) -> int:
     return WALKS_WITH_DONOR if "donor" in columns else 1
 
 
-def descend_and_fork(nodes: Nodes, grid: FeatureGrid, cells: np.ndarray, donors: np.ndarray, visits: Visits) -> Visits:
-    """As ``Nodes.descend``, with two more visits for each feature that parts a row as it is from its donor.
+def descend_and_fork(
+    nodes: Nodes, grid: FeatureGrid, cells: np.ndarray, donors: np.ndarray | None, visits: Visits
+) -> Visits:
+    """As ``Nodes.descend``, with two more visits for each feature that parts a row as it is from its donor, if any.
 
     Both have the donor's value of that feature. One takes the donor's child at the first such test, walks on and votes.
     The other is put where the row itself ends, and its vote is taken back.
     """
-    plain, goes_on = visits.where(visits.tags == AS_IT_IS), nodes.split_cell > NO_ROW
-    signposts, width = nodes.signposts(grid), cells.shape[1]
-    both = np.vstack([cells, donors]).astype(signposts.lowest.dtype).ravel()
-    ends, forks = plain.nodes.astype(np.intp), [np.zeros((3, 0), np.intp)]
-    for moving in strides(ends, goes_on):
-        starts, at = plain.rows[moving] * width, ends[moving]
-        for _ in range(STEPS_PER_STRIDE):
-            met = signposts.at(at)
-            own, given = met.matches(both, starts), met.matches(both[cells.size :], starts)
-            parted, at = np.flatnonzero(own != given), met.child + own
-            forks.append(np.array([moving[parted], met.child[parted] + given[parted], met.lowest[parted]]))
-        ends[moving] = at
-    walkers, children, lowest = np.hstack(forks)
-    features = grid.feature_of_cell[lowest]
-    firsts = np.unique(walkers * len(grid.names) + features, return_index=True)[1]
-    started = Visits(plain.rows[walkers[firsts]], children[firsts], 2 * features[firsts] + 3)
-    taken_back = Visits(started.rows, ends[walkers[firsts]], started.tags - 1)
-
-    changed = Visits.together([visits.where(visits.tags != AS_IT_IS), started])
-    # A feature is known by its lowest cell.
-    donated = grid.first_cells.astype(both.dtype)[(changed.tags >> 1) - 1]
-    for moving in strides(changed.nodes, goes_on):
-        starts, at, lowest = changed.rows[moving] * width, changed.nodes[moving], donated[moving]
-        for _ in range(STEPS_PER_STRIDE):
-            met = signposts.at(at)
-            at = met.child + met.matches(both, starts + cells.size * (met.lowest == lowest))
-        changed.nodes[moving] = at
-    return Visits.together([plain._replace(nodes=ends), taken_back, changed])
+    return Walker(nodes, grid, cells, donors).walk(visits)
+
+
+def _cells_and_donors(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray | None]:
+    return as_matrix(rows["cells"]), as_matrix(rows["donor"]) if "donor" in rows.column_names else None
 
 
 def _asked(rows: pa.RecordBatch, grove: Grove) -> np.ndarray:
